@@ -1,0 +1,53 @@
+"""The best way to fill one day's lineup."""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def fill_seats(
+    seats: Sequence[int], points: Sequence[int], slots: Sequence[Sequence[int]]
+) -> int:
+    """The most points from giving every seat to a different player who may take its slot.
+
+    Players come best first, each with their ``points`` and ``slots``. The sets of players that
+    can be seated together form a matroid, so seating each one who still fits is optimal. A
+    player fits if a seat is free, or can be freed by moving those seated earlier.
+    """
+    holders: list[int | None] = [None] * len(seats)
+
+    def seat(player: int, tried: set[int]) -> bool:
+        for place, slot in enumerate(seats):
+            if slot in slots[player] and place not in tried:
+                tried.add(place)
+                if holders[place] is None or seat(holders[place], tried):
+                    holders[place] = player
+                    return True
+        return False
+
+    return sum(score for player, score in enumerate(points) if seat(player, set()))
+
+
+def best_lineup(seats: Column, candidates: Column) -> Column:
+    """``fill_seats`` for an array of slots and one of ``(points, slots)``; null stays null."""
+
+    @F.arrow_udf("long")
+    def solve(seat_lists: pa.Array, candidate_lists: pa.Array) -> pa.Array:
+        def rows(lists: pa.Array, values: list) -> list[list]:
+            offsets = lists.offsets.to_numpy().tolist()
+            return [values[start:end] for start, end in zip(offsets, offsets[1:])]
+
+        def numbers(values: pa.Array) -> list[int]:
+            return values.to_numpy(zero_copy_only=False).tolist()
+
+        points, slots = candidate_lists.values.flatten()
+        days = zip(
+            rows(seat_lists, numbers(seat_lists.values)),
+            rows(candidate_lists, numbers(points)),
+            rows(candidate_lists, rows(slots, numbers(slots.values))),
+        )
+        return pa.array([fill_seats(*day) if day[1] else None for day in days], pa.int64())
+
+    return solve(seats, F.sort_array(candidates, asc=False))
