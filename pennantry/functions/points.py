@@ -14,9 +14,9 @@ TOTAL_TYPE = DecimalType(18, 2)
 
 
 def to_hundredths(points: Column | str) -> Column:
-    """Points as a whole number of hundredths."""
+    """Points as a whole number of hundredths; exact up to ten trillion points."""
     column = F.col(points) if isinstance(points, str) else points
-    return (column * 100).cast("long")
+    return F.rint(column.cast("double") * 100).cast("long")
 
 
 def from_hundredths(hundredths: Column) -> Column:

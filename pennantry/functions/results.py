@@ -4,6 +4,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 RECORD = ["wins", "losses", "ties"]
+SIDES = ("home", "away")
+
+
+def plays_as(side: str) -> Column:
+    """Whether a row's team is the ``side`` team, home or away, of its matchup."""
+    return F.col("team_id").eqNullSafe(F.col(f"{side}_team_id"))
+
+
+def leading_team(home_lead: Column) -> Column:
+    """The id of the team that is ahead; null if neither is."""
+    return F.when(home_lead > 0, F.col("home_team_id")).when(home_lead < 0, F.col("away_team_id"))
 
 
 def count_record(own: str = "points", other: str = "opponent_points") -> list[Column]:

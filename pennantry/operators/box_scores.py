@@ -46,9 +46,9 @@ def day_rows(runs: DataFrame) -> DataFrame:
 
 def day_columns(runs: DataFrame, width: int = REPORT_DAYS) -> DataFrame:
     """One row per team: ``width`` day columns, ``num_days``, and ``later_points`` for the rest."""
-    first, last, points = F.col("first_day"), F.col("last_day"), F.col("points")
+    last, points = F.col("last_day"), F.col("points")
     days = [
-        F.max(F.when(F.lit(day).between(first, last), points)).alias(f"day_{day}")
+        F.expr(f"MAX(IF({day} BETWEEN first_day AND last_day, points, NULL)) AS day_{day}")
         for day in range(1, width + 1)
     ]
     later = F.when(last > width, points * F.least("copies", last - width))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pennantry.functions.facts import is_weekly, last_loaded
 from pennantry.functions.points import sum_points, total_points
-from pennantry.functions.results import count_record, game_value
+from pennantry.functions.results import SIDES, count_record, game_value, plays_as
 from pennantry.keys import LEAGUE_TEAM, LEAGUE_WEEK, MATCHUP_TEAM
 from pennantry.operators.weeks import scheduled_sides, with_weeks_ago
 from pennantry.sources.season import Season
@@ -30,10 +30,7 @@ def games(season: Season) -> DataFrame:
     """The contests in which both teams have a score, as ``home_points`` and ``away_points``."""
     schedule = contests(season.schedule)
     scores = [
-        F.max(F.when(F.col("team_id") == F.col(f"{side}_team_id"), F.col("points"))).alias(
-            f"{side}_points"
-        )
-        for side in ("home", "away")
+        F.max(F.when(plays_as(side), F.col("points"))).alias(f"{side}_points") for side in SIDES
     ]
     return (
         latest_scores(season)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pennantry.keys import LEAGUE_OPPONENT, LEAGUE_TEAM
 from pennantry.operators.skew import Split
-from pennantry.runtime import rows_per_task
+from pennantry.runtime import rows_per_task, shuffle_partitions
 
 
 class Numbering(NamedTuple):
@@ -44,7 +44,7 @@ def solve_by_league(
 ) -> DataFrame:
     """Apply ``in_task`` to bundles of the small leagues and ``with_joins`` to the large ones."""
     spark = leagues.rows.sparkSession
-    tasks = math.ceil(leagues.rows.count() / rows_per_task(spark))
-    bundle = F.pmod(F.xxhash64("league_id"), F.lit(max(tasks, spark.sparkContext.defaultParallelism)))
+    bundles = max(math.ceil(leagues.rows.count() / rows_per_task(spark)), shuffle_partitions(spark))
+    bundle = F.pmod(F.xxhash64("league_id"), F.lit(bundles))
     solved = leagues.small.groupBy(bundle).applyInPandas(in_task, schema)
     return solved if leagues.large is None else solved.unionByName(with_joins(leagues.large))

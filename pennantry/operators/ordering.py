@@ -1,8 +1,9 @@
 """Exact ranks, medians and ordered text within groups of any size.
 
-A window over a league sends the whole league to one task. These operators measure the groups
-first. One that fits a task gets an ordinary window. A larger one is range-partitioned into
-slices, each slice gets the window, and the slices' totals are carried over to their neighbours.
+A window over a league sends the whole league to one task. Unless the input is tiny, these
+operators measure the groups first. One that fits a task gets an ordinary window. A larger one is
+range-partitioned into slices, each slice gets the window, and the slices' totals are carried
+over to their neighbours.
 
 Orders are lists of expressions that sort ascending, nulls first. Negate a number to sort it
 descending.
@@ -16,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennantry.functions.markup import join_in_order
-from pennantry.operators.skew import attach, broadcast_if_small, split_by_size
+from pennantry.operators.sizes import broadcast_if_small, reads_little
+from pennantry.operators.skew import attach, split_by_size
 from pennantry.runtime import materialize
 
 Order = Sequence[Column | str]
@@ -134,7 +136,10 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Order) -> _Slices:
     }
     group = list(keys) or ["_everything"]
     constants = {name: F.lit(0) for name in (*group, "_slice") if name not in keys}
-    split = split_by_size(rows.withColumns({**sort_columns, **constants}), group)
+    keyed = rows.withColumns({**sort_columns, **constants})
+    if keys and reads_little(rows):
+        return _Slices(keyed, None, 0, group, list(sort_columns))
+    split = split_by_size(keyed, group)
     sliced = None
     if split.large is not None:
         # Hashing the other columns spreads a long run of tied rows over several slices.

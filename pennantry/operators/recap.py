@@ -4,6 +4,7 @@ Every chart row and every matchup is rendered on its own, wherever its data lies
 step brings a league together: into one body, into sections or into pages of bounded size.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ from pennantry.functions.markup import (
     text,
 )
 from pennantry.functions.points import points_text
+from pennantry.functions.results import SIDES
 from pennantry.keys import LEAGUE, LEAGUE_WEEK
 from pennantry.operators import box_scores, luck, performers
 from pennantry.operators.ordering import concat_in_order, with_positions
@@ -37,7 +39,7 @@ LIST_LABELS = {
     "worst": "Bum of the Week:",
 }
 
-SIDES = ("home", "away")
+# The parts of a recap, and the columns that put its fragments in order.
 OPENING, CHART_START, CHART_ROW, CHART_END, MATCHUP = range(5)
 READING_ORDER = ["part", "rank", "item_id"]
 
@@ -80,7 +82,9 @@ def bodies(recaps: Recaps) -> DataFrame:
     fragments = reduce(DataFrame.union, frame, _content(recaps)).withColumn(
         "matchup_count", (F.col("part") == MATCHUP).cast("long")
     )
-    joined = concat_in_order(fragments, LEAGUE_WEEK, READING_ORDER, "html", totals=["matchup_count"])
+    joined = concat_in_order(
+        fragments, LEAGUE_WEEK, READING_ORDER, "html", totals=["matchup_count"]
+    )
     return joined.select(*LEAGUE_WEEK, "matchup_count", _document(F.col("html")).alias("body"))
 
 
@@ -154,7 +158,7 @@ def _chart_rows(season: Season) -> DataFrame:
 
 
 def _matchups(season: Season, weeks: DataFrame) -> DataFrame:
-    days = materialize(box_scores.day_lists(box_scores.daily_runs(season, weeks)))
+    days = box_scores.day_lists(box_scores.daily_runs(season, weeks))
     digests = performers.digests(performers.week_totals(season, weeks), season.rules)
     reports = box_scores.team_reports(days, digests)
     widths = days.groupBy(*LEAGUE).agg(F.max(F.size("days")).alias("width"))
@@ -164,9 +168,14 @@ def _matchups(season: Season, weeks: DataFrame) -> DataFrame:
         team = F.col("team_id").alias(f"{side}_team_id")
         report = reports.select(*LEAGUE_WEEK, team, F.struct("box", *LIST_LABELS).alias(side))
         rows = rows.join(report, [*LEAGUE_WEEK, f"{side}_team_id"], "left")
+    return rows.select(*LEAGUE_WEEK, "matchup_id", _matchup_sections().alias("sections"))
+
 
+def _matchup_sections() -> Column:
+    """The title, the box score, and each side's name with its lists that aren't empty."""
     names = [escape(f"{side}_team_name") for side in SIDES]
-    header = table_row(["Team Name", _per_day(lambda day: text("Day ", day + 1)), *SUM_LABELS], "th")
+    day_labels = _per_day(lambda day: text("Day ", day + 1))
+    header = table_row(["Team Name", day_labels, *SUM_LABELS], "th")
     box_rows = [_box_row(name, F.col(side)["box"]) for side, name in zip(SIDES, names)]
     parts = [
         _section("title", element("h2", names[0], " vs ", names[1])),
@@ -179,7 +188,7 @@ def _matchups(season: Season, weeks: DataFrame) -> DataFrame:
             line = F.col(side)[kind]
             listing = element("p", element("b", label), "<br>", line)
             parts.append(F.when(line.isNotNull(), _section(kind, listing, team_id)))
-    return rows.select(*LEAGUE_WEEK, "matchup_id", F.array_compact(F.array(parts)).alias("sections"))
+    return F.array_compact(F.array(parts))
 
 
 def _box_row(name: Column, box: Column) -> Column:
@@ -188,7 +197,7 @@ def _box_row(name: Column, box: Column) -> Column:
     return F.when(box.isNotNull(), table_row([name, days, *player_sums]))
 
 
-def _per_day(cell) -> Column:
+def _per_day(cell: Callable[[Column], Column]) -> Column:
     """An array with one cell for each day of the league's widest box score, counted from 0."""
     return F.transform(F.array_repeat(F.lit(0), F.col("width")), lambda _, day: cell(day))
 

@@ -7,10 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pennantry.operators.sizes import broadcast_if_small
 from pennantry.runtime import materialize, rows_per_task, shuffle_partitions
 
-MAX_BROADCAST_ROWS = 500_000
-
 
 class Split(NamedTuple):
     """All rows, those of the groups that fit a task, and the rest, which need ``large_tasks``."""
@@ -21,17 +20,6 @@ class Split(NamedTuple):
     large_tasks: int = 0
 
 
-def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
-    """Broadcast ``rows`` if the known bound on their number allows it."""
-    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
-
-
-def will_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark finds ``rows`` small enough to broadcast them in a join by itself."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def attach(
     rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennantry.functions.facts import count_days, day_set
+from pennantry.functions.results import SIDES
 from pennantry.keys import DAY, LEAGUE, LEAGUE_WEEK
-from pennantry.operators.skew import attach, will_broadcast
+from pennantry.operators.sizes import will_broadcast
+from pennantry.operators.skew import attach
 from pennantry.sources.season import Season
 
 
@@ -66,7 +68,7 @@ def pairings(season: Season, weeks: DataFrame) -> DataFrame:
     """The matchups of ``weeks`` between two known teams, with both names."""
     named = in_weeks(season.schedule, weeks)
     columns = []
-    for side in ("home", "away"):
+    for side in SIDES:
         team = [f"{side}_team_id", f"{side}_team_name"]
         named = named.join(season.teams.toDF(*team), f"{side}_team_id")
         columns += team

@@ -1,6 +1,7 @@
 """The chance of a number of wins in independent games that each have their own odds."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +36,11 @@ def _tallies() -> list[Column]:
 
 def _by_folding(trials: DataFrame) -> DataFrame:
     def play(distribution: Column, chance: Column) -> Column:
-        after_loss, after_win = F.array_append(distribution, 0.0), F.array_prepend(distribution, 0.0)
-        return F.zip_with(after_loss, after_win, lambda lost, won: lost * (1 - chance) + won * chance)
+        return F.zip_with(
+            F.array_append(distribution, 0.0),
+            F.array_prepend(distribution, 0.0),
+            lambda if_lost, if_won: if_lost * (1 - chance) + if_won * chance,
+        )
 
     def mass(first: Column, last: Column) -> Column:
         part = F.slice("distribution", (first + 1).cast("int"), (last - first + 1).cast("int"))
@@ -63,9 +67,10 @@ def _by_transform(trials: DataFrame) -> DataFrame:
     angle = 2 * math.pi * F.col("frequency") / period
     squared_modulus_loss = 4 * chance * (1 - chance) * F.sin(angle / 2) ** 2
     phase = F.atan2(chance * F.sin(angle), 1 - chance + chance * F.cos(angle))
+    frequencies = F.sequence(F.lit(1), F.least("reach", F.lit(FREQUENCIES)))
     spectrum = (
         attach(trials, teams, LEAGUE_TEAM)
-        .withColumn("frequency", F.explode(F.sequence(F.lit(1), F.least("reach", F.lit(FREQUENCIES)))))
+        .withColumn("frequency", F.explode(frequencies))
         .groupBy(*teams.columns, "frequency")
         .agg(
             F.exp(F.sum(F.log1p(-squared_modulus_loss)) / 2).alias("modulus"),
@@ -75,7 +80,8 @@ def _by_transform(trials: DataFrame) -> DataFrame:
 
     def mass(first: Column, last: Column) -> Column:
         centre = F.round("expected_wins")
-        first, last = F.greatest(first, centre - F.col("reach")), F.least(last, centre + F.col("reach"))
+        first = F.greatest(first, centre - F.col("reach"))
+        last = F.least(last, centre + F.col("reach"))
         width = F.greatest(last - first + 1, F.lit(0))
         wave = F.col("modulus") * F.cos(F.col("phase") - angle * (first + last) / 2)
         total = (width + 2 * F.sum(wave * F.sin(angle * width / 2) / F.sin(angle / 2))) / period
@@ -84,7 +90,7 @@ def _by_transform(trials: DataFrame) -> DataFrame:
     return spectrum.groupBy(*teams.columns).agg(*_both_tails(mass)).drop("reach")
 
 
-def _both_tails(mass) -> list[Column]:
+def _both_tails(mass: Callable[[Column, Column], Column]) -> list[Column]:
     return [
         mass(F.col("wins"), F.col("games")).alias("chance_at_least"),
         mass(F.lit(0), F.col("wins")).alias("chance_at_most"),

@@ -13,7 +13,8 @@ SELECT source,
             WHEN agg_type NOT IN ('daily', 'weekly') THEN 'bad_agg_type'
             WHEN agg_type = 'daily' AND scoring_period_id IS NULL THEN 'missing_day'
             WHEN source = 'player' AND lineup_slot_id IS NULL THEN 'missing_slot'
-            WHEN points IS NULL AND coalesce(lineup_slot_id, 0) NOT IN (16, 17) THEN 'missing_points'
+            WHEN points IS NULL
+             AND coalesce(lineup_slot_id, 0) NOT IN (16, 17) THEN 'missing_points'
        END AS reason,
        f.league_id, f.matchup_id, f.team_id, f.player_id, scoring_period_id, agg_type,
        points::DOUBLE AS points

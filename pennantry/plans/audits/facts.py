@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pennantry.functions.facts import is_daily, is_dated_daily, is_weekly
 from pennantry.functions.points import with_double_points
+from pennantry.functions.results import plays_as
 from pennantry.keys import DAY, LEAGUE, PLAYER_DAY, TEAM_DAY
 from pennantry.operators.ordering import medians, value_at, with_positions
 from pennantry.operators.skew import attach, count_copies
@@ -108,13 +109,11 @@ def _with_status(season: Season, table: str) -> DataFrame:
         lacks_slot = F.col("lineup_slot_id").isNull()
         must_score = season.rules.is_started()
 
-    team = F.col("team_id")
-    plays_in_matchup = team.eqNullSafe(F.col("home_team_id")) | team.eqNullSafe(F.col("away_team_id"))
     reason = (
         F.when(F.col("scheduled_league_id").isNull(), "unknown_matchup")
         .when(F.col("scheduled_league_id") != F.col("league_id"), "wrong_league")
         .when(F.col("has_team").isNull(), "unknown_team")
-        .when(~plays_in_matchup, "team_not_in_matchup")
+        .when(~plays_as("home") & ~plays_as("away"), "team_not_in_matchup")
         .when(is_unknown_player, "unknown_player")
         .when(~is_daily() & ~is_weekly(), "bad_agg_type")
         .when(is_daily() & F.col(DAY).isNull(), "missing_day")

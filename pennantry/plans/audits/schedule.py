@@ -1,6 +1,6 @@
 """Faults of the schedule and of the teams in it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennantry.functions.names import name_key, single_spaced
@@ -26,7 +26,7 @@ def schedule_faults(spark: SparkSession, source: Source) -> DataFrame:
     sides = scheduled_sides(season.schedule)
     overbooked = sides.groupBy(*TEAM_WEEK).count().where(F.col("count") > 1)
 
-    def listed(rows: DataFrame, fault) -> DataFrame:
+    def listed(rows: DataFrame, fault: Column | str) -> DataFrame:
         return rows.select("matchup_id", F.lit(fault).alias("fault"), *LEAGUE_WEEK)
 
     return (
@@ -46,7 +46,8 @@ def team_name_clashes(spark: SparkSession, source: Source) -> DataFrame:
     """
     season = Season.open(spark, source)
     named = season.teams.where(single_spaced("team_name") != "")
-    members = scheduled_sides(season.schedule).select(*LEAGUE_TEAM).distinct().join(named, "team_id")
+    scheduled = scheduled_sides(season.schedule).select(*LEAGUE_TEAM).distinct()
+    members = scheduled.join(named, "team_id")
     spelling = [*LEAGUE, "team_name"]
     spellings = (
         members.groupBy(*spelling)

@@ -28,7 +28,8 @@ def pickup_recommendations(spark: SparkSession, source: Source, suggestions: int
     demand = materialize(_demand(spells, season.players))
 
     held_last_week = spells.where(F.col("ended") == 1)
-    teams = held_last_week.select(*LEAGUE_TEAM).distinct().join(season.teams, "team_id", "left_semi")
+    holders = held_last_week.select(*LEAGUE_TEAM).distinct()
+    teams = holders.join(season.teams, "team_id", "left_semi")
     taken = held_last_week.select(*LEAGUE_PLAYER).distinct()
     former = spells.where(F.col("resumed").isNull() & (F.col("ended") > 1))
     reunions = (
@@ -57,8 +58,9 @@ def _spells(rosters: DataFrame) -> DataFrame:
     """Unbroken runs of weeks with a team: how many weeks ago each began, ended and was resumed."""
     weeks_ago = F.col("weeks_ago")
     same_holding = Window.partitionBy(*HOLDING)
+    spell = weeks_ago - F.row_number().over(same_holding.orderBy(weeks_ago))
     return (
-        rosters.withColumn("spell", weeks_ago - F.row_number().over(same_holding.orderBy(weeks_ago)))
+        rosters.withColumn("spell", spell)
         .groupBy(*HOLDING, "spell")
         .agg(F.max(weeks_ago).alias("began"), F.min(weeks_ago).alias("ended"))
         .withColumn("resumed", F.lag("began").over(same_holding.orderBy("ended")))

@@ -11,7 +11,7 @@ from pennantry.operators.games import as_opponent, contests, games, sides, table
 from pennantry.operators.ordering import first_rows
 from pennantry.operators.skew import attach
 from pennantry.operators.weeks import current_weeks, scheduled_sides, with_weeks_ago
-from pennantry.runtime import materialize, shuffle_partitions
+from pennantry.runtime import materialize, rows_per_task, shuffle_partitions
 from pennantry.sources.season import Season, Source
 
 SKILL = ["skill", "doubt"]
@@ -73,7 +73,9 @@ def _with_skill(table: DataFrame, past: DataFrame) -> DataFrame:
     records = (
         attach(past, fields, LEAGUE_WEEK)
         .groupBy(*LEAGUE_TEAM)
-        .agg(F.count("*").alias("games"), F.sum(lead).alias("leads"), F.sum(lead**2).alias("squares"))
+        .agg(
+            F.count("*").alias("games"), F.sum(lead).alias("leads"), F.sum(lead**2).alias("squares")
+        )
     )
     teams = materialize(table.join(records, LEAGUE_TEAM, "left").fillna(0))
 
@@ -97,15 +99,18 @@ def _play_out(teams: DataFrame, coming: DataFrame, simulations: int, seed: int)
     """Each team's ``final_points`` in each run.
 
     Both sides of a matchup derive the same draws, so a team's games are played and summed where
-    the team lies, and the multiplied rows are never shuffled.
+    the team lies. Ranges of teams keep a small league together and spread a large one, so only
+    the leaders of each run are shuffled afterwards.
     """
     fixtures = attach(coming, as_opponent(teams, *SKILL), LEAGUE_OPPONENT)
     direction = F.when(F.col("team_id") < F.col("opponent_team_id"), 1).otherwise(-1)
     fortune = direction * math.sqrt(2) * noise(F.lit(seed), F.col("run"), F.col("matchup_id"))
     wins = F.count_if(_drawn_skill(seed) - _drawn_skill(seed, "opponent_") + fortune > 0)
+    spark = teams.sparkSession
+    tasks = max(shuffle_partitions(spark), teams.count() * simulations // rows_per_task(spark))
     return (
         teams.join(fixtures, LEAGUE_TEAM, "left")
-        .repartition(shuffle_partitions(teams.sparkSession), *LEAGUE_TEAM)
+        .repartitionByRange(tasks, *LEAGUE_TEAM)
         .withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(simulations))))
         .groupBy(*LEAGUE_TEAM, "run")
         .agg(

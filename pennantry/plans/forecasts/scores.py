@@ -53,7 +53,8 @@ def team_score_forecast(spark: SparkSession, source: Source, coverage: float = 0
     edge = learning.fit_linear(training, F.col("actual_edge"), learning.FORM_PRIOR)
 
     # Clipped and rounded, the misses take at most 2001 values, so exact percentiles are cheap.
-    miss = F.round(F.greatest(F.least(F.col("actual_edge") - edge, F.lit(MAX_MISS)), F.lit(-MAX_MISS)), 2)
+    miss = F.round(F.col("actual_edge") - edge, 2)
+    miss = F.greatest(F.lit(-MAX_MISS), F.least(F.lit(MAX_MISS), miss))
     shares = [(1 - coverage) / 2, (1 + coverage) / 2]
     below, above = training.agg(F.percentile(miss, shares)).first()[0] or (-0.5, 0.5)
     return weeks.where(F.col("weeks_ago") == 0).select(
@@ -66,24 +67,32 @@ def team_score_forecast(spark: SparkSession, source: Source, coverage: float = 0
     )
 
 
-def player_points_forecast(spark: SparkSession, source: Source, held_out_days: int = 7) -> DataFrame:
+def player_points_forecast(
+    spark: SparkSession, source: Source, held_out_days: int = 7
+) -> DataFrame:
     """Each player's projected points per appearance in the last seven days, beside the actual.
 
     The days before are cut into periods of the same length, from which a regression learns how
-    much of a player's lead over all players carries into the next period.
+    much of a player's lead over the others at the same position carries into the next period.
     """
     season = Season.open(spark, source)
     scores = learning.score_measures(
         season.player_facts.where(is_dated_daily() & season.rules.is_available())
     )
     sums = [add(name).alias(name) for name, add in learning.SCORE_SUMS.items()]
-    days = materialize(scores.groupBy("player_id", DAY).agg(*sums))
+    pitched = F.bool_or(season.rules.is_pitching()).alias("is_pitcher")
+    days = materialize(scores.groupBy("player_id", DAY).agg(*sums, pitched))
     last_day = days.agg(F.max(DAY)).first()[0] or 0
 
     # The held-out days are period 0, and history counts down from there.
-    period = F.ceil((F.col(DAY).cast("long") - last_day) / held_out_days).alias("period")
-    totals = days.groupBy("player_id", period).agg(*sums).withColumn("pool", F.lit("all"))
-    periods = materialize(learning.form(materialize(totals), ["pool"], "player_id", "period"))
+    period = F.ceil((F.col(DAY).cast("long") - last_day) / held_out_days)
+    is_pitcher = F.bool_or(F.col("is_pitcher") & (period < 0)).over(Window.partitionBy("player_id"))
+    totals = materialize(
+        days.withColumns({"period": period, "is_pitcher": is_pitcher})
+        .groupBy("is_pitcher", "player_id", "period")
+        .agg(*sums)
+    )
+    periods = materialize(learning.form(totals, ["is_pitcher"], "player_id", "period"))
     training = periods.where(F.col("period") < 0)
     edge = learning.fit_linear(training, F.col("actual_edge"), learning.FORM_PRIOR)
     return periods.where(F.col("period") == 0).select(

@@ -35,9 +35,12 @@ def team_style_clusters(
         (F.col(trait) - mean) / deviation if is_varied else F.lit(0.0)
         for trait, mean, deviation, is_varied in zip(TRAITS, means, deviations, varies)
     ]
-    points = count_copies(teams.select(TRAITS)).withColumn("features", array_to_vector(F.array(place)))
-    model = KMeans(k=styles, seed=seed, weightCol="copies", maxIter=100, tol=0.01).fit(points)
-    centres = _use_all([centre.tolist() for centre in model.clusterCenters()], styles, teams, place)
+    features = array_to_vector(F.array(place))
+    points = count_copies(teams.select(TRAITS)).withColumn("features", features)
+    # The default solver fails where there are fewer distinct points than clusters.
+    k_means = KMeans(k=styles, seed=seed, weightCol="copies", maxIter=100, tol=0.01, solver="row")
+    found = [centre.tolist() for centre in k_means.fit(points).clusterCenters()]
+    centres = _use_all(found, styles, teams, place)
     return teams.withColumn("cluster", _nearest(place, sorted(centres))["cluster"])
 
 
@@ -67,7 +70,9 @@ def _nearest(place: list[Column], centres: list[Point]) -> Column:
     return F.array_min(F.array(options))
 
 
-def _use_all(centres: list[Point], styles: int, teams: DataFrame, place: list[Column]) -> list[Point]:
+def _use_all(
+    centres: list[Point], styles: int, teams: DataFrame, place: list[Column]
+) -> list[Point]:
     """K-means may leave a cluster empty; give each such one the worst-served team instead."""
     while True:
         farthest = (

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennantry.functions.facts import is_daily, is_dated_daily, last_loaded
-from pennantry.functions.lineups import best_lineup
 from pennantry.functions.points import (
     from_hundredths,
     to_hundredths,
     total_points,
     with_double_points,
 )
-from pennantry.keys import LEAGUE, MATCHUP_TEAM, PLAYER_DAY, TEAM_DAY, TEAM_WEEK
+from pennantry.keys import LEAGUE, MATCHUP_TEAM, PLAYER_DAY, TEAM_WEEK
+from pennantry.operators.lineups import best_days
 from pennantry.operators.performers import best_player, scoring_rows
 from pennantry.operators.skew import attach
 from pennantry.operators.weeks import aggregate_by_week
@@ -57,23 +57,15 @@ def best_lineup_points(spark: SparkSession, source: Source) -> DataFrame:
         .agg(last_loaded("points", "lineup_slot_id").alias("latest"))
         .select(*PLAYER_DAY, "latest.*")
     )
-    started = rules.is_started()
-    eligibility = kept.where(started).select("player_id", slot).distinct()
-    eligibility = eligibility.groupBy("player_id").agg(F.collect_list(slot).alias("slots"))
-
-    # Only a day on which a benched player outscored a starter can be improved.
-    is_contested = F.max(F.when(rules.is_benched(), points)) > F.min(F.when(started, points))
-    days = (
-        attach(kept.where(rules.is_available()), eligibility, ["player_id"])
-        .groupBy(*TEAM_DAY)
-        .agg(
-            F.sum(F.when(started, points)).alias("actual"),
-            F.collect_list(F.when(started, slot)).alias("seats"),
-            F.when(is_contested, F.collect_list(F.struct(points, "slots"))).alias("candidates"),
-        )
-        .where(F.col("actual").isNotNull())
-        .withColumn("best", F.coalesce(best_lineup(F.col("seats"), F.col("candidates")), "actual"))
+    eligibility = (
+        kept.where(rules.is_started())
+        .select("player_id", slot)
+        .distinct()
+        .groupBy("player_id")
+        .agg(F.collect_list(slot).alias("slots"))
     )
+    candidates = attach(kept.where(rules.is_available()), eligibility, ["player_id"])
+    days = best_days(candidates.withColumn("is_started", rules.is_started()))
     return with_double_points(
         days.groupBy(*MATCHUP_TEAM).agg(
             F.count("*").alias("days"),

@@ -2,10 +2,10 @@
 WITH players AS (
     SELECT league_id, team_id, player_id,
            coalesce(sum(points) FILTER (position IS NOT NULL), 0) AS points,
-           min(scoring_period_id)
-               >= min(min(scoring_period_id)) OVER (PARTITION BY league_id, team_id) + 7 AS is_pickup
+           min(scoring_period_id) >= min(min(scoring_period_id)) OVER same_team + 7 AS is_pickup
     FROM player_days WHERE scoring_period_id IS NOT NULL
     GROUP BY league_id, team_id, player_id
+    WINDOW same_team AS (PARTITION BY league_id, team_id)
 )
 SELECT league_id, team_id, count(*) FILTER (is_pickup) AS pickups,
        sum(if(is_pickup, 0, points))::DOUBLE AS opening_points,

@@ -6,7 +6,8 @@ WITH owned AS (
     HAVING count(DISTINCT team_id) = 1
 ),
 moves AS (
-    SELECT league_id, player_id, lag(owner_id) OVER timeline AS from_team_id, owner_id AS to_team_id,
+    SELECT league_id, player_id,
+           lag(owner_id) OVER timeline AS from_team_id, owner_id AS to_team_id,
            lag(scoring_period_id) OVER timeline AS last_day, scoring_period_id AS first_day
     FROM owned
     WINDOW timeline AS (PARTITION BY league_id, player_id ORDER BY scoring_period_id)

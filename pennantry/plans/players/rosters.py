@@ -1,6 +1,6 @@
 """Who held which player when, as the daily lineups show it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pennantry.functions.facts import (
@@ -53,7 +53,7 @@ def approx_player_reach(spark: SparkSession, source: Source, sketch_bits: int =
     larger ones are off by about 1%, and neither repeats nor row order change an estimate.
     """
 
-    def distinct(column: str):
+    def distinct(column: str) -> Column:
         return F.theta_sketch_estimate(F.theta_sketch_agg(column, sketch_bits))
 
     return (
@@ -84,16 +84,21 @@ def roster_stints(spark: SparkSession, source: Source) -> DataFrame:
     # Week numbers and their ranks rise in step as long as no week is missing.
     stint = week.cast("long") - F.dense_rank().over(Window.partitionBy(*HOLDING).orderBy(week))
     is_latest = week == F.max(week).over(Window.partitionBy(*LEAGUE_TEAM))
-    span = [F.min("first_week").alias("first_week"), F.max("last_week").alias("last_week")]
-    is_current = F.bool_or("is_current").alias("is_current")
+    figures = [
+        F.min("first_week").alias("first_week"),
+        F.max("last_week").alias("last_week"),
+        total_points("point_total").alias("point_total"),
+        F.bool_or("is_current").alias("is_current"),
+    ]
     return with_double_points(
         weeks.repartition(*LEAGUE_TEAM)
-        .withColumns({"stint": stint, "is_current": is_latest, "first_week": week, "last_week": week})
+        .withColumns({"stint": stint, "is_current": is_latest})
+        .withColumns({"first_week": week, "last_week": week, "point_total": F.col("points")})
         .groupBy(*HOLDING, "stint", "day_block")
-        .agg(*span, F.bit_or("day_bits").alias("day_bits"), total_points().alias("points"), is_current)
+        .agg(*figures, F.bit_or("day_bits").alias("day_bits"))
         .groupBy(*HOLDING, "stint")
-        .agg(*span, count_days().alias("days"), total_points().alias("point_total"), is_current)
-        .drop("stint")
+        .agg(*figures, count_days().alias("days"))
+        .select(*HOLDING, "first_week", "last_week", "days", "point_total", "is_current")
     )
 
 

@@ -70,9 +70,8 @@ def player_value_over_median(spark: SparkSession, source: Source) -> DataFrame:
     position, so long weeks and generous scoring don't inflate a value.
     """
     season = Season.open(spark, source)
-    weekly = materialize(
-        player_totals(season, season.schedule).withColumn("point_total", F.zeroifnull("point_total"))
-    )
+    totals = player_totals(season, season.schedule)
+    weekly = materialize(totals.withColumn("point_total", F.zeroifnull("point_total")))
     field = [*LEAGUE_WEEK, "position"]
     surplus = F.col("point_total") - F.col("baseline")
     return with_double_points(

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pennantry.functions.points import total_points, with_double_points
@@ -54,7 +54,7 @@ def weekly_bundle(
         }
     )
     values = (
-        bundle.read(name).select(F.lit(name).alias("dataset"), *LEAGUE, F.col(column).alias("value"))
+        bundle.read(name).select(F.lit(name), *LEAGUE, column).toDF("dataset", *LEAGUE, "value")
         for name, column in CONTROL_COLUMNS.items()
     )
     return with_double_points(
@@ -95,7 +95,7 @@ def _figures(season: Season, weeks: DataFrame, tallies: DataFrame) -> DataFrame:
     digests = performers.digests(performers.week_totals(season, weeks), season.rules)
     known = digests.join(season.teams, "team_id").select(*TEAM_WEEK, *figures)
 
-    def so_far(tally: str):
+    def so_far(tally: str) -> Column:
         window = Window.partitionBy(*LEAGUE_TEAM).orderBy("week_num")
         return F.zeroifnull(F.sum(tally).over(window))
 

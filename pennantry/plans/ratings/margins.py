@@ -26,6 +26,8 @@ from pennantry.sources.season import Season, Source
 TOLERANCE = 1e-7
 MAX_STEPS = 10_000
 
+SCHEMA = "league_id long, team_id long, edge double"
+
 
 def margin_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """Each team's rating in points: its margins, adjusted for the ratings of its opponents.
@@ -41,7 +43,7 @@ def margin_ratings(spark: SparkSession, source: Source) -> DataFrame:
         (points - to_hundredths("opponent_points")).alias("margin"),
     )
     leagues = split_by_size(results, LEAGUE)
-    edges = solve_by_league(leagues, "league_id long, team_id long, edge double", _in_task, _with_joins)
+    edges = solve_by_league(leagues, SCHEMA, _in_task, _with_joins)
     levels = leagues.rows.groupBy(*LEAGUE).agg(F.avg("points").alias("level"))
     teams = leagues.rows.groupBy(*LEAGUE_TEAM).agg(
         F.count("*").alias("games"), from_hundredths(F.sum("margin")).alias("total_margin")
@@ -72,10 +74,11 @@ def _in_task(results: pd.DataFrame) -> pd.DataFrame:
 
 def _with_joins(results: DataFrame) -> DataFrame:
     links = materialize_as_table(results.groupBy(*LEAGUE_TEAM, "opponent_team_id").count())
-    diagonal, residual, direction, image = map(F.col, ("diagonal", "residual", "direction", "image"))
+    diagonal, residual = F.col("diagonal"), F.col("residual")
+    direction, image = F.col("direction"), F.col("image")
     state = (
         results.groupBy(*LEAGUE_TEAM)
-        .agg((F.count("*") + 1.0).alias("diagonal"), F.sum("margin").cast("double").alias("residual"))
+        .agg((F.count("*") + 1).alias("diagonal"), F.sum("margin").cast("double").alias("residual"))
         .withColumns({"edge": F.lit(0.0), "direction": residual / diagonal})
     )
     for _ in range(MAX_STEPS):

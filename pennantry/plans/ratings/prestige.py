@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pennantry.functions.results import sums
 from pennantry.keys import LEAGUE, LEAGUE_OPPONENT, LEAGUE_TEAM
 from pennantry.operators.games import as_opponent, games, sides
 from pennantry.operators.league_solver import number_teams, solve_by_league
@@ -68,7 +69,7 @@ def _with_joins(results: DataFrame) -> DataFrame:
             received = links.join(as_opponent(weights, "weight"), LEAGUE_OPPONENT).select(
                 *LEAGUE_TEAM, F.col("share") * F.col("opponent_weight")
             )
-            weights = given.union(received).groupBy(*LEAGUE_TEAM).agg(F.sum("weight").alias("weight"))
+            weights = given.union(received).groupBy(*LEAGUE_TEAM).agg(*sums("weight"))
         weights = materialize_as_table(weights)
 
     totals = weights.groupBy(*LEAGUE).agg(F.sum("weight").alias("league_weight"))

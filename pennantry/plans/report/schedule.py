@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pennantry.functions.markup import text
 from pennantry.functions.points import with_double_points
+from pennantry.functions.results import SIDES
 from pennantry.keys import LEAGUE_WEEK, TEAM_WEEK
 from pennantry.operators import box_scores, performers
 from pennantry.operators.weeks import current_weeks, pairings
@@ -43,7 +44,7 @@ def matchup_summaries(spark: SparkSession, source: Source) -> DataFrame:
             F.col(f"{side}_team_id").alias("team_id"),
             F.col(f"{side}_team_name").alias("team_name"),
         )
-        for side in ("home", "away")
+        for side in SIDES
     ]
     title = text(F.col("home_team_name"), " vs ", F.col("away_team_name"))
     sides = pairings(season, weeks).select(

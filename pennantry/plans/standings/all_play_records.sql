@@ -1,6 +1,7 @@
 -- uses: scheduled_team_facts
 WITH scores AS (
-    SELECT league_id, week_num, team_id, first(points ORDER BY loaded_at DESC, points DESC) AS points
+    SELECT league_id, week_num, team_id,
+           first(points ORDER BY loaded_at DESC, points DESC) AS points
     FROM scheduled_team_facts WHERE agg_type = 'weekly' AND points IS NOT NULL
     GROUP BY ALL
 )

@@ -10,6 +10,7 @@ from pennantry.functions.points import (
     total_points,
     with_double_points,
 )
+from pennantry.functions.results import leading_team, plays_as
 from pennantry.keys import DAY, LEAGUE_TEAM, LEAGUE_WEEK, TEAM_DAY
 from pennantry.operators.games import contests
 from pennantry.operators.weeks import aggregate_by_week
@@ -24,7 +25,7 @@ def matchup_comebacks(spark: SparkSession, source: Source) -> DataFrame:
     """
     season = Season.open(spark, source)
     schedule = contests(season.schedule)
-    is_home, is_away = (F.col("team_id") == F.col(f"{side}_team_id") for side in ("home", "away"))
+    is_home, is_away = plays_as("home"), plays_as("away")
     swing = F.when(is_home, F.col("points")).otherwise(-F.col("points"))
     days = (
         season.team_facts.where(is_dated_daily())
@@ -42,16 +43,16 @@ def matchup_comebacks(spark: SparkSession, source: Source) -> DataFrame:
     )
 
     in_order = Window.partitionBy("matchup_id").orderBy(DAY)
+    earlier_days = in_order.rowsBetween(Window.unboundedPreceding, -1)
     lead, leader = F.col("lead"), F.col("leader")
+    turns = {
+        "overtakes": leader != F.last(leader, ignorenulls=True).over(earlier_days),
+        "goes_ahead": ~leader.eqNullSafe(F.lag(leader).over(in_order)),
+    }
     course = (
         days.withColumn("lead", F.sum("swing").over(in_order))
-        .withColumn("leader", F.when(lead > 0, F.col("home_team_id")).when(lead < 0, F.col("away_team_id")))
-        .withColumns(
-            {
-                "overtakes": leader != F.last(leader, True).over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
-                "goes_ahead": ~leader.eqNullSafe(F.lag(leader).over(in_order)),
-            }
-        )
+        .withColumn("leader", leading_team(lead))
+        .withColumns(turns)
     )
     winner = F.max_by(leader, DAY)
     deficit = F.when(winner == F.col("home_team_id"), -F.min(lead)).otherwise(F.max(lead))

@@ -1,6 +1,6 @@
 """How much of a team's record is owed to its schedule."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pennantry.functions.facts import last_loaded
@@ -73,7 +73,9 @@ def schedule_swap_records(spark: SparkSession, source: Source) -> DataFrame:
 
     # Sorting a team's score among those its rival faced counts the results without pairing them.
     visitors = attach(meetings.select(*pair).distinct(), weekly, LEAGUE_TEAM)
-    opposition = played.select(*LEAGUE_WEEK, F.col("team_id").alias("rival_team_id"), faced.alias("best"))
+    opposition = played.select(
+        *LEAGUE_WEEK, F.col("team_id").alias("rival_team_id"), faced.alias("best")
+    )
     placed = with_positions(
         visitors.drop("actual_wins").unionByName(opposition, allowMissingColumns=True),
         [*LEAGUE_WEEK, "rival_team_id"],
@@ -86,14 +88,13 @@ def schedule_swap_records(spark: SparkSession, source: Source) -> DataFrame:
         .toDF(*pair, *RECORD)
     )
 
-    def results(score):
+    def results(score: Column) -> list[Column]:
         return [outcome.cast("long") for outcome in (best > score, best < score, best == score)]
 
     # In their own meetings the rival faced the team's score, which gives way to the rival's.
+    swaps = zip(RECORD, results(faced), results(points))
     exchanged = attach(meetings, weekly, TEAM_WEEK).select(
-        *pair,
-        "actual_wins",
-        *((new - old).alias(name) for name, new, old in zip(RECORD, results(faced), results(points))),
+        *pair, "actual_wins", *((new - old).alias(name) for name, new, old in swaps)
     )
     return (
         exchanged.unionByName(counted, allowMissingColumns=True)
@@ -114,7 +115,7 @@ def strength_of_schedule(spark: SparkSession, source: Source) -> DataFrame:
         *sums("games", "points_for", "points_against"), F.max("last_week").alias("last_week")
     )
 
-    def mean(points, count):
+    def mean(points: Column, count: Column) -> Column:
         return F.try_divide(points.cast("double"), count)
 
     fixtures = scheduled_sides(contests(season.schedule))

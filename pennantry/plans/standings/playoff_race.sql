@@ -3,7 +3,8 @@ WITH race AS (
     SELECT s.league_id, s.team_id,
            coalesce(sum(sign(margin) + 1) FILTER (s.week_num <= c.week_num), 0)::BIGINT
                AS table_points,
-           count(*) FILTER (s.week_num > c.week_num AND s.opponent_team_id <> s.team_id) AS remaining
+           count(*) FILTER (s.week_num > c.week_num AND s.opponent_team_id <> s.team_id)
+               AS remaining
     FROM scheduled_sides s JOIN current_week c USING (league_id)
     LEFT JOIN game_sides USING (matchup_id, team_id)
     GROUP BY ALL

@@ -1,7 +1,8 @@
 -- uses: game_sides
 WITH seasons AS (
     SELECT league_id, team_id,
-           string_agg(['L', 'T', 'W'][sign(margin) + 2], '' ORDER BY week_num, matchup_id) AS results
+           string_agg(['L', 'T', 'W'][sign(margin) + 2], '' ORDER BY week_num, matchup_id)
+               AS results
     FROM game_sides GROUP BY ALL
 )
 SELECT league_id, team_id,

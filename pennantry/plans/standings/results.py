@@ -1,9 +1,10 @@
 """Single games, series, streaks and weekly headlines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pennantry.functions.points import with_double_points
+from pennantry.functions.results import leading_team
 from pennantry.keys import LEAGUE_TEAM, LEAGUE_WEEK
 from pennantry.operators.games import games, series, sides
 from pennantry.sources.releases import Releases, output_folder
@@ -16,9 +17,8 @@ def game_results(spark: SparkSession, source: Source, output: str | None = None)
     A tie has no winner. Byes and matchups that lack a score have no row.
     """
     lead = F.col("home_points") - F.col("away_points")
-    winner = F.when(lead > 0, F.col("home_team_id")).when(lead < 0, F.col("away_team_id"))
     results = games(Season.open(spark, source)).withColumns(
-        {"winner_team_id": winner, "margin": F.abs(lead)}
+        {"winner_team_id": leading_team(lead), "margin": F.abs(lead)}
     )
     releases = Releases(spark, output_folder(spark, output, "game_results"))
     return with_double_points(releases.publish({"game_results": results}).read("game_results"))
@@ -37,10 +37,10 @@ def result_streaks(spark: SparkSession, source: Source) -> DataFrame:
     lead = F.col("points") - F.col("opponent_points")
     result = F.when(lead > 0, "W").when(lead < 0, "L").otherwise("T")
 
-    def game_number(*keys: str):
+    def game_number(*keys: str) -> Column:
         return F.row_number().over(Window.partitionBy(*keys).orderBy("week_num", "matchup_id"))
 
-    def longest(kind: str):
+    def longest(kind: str) -> Column:
         return F.zeroifnull(F.max(F.when(F.col("result") == kind, F.col("length"))))
 
     # The number of a team's earlier games with another result is constant within a streak.
@@ -78,7 +78,7 @@ def weekly_awards(spark: SparkSession, source: Source) -> DataFrame:
     }
     shown = ["team_id", "matchup_id", "points", "margin"]
     holders = [
-        F.min(F.when(competes, F.struct(figure.cast("double").alias("figure"), *shown))).alias(award)
+        F.min(F.when(competes, F.struct(figure.cast("double"), *shown))).alias(award)
         for award, (competes, figure) in awards.items()
     ]
     return with_double_points(

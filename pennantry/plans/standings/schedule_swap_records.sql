@@ -1,5 +1,7 @@
 -- uses: game_sides
-WITH pairs AS (SELECT DISTINCT league_id, team_id, opponent_team_id AS rival_team_id FROM game_sides),
+WITH pairs AS (
+    SELECT DISTINCT league_id, team_id, opponent_team_id AS rival_team_id FROM game_sides
+),
 bests AS (SELECT league_id, team_id, week_num, max(points) AS best FROM game_sides GROUP BY ALL),
 actual AS (
     SELECT league_id, team_id, count(*) FILTER (margin > 0) AS actual_wins

@@ -38,9 +38,9 @@ def standings_by_week(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     since, until = F.col("since"), F.col("until")
-    valid_weeks = F.filter("weeks", lambda week: (week >= since) & (until.isNull() | (week < until)))
+    covered = F.filter("weeks", lambda week: (week >= since) & (until.isNull() | (week < until)))
     table = attach(states, calendars, LEAGUE).select(
-        *LEAGUE_TEAM, F.explode(valid_weeks).alias("week_num"), *tallies
+        *LEAGUE_TEAM, F.explode(covered).alias("week_num"), *tallies
     )
     order = [-(2 * F.col("wins") + F.col("ties")), -F.col("points_for"), "team_id"]
     return with_double_points(
@@ -65,7 +65,8 @@ def playoff_race(spark: SparkSession, source: Source) -> DataFrame:
 
     def figure_in_place(column: str, place: int, name: str) -> DataFrame:
         leaders = first_rows(table, LEAGUE, [F.desc(column)], place, "place")
-        return leaders.groupBy(*LEAGUE).agg(F.when(F.count("*") == place, F.min(column)).alias(name))
+        figure = F.when(F.count("*") == place, F.min(column))
+        return leaders.groupBy(*LEAGUE).agg(figure.alias(name))
 
     # A team's own best case always reaches its table points, hence one place further down.
     berths = season.rules.playoff_teams

@@ -20,7 +20,8 @@ starts AS (
     FROM usable ANTI JOIN listed USING (address) GROUP BY address
 )
 SELECT s.address AS email,
-       coalesce(arg_max(r.is_active, (requested_at, request_id)), s.is_active)::TINYINT AS is_active,
+       coalesce(arg_max(r.is_active, (requested_at, request_id)),
+                s.is_active)::TINYINT AS is_active,
        coalesce(arg_max(r.is_test_email, (requested_at, request_id)),
                 s.is_test_email)::TINYINT AS is_test_email,
        s.added_at, coalesce(max(requested_at), s.modified_at) AS modified_at

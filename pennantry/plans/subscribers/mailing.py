@@ -51,5 +51,7 @@ def recipient_batches(spark: SparkSession, source: Source, batch_size: int = 100
     return (
         with_positions(addresses, ["domain"], [address])
         .groupBy("domain", batch_no)
-        .agg(F.count("*").alias("address_count"), join_in_order([], address, ";").alias("recipients"))
+        .agg(
+            F.count("*").alias("address_count"), join_in_order([], address, ";").alias("recipients")
+        )
     )

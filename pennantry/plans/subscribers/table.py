@@ -3,7 +3,7 @@
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennantry.functions.addresses import FLAG_DEFAULTS, normal_address, subscription_fault
@@ -75,14 +75,15 @@ def _merge(subscribers: DataFrame, requests: DataFrame) -> DataFrame:
         "added_at",
     )
     listed = subscribers.groupBy(address).agg(F.max(preference).alias("listed"))
-    last_settings = [
-        F.max(F.when(F.col(flag).isNotNull(), F.struct("requested_at", "request_id", flag))).alias(flag)
-        for flag in FLAG_DEFAULTS
-    ]
+
+    def last_setting(flag: str) -> Column:
+        setting = F.struct("requested_at", "request_id", flag)
+        return F.max(F.when(F.col(flag).isNotNull(), setting)).alias(flag)
+
     wishes = requests.groupBy(address).agg(
         F.min("requested_at").alias("first_request"),
         F.max("requested_at").alias("last_request"),
-        *last_settings,
+        *map(last_setting, FLAG_DEFAULTS),
     )
 
     row, is_new = F.col("listed"), F.col("listed").isNull()

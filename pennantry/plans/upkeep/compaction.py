@@ -31,7 +31,8 @@ def team_facts_compaction(
     Repeated team facts multiply games in the luck chart and shift the days of a box score;
     reports over this copy are free of both. Returns the stored table, with ``versions``.
     """
-    return _compact(Season.open(spark, source), TEAM_FACTS, TEAM_DAY, ["points", "league_id"], output)
+    tie_breakers = ["points", "league_id"]
+    return _compact(Season.open(spark, source), TEAM_FACTS, TEAM_DAY, tie_breakers, output)
 
 
 def _compact(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pennantry.keys import LEAGUE
 from pennantry.operators.ordering import with_positions
-from pennantry.operators.weeks import scheduled_sides
+from pennantry.operators.weeks import aggregate_by_week, scheduled_sides
 from pennantry.runtime import materialize
 from pennantry.sources.releases import Releases, output_folder
 from pennantry.sources.schemas import PLAYER_FACTS, REPORT_TABLES, TEAM_FACTS
@@ -62,8 +62,8 @@ def league_sample(
                 "player": _named_by(season.table("player"), player_ids.distinct(), "player_id"),
             }
         )
-    per_matchup = sample.player_facts.groupBy("matchup_id").count().join(sample.schedule, "matchup_id")
-    stored = per_matchup.groupBy(*LEAGUE).agg(F.sum("count").alias("player_rows"))
+    counted = sample.player_facts.withColumn("player_rows", F.lit(1))
+    stored = aggregate_by_week(counted, sample.schedule, LEAGUE, player_rows=F.sum)
     return drawn.join(stored, LEAGUE, "left").fillna({"player_rows": 0})
 
 
@@ -95,7 +95,7 @@ def _draw_leagues(schedule: DataFrame, one_in: int, seed: int) -> DataFrame:
         .otherwise("large")
     )
     leagues = (
-        schedule.select(*LEAGUE, F.explode(F.array("home_team_id", "away_team_id")).alias("team_id"))
+        schedule.withColumn("team_id", F.explode(F.array("home_team_id", "away_team_id")))
         .groupBy(*LEAGUE)
         .agg(F.count_distinct("team_id").alias("team_count"))
         .withColumn("size_class", size_class)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pennantry.functions.facts import is_daily
 from pennantry.functions.points import total_points, with_double_points
-from pennantry.functions.results import higher_side
+from pennantry.functions.results import SIDES, higher_side, plays_as
 from pennantry.keys import LEAGUE_WEEK, MATCHUP_TEAM, PLAYER_DAY
 from pennantry.operators import corrections, performers
 from pennantry.operators.games import contests
@@ -86,11 +86,9 @@ def corrected_game_flips(spark: SparkSession, source: Source) -> DataFrame:
     )
     moments = ("before", "after")
     scores = [
-        total_points(F.when(F.col("team_id") == F.col(f"{side}_team_id"), F.col(moment))).alias(
-            f"{side}_{moment}"
-        )
+        total_points(F.when(plays_as(side), F.col(moment))).alias(f"{side}_{moment}")
         for moment in moments
-        for side in ("home", "away")
+        for side in SIDES
     ]
     results = {
         f"result_{moment}": higher_side(f"home_{moment}", f"away_{moment}", "tie")

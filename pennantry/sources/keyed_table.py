@@ -46,11 +46,11 @@ class KeyedTable:
         wanted = F.lit(True) if key_filter is None else key_filter
         if len(layers) == 1:
             return layers[0].read("rows").where(wanted)
-        rows = _stack([layer.read("rows").where(wanted) for layer in layers]).alias("stored")
-        replaced = _stack([layer.read("keys").where(wanted) for layer in layers[:-1]]).alias("later")
+        rows = _stack([layer.read("rows") for layer in layers]).where(wanted).alias("stored")
+        keys = _stack([layer.read("keys") for layer in layers[:-1]]).where(wanted).alias("later")
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"later.{key}")) for key in self.keys]
         is_older = F.col("stored._age") > F.col("later._age")
-        return rows.join(replaced, [*same_key, is_older], "left_anti").drop("_age")
+        return rows.join(keys, [*same_key, is_older], "left_anti").drop("_age")
 
     def replace(self, rows: DataFrame, scope: DataFrame | None = None, **notes: Any) -> DataFrame:
         """Store ``rows`` in place of the stored rows with the same keys, in one atomic step.

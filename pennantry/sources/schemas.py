@@ -105,13 +105,12 @@ def conform(table: str, rows: DataFrame) -> DataFrame:
             )
     if problems:
         raise SchemaError(f"Table {table}: {'; '.join(problems)}")
-    return rows.withColumns(
-        {
-            field.name: _convert(table, field)
-            for field in SCHEMAS[table]
-            if found[field.name] != field.dataType
-        }
-    )
+    columns = {name: F.col(name) for name in rows.columns}
+    for field in SCHEMAS[table]:
+        if found[field.name] != field.dataType:
+            columns[field.name] = _convert(table, field)
+    # The empty metadata drops what a database attaches to its columns, such as length limits.
+    return rows.select(*(column.alias(name, metadata={}) for name, column in columns.items()))
 
 
 def _is_convertible(found: DataType, declared: DataType) -> bool:

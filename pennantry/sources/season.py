@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from os import PathLike
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,9 +53,15 @@ class Season:
         return empty.with_tables(**{table: conform(table, rows) for table, rows in frames.items()})
 
     def with_tables(self, **frames: DataFrame) -> Season:
-        return replace(self, table=lambda name: frames[name] if name in frames else self.table(name))
+        """This season with some tables exchanged for the given DataFrames."""
 
-    def with_rules(self, **changes) -> Season:
+        def read(table: str) -> DataFrame:
+            return frames[table] if table in frames else self.table(table)
+
+        return replace(self, table=read)
+
+    def with_rules(self, **changes: Any) -> Season:
+        """This season with some fields of its ``Rules`` changed."""
         return replace(self, rules=replace(self.rules, **changes))
 
     def for_leagues(self, league_ids: Iterable[int] | None) -> Season:
@@ -85,7 +92,8 @@ class Season:
     def players(self) -> DataFrame:
         """``player_id`` and ``player_name``. A missing part of the name is empty text."""
         parts = (F.coalesce(part, F.lit("")) for part in ("first_name", "last_name"))
-        return self.table("player").select("player_id", F.concat_ws(" ", *parts).alias("player_name"))
+        name = F.concat_ws(" ", *parts).alias("player_name")
+        return self.table("player").select("player_id", name)
 
     @property
     def schedule(self) -> DataFrame:

@@ -39,9 +39,12 @@ class SubscriberTable:
         is null or absent gets its default, and both times are ``run_time``, or now.
         """
         absent = {flag: F.lit(None).cast("int") for flag in FLAG_DEFAULTS.keys() - requests.columns}
-        checked = requests.withColumns(absent).withColumn("reason", subscription_fault(F.col("email")))
+        reason = subscription_fault(F.col("email"))
+        checked = requests.withColumns(absent).withColumn("reason", reason)
         moment = F.lit(run_time) if run_time else F.current_timestamp()
-        flags = (F.coalesce(flag, F.lit(usual)).cast("byte") for flag, usual in FLAG_DEFAULTS.items())
+        flags = [
+            F.coalesce(flag, F.lit(default)).cast("byte") for flag, default in FLAG_DEFAULTS.items()
+        ]
         accepted = checked.where(F.col("reason").isNull()).select("email", *flags, moment, moment)
         accepted.write.insertInto(self.name)
         return checked.where(F.col("reason").isNotNull())

@@ -45,11 +45,11 @@ def stream_complete_weeks(
         )
         if notices.exists():
             news = news.join(notices.read(), LEAGUE_WEEK, "left_anti")
-        notices.replace(news.select(*LEAGUE_WEEK, "completed_at", F.lit(batch_id).alias("batch_id")))
+        notices.replace(news.drop("num_days").withColumn("batch_id", F.lit(batch_id)))
 
-    facts = feed.stream(TEAM_FACTS).select("matchup_id", DAY, "loaded_at").where(F.col(DAY).isNotNull())
-    highest_week = F.max("week_num").over(Window.partitionBy(*LEAGUE))
-    return feed.run(facts, absorb, weeks).withColumn("is_current", F.col("week_num") == highest_week)
+    facts = feed.stream(TEAM_FACTS).select("matchup_id", DAY, "loaded_at").dropna(subset=DAY)
+    is_current = F.col("week_num") == F.max("week_num").over(Window.partitionBy(*LEAGUE))
+    return feed.run(facts, absorb, weeks).withColumn("is_current", is_current)
 
 
 def stream_load_sessions(
@@ -131,13 +131,20 @@ def stream_correction_alerts(
     def absorb(batch: DataFrame, batch_id: int) -> None:
         alerts.replace(_alerts(ledger.add(batch, batch_id), look_back))
 
-    loads = feed.stream(PLAYER_FACTS).where(is_dated_daily())
-    changes = feed.stream("score_correction").where(corrections.fault().isNull())
-    events = loads.select(*PLAYER_DAY, "points", F.col("loaded_at").alias("happened_at")).unionByName(
-        changes.drop("lineup_slot_id").withColumnRenamed("issued_at", "happened_at"),
-        allowMissingColumns=True,
+    loads = (
+        feed.stream(PLAYER_FACTS)
+        .where(is_dated_daily())
+        .select(*PLAYER_DAY, "points", F.col("loaded_at").alias("happened_at"))
     )
-    return with_double_points(feed.run(events.withColumn("period", calendar_period()), absorb, alerts))
+    changes = (
+        feed.stream("score_correction")
+        .where(corrections.fault().isNull())
+        .withColumnRenamed("issued_at", "happened_at")
+        .drop("lineup_slot_id")
+    )
+    events = loads.unionByName(changes, allowMissingColumns=True)
+    events = events.withColumn("period", calendar_period())
+    return with_double_points(feed.run(events, absorb, alerts))
 
 
 def _alerts(events: DataFrame, look_back: timedelta) -> DataFrame:

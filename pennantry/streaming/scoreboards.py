@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pennantry.functions.facts import is_daily, is_dated_daily, is_weekly, last_loaded
 from pennantry.functions.points import sum_points, total_points, with_double_points
-from pennantry.functions.results import higher_side, sums
+from pennantry.functions.results import SIDES, higher_side, plays_as, sums
 from pennantry.keys import DAY, LEAGUE, LEAGUE_WEEK, TEAM_WEEK
 from pennantry.operators import luck, performers
 from pennantry.operators.skew import attach
@@ -14,7 +14,6 @@ from pennantry.streaming.feed import Feed, Ledger, Pace
 
 BY_WEEK = ["week_num"]
 MATCHUP = ["matchup_id", *LEAGUE_WEEK]
-SIDES = ("home", "away")
 
 
 def stream_live_scores(
@@ -37,7 +36,7 @@ def stream_live_scores(
     def absorb(batch: DataFrame, batch_id: int) -> None:
         rows = (
             batch.join(feed.season().schedule, "matchup_id")
-            .withColumns({f"is_{side}": F.col("team_id") == F.col(f"{side}_team_id") for side in SIDES})
+            .withColumns({f"is_{side}": plays_as(side) for side in SIDES})
             .where(F.col("is_home") | F.col("is_away"))
         )
         days = ledger.add(rows.select(*team_day, "loaded_at", "points"), batch_id)
@@ -72,7 +71,9 @@ def stream_top_performers(
         )
         totals = ledger.add(known.select(*entry, "point_total"), batch_id)
         top = performers.best(totals, season.rules.top_performers)
-        lists.replace(top.select(*TEAM_WEEK, "position", "performer_rank", "player_id", "point_total"))
+        lists.replace(
+            top.select(*TEAM_WEEK, "position", "performer_rank", "player_id", "point_total")
+        )
 
     facts = feed.stream(PLAYER_FACTS).where(is_daily()).drop("league_id", DAY, "loaded_at")
     return with_double_points(feed.run(facts, absorb, lists))
@@ -108,7 +109,8 @@ def stream_luck_standings(
 
 def _live_scores(days: DataFrame) -> DataFrame:
     scores = {
-        f"{side}_points": total_points(F.when(F.col(f"is_{side}"), F.col("points"))) for side in SIDES
+        f"{side}_points": total_points(F.when(F.col(f"is_{side}"), F.col("points")))
+        for side in SIDES
     }
     totals = days.groupBy(*MATCHUP).agg(
         *(score.alias(name) for name, score in scores.items()),
