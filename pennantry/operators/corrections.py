@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pennantry.functions.facts import DAILY
+from pennantry.functions.facts import DAILY, is_daily
+from pennantry.functions.points import total_points
 from pennantry.keys import DAY, PLAYER_DAY
 from pennantry.sources.schemas import PLAYER_FACTS, SCHEMAS
 from pennantry.sources.season import Season
@@ -44,6 +45,21 @@ def winning(season: Season) -> DataFrame:
     )
 
 
+def replaced_days(season: Season, winners: DataFrame) -> DataFrame:
+    """The player-days whose facts ``winners`` remove, with the ``points`` that those scored.
+
+    Spark moves the join below the sum if ``winners`` fit a broadcast. If they don't, repeats
+    collapse first and one shuffle serves both steps.
+    """
+    scored = F.when(season.rules.is_started(), F.col("points"))
+    return (
+        season.player_facts.where(is_daily())
+        .groupBy(*PLAYER_DAY)
+        .agg(total_points(scored).alias("points"))
+        .join(winners.select(PLAYER_DAY), PLAYER_DAY, "left_semi")
+    )
+
+
 def added_facts(season: Season, winners: DataFrame) -> DataFrame:
     """The player facts that the upserts among ``winners`` add, in their matchup's league."""
     return (

@@ -1,4 +1,4 @@
-"""Exact ranks, medians and ordered text within groups of any size.
+"""Exact ranks, running totals and medians within groups of any size.
 
 A window over a league sends the whole league to one task. Unless the input is tiny, these
 operators measure the groups first. One that fits a task gets an ordinary window. A larger one is
@@ -16,10 +16,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pennantry.functions.markup import join_in_order
 from pennantry.operators.sizes import broadcast_if_small, reads_little
 from pennantry.operators.skew import attach, split_by_size
-from pennantry.runtime import materialize
+from pennantry.runtime import materialize, max_text_bytes
 
 Order = Sequence[Column | str]
 
@@ -103,30 +102,32 @@ def first_rows(
     )
 
 
-def concat_in_order(
+def with_pieces(
     rows: DataFrame,
     keys: Sequence[str],
     order: Order,
-    text: str,
-    separator: str = "",
-    totals: Sequence[str] = (),
+    size: Column,
+    piece_bytes: int | None = None,
+    weights: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Join the ``text`` of each group in order, and add up its ``totals`` columns.
+    """Cut each group, in order, into pieces of text that are safe to join into one value.
 
-    A large group is sorted and joined slice by slice; the last task only glues the finished
-    pieces into the one value that was asked for.
+    Adds ``piece_no``, from 1 without gaps, and ``piece_count``, beside the positions for any
+    ``weights``. A row of ``size`` bytes belongs to the piece in which it ends. ``order`` must
+    not have ties.
     """
+    limit = piece_bytes or max_text_bytes(rows.sparkSession)
+    weights = {**(weights or {}), "bytes": F.least(F.zeroifnull(size), F.lit(limit))}
 
-    def merge(pieces: DataFrame, group: list[str], by: list[str]) -> DataFrame:
-        joined = join_in_order(by, F.col(text), separator).alias(text)
-        return pieces.groupBy(*group).agg(joined, *(F.sum(name).alias(name) for name in totals))
+    def piece_at(offset: Column) -> Column:
+        return F.greatest(F.ceil(offset / limit), F.lit(1))
 
-    slices = _slice(rows, keys, order)
-    merged = merge(slices.whole, slices.group, slices.order)
-    if slices.sliced is not None:
-        pieces = merge(slices.sliced, [*slices.group, "_slice"], slices.order)
-        merged = merged.union(merge(pieces, slices.group, ["_slice"]))
-    return merged.select(*keys, text, *totals)
+    return with_positions(rows, keys, order, weights).withColumns(
+        {
+            "piece_no": piece_at(F.col("bytes_before") + F.col("bytes_tied")),
+            "piece_count": piece_at(F.col("bytes_total")),
+        }
+    )
 
 
 def _slice(rows: DataFrame, keys: Sequence[str], order: Order) -> _Slices:

@@ -1,11 +1,10 @@
 """The weekly recap as HTML.
 
 Every chart row and every matchup is rendered on its own, wherever its data lies. Only the last
-step brings a league together: into one body, into sections or into pages of bounded size.
+step brings these fragments together, into pages or sections of bounded size.
 """
 
 from collections.abc import Callable
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +23,7 @@ from pennantry.functions.points import points_text
 from pennantry.functions.results import SIDES
 from pennantry.keys import LEAGUE, LEAGUE_WEEK
 from pennantry.operators import box_scores, luck, performers
-from pennantry.operators.ordering import concat_in_order, with_positions
+from pennantry.operators.ordering import with_pieces
 from pennantry.operators.skew import attach
 from pennantry.operators.weeks import current_weeks, pairings
 from pennantry.runtime import materialize
@@ -40,7 +39,7 @@ LIST_LABELS = {
 }
 
 # The parts of a recap, and the columns that put its fragments in order.
-OPENING, CHART_START, CHART_ROW, CHART_END, MATCHUP = range(5)
+OPENING, CHART_ROW, MATCHUP = range(3)
 READING_ORDER = ["part", "rank", "item_id"]
 
 
@@ -53,88 +52,84 @@ class Wording(NamedTuple):
     introduction: str = "Here is the luck chart so far, followed by every matchup of Week %s."
 
 
-class Recaps(NamedTuple):
-    """The rendered parts of all recaps, each by league and week."""
-
-    openings: DataFrame
-    chart_rows: DataFrame
-    matchups: DataFrame
-
-
-def render(season: Season, wording: Wording = Wording()) -> Recaps:
-    """Render the current week of every active league."""
+def render(season: Season, wording: Wording = Wording()) -> DataFrame:
+    """The fragments of every active league's current recap, each with its array of ``sections``."""
     active = season.leagues.where(F.col("is_active") == 1)
-    season = season.with_tables(matchup=season.table("matchup").join(active, LEAGUE, "left_semi"))
-    weeks = materialize(current_weeks(season))
-    return Recaps(
-        _openings(weeks.join(active, LEAGUE), wording),
-        attach(_chart_rows(season), weeks, LEAGUE),
-        _matchups(season, weeks),
-    )
+    leagues = materialize(current_weeks(season).join(active, LEAGUE))
+    weeks = leagues.select(LEAGUE_WEEK)
+    openings = _openings(leagues, wording)
+    return openings.union(_chart_rows(season, weeks)).union(_matchups(season, weeks))
 
 
-def bodies(recaps: Recaps) -> DataFrame:
-    """One ``body`` per league, with its ``matchup_count``."""
-    frame = [
-        _fragments(recaps.openings, CHART_START, _chart_start()),
-        _fragments(recaps.openings, CHART_END, F.lit(TABLE_END)),
-    ]
-    fragments = reduce(DataFrame.union, frame, _content(recaps)).withColumn(
-        "matchup_count", (F.col("part") == MATCHUP).cast("long")
-    )
-    joined = concat_in_order(
-        fragments, LEAGUE_WEEK, READING_ORDER, "html", totals=["matchup_count"]
+def pages(fragments: DataFrame, page_bytes: int | None = None) -> DataFrame:
+    """Self-contained pages of about ``page_bytes``; by default, as much as one value may hold.
+
+    A chart row or a matchup is never cut. A chart that goes on gets its header again.
+    """
+    part, html = F.col("part"), F.col("html")
+    placed = with_pieces(
+        fragments.withColumn("html", _all_html()).drop("sections"),
+        LEAGUE_WEEK,
+        READING_ORDER,
+        F.octet_length(html),
+        page_bytes,
+        {"teams": (part == CHART_ROW).cast("int")},
     )
-    return joined.select(*LEAGUE_WEEK, "matchup_count", _document(F.col("html")).alias("body"))
 
+    def joined(wanted: int) -> Column:
+        return join_in_order(READING_ORDER, F.when(part == wanted, html))
 
-def sections(recaps: Recaps) -> DataFrame:
-    """The same content as numbered sections: the opening, the chart, then each matchup's."""
-    charts = concat_in_order(recaps.chart_rows, LEAGUE_WEEK, ["rank", "team_id"], "html")
-    chart = _section("luck_chart", text(_chart_start(), F.col("html"), TABLE_END))
-    openings = recaps.openings.join(charts, LEAGUE_WEEK, "left").select(
-        *LEAGUE_WEEK, F.array_append("sections", chart).alias("sections")
-    )
-    # An opening has no matchup id, and a null sorts first.
-    blocks = recaps.matchups.unionByName(openings, allowMissingColumns=True)
-    placed = with_positions(blocks, LEAGUE, ["matchup_id"], {"sections": F.size("sections")})
-    return placed.select("*", F.posexplode("sections").alias("offset", "section")).select(
-        *LEAGUE_WEEK,
-        (F.col("sections_before") + F.col("offset") + 1).alias("section_no"),
-        "section.kind",
-        "matchup_id",
-        "section.team_id",
-        "section.html",
+    chart_rows = F.count_if(part == CHART_ROW)
+    shows_chart = (chart_rows > 0) | F.bool_or((part == OPENING) & (F.col("teams_total") == 0))
+    chart = F.when(shows_chart, text(_chart_start(), joined(CHART_ROW), TABLE_END))
+    page = [F.col("piece_no").alias("page_no"), F.col("piece_count").alias("page_count")]
+    return placed.groupBy(*LEAGUE_WEEK, *page).agg(
+        chart_rows.alias("chart_rows"),
+        F.count_if(part == MATCHUP).alias("matchup_count"),
+        element("html", element("body", joined(OPENING), chart, joined(MATCHUP))).alias("body"),
     )
 
 
-def pages(recaps: Recaps, page_bytes: int) -> DataFrame:
-    """The same content as self-contained pages of about ``page_bytes`` each.
+def sections(fragments: DataFrame) -> DataFrame:
+    """Numbered sections: the opening, the chart, then each matchup's.
 
-    A chart row or matchup is never cut; it goes on the page in which it starts.
+    A chart too long for one value takes several sections in a row.
     """
-    placed = with_positions(
-        _content(recaps), LEAGUE, READING_ORDER, {"bytes": F.octet_length("html")}
+    is_chart_row, is_matchup = F.col("part") == CHART_ROW, F.col("part") == MATCHUP
+    chart_html = F.when(is_chart_row, _all_html())
+    own_sections = F.when(~is_chart_row, F.col("sections")).otherwise(F.array())
+    placed = with_pieces(
+        fragments,
+        LEAGUE_WEEK,
+        READING_ORDER,
+        F.octet_length(chart_html),
+        weights={"sections": F.size(own_sections)},
     )
 
-    def joined(part: int) -> Column:
-        return join_in_order(READING_ORDER, F.when(F.col("part") == part, F.col("html")))
-
-    chart_rows = F.count_if(F.col("part") == CHART_ROW)
-    chart = F.when(chart_rows > 0, text(_chart_start(), joined(CHART_ROW), TABLE_END))
-    stretch = F.floor(F.col("bytes_before") / page_bytes).alias("stretch")
-    filled = placed.groupBy(*LEAGUE_WEEK, stretch).agg(
-        chart_rows.alias("chart_rows"),
-        F.count_if(F.col("part") == MATCHUP).alias("matchup_count"),
-        _document(text(joined(OPENING), chart, joined(MATCHUP))).alias("body"),
+    # A block is a matchup, or a piece of the chart; the first piece brings the opening along.
+    piece_no, piece_count = F.col("piece_no"), F.col("piece_count")
+    matchup_id = F.when(is_matchup, F.col("item_id")).alias("matchup_id")
+    blocks = placed.groupBy(*LEAGUE_WEEK, matchup_id, piece_no, piece_count).agg(
+        F.flatten(F.collect_list(own_sections)).alias("sections"),
+        join_in_order(READING_ORDER, chart_html).alias("chart"),
+        F.min("sections_before").alias("sections_before"),
     )
-    return with_positions(filled, LEAGUE, ["stretch"]).select(
+    chart = text(
+        F.when(piece_no == 1, _chart_start()),
+        F.col("chart"),
+        F.when(piece_no == piece_count, TABLE_END),
+    )
+    has_chart = F.col("matchup_id").isNull()
+    with_chart = F.array_append("sections", _section("luck_chart", chart))
+    listed = F.when(has_chart, with_chart).otherwise(F.col("sections"))
+    charts_before = F.when(has_chart, piece_no - 1).otherwise(piece_count)
+    return blocks.select("*", F.posexplode(listed).alias("offset", "section")).select(
         *LEAGUE_WEEK,
-        (F.col("rows_before") + 1).alias("page_no"),
-        F.col("rows_total").alias("page_count"),
-        "chart_rows",
-        "matchup_count",
-        "body",
+        (F.col("sections_before") + charts_before + F.col("offset") + 1).alias("section_no"),
+        "section.kind",
+        "matchup_id",
+        "section.team_id",
+        "section.html",
     )
 
 
@@ -147,14 +142,14 @@ def _openings(leagues: DataFrame, wording: Wording) -> DataFrame:
         paragraph("greeting", "p", escape("league_name")),
         paragraph("introduction", "p", "week_num"),
     )
-    return leagues.select(*LEAGUE_WEEK, opening.alias("sections"))
+    return _fragments(leagues, OPENING, opening)
 
 
-def _chart_rows(season: Season) -> DataFrame:
-    rank = (-F.col("wins")).alias("rank")
-    shown = luck.standings(season).select(*LEAGUE, "team_id", rank, *luck.chart_columns())
-    cells = [escape("team_name"), *map(F.col, ("actual_record", "adjusted_record", "luck_pts"))]
-    return shown.select(*LEAGUE, "rank", "team_id", table_row(cells).alias("html"))
+def _chart_rows(season: Season, weeks: DataFrame) -> DataFrame:
+    name, *figures = luck.chart_columns()
+    row = F.array(_section("luck_chart", table_row([escape(name), *figures])))
+    teams = attach(luck.standings(season), weeks, LEAGUE)
+    return _fragments(teams, CHART_ROW, row, rank=-F.col("wins"), item_id=F.col("team_id"))
 
 
 def _matchups(season: Season, weeks: DataFrame) -> DataFrame:
@@ -168,7 +163,7 @@ def _matchups(season: Season, weeks: DataFrame) -> DataFrame:
         team = F.col("team_id").alias(f"{side}_team_id")
         report = reports.select(*LEAGUE_WEEK, team, F.struct("box", *LIST_LABELS).alias(side))
         rows = rows.join(report, [*LEAGUE_WEEK, f"{side}_team_id"], "left")
-    return rows.select(*LEAGUE_WEEK, "matchup_id", _matchup_sections().alias("sections"))
+    return _fragments(rows, MATCHUP, _matchup_sections(), item_id=F.col("matchup_id"))
 
 
 def _matchup_sections() -> Column:
@@ -207,26 +202,16 @@ def _section(kind: str, html: Column, team_id: Column | None = None) -> Column:
     return F.struct(F.lit(kind).alias("kind"), team.alias("team_id"), html.alias("html"))
 
 
-def _content(recaps: Recaps) -> DataFrame:
-    """The openings, chart rows and matchups as fragments of HTML in ``READING_ORDER``."""
-    all_sections = F.array_join("sections.html", "")
-    return (
-        _fragments(recaps.openings, OPENING, all_sections)
-        .union(_fragments(recaps.chart_rows, CHART_ROW, F.col("html"), "team_id", "rank"))
-        .union(_fragments(recaps.matchups, MATCHUP, all_sections, "matchup_id"))
-    )
-
-
 def _fragments(
-    rows: DataFrame, part: int, html: Column, item_id: str | None = None, rank: str | None = None
+    rows: DataFrame, part: int, content: Column, rank: Column | int = 0, item_id: Column | int = 0
 ) -> DataFrame:
-    place = [F.lit(part), *(F.col(name) if name else F.lit(0) for name in (rank, item_id))]
-    return rows.select(*LEAGUE_WEEK, *place, html).toDF(*LEAGUE_WEEK, *READING_ORDER, "html")
+    place = (F.lit(value).alias(name) for name, value in zip(READING_ORDER, (part, rank, item_id)))
+    return rows.select(*LEAGUE_WEEK, *place, content.alias("sections"))
 
 
-def _chart_start() -> Column:
-    return text(TABLE_START, table_row(CHART_LABELS, "th"))
+def _all_html() -> Column:
+    return F.array_join("sections.html", "")
 
 
-def _document(content: Column) -> Column:
-    return element("html", element("body", content))
+def _chart_start() -> Column:
+    return text(TABLE_START, table_row(CHART_LABELS, "th"))

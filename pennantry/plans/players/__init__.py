@@ -1,12 +1,18 @@
 """Players, lineups and rosters over the whole season."""
 
-from pennantry.plans.players.lineups import bench_points, best_lineup_points, slot_points_rollup
+from pennantry.plans.players.lineups import (
+    bench_losses,
+    bench_points,
+    best_lineup_points,
+    slot_points_rollup,
+)
 from pennantry.plans.players.rosters import (
     approx_player_reach,
     pickup_value,
     player_moves,
     player_ownership,
     roster_stints,
+    trade_balances,
 )
 from pennantry.plans.players.scoring import (
     approx_points_quantiles,
@@ -18,6 +24,7 @@ from pennantry.plans.players.scoring import (
 __all__ = [
     "approx_player_reach",
     "approx_points_quantiles",
+    "bench_losses",
     "bench_points",
     "best_lineup_points",
     "pickup_value",
@@ -28,4 +35,5 @@ __all__ = [
     "season_honours",
     "season_player_leaders",
     "slot_points_rollup",
+    "trade_balances",
 ]

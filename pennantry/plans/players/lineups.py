@@ -10,7 +10,9 @@ from pennantry.functions.points import (
     total_points,
     with_double_points,
 )
-from pennantry.keys import LEAGUE, MATCHUP_TEAM, PLAYER_DAY, TEAM_WEEK
+from pennantry.functions.results import plays_as
+from pennantry.keys import LEAGUE, LEAGUE_WEEK, MATCHUP_TEAM, PLAYER_DAY, TEAM_WEEK
+from pennantry.operators.games import contests
 from pennantry.operators.lineups import best_days
 from pennantry.operators.performers import best_player, scoring_rows
 from pennantry.operators.skew import attach
@@ -47,30 +49,34 @@ def best_lineup_points(spark: SparkSession, source: Source) -> DataFrame:
     who weren't injured. A player may take any slot they ever held for any team. Only the latest
     version of a player-day counts, so a day is no larger than a roster.
     """
+    return with_double_points(_lineup_totals(Season.open(spark, source)))
+
+
+def bench_losses(spark: SparkSession, source: Source) -> DataFrame:
+    """The matchups that a team lost with the lineups it set, but would have won with its best.
+
+    Both sides are scored from their players, as in ``best_lineup_points``.
+    """
     season = Season.open(spark, source)
-    rules = season.rules
-    slot, points = F.col("lineup_slot_id"), F.col("points")
-    kept = (
-        season.player_facts.where(is_dated_daily() & slot.isNotNull())
-        .withColumn("points", F.zeroifnull(to_hundredths(points)))
-        .groupBy(*PLAYER_DAY)
-        .agg(last_loaded("points", "lineup_slot_id").alias("latest"))
-        .select(*PLAYER_DAY, "latest.*")
-    )
-    eligibility = (
-        kept.where(rules.is_started())
-        .select("player_id", slot)
-        .distinct()
-        .groupBy("player_id")
-        .agg(F.collect_list(slot).alias("slots"))
-    )
-    candidates = attach(kept.where(rules.is_available()), eligibility, ["player_id"])
-    days = best_days(candidates.withColumn("is_started", rules.is_started()))
+    schedule = contests(season.schedule)
+    side = F.struct("actual_points", "best_points", "team_id")
+    loser, winner = F.col("loser"), F.col("winner")
     return with_double_points(
-        days.groupBy(*MATCHUP_TEAM).agg(
-            F.count("*").alias("days"),
-            from_hundredths(F.sum("actual")).alias("actual_points"),
-            from_hundredths(F.sum("best")).alias("best_points"),
+        _lineup_totals(season)
+        .join(schedule, "matchup_id")
+        .where(plays_as("home") | plays_as("away"))
+        .groupBy("matchup_id", *LEAGUE_WEEK)
+        .agg(F.min(side).alias("loser"), F.max(side).alias("winner"))
+        .where(loser["actual_points"] < winner["actual_points"])
+        .where(loser["best_points"] > winner["actual_points"])
+        .select(
+            "matchup_id",
+            *LEAGUE_WEEK,
+            "loser.team_id",
+            "loser.actual_points",
+            "loser.best_points",
+            winner["team_id"].alias("opponent_team_id"),
+            winner["actual_points"].alias("opponent_points"),
         )
     )
 
@@ -109,3 +115,29 @@ def slot_points_rollup(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("row_count") > 0)
         .select("level", *levels, *figures)
     )
+
+
+def _lineup_totals(season: Season) -> DataFrame:
+    rules = season.rules
+    slot, points = F.col("lineup_slot_id"), F.col("points")
+    kept = (
+        season.player_facts.where(is_dated_daily() & slot.isNotNull())
+        .withColumn("points", F.zeroifnull(to_hundredths(points)))
+        .groupBy(*PLAYER_DAY)
+        .agg(last_loaded("points", "lineup_slot_id").alias("latest"))
+        .select(*PLAYER_DAY, "latest.*")
+    )
+    eligibility = (
+        kept.where(rules.is_started())
+        .select("player_id", slot)
+        .distinct()
+        .groupBy("player_id")
+        .agg(F.collect_list(slot).alias("slots"))
+    )
+    candidates = attach(kept.where(rules.is_available()), eligibility, ["player_id"])
+    days = best_days(candidates.withColumn("is_started", rules.is_started()))
+    return days.groupBy(*MATCHUP_TEAM).agg(
+        F.count("*").alias("days"),
+        from_hundredths(F.sum("actual")).alias("actual_points"),
+        from_hundredths(F.sum("best")).alias("best_points"),
+    )

@@ -12,11 +12,11 @@ from pennantry.functions.facts import (
     is_dated_daily,
 )
 from pennantry.functions.points import total_points, with_double_points
-from pennantry.keys import DAY, HOLDING, LEAGUE, LEAGUE_PLAYER, LEAGUE_TEAM, TEAM_WEEK
+from pennantry.keys import DAY, HOLDING, LEAGUE, LEAGUE_PLAYER, LEAGUE_TEAM, PLAYER_DAY, TEAM_WEEK
 from pennantry.operators.performers import best_player, scoring_rows
 from pennantry.operators.skew import attach
-from pennantry.operators.weeks import aggregate_by_week
-from pennantry.runtime import materialize
+from pennantry.operators.weeks import aggregate_by_week, with_week
+from pennantry.runtime import materialize, materialize_as_table
 from pennantry.sources.season import Season, Source
 
 
@@ -159,7 +159,7 @@ def player_moves(spark: SparkSession, source: Source) -> DataFrame:
     )
 
     # A player's own moves never overlap, so an overlapping one is always another player's.
-    def is_counterpart(other):
+    def is_counterpart(other: Column) -> Column:
         return (
             (other["from_team_id"] == F.col("to_team_id"))
             & (other["last_day"] < F.col("first_day"))
@@ -174,6 +174,54 @@ def player_moves(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def trade_balances(spark: SparkSession, source: Source) -> DataFrame:
+    """Who got the better of the trades between every two teams, from the side of each.
+
+    A traded player counts with the points they scored for the new team from the day of the trade
+    on. ``balance`` is what a team's new players scored minus what those it gave away did.
+    """
+    season = Season.open(spark, source)
+    arrivals = materialize_as_table(
+        player_moves(spark, season)
+        .where("is_trade")
+        .withColumnsRenamed({"to_team_id": "team_id", "from_team_id": "partner_team_id"})
+        .groupBy(*HOLDING, "partner_team_id")
+        .agg(F.min("first_day").alias("first_day"))
+    )
+    traded_days = (
+        scoring_rows(season)
+        .groupBy(*PLAYER_DAY)
+        .agg(total_points().alias("points"))
+        .join(arrivals, ["team_id", "player_id"], "left_semi")
+    )
+    scored = (
+        with_week(traded_days, season.schedule)
+        .join(arrivals, HOLDING)
+        .where(F.col(DAY) >= F.col("first_day"))
+    )
+    ends = [
+        F.struct(
+            F.col(own).alias("team_id"),
+            F.col(other).alias("partner_team_id"),
+            F.lit(own == "team_id").alias("is_gain"),
+        )
+        for own, other in (("team_id", "partner_team_id"), ("partner_team_id", "team_id"))
+    ]
+    is_gain, is_arrival, points = F.col("is_gain"), F.col(DAY).isNull(), F.col("points")
+    return with_double_points(
+        arrivals.unionByName(scored, allowMissingColumns=True)
+        .select(*LEAGUE, DAY, points, F.inline(F.array(ends)))
+        .groupBy(*LEAGUE_TEAM, "partner_team_id")
+        .agg(
+            F.count_if(is_arrival & is_gain).alias("players_received"),
+            F.count_if(is_arrival & ~is_gain).alias("players_given"),
+            total_points(F.when(is_gain, points)).alias("points_received"),
+            total_points(F.when(~is_gain, points)).alias("points_given"),
+        )
+        .withColumn("balance", F.col("points_received") - F.col("points_given"))
+    )
+
+
 def _held_days(season: Season) -> DataFrame:
     """The daily player facts in any slot, with points only where the slot scores."""
     scored = F.when(season.rules.is_started(), F.col("points"))

@@ -26,33 +26,39 @@ CONTROL_COLUMNS = {
 }
 
 
-def weekly_bundle(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    league_ids: Iterable[int] | None = None,
-) -> DataFrame:
-    """Store the report's five datasets as one release, and account for what was stored.
+def report_datasets(season: Season) -> dict[str, DataFrame]:
+    """The report's five datasets by name, with exact decimal points.
 
     The week and the player totals are computed once, so all datasets of a league agree on them.
-    Returns the row count and a control total per dataset and league, read back from storage.
     """
-    season = Season.open(spark, source).for_leagues(league_ids)
     rules = season.rules
     weeks = materialize(current_weeks(season))
     totals = materialize(performers.week_totals(season, weeks))
     top = performers.best(totals, rules.top_performers)
     worst = performers.worst(totals, rules.worst_performers)
     days = box_scores.day_columns(box_scores.daily_runs(season, weeks))
-    bundle = Releases(spark, output_folder(spark, output, "weekly_bundle")).publish(
-        {
-            "current_week": weeks,
-            "luck_chart": luck.chart(luck.standings(season)),
-            "top_performers": performers.with_team_names(top, season.teams),
-            "worst_performers": performers.with_team_names(worst, season.teams),
-            "team_scoring": box_scores.box_scores(days, performers.digests(totals, rules)),
-        }
-    )
+    return {
+        "current_week": weeks,
+        "luck_chart": luck.chart(luck.standings(season)),
+        "top_performers": performers.with_team_names(top, season.teams),
+        "worst_performers": performers.with_team_names(worst, season.teams),
+        "team_scoring": box_scores.box_scores(days, performers.digests(totals, rules)),
+    }
+
+
+def weekly_bundle(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    league_ids: Iterable[int] | None = None,
+) -> DataFrame:
+    """Store the report's five datasets as one release, and account for what was stored.
+
+    A rerun replaces the earlier release. Returns the row count and a control total per dataset
+    and league, read back from storage.
+    """
+    datasets = report_datasets(Season.open(spark, source).for_leagues(league_ids))
+    bundle = Releases(spark, output_folder(spark, output, "weekly_bundle")).publish(datasets)
     values = (
         bundle.read(name).select(F.lit(name), *LEAGUE, column).toDF("dataset", *LEAGUE, "value")
         for name, column in CONTROL_COLUMNS.items()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennantry.functions.addresses import is_recipient
-from pennantry.functions.markup import join_in_order
+from pennantry.functions.markup import join_in_order, text
 from pennantry.keys import LEAGUE_WEEK
 from pennantry.operators import recap
 from pennantry.operators.recap import Wording
@@ -37,13 +37,16 @@ def league_recaps(
 
     All leagues share one subscriber list. A list longer than ``max_inline_recipients`` is not
     copied into every recap: it is stored once, in ``<output>/recipients``, and the column is null.
+    A body beyond ``spark.pennantry.maxTextBytes`` goes on in further rows, with numbered subjects.
     """
     season = Season.open(spark, source).for_leagues(league_ids)
     output = output_folder(spark, output, "league_recaps")
     subscribers = season.table("email_list").where(is_recipient(test_recipients)).select("email")
-    messages = recap.bodies(recap.render(season, wording)).select(
+    subject = F.format_string(wording.subject, "week_num")
+    numbering = F.format_string(" (%s/%s)", "page_no", "page_count")
+    messages = recap.pages(recap.render(season, wording)).select(
         *LEAGUE_WEEK,
-        F.format_string(wording.subject, "week_num").alias("subject"),
+        text(subject, F.when(F.col("page_count") > 1, numbering)).alias("subject"),
         _address(subscribers, output, max_inline_recipients).alias("recipients"),
         "matchup_count",
         "body",

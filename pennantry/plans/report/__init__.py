@@ -3,6 +3,7 @@
 from pennantry.plans.report.ad_hoc import named_parameter_query
 from pennantry.plans.report.box_scores import daily_pivot, team_daily_points, team_scoring
 from pennantry.plans.report.luck import (
+    luck_adjusted_standings,
     luck_by_week,
     luck_chart,
     luck_standings,
@@ -22,6 +23,7 @@ from pennantry.plans.report.schedule import current_week, matchup_summaries, mat
 __all__ = [
     "current_week",
     "daily_pivot",
+    "luck_adjusted_standings",
     "luck_by_week",
     "luck_chart",
     "luck_standings",

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from pennantry.functions.points import with_double_points
 from pennantry.functions.results import RECORD
-from pennantry.keys import LEAGUE_TEAM, LEAGUE_WEEK, TEAM_WEEK
+from pennantry.keys import LEAGUE, LEAGUE_TEAM, LEAGUE_WEEK, TEAM_WEEK
 from pennantry.operators import luck
-from pennantry.operators.ordering import medians
+from pennantry.operators.ordering import medians, with_positions
 from pennantry.operators.skew import attach, repeat_rows
 from pennantry.runtime import materialize
 from pennantry.sources.season import Season, Source
@@ -62,6 +62,28 @@ def luck_chart(spark: SparkSession, source: Source) -> DataFrame:
     return luck.chart(luck_standings(spark, source))
 
 
+def luck_adjusted_standings(spark: SparkSession, source: Source) -> DataFrame:
+    """Each team's place by its real record beside its place by its record against the median.
+
+    ``verdict`` says what luck did to the playoff picture: a team is ``in`` or ``out`` on both
+    counts, ``lucky`` if only its real record puts it in, and ``robbed`` if only its scores do.
+    """
+    season = Season.open(spark, source)
+    table = luck.standings(season)
+    records = {"actual_place": RECORD, "adjusted_place": luck.MEDIAN_RECORD}
+    for place, (wins, _, ties) in records.items():
+        placed = with_positions(table, LEAGUE, [-(2 * F.col(wins) + F.col(ties)), "team_id"])
+        table = placed.select(*table.columns, (F.col("rows_before") + 1).alias(place))
+    is_in, deserves_it = (F.col(place) <= season.rules.playoff_teams for place in records)
+    verdict = (
+        F.when(is_in & deserves_it, "in")
+        .when(is_in, "lucky")
+        .when(deserves_it, "robbed")
+        .otherwise("out")
+    )
+    return table.select(*LEAGUE_TEAM, "team_name", *records, verdict.alias("verdict"))
+
+
 def luck_by_week(spark: SparkSession, source: Source) -> DataFrame:
     """The luck points that each team earned in each week, and their running total."""
     tallies = luck.weekly_tallies(luck.weekly_scores(Season.open(spark, source)))

@@ -1,12 +1,13 @@
 """Single games, series, streaks and weekly headlines."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennantry.functions.points import with_double_points
 from pennantry.functions.results import leading_team
 from pennantry.keys import LEAGUE_TEAM, LEAGUE_WEEK
 from pennantry.operators.games import games, series, sides
+from pennantry.operators.ordering import with_positions
 from pennantry.sources.releases import Releases, output_folder
 from pennantry.sources.season import Season, Source
 
@@ -34,22 +35,21 @@ def result_streaks(spark: SparkSession, source: Source) -> DataFrame:
 
     A tie breaks a streak; a week without a game doesn't.
     """
-    lead = F.col("points") - F.col("opponent_points")
-    result = F.when(lead > 0, "W").when(lead < 0, "L").otherwise("T")
-
-    def game_number(*keys: str) -> Column:
-        return F.row_number().over(Window.partitionBy(*keys).orderBy("week_num", "matchup_id"))
+    lead, result = F.col("points") - F.col("opponent_points"), F.col("result")
+    results = sides(games(Season.open(spark, source))).withColumn(
+        "result", F.when(lead > 0, "W").when(lead < 0, "L").otherwise("T")
+    )
+    weights = {"rows": F.lit(1), **{f"not_{kind}": (result != kind).cast("int") for kind in "WLT"}}
 
     def longest(kind: str) -> Column:
-        return F.zeroifnull(F.max(F.when(F.col("result") == kind, F.col("length"))))
+        return F.zeroifnull(F.max(F.when(result == kind, F.col("length"))))
 
     # The number of a team's earlier games with another result is constant within a streak.
+    streak = F.coalesce(*(F.when(result == kind, F.col(f"not_{kind}_before")) for kind in "WLT"))
     streaks = (
-        sides(games(Season.open(spark, source)))
-        .withColumns({"result": result, "game_no": game_number(*LEAGUE_TEAM)})
-        .withColumn("streak", F.col("game_no") - game_number(*LEAGUE_TEAM, "result"))
-        .groupBy(*LEAGUE_TEAM, "result", "streak")
-        .agg(F.count("*").alias("length"), F.max("game_no").alias("last_game"))
+        with_positions(results, LEAGUE_TEAM, ["week_num", "matchup_id"], weights)
+        .groupBy(*LEAGUE_TEAM, result, streak)
+        .agg(F.count("*").alias("length"), F.max("rows_before").alias("last_game"))
     )
     return streaks.groupBy(*LEAGUE_TEAM).agg(
         longest("W").alias("longest_win_streak"),

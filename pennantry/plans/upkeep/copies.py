@@ -45,14 +45,15 @@ def league_sample(
     """
     season = Season.open(spark, source)
     drawn = materialize(_draw_leagues(season.schedule, one_in, seed))
-    matchups = _named_by(season.table("matchup"), drawn, "league_id")
     with Releases(spark, output_folder(spark, output, "league_sample")).draft() as release:
-        facts = {
-            table: _named_by(season.table(table), matchups, "matchup_id")
-            for table in (TEAM_FACTS, PLAYER_FACTS)
-        }
-        release.write({"matchup": matchups, **facts})
         sample = Season(spark, release.read)
+        release.write({"matchup": _named_by(season.table("matchup"), drawn, "league_id")})
+        release.write(
+            {
+                table: _named_by(season.table(table), sample.schedule, "matchup_id")
+                for table in (TEAM_FACTS, PLAYER_FACTS)
+            }
+        )
         naming_teams = (scheduled_sides(sample.schedule), sample.team_facts, sample.player_facts)
         team_ids = reduce(DataFrame.union, (rows.select("team_id") for rows in naming_teams))
         player_ids = sample.player_facts.select("player_id")

@@ -17,6 +17,7 @@ from pennantry.operators.weeks import current_weeks, in_weeks, with_week
 from pennantry.runtime import materialize
 from pennantry.sources.keyed_table import KeyedTable
 from pennantry.sources.releases import Releases, output_folder
+from pennantry.sources.schemas import PLAYER_FACTS
 from pennantry.sources.season import Season, Source
 
 
@@ -46,8 +47,7 @@ def score_corrections_merge(
     rejected = checked.dropna(subset="reason").distinct()
     Releases(spark, f"{output}/rejected").publish({"score_correction": rejected})
 
-    named = season.player_facts.where(is_daily()).join(winners, PLAYER_DAY, "left_semi")
-    present = named.select(*PLAYER_DAY, F.lit(True).alias("was_present")).distinct()
+    present = corrections.replaced_days(season, winners).withColumn("was_present", F.lit(True))
     changes = winners.join(present, PLAYER_DAY, "left")
     scored = F.when(season.rules.is_started(), F.col("points")).alias("scored")
     stored = table.read().where(is_daily()).select(*MATCHUP_TEAM, scored)
@@ -70,19 +70,14 @@ def corrected_game_flips(spark: SparkSession, source: Source) -> DataFrame:
     """The matchups whose result, scored from the players, changes with the corrections."""
     season = Season.open(spark, source)
     winners = materialize(corrections.winning(season))
-    touched = contests(season.schedule).join(winners, "matchup_id", "left_semi")
-    points, is_kept = F.col("points"), F.col("change_type").isNull()
-    facts = (
+    points = F.col("points")
+    upserts = winners.where(corrections.is_upsert() & season.rules.is_started())
+    # Each entry adds to a team's score before and after the corrections.
+    entries = (
         performers.scoring_rows(season)
-        .drop("league_id")
-        .join(touched, "matchup_id")
-        .join(winners.select(*PLAYER_DAY, "change_type"), PLAYER_DAY, "left")
-        .withColumns({"before": points, "after": F.when(is_kept, points)})
-    )
-    upserts = (
-        winners.where(corrections.is_upsert() & season.rules.is_started())
-        .join(touched, "matchup_id")
-        .withColumn("after", points)
+        .select(*MATCHUP_TEAM, points.alias("before"), points.alias("after"))
+        .union(corrections.replaced_days(season, winners).select(*MATCHUP_TEAM, F.lit(0), -points))
+        .union(upserts.select(*MATCHUP_TEAM, F.lit(0), points))
     )
     moments = ("before", "after")
     scores = [
@@ -95,7 +90,9 @@ def corrected_game_flips(spark: SparkSession, source: Source) -> DataFrame:
         for moment in moments
     }
     return with_double_points(
-        facts.unionByName(upserts, allowMissingColumns=True)
+        entries.groupBy(*MATCHUP_TEAM)
+        .agg(*(total_points(moment).alias(moment) for moment in moments))
+        .join(contests(season.schedule), "matchup_id")
         .groupBy("matchup_id", *LEAGUE_WEEK)
         .agg(*scores)
         .withColumns(results)
@@ -121,8 +118,9 @@ def performers_refresh(spark: SparkSession, source: Source, output: str | None =
     winners = corrections.winning(season)
     named = with_week(winners, in_weeks(season.schedule, weeks))
     touched = materialize(named.select(LEAGUE_WEEK).distinct())
-    revised = _top_performers(corrections.corrected(season, winners), touched, refreshed=True)
-    table.replace(revised, scope=touched)
+    facts = season.player_facts.join(in_weeks(season.schedule, touched), "matchup_id", "left_semi")
+    revised = corrections.corrected(season.with_tables(**{PLAYER_FACTS: facts}), winners)
+    table.replace(_top_performers(revised, touched, refreshed=True), scope=touched)
     return with_double_points(in_weeks(table.read(), weeks))
 
 

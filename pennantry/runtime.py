@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = "spark.pennantry.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
+MAX_TEXT_BYTES = "spark.pennantry.maxTextBytes"
+DEFAULT_MAX_TEXT_BYTES = 128 * 2**20
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -37,6 +39,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def max_text_bytes(spark: SparkSession) -> int:
+    """The size beyond which a joined text, such as a recap body, goes on in a further row."""
+    return int(spark.conf.get(MAX_TEXT_BYTES, str(DEFAULT_MAX_TEXT_BYTES)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -66,8 +73,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but the optimizer then plans with the real size of the rows.
 
-    A checkpoint inherits its plan's size estimate, which a loop of self-joins squares at every
-    step until planning takes longer than the work.
+    A checkpoint inherits its plan's size estimate. That can keep a small result from being
+    broadcast, and a loop of self-joins squares it until planning takes longer than the work.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")

@@ -40,17 +40,10 @@ class KeyedTable:
 
     def read(self, key_filter: Column | None = None) -> DataFrame:
         """The current rows. A ``key_filter`` on a partition column skips the other folders."""
-        layers = self._layers()
+        layers = self.layers()
         if not layers:
             raise FileNotFoundError(f"Nothing is published in {self.releases.folder}")
-        wanted = F.lit(True) if key_filter is None else key_filter
-        if len(layers) == 1:
-            return layers[0].read("rows").where(wanted)
-        rows = _stack([layer.read("rows") for layer in layers]).where(wanted).alias("stored")
-        keys = _stack([layer.read("keys") for layer in layers[:-1]]).where(wanted).alias("later")
-        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"later.{key}")) for key in self.keys]
-        is_older = F.col("stored._age") > F.col("later._age")
-        return rows.join(keys, [*same_key, is_older], "left_anti").drop("_age")
+        return self._combine(layers, F.lit(True) if key_filter is None else key_filter)
 
     def replace(self, rows: DataFrame, scope: DataFrame | None = None, **notes: Any) -> DataFrame:
         """Store ``rows`` in place of the stored rows with the same keys, in one atomic step.
@@ -58,27 +51,57 @@ class KeyedTable:
         ``scope`` names all keys to replace where some of them have no rows any more. Returns
         the new rows, read back from storage.
         """
-        layers = self._layers()
+        layers = self.layers()
+        below = layers[0].number if layers else None
         if len(layers) >= self.max_layers:
-            whole = {**layers[0].notes, "is_whole": True}
-            self.releases.publish({"rows": self.read()}, self.partition_by, **whole)
-        with self.releases.draft(is_whole=not layers, **notes) as release:
+            below = self._fold(layers).number
+        with self.releases.draft(builds_on=below, **notes) as release:
             release.write({"rows": rows}, self.partition_by)
             stored = release.read("rows")
-            if layers:
+            if below:
                 keys = (stored if scope is None else scope).select(self.keys).distinct()
                 release.write({"keys": keys})
         return stored
 
-    def _layers(self) -> list[Release]:
-        """The releases that make up the table, from the newest back to the last whole one."""
-        layers = []
-        for release in self.releases.newest_first():
+    def layers(self) -> list[Release]:
+        """The releases that make up the table, newest first. All others are out of use."""
+        layers, release = [], self.releases.latest()
+        while release:
             layers.append(release)
-            if release.notes["is_whole"]:
-                break
+            below = release.notes["builds_on"]
+            release = self.releases.get(below) if below else None
+            if below and not release:
+                raise FileNotFoundError(f"{layers[-1].path} needs release {below}, which is gone")
         return layers
 
+    def _combine(self, layers: Sequence[Release], wanted: Column) -> DataFrame:
+        if len(layers) == 1:
+            return layers[0].read("rows").where(wanted)
+        rows = _stack([layer.read("rows") for layer in layers]).where(wanted).alias("stored")
+        keys = _stack([layer.read("keys") for layer in layers[:-1]]).where(wanted).alias("later")
+        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"later.{key}")) for key in self.keys]
+        is_older = F.col("stored._age") > F.col("later._age")
+        return rows.join(keys, [*same_key, is_older], "left_anti").drop("_age")
+
+    def _fold(self, layers: Sequence[Release]) -> Release:
+        """Rewrite the newer layers as one.
+
+        An older layer joins only if they outweigh it, so a stream of small changes doesn't
+        rewrite a huge table again and again.
+        """
+        sizes = [self.releases.stored_bytes(layer) for layer in layers]
+        count = len(layers) // 2 + 1
+        while count < len(layers) and sizes[count] <= sum(sizes[:count]):
+            count += 1
+        folded = layers[:count]
+        notes = {**folded[0].notes, "builds_on": folded[-1].notes["builds_on"]}
+        with self.releases.draft(**notes) as release:
+            release.write({"rows": self._combine(folded, F.lit(True))}, self.partition_by)
+            if notes["builds_on"]:
+                keys = reduce(DataFrame.union, (layer.read("keys") for layer in folded))
+                release.write({"keys": keys.distinct()})
+        return release
+
 
 def _stack(newest_first: Sequence[DataFrame]) -> DataFrame:
     aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(newest_first))

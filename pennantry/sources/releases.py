@@ -11,7 +11,7 @@ replaces it. Nothing is overwritten or deleted. An output folder takes one write
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -31,6 +31,7 @@ class Release:
 
     spark: SparkSession
     path: str
+    number: int
     schemas: dict[str, dict] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -66,16 +67,17 @@ class Releases:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def get(self, number: int) -> Release | None:
+        """The release of that number, if it was published."""
+        manifest = self._path(self._release_path(number), MANIFEST)
+        if not self._files.exists(manifest):
+            return None
+        with closing(self._files.open(manifest)) as stream:
+            content = json.loads(stream.readAllBytes())
+        return Release(self.spark, self._release_path(number), number, **content)
+
     def newest_first(self) -> Iterator[Release]:
-        for number in sorted(self._numbers(), reverse=True):
-            manifest = self._path(self._release_path(number), MANIFEST)
-            if self._files.exists(manifest):
-                stream = self._files.open(manifest)
-                try:
-                    content = json.loads(stream.readAllBytes())
-                finally:
-                    stream.close()
-                yield Release(self.spark, self._release_path(number), **content)
+        return filter(None, map(self.get, sorted(self._numbers(), reverse=True)))
 
     def latest(self) -> Release | None:
         return next(self.newest_first(), None)
@@ -84,14 +86,11 @@ class Releases:
     def draft(self, **notes: Any) -> Iterator[Release]:
         """A new release to write tables into, published if the block ends without an error."""
         number = max(self._numbers(), default=0) + 1
-        release = Release(self.spark, self._release_path(number), notes=notes)
+        release = Release(self.spark, self._release_path(number), number, notes=notes)
         yield release
         pending = self._path(release.path, f"{MANIFEST}.pending")
-        stream = self._files.create(pending, False)
-        try:
+        with closing(self._files.create(pending, False)) as stream:
             stream.write(json.dumps({"schemas": release.schemas, "notes": notes}).encode())
-        finally:
-            stream.close()
         if not self._files.rename(pending, self._path(release.path, MANIFEST)):
             raise OSError(f"Could not publish {release.path}")
 
@@ -102,6 +101,9 @@ class Releases:
             release.write(tables, partition_by)
         return release
 
+    def stored_bytes(self, release: Release) -> int:
+        return self._files.getContentSummary(self._path(release.path)).getLength()
+
     def _release_path(self, number: int) -> str:
         return f"{self.folder}/{PREFIX}{number:06d}"
 

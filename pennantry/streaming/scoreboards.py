@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pennantry.functions.facts import is_daily, is_dated_daily, is_weekly, last_loaded
 from pennantry.functions.points import sum_points, total_points, with_double_points
 from pennantry.functions.results import SIDES, higher_side, plays_as, sums
-from pennantry.keys import DAY, LEAGUE, LEAGUE_WEEK, TEAM_WEEK
+from pennantry.keys import DAY, LEAGUE, LEAGUE_WEEK, TEAM_DAY, TEAM_WEEK
 from pennantry.operators import luck, performers
 from pennantry.operators.skew import attach
 from pennantry.sources.schemas import PLAYER_FACTS, TEAM_FACTS
@@ -26,16 +26,17 @@ def stream_live_scores(
     feed = Feed(spark, source, output, pace)
     team_day = [*MATCHUP, "is_home", "is_away", DAY]
 
-    def latest_versions(rows: DataFrame) -> DataFrame:
-        latest = rows.groupBy(*team_day).agg(last_loaded("points").alias("latest"))
-        return latest.select(*team_day, "latest.*")
+    def latest_versions(rows: DataFrame, keys: list[str] = team_day) -> DataFrame:
+        latest = rows.groupBy(*keys).agg(last_loaded("points").alias("latest"))
+        return latest.select(*keys, "latest.*")
 
     ledger = Ledger(feed.table("team_days", MATCHUP, BY_WEEK), latest_versions)
     scoreboard = feed.table("scoreboard", ["matchup_id"])
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         rows = (
-            batch.join(feed.season().schedule, "matchup_id")
+            latest_versions(batch, TEAM_DAY)
+            .join(feed.season().schedule, "matchup_id")
             .withColumns({f"is_{side}": plays_as(side) for side in SIDES})
             .where(F.col("is_home") | F.col("is_away"))
         )

@@ -75,3 +75,13 @@ def test_a_starter_moves_over_to_make_room(spark, tables):
     source = tables(player_facts=[player_fact(1, 1, *row) for row in day_1 + day_2])
     with settings(spark, {BATCH_ROWS: 1}):
         assert rows(players.best_lineup_points(spark, source)) == [(1, 1, 2, 5.0, 10.0)]
+
+
+def test_bench_losses(spark, tables):
+    # The home team starts 3 points and benches 6, against an opponent with 2, 3, 5 or 6.
+    facts = [player_fact(9, 1, 2, 1, 0, 0)]
+    for score in (2, 3, 5, 6):
+        lineups = [(1, 1, 1, 0, 3), (1, 2, 1, 16, 6), (2, 3, 1, 0, score), (7, 4, 1, 0, 4)]
+        facts += [player_fact(score, *row) for row in lineups]
+    source = tables(player_facts=facts, matchup=[(n, 1, n, 1, 2) for n in (2, 3, 5, 6, 9)])
+    assert rows(players.bench_losses(spark, source)) == [(5, 1, 5, 1, 3.0, 6.0, 2, 5.0)]

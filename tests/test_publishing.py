@@ -13,6 +13,7 @@ from pennantry.operators.recap import Wording
 from pennantry.plans import publishing
 from pennantry.plans.publishing.archive import CONTROL_COLUMNS
 from pennantry.plans.publishing.recaps import outbox
+from pennantry.runtime import MAX_TEXT_BYTES
 from pennantry.sources.releases import Releases
 from tests.cases import one_matchup
 from tests.support import (
@@ -21,6 +22,7 @@ from tests.support import (
     ask,
     assert_as_stated,
     rows,
+    settings,
     stated,
     stop_after_write,
     team_fact,
@@ -108,16 +110,20 @@ def test_a_league_split_over_tasks_gets_the_same_body(spark, messy, bodies):
         assert dict(rows(publishing.league_recaps(spark, messy), "league_id", "body")) == bodies
 
 
-def test_sections_join_up_to_the_body(spark, messy, bodies):
-    sections = publishing.recap_sections(spark, messy).toPandas().sort_values("section_no")
+@pytest.mark.parametrize("max_bytes, most_charts", [(10**6, 1), (800, 2)])
+def test_sections_join_up_to_the_body(spark, messy, bodies, max_bytes, most_charts):
+    with settings(spark, {MAX_TEXT_BYTES: max_bytes}):
+        sections = publishing.recap_sections(spark, messy).toPandas().sort_values("section_no")
+    assert (sections.kind == "luck_chart").groupby(sections.league_id).sum().max() == most_charts
     side = "team (top_hitters )?(top_pitchers )?(worst )?"
-    grammar = f"heading greeting introduction luck_chart (title box_score {side}{side})*"
+    grammar = f"heading greeting introduction (luck_chart )+(title box_score {side}{side})*"
     assert set(sections.league_id) == set(bodies)
     for league, own in sections.groupby("league_id"):
         assert list(own.section_no) == list(range(1, len(own) + 1))
         assert re.fullmatch(grammar, " ".join(own.kind) + " ")
         assert f"<html><body>{''.join(own.html)}</body></html>" == bodies[league]
-    assert (sections.matchup_id.notna() == (sections.section_no > 4)).all()
+    league_wide = sections.kind.isin(["heading", "greeting", "introduction", "luck_chart"])
+    assert (sections.matchup_id.isna() == league_wide).all()
     assert (sections.team_id.notna() == sections.kind.isin(["team", *LISTS])).all()
 
 
@@ -142,6 +148,15 @@ def test_message_headers_and_escaping(spark, tables):
     assert "Flo Fox ( pts)" in body
 
 
+def test_a_body_too_long_for_one_value_becomes_numbered_messages(spark, tables):
+    with settings(spark, {MAX_TEXT_BYTES: 500}):
+        recaps = publishing.league_recaps(spark, tables(**one_matchup()))
+    assert rows(recaps, "subject", "matchup_count") == [
+        ("Week 1 Fantasy Recap (1/2)", 0),
+        ("Week 1 Fantasy Recap (2/2)", 1),
+    ]
+
+
 def test_a_long_recipient_list_is_stored_once(spark, tables, output):
     recaps = publishing.league_recaps(
         spark, tables(**one_matchup()), output, test_recipients=False, max_inline_recipients=2

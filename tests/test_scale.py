@@ -13,7 +13,7 @@ from pennantry import Season
 from pennantry.catalog import QUERIES
 from pennantry.operators import ordering, skew
 from pennantry.operators.sizes import reads_little, will_broadcast
-from pennantry.runtime import materialize, shared_folder
+from pennantry.runtime import MAX_TEXT_BYTES, materialize, shared_folder
 from tests.support import as_if_huge, decimal, final_plan, in_order, rows, settings
 
 
@@ -62,17 +62,32 @@ def test_no_task_gets_a_giant_group_even_if_it_is_all_ties(spark):
 
 
 @pytest.mark.parametrize("rows_per_task", [9, 10_000])
-def test_medians_and_ordered_text(spark, lopsided, rows_per_task):
+def test_medians(spark, lopsided, rows_per_task):
     groups = {group for _, group, _, _ in lopsided}
     values = {key: [v for _, g, v, _ in lopsided if g == key and v is not None] for key in groups}
-    texts = {key: ",".join(str(n) for n, g, _, _ in lopsided[::-1] if g == key) for key in groups}
     with as_if_huge(spark, rows_per_task):
-        data = frame(spark, lopsided).withColumn("text", F.col("id").cast("string"))
-        assert rows(ordering.medians(data, ["group"], "value", "median")) == in_order(
-            (group, statistics.median(own)) for group, own in values.items() if own
-        )
-        joined = ordering.concat_in_order(data, ["group"], [-F.col("id")], "text", ",")
-        assert dict(rows(joined)) == texts
+        found = rows(ordering.medians(frame(spark, lopsided), ["group"], "value", "median"))
+    assert found == in_order((key, statistics.median(own)) for key, own in values.items() if own)
+
+
+def test_pieces_have_no_gaps_even_after_an_oversized_row(spark):
+    sizes = spark.createDataFrame(pa.table({"id": range(6), "size": [4, 6, 1, 500, 0, 9]}))
+    with as_if_huge(spark, rows_per_task=2):
+        pieces = ordering.with_pieces(sizes, [], ["id"], F.col("size"), piece_bytes=10)
+    assert rows(pieces, "piece_no", "piece_count") == [(number, 3) for number in (1, 1, 2, 3, 3, 3)]
+
+
+@pytest.mark.parametrize(
+    "name, keys, separator", [("recipients", 1, ";"), ("team_name_clashes", 4, ",")]
+)
+def test_a_list_too_long_for_one_value_goes_on_in_further_rows(spark, messy, name, keys, separator):
+    with settings(spark, {MAX_TEXT_BYTES: 8}):
+        pieces = rows(QUERIES[name](spark, messy))
+    whole = rows(QUERIES[name](spark, messy))
+    assert len(pieces) > len(whole)
+    for row in whole:
+        own = [piece[keys] for piece in pieces if piece[:keys] == row[:keys]]
+        assert sorted(separator.join(own).split(separator)) == sorted(row[keys].split(separator))
 
 
 def test_many_copies_are_emitted_by_many_tasks(spark):

@@ -107,7 +107,18 @@ def test_keyed_table_replaces_by_key_through_compactions(spark, output, partitio
         assert table.note("step") == step
     table.replace(table.read().limit(0), scope=spark.sql("SELECT 3 AS key"))
     assert set(rows(table.read(F.col("key") > 1), "key")) == {(2,), (4,)}
-    assert sum(release.notes["is_whole"] for release in table.releases.newest_first()) > 1
+    assert len(table.layers()) <= 3
+
+
+def test_small_changes_never_rewrite_a_large_table(spark, output):
+    table = KeyedTable(spark, output, ["id"], max_layers=3)
+    table.replace(spark.range(100_000).withColumn("value", F.xxhash64("id")))
+    for key in range(5):
+        changed = spark.range(key, key + 1).withColumn("value", F.col("id"))
+        table.replace(changed.where("id <> 1"), scope=changed)
+    assert rows(table.read(F.col("id") < 5)) == [(0, 0), (2, 2), (3, 3), (4, 4)]
+    assert table.read().count() == 99_999
+    assert len(table.layers()) == 3 and table.layers()[-1].number == 1
 
 
 def test_a_failed_write_publishes_nothing(spark, output):
