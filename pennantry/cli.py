@@ -12,6 +12,7 @@ from pennantry.catalog import QUERIES
 from pennantry.operators.recap import Wording
 from pennantry.runtime import build_session
 from pennantry.sources.database import Database
+from pennantry.sources.season import Season
 from pennantry.streaming import Pace
 
 
@@ -47,6 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.add_argument("--source", required=True, help="folder of the tables, or a JDBC URL")
         command.add_argument("--jdbc-options", type=Path, help="JSON file with user, password, ...")
+        command.add_argument("--rules", type=json.loads, metavar="JSON", help="changed rules")
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
         for parameter in list(inspect.signature(query).parameters.values())[2:]:
@@ -66,11 +68,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run(
-    query: str, source: str, jdbc_options: Path | None, save: str | None, show: int, **options: Any
+    query: str,
+    source: str,
+    jdbc_options: Path | None,
+    rules: dict[str, Any] | None,
+    save: str | None,
+    show: int,
+    **options: Any,
 ) -> None:
     spark = build_session()
     if source.startswith("jdbc:"):
         source = Database(source, json.loads(jdbc_options.read_text()) if jdbc_options else {})
+    if rules:
+        source = Season.open(spark, source).with_rules(**rules)
     result = QUERIES[query](spark, source, **options)
     if save:
         result.write.parquet(save)

@@ -14,6 +14,8 @@ from pennantry.operators.skew import attach
 # The form features, with the coefficients to assume before any data is seen.
 FORM_PRIOR = {"edge": 0.0, "shrunk_edge": 1.0, "recent_edge": 0.0}
 SHRINKAGE_PERIODS = 1.5
+# A lead of more than this many scales is a fault in the data, and must not steer a fit.
+MAX_EDGE = 10.0
 
 # How the columns that ``score_measures`` adds are summed up.
 SCORE_SUMS = {"points": sum_points, "magnitude": sum_points, "scores": F.sum}
@@ -80,11 +82,15 @@ def form(totals: DataFrame, group: Sequence[str], member: str, period: str) -> D
             "edge": edge,
             "shrunk_edge": edge * periods / (periods + SHRINKAGE_PERIODS),
             "recent_edge": lead(F.col("recent_mean")),
-            "actual_edge": lead(F.col("actual")),
+            "actual_edge": clipped(lead(F.col("actual"))),
         }
     )
 
 
+def clipped(edge: Column) -> Column:
+    return F.greatest(F.lit(-MAX_EDGE), F.least(F.lit(MAX_EDGE), edge))
+
+
 def in_points(edge: Column) -> Column:
     """Turn a lead in the units of ``form`` back into points."""
     return F.col("level") + F.col("scale") * edge

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennantry.operators.sizes import broadcast_if_small, reads_little
-from pennantry.operators.skew import attach, split_by_size
+from pennantry.operators.skew import Split, attach, split_by_size
 from pennantry.runtime import materialize, max_text_bytes
 
 Order = Sequence[Column | str]
@@ -26,9 +26,7 @@ Order = Sequence[Column | str]
 class _Slices(NamedTuple):
     """Rows with a ``_slice`` number, which is 0 for all of a group that fits a task."""
 
-    whole: DataFrame
-    sliced: DataFrame | None
-    count: int
+    split: Split
     group: list[str]
     order: list[str]
 
@@ -54,8 +52,8 @@ def with_positions(
     weighted = {f"_{name}": F.zeroifnull(weight).cast("long") for name, weight in weights.items()}
     slices = _slice(rows.withColumns(weighted), keys, order)
     added = [f"{name}_{part}" for name in weights for part in ("before", "tied", "total")]
-    placed = _within_slice(slices.whole, slices, weights).select(*rows.columns, *added)
-    if slices.sliced is None:
+    placed = _within_slice(slices.split.small, slices, weights).select(*rows.columns, *added)
+    if slices.split.large is None:
         return placed
     return placed.union(_across_slices(slices, weights).select(*rows.columns, *added))
 
@@ -139,15 +137,15 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Order) -> _Slices:
     constants = {name: F.lit(0) for name in (*group, "_slice") if name not in keys}
     keyed = rows.withColumns({**sort_columns, **constants})
     if keys and reads_little(rows):
-        return _Slices(keyed, None, 0, group, list(sort_columns))
+        return _Slices(Split(keyed, keyed), group, list(sort_columns))
     split = split_by_size(keyed, group)
-    sliced = None
     if split.large is not None:
         # Hashing the other columns spreads a long run of tied rows over several slices.
         spread = F.xxhash64(*rows.columns)
         ranges = split.large.repartitionByRange(split.large_tasks, *group, *sort_columns, spread)
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-    return _Slices(split.small, sliced, split.large_tasks, group, list(sort_columns))
+        split = split._replace(large=sliced)
+    return _Slices(split, group, list(sort_columns))
 
 
 def _within_slice(rows: DataFrame, slices: _Slices, weights: Sequence[str]) -> DataFrame:
@@ -165,25 +163,27 @@ def _within_slice(rows: DataFrame, slices: _Slices, weights: Sequence[str]) -> D
 
 def _across_slices(slices: _Slices, weights: Sequence[str]) -> DataFrame:
     """Positions within each slice, corrected by what the group has in the other slices."""
-    # Slices are ranges, so there are fewer than two pieces of groups per slice, and only the
-    # first and last value of a piece can go on in another one.
-    most_pieces, most_ends = 2 * slices.count, 4 * slices.count
-    piece = [*slices.group, "_slice"]
+    rows = slices.split.large
+    # A share is what a group has in one slice. Slices are ranges, so there are about as many
+    # shares as groups plus slices, and only a share's first and last value can go on in another.
+    most_shares = slices.split.large_groups + slices.split.large_tasks
+    most_ends = 2 * most_shares
+    share = [*slices.group, "_slice"]
     value = F.struct(*slices.order)
     ends = (
-        slices.sliced.groupBy(*piece)
+        rows.groupBy(*share)
         .agg(F.array(F.min(value), F.max(value)).alias("ends"))
-        .select(*piece, F.inline("ends"))
+        .select(*share, F.inline("ends"))
     )
     at_ends = attach(
-        slices.sliced, broadcast_if_small(ends, most_ends), [*piece, *slices.order], "left_semi"
+        rows, broadcast_if_small(ends, most_ends), [*share, *slices.order], "left_semi"
     )
-    groups = _other_slices(slices.sliced, slices.group, weights, "group")
+    groups = _other_slices(rows, slices.group, weights, "group")
     ties = _other_slices(at_ends, [*slices.group, *slices.order], weights, "tie")
 
-    placed = _within_slice(slices.sliced, slices, weights)
-    placed = attach(placed, broadcast_if_small(groups, most_pieces), piece)
-    placed = attach(placed, broadcast_if_small(ties, most_ends), [*piece, *slices.order], "left")
+    placed = _within_slice(rows, slices, weights)
+    placed = attach(placed, broadcast_if_small(groups, most_shares), share)
+    placed = attach(placed, broadcast_if_small(ties, most_ends), [*share, *slices.order], "left")
     columns = {}
     for name in weights:
         earlier = F.col(f"_{name}_group_earlier") - F.zeroifnull(f"_{name}_tie_earlier")

@@ -26,7 +26,7 @@ from pennantry.operators import box_scores, luck, performers
 from pennantry.operators.ordering import with_pieces
 from pennantry.operators.skew import attach
 from pennantry.operators.weeks import current_weeks, pairings
-from pennantry.runtime import materialize
+from pennantry.runtime import materialize_as_table
 from pennantry.sources.season import Season
 
 # The labels that readers see.
@@ -55,7 +55,7 @@ class Wording(NamedTuple):
 def render(season: Season, wording: Wording = Wording()) -> DataFrame:
     """The fragments of every active league's current recap, each with its array of ``sections``."""
     active = season.leagues.where(F.col("is_active") == 1)
-    leagues = materialize(current_weeks(season).join(active, LEAGUE))
+    leagues = materialize_as_table(current_weeks(season).join(active, LEAGUE))
     weeks = leagues.select(LEAGUE_WEEK)
     openings = _openings(leagues, wording)
     return openings.union(_chart_rows(season, weeks)).union(_matchups(season, weeks))
@@ -153,7 +153,7 @@ def _chart_rows(season: Season, weeks: DataFrame) -> DataFrame:
 
 
 def _matchups(season: Season, weeks: DataFrame) -> DataFrame:
-    days = box_scores.day_lists(box_scores.daily_runs(season, weeks))
+    days = materialize_as_table(box_scores.day_lists(box_scores.daily_runs(season, weeks)))
     digests = performers.digests(performers.week_totals(season, weeks), season.rules)
     reports = box_scores.team_reports(days, digests)
     widths = days.groupBy(*LEAGUE).agg(F.max(F.size("days")).alias("width"))

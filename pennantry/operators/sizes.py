@@ -1,9 +1,9 @@
-"""What can be known of a DataFrame's size without running it."""
+"""Size checks, for choosing between a cheap way for small data and a safe way for large."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennantry.runtime import rows_per_task
+from pennantry.runtime import materialize, rows_per_task
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -16,6 +16,15 @@ def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Compute and count ``rows``, and mark them for broadcast if they are few.
+
+    Adaptive execution would find that out too, but only after shuffling the other side.
+    """
+    rows = materialize(rows)
+    return broadcast_if_small(rows, rows.count())
+
+
 def will_broadcast(rows: DataFrame) -> bool:
     """Whether Spark finds ``rows`` small enough to broadcast them in a join by itself."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -10,24 +10,27 @@ from pyspark.sql import functions as F
 from pennantry.operators.sizes import broadcast_if_small
 from pennantry.runtime import materialize, rows_per_task, shuffle_partitions
 
+SAMPLED_ROWS_PER_TASK = 400
+
 
 class Split(NamedTuple):
-    """All rows, those of the groups that fit a task, and the rest, which need ``large_tasks``."""
+    """All rows, those of the groups that fit a task, and those of the larger groups."""
 
     rows: DataFrame
     small: DataFrame
     large: DataFrame | None = None
+    large_groups: int = 0
     large_tasks: int = 0
 
 
 def attach(
     rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join figures that were aggregated by ``keys`` back onto the rows of their groups.
+    """Join what is known per group, such as a league's median, onto the rows of those groups.
 
-    A plain join would reuse the aggregate's partitioning, and adaptive execution splits a hot
-    key only where the join has shuffles of its own. Null-safe keys give it those shuffles, and
-    cost nothing when the figures turn out small enough to broadcast.
+    A plain join would share its partitioning with the aggregate before it and the steps after
+    it, and adaptive execution splits a hot key only where a join has shuffles of its own.
+    Null-safe keys give it those shuffles, and cost nothing if ``per_group`` is broadcast.
     """
     renamed = {key: f"_group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
@@ -35,20 +38,27 @@ def attach(
 
 
 def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Split:
-    """Compute ``rows`` and set apart the groups above ``limit``, by default a task's share."""
+    """Compute ``rows`` and set apart the groups above ``limit``, by default a task's share.
+
+    Sizes are estimated from a sample. A group near the limit may land on either side, which
+    changes how it is processed but not the result.
+    """
     limit = limit or rows_per_task(rows.sparkSession)
+    sampled_limit = min(limit, SAMPLED_ROWS_PER_TASK)
     rows = materialize(rows)
-    oversized = rows.groupBy(*keys).count().where(F.col("count") > limit)
+    sizes = rows.sample(sampled_limit / limit, seed=0).groupBy(*keys).count()
+    oversized = sizes.where(F.col("count") > sampled_limit)
     if oversized.isEmpty():
         return Split(rows, rows)
     oversized = materialize(oversized)
-    groups, large_rows = oversized.agg(F.count("*"), F.sum("count")).first()
+    groups, sampled_rows = oversized.agg(F.count("*"), F.sum("count")).first()
     oversized = broadcast_if_small(oversized.select(*keys), groups)
     return Split(
         rows,
         attach(rows, oversized, keys, "left_anti"),
         attach(rows, oversized, keys, "left_semi"),
-        math.ceil(large_rows / limit),
+        groups,
+        math.ceil(sampled_rows / sampled_limit),
     )
 
 

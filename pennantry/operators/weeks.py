@@ -20,7 +20,7 @@ def with_week(facts: DataFrame, schedule: DataFrame) -> DataFrame:
 
 def in_weeks(rows: DataFrame, weeks: DataFrame) -> DataFrame:
     """The rows of the given league-weeks; each league may be in a different week."""
-    return rows.join(weeks, LEAGUE_WEEK, "left_semi")
+    return attach(rows, weeks, LEAGUE_WEEK, "left_semi")
 
 
 def aggregate_by_week(

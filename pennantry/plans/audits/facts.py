@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from pennantry.functions.facts import is_daily, is_dated_daily, is_weekly
 from pennantry.functions.points import with_double_points
-from pennantry.functions.results import plays_as
-from pennantry.keys import DAY, LEAGUE, PLAYER_DAY, TEAM_DAY
+from pennantry.keys import DAY, LEAGUE, MATCHUP_TEAM, PLAYER_DAY, TEAM_DAY
 from pennantry.operators.ordering import medians, value_at, with_positions
 from pennantry.operators.skew import attach, count_copies
-from pennantry.operators.weeks import aggregate_by_week
+from pennantry.operators.weeks import aggregate_by_week, scheduled_sides
+from pennantry.rules import Rules
 from pennantry.runtime import materialize
 from pennantry.sources.releases import Releases, output_folder
 from pennantry.sources.schemas import PLAYER_FACTS, TEAM_FACTS
@@ -25,22 +25,23 @@ SECONDS_PER_DAY = 86_400
 def fact_quarantine(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Sort both fact tables into clean rows and rows that a report would drop or misplace.
 
-    Each table is written in one pass, into the folders ``status=clean`` and
-    ``status=quarantined``. A quarantined row is kept in full, with the first ``reason`` that
-    applies. Being repeated is no fault. Returns the quarantined rows of both tables.
+    The clean rows are stored under their table's name. The others are stored in full as
+    ``quarantined_team`` and ``quarantined_player``, each with the first ``reason`` that applies.
+    Being repeated is no fault. Returns the quarantined rows of both tables.
     """
     season = Season.open(spark, source)
-    release = Releases(spark, output_folder(spark, output, "fact_quarantine")).publish(
-        {table: _with_status(season, table) for table in FACT_TABLES.values()},
-        partition_by=["status"],
-    )
+    tables = {}
+    for name, table in FACT_TABLES.items():
+        tables[table], tables[f"quarantined_{name}"] = _sort_out(season, table)
+    release = Releases(spark, output_folder(spark, output, "fact_quarantine")).publish(tables)
     team_rows, player_rows = (
-        release.read(table).withColumn("source", F.lit(name)) for name, table in FACT_TABLES.items()
+        release.read(f"quarantined_{name}").withColumn("source", F.lit(name))
+        for name in FACT_TABLES
     )
     return with_double_points(
-        player_rows.unionByName(team_rows, allowMissingColumns=True)
-        .where(F.col("status") == "quarantined")
-        .select("source", "reason", *LEAGUE, *PLAYER_DAY, "agg_type", "points")
+        player_rows.unionByName(team_rows, allowMissingColumns=True).select(
+            "source", "reason", *LEAGUE, *PLAYER_DAY, "agg_type", "points"
+        )
     )
 
 
@@ -97,28 +98,48 @@ def load_delay_by_day(
     )
 
 
-def _with_status(season: Season, table: str) -> DataFrame:
+def _sort_out(season: Season, table: str) -> tuple[DataFrame, DataFrame]:
+    """A fact table's clean rows, and its faulty ones with their reason.
+
+    One join tells whether league, matchup and team belong together. Only the few faulty rows go
+    through the further joins that tell what is wrong.
+    """
     facts = season.table(table)
-    schedule = season.schedule.withColumnRenamed("league_id", "scheduled_league_id")
-    rows = facts.join(schedule, "matchup_id", "left")
-    rows = rows.join(season.teams.withColumn("has_team", F.lit(True)), "team_id", "left")
-    is_unknown_player, lacks_slot, must_score = F.lit(False), F.lit(False), F.lit(True)
+    place = [*LEAGUE, *MATCHUP_TEAM]
+    known_sides = scheduled_sides(season.schedule).join(season.teams, "team_id", "left_semi")
+    rows = facts.join(known_sides.select(*place, F.lit(True).alias("is_in_place")), place, "left")
     if table == PLAYER_FACTS:
         rows = rows.join(season.players.withColumn("has_player", F.lit(True)), "player_id", "left")
-        is_unknown_player = F.col("has_player").isNull()
-        lacks_slot = F.col("lineup_slot_id").isNull()
-        must_score = season.rules.is_started()
+    rows = rows.withColumn("reason", _row_fault(season.rules, table))
+    is_clean = F.col("is_in_place").isNotNull() & F.col("reason").isNull()
 
     reason = (
-        F.when(F.col("scheduled_league_id").isNull(), "unknown_matchup")
-        .when(F.col("scheduled_league_id") != F.col("league_id"), "wrong_league")
+        F.when(F.col("scheduled_league").isNull(), "unknown_matchup")
+        .when(F.col("scheduled_league") != F.col("league_id"), "wrong_league")
         .when(F.col("has_team").isNull(), "unknown_team")
-        .when(~plays_as("home") & ~plays_as("away"), "team_not_in_matchup")
-        .when(is_unknown_player, "unknown_player")
+        .when(F.col("is_in_place").isNull(), "team_not_in_matchup")
+        .otherwise(F.col("reason"))
+    )
+    schedule = season.schedule.withColumnRenamed("league_id", "scheduled_league")
+    faulty = (
+        rows.where(~is_clean)
+        .join(schedule, "matchup_id", "left")
+        .join(season.teams.withColumn("has_team", F.lit(True)), "team_id", "left")
+        .select(*facts.columns, reason.alias("reason"))
+    )
+    return rows.where(is_clean).select(facts.columns), faulty
+
+
+def _row_fault(rules: Rules, table: str) -> Column:
+    is_unknown_player, lacks_slot, must_score = F.lit(False), F.lit(False), F.lit(True)
+    if table == PLAYER_FACTS:
+        is_unknown_player = F.col("has_player").isNull()
+        lacks_slot = F.col("lineup_slot_id").isNull()
+        must_score = rules.is_started()
+    return (
+        F.when(is_unknown_player, "unknown_player")
         .when(~is_daily() & ~is_weekly(), "bad_agg_type")
         .when(is_daily() & F.col(DAY).isNull(), "missing_day")
         .when(lacks_slot, "missing_slot")
         .when(must_score & F.col("points").isNull(), "missing_points")
     )
-    status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")
-    return rows.select(*facts.columns, reason.alias("reason")).withColumn("status", status)

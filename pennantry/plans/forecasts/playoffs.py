@@ -11,7 +11,7 @@ from pennantry.operators.games import as_opponent, contests, games, sides, table
 from pennantry.operators.ordering import first_rows
 from pennantry.operators.skew import attach
 from pennantry.operators.weeks import current_weeks, scheduled_sides, with_weeks_ago
-from pennantry.runtime import materialize, rows_per_task, shuffle_partitions
+from pennantry.runtime import materialize, materialize_as_table, rows_per_task, shuffle_partitions
 from pennantry.sources.season import Season, Source
 
 SKILL = ["skill", "doubt"]
@@ -34,7 +34,7 @@ def playoff_odds(
     ``0.5 / sqrt(simulations)``.
     """
     season = Season.open(spark, source)
-    weeks = materialize(current_weeks(season))
+    weeks = materialize_as_table(current_weeks(season))
     played = sides(materialize(games(season)))
     past = with_weeks_ago(played, weeks).where(F.col("weeks_ago") >= 0)
     teams = _with_skill(table_so_far(season.schedule, played, weeks), past)

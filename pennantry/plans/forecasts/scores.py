@@ -14,8 +14,6 @@ from pennantry.runtime import materialize
 from pennantry.sources.releases import Releases, output_folder
 from pennantry.sources.season import Season, Source
 
-MAX_MISS = 10.0
-
 
 def matchup_win_forecast(
     spark: SparkSession, source: Source, output: str | None = None
@@ -53,8 +51,7 @@ def team_score_forecast(spark: SparkSession, source: Source, coverage: float = 0
     edge = learning.fit_linear(training, F.col("actual_edge"), learning.FORM_PRIOR)
 
     # Clipped and rounded, the misses take at most 2001 values, so exact percentiles are cheap.
-    miss = F.round(F.col("actual_edge") - edge, 2)
-    miss = F.greatest(F.lit(-MAX_MISS), F.least(F.lit(MAX_MISS), miss))
+    miss = F.round(learning.clipped(F.col("actual_edge") - edge), 2)
     shares = [(1 - coverage) / 2, (1 + coverage) / 2]
     below, above = training.agg(F.percentile(miss, shares)).first()[0] or (-0.5, 0.5)
     return weeks.where(F.col("weeks_ago") == 0).select(

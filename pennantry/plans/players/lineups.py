@@ -15,6 +15,7 @@ from pennantry.keys import LEAGUE, LEAGUE_WEEK, MATCHUP_TEAM, PLAYER_DAY, TEAM_W
 from pennantry.operators.games import contests
 from pennantry.operators.lineups import best_days
 from pennantry.operators.performers import best_player, scoring_rows
+from pennantry.operators.sizes import broadcast_if_small
 from pennantry.operators.skew import attach
 from pennantry.operators.weeks import aggregate_by_week
 from pennantry.sources.season import Season, Source
@@ -134,6 +135,8 @@ def _lineup_totals(season: Season) -> DataFrame:
         .groupBy("player_id")
         .agg(F.collect_list(slot).alias("slots"))
     )
+    player_count = season.player_facts.select("player_id").distinct().count()
+    eligibility = broadcast_if_small(eligibility, player_count)
     candidates = attach(kept.where(rules.is_available()), eligibility, ["player_id"])
     days = best_days(candidates.withColumn("is_started", rules.is_started()))
     return days.groupBy(*MATCHUP_TEAM).agg(

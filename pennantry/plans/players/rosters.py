@@ -12,11 +12,12 @@ from pennantry.functions.facts import (
     is_dated_daily,
 )
 from pennantry.functions.points import total_points, with_double_points
-from pennantry.keys import DAY, HOLDING, LEAGUE, LEAGUE_PLAYER, LEAGUE_TEAM, PLAYER_DAY, TEAM_WEEK
+from pennantry.keys import DAY, HOLDING, LEAGUE, LEAGUE_PLAYER, LEAGUE_TEAM, TEAM_WEEK
 from pennantry.operators.performers import best_player, scoring_rows
+from pennantry.operators.sizes import measured
 from pennantry.operators.skew import attach
 from pennantry.operators.weeks import aggregate_by_week, with_week
-from pennantry.runtime import materialize, materialize_as_table
+from pennantry.runtime import materialize
 from pennantry.sources.season import Season, Source
 
 
@@ -181,19 +182,14 @@ def trade_balances(spark: SparkSession, source: Source) -> DataFrame:
     on. ``balance`` is what a team's new players scored minus what those it gave away did.
     """
     season = Season.open(spark, source)
-    arrivals = materialize_as_table(
+    arrivals = measured(
         player_moves(spark, season)
         .where("is_trade")
         .withColumnsRenamed({"to_team_id": "team_id", "from_team_id": "partner_team_id"})
         .groupBy(*HOLDING, "partner_team_id")
         .agg(F.min("first_day").alias("first_day"))
     )
-    traded_days = (
-        scoring_rows(season)
-        .groupBy(*PLAYER_DAY)
-        .agg(total_points().alias("points"))
-        .join(arrivals, ["team_id", "player_id"], "left_semi")
-    )
+    traded_days = scoring_rows(season).join(arrivals, ["team_id", "player_id"], "left_semi")
     scored = (
         with_week(traded_days, season.schedule)
         .join(arrivals, HOLDING)

@@ -8,6 +8,7 @@ from pennantry.functions.points import total_points, with_double_points
 from pennantry.keys import LEAGUE, LEAGUE_TEAM, LEAGUE_WEEK
 from pennantry.operators.ordering import first_rows, medians
 from pennantry.operators.performers import PERFORMER, player_totals, scoring_rows, with_ranks
+from pennantry.operators.sizes import measured
 from pennantry.operators.skew import attach
 from pennantry.operators.weeks import aggregate_by_week, with_week
 from pennantry.runtime import materialize
@@ -74,8 +75,9 @@ def player_value_over_median(spark: SparkSession, source: Source) -> DataFrame:
     weekly = materialize(totals.withColumn("point_total", F.zeroifnull("point_total")))
     field = [*LEAGUE_WEEK, "position"]
     surplus = F.col("point_total") - F.col("baseline")
+    baselines = measured(medians(weekly, field, "point_total", "baseline"))
     return with_double_points(
-        attach(weekly, medians(weekly, field, "point_total", "baseline"), field)
+        attach(weekly, baselines, field)
         .groupBy(*LEAGUE_TEAM, *PERFORMER)
         .agg(
             F.count("*").alias("weeks"),

@@ -11,7 +11,7 @@ from pennantry.functions.results import RECORD, record_text
 from pennantry.keys import LEAGUE, LEAGUE_TEAM, LEAGUE_WEEK, TEAM_WEEK
 from pennantry.operators import box_scores, luck, performers
 from pennantry.operators.weeks import complete_weeks, current_weeks
-from pennantry.runtime import materialize
+from pennantry.runtime import materialize, materialize_as_table
 from pennantry.sources.keyed_table import KeyedTable
 from pennantry.sources.releases import Releases, output_folder
 from pennantry.sources.season import Season, Source
@@ -32,7 +32,7 @@ def report_datasets(season: Season) -> dict[str, DataFrame]:
     The week and the player totals are computed once, so all datasets of a league agree on them.
     """
     rules = season.rules
-    weeks = materialize(current_weeks(season))
+    weeks = materialize_as_table(current_weeks(season))
     totals = materialize(performers.week_totals(season, weeks))
     top = performers.best(totals, rules.top_performers)
     worst = performers.worst(totals, rules.worst_performers)
@@ -85,7 +85,7 @@ def recap_backfill(
     pending = complete_weeks(season)
     if archive.exists():
         pending = pending.join(archive.read().select(LEAGUE_WEEK).distinct(), LEAGUE_WEEK, "anti")
-    pending = materialize(pending)
+    pending = materialize_as_table(pending)
     numbers = sorted(row.week_num for row in pending.select("week_num").distinct().collect())
 
     if numbers or not archive.exists():

@@ -14,7 +14,7 @@ from pennantry.keys import LEAGUE_WEEK, MATCHUP_TEAM, PLAYER_DAY
 from pennantry.operators import corrections, performers
 from pennantry.operators.games import contests
 from pennantry.operators.weeks import current_weeks, in_weeks, with_week
-from pennantry.runtime import materialize
+from pennantry.runtime import materialize, materialize_as_table
 from pennantry.sources.keyed_table import KeyedTable
 from pennantry.sources.releases import Releases, output_folder
 from pennantry.sources.schemas import PLAYER_FACTS
@@ -109,7 +109,7 @@ def performers_refresh(spark: SparkSession, source: Source, output: str | None =
     """
     season = Season.open(spark, source)
     table = KeyedTable(spark, output_folder(spark, output, "performers_refresh"), LEAGUE_WEEK)
-    weeks = materialize(current_weeks(season))
+    weeks = materialize_as_table(current_weeks(season))
     unstored = weeks
     if table.exists():
         unstored = weeks.join(table.read().select(LEAGUE_WEEK).distinct(), LEAGUE_WEEK, "left_anti")
@@ -117,7 +117,7 @@ def performers_refresh(spark: SparkSession, source: Source, output: str | None =
 
     winners = corrections.winning(season)
     named = with_week(winners, in_weeks(season.schedule, weeks))
-    touched = materialize(named.select(LEAGUE_WEEK).distinct())
+    touched = materialize_as_table(named.select(LEAGUE_WEEK).distinct())
     facts = season.player_facts.join(in_weeks(season.schedule, touched), "matchup_id", "left_semi")
     revised = corrections.corrected(season.with_tables(**{PLAYER_FACTS: facts}), winners)
     table.replace(_top_performers(revised, touched, refreshed=True), scope=touched)

@@ -18,11 +18,15 @@ from pennantry.sources.schemas import PLAYER_FACTS, SCHEMAS, TEAM_FACTS, conform
 
 @dataclass(frozen=True)
 class Season:
-    """The source tables, opened only when a query uses them, and the rules to read them by."""
+    """The source tables, opened only when a query uses them, and the rules to read them by.
+
+    ``folder`` is where new files of the tables arrive, if there is such a place.
+    """
 
     spark: SparkSession
     table: Callable[[str], DataFrame]
     rules: Rules = Rules()
+    folder: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source, check: bool = False) -> Season:
@@ -44,7 +48,7 @@ class Season:
                 return conform(table, spark.read.parquet(path, mergeSchema=True))
             return spark.read.schema(SCHEMAS[table]).parquet(path)
 
-        return cls(spark, read)
+        return cls(spark, read, folder=None if snapshot else str(source))
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> Season:

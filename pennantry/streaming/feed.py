@@ -11,12 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pennantry.operators.sizes import measured
 from pennantry.operators.skew import attach
 from pennantry.runtime import materialize
 from pennantry.sources.keyed_table import KeyedTable
 from pennantry.sources.releases import output_folder
 from pennantry.sources.schemas import SCHEMAS
-from pennantry.sources.season import Season
+from pennantry.sources.season import Season, Source
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class Ledger:
         if not self.table.exists():
             return self.table.replace(self.merge(summaries), batch_id=batch_id)
         summaries = materialize(summaries)
-        touched = summaries.select(self.table.keys).distinct()
+        touched = measured(summaries.select(self.table.keys).distinct())
         known = attach(self._near(summaries), touched, self.table.keys, "left_semi")
         if self.table.note("batch_id") == batch_id:
             return known
@@ -60,9 +61,11 @@ class Ledger:
 class Feed:
     """One streaming job's source folder, output folder and pace."""
 
-    def __init__(self, spark: SparkSession, source: str, output: str | None, pace: Pace):
+    def __init__(self, spark: SparkSession, source: Source, output: str | None, pace: Pace):
         self.spark = spark
-        self.source = source
+        self.source = Season.open(spark, source)
+        if self.source.folder is None:
+            raise ValueError("A stream needs a plain folder of table files as its source")
         self.output = output_folder(spark, output, "stream")
         self.pace = pace
 
@@ -71,11 +74,11 @@ class Feed:
         if self.pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
         # As a pattern, the path may match a single file as well as a folder of them.
-        return reader.parquet(f"{self.source}/{{{table}.parquet}}")
+        return reader.parquet(f"{self.source.folder}/{{{table}.parquet}}")
 
     def season(self, **batches: DataFrame) -> Season:
         """The static tables as they are now, with micro-batches in place of the streamed ones."""
-        return Season.open(self.spark, self.source).with_tables(**batches)
+        return self.source.with_tables(**batches)
 
     def table(self, name: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.output}/{name}", keys, partition_by)

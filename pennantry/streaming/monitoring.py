@@ -10,13 +10,15 @@ from pennantry.functions.points import with_double_points
 from pennantry.functions.results import sums
 from pennantry.keys import DAY, LEAGUE, LEAGUE_WEEK, PLAYER_DAY
 from pennantry.operators import corrections
+from pennantry.operators.sizes import measured
 from pennantry.operators.weeks import aggregate_by_week
 from pennantry.sources.schemas import PLAYER_FACTS, TEAM_FACTS
+from pennantry.sources.season import Source
 from pennantry.streaming.feed import Feed, Ledger, Pace
 
 
 def stream_complete_weeks(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Announce each league-week once, as soon as it is complete and its recap can run.
 
@@ -54,7 +56,7 @@ def stream_complete_weeks(
 
 def stream_load_sessions(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str | None = None,
     pace: Pace = Pace(),
     gap: timedelta = timedelta(minutes=30),
@@ -108,7 +110,7 @@ def stream_load_sessions(
 
 def stream_correction_alerts(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str | None = None,
     pace: Pace = Pace(),
     look_back: timedelta = timedelta(days=7),
@@ -150,7 +152,7 @@ def stream_correction_alerts(
 def _alerts(events: DataFrame, look_back: timedelta) -> DataFrame:
     """Walk each corrected player-day's timeline; no correction is paired with every load."""
     is_correction = F.col("correction_id").isNotNull()
-    corrected = events.where(is_correction).select(PLAYER_DAY)
+    corrected = measured(events.where(is_correction).select(PLAYER_DAY).distinct())
     timeline = Window.partitionBy(*PLAYER_DAY).orderBy("happened_at")
     last_load = F.max(F.when(~is_correction, F.struct("happened_at", "points"))).over(timeline)
     age = F.unix_micros("happened_at") - F.unix_micros("load.happened_at")

@@ -10,6 +10,7 @@ from pennantry.keys import DAY, LEAGUE, LEAGUE_WEEK, TEAM_DAY, TEAM_WEEK
 from pennantry.operators import luck, performers
 from pennantry.operators.skew import attach
 from pennantry.sources.schemas import PLAYER_FACTS, TEAM_FACTS
+from pennantry.sources.season import Source
 from pennantry.streaming.feed import Feed, Ledger, Pace
 
 BY_WEEK = ["week_num"]
@@ -17,7 +18,7 @@ MATCHUP = ["matchup_id", *LEAGUE_WEEK]
 
 
 def stream_live_scores(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep a scoreboard of every matchup as daily scores arrive and are restated.
 
@@ -48,7 +49,7 @@ def stream_live_scores(
 
 
 def stream_top_performers(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep every team's three best hitters and pitchers of each week up to date.
 
@@ -81,7 +82,7 @@ def stream_top_performers(
 
 
 def stream_luck_standings(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the luck standings current as weekly scores arrive.
 

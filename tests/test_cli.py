@@ -27,3 +27,10 @@ def test_a_result_can_be_saved(spark, tables, output):
     options = ["--parameters", '{"id": 103}', "--save", output]
     cli.main(["named_parameter_query", "--source", source, *query, *options])
     assert rows(spark.read.parquet(output)) == [("Cole",)]
+
+
+def test_rules_can_be_changed(spark, tables, output):
+    options = ["--rules", '{"top_performers": 1, "pitcher_slots": [14]}', "--save", output]
+    cli.main(["stream_top_performers", "--source", tables(**one_matchup()), *options])
+    leaders = spark.read.parquet(output).where("team_id = 1")
+    assert rows(leaders, "position", "point_total") == [("hitter", 12.0), ("pitcher", -3.0)]
