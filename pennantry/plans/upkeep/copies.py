@@ -1,5 +1,6 @@
-"""Whole and sampled copies of the source tables. Either can be the source of any other job."""
+"""Whole and sampled copies of the source tables. Other jobs can read from either."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +18,17 @@ MAX_SMALL_TEAMS = 8
 MAX_MEDIUM_TEAMS = 12
 
 
-def source_snapshot(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def source_snapshot(
+    spark: SparkSession, source: Source, output: str | None = None, extra_tables: Sequence[str] = ()
+) -> DataFrame:
     """Copy the report's six tables from a database or exported files into a checked snapshot.
 
     A missing column or a wrong type stops the job before anything is written, and the snapshot
-    comes into use only when all tables are whole. Returns the rows, nulls and exact distinct
-    values of every stored column.
+    comes into use only when all tables are whole. ``extra_tables`` are copied along, such as
+    ``league`` for the recaps. Returns the rows, nulls and exact distinct values of every column.
     """
     season = Season.open(spark, source, check=True)
-    tables = {table: season.table(table) for table in REPORT_TABLES}
+    tables = {table: season.table(table) for table in (*REPORT_TABLES, *extra_tables)}
     snapshot = Releases(spark, output_folder(spark, output, "source_snapshot")).publish(tables)
     return reduce(DataFrame.union, (_profile(table, snapshot.read(table)) for table in tables))
 

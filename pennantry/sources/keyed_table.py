@@ -5,7 +5,6 @@ the change. Reading hides the rows that a later release replaced.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,11 +76,11 @@ class KeyedTable:
     def _combine(self, layers: Sequence[Release], wanted: Column) -> DataFrame:
         if len(layers) == 1:
             return layers[0].read("rows").where(wanted)
-        rows = _stack([layer.read("rows") for layer in layers]).where(wanted).alias("stored")
-        keys = _stack([layer.read("keys") for layer in layers[:-1]]).where(wanted).alias("later")
+        rows = self.releases.read_together("rows", layers).where(wanted).alias("stored")
+        keys = self.releases.read_together("keys", layers[:-1]).where(wanted).alias("later")
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"later.{key}")) for key in self.keys]
-        is_older = F.col("stored._age") > F.col("later._age")
-        return rows.join(keys, [*same_key, is_older], "left_anti").drop("_age")
+        is_older = F.col("stored.release") < F.col("later.release")
+        return rows.join(keys, [*same_key, is_older], "left_anti").drop("release")
 
     def _fold(self, layers: Sequence[Release]) -> Release:
         """Rewrite the newer layers as one.
@@ -98,11 +97,6 @@ class KeyedTable:
         with self.releases.draft(**notes) as release:
             release.write({"rows": self._combine(folded, F.lit(True))}, self.partition_by)
             if notes["builds_on"]:
-                keys = reduce(DataFrame.union, (layer.read("keys") for layer in folded))
+                keys = self.releases.read_together("keys", folded).drop("release")
                 release.write({"keys": keys.distinct()})
         return release
-
-
-def _stack(newest_first: Sequence[DataFrame]) -> DataFrame:
-    aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(newest_first))
-    return reduce(DataFrame.unionByName, aged)

@@ -4,8 +4,8 @@ A job writes its tables into a new numbered folder and adds a manifest last. Rea
 newest folder that has a manifest, so a stopped job leaves the earlier result in use and a rerun
 replaces it. Nothing is overwritten or deleted. An output folder takes one writer at a time.
 
-    output/release-000002/manifest.json
-    output/release-000002/<table>.parquet/
+    output/release=000002/manifest.json
+    output/release=000002/table=<name>/
 """
 
 import json
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from pennantry.runtime import scratch_folder
 
-PREFIX = "release-"
+PREFIX = "release="
 MANIFEST = "manifest.json"
 
 
@@ -36,7 +36,7 @@ class Release:
     notes: dict[str, Any] = field(default_factory=dict)
 
     def location(self, table: str) -> str:
-        return f"{self.path}/{table}.parquet"
+        return f"{self.path}/table={table}"
 
     def read(self, table: str) -> DataFrame:
         schema = StructType.fromJson(self.schemas[table])
@@ -101,6 +101,12 @@ class Releases:
             release.write(tables, partition_by)
         return release
 
+    def read_together(self, table: str, releases: Sequence[Release]) -> DataFrame:
+        """One table of several releases in a single scan, with each row's ``release`` number."""
+        schema = StructType.fromJson(releases[0].schemas[table]).add("release", "integer")
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        return reader.parquet(*(each.location(table) for each in releases)).select(schema.names)
+
     def stored_bytes(self, release: Release) -> int:
         return self._files.getContentSummary(self._path(release.path)).getLength()
 

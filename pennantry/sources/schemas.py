@@ -82,7 +82,7 @@ SCHEMAS = {
 
 
 class SchemaError(ValueError):
-    """A source table lacks a declared column or holds it in a type that doesn't fit."""
+    """A source lacks a declared table or column, or holds a column in a type that doesn't fit."""
 
 
 def conform(table: str, rows: DataFrame) -> DataFrame:

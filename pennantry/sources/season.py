@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pennantry.rules import Rules
 from pennantry.sources.database import Database
 from pennantry.sources.releases import Releases
-from pennantry.sources.schemas import PLAYER_FACTS, SCHEMAS, TEAM_FACTS, conform
+from pennantry.sources.schemas import PLAYER_FACTS, SCHEMAS, TEAM_FACTS, SchemaError, conform
 
 
 @dataclass(frozen=True)
@@ -40,10 +40,11 @@ class Season:
         if isinstance(source, Database):
             return cls(spark, lambda table: source.read(spark, table))
         snapshot = Releases(spark, source).latest()
-        folder = snapshot.path if snapshot else source
 
         def read(table: str) -> DataFrame:
-            path = f"{folder}/{table}.parquet"
+            if snapshot and table not in snapshot.schemas:
+                raise SchemaError(f"{source} has no table {table}, only {sorted(snapshot.schemas)}")
+            path = snapshot.location(table) if snapshot else f"{source}/{table}.parquet"
             if check:
                 return conform(table, spark.read.parquet(path, mergeSchema=True))
             return spark.read.schema(SCHEMAS[table]).parquet(path)

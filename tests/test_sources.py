@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from pennantry import Database, Season
-from pennantry.plans import report, upkeep
+from pennantry.plans import publishing, report, upkeep
 from pennantry.sources.keyed_table import KeyedTable
 from pennantry.sources.releases import Releases
 from pennantry.sources.schemas import REPORT_TABLES, SCHEMAS, SchemaError, conform
@@ -85,6 +85,15 @@ def test_a_stopped_snapshot_is_never_in_use(spark, tables, output, monkeypatch):
     assert Season.open(spark, output).teams.count() == 2
 
 
+def test_recaps_run_from_a_snapshot_that_includes_the_leagues(spark, tables, output):
+    source = tables(**one_matchup())
+    upkeep.source_snapshot(spark, source, output)
+    with pytest.raises(SchemaError, match="has no table league"):
+        publishing.league_recaps(spark, output)
+    upkeep.source_snapshot(spark, source, output, extra_tables=["league"])
+    assert publishing.league_recaps(spark, output).count() == 1
+
+
 def test_a_season_of_data_frames(spark):
     columns = "matchup_id, league_id, matchup_period_id, home_team_id, away_team_id"
     season = Season.from_frames(spark, matchup=spark.sql(f"VALUES (1, 2, 3, 4, 5) AS t({columns})"))
