@@ -11,7 +11,7 @@ from pennantry.functions.facts import is_daily
 from pennantry.functions.points import sum_points
 from pennantry.keys import DAY, LEAGUE_WEEK, TEAM_WEEK
 from pennantry.operators.skew import repeat_rows
-from pennantry.operators.weeks import aggregate_by_week, in_weeks
+from pennantry.operators.weeks import aggregate_by_week
 from pennantry.sources.season import Season
 
 # The longest scheduled week, and so the fixed width of the box score reports.
@@ -19,15 +19,14 @@ REPORT_DAYS = 14
 PLAYER_SUMS = ["total", "offense", "pitching"]
 
 
-def daily_runs(season: Season, weeks: DataFrame) -> DataFrame:
+def daily_runs(season: Season) -> DataFrame:
     """Daily scores of known teams. Equal rows form one run of ``first_day`` to ``last_day``."""
     facts = season.team_facts.where(is_daily()).withColumn("copies", F.lit(1))
-    schedule = in_weeks(season.schedule, weeks)
     in_order = Window.partitionBy(*TEAM_WEEK).orderBy(
         F.asc_nulls_last(DAY), F.asc_nulls_last("points")
     )
     return (
-        aggregate_by_week(facts, schedule, [*TEAM_WEEK, DAY, "points"], copies=F.sum)
+        aggregate_by_week(facts, season.schedule, [*TEAM_WEEK, DAY, "points"], copies=F.sum)
         .join(season.teams, "team_id")
         .withColumn("last_day", F.sum("copies").over(in_order))
         .withColumn("first_day", F.col("last_day") - F.col("copies") + 1)

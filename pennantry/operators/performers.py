@@ -8,7 +8,7 @@ from pennantry.functions.markup import escape, join_in_order, text
 from pennantry.functions.points import points_text, sum_points, total_points
 from pennantry.keys import TEAM_WEEK
 from pennantry.operators.ordering import first_rows
-from pennantry.operators.weeks import aggregate_by_week, in_weeks
+from pennantry.operators.weeks import aggregate_by_week
 from pennantry.rules import HITTER, PITCHER, Rules
 from pennantry.sources.season import Season
 
@@ -22,16 +22,16 @@ def scoring_rows(season: Season) -> DataFrame:
     return started.withColumn("position", rules.position())
 
 
-def player_totals(season: Season, schedule: DataFrame) -> DataFrame:
+def player_totals(season: Season) -> DataFrame:
     """Each player's ``point_total`` per team, week and position; null if all points are."""
     keys = [*TEAM_WEEK, *PERFORMER]
-    totals = aggregate_by_week(scoring_rows(season), schedule, keys, points=sum_points)
+    totals = aggregate_by_week(scoring_rows(season), season.schedule, keys, points=sum_points)
     return totals.withColumnRenamed("points", "point_total")
 
 
-def week_totals(season: Season, weeks: DataFrame) -> DataFrame:
-    """The totals of known players in the given league-weeks, with ``player_name``."""
-    return player_totals(season, in_weeks(season.schedule, weeks)).join(season.players, "player_id")
+def named_totals(season: Season) -> DataFrame:
+    """The totals of known players, with ``player_name``."""
+    return player_totals(season).join(season.players, "player_id")
 
 
 def with_team_names(totals: DataFrame, teams: DataFrame) -> DataFrame:

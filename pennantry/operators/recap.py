@@ -25,7 +25,7 @@ from pennantry.keys import LEAGUE, LEAGUE_WEEK
 from pennantry.operators import box_scores, luck, performers
 from pennantry.operators.ordering import with_pieces
 from pennantry.operators.skew import attach
-from pennantry.operators.weeks import current_weeks, pairings
+from pennantry.operators.weeks import current_weeks, during, pairings
 from pennantry.runtime import materialize_as_table
 from pennantry.sources.season import Season
 
@@ -58,7 +58,7 @@ def render(season: Season, wording: Wording = Wording()) -> DataFrame:
     leagues = materialize_as_table(current_weeks(season).join(active, LEAGUE))
     weeks = leagues.select(LEAGUE_WEEK)
     openings = _openings(leagues, wording)
-    return openings.union(_chart_rows(season, weeks)).union(_matchups(season, weeks))
+    return openings.union(_chart_rows(season, weeks)).union(_matchups(during(season, weeks)))
 
 
 def pages(fragments: DataFrame, page_bytes: int | None = None) -> DataFrame:
@@ -152,13 +152,13 @@ def _chart_rows(season: Season, weeks: DataFrame) -> DataFrame:
     return _fragments(teams, CHART_ROW, row, rank=-F.col("wins"), item_id=F.col("team_id"))
 
 
-def _matchups(season: Season, weeks: DataFrame) -> DataFrame:
-    days = materialize_as_table(box_scores.day_lists(box_scores.daily_runs(season, weeks)))
-    digests = performers.digests(performers.week_totals(season, weeks), season.rules)
+def _matchups(season: Season) -> DataFrame:
+    days = materialize_as_table(box_scores.day_lists(box_scores.daily_runs(season)))
+    digests = performers.digests(performers.named_totals(season), season.rules)
     reports = box_scores.team_reports(days, digests)
     widths = days.groupBy(*LEAGUE).agg(F.max(F.size("days")).alias("width"))
 
-    rows = attach(pairings(season, weeks), widths, LEAGUE, "left").fillna({"width": 0})
+    rows = attach(pairings(season), widths, LEAGUE, "left").fillna({"width": 0})
     for side in SIDES:
         team = F.col("team_id").alias(f"{side}_team_id")
         report = reports.select(*LEAGUE_WEEK, team, F.struct("box", *LIST_LABELS).alias(side))

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from pennantry.runtime import materialize, rows_per_task
 
-MAX_BROADCAST_ROWS = 500_000
-
+# What a broadcast row of a few ids takes up when stored.
+BYTES_PER_KEY_ROW = 16
 # A summary row, such as a team's week, stands for more stored bytes of facts than this.
 BYTES_PER_SUMMARY_ROW = 32
 
 
 def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
-    """Broadcast ``rows`` if the known bound on their number allows it."""
-    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+    """Broadcast ``rows`` if the known bound on their number keeps them within Spark's limit."""
+    return F.broadcast(rows) if at_most * BYTES_PER_KEY_ROW <= _broadcast_limit(rows) else rows
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def measured(rows: DataFrame) -> DataFrame:
 def will_broadcast(rows: DataFrame) -> bool:
     """Whether Spark finds ``rows`` small enough to broadcast them in a join by itself."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return size <= _broadcast_limit(rows)
 
 
 def reads_little(rows: DataFrame) -> bool:
@@ -42,6 +42,10 @@ def reads_little(rows: DataFrame) -> bool:
     return all(_stored_bytes(rows, tables.apply(index)) <= limit for index in range(tables.size()))
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _stored_bytes(rows: DataFrame, table) -> int:
     if table.nodeName() != "LogicalRDD" or table.rdd().getCheckpointFile().isEmpty():
         return table.stats().sizeInBytes()

@@ -10,6 +10,7 @@ from pennantry.functions.results import SIDES
 from pennantry.keys import DAY, LEAGUE, LEAGUE_WEEK
 from pennantry.operators.sizes import will_broadcast
 from pennantry.operators.skew import attach
+from pennantry.runtime import materialize_as_table
 from pennantry.sources.season import Season
 
 
@@ -58,15 +59,32 @@ def current_weeks(season: Season) -> DataFrame:
     return complete_weeks(season).groupBy(*LEAGUE).agg(F.max("week_num").alias("week_num"))
 
 
+def during(season: Season, weeks: DataFrame) -> Season:
+    """The season with only the matchups of the given league-weeks.
+
+    One week of a schedule that is too large to broadcast may well be small enough. It is written
+    out then, so that the joins with the facts are planned by its real size.
+    """
+    schedule = in_weeks(season.schedule, weeks)
+    if not will_broadcast(season.schedule):
+        schedule = materialize_as_table(schedule)
+    return season.with_tables(matchup=schedule.withColumnRenamed("week_num", "matchup_period_id"))
+
+
+def this_week(season: Season) -> Season:
+    """The season with only the matchups of each league's current week."""
+    return during(season, current_weeks(season))
+
+
 def with_weeks_ago(rows: DataFrame, current: DataFrame) -> DataFrame:
     """Add ``weeks_ago``: 0 in the league's current week, positive before it, negative after it."""
     now = current.withColumnRenamed("week_num", "weeks_ago")
     return attach(rows, now, LEAGUE).withColumn("weeks_ago", F.col("weeks_ago") - F.col("week_num"))
 
 
-def pairings(season: Season, weeks: DataFrame) -> DataFrame:
-    """The matchups of ``weeks`` between two known teams, with both names."""
-    named = in_weeks(season.schedule, weeks)
+def pairings(season: Season) -> DataFrame:
+    """The matchups between two known teams, with both names."""
+    named = season.schedule
     columns = []
     for side in SIDES:
         team = [f"{side}_team_id", f"{side}_team_name"]

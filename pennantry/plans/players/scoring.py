@@ -45,7 +45,7 @@ def season_honours(spark: SparkSession, source: Source) -> DataFrame:
     """How often, over all leagues and weeks, each player was a team's best or its worst."""
     season = Season.open(spark, source)
     totals = (
-        player_totals(season, season.schedule)
+        player_totals(season)
         .join(season.players.select("player_id"), "player_id")
         .join(season.teams, "team_id")
     )
@@ -71,7 +71,7 @@ def player_value_over_median(spark: SparkSession, source: Source) -> DataFrame:
     position, so long weeks and generous scoring don't inflate a value.
     """
     season = Season.open(spark, source)
-    totals = player_totals(season, season.schedule)
+    totals = player_totals(season)
     weekly = materialize(totals.withColumn("point_total", F.zeroifnull("point_total")))
     field = [*LEAGUE_WEEK, "position"]
     surplus = F.col("point_total") - F.col("baseline")

@@ -10,7 +10,7 @@ from pennantry.functions.points import total_points, with_double_points
 from pennantry.functions.results import RECORD, record_text
 from pennantry.keys import LEAGUE, LEAGUE_TEAM, LEAGUE_WEEK, TEAM_WEEK
 from pennantry.operators import box_scores, luck, performers
-from pennantry.operators.weeks import complete_weeks, current_weeks
+from pennantry.operators.weeks import complete_weeks, current_weeks, during
 from pennantry.runtime import materialize, materialize_as_table
 from pennantry.sources.keyed_table import KeyedTable
 from pennantry.sources.releases import Releases, output_folder
@@ -33,10 +33,11 @@ def report_datasets(season: Season) -> dict[str, DataFrame]:
     """
     rules = season.rules
     weeks = materialize_as_table(current_weeks(season))
-    totals = materialize(performers.week_totals(season, weeks))
+    week = during(season, weeks)
+    totals = materialize(performers.named_totals(week))
     top = performers.best(totals, rules.top_performers)
     worst = performers.worst(totals, rules.worst_performers)
-    days = box_scores.day_columns(box_scores.daily_runs(season, weeks))
+    days = box_scores.day_columns(box_scores.daily_runs(week))
     return {
         "current_week": weeks,
         "luck_chart": luck.chart(luck.standings(season)),
@@ -92,13 +93,13 @@ def recap_backfill(
         tallies = materialize(luck.weekly_tallies(luck.weekly_scores(season)))
         for start in range(0, max(len(numbers), 1), weeks_per_step):
             weeks = pending.where(F.col("week_num").isin(numbers[start : start + weeks_per_step]))
-            archive.replace(_figures(season, weeks, tallies))
+            archive.replace(_figures(during(season, weeks), tallies))
     return with_double_points(archive.read())
 
 
-def _figures(season: Season, weeks: DataFrame, tallies: DataFrame) -> DataFrame:
+def _figures(season: Season, tallies: DataFrame) -> DataFrame:
     figures = ["total", "top_hitter_id", "top_pitcher_id", "worst_player_id"]
-    digests = performers.digests(performers.week_totals(season, weeks), season.rules)
+    digests = performers.digests(performers.named_totals(season), season.rules)
     known = digests.join(season.teams, "team_id").select(*TEAM_WEEK, *figures)
 
     def so_far(tally: str) -> Column:

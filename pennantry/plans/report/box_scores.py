@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pennantry.functions.points import with_double_points
 from pennantry.operators import box_scores, performers
-from pennantry.operators.weeks import current_weeks
+from pennantry.operators.weeks import this_week
 from pennantry.runtime import materialize
 from pennantry.sources.releases import Releases, output_folder
 from pennantry.sources.season import Season, Source
@@ -15,8 +15,7 @@ MAX_DAY_COLUMNS = 366
 
 def team_daily_points(spark: SparkSession, source: Source) -> DataFrame:
     """Each team's daily scores of the current week, numbered from 1 as ``day_of_week``."""
-    season = Season.open(spark, source)
-    runs = box_scores.daily_runs(season, current_weeks(season))
+    runs = box_scores.daily_runs(this_week(Season.open(spark, source)))
     return with_double_points(box_scores.day_rows(runs))
 
 
@@ -30,8 +29,7 @@ def daily_pivot(
     longer than a year, its further days are stored as rows of ``later_days`` instead of as
     columns. The result has the fixed shape of the reports: fourteen days and ``later_points``.
     """
-    season = Season.open(spark, source)
-    runs = materialize(box_scores.daily_runs(season, current_weeks(season)))
+    runs = materialize(box_scores.daily_runs(this_week(Season.open(spark, source))))
     longest = runs.agg(F.max("last_day")).first()[0] or 0
     if width is None:
         width = min(longest, MAX_DAY_COLUMNS)
@@ -51,8 +49,7 @@ def team_scoring(spark: SparkSession, source: Source) -> DataFrame:
     The days come from the team facts and the three sums from the player facts, so they need not
     agree. A team that started no hitter or no pitcher has no box score.
     """
-    season = Season.open(spark, source)
-    weeks = current_weeks(season)
-    days = box_scores.day_columns(box_scores.daily_runs(season, weeks))
-    digests = performers.digests(performers.week_totals(season, weeks), season.rules)
+    week = this_week(Season.open(spark, source))
+    days = box_scores.day_columns(box_scores.daily_runs(week))
+    digests = performers.digests(performers.named_totals(week), week.rules)
     return with_double_points(box_scores.box_scores(days, digests))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pennantry.functions.points import total_points, with_double_points
 from pennantry.keys import TEAM_WEEK
 from pennantry.operators import performers
-from pennantry.operators.weeks import current_weeks
+from pennantry.operators.weeks import this_week
 from pennantry.sources.season import Season, Source
 
 
@@ -58,7 +58,7 @@ def performer_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _current_totals(season: Season) -> DataFrame:
-    return performers.week_totals(season, current_weeks(season))
+    return performers.named_totals(this_week(season))
 
 
 def _listing(season: Season, totals: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pennantry.functions.points import with_double_points
 from pennantry.functions.results import SIDES
 from pennantry.keys import LEAGUE_WEEK, TEAM_WEEK
 from pennantry.operators import box_scores, performers
-from pennantry.operators.weeks import current_weeks, pairings
+from pennantry.operators.weeks import current_weeks, pairings, this_week
 from pennantry.sources.season import Season, Source
 
 
@@ -23,8 +23,7 @@ def current_week(spark: SparkSession, source: Source) -> DataFrame:
 
 def matchups(spark: SparkSession, source: Source) -> DataFrame:
     """The current week's pairings with both team names; byes and unknown teams drop out."""
-    season = Season.open(spark, source)
-    return pairings(season, current_weeks(season))
+    return pairings(this_week(Season.open(spark, source)))
 
 
 def matchup_summaries(spark: SparkSession, source: Source) -> DataFrame:
@@ -32,11 +31,10 @@ def matchup_summaries(spark: SparkSession, source: Source) -> DataFrame:
 
     Teams are matched by id, so namesakes don't mix. A side without data keeps its row.
     """
-    season = Season.open(spark, source)
-    weeks = current_weeks(season)
+    week = this_week(Season.open(spark, source))
     reports = box_scores.team_reports(
-        box_scores.day_columns(box_scores.daily_runs(season, weeks)),
-        performers.digests(performers.week_totals(season, weeks), season.rules),
+        box_scores.day_columns(box_scores.daily_runs(week)),
+        performers.digests(performers.named_totals(week), week.rules),
     )
     both_sides = [
         F.struct(
@@ -47,7 +45,7 @@ def matchup_summaries(spark: SparkSession, source: Source) -> DataFrame:
         for side in SIDES
     ]
     title = text(F.col("home_team_name"), " vs ", F.col("away_team_name"))
-    sides = pairings(season, weeks).select(
+    sides = pairings(week).select(
         *LEAGUE_WEEK, "matchup_id", title.alias("title"), F.inline(F.array(both_sides))
     )
     summaries = sides.join(reports, TEAM_WEEK, "left").select(

@@ -33,7 +33,6 @@ def matchup_comebacks(spark: SparkSession, source: Source) -> DataFrame:
         .agg(total_points().alias("points"))
         .join(schedule, "matchup_id")
         .where(is_home | is_away)
-        .repartition("matchup_id")
         .groupBy(*schedule.columns, DAY)
         .agg(
             total_points(swing).alias("swing"),

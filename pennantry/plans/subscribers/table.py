@@ -1,12 +1,12 @@
 """Bringing sign-ups and changes into the subscriber table."""
 
-import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennantry.functions.addresses import FLAG_DEFAULTS, normal_address, subscription_fault
+from pennantry.runtime import external_name
 from pennantry.sources.releases import Releases, output_folder
 from pennantry.sources.schemas import SCHEMAS
 from pennantry.sources.season import Season, Source
@@ -31,12 +31,9 @@ def email_list_insert(
     requests = season.table("email_request").distinct()
     with Releases(spark, output_folder(spark, output, "email_list_insert")).draft() as release:
         release.write({"email_list": season.table("email_list")})
-        name = f"email_list_{uuid.uuid4().hex}"
-        table = SubscriberTable.create(spark, name, release.location("email_list"))
-        try:
+        with external_name(spark) as name:
+            table = SubscriberTable.create(spark, name, release.location("email_list"))
             release.write({"rejected_requests": table.insert(requests, run_time)})
-        finally:
-            table.unregister()
     return release.read("email_list")
 
 

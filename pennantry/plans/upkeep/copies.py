@@ -19,17 +19,25 @@ MAX_MEDIUM_TEAMS = 12
 
 
 def source_snapshot(
-    spark: SparkSession, source: Source, output: str | None = None, extra_tables: Sequence[str] = ()
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    extra_tables: Sequence[str] = (),
+    buckets: int | None = None,
 ) -> DataFrame:
     """Copy the report's six tables from a database or exported files into a checked snapshot.
 
     A missing column or a wrong type stops the job before anything is written, and the snapshot
     comes into use only when all tables are whole. ``extra_tables`` are copied along, such as
     ``league`` for the recaps. Returns the rows, nulls and exact distinct values of every column.
+
+    With ``buckets``, the schedule and the facts are bucketed by matchup, which spares later jobs
+    their largest shuffle. One task reads a bucket, so compact facts with floods of repeats first.
     """
     season = Season.open(spark, source, check=True)
     tables = {table: season.table(table) for table in (*REPORT_TABLES, *extra_tables)}
-    snapshot = Releases(spark, output_folder(spark, output, "source_snapshot")).publish(tables)
+    releases = Releases(spark, output_folder(spark, output, "source_snapshot"))
+    snapshot = releases.publish(tables, buckets=buckets)
     return reduce(DataFrame.union, (_profile(table, snapshot.read(table)) for table in tables))
 
 

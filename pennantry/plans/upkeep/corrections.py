@@ -13,7 +13,7 @@ from pennantry.functions.results import SIDES, higher_side, plays_as
 from pennantry.keys import LEAGUE_WEEK, MATCHUP_TEAM, PLAYER_DAY
 from pennantry.operators import corrections, performers
 from pennantry.operators.games import contests
-from pennantry.operators.weeks import current_weeks, in_weeks, with_week
+from pennantry.operators.weeks import current_weeks, during, in_weeks, with_week
 from pennantry.runtime import materialize, materialize_as_table
 from pennantry.sources.keyed_table import KeyedTable
 from pennantry.sources.releases import Releases, output_folder
@@ -113,17 +113,18 @@ def performers_refresh(spark: SparkSession, source: Source, output: str | None =
     unstored = weeks
     if table.exists():
         unstored = weeks.join(table.read().select(LEAGUE_WEEK).distinct(), LEAGUE_WEEK, "left_anti")
-    table.replace(_top_performers(season, unstored, refreshed=False))
+    table.replace(_top_performers(during(season, unstored), refreshed=False))
 
     winners = corrections.winning(season)
     named = with_week(winners, in_weeks(season.schedule, weeks))
     touched = materialize_as_table(named.select(LEAGUE_WEEK).distinct())
-    facts = season.player_facts.join(in_weeks(season.schedule, touched), "matchup_id", "left_semi")
-    revised = corrections.corrected(season.with_tables(**{PLAYER_FACTS: facts}), winners)
-    table.replace(_top_performers(revised, touched, refreshed=True), scope=touched)
+    stale = during(season, touched)
+    facts = stale.player_facts.join(stale.schedule, "matchup_id", "left_semi")
+    revised = corrections.corrected(stale.with_tables(**{PLAYER_FACTS: facts}), winners)
+    table.replace(_top_performers(revised, refreshed=True), scope=touched)
     return with_double_points(in_weeks(table.read(), weeks))
 
 
-def _top_performers(season: Season, weeks: DataFrame, refreshed: bool) -> DataFrame:
-    top = performers.best(performers.week_totals(season, weeks), season.rules.top_performers)
+def _top_performers(season: Season, refreshed: bool) -> DataFrame:
+    top = performers.best(performers.named_totals(season), season.rules.top_performers)
     return performers.with_team_names(top, season.teams).withColumn("refreshed", F.lit(refreshed))

@@ -1,8 +1,9 @@
-"""Session settings and the shared scratch folder."""
+"""Session settings and scratch space."""
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,3 +81,13 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def external_name(spark: SparkSession) -> Iterator[str]:
+    """A new catalog name for an external table. The name is given up again; the files stay."""
+    name = f"pennantry_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

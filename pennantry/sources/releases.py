@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pennantry.runtime import scratch_folder
+from pennantry.sources.buckets import BUCKET_KEY, read_bucketed, write_bucketed
 
 PREFIX = "release="
 MANIFEST = "manifest.json"
@@ -27,7 +28,7 @@ MANIFEST = "manifest.json"
 
 @dataclass
 class Release:
-    """Tables that were written together."""
+    """Tables that were written together. The note ``buckets`` has them bucketed by matchup."""
 
     spark: SparkSession
     path: str
@@ -39,15 +40,23 @@ class Release:
         return f"{self.path}/table={table}"
 
     def read(self, table: str) -> DataFrame:
+        if table not in self.schemas:
+            raise LookupError(f"{self.path} has no table {table}, only {sorted(self.schemas)}")
         schema = StructType.fromJson(self.schemas[table])
+        if buckets := self._buckets(schema):
+            return read_bucketed(self.spark, self.location(table), schema, buckets)
         return self.spark.read.schema(schema).parquet(self.location(table)).select(schema.names)
 
     def write(self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> None:
         """Write the tables as concurrent Spark jobs, so that small ones don't idle the cluster."""
 
         def write_table(table: str) -> None:
-            tables[table].write.partitionBy(*partition_by).parquet(self.location(table))
-            self.schemas[table] = tables[table].schema.jsonValue()
+            rows = tables[table]
+            if buckets := self._buckets(rows.schema):
+                write_bucketed(rows, self.location(table), buckets)
+            else:
+                rows.write.partitionBy(*partition_by).parquet(self.location(table))
+            self.schemas[table] = rows.schema.jsonValue()
 
         with ThreadPoolExecutor(len(tables)) as pool:
             writes = [
@@ -57,15 +66,19 @@ class Release:
         for write in writes:
             write.result()
 
+    def _buckets(self, schema: StructType) -> int | None:
+        return self.notes.get("buckets") if BUCKET_KEY in schema.names else None
+
 
 class Releases:
     """The releases in one output folder, on any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self.folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        root = self._path(str(folder))
+        self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.folder = self._files.makeQualified(root).toString()
 
     def get(self, number: int) -> Release | None:
         """The release of that number, if it was published."""

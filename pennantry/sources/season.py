@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pennantry.rules import Rules
 from pennantry.sources.database import Database
 from pennantry.sources.releases import Releases
-from pennantry.sources.schemas import PLAYER_FACTS, SCHEMAS, TEAM_FACTS, SchemaError, conform
+from pennantry.sources.schemas import PLAYER_FACTS, SCHEMAS, TEAM_FACTS, conform
 
 
 @dataclass(frozen=True)
@@ -39,17 +39,16 @@ class Season:
             return source
         if isinstance(source, Database):
             return cls(spark, lambda table: source.read(spark, table))
-        snapshot = Releases(spark, source).latest()
+        if snapshot := Releases(spark, source).latest():
+            return cls(spark, snapshot.read)
 
         def read(table: str) -> DataFrame:
-            if snapshot and table not in snapshot.schemas:
-                raise SchemaError(f"{source} has no table {table}, only {sorted(snapshot.schemas)}")
-            path = snapshot.location(table) if snapshot else f"{source}/{table}.parquet"
+            path = f"{source}/{table}.parquet"
             if check:
                 return conform(table, spark.read.parquet(path, mergeSchema=True))
             return spark.read.schema(SCHEMAS[table]).parquet(path)
 
-        return cls(spark, read, folder=None if snapshot else str(source))
+        return cls(spark, read, folder=str(source))
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> Season:

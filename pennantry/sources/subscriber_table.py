@@ -48,7 +48,3 @@ class SubscriberTable:
         accepted = checked.where(F.col("reason").isNull()).select("email", *flags, moment, moment)
         accepted.write.insertInto(self.name)
         return checked.where(F.col("reason").isNotNull())
-
-    def unregister(self) -> None:
-        """Take the name out of the catalog. The table is external, so its files stay."""
-        self.spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": self.name})

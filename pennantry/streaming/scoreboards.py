@@ -66,11 +66,7 @@ def stream_top_performers(
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         season = feed.season(**{PLAYER_FACTS: batch})
-        known = (
-            performers.player_totals(season, season.schedule)
-            .join(season.players, "player_id")
-            .join(season.teams, "team_id")
-        )
+        known = performers.named_totals(season).join(season.teams, "team_id")
         totals = ledger.add(known.select(*entry, "point_total"), batch_id)
         top = performers.best(totals, season.rules.top_performers)
         lists.replace(

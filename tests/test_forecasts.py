@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from pennantry import Season
@@ -182,6 +183,12 @@ def test_few_distinct_teams_get_a_style_each(spark, tables, distinct):
     assert styles == {(size + 1, size) for size in range(distinct)}
 
 
+def test_a_cluster_left_empty_is_put_to_use(spark, messy, monkeypatch):
+    centres = [np.zeros(3), np.full(3, 1000.0)]
+    monkeypatch.setattr(KMeansModel, "clusterCenters", lambda model: centres)
+    assert set(rows(forecasts.team_style_clusters(spark, messy), "cluster")) == set(zip(range(4)))
+
+
 def test_playoff_odds_add_up_and_respect_what_is_decided(spark, folder):
     odds = forecasts.playoff_odds(spark, folder).toPandas()
     race = table(folder, "playoff_race").merge(odds, how="outer")

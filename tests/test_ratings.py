@@ -10,8 +10,10 @@ from pennantry.runtime import ROWS_PER_TASK
 from tests.support import played, rows, settings, stated
 
 
-@pytest.fixture(params=[10_000, 60], ids=["all leagues small", "one league large"])
-def either_way(request, spark):
+@pytest.fixture(params=[10_000, 30], ids=["all leagues small", "one league large"])
+def either_way(request, spark, leagues):
+    sizes = [len(sides) for _, sides in leagues.values()]
+    assert min(sizes) < 30 < max(sizes)
     with settings(spark, {ROWS_PER_TASK: request.param}):
         yield
 

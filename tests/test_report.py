@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pennantry import Season
+from pennantry.operators.weeks import during
 from pennantry.plans import report
 from pennantry.sources.releases import Releases
 from tests.cases import LUCK_GAMES, one_matchup
@@ -126,6 +127,13 @@ def test_a_league_alone_gives_the_same_rows(spark, messy):
         assert rows(query(spark, alone)) == rows(query(spark, messy).where("league_id = 3")) != []
 
 
+def test_the_report_can_be_run_for_an_earlier_week(spark, messy):
+    week_3 = during(Season.open(spark, messy), spark.sql("SELECT 1L AS league_id, 3 AS week_num"))
+    parameters = {"league_id": 1, "matchup_period_id": 3}
+    expected = rows(report.named_parameter_query(spark, messy, parameters=parameters))
+    assert rows(report.player_weekly_points(spark, week_3)) == expected != []
+
+
 def test_named_parameters_narrow_the_query(spark, messy):
     one_league = report.named_parameter_query(spark, messy, parameters={"league_id": 2})
     everything = report.named_parameter_query(spark, messy)

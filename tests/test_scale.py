@@ -4,6 +4,7 @@ import random
 import re
 import statistics
 from collections import Counter
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -124,6 +125,15 @@ def test_scratch_data_goes_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", "pennantry-") in shared_folder(spark)
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.getCheckpointDir.return_value = cluster.conf.get.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    cluster.sparkContext.setCheckpointDir.assert_not_called()
+
+
 @pytest.mark.parametrize("name", ["top_performers", "worst_performers", "season_player_leaders"])
 def test_top_lists_are_cut_before_the_shuffle_and_scans_are_narrow(spark, messy, name):
     with as_if_huge(spark, 10_000), settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):

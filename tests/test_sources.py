@@ -8,13 +8,14 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from pennantry import Database, Season
+from pennantry import Database, Season, cli
+from pennantry.catalog import QUERIES
 from pennantry.plans import publishing, report, upkeep
 from pennantry.sources.keyed_table import KeyedTable
 from pennantry.sources.releases import Releases
 from pennantry.sources.schemas import REPORT_TABLES, SCHEMAS, SchemaError, conform
 from tests.cases import one_matchup
-from tests.support import Stopped, assert_as_stated, final_plan, rows, stop_after_write
+from tests.support import Stopped, as_if_huge, assert_as_stated, final_plan, rows, stop_after_write
 
 # Column types as a database that stores all numbers as decimals would have them.
 DATABASE_TYPES = {
@@ -59,6 +60,16 @@ def test_queries_read_a_database_in_parallel(spark, database, messy):
     assert "EqualTo(AGG_TYPE,daily)" in final_plan(performers)
 
 
+def test_the_command_line_takes_a_database(spark, database, tmp_path, output):
+    login = tmp_path / "login.json"
+    login.write_text('{"fetchsize": "10"}')
+    source = ["--source", database.url, "--jdbc-options", str(login)]
+    cli.main(["current_week", *source, "--save", output])
+    assert rows(spark.read.parquet(output)) == rows(report.current_week(spark, database)) != []
+    with pytest.raises(ValueError, match="needs a plain folder"):
+        cli.main(["stream_live_scores", *source])
+
+
 def test_snapshot_names_missing_columns_and_wrong_types(spark, tables, output):
     source = tables()
     pq.write_table(pa.table({"team_id": ["7"]}), Path(source, "team.parquet", "part-0.parquet"))
@@ -88,12 +99,24 @@ def test_a_stopped_snapshot_is_never_in_use(spark, tables, output, monkeypatch):
 def test_recaps_run_from_a_snapshot_that_includes_the_leagues(spark, tables, output):
     source = tables(**one_matchup())
     upkeep.source_snapshot(spark, source, output)
-    with pytest.raises(SchemaError, match="has no table league"):
+    with pytest.raises(LookupError, match="has no table league"):
         publishing.league_recaps(spark, output)
     upkeep.source_snapshot(spark, source, output, extra_tables=["league"])
     assert publishing.league_recaps(spark, output).count() == 1
 
 
+def test_a_bucketed_snapshot_gives_the_same_rows_without_shuffling_by_matchup(spark, messy, output):
+    profile = upkeep.source_snapshot(spark, messy, output, ["score_correction"], buckets=5)
+    assert_as_stated(profile.where("table_name <> 'score_correction'"), messy, "source_snapshot")
+    with as_if_huge(spark, rows_per_task=10_000):
+        for name in ("bench_points", "current_week", "head_to_head_records", "matchup_comebacks"):
+            result = QUERIES[name](spark, output)
+            assert_as_stated(result, messy, name)
+            assert "hashpartitioning(matchup_id" not in final_plan(result)
+        for name in ("matchup_summaries", "team_player_mismatches", "corrected_game_flips"):
+            assert_as_stated(QUERIES[name](spark, output), messy, name)
+
+
 def test_a_season_of_data_frames(spark):
     columns = "matchup_id, league_id, matchup_period_id, home_team_id, away_team_id"
     season = Season.from_frames(spark, matchup=spark.sql(f"VALUES (1, 2, 3, 4, 5) AS t({columns})"))

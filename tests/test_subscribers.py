@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pennantry import Season
 from pennantry.plans import subscribers
+from pennantry.runtime import external_name
 from pennantry.sources.releases import Releases
 from pennantry.sources.subscriber_table import SubscriberTable
 from tests.cases import one_matchup
@@ -47,9 +48,9 @@ def test_insert_fills_defaults_and_keeps_rejects_apart(spark, tables, output):
 
 
 def test_the_table_gives_defaults_to_a_bare_address(spark, output):
-    table = SubscriberTable.create(spark, "subscribers_under_test", output)
     created_at = F.lit(datetime.now(timezone.utc))
-    try:
+    with external_name(spark) as name:
+        table = SubscriberTable.create(spark, name, output)
         spark.sql(f"INSERT INTO {table.name} (email) VALUES ('a@example.com')")
         assert table.insert(spark.sql("SELECT 'b@example.com' AS email")).isEmpty()
         stored = spark.table(table.name).where(
@@ -59,8 +60,6 @@ def test_the_table_gives_defaults_to_a_bare_address(spark, output):
             ("a@example.com", 1, 0),
             ("b@example.com", 1, 0),
         ]
-    finally:
-        table.unregister()
 
 
 def test_upsert_applies_requests_in_time_order(spark, tables, output):
