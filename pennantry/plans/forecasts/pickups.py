@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pennantry.functions.facts import is_daily
 from pennantry.keys import HOLDING, LEAGUE, LEAGUE_PLAYER, LEAGUE_TEAM, TEAM_WEEK
 from pennantry.operators.ordering import first_rows, with_positions
+from pennantry.operators.sizes import measured
 from pennantry.operators.skew import attach
 from pennantry.operators.weeks import aggregate_by_week, current_weeks, with_weeks_ago
 from pennantry.runtime import materialize
@@ -25,7 +26,7 @@ def pickup_recommendations(spark: SparkSession, source: Source, suggestions: int
     rosters = aggregate_by_week(days, season.schedule, [*TEAM_WEEK, "player_id"], days=F.sum)
     earlier = with_weeks_ago(rosters, current_weeks(season)).where(F.col("weeks_ago") > 0)
     spells = materialize(_spells(earlier))
-    demand = materialize(_demand(spells, season.players))
+    demand = measured(_demand(spells, season.players))
 
     held_last_week = spells.where(F.col("ended") == 1)
     holders = held_last_week.select(*LEAGUE_TEAM).distinct()
@@ -38,7 +39,7 @@ def pickup_recommendations(spark: SparkSession, source: Source, suggestions: int
         .withColumnRenamed("ended", "weeks_away")
     )
     candidates = (
-        attach(reunions, _return_rates(spells), ["weeks_away"])
+        attach(reunions, measured(_return_rates(spells)), ["weeks_away"])
         .unionByName(
             attach(teams, _most_wanted_free(taken, demand, suggestions), LEAGUE),
             allowMissingColumns=True,

@@ -28,10 +28,10 @@ def playoff_odds(
 
     Games up to the current week stand. A team's skill is estimated from its scores against its
     league's weekly mean; each simulation draws that skill within its uncertainty, plays the
-    remaining schedule, seeds the top four by table points and points scored, and plays a
+    remaining schedule, seeds the top four by table points, then points scored so far, and plays a
     knockout of 1 against 4 and 2 against 3. Simulations are rows, so they spread over the
-    cluster, and the same seed gives the same chances. A chance has a standard error of at most
-    ``0.5 / sqrt(simulations)``.
+    cluster, and the same ``seed`` gives the same chances. A chance has a standard error of at
+    most ``0.5 / sqrt(simulations)``.
     """
     season = Season.open(spark, source)
     weeks = materialize_as_table(current_weeks(season))
@@ -43,10 +43,10 @@ def playoff_odds(
     tables = _play_out(teams, coming.where(F.col("weeks_ago") < 0), simulations, seed)
     berths = season.rules.playoff_teams
     order = [F.desc("final_points"), F.desc("points_for"), "team_id"]
-    finishes = _knock_out(first_rows(tables, LEAGUE_RUN, order, berths, "seed"), berths, seed)
+    finishes = _knock_out(first_rows(tables, LEAGUE_RUN, order, berths, "place"), berths, seed)
     counts = {
         "playoff_chance": F.count("*"),
-        "top_seed_chance": F.count_if(F.col("seed") == 1),
+        "top_seed_chance": F.count_if(F.col("place") == 1),
         "title_chance": F.count_if("is_alive"),
     }
     chances = finishes.groupBy(*LEAGUE_TEAM).agg(
@@ -122,7 +122,7 @@ def _play_out(teams: DataFrame, coming: DataFrame, simulations: int, seed: int)
 
 def _knock_out(seeds: DataFrame, berths: int, seed: int) -> DataFrame:
     """Play the bracket, best seed against worst, until only the champion ``is_alive``."""
-    bracket = seeds.withColumns({"line": F.col("seed"), "is_alive": F.lit(True)})
+    bracket = seeds.withColumns({"line": F.col("place"), "is_alive": F.lit(True)})
     line = F.col("line")
     for stage in range((berths - 1).bit_length(), 0, -1):
         fortune = noise(F.lit(seed), F.lit(stage), F.col("run"), F.col("team_id"))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from os import PathLike
 from typing import Any
 
@@ -18,15 +18,19 @@ from pennantry.sources.schemas import PLAYER_FACTS, SCHEMAS, TEAM_FACTS, conform
 
 @dataclass(frozen=True)
 class Season:
-    """The source tables, opened only when a query uses them, and the rules to read them by.
+    """The source tables and the rules to read them by.
 
-    ``folder`` is where new files of the tables arrive, if there is such a place.
+    A table is opened on first use and then kept, so its files are listed once and all steps of a
+    job see the same ones. ``folder`` is where new files arrive, if there is such a place.
     """
 
     spark: SparkSession
-    table: Callable[[str], DataFrame]
+    read: Callable[[str], DataFrame]
     rules: Rules = Rules()
     folder: str | None = None
+    league_ids: tuple[int, ...] | None = None
+    exchanged: Mapping[str, DataFrame] = field(default_factory=dict)
+    opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source, check: bool = False) -> Season:
@@ -56,13 +60,21 @@ class Season:
         empty = cls(spark, lambda table: spark.createDataFrame([], SCHEMAS[table]).limit(0))
         return empty.with_tables(**{table: conform(table, rows) for table, rows in frames.items()})
 
-    def with_tables(self, **frames: DataFrame) -> Season:
-        """This season with some tables exchanged for the given DataFrames."""
+    def table(self, name: str) -> DataFrame:
+        if name not in self.exchanged and name not in self.opened:
+            self.opened[name] = self.read(name)
+        rows = self.exchanged[name] if name in self.exchanged else self.opened[name]
+        if self.league_ids is not None and name in ("league", "matchup"):
+            return rows.where(F.col("league_id").isin(*self.league_ids))
+        return rows
 
-        def read(table: str) -> DataFrame:
-            return frames[table] if table in frames else self.table(table)
+    def reopened(self) -> Season:
+        """This season with its tables as they are now."""
+        return replace(self, opened={})
 
-        return replace(self, table=read)
+    def with_tables(self, **frames: DataFrame) -> Season:
+        """This season with some tables exchanged for the given DataFrames."""
+        return replace(self, exchanged={**self.exchanged, **frames})
 
     def with_rules(self, **changes: Any) -> Season:
         """This season with some fields of its ``Rules`` changed."""
@@ -74,15 +86,7 @@ class Season:
         A fact belongs to the league of its matchup, whatever its own ``league_id`` says, so
         narrowing the schedule narrows every query that works by league.
         """
-        if league_ids is None:
-            return self
-        wanted = F.col("league_id").isin(list(league_ids))
-
-        def read(table: str) -> DataFrame:
-            rows = self.table(table)
-            return rows.where(wanted) if table in ("league", "matchup") else rows
-
-        return replace(self, table=read)
+        return self if league_ids is None else replace(self, league_ids=tuple(league_ids))
 
     @property
     def leagues(self) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each job reads ``<source>/<table>.parquet`` as a file stream, keeps its result in ``output`` and
 goes on from there when it is started again. By default it handles the files that have arrived,
-stops, and returns the stored result; see ``Pace`` for running it without end.
+stops, and returns the stored result; see ``Pace`` for running it without end. A fact is joined
+with the schedule, teams and players as they are when it arrives, so those must be loaded first.
 """
 
 from pennantry.streaming.feed import Pace

@@ -70,7 +70,8 @@ class Feed:
         self.pace = pace
 
     def stream(self, table: str) -> DataFrame:
-        reader = self.spark.readStream.schema(SCHEMAS[table])
+        # By default Spark would skip a file that is a week older than the newest it has seen.
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
         if self.pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
         # As a pattern, the path may match a single file as well as a folder of them.
@@ -78,7 +79,7 @@ class Feed:
 
     def season(self, **batches: DataFrame) -> Season:
         """The static tables as they are now, with micro-batches in place of the streamed ones."""
-        return self.source.with_tables(**batches)
+        return self.source.reopened().with_tables(**batches)
 
     def table(self, name: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.output}/{name}", keys, partition_by)

@@ -41,7 +41,7 @@ def one_matchup(away_days: int = 7) -> dict[str, list]:
         (2, 201, 1, 0, None),
     ]
     return {
-        "league": [(1, "Pond <League>", 1)],
+        "league": [(1, "Valley <League>", 1)],
         "team": [(1, "A & <B>"), (2, "A & <B>")],
         "player": [
             (101, "Ann", "Able"),

@@ -12,6 +12,7 @@ from pennantry import Season
 from pennantry.operators.win_counts import win_count_odds
 from pennantry.plans import players, standings
 from pennantry.sources.schemas import PLAYER_FACTS
+from tests.messy_season import messy_tables
 from tests.support import player_fact, rows, stated
 
 
@@ -54,8 +55,11 @@ def test_odds_of_teams_with_too_many_games_to_list(spark):
     np.testing.assert_allclose(rows(odds), expected, rtol=1e-12, atol=1e-12)
 
 
-def test_quantiles_are_real_scores_near_their_rank(spark, data_dir):
-    folder = data_dir / "sf0.01"
+def test_quantiles_are_real_scores_near_their_rank(spark, tables):
+    season = messy_tables()
+    spread = np.random.default_rng(2).lognormal(5, 2, 30_000).astype(int) / 100
+    season["player_facts"] += [player_fact(1, 100, 1, 1, 0, points) for points in spread]
+    folder = tables(**season)
     scores = defaultdict(list)
     for day in stated(folder, "player_days"):
         if day["position"] and day["points"] is not None:

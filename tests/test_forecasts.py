@@ -12,12 +12,15 @@ from pennantry.operators.weeks import current_weeks, with_weeks_ago
 from pennantry.plans import forecasts
 from pennantry.sources.releases import Releases
 from pennantry.sources.schemas import PLAYER_FACTS, TEAM_FACTS
-from tests.support import as_if_huge, ask, played, player_fact, rows, team_fact
+from tests.skilled_season import skilled_tables
+from tests.support import as_if_huge, ask, played, player_fact, rows, team_fact, write_tables
 
 
-@pytest.fixture(scope="module")
-def folder(data_dir):
-    return data_dir / "sf0.01"
+@pytest.fixture(scope="module", params=["made up", "sf0.01"])
+def folder(request, data_dir, tmp_path_factory):
+    if request.param == "made up":
+        return write_tables(tmp_path_factory.mktemp("skilled"), **skilled_tables())
+    return data_dir / request.param
 
 
 def table(folder, name: str) -> pd.DataFrame:
@@ -111,7 +114,8 @@ def test_forecasts_are_blind_to_the_points_they_predict(spark, messy):
         assert (before[:, -1] != after[:, -1]).any()
 
 
-def test_pickups_are_free_players_that_teams_then_sign(spark, folder):
+def test_pickups_are_free_players_that_teams_then_sign(spark, data_dir):
+    folder = data_dir / "sf0.01"
     suggested = forecasts.pickup_recommendations(spark, folder).toPandas()
     held = in_time(folder, "player_days")
     last_week = held.query("weeks_ago == 1")
@@ -138,6 +142,28 @@ def test_pickups_ignore_the_current_week(spark, messy):
     assert rows(forecasts.pickup_recommendations(spark, other_rosters)) == suggested
 
 
+def test_pickups_put_a_teams_habit_first_and_other_leagues_favourites_next(spark, tables):
+    # Team 1 takes player 9 back every other week; league 2 holds player 8 all season.
+    holdings = [
+        *((1, week, 1, 1) for week in range(1, 7)),
+        *((1, week, 1, 9) for week in (1, 3, 3, 5)),
+        *((2, week, 2, 8) for week in range(1, 7)),
+    ]
+    weeks = [(league, week) for league in (1, 2) for week in range(1, 8)]
+    source = tables(
+        team=[(1, "One")],
+        player=[(player, None, None) for player in range(1, 10)],
+        matchup=[(10 * league + week, league, week, league, None) for league, week in weeks],
+        team_facts=[team_fact(matchup, 1, day, None) for matchup in (17, 27) for day in range(7)],
+        player_facts=[
+            player_fact(10 * league + week, team, player, None, 17, None)
+            for league, week, team, player in holdings
+        ],
+    )
+    suggested = rows(forecasts.pickup_recommendations(spark, source))
+    assert [player for *_, player, _ in suggested] == [9, 8, 2, 3, 4]
+
+
 def test_pickups_may_run_out(spark, tables):
     # Team 3 is unknown: it gets no suggestions, but its player is taken all the same.
     source = tables(

@@ -127,6 +127,10 @@ def test_a_league_alone_gives_the_same_rows(spark, messy):
         assert rows(query(spark, alone)) == rows(query(spark, messy).where("league_id = 3")) != []
 
 
+def test_no_leagues_give_no_rows(spark, messy):
+    assert rows(report.current_week(spark, Season.open(spark, messy).for_leagues([]))) == []
+
+
 def test_the_report_can_be_run_for_an_earlier_week(spark, messy):
     week_3 = during(Season.open(spark, messy), spark.sql("SELECT 1L AS league_id, 3 AS week_num"))
     parameters = {"league_id": 1, "matchup_period_id": 3}

@@ -1,5 +1,6 @@
 """Streams fed in pieces, out of order and with a crash, end where the whole table does."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from pennantry import streaming
 from pennantry.keys import LEAGUE_WEEK
 from pennantry.sources.keyed_table import KeyedTable
 from pennantry.sources.schemas import TEAM_FACTS
+from pennantry.streaming.feed import Feed
 from tests.messy_season import messy_tables
 from tests.support import (
     SHORT_NAMES,
@@ -108,6 +110,23 @@ def test_a_late_fact_revises_its_alert(spark, tables, output):
     assert alerts() == [(True, 3.0, 5.0)]
 
 
+def test_a_file_with_an_old_date_still_counts(spark, tables, output):
+    source = tables(team_facts=[team_fact(1, 1, 1, 1)])
+    streaming.stream_load_sessions(spark, source, output)
+    deliver(source, team_facts=[team_fact(1, 1, 2, 1)])
+    long_ago = at().timestamp()
+    os.utime(Path(source, f"{TEAM_FACTS}.parquet", "part-1.parquet"), (long_ago, long_ago))
+    assert rows(streaming.stream_load_sessions(spark, source, output), "row_count") == [(2,)]
+
+
+def test_each_batch_sees_the_schedule_as_it_is_then(spark, tables, output):
+    source = tables()
+    feed = Feed(spark, source, output, streaming.Pace())
+    assert feed.season().schedule.isEmpty()
+    deliver(source, matchup=[(1, 1, 1, 1, 2)])
+    assert feed.season().schedule.count() == 1
+
+
 def test_a_stream_can_start_before_its_first_file(spark, tmp_path, output):
     source = tmp_path / "source"
     (source / f"{TEAM_FACTS}.parquet").mkdir(parents=True)
