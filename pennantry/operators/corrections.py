@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pennantry.functions.facts import DAILY, is_daily
 from pennantry.functions.points import total_points
 from pennantry.keys import DAY, PLAYER_DAY
+from pennantry.operators.skew import look_up
 from pennantry.sources.schemas import PLAYER_FACTS, SCHEMAS
 from pennantry.sources.season import Season
 
@@ -72,6 +73,6 @@ def added_facts(season: Season, winners: DataFrame) -> DataFrame:
 
 def corrected(season: Season, winners: DataFrame) -> Season:
     """The season as it is once ``winners`` have replaced or removed the facts they name."""
-    kept = season.player_facts.join(winners, FACT_KEY, "left_anti")
+    kept = look_up(season.player_facts, winners.select(FACT_KEY), FACT_KEY, "left_anti")
     added = added_facts(season, winners)
     return season.with_tables(**{PLAYER_FACTS: kept.select(added.columns).union(added)})

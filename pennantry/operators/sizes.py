@@ -7,13 +7,16 @@ from pennantry.runtime import materialize, rows_per_task
 
 # What a broadcast row of a few ids takes up when stored.
 BYTES_PER_KEY_ROW = 16
+# Lists this short, such as those of hot keys, are broadcast whatever the limit is.
+HANDFUL_OF_ROWS = 1000
 # A summary row, such as a team's week, stands for more stored bytes of facts than this.
 BYTES_PER_SUMMARY_ROW = 32
 
 
 def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
     """Broadcast ``rows`` if the known bound on their number keeps them within Spark's limit."""
-    return F.broadcast(rows) if at_most * BYTES_PER_KEY_ROW <= _broadcast_limit(rows) else rows
+    limit = max(HANDFUL_OF_ROWS, _broadcast_limit(rows) // BYTES_PER_KEY_ROW)
+    return F.broadcast(rows) if at_most <= limit else rows
 
 
 def measured(rows: DataFrame) -> DataFrame:

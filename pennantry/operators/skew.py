@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennantry.operators.sizes import broadcast_if_small
+from pennantry.operators.sizes import broadcast_if_small, reads_little, will_broadcast
 from pennantry.runtime import materialize, rows_per_task, shuffle_partitions
 
 SAMPLED_ROWS_PER_TASK = 400
@@ -19,6 +19,7 @@ class Split(NamedTuple):
     rows: DataFrame
     small: DataFrame
     large: DataFrame | None = None
+    large_keys: DataFrame | None = None
     large_groups: int = 0
     large_tasks: int = 0
 
@@ -37,29 +38,34 @@ def attach(
     return rows.join(per_group.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def look_up(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join stored facts, repeats and all, with a table that has at most one row per ``keys``.
+
+    If that takes a shuffle, the facts of hot keys stay where they are and get their few partners
+    by broadcast. Adaptive execution would miss them if they are copies: it goes by bytes, and
+    copies compress to almost nothing.
+    """
+    keys = list(keys)
+    if reads_little(facts) or will_broadcast(table):
+        return facts.join(table, keys, how)
+    split = _split(facts, keys, rows_per_task(facts.sparkSession))
+    joined = split.small.join(table, keys, how)
+    if split.large is None:
+        return joined
+    partners = attach(table, split.large_keys, keys, "left_semi")
+    partners = broadcast_if_small(partners, split.large_groups)
+    return joined.union(split.large.join(partners, keys, how))
+
+
 def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Split:
     """Compute ``rows`` and set apart the groups above ``limit``, by default a task's share.
 
     Sizes are estimated from a sample. A group near the limit may land on either side, which
     changes how it is processed but not the result.
     """
-    limit = limit or rows_per_task(rows.sparkSession)
-    sampled_limit = min(limit, SAMPLED_ROWS_PER_TASK)
-    rows = materialize(rows)
-    sizes = rows.sample(sampled_limit / limit, seed=0).groupBy(*keys).count()
-    oversized = sizes.where(F.col("count") > sampled_limit)
-    if oversized.isEmpty():
-        return Split(rows, rows)
-    oversized = materialize(oversized)
-    groups, sampled_rows = oversized.agg(F.count("*"), F.sum("count")).first()
-    oversized = broadcast_if_small(oversized.select(*keys), groups)
-    return Split(
-        rows,
-        attach(rows, oversized, keys, "left_anti"),
-        attach(rows, oversized, keys, "left_semi"),
-        groups,
-        math.ceil(sampled_rows / sampled_limit),
-    )
+    return _split(materialize(rows), keys, limit or rows_per_task(rows.sparkSession))
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -83,3 +89,21 @@ def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:
         .withColumn("copy_no", F.explode(F.sequence("_run_start", run_end)))
         .drop("_run_start", copies)
     )
+
+
+def _split(rows: DataFrame, keys: Sequence[str], limit: int) -> Split:
+    sampled_limit = min(limit, SAMPLED_ROWS_PER_TASK)
+    sizes = rows.select(*keys).sample(sampled_limit / limit, seed=0).groupBy(*keys).count()
+    oversized = materialize(sizes.where(F.col("count") > sampled_limit))
+    if oversized.isEmpty():
+        return Split(rows, rows)
+    groups, sampled_rows = oversized.agg(F.count("*"), F.sum("count")).first()
+    large_keys = broadcast_if_small(oversized.select(*keys), groups)
+    return Split(
+        rows,
+        attach(rows, large_keys, keys, "left_anti"),
+        attach(rows, large_keys, keys, "left_semi"),
+        large_keys,
+        groups,
+        math.ceil(sampled_rows / sampled_limit),
+    )

@@ -9,10 +9,9 @@ from pennantry.functions.facts import is_daily, is_dated_daily, is_weekly
 from pennantry.functions.points import with_double_points
 from pennantry.keys import DAY, LEAGUE, MATCHUP_TEAM, PLAYER_DAY, TEAM_DAY
 from pennantry.operators.ordering import medians, value_at, with_positions
-from pennantry.operators.skew import attach, count_copies
+from pennantry.operators.skew import attach, count_copies, look_up
 from pennantry.operators.weeks import aggregate_by_week, scheduled_sides
-from pennantry.rules import Rules
-from pennantry.runtime import materialize
+from pennantry.runtime import materialize, materialize_as_table
 from pennantry.sources.releases import Releases, output_folder
 from pennantry.sources.schemas import PLAYER_FACTS, TEAM_FACTS
 from pennantry.sources.season import Season, Source
@@ -63,10 +62,10 @@ def daily_score_outliers(spark: SparkSession, source: Source, deviations: int =
     distances = attach(histogram, levels, LEAGUE).withColumn("distance", distance)
     spreads = medians(distances, [*LEAGUE, "league_median"], "distance", "league_mad", "copies")
 
-    limits = attach(season.schedule, spreads.where(F.col("league_mad") > 0), LEAGUE)
+    matchups = season.schedule.select("matchup_id", *LEAGUE)
+    limits = materialize_as_table(attach(matchups, spreads.where(F.col("league_mad") > 0), LEAGUE))
     return with_double_points(
-        scores.drop("league_id")
-        .join(limits, "matchup_id")
+        look_up(scores.drop("league_id"), limits, ["matchup_id"])
         .where(distance > deviations * F.col("league_mad"))
         .select(*LEAGUE, *TEAM_DAY, "points", "league_median", "league_mad")
     )
@@ -104,13 +103,14 @@ def _sort_out(season: Season, table: str) -> tuple[DataFrame, DataFrame]:
     One join tells whether league, matchup and team belong together. Only the few faulty rows go
     through the further joins that tell what is wrong.
     """
-    facts = season.table(table)
+    rows = facts = season.table(table)
+    if table == PLAYER_FACTS:
+        players = season.players.withColumn("has_player", F.lit(True))
+        rows = look_up(rows, players, ["player_id"], "left")
     place = [*LEAGUE, *MATCHUP_TEAM]
     known_sides = scheduled_sides(season.schedule).join(season.teams, "team_id", "left_semi")
-    rows = facts.join(known_sides.select(*place, F.lit(True).alias("is_in_place")), place, "left")
-    if table == PLAYER_FACTS:
-        rows = rows.join(season.players.withColumn("has_player", F.lit(True)), "player_id", "left")
-    rows = rows.withColumn("reason", _row_fault(season.rules, table))
+    places = known_sides.select(*place, F.lit(True).alias("is_in_place"))
+    rows = look_up(rows, places, place, "left").withColumn("reason", _row_fault(season, table))
     is_clean = F.col("is_in_place").isNotNull() & F.col("reason").isNull()
 
     reason = (
@@ -121,21 +121,18 @@ def _sort_out(season: Season, table: str) -> tuple[DataFrame, DataFrame]:
         .otherwise(F.col("reason"))
     )
     schedule = season.schedule.withColumnRenamed("league_id", "scheduled_league")
-    faulty = (
-        rows.where(~is_clean)
-        .join(schedule, "matchup_id", "left")
-        .join(season.teams.withColumn("has_team", F.lit(True)), "team_id", "left")
-        .select(*facts.columns, reason.alias("reason"))
-    )
-    return rows.where(is_clean).select(facts.columns), faulty
+    faulty = look_up(materialize(rows.where(~is_clean)), schedule, ["matchup_id"], "left")
+    faulty = look_up(faulty, season.teams.withColumn("has_team", F.lit(True)), ["team_id"], "left")
+    clean = rows.where(is_clean)
+    return clean.select(facts.columns), faulty.select(*facts.columns, reason.alias("reason"))
 
 
-def _row_fault(rules: Rules, table: str) -> Column:
+def _row_fault(season: Season, table: str) -> Column:
     is_unknown_player, lacks_slot, must_score = F.lit(False), F.lit(False), F.lit(True)
     if table == PLAYER_FACTS:
         is_unknown_player = F.col("has_player").isNull()
         lacks_slot = F.col("lineup_slot_id").isNull()
-        must_score = rules.is_started()
+        must_score = season.rules.is_started()
     return (
         F.when(is_unknown_player, "unknown_player")
         .when(~is_daily() & ~is_weekly(), "bad_agg_type")

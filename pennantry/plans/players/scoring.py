@@ -9,8 +9,8 @@ from pennantry.keys import LEAGUE, LEAGUE_TEAM, LEAGUE_WEEK
 from pennantry.operators.ordering import first_rows, medians
 from pennantry.operators.performers import PERFORMER, player_totals, scoring_rows, with_ranks
 from pennantry.operators.sizes import measured
-from pennantry.operators.skew import attach
-from pennantry.operators.weeks import aggregate_by_week, with_week
+from pennantry.operators.skew import attach, look_up
+from pennantry.operators.weeks import aggregate_by_week
 from pennantry.runtime import materialize
 from pennantry.sources.season import Season, Source
 
@@ -95,11 +95,11 @@ def approx_points_quantiles(spark: SparkSession, source: Source, accuracy: int =
     ``1 / accuracy`` of its group; the count and the extremes are exact.
     """
     season = Season.open(spark, source)
-    scored = scoring_rows(season).where(F.col("points").isNotNull())
+    scored = scoring_rows(season).where(F.col("points").isNotNull()).drop("league_id")
     points = F.col("points").cast("double")
     shares = [percent / 100 for percent in PERCENTILES]
     return (
-        with_week(scored, season.schedule)
+        look_up(scored, season.schedule.select("matchup_id", *LEAGUE), ["matchup_id"])
         .groupBy(*LEAGUE, "position")
         .agg(
             F.count("*").alias("row_count"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pennantry.keys import LEAGUE
 from pennantry.operators.ordering import with_positions
+from pennantry.operators.skew import look_up
 from pennantry.operators.weeks import aggregate_by_week, scheduled_sides
 from pennantry.runtime import materialize
 from pennantry.sources.releases import Releases, output_folder
@@ -121,4 +122,4 @@ def _draw_leagues(schedule: DataFrame, one_in: int, seed: int) -> DataFrame:
 
 
 def _named_by(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    return rows.join(others.select(key), key, "left_semi").select(rows.columns)
+    return look_up(rows, others.select(key), [key], "left_semi").select(rows.columns)

@@ -13,6 +13,7 @@ from pennantry.functions.results import SIDES, higher_side, plays_as
 from pennantry.keys import LEAGUE_WEEK, MATCHUP_TEAM, PLAYER_DAY
 from pennantry.operators import corrections, performers
 from pennantry.operators.games import contests
+from pennantry.operators.skew import look_up
 from pennantry.operators.weeks import current_weeks, during, in_weeks, with_week
 from pennantry.runtime import materialize, materialize_as_table
 from pennantry.sources.keyed_table import KeyedTable
@@ -119,7 +120,7 @@ def performers_refresh(spark: SparkSession, source: Source, output: str | None =
     named = with_week(winners, in_weeks(season.schedule, weeks))
     touched = materialize_as_table(named.select(LEAGUE_WEEK).distinct())
     stale = during(season, touched)
-    facts = stale.player_facts.join(stale.schedule, "matchup_id", "left_semi")
+    facts = materialize(look_up(stale.player_facts, stale.schedule, ["matchup_id"], "left_semi"))
     revised = corrections.corrected(stale.with_tables(**{PLAYER_FACTS: facts}), winners)
     table.replace(_top_performers(revised, refreshed=True), scope=touched)
     return with_double_points(in_weeks(table.read(), weeks))

@@ -17,6 +17,8 @@ from pennantry.operators.sizes import reads_little, will_broadcast
 from pennantry.runtime import MAX_TEXT_BYTES, materialize, shared_folder
 from tests.support import as_if_huge, decimal, final_plan, in_order, rows, settings
 
+COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
+
 
 @pytest.fixture(scope="module")
 def lopsided():
@@ -54,8 +56,7 @@ def test_positions_equal_a_count_of_all_pairs(spark, lopsided, rows_per_task):
 
 def test_no_task_gets_a_giant_group_even_if_it_is_all_ties(spark):
     equals = spark.range(20_000).withColumns({"group": F.lit(1), "value": F.lit(0)})
-    uncoalesced = settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})
-    with as_if_huge(spark, rows_per_task=500), uncoalesced:
+    with as_if_huge(spark, rows_per_task=500), settings(spark, {COALESCING: False}):
         placed = ordering.with_positions(equals, ["group"], ["value"])
         tasks = Counter(rows(placed.select(F.spark_partition_id(), "rows_before", "rows_tied")))
     assert {task[1:] for task in tasks} == {(0, 20_000)}
@@ -113,6 +114,18 @@ def test_a_hot_key_is_split_when_group_figures_are_joined_back(spark):
     assert "skew=true" in plan
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_floods_of_copies_are_looked_up_where_they_lie(spark, how):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, 0).when(number % 3 == 1, -1).otherwise(number)
+    facts = spark.range(0, 12_000, numPartitions=12).select(F.nullif(key, F.lit(2)).alias("key"))
+    table = spark.range(6000).select(number.alias("key"), (number * 2).alias("value"))
+    with as_if_huge(spark, 500), settings(spark, {COALESCING: False}):
+        found = rows(skew.look_up(facts, table, ["key"], how).select("*", F.spark_partition_id()))
+    assert [row[:-1] for row in found] == rows(facts.join(table, "key", how))
+    assert max(Counter(row[-1] for row in found).values()) < 1000
+
+
 def test_size_checks_follow_the_settings(spark, messy):
     season = Season.open(spark, messy)
     stored = materialize(season.team_facts.join(season.schedule.drop("league_id"), "matchup_id"))
