@@ -4,7 +4,7 @@ A "day" here is a position among the team's daily rows, not a weekday: a missing
 later ones up, and a repeated row takes a position of its own.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennantry.functions.facts import is_daily
@@ -46,23 +46,22 @@ def day_rows(runs: DataFrame) -> DataFrame:
 
 def day_columns(runs: DataFrame, width: int = REPORT_DAYS) -> DataFrame:
     """One row per team: ``width`` day columns, ``num_days``, and ``later_points`` for the rest."""
-    last, points = F.col("last_day"), F.col("points")
     days = [
         F.expr(f"MAX(IF({day} BETWEEN first_day AND last_day, points, NULL)) AS day_{day}")
         for day in range(1, width + 1)
     ]
-    later = F.when(last > width, points * F.least("copies", last - width))
-    return runs.groupBy(*TEAM_WEEK, "team_name").agg(
-        *days, F.max(last).alias("num_days"), sum_points(later).alias("later_points")
-    )
+    return runs.groupBy(*TEAM_WEEK, "team_name").agg(*days, *_length_and_rest(width))
 
 
-def day_lists(runs: DataFrame) -> DataFrame:
-    """One row per team with all its points as the array ``days``, for tables of any width."""
-    run = F.struct("first_day", F.array_repeat("points", F.col("copies").cast("int")).alias("days"))
-    return runs.groupBy(*TEAM_WEEK).agg(
-        F.flatten(F.sort_array(F.collect_list(run))["days"]).alias("days")
-    )
+def day_lists(runs: DataFrame, max_days: int) -> DataFrame:
+    """One row per team with the points of its first ``max_days`` as the array ``days``.
+
+    ``num_days`` and ``later_points`` cover the whole week, as in ``day_columns``.
+    """
+    length = F.least("last_day", F.lit(max_days)) - F.col("first_day") + 1
+    run = F.struct("first_day", F.array_repeat("points", length.cast("int")).alias("days"))
+    days = F.flatten(F.sort_array(F.collect_list(F.when(length > 0, run)))["days"])
+    return runs.groupBy(*TEAM_WEEK).agg(days.alias("days"), *_length_and_rest(REPORT_DAYS))
 
 
 def box_scores(days: DataFrame, digests: DataFrame) -> DataFrame:
@@ -82,3 +81,9 @@ def team_reports(days: DataFrame, digests: DataFrame) -> DataFrame:
         "top_pitchers",
         "worst",
     )
+
+
+def _length_and_rest(width: int) -> list[Column]:
+    last = F.col("last_day")
+    later = F.when(last > width, F.col("points") * F.least("copies", last - width))
+    return [F.max(last).alias("num_days"), sum_points(later).alias("later_points")]

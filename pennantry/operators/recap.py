@@ -37,6 +37,11 @@ LIST_LABELS = {
     "top_pitchers": "Top Pitchers:",
     "worst": "Bum of the Week:",
 }
+LATER_LABEL = "Later Days"
+
+# Repeated rows count as days. Where a flood of them makes a week longer than this, the league's
+# box scores show the usual fourteen days and one more column for the sum of the rest.
+MAX_BOX_SCORE_DAYS = 20_000
 
 # The parts of a recap, and the columns that put its fragments in order.
 OPENING, CHART_ROW, MATCHUP = range(3)
@@ -153,10 +158,13 @@ def _chart_rows(season: Season, weeks: DataFrame) -> DataFrame:
 
 
 def _matchups(season: Season) -> DataFrame:
-    days = materialize_as_table(box_scores.day_lists(box_scores.daily_runs(season)))
+    runs = box_scores.daily_runs(season)
+    days = materialize_as_table(box_scores.day_lists(runs, MAX_BOX_SCORE_DAYS))
     digests = performers.digests(performers.named_totals(season), season.rules)
     reports = box_scores.team_reports(days, digests)
-    widths = days.groupBy(*LEAGUE).agg(F.max(F.size("days")).alias("width"))
+    is_flooded = F.max("num_days") > MAX_BOX_SCORE_DAYS
+    width = F.when(is_flooded, box_scores.REPORT_DAYS).otherwise(F.max("num_days")).cast("int")
+    widths = days.groupBy(*LEAGUE).agg(width.alias("width"), is_flooded.alias("is_flooded"))
 
     rows = attach(pairings(season), widths, LEAGUE, "left").fillna({"width": 0})
     for side in SIDES:
@@ -170,7 +178,8 @@ def _matchup_sections() -> Column:
     """The title, the box score, and each side's name with its lists that aren't empty."""
     names = [escape(f"{side}_team_name") for side in SIDES]
     day_labels = _per_day(lambda day: text("Day ", day + 1))
-    header = table_row(["Team Name", day_labels, *SUM_LABELS], "th")
+    later_label = F.when(F.col("is_flooded"), LATER_LABEL)
+    header = table_row(["Team Name", day_labels, later_label, *SUM_LABELS], "th")
     box_rows = [_box_row(name, F.col(side)["box"]) for side, name in zip(SIDES, names)]
     parts = [
         _section("title", element("h2", names[0], " vs ", names[1])),
@@ -188,8 +197,9 @@ def _matchup_sections() -> Column:
 
 def _box_row(name: Column, box: Column) -> Column:
     days = _per_day(lambda day: points_text(F.get(box["days"], day)))
+    later = F.when(F.col("is_flooded"), points_text(box["later_points"]))
     player_sums = [points_text(box[field]) for field in box_scores.PLAYER_SUMS]
-    return F.when(box.isNotNull(), table_row([name, days, *player_sums]))
+    return F.when(box.isNotNull(), table_row([name, days, later, *player_sums]))
 
 
 def _per_day(cell: Callable[[Column], Column]) -> Column:

@@ -157,6 +157,15 @@ def test_a_body_too_long_for_one_value_becomes_numbered_messages(spark, tables):
     ]
 
 
+def test_a_flood_of_repeats_is_summed_up_in_the_box_score(spark, tables):
+    season = one_matchup()
+    season["team_facts"] += [team_fact(1, 1, 7, 1)] * 30_000
+    [(body,)] = rows(publishing.recap_pages(spark, tables(**season)), "body")
+    header = ["Day 14", "Later Days", "Total", "Offense", "Pitching"]
+    scores = ["27.50", "7.00", "-2.00", *["1.00"] * 11, "29989.00", "31.50", "28.00", "3.50"]
+    assert "|".join([*header, "A & <B>", *scores]) in "|".join(Reader(body).lines)
+
+
 def test_a_long_recipient_list_is_stored_once(spark, tables, output):
     recaps = publishing.league_recaps(
         spark, tables(**one_matchup()), output, test_recipients=False, max_inline_recipients=2
