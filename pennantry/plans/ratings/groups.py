@@ -5,12 +5,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennantry.keys import LEAGUE, LEAGUE_OPPONENT, LEAGUE_TEAM
-from pennantry.operators.games import as_opponent
+from pennantry.keys import LEAGUE, LEAGUE_TEAM
+from pennantry.operators.components import contract_to_stars, lowest_reachable
 from pennantry.operators.league_solver import number_teams, solve_by_league
 from pennantry.operators.skew import attach, split_by_size
 from pennantry.operators.weeks import scheduled_sides
-from pennantry.runtime import materialize_as_table
 from pennantry.sources.season import Season, Source
 
 SCHEMA = "league_id long, team_id long, group_id long, group_size long"
@@ -28,60 +27,20 @@ def schedule_groups(spark: SparkSession, source: Source) -> DataFrame:
 
 def _in_task(links: pd.DataFrame) -> pd.DataFrame:
     teams, own, other = number_teams(links)
-    root = np.arange(len(teams))
-    while (root[own] != root[other]).any():
-        np.minimum.at(root, root[own], root[other])
-        while (root[root] != root).any():
-            root = root[root]
+    root = lowest_reachable(len(teams), own, other)
     return teams.assign(
         group_id=teams["team_id"].to_numpy()[root], group_size=np.bincount(root)[root]
     )
 
 
 def _with_joins(links: DataFrame) -> DataFrame:
-    """Alternate large-star and small-star steps (Kiveris et al., 2014) until no link moves.
-
-    Links point from the higher team id to the lower one, and end up pointing at the lowest of
-    their group. The number of passes grows with the logarithm of a group's size.
-    """
-    stars = links.where(F.col("team_id") > F.col("opponent_team_id"))
-    while True:
-        stars = materialize_as_table(_small_star(_large_star(stars)))
-        if stars.where("moved").isEmpty():
-            break
+    downward = links.where(F.col("team_id") > F.col("opponent_team_id"))
+    stars = contract_to_stars(downward.toDF(*LEAGUE, "node", "neighbour"), LEAGUE)
     members = (
         links.select(*LEAGUE_TEAM)
         .distinct()
-        .join(stars, LEAGUE_TEAM, "left")
-        .select(*LEAGUE_TEAM, F.coalesce("opponent_team_id", "team_id").alias("group_id"))
+        .join(stars.withColumnRenamed("node", "team_id"), LEAGUE_TEAM, "left")
+        .select(*LEAGUE_TEAM, F.coalesce("component", "team_id").alias("group_id"))
     )
     group = [*LEAGUE, "group_id"]
     return attach(members, members.groupBy(*group).agg(F.count("*").alias("group_size")), group)
-
-
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy(*LEAGUE_TEAM).agg(F.min("opponent_team_id").alias("lowest"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move the lower end of each link on to that team's own lowest neighbour."""
-    onward = as_opponent(_lowest_neighbours(links), "lowest")
-    return attach(links, onward, LEAGUE_OPPONENT, "left").select(
-        *LEAGUE_TEAM,
-        F.coalesce("opponent_lowest", "opponent_team_id").alias("opponent_team_id"),
-        F.col("opponent_lowest").isNotNull().alias("moved"),
-    )
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link a team and all its lower neighbours to the lowest of them."""
-    moves = F.col("opponent_team_id") != F.col("lowest")
-    return (
-        attach(links, _lowest_neighbours(links), LEAGUE_TEAM)
-        .groupBy(
-            *LEAGUE,
-            F.when(moves, F.col("opponent_team_id")).otherwise(F.col("team_id")).alias("team_id"),
-            F.col("lowest").alias("opponent_team_id"),
-        )
-        .agg(F.bool_or(F.col("moved") | moves).alias("moved"))
-    )
