@@ -6,31 +6,22 @@ Jensen-Shannon distance. Everything here is built-in Spark functions, and no tex
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pennantry.llm.frames import restore_row, whole_row
-from pennantry.llm.words import SPACES, words_of
+from pennantry.llm.frames import restore_row
+from pennantry.llm.text_profile import CLASS_COUNT, COUNTS, GAP, profile_texts
 from pennantry.operators.ordering import first_rows
 from pennantry.operators.skew import attach
 from pennantry.runtime import materialize_as_table
 
-# The classes of characters. One more class has all others.
-CHARACTER_CLASSES = {
-    "letters_and_spaces": rf"a-z{SPACES}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}",
-    "symbols": r"#*$%\&|<>",
-    "punctuation": r".,;:'\"()\-",
-    "capitals": r"\p{L}",
-    "digits": r"\p{N}",
-}
 REFERENCES_TYPE = (
     "array<struct<lang string, classes array<double>, words array<string>, shares array<double>>>"
 )
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+FIT = ["nearest_lang", "char_distance", "word_distance"]
 
 
 @dataclass(frozen=True)
@@ -38,7 +29,8 @@ class QualityRules:
     """The guards, the limits on both distances, and what goes into a reference.
 
     Short texts stray further by chance. So for ``n`` words, ``noise / n`` is added to the square
-    of each limit.
+    of each limit. A language's common words are the most frequent of its short words, which
+    carry its grammar rather than a topic.
     """
 
     min_words: int = 50
@@ -48,6 +40,7 @@ class QualityRules:
     max_word_distance: float = 0.34
     word_noise: float = 4.0
     common_words: int = 16
+    common_word_chars: int = 4
     min_reference_words: int = 1000
     max_references: int = 250
 
@@ -68,174 +61,130 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     The class shares are medians over documents, to a thousandth, so junk doesn't shift them. A
     language with too few words gets no reference unless it is the largest.
     """
-    texts = docs.select("lang", "text").where(F.col("text") != "")
-    shares = [F.round(F.col("classes")[index] / F.col("chars"), 3) for index in _class_indexes()]
-    classes = (
-        _with_classes(texts)
-        .groupBy("lang")
-        .agg(F.array(*map(F.median, shares)).alias("classes"))
-    )
-    vocabulary = materialize_as_table(
-        texts.select("lang", F.explode(words_of(F.col("text"))).alias("word"))
-        .groupBy("lang", "word")
-        .count()
-    )
-    totals = vocabulary.groupBy("lang").agg(F.sum("count").alias("total"))
-    commonest = (
-        first_rows(vocabulary, ["lang"], [F.desc("count"), "word"], rules.common_words, "rank")
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("commonest"))
-    )
-    languages = attach(attach(totals, classes, ["lang"]), commonest, ["lang"])
-    largest = languages.orderBy(F.desc("total"), "lang").limit(rules.max_references).collect()
-    return [
-        Reference(
-            language.lang,
-            language.classes,
-            [entry["word"] for entry in language.commonest],
-            [entry["count"] / language.total for entry in language.commonest],
-        )
-        for language in largest
-        if language.total >= min(rules.min_reference_words, largest[0].total)
-    ]
+    profiles = profile_texts(docs.select("lang", "text"), rules.common_word_chars)
+    return _references(materialize_as_table(profiles.drop(*COUNTS[1:])), rules)
 
 
 def assess_quality(
-    docs: DataFrame, references: list[Reference] | None = None, rules: QualityRules = QualityRules()
+    docs: DataFrame,
+    references: Sequence[Reference] | None = None,
+    rules: QualityRules = QualityRules(),
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """Add the counts, distances and verdict of each whole ``text``.
+    """The given ``columns``, with the counts, distances and verdict of each whole ``text``.
 
     - ``n_words``, ``word_chars`` (code points in words) and ``n_symbols`` (of ``#*$%&|<>``).
     - ``n_dup_lines``: lines with a word that equal an earlier line.
     - ``n_repeat_words``: words in a run of three that occurs more than once.
     - ``base_failed``: too short or too repetitive for its histograms to mean anything.
+    - ``kept``: it passes those guards and the limits on both distances.
     - ``char_distance`` and ``word_distance``, from 0 to 1, to the reference of ``nearest_lang``.
       That is the row's ``lang`` if the text fits it, and otherwise the one that it fits best, so
       a null or wrong label does no harm.
-    - ``kept``: it passes the guards and both limits.
 
-    The references come from ``docs`` unless they are given. Without any, the distances are null
-    and the guards decide. A null text counts as empty and fails. Every row is judged by itself,
-    repeated or not. Columns with the name of a new one are replaced.
+    Unless references are given, they come from ``docs``, whose measurements are stored for that
+    with the ``columns``. Without any reference, the distances are null and the guards decide. A
+    null text counts as empty and fails. Every row is judged by itself, repeated or not. Columns
+    with the name of a new one are replaced.
     """
+    rows = docs.select(F.struct(*columns).alias("row"), "lang", "text")
+    profiles = profile_texts(rows, rules.common_word_chars)
     if references is None:
-        references = language_references(docs, rules)
-    rows = docs.select(whole_row(), "lang", F.coalesce("text", F.lit("")).alias("text"))
-    rows = _with_counts(_with_classes(rows))
+        profiles = materialize_as_table(profiles)
+        references = _references(profiles, rules)
+    else:
+        profiles = _computed_once(profiles)
+    fitted = _computed_once(profiles.withColumn("fit", _best_fit(references, rules)))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    rows = rows.withColumns(
-        {
-            "base_failed": (F.col("n_words") < rules.min_words) | too_repetitive,
-            "fit": _best_fit(references, rules),
-        }
-    )
-    verdict = F.struct(
-        *COUNTS,
-        "base_failed",
-        (~F.col("base_failed") & F.coalesce(F.col("fit.excess") <= 1, F.lit(True))).alias("kept"),
-        *(F.col("fit")[name].alias(name) for name in ("nearest_lang", "char_distance", "word_distance")),
-    )
-    # The generator keeps a later filter from inlining, and so repeating, all of the above.
-    judged = rows.select("row", F.inline_outer(F.array(verdict)))
-    return restore_row(judged, *judged.columns[1:])
+    base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
+    verdict = {
+        "base_failed": base_failed,
+        "kept": ~base_failed & F.coalesce(F.col("fit.excess") <= 1, F.lit(True)),
+        **{name: F.col("fit")[name] for name in FIT},
+    }
+    return restore_row(fitted.withColumns(verdict), *COUNTS, *verdict)
+
 
+def jensen_shannon(one: Column, other: Column) -> Column:
+    """The distance, from 0 to 1, between two arrays of shares."""
 
-def _class_indexes() -> range:
-    return range(len(CHARACTER_CLASSES) + 1)
+    def divergence(p: Column, q: Column) -> Column:
+        return sum(F.when(own > 0, own * F.log2(2 * own / (p + q))).otherwise(0) for own in (p, q))
 
+    return F.sqrt(F.greatest(_total(F.zip_with(one, other, divergence)) / 2, F.lit(0)))
 
-def _with_classes(rows: DataFrame) -> DataFrame:
-    """Add ``chars`` and their number in each of the ``classes``.
 
-    The classes are removed one after the other, so only the first pattern reads the whole text.
-    """
-    rows = rows.withColumns({"rest": F.col("text"), "chars": F.length("text")})
-    for name, members in CHARACTER_CLASSES.items():
-        rows = rows.withColumn("rest", F.regexp_replace("rest", f"[{members}]+", ""))
-        rows = rows.withColumn(f"after_{name}", F.length("rest"))
-    left = [F.col("chars"), *(F.col(f"after_{name}") for name in CHARACTER_CLASSES), F.lit(0)]
-    return rows.withColumn("classes", F.array(*(more - fewer for more, fewer in pairwise(left))))
-
-
-def _with_counts(rows: DataFrame) -> DataFrame:
-    words, runs = F.col("words"), F.col("runs")
-    n_runs = F.greatest(F.size(words) - 2, F.lit(0))
-    # In sorted order, equal runs of three words are neighbours.
-    shifted = [F.slice(words, step + 1, n_runs).alias(f"word_{step}") for step in range(3)]
-    places = F.slice(F.sequence(F.lit(0), n_runs), 1, n_runs)
-
-    def equals_previous(index: Column) -> Column:
-        same = index > 0
-        for step in (2, 1, 0):
-            same &= runs[index][f"word_{step}"] == runs[index - 1][f"word_{step}"]
-        return same
-
-    def covered(index: Column) -> Column:
-        return F.array(*(runs[index - back]["at"] + step for back in (0, 1) for step in range(3)))
-
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{SPACES}]"))
-    repeated = F.flatten(F.transform(F.filter(places, equals_previous), covered))
-    counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.col("classes")[list(CHARACTER_CLASSES).index("symbols")],
-        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": F.size(F.array_distinct(repeated)),
-    }
-    return (
-        rows.withColumns({"words": words_of(F.col("text")), "lines": lines})
-        .withColumn("runs", F.sort_array(F.arrays_zip(*shifted, places.alias("at"))))
-        .withColumns({name: count.cast("long") for name, count in counts.items()})
+def _references(profiles: DataFrame, rules: QualityRules) -> list[Reference]:
+    shares = (F.rint(1000 * F.col("classes")[index]) for index in range(CLASS_COUNT))
+    languages = (
+        profiles.where(F.col("n_words") > 0)
+        .groupBy("lang")
+        .agg(F.sum("n_words").alias("total"), F.array(*map(F.median, shares)).alias("classes"))
+    )
+    words = F.split(F.replace("short_words", F.lit(GAP), F.lit(" ")), " ")
+    vocabulary = (
+        profiles.where(F.col("short_words") != "")
+        .select("lang", F.explode(words).alias("word"))
+        .groupBy("lang", "word")
+        .count()
     )
+    commonest = (
+        first_rows(vocabulary, ["lang"], [F.desc("count"), "word"], rules.common_words, "rank")
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("commonest"))
+    )
+    languages = attach(languages, commonest, ["lang"], "left")
+    largest = languages.orderBy(F.desc("total"), "lang").limit(rules.max_references).collect()
+    return [
+        Reference(
+            language.lang,
+            [share / (sum(language.classes) or 1) for share in language.classes],
+            [entry["word"] for entry in language.commonest or []],
+            [entry["count"] / language.total for entry in language.commonest or []],
+        )
+        for language in largest
+        if language.total >= min(rules.min_reference_words, largest[0].total)
+    ]
 
 
-def _best_fit(references: list[Reference], rules: QualityRules) -> Column:
+def _best_fit(references: Sequence[Reference], rules: QualityRules) -> Column:
     """The distances to a reference, and as ``excess`` the larger one's ratio to its limit."""
     n_words = F.col("n_words")
     char_limit = F.sqrt(rules.max_char_distance**2 + rules.char_noise / n_words)
     word_limit = F.sqrt(rules.max_word_distance**2 + rules.word_noise / n_words)
-    common = sorted({word for reference in references for word in reference.words})
-
-    def distances(reference: Column, found: Column) -> Column:
-        shares = F.transform(
-            reference["words"],
-            lambda word: (F.size(found) - F.size(F.array_remove(found, word))) / n_words,
-        )
-        return F.struct(
-            reference["lang"].alias("nearest_lang"),
-            jensen_shannon(F.col("classes"), reference["classes"]).alias("char_distance"),
-            _let(shares, lambda own: jensen_shannon(_with_rest(own), _with_rest(reference["shares"])))
-            .alias("word_distance"),
-        )
+    everyone = F.from_json(F.lit(json.dumps(list(map(asdict, references)))), REFERENCES_TYPE)
+    own = F.filter(everyone, lambda reference: reference["lang"].eqNullSafe(F.col("lang")))
 
     def with_excess(fit: Column) -> Column:
         excess = F.greatest(fit["char_distance"] / char_limit, fit["word_distance"] / word_limit)
-        fields = (fit[name].alias(name) for name in ("nearest_lang", "char_distance", "word_distance"))
-        return F.struct(excess.alias("excess"), *fields)
+        return F.struct(excess.alias("excess"), *(fit[name].alias(name) for name in FIT))
 
-    def choose(found: Column) -> Column:
-        def nearest(candidates: Column) -> Column:
-            fits = F.transform(candidates, lambda reference: distances(reference, found))
-            return F.array_min(F.transform(fits, with_excess))
+    def nearest(candidates: Column) -> Column:
+        return F.array_min(F.transform(F.transform(candidates, _distances), with_excess))
 
-        everyone = F.from_json(F.lit(json.dumps(list(map(asdict, references)))), REFERENCES_TYPE)
-        own = F.filter(everyone, lambda reference: reference["lang"].eqNullSafe(F.col("lang")))
-        return _let(nearest(own), lambda fit: F.when(fit["excess"] <= 1, fit).otherwise(nearest(everyone)))
+    def or_any_other(fit: Column) -> Column:
+        return F.when(fit["excess"] <= 1, fit).otherwise(nearest(everyone))
 
-    return F.when(n_words > 0, _let(F.filter("words", lambda word: word.isin(common)), choose))
+    return F.when(n_words > 0, _let(nearest(own), or_any_other))
 
 
-def jensen_shannon(one: Column, other: Column) -> Column:
-    """The distance, from 0 to 1, between two histograms, each scaled to a sum of 1 first."""
+def _distances(reference: Column) -> Column:
+    spaced = _between_spaces(F.col("short_words"))
 
-    def scaled(histogram: Column) -> Column:
-        return F.transform(histogram, lambda value: F.try_divide(value, _total(histogram)))
+    def share(word: Column) -> Column:
+        removed = F.octet_length(spaced) - F.octet_length(F.replace(spaced, _between_spaces(word)))
+        return removed / (F.octet_length(word) + 2) / F.col("n_words")
 
-    def divergence(p: Column, q: Column) -> Column:
-        sides = (F.when(side > 0, side * F.log2(2 * side / (p + q))).otherwise(0) for side in (p, q))
-        return sum(sides) / 2
+    words = _let(F.transform(reference["words"], share), _with_rest)
+    return F.struct(
+        reference["lang"].alias("nearest_lang"),
+        jensen_shannon(F.col("classes"), reference["classes"]).alias("char_distance"),
+        jensen_shannon(words, _with_rest(reference["shares"])).alias("word_distance"),
+    )
 
-    return F.sqrt(F.greatest(_total(F.zip_with(scaled(one), scaled(other), divergence)), F.lit(0)))
+
+def _between_spaces(text: Column) -> Column:
+    return F.concat(F.lit(" "), text, F.lit(" "))
 
 
 def _total(values: Column) -> Column:
@@ -243,9 +192,14 @@ def _total(values: Column) -> Column:
 
 
 def _with_rest(shares: Column) -> Column:
-    return F.array_append(shares, F.greatest(1 - _total(shares), F.lit(0.0)))
+    return F.concat(shares, F.array(F.greatest(1 - _total(shares), F.lit(0.0))))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once, however often ``use`` reads it."""
     return F.transform(F.array(value), use)[0]
+
+
+def _computed_once(rows: DataFrame) -> DataFrame:
+    """Pass the rows through a generator, past which Spark inlines no expression into a filter."""
+    return rows.select(F.inline_outer(F.array(F.struct("*"))))
