@@ -128,6 +128,8 @@ def _references(profiles: DataFrame, rules: QualityRules) -> list[Reference]:
         .groupBy("lang", "word")
         .count()
     )
+    # Frequent junk, such as a lone bar, must not become a common word. Each is tested once.
+    vocabulary = _computed_once(vocabulary).where(F.col("word").rlike(r"^[\p{L}\p{M}]+$"))
     commonest = (
         first_rows(vocabulary, ["lang"], [F.desc("count"), "word"], rules.common_words, "rank")
         .groupBy("lang")
