@@ -24,7 +24,8 @@ def rarest_shingles(texts: DataFrame, scheme: PartEnum) -> DataFrame:
 
     @F.arrow_udf("array<long>")
     def shingles_of(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([scheme.shingles(column[run]).to_lists() for run in by_bytes(column)])
+        batches = (scheme.shingles(column[run]) for run in by_bytes(column))
+        return pa.concat_arrays([sets.to_lists() for sets in batches])
 
     # The hash tells apart different texts under one id.
     sets = texts.select(

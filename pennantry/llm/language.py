@@ -46,7 +46,7 @@ class LanguageModel:
     def margins(self, text: str) -> np.ndarray:
         """Each bit's log odds, tempered because overlapping n-grams aren't independent."""
         log_odds, count = np.zeros(self.weights.shape[1]), 0
-        for features in _ngram_features(text):
+        for features in _ngrams(text):
             log_odds += np.ones(len(features), np.float32) @ self.weights.take(features, axis=0)
             count += len(features)
         return log_odds / math.sqrt(count)
@@ -62,7 +62,7 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, per_language: int = 2000) -> LanguageModel:
     """Learn from the whole ``text`` and the ``lang`` of the rows that have both.
 
-    Of a language with more rows, about ``per_language`` are sampled, by a hash of their ids. Two
+    Of a language with more rows, about ``per_language`` are sampled, by a hash of each row. Two
     passes over the sample count its n-grams and how often each bit is right for each language.
     Only those counts, whose size is fixed, are collected.
     """
@@ -75,11 +75,11 @@ def train_language_model(docs: DataFrame, per_language: int = 2000) -> LanguageM
     label = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")).cast("int") - 1
     sample = materialize_as_table(
         labelled.withColumn("label", label)
-        .where(uniform(F.col("doc_id")) < rates[F.col("label")])
+        .where(uniform(F.col("doc_id"), F.col("text")) < rates[F.col("label")])
         .where(F.col("text").rlike(r"\p{L}"))
         .select("label", "text")
     )
-    counts = _count_by_label(sample, len(languages), FEATURES, lambda text, _: _ngram_features(text))
+    counts = _count_by_label(sample, len(languages), FEATURES, lambda text, _: _ngrams(text))
     codewords = make_codewords(len(languages))
     model = LanguageModel(languages, codewords, _fit_bits(counts, codewords), abs(codewords))
 
@@ -126,7 +126,7 @@ def make_codewords(languages: int) -> np.ndarray:
     return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(languages, 1)].max())
 
 
-def _ngram_features(text: str) -> Iterator[np.ndarray]:
+def _ngrams(text: str) -> Iterator[np.ndarray]:
     """The hashed n-grams of a text's words in lower case, a bounded number at a time."""
     words = text.lower().encode().translate(BLANK_NON_LETTERS).split()
     padded = b" " + b" ".join(words) + b"   "
@@ -149,10 +149,12 @@ def _count_by_label(
                     np.add.at(counts[label], found, 1)
         for label, count in counts.items():
             seen = np.flatnonzero(count)
-            yield pa.record_batch({"label": np.full(len(seen), label), "item": seen, "n": count[seen]})
+            columns = {"label": np.full(len(seen), label), "item": seen, "count": count[seen]}
+            yield pa.record_batch(columns)
 
-    partial = sample.mapInArrow(count_in_task, "label long, item long, n long")
-    label, item, count = map(np.asarray, partial.groupBy("label", "item").sum("n").toArrow().columns)
+    partial = sample.mapInArrow(count_in_task, "label long, item long, count long")
+    sums = partial.groupBy("label", "item").sum("count").toArrow()
+    label, item, count = map(np.asarray, sums.columns)
     totals = np.zeros((labels, items))
     totals[label, item] = count
     return totals

@@ -70,6 +70,10 @@ HEADERS = {
 }
 
 TEMPLATES = (
-    *(Template(license, f"{opening} {name}") for license, name in NAMES.items() for opening in OPENINGS),
+    *(
+        Template(license, f"{opening} {name}")
+        for license, name in NAMES.items()
+        for opening in OPENINGS
+    ),
     *(Template(license, text) for license, text in HEADERS.items()),
 )

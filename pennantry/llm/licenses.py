@@ -85,7 +85,7 @@ def winnow(hashes: np.ndarray, window: int = WINDOW) -> np.ndarray:
     return np.unique(np.arange(len(windows)) + windows.argmin(axis=1))
 
 
-def align(template: list[int], words: list[int], shift: int, band: int, first: int = 0) -> Alignment:
+def align(template: list[int], words: list[int], shift: int, band: int, first: int) -> Alignment:
     """The best local alignment that puts template word ``i`` within ``band`` of ``i + shift``.
 
     It uses no word before ``first``.
@@ -95,9 +95,10 @@ def align(template: list[int], words: list[int], shift: int, band: int, first: i
     for index, wanted in enumerate(template):
         row, centre = {}, index + shift
         for place in range(max(centre - band, first), min(centre + band + 1, len(words))):
-            score, matched, start, stop = diagonal = above.get(place - 1, nothing)
+            score, matched, start, _ = diagonal = above.get(place - 1, nothing)
             if words[place] == wanted:
-                row[place] = (score + MATCH_SCORE, matched + 1, start if score else place, place + 1)
+                start = start if score else place
+                row[place] = (score + MATCH_SCORE, matched + 1, start, place + 1)
                 best = best if best[:2] >= row[place][:2] else row[place]
                 continue
             score, *rest = max(diagonal, above.get(place, nothing), row.get(place - 1, nothing))

@@ -86,15 +86,16 @@ def source_targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     sources = sizes.groupBy("source", F.col("source").isNull().alias("unnamed")).agg(
         F.count("*").alias("documents"), F.sum("size").alias("source_size")
     )
-    ranked = prefix_sums(sources, ["unnamed", "source"], {"rank": one(), "all": F.col("source_size")})
-    weight, limit = F.col("weight"), F.col("source_size") * mixture.max_epochs
+    size, weight = F.col("source_size"), F.col("weight")
+    ranked = prefix_sums(sources, ["unnamed", "source"], {"rank": one(), "size_before": size})
+    limit = size * mixture.max_epochs
     weighted = ranked.rows.withColumn("weight", mixture.weight())
     limits = prefix_sums(
         weighted.where(weight > 0).withColumn("full_at", limit / weight),
         ["full_at", "rank"],
         {"limit_before": limit, "weight_before": weight},
     )
-    to_share = mixture.epochs * ranked.totals["all"] - F.col("limit_before")
+    to_share = mixture.epochs * ranked.totals["size_before"] - F.col("limit_before")
     per_weight = F.try_divide(to_share, limits.totals["weight_before"] - F.col("weight_before"))
     level = limits.rows.agg(F.zeroifnull(F.max(per_weight))).first()[0]
     target = F.least(weight * level, limit).alias("target")
@@ -108,8 +109,9 @@ def _row_key() -> Column:
 def _decide(docs: DataFrame, mixture: Mixture) -> DataFrame:
     spark = docs.sparkSession
     size = F.size(words_of(F.col("text"))).cast("long").alias("size")
+    units = docs.select("doc_id", "source", size, _row_key())
     # Numbers in order of hashes shuffle the rows, and tell repeated ones apart.
-    numbered = prefix_sums(docs.select("doc_id", "source", size, _row_key()), ["key"], {"unit": one()})
+    numbered = prefix_sums(units, ["key"], {"unit": one()})
     targets = source_targets(numbered.rows, mixture)
     sources, largest = targets.agg(F.count("*"), F.zeroifnull(F.max("documents"))).first()
 
@@ -118,7 +120,7 @@ def _decide(docs: DataFrame, mixture: Mixture) -> DataFrame:
     waiting = attach(numbered.rows, broadcast_if_small(targets, sources), ["source"]).withColumns(
         {"copies": F.floor(rate), "chance": rate - F.floor(rate), "cell": cell}
     )
-    tasks = max(math.ceil(numbered.totals["unit"] / rows_per_task(spark)), shuffle_partitions(spark))
+    tasks = max(numbered.totals["unit"] // rows_per_task(spark), shuffle_partitions(spark))
     is_decided = F.col("chance").isin(0, 1)
     decided, cells = waiting.limit(0), math.ceil(largest / CELL_DOCUMENTS)
     while cells > 1:

@@ -74,7 +74,7 @@ def lay_out_sequences(docs: DataFrame) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, source: str) -> DataFrame:
-    """Each licence notice with its coverage and span, and a row of nulls for a document with none."""
+    """Each licence notice with its coverage and span, and nulls for a document without one."""
     return scan_licenses(read_documents(spark, source)).select("doc_id", F.inline_outer("notices"))
 
 

@@ -67,7 +67,7 @@ class Ragged:
         return Ragged.of_lengths(np.insert(self.values, self.offsets[1:], value), self.lengths + 1)
 
     def to_binary(self) -> pa.Array:
-        buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]
+        buffers = [None, *map(pa.py_buffer, (self.offsets * self.values.itemsize, self.values))]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())
 
     def to_lists(self) -> pa.Array:

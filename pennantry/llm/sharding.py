@@ -48,7 +48,9 @@ def assign_shards(
         (text_group() if group is None else group).alias("group"),
     )
     numbered = prefix_sums(keyed, ["group", "doc_id"], {"number": one()}).rows
-    groups = numbered.groupBy("group").agg(F.min("number").alias("first"), F.sum("size").alias("size"))
+    groups = numbered.groupBy("group").agg(
+        F.min("number").alias("first"), F.sum("size").alias("size")
+    )
     placed = prefix_sums(groups.drop("group"), ["first"], {"rank": one(), "start": F.col("size")})
     first_numbers = _first_numbers(_Boundaries(placed, shards), shards)
 

@@ -101,10 +101,12 @@ def _signature_blocks(texts: DataFrame, scheme: PartEnum, bins: int, hot: np.nda
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             signed = scheme.sign(scheme.shingles(batch["text"])).signatures
-            signatures, doc_ids = signed.values, np.repeat(batch["doc_id"].to_numpy(), signed.lengths)
+            signatures = signed.values
+            doc_ids = np.repeat(batch["doc_id"].to_numpy(), signed.lengths)
             target = bins + ((signatures >> 32) * bins >> 32)
             if len(hot.value):
-                is_hot = hot.value.take(hot.value.searchsorted(signatures), mode="clip") == signatures
+                places = hot.value.searchsorted(signatures)
+                is_hot = hot.value.take(places, mode="clip") == signatures
                 target[is_hot] = scramble(doc_ids[is_hot].view(np.uint64)) % bins
             order = np.argsort(target.astype(np.min_scalar_type(2 * bins)), kind="stable")
             offsets = _run_offsets(target[order])

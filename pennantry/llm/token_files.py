@@ -62,7 +62,8 @@ def write_token_files(
         for number, first in enumerate(encoded):
             place = {"slice": TaskContext.get().partitionId(), "number": number}
             name = "{slice:06d}-{number:03d}-".format(**place) + uuid.uuid4().hex
-            sizes = _write_part(f"{parts_folder}/{name}", chain([first], encoded), dtype, part_tokens)
+            remaining = chain([first], encoded)
+            sizes = _write_part(f"{parts_folder}/{name}", remaining, dtype, part_tokens)
             yield pa.RecordBatch.from_pylist([{**place, "name": name, "dtype": dtype, **sizes}])
 
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
@@ -87,7 +88,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chain.from_iterable(batch.to_pylist() for batch in batches):
-            yield from _read_part(f"{parts_folder}/{part['name']}", part["dtype"], part["token_base"])
+            uri = f"{parts_folder}/{part['name']}"
+            yield from _read_part(uri, part["dtype"], part["token_base"])
 
     manifest = spark.read.parquet(f"{folder}/manifest")
     dealt = manifest.repartitionByRange(shuffle_partitions(spark), "token_base")

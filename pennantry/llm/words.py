@@ -36,7 +36,9 @@ def is_not_space(data: np.ndarray) -> np.ndarray:
     return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
 
 
-def hash_words(column: pa.Array, in_word: Callable[[np.ndarray], np.ndarray] = is_not_space) -> Words:
+def hash_words(
+    column: pa.Array, in_word: Callable[[np.ndarray], np.ndarray] = is_not_space
+) -> Words:
     """Hash the runs of bytes that ``in_word`` marks, with A to Z in lower case, to 64 bits."""
     texts = Ragged.from_arrow(pc.ascii_lower(column))
     inside = in_word(texts.values)
@@ -63,7 +65,8 @@ def hash_ngrams(words: Ragged, width: int) -> Ragged:
     complete = np.ones(len(padded), bool)
     row, from_end = enumerate_rows(np.minimum(runs.lengths, width - 1))
     complete[runs.offsets[row + 1] - 1 - from_end] = False
-    return Ragged.of_lengths(scramble(runs.values[complete]), np.maximum(runs.lengths - width + 1, 0))
+    lengths = np.maximum(runs.lengths - width + 1, 0)
+    return Ragged.of_lengths(scramble(runs.values[complete]), lengths)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
