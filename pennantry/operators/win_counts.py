@@ -3,35 +3,37 @@
 import math
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennantry.keys import LEAGUE_TEAM
-from pennantry.operators.skew import attach, split_by_size
+from pennantry.operators.skew import split_by_size
+from pennantry.runtime import materialize
 
 MAX_LISTED_GAMES = 250
-FREQUENCIES = 64
+BLOCKS_AT_ONCE = 16
 TALLIES = ["games", "wins", "expected_wins"]
+BLOCK_SCHEMA = (
+    "league_id long, team_id long, block long, games long, wins long, expected_wins double, "
+    "fewest long, distribution array<double>"
+)
 
 
 def win_count_odds(trials: DataFrame, max_listed_games: int = MAX_LISTED_GAMES) -> DataFrame:
     """Per team, the chances of at least and of at most as many wins as it has.
 
     ``trials`` has a row per game with its ``chance`` and whether it was ``won``. The games of an
-    ordinary team are listed and folded one by one. A team with more than ``max_listed_games`` is
-    never listed: its odds come from sums over its games, which any number of tasks can share.
+    ordinary team are listed and folded one by one. Those of a team with more than
+    ``max_listed_games`` are folded in blocks, and the blocks convolved, a few at a time. Both ways
+    only add products of chances, so even the farthest tail keeps its relative precision.
     """
     split = split_by_size(trials, LEAGUE_TEAM, max_listed_games)
-    odds = _by_folding(split.small)
-    return odds if split.large is None else odds.unionByName(_by_transform(split.large))
-
-
-def _tallies() -> list[Column]:
-    return [
-        F.count("*").alias("games"),
-        F.count_if("won").alias("wins"),
-        F.sum("chance").alias("expected_wins"),
-    ]
+    odds = _tails(_by_folding(split.small))
+    if split.large is None:
+        return odds
+    return odds.union(_tails(_by_blocks(split.large, max_listed_games)))
 
 
 def _by_folding(trials: DataFrame) -> DataFrame:
@@ -42,56 +44,61 @@ def _by_folding(trials: DataFrame) -> DataFrame:
             lambda if_lost, if_won: if_lost * (1 - chance) + if_won * chance,
         )
 
-    def mass(first: Column, last: Column) -> Column:
-        part = F.slice("distribution", (first + 1).cast("int"), (last - first + 1).cast("int"))
-        return F.least(F.lit(1.0), F.aggregate(part, F.lit(0.0), lambda total, one: total + one))
-
-    return (
-        trials.groupBy(*LEAGUE_TEAM)
-        .agg(*_tallies(), F.sort_array(F.collect_list("chance")).alias("chances"))
-        .withColumn("distribution", F.aggregate("chances", F.array(F.lit(1.0)), play))
-        .select(*LEAGUE_TEAM, *TALLIES, *_both_tails(mass))
+    chances = F.sort_array(F.collect_list("chance"))
+    return trials.groupBy(*LEAGUE_TEAM).agg(
+        F.count("*").alias("games"),
+        F.count_if("won").alias("wins"),
+        F.sum("chance").alias("expected_wins"),
+        F.lit(0).alias("fewest"),
+        F.aggregate(chances, F.array(F.lit(1.0)), play).alias("distribution"),
     )
 
 
-def _by_transform(trials: DataFrame) -> DataFrame:
-    """Invert the characteristic function of the Poisson binomial distribution (Hong, 2013).
-
-    Win counts more than 9 deviations plus 25 from the mean, and frequencies beyond the first 64,
-    weigh less than a double can show. The work per game is therefore constant.
-    """
-    chance = F.col("chance")
-    reach = F.ceil(9 * F.sqrt(F.sum(chance * (1 - chance))) + 25)
-    teams = trials.groupBy(*LEAGUE_TEAM).agg(*_tallies(), reach.alias("reach"))
-    period = 2 * F.col("reach") + 1
-    angle = 2 * math.pi * F.col("frequency") / period
-    squared_modulus_loss = 4 * chance * (1 - chance) * F.sin(angle / 2) ** 2
-    phase = F.atan2(chance * F.sin(angle), 1 - chance + chance * F.cos(angle))
-    frequencies = F.sequence(F.lit(1), F.least("reach", F.lit(FREQUENCIES)))
-    spectrum = (
-        attach(trials, teams, LEAGUE_TEAM)
-        .withColumn("frequency", F.explode(frequencies))
-        .groupBy(*teams.columns, "frequency")
-        .agg(
-            F.exp(F.sum(F.log1p(-squared_modulus_loss)) / 2).alias("modulus"),
-            F.sum(phase).alias("phase"),
+def _by_blocks(trials: DataFrame, block_games: int) -> DataFrame:
+    most_games = trials.groupBy(*LEAGUE_TEAM).count().agg(F.max("count")).first()[0]
+    count = math.ceil(most_games / block_games)
+    # Row numbers depend on how tasks ran, so they are stored before a shuffle goes by them.
+    blocks = materialize(
+        trials.select(
+            *LEAGUE_TEAM,
+            F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(count)).alias("block"),
+            F.lit(1).alias("games"),
+            F.col("won").cast("long").alias("wins"),
+            F.col("chance").alias("expected_wins"),
+            F.lit(0).alias("fewest"),
+            F.array(1 - F.col("chance"), "chance").alias("distribution"),
         )
     )
+    while True:
+        blocks = blocks.groupBy(*LEAGUE_TEAM, "block").applyInPandas(_convolve, BLOCK_SCHEMA)
+        if count == 1:
+            return blocks
+        blocks = blocks.withColumn("block", F.floor(F.col("block") / BLOCKS_AT_ONCE))
+        count = math.ceil(count / BLOCKS_AT_ONCE)
+
+
+def _convolve(blocks: pd.DataFrame) -> pd.DataFrame:
+    """Merge blocks. Only chances that are 0 even in double precision are left off the ends."""
+    fewest, distribution = blocks["fewest"].sum(), np.ones(1)
+    for other in blocks["distribution"]:
+        distribution = np.convolve(distribution, other)
+        first, last = np.flatnonzero(distribution)[[0, -1]]
+        fewest, distribution = fewest + first, distribution[first : last + 1]
+    tallies = {name: blocks[name].sum() for name in TALLIES}
+    return blocks.head(1).assign(**tallies, fewest=fewest, distribution=[distribution])
+
+
+def _tails(teams: DataFrame) -> DataFrame:
+    """``distribution`` has the chance of each number of wins, from ``fewest`` up."""
+    actual = F.col("wins") - F.col("fewest")
+
+    def mass(counts: Callable[[Column], Column]) -> Column:
+        part = F.filter("distribution", lambda _, wins: counts(wins))
+        return F.least(F.lit(1.0), F.aggregate(part, F.lit(0.0), lambda total, one: total + one))
 
-    def mass(first: Column, last: Column) -> Column:
-        centre = F.round("expected_wins")
-        first = F.greatest(first, centre - F.col("reach"))
-        last = F.least(last, centre + F.col("reach"))
-        width = F.greatest(last - first + 1, F.lit(0))
-        wave = F.col("modulus") * F.cos(F.col("phase") - angle * (first + last) / 2)
-        total = (width + 2 * F.sum(wave * F.sin(angle * width / 2) / F.sin(angle / 2))) / period
-        return F.greatest(F.lit(0.0), F.least(F.lit(1.0), total))
-
-    return spectrum.groupBy(*teams.columns).agg(*_both_tails(mass)).drop("reach")
-
-
-def _both_tails(mass: Callable[[Column, Column], Column]) -> list[Column]:
-    return [
-        mass(F.col("wins"), F.col("games")).alias("chance_at_least"),
-        mass(F.lit(0), F.col("wins")).alias("chance_at_most"),
-    ]
+    return teams.select(
+        *LEAGUE_TEAM,
+        *TALLIES,
+        mass(lambda wins: wins >= actual).alias("chance_at_least"),
+        mass(lambda wins: wins <= actual).alias("chance_at_most"),
+    )

@@ -42,6 +42,7 @@ def test_odds_of_teams_with_too_many_games_to_list(spark):
         list(zip(chances, luck.random(5000) < chances)),
         list(zip(chances / 500, luck.random(5000) < chances / 400)),
         [(0.5, True)] * 300,
+        [(0.5, True)] * 200 + [(0.5, False)] * 51,
         [(1.0, True), (0.0, False)] * 10,
         [(0.5, True), (0.5, False), (0.1, True)],
         [(0.3, False)],
@@ -52,7 +53,7 @@ def test_odds_of_teams_with_too_many_games_to_list(spark):
     )
     odds = win_count_odds(spark.createDataFrame(trials), max_listed_games=2)
     expected = [(1, team, *exact_odds(games)) for team, games in enumerate(teams)]
-    np.testing.assert_allclose(rows(odds), expected, rtol=1e-12, atol=1e-12)
+    np.testing.assert_allclose(rows(odds), expected, rtol=1e-12)
 
 
 def test_quantiles_are_real_scores_near_their_rank(spark, tables):
