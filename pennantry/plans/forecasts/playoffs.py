@@ -5,11 +5,11 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pennantry.functions.draws import noise
+from pennantry.functions.draws import noise, uniform
 from pennantry.keys import LEAGUE, LEAGUE_OPPONENT, LEAGUE_TEAM, LEAGUE_WEEK
 from pennantry.operators.games import as_opponent, contests, games, sides, table_so_far
 from pennantry.operators.ordering import first_rows
-from pennantry.operators.skew import attach
+from pennantry.operators.skew import attach, split_by_size
 from pennantry.operators.weeks import current_weeks, scheduled_sides, with_weeks_ago
 from pennantry.runtime import materialize, materialize_as_table, rows_per_task, shuffle_partitions
 from pennantry.sources.season import Season, Source
@@ -19,6 +19,7 @@ LEAGUE_RUN = [*LEAGUE, "run"]
 # The share of score variance that is skill: assumed without data, and the limits of an estimate.
 USUAL_SKILL_SHARE = 0.3
 SKILL_SHARE_LIMITS = (0.02, 0.9)
+FEWEST_FIXTURES_PER_TASK = 100
 
 
 def playoff_odds(
@@ -27,11 +28,11 @@ def playoff_odds(
     """Each team's chances of reaching the playoffs, of the top seed and of the title.
 
     Games up to the current week stand. A team's skill is estimated from its scores against its
-    league's weekly mean; each simulation draws that skill within its uncertainty, plays the
-    remaining schedule, seeds the top four by table points, then points scored so far, and plays a
-    knockout of 1 against 4 and 2 against 3. Simulations are rows, so they spread over the
-    cluster, and the same ``seed`` gives the same chances. A chance has a standard error of at
-    most ``0.5 / sqrt(simulations)``.
+    league's weekly mean. Each simulation draws that skill within its uncertainty and a score for
+    both sides of every remaining matchup. It seeds the top four by table points, then points
+    scored, then by lot, and plays a knockout of 1 against 4 and 2 against 3. Simulations are
+    rows, so they spread over the cluster, and the same ``seed`` gives the same chances. A chance
+    has a standard error of at most ``0.5 / sqrt(simulations)``.
     """
     season = Season.open(spark, source)
     weeks = materialize_as_table(current_weeks(season))
@@ -42,7 +43,8 @@ def playoff_odds(
 
     tables = _play_out(teams, coming.where(F.col("weeks_ago") < 0), simulations, seed)
     berths = season.rules.playoff_teams
-    order = [F.desc("final_points"), F.desc("points_for"), "team_id"]
+    lot = uniform(F.lit(seed), F.lit("lot"), F.col("run"), F.col("team_id"))
+    order = [F.desc("final_points"), F.desc("points_for"), lot]
     finishes = _knock_out(first_rows(tables, LEAGUE_RUN, order, berths, "place"), berths, seed)
     counts = {
         "playoff_chance": F.count("*"),
@@ -63,7 +65,7 @@ def _with_skill(table: DataFrame, past: DataFrame) -> DataFrame:
     """Add the mean (``skill``) and deviation (``doubt``) of each team's lasting level.
 
     Both are in units of one game's noise. How much of a score is skill shows in how well the
-    different games of one team agree.
+    different games of one team agree. ``usual_score`` and ``unit`` turn those units into points.
     """
     points = F.col("points").cast("double")
     fields = past.groupBy(*LEAGUE_WEEK).agg(
@@ -77,7 +79,11 @@ def _with_skill(table: DataFrame, past: DataFrame) -> DataFrame:
             F.count("*").alias("games"), F.sum(lead).alias("leads"), F.sum(lead**2).alias("squares")
         )
     )
-    teams = materialize(table.join(records, LEAGUE_TEAM, "left").fillna(0))
+    scales = fields.groupBy(*LEAGUE).agg(
+        F.avg("mean").alias("usual_score"), F.avg("deviation").alias("unit")
+    )
+    teams = attach(table.join(records, LEAGUE_TEAM, "left"), scales, LEAGUE, "left")
+    teams = materialize(teams.fillna(0))
 
     count, leads = F.col("games"), F.col("leads")
     agreement = F.try_divide(F.sum(leads**2 - F.col("squares")), F.sum(count * (count - 1.0)))
@@ -85,7 +91,11 @@ def _with_skill(table: DataFrame, past: DataFrame) -> DataFrame:
     share = min(max(estimate, SKILL_SHARE_LIMITS[0]), SKILL_SHARE_LIMITS[1])
     evidence = count + (1 - share) / share
     return teams.withColumns(
-        {"skill": leads / evidence / math.sqrt(1 - share), "doubt": 1 / F.sqrt(evidence)}
+        {
+            "skill": leads / evidence / math.sqrt(1 - share),
+            "doubt": 1 / F.sqrt(evidence),
+            "unit": F.col("unit") * math.sqrt(1 - share),
+        }
     )
 
 
@@ -96,28 +106,44 @@ def _drawn_skill(seed: int, prefix: str = "") -> Column:
 
 
 def _play_out(teams: DataFrame, coming: DataFrame, simulations: int, seed: int) -> DataFrame:
-    """Each team's ``final_points`` in each run.
+    """Each team's ``final_points`` and ``points_for`` in each run.
 
     Both sides of a matchup derive the same draws, so a team's games are played and summed where
     the team lies. Ranges of teams keep a small league together and spread a large one, so only
-    the leaders of each run are shuffled afterwards.
+    the leaders of each run are shuffled afterwards. The matchups of a team that has too many for
+    one task are dealt out instead.
     """
-    fixtures = attach(coming, as_opponent(teams, *SKILL), LEAGUE_OPPONENT)
-    direction = F.when(F.col("team_id") < F.col("opponent_team_id"), 1).otherwise(-1)
-    fortune = direction * math.sqrt(2) * noise(F.lit(seed), F.col("run"), F.col("matchup_id"))
-    wins = F.count_if(_drawn_skill(seed) - _drawn_skill(seed, "opponent_") + fortune > 0)
-    spark = teams.sparkSession
-    tasks = max(shuffle_partitions(spark), teams.count() * simulations // rows_per_task(spark))
-    return (
-        teams.join(fixtures, LEAGUE_TEAM, "left")
-        .repartitionByRange(tasks, *LEAGUE_TEAM)
-        .withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(simulations))))
-        .groupBy(*LEAGUE_TEAM, "run")
-        .agg(
-            (F.max("table_points") + 2 * wins).alias("final_points"),
-            *(F.max(name).alias(name) for name in ("points_for", *SKILL)),
+
+    def score(prefix: str = "") -> Column:
+        labels = F.lit(seed), F.col("run"), F.col("matchup_id"), F.col(f"{prefix}team_id")
+        return _drawn_skill(seed, prefix) + noise(*labels)
+
+    def play(fixtures: DataFrame) -> DataFrame:
+        # Whole hundredths add up to the same total in any order.
+        hundredths = F.rint(100 * (F.col("usual_score") + F.col("unit") * score()))
+        scored = F.zeroifnull(F.sum(F.when(F.col("matchup_id").isNotNull(), hundredths))) / 100
+        wins = F.count_if(score() > score("opponent_"))
+        return (
+            fixtures.withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(simulations))))
+            .groupBy(*LEAGUE_TEAM, "run")
+            .agg(
+                (F.max("table_points") + 2 * wins).alias("final_points"),
+                (F.max(F.col("points_for").cast("double")) + scored).alias("points_for"),
+                *(F.max(name).alias(name) for name in SKILL),
+            )
         )
-    )
+
+    spark = teams.sparkSession
+    opponents = attach(coming, as_opponent(teams, *SKILL), LEAGUE_OPPONENT)
+    fixtures_per_task = max(rows_per_task(spark) // simulations, FEWEST_FIXTURES_PER_TASK)
+    # A row without a matchup gives every team its runs, also one that has nothing left to play.
+    fixtures = opponents.unionByName(teams.select(LEAGUE_TEAM), allowMissingColumns=True)
+    split = split_by_size(attach(fixtures, teams, LEAGUE_TEAM), LEAGUE_TEAM, fixtures_per_task)
+    tasks = max(shuffle_partitions(spark), split.rows.count() // fixtures_per_task)
+    tables = play(split.small.repartitionByRange(tasks, *LEAGUE_TEAM))
+    if split.large is None:
+        return tables
+    return tables.union(play(split.large.repartition(split.large_tasks, "matchup_id")))
 
 
 def _knock_out(seeds: DataFrame, berths: int, seed: int) -> DataFrame:

@@ -254,3 +254,31 @@ def test_playoff_odds_favour_the_stronger_team_and_repeat(spark, tables):
     assert strong[:5] == (1, 1, 10, 8, 1.0) and strong[-1] > 0.9 > weak[-1]
     with as_if_huge(spark, rows_per_task=100):
         assert rows(forecasts.playoff_odds(spark, source)) == [strong, weak]
+
+
+@pytest.mark.parametrize("ids", [(1, 2, 3, 4, 5, 6), (6, 5, 4, 3, 2, 1)])
+def test_identical_teams_have_equal_playoff_odds_whatever_their_ids(spark, tables, ids):
+    season = played(*((1, 1, ids[home], 50, ids[home + 1], 50) for home in (0, 2, 4)))
+    season["team_facts"] += [team_fact(1, ids[0], day, 1) for day in range(7)]
+    season["matchup"] += [(10 + home, 1, 2, ids[home], ids[home + 3]) for home in range(3)]
+    odds = forecasts.playoff_odds(spark, tables(**season), simulations=5000).toPandas()
+    np.testing.assert_allclose(odds.playoff_chance, 2 / 3, atol=0.025)
+
+
+def test_points_still_to_be_scored_can_break_a_tie(spark, tables):
+    season = played((1, 1, 1, 100.5, 2, 50), (1, 1, 3, 100, 4, 50))
+    season["team_facts"] += [team_fact(1, 1, day, 1) for day in range(7)]
+    season["matchup"] += [(3, 1, 2, 1, 4), (4, 1, 2, 3, 2)]
+    odds = forecasts.playoff_odds(spark, tables(**season), simulations=5000)
+    chances = dict(rows(odds, "team_id", "top_seed_chance"))
+    assert abs(chances[1] - chances[3]) < 0.06
+
+
+def test_a_team_with_too_many_matchups_for_a_task_gets_the_same_odds(spark, tables):
+    season = played((1, 1, 1, 60, 2, 50))
+    season["team_facts"] += [team_fact(1, 1, day, 1) for day in range(7)]
+    season["matchup"] += [(number, 1, 2, 1, 2 + number % 5) for number in range(2, 400)]
+    source = tables(**season)
+    expected = rows(forecasts.playoff_odds(spark, source, simulations=20))
+    with as_if_huge(spark, rows_per_task=100):
+        assert rows(forecasts.playoff_odds(spark, source, simulations=20)) == expected
