@@ -179,15 +179,17 @@ def trade_balances(spark: SparkSession, source: Source) -> DataFrame:
     """Who got the better of the trades between every two teams, from the side of each.
 
     A traded player counts with the points they scored for the new team from the day of the trade
-    on. ``balance`` is what a team's new players scored minus what those it gave away did.
+    until their next move, and once for each time they are traded. ``balance`` is what a team's
+    new players scored minus what those it gave away did.
     """
     season = Season.open(spark, source)
+    next_move = F.lead("first_day").over(Window.partitionBy(*LEAGUE_PLAYER).orderBy("first_day"))
     arrivals = measured(
         player_moves(spark, season)
+        .withColumn("next_move", next_move)
         .where("is_trade")
         .withColumnsRenamed({"to_team_id": "team_id", "from_team_id": "partner_team_id"})
-        .groupBy(*HOLDING, "partner_team_id")
-        .agg(F.min("first_day").alias("first_day"))
+        .select(*HOLDING, "partner_team_id", "first_day", "next_move")
     )
     traded_days = (
         scoring_rows(season)
@@ -199,6 +201,7 @@ def trade_balances(spark: SparkSession, source: Source) -> DataFrame:
         with_week(traded_days, season.schedule)
         .join(arrivals, HOLDING)
         .where(F.col(DAY) >= F.col("first_day"))
+        .where(F.col("next_move").isNull() | (F.col(DAY) < F.col("next_move")))
     )
     ends = [
         F.struct(
