@@ -65,14 +65,26 @@ def _with_joins(results: DataFrame) -> DataFrame:
 
     weights = given = teams.select(*LEAGUE_TEAM, F.lit(1.0).alias("weight"))
     for _ in range(0, STEPS, STEPS_PER_WRITE):
+        before = weights
         for _ in range(STEPS_PER_WRITE):
             received = links.join(as_opponent(weights, "weight"), LEAGUE_OPPONENT).select(
                 *LEAGUE_TEAM, F.col("share") * F.col("opponent_weight")
             )
             weights = given.union(received).groupBy(*LEAGUE_TEAM).agg(*sums("weight"))
         weights = materialize_as_table(weights)
+        if _has_settled(before, weights):
+            break
 
     totals = weights.groupBy(*LEAGUE).agg(F.sum("weight").alias("league_weight"))
     return attach(teams.join(weights, LEAGUE_TEAM), totals, LEAGUE).select(
         *teams.columns, (F.col("weight") / F.col("league_weight")).alias("prestige")
     )
+
+
+def _has_settled(before: DataFrame, after: DataFrame) -> bool:
+    """Weights only grow, each step by less than the last, which bounds what is still to come."""
+    shrinkage = DAMPING**STEPS_PER_WRITE
+    both = before.withColumnRenamed("weight", "before").unionByName(after, allowMissingColumns=True)
+    to_come = (1 - F.sum("before") / F.sum("weight")) * shrinkage / (1 - shrinkage)
+    leagues = both.groupBy(*LEAGUE).agg(to_come.alias("to_come"))
+    return leagues.where(F.col("to_come") > TOLERANCE / 2).isEmpty()
