@@ -1,6 +1,6 @@
 """Bringing sign-ups and changes into the subscriber table."""
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,20 +12,18 @@ from pennantry.sources.schemas import SCHEMAS
 from pennantry.sources.season import Season, Source
 from pennantry.sources.subscriber_table import SubscriberTable
 
-DEFAULT_RUN_TIME = datetime(2025, 6, 13, tzinfo=timezone.utc)
-
 
 def email_list_insert(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    run_time: datetime | None = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Store the subscribers with every request inserted once, as typed, with the defaults.
 
     Requests without an address, with one over 255 characters or with a flag beyond one digit go
-    to ``rejected_requests`` with a reason. New rows are stamped with ``run_time``, which is
-    fixed so that a rerun gives the same table; None takes the clock. Returns the stored table.
+    to ``rejected_requests`` with a reason. New rows are stamped with ``run_time``, by default
+    the clock; fix it for a rerun that must give the same table. Returns the stored table.
     """
     season = Season.open(spark, source)
     requests = season.table("email_request").distinct()

@@ -21,6 +21,23 @@ def test_recipients(spark, tables):
     assert rows(subscribers.recipients(spark, tables())) == [("normal", "", 0), ("test", "", 0)]
 
 
+def test_batches_hold_each_well_formed_address_once(spark, tables):
+    typed = [" B@x.org", "b@x.org", "a@x.org", "c@x.org", "a@y.org", "a;b@x.org", "@x.org", "a"]
+    listed = [(email, 1, 0, None, None) for email in typed] + [("d@x.org", None, 0, None, None)]
+    assert rows(subscribers.recipient_batches(spark, tables(email_list=listed), batch_size=2)) == [
+        ("x.org", 1, 2, "a@x.org;b@x.org"),
+        ("x.org", 2, 1, "c@x.org"),
+        ("y.org", 1, 1, "a@y.org"),
+    ]
+
+
+def test_a_sign_up_is_stamped_with_the_clock_by_default(spark, tables):
+    started = datetime.now(timezone.utc)
+    source = tables(email_request=[(1, "new@example.com", None, None, at())])
+    [(added_at,)] = rows(subscribers.email_list_insert(spark, source), "added_at")
+    assert started <= added_at <= datetime.now(timezone.utc)
+
+
 def test_insert_fills_defaults_and_keeps_rejects_apart(spark, tables, output):
     requests = [
         (1, " New@example.com", None, None, at()),
