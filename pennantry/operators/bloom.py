@@ -30,7 +30,8 @@ class BloomFilter:
 
     def _probe(self, rows: DataFrame, how: str) -> DataFrame:
         all_set = F.col("_bloom_bits").bitwiseAND(self._bits) == self._bits
-        return rows.join(F.broadcast(self._words), [self._word == F.col("_bloom_word"), all_set], how)
+        own_word = self._word == F.col("_bloom_word")
+        return rows.join(F.broadcast(self._words), own_word & all_set, how)
 
 
 def _bits(digest: Column) -> Column:

@@ -4,12 +4,13 @@ A "day" here is a position among the team's daily rows, not a weekday: a missing
 later ones up, and a repeated row takes a position of its own.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennantry.functions.facts import is_daily
 from pennantry.functions.points import sum_points
 from pennantry.keys import DAY, LEAGUE_WEEK, TEAM_WEEK
+from pennantry.operators.ordering import nulls_last, with_positions
 from pennantry.operators.skew import repeat_rows
 from pennantry.operators.weeks import aggregate_by_week
 from pennantry.sources.season import Season
@@ -22,15 +23,14 @@ PLAYER_SUMS = ["total", "offense", "pitching"]
 def daily_runs(season: Season) -> DataFrame:
     """Daily scores of known teams. Equal rows form one run of ``first_day`` to ``last_day``."""
     facts = season.team_facts.where(is_daily()).withColumn("copies", F.lit(1))
-    in_order = Window.partitionBy(*TEAM_WEEK).orderBy(
-        F.asc_nulls_last(DAY), F.asc_nulls_last("points")
-    )
-    return (
-        aggregate_by_week(facts, season.schedule, [*TEAM_WEEK, DAY, "points"], copies=F.sum)
-        .join(season.teams, "team_id")
-        .withColumn("last_day", F.sum("copies").over(in_order))
-        .withColumn("first_day", F.col("last_day") - F.col("copies") + 1)
-    )
+    runs = aggregate_by_week(facts, season.schedule, [*TEAM_WEEK, DAY, "points"], copies=F.sum)
+    order = [*nulls_last(DAY), *nulls_last("points")]
+    placed = with_positions(runs, TEAM_WEEK, order, {"days": F.col("copies")})
+    return placed.select(
+        *runs.columns,
+        (F.col("days_before") + 1).alias("first_day"),
+        (F.col("days_before") + F.col("copies")).alias("last_day"),
+    ).join(season.teams, "team_id")
 
 
 def day_rows(runs: DataFrame) -> DataFrame:
@@ -44,24 +44,26 @@ def day_rows(runs: DataFrame) -> DataFrame:
     )
 
 
-def day_columns(runs: DataFrame, width: int = REPORT_DAYS) -> DataFrame:
-    """One row per team: ``width`` day columns, ``num_days``, and ``later_points`` for the rest."""
+def day_columns(runs: DataFrame) -> DataFrame:
+    """One row per team: fourteen day columns, ``num_days``, and ``later_points`` for the rest."""
     days = [
         F.expr(f"MAX(IF({day} BETWEEN first_day AND last_day, points, NULL)) AS day_{day}")
-        for day in range(1, width + 1)
+        for day in range(1, REPORT_DAYS + 1)
     ]
-    return runs.groupBy(*TEAM_WEEK, "team_name").agg(*days, *_length_and_rest(width))
-
+    last = F.col("last_day")
+    later = F.when(last > REPORT_DAYS, F.col("points") * F.least("copies", last - REPORT_DAYS))
+    return runs.groupBy(*TEAM_WEEK, "team_name").agg(
+        *days, F.max(last).alias("num_days"), sum_points(later).alias("later_points")
+    )
 
-def day_lists(runs: DataFrame, max_days: int) -> DataFrame:
-    """One row per team with the points of its first ``max_days`` as the array ``days``.
 
-    ``num_days`` and ``later_points`` cover the whole week, as in ``day_columns``.
-    """
-    length = F.least("last_day", F.lit(max_days)) - F.col("first_day") + 1
-    run = F.struct("first_day", F.array_repeat("points", length.cast("int")).alias("days"))
-    days = F.flatten(F.sort_array(F.collect_list(F.when(length > 0, run)))["days"])
-    return runs.groupBy(*TEAM_WEEK).agg(days.alias("days"), *_length_and_rest(REPORT_DAYS))
+def day_lists(runs: DataFrame) -> DataFrame:
+    """One row per team with ``num_days``, and the points of all of them as the array ``days``."""
+    run = F.struct("first_day", F.array_repeat("points", F.col("copies").cast("int")).alias("days"))
+    days = F.flatten(F.sort_array(F.collect_list(run))["days"])
+    return runs.groupBy(*TEAM_WEEK, "team_name").agg(
+        days.alias("days"), F.max("last_day").alias("num_days")
+    )
 
 
 def box_scores(days: DataFrame, digests: DataFrame) -> DataFrame:
@@ -81,9 +83,3 @@ def team_reports(days: DataFrame, digests: DataFrame) -> DataFrame:
         "top_pitchers",
         "worst",
     )
-
-
-def _length_and_rest(width: int) -> list[Column]:
-    last = F.col("last_day")
-    later = F.when(last > width, F.col("points") * F.least("copies", last - width))
-    return [F.max(last).alias("num_days"), sum_points(later).alias("later_points")]

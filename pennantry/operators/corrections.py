@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from pennantry.functions.facts import DAILY, is_daily
 from pennantry.functions.points import total_points
 from pennantry.keys import DAY, PLAYER_DAY
+from pennantry.operators.bloom import BloomFilter
+from pennantry.operators.sizes import reads_little
 from pennantry.operators.skew import look_up
 from pennantry.sources.schemas import PLAYER_FACTS, SCHEMAS
 from pennantry.sources.season import Season
@@ -72,7 +74,16 @@ def added_facts(season: Season, winners: DataFrame) -> DataFrame:
 
 
 def corrected(season: Season, winners: DataFrame) -> Season:
-    """The season as it is once ``winners`` have replaced or removed the facts they name."""
-    kept = look_up(season.player_facts, winners.select(FACT_KEY), FACT_KEY, "left_anti")
+    """The season as it is once ``winners`` have replaced or removed the facts they name.
+
+    Of many facts, only those of the corrected matchups go through the join.
+    """
+    facts, named = season.player_facts, winners.select(FACT_KEY)
+    if reads_little(facts):
+        kept = facts.join(named, FACT_KEY, "left_anti")
+    else:
+        matchups = BloomFilter(named, "matchup_id")
+        kept = look_up(matchups.possible(facts), named, FACT_KEY, "left_anti")
+        kept = kept.unionByName(matchups.impossible(facts))
     added = added_facts(season, winners)
     return season.with_tables(**{PLAYER_FACTS: kept.select(added.columns).union(added)})

@@ -7,7 +7,7 @@ from pennantry.functions.facts import is_weekly, last_loaded
 from pennantry.functions.points import sum_points, total_points
 from pennantry.functions.results import SIDES, count_record, game_value, plays_as
 from pennantry.keys import LEAGUE_TEAM, LEAGUE_WEEK, MATCHUP_TEAM
-from pennantry.operators.weeks import scheduled_sides, with_weeks_ago
+from pennantry.operators.weeks import scheduled_sides, with_matchup, with_weeks_ago
 from pennantry.sources.season import Season
 
 
@@ -33,8 +33,7 @@ def games(season: Season) -> DataFrame:
         F.max(F.when(plays_as(side), F.col("points"))).alias(f"{side}_points") for side in SIDES
     ]
     return (
-        latest_scores(season)
-        .join(schedule, "matchup_id")
+        with_matchup(latest_scores(season), season.team_facts, schedule)
         .groupBy(*schedule.columns)
         .agg(*scores)
         .dropna(subset=["home_points", "away_points"])

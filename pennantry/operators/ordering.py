@@ -16,12 +16,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pennantry.functions.markup import join_in_order
 from pennantry.operators.sizes import broadcast_if_small, reads_little
 from pennantry.operators.skew import Split, attach, split_by_size
-from pennantry.runtime import materialize, max_text_bytes
+from pennantry.runtime import materialize
 
 Order = Sequence[Column | str]
 
+# The longest string that Spark can hold.
+MAX_VALUE_BYTES = 2**31 - 16
+
 
 class _Slices(NamedTuple):
     """Rows with a ``_slice`` number, which is 0 for all of a group that fits a task."""
@@ -100,25 +104,68 @@ def first_rows(
     )
 
 
+def join_texts(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    texts: Mapping[str, Column],
+    separator: str = "",
+    counts: Mapping[str, Column] | None = None,
+    advice: str = "",
+) -> DataFrame:
+    """A row per group, with all non-null values of each of ``texts`` joined in order.
+
+    ``counts`` adds the number of rows that meet each condition. The slices of a large group are
+    sorted and joined in parallel, so its last task only puts a few strings together. A text that
+    Spark could not hold is an error, with the ``advice``.
+    """
+    counts = counts or {}
+    slices = _slice(rows, keys, order)
+
+    def per_slice(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys, "_slice").agg(
+            *(
+                F.when(F.count(text) > 0, join_in_order(slices.order, text, separator)).alias(name)
+                for name, text in texts.items()
+            ),
+            *(F.count_if(condition).alias(name) for name, condition in counts.items()),
+        )
+
+    joined = per_slice(slices.split.small).drop("_slice").fillna("", list(texts))
+    if (large := slices.split.large) is None:
+        return joined
+    size = sum(F.zeroifnull(F.octet_length(text) + len(separator)) for text in texts.values())
+    sizes = large.groupBy(*keys).agg((F.sum(size) - len(separator)).alias("bytes"))
+    if too_long := sizes.where(F.col("bytes") > MAX_VALUE_BYTES).first():
+        raise ValueError(f"Spark can't hold the text of {too_long.asDict()} in one value. {advice}")
+    return joined.union(
+        per_slice(large)
+        .groupBy(*keys)
+        .agg(
+            *(join_in_order(["_slice"], F.col(name), separator).alias(name) for name in texts),
+            *(F.sum(name).alias(name) for name in counts),
+        )
+    )
+
+
 def with_pieces(
     rows: DataFrame,
     keys: Sequence[str],
     order: Order,
     size: Column,
-    piece_bytes: int | None = None,
+    piece_bytes: int,
     weights: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Cut each group, in order, into pieces of text that are safe to join into one value.
+    """Cut each group, in order, into pieces of about ``piece_bytes``.
 
     Adds ``piece_no``, from 1 without gaps, and ``piece_count``, beside the positions for any
     ``weights``. A row of ``size`` bytes belongs to the piece in which it ends. ``order`` must
     not have ties.
     """
-    limit = piece_bytes or max_text_bytes(rows.sparkSession)
-    weights = {**(weights or {}), "bytes": F.least(F.zeroifnull(size), F.lit(limit))}
+    weights = {**(weights or {}), "bytes": F.least(F.zeroifnull(size), F.lit(piece_bytes))}
 
     def piece_at(offset: Column) -> Column:
-        return F.greatest(F.ceil(offset / limit), F.lit(1))
+        return F.greatest(F.ceil(offset / piece_bytes), F.lit(1))
 
     return with_positions(rows, keys, order, weights).withColumns(
         {

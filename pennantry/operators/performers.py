@@ -65,6 +65,11 @@ def digests(totals: DataFrame, rules: Rules) -> DataFrame:
 
     Select the columns you need; Spark doesn't compute the others.
     """
+    return digest_ranked(with_ranks(totals), rules)
+
+
+def digest_ranked(ranked: DataFrame, rules: Rules) -> DataFrame:
+    """The ``digests`` of totals that have been through ``with_ranks``."""
     hitting, pitching = F.col("position") == HITTER, F.col("position") == PITCHER
     is_top = F.col("best_rank") <= rules.top_performers
     is_first = F.col("best_rank") == 1
@@ -74,21 +79,17 @@ def digests(totals: DataFrame, rules: Rules) -> DataFrame:
     def line(is_listed: Column, rank: str) -> Column:
         return F.nullif(join_in_order([rank], F.when(is_listed, entry), "<br>"), F.lit(""))
 
-    return (
-        with_ranks(totals)
-        .groupBy(*TEAM_WEEK)
-        .agg(
-            total_points(points).alias("total"),
-            total_points(F.when(hitting, points)).alias("offense"),
-            total_points(F.when(pitching, points)).alias("pitching"),
-            (F.bool_or(hitting) & F.bool_or(pitching)).alias("has_both_positions"),
-            line(hitting & is_top, "best_rank").alias("top_hitters"),
-            line(pitching & is_top, "best_rank").alias("top_pitchers"),
-            line(F.col("worst_rank") <= rules.worst_performers, "worst_rank").alias("worst"),
-            F.max(F.when(hitting & is_first, player)).alias("top_hitter_id"),
-            F.max(F.when(pitching & is_first, player)).alias("top_pitcher_id"),
-            F.max(F.when(F.col("worst_rank") == 1, player)).alias("worst_player_id"),
-        )
+    return ranked.groupBy(*TEAM_WEEK).agg(
+        total_points(points).alias("total"),
+        total_points(F.when(hitting, points)).alias("offense"),
+        total_points(F.when(pitching, points)).alias("pitching"),
+        (F.bool_or(hitting) & F.bool_or(pitching)).alias("has_both_positions"),
+        line(hitting & is_top, "best_rank").alias("top_hitters"),
+        line(pitching & is_top, "best_rank").alias("top_pitchers"),
+        line(F.col("worst_rank") <= rules.worst_performers, "worst_rank").alias("worst"),
+        F.max(F.when(hitting & is_first, player)).alias("top_hitter_id"),
+        F.max(F.when(pitching & is_first, player)).alias("top_pitcher_id"),
+        F.max(F.when(F.col("worst_rank") == 1, player)).alias("worst_player_id"),
     )
 
 

@@ -1,7 +1,7 @@
 """The weekly recap as HTML.
 
 Every chart row and every matchup is rendered on its own, wherever its data lies. Only the last
-step brings these fragments together, into pages or sections of bounded size.
+step brings these fragments together, into bodies, pages or sections.
 """
 
 from collections.abc import Callable
@@ -23,7 +23,7 @@ from pennantry.functions.points import points_text
 from pennantry.functions.results import SIDES
 from pennantry.keys import LEAGUE, LEAGUE_WEEK
 from pennantry.operators import box_scores, luck, performers
-from pennantry.operators.ordering import with_pieces
+from pennantry.operators.ordering import join_texts, with_pieces, with_positions
 from pennantry.operators.skew import attach
 from pennantry.operators.weeks import current_weeks, during, pairings
 from pennantry.runtime import materialize_as_table
@@ -37,15 +37,13 @@ LIST_LABELS = {
     "top_pitchers": "Top Pitchers:",
     "worst": "Bum of the Week:",
 }
-LATER_LABEL = "Later Days"
-
-# Repeated rows count as days. Where a flood of them makes a week longer than this, the league's
-# box scores show the usual fourteen days and one more column for the sum of the rest.
-MAX_BOX_SCORE_DAYS = 20_000
 
 # The parts of a recap, and the columns that put its fragments in order.
 OPENING, CHART_ROW, MATCHUP = range(3)
 READING_ORDER = ["part", "rank", "item_id"]
+# The chart follows the heading, the greeting and the introduction.
+CHART_SECTION = 4
+TOO_LONG = "Use recap_pages for a league of this size."
 
 
 class Wording(NamedTuple):
@@ -66,14 +64,30 @@ def render(season: Season, wording: Wording = Wording()) -> DataFrame:
     return openings.union(_chart_rows(season, weeks)).union(_matchups(during(season, weeks)))
 
 
-def pages(fragments: DataFrame, page_bytes: int | None = None) -> DataFrame:
-    """Self-contained pages of about ``page_bytes``; by default, as much as one value may hold.
+def bodies(fragments: DataFrame) -> DataFrame:
+    """Each league's whole ``body``, with its ``matchup_count``."""
+    part = F.col("part")
+    parts = {"opening": OPENING, "chart_rows": CHART_ROW, "matchups": MATCHUP}
+    joined = join_texts(
+        _as_html(fragments),
+        LEAGUE_WEEK,
+        READING_ORDER,
+        {name: F.when(part == number, F.col("html")) for name, number in parts.items()},
+        counts={"matchup_count": part == MATCHUP},
+        advice=TOO_LONG,
+    )
+    body = _page(F.col("opening"), _chart(F.col("chart_rows")), F.col("matchups"))
+    return joined.select(*LEAGUE_WEEK, "matchup_count", body.alias("body"))
+
+
+def pages(fragments: DataFrame, page_bytes: int) -> DataFrame:
+    """Self-contained pages of about ``page_bytes``.
 
     A chart row or a matchup is never cut. A chart that goes on gets its header again.
     """
     part, html = F.col("part"), F.col("html")
     placed = with_pieces(
-        fragments.withColumn("html", _all_html()).drop("sections"),
+        _as_html(fragments),
         LEAGUE_WEEK,
         READING_ORDER,
         F.octet_length(html),
@@ -86,55 +100,43 @@ def pages(fragments: DataFrame, page_bytes: int | None = None) -> DataFrame:
 
     chart_rows = F.count_if(part == CHART_ROW)
     shows_chart = (chart_rows > 0) | F.bool_or((part == OPENING) & (F.col("teams_total") == 0))
-    chart = F.when(shows_chart, text(_chart_start(), joined(CHART_ROW), TABLE_END))
+    chart = F.when(shows_chart, _chart(joined(CHART_ROW)))
     page = [F.col("piece_no").alias("page_no"), F.col("piece_count").alias("page_count")]
     return placed.groupBy(*LEAGUE_WEEK, *page).agg(
         chart_rows.alias("chart_rows"),
         F.count_if(part == MATCHUP).alias("matchup_count"),
-        element("html", element("body", joined(OPENING), chart, joined(MATCHUP))).alias("body"),
+        _page(joined(OPENING), chart, joined(MATCHUP)).alias("body"),
     )
 
 
 def sections(fragments: DataFrame) -> DataFrame:
-    """Numbered sections: the opening, the chart, then each matchup's.
-
-    A chart too long for one value takes several sections in a row.
-    """
-    is_chart_row, is_matchup = F.col("part") == CHART_ROW, F.col("part") == MATCHUP
-    chart_html = F.when(is_chart_row, _all_html())
-    own_sections = F.when(~is_chart_row, F.col("sections")).otherwise(F.array())
-    placed = with_pieces(
-        fragments,
+    """Numbered sections: the opening, the whole chart, then each matchup's."""
+    part = F.col("part")
+    charts = join_texts(
+        _as_html(fragments.where(part != MATCHUP)),
         LEAGUE_WEEK,
         READING_ORDER,
-        F.octet_length(chart_html),
-        weights={"sections": F.size(own_sections)},
+        {"chart_rows": F.when(part == CHART_ROW, F.col("html"))},
+        advice=TOO_LONG,
+    ).withColumn("sections", F.array(_section("luck_chart", _chart(F.col("chart_rows")))))
+    matchups = with_positions(
+        fragments.where(part == MATCHUP), LEAGUE_WEEK, ["item_id"], {"sections": F.size("sections")}
     )
 
-    # A block is a matchup, or a piece of the chart; the first piece brings the opening along.
-    piece_no, piece_count = F.col("piece_no"), F.col("piece_count")
-    matchup_id = F.when(is_matchup, F.col("item_id")).alias("matchup_id")
-    blocks = placed.groupBy(*LEAGUE_WEEK, matchup_id, piece_no, piece_count).agg(
-        F.flatten(F.collect_list(own_sections)).alias("sections"),
-        join_in_order(READING_ORDER, chart_html).alias("chart"),
-        F.min("sections_before").alias("sections_before"),
-    )
-    chart = text(
-        F.when(piece_no == 1, _chart_start()),
-        F.col("chart"),
-        F.when(piece_no == piece_count, TABLE_END),
-    )
-    has_chart = F.col("matchup_id").isNull()
-    with_chart = F.array_append("sections", _section("luck_chart", chart))
-    listed = F.when(has_chart, with_chart).otherwise(F.col("sections"))
-    charts_before = F.when(has_chart, piece_no - 1).otherwise(piece_count)
-    return blocks.select("*", F.posexplode(listed).alias("offset", "section")).select(
-        *LEAGUE_WEEK,
-        (F.col("sections_before") + charts_before + F.col("offset") + 1).alias("section_no"),
-        "section.kind",
-        "matchup_id",
-        "section.team_id",
-        "section.html",
+    def numbered(rows: DataFrame, first: Column | int, matchup_id: Column | None) -> DataFrame:
+        return rows.select("*", F.posexplode("sections").alias("offset", "section")).select(
+            *LEAGUE_WEEK,
+            (F.col("offset").cast("long") + first).alias("section_no"),
+            "section.kind",
+            F.lit(matchup_id).cast("long").alias("matchup_id"),
+            "section.team_id",
+            "section.html",
+        )
+
+    return (
+        numbered(fragments.where(part == OPENING), 1, None)
+        .union(numbered(charts, CHART_SECTION, None))
+        .union(numbered(matchups, CHART_SECTION + 1 + F.col("sections_before"), F.col("item_id")))
     )
 
 
@@ -158,13 +160,10 @@ def _chart_rows(season: Season, weeks: DataFrame) -> DataFrame:
 
 
 def _matchups(season: Season) -> DataFrame:
-    runs = box_scores.daily_runs(season)
-    days = materialize_as_table(box_scores.day_lists(runs, MAX_BOX_SCORE_DAYS))
+    days = materialize_as_table(box_scores.day_lists(box_scores.daily_runs(season)))
     digests = performers.digests(performers.named_totals(season), season.rules)
     reports = box_scores.team_reports(days, digests)
-    is_flooded = F.max("num_days") > MAX_BOX_SCORE_DAYS
-    width = F.when(is_flooded, box_scores.REPORT_DAYS).otherwise(F.max("num_days")).cast("int")
-    widths = days.groupBy(*LEAGUE).agg(width.alias("width"), is_flooded.alias("is_flooded"))
+    widths = days.groupBy(*LEAGUE).agg(F.max("num_days").cast("int").alias("width"))
 
     rows = attach(pairings(season), widths, LEAGUE, "left").fillna({"width": 0})
     for side in SIDES:
@@ -178,8 +177,7 @@ def _matchup_sections() -> Column:
     """The title, the box score, and each side's name with its lists that aren't empty."""
     names = [escape(f"{side}_team_name") for side in SIDES]
     day_labels = _per_day(lambda day: text("Day ", day + 1))
-    later_label = F.when(F.col("is_flooded"), LATER_LABEL)
-    header = table_row(["Team Name", day_labels, later_label, *SUM_LABELS], "th")
+    header = table_row(["Team Name", day_labels, *SUM_LABELS], "th")
     box_rows = [_box_row(name, F.col(side)["box"]) for side, name in zip(SIDES, names)]
     parts = [
         _section("title", element("h2", names[0], " vs ", names[1])),
@@ -197,9 +195,8 @@ def _matchup_sections() -> Column:
 
 def _box_row(name: Column, box: Column) -> Column:
     days = _per_day(lambda day: points_text(F.get(box["days"], day)))
-    later = F.when(F.col("is_flooded"), points_text(box["later_points"]))
     player_sums = [points_text(box[field]) for field in box_scores.PLAYER_SUMS]
-    return F.when(box.isNotNull(), table_row([name, days, later, *player_sums]))
+    return F.when(box.isNotNull(), table_row([name, days, *player_sums]))
 
 
 def _per_day(cell: Callable[[Column], Column]) -> Column:
@@ -219,9 +216,13 @@ def _fragments(
     return rows.select(*LEAGUE_WEEK, *place, content.alias("sections"))
 
 
-def _all_html() -> Column:
-    return F.array_join("sections.html", "")
+def _as_html(fragments: DataFrame) -> DataFrame:
+    return fragments.withColumn("html", F.array_join("sections.html", "")).drop("sections")
+
+
+def _chart(rows: Column) -> Column:
+    return text(TABLE_START, table_row(CHART_LABELS, "th"), rows, TABLE_END)
 
 
-def _chart_start() -> Column:
-    return text(TABLE_START, table_row(CHART_LABELS, "th"))
+def _page(*parts: Column) -> Column:
+    return element("html", element("body", *parts))

@@ -39,18 +39,24 @@ def attach(
 
 
 def look_up(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Join stored facts, repeats and all, with a table that has at most one row per ``keys``.
 
     If that takes a shuffle, the facts of hot keys stay where they are and get their few partners
     by broadcast. Adaptive execution would miss them if they are copies: it goes by bytes, and
-    copies compress to almost nothing.
+    copies compress to almost nothing. For facts that have been summed, give the ``stored`` ones
+    too, in which hot keys are cheaper to find.
     """
     keys = list(keys)
     if reads_little(facts) or will_broadcast(table):
         return facts.join(table, keys, how)
-    split = _split(facts, keys, rows_per_task(facts.sparkSession))
+    sized = facts if stored is None else stored
+    split = _split(facts, keys, rows_per_task(facts.sparkSession), sized)
     joined = split.small.join(table, keys, how)
     if split.large is None:
         return joined
@@ -65,7 +71,8 @@ def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int | None = None
     Sizes are estimated from a sample. A group near the limit may land on either side, which
     changes how it is processed but not the result.
     """
-    return _split(materialize(rows), keys, limit or rows_per_task(rows.sparkSession))
+    rows = materialize(rows)
+    return _split(rows, keys, limit or rows_per_task(rows.sparkSession), rows)
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -91,9 +98,9 @@ def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:
     )
 
 
-def _split(rows: DataFrame, keys: Sequence[str], limit: int) -> Split:
+def _split(rows: DataFrame, keys: Sequence[str], limit: int, sized: DataFrame) -> Split:
     sampled_limit = min(limit, SAMPLED_ROWS_PER_TASK)
-    sizes = rows.select(*keys).sample(sampled_limit / limit, seed=0).groupBy(*keys).count()
+    sizes = sized.select(*keys).sample(sampled_limit / limit, seed=0).groupBy(*keys).count()
     oversized = materialize(sizes.where(F.col("count") > sampled_limit))
     if oversized.isEmpty():
         return Split(rows, rows)

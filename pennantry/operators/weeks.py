@@ -1,6 +1,8 @@
 """Which week a fact belongs to, and which weeks are ready to report on."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +10,11 @@ from pyspark.sql import functions as F
 from pennantry.functions.facts import count_days, day_set
 from pennantry.functions.results import SIDES
 from pennantry.keys import DAY, LEAGUE, LEAGUE_WEEK
+from pennantry.operators.bloom import BloomFilter
 from pennantry.operators.sizes import will_broadcast
-from pennantry.operators.skew import attach
+from pennantry.operators.skew import attach, look_up
 from pennantry.runtime import materialize_as_table
+from pennantry.sources import layout
 from pennantry.sources.season import Season
 
 
@@ -19,6 +23,11 @@ def with_week(facts: DataFrame, schedule: DataFrame) -> DataFrame:
     return facts.drop("league_id").join(schedule.select("matchup_id", *LEAGUE_WEEK), "matchup_id")
 
 
+def with_matchup(sums: DataFrame, facts: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Join what was summed from ``facts`` with its matchup, however many teams name the same."""
+    return look_up(sums, schedule, ["matchup_id"], stored=facts)
+
+
 def in_weeks(rows: DataFrame, weeks: DataFrame) -> DataFrame:
     """The rows of the given league-weeks; each league may be in a different week."""
     return attach(rows, weeks, LEAGUE_WEEK, "left_semi")
@@ -55,7 +64,10 @@ def complete_weeks(season: Season) -> DataFrame:
 
 
 def current_weeks(season: Season) -> DataFrame:
-    """Each league's latest complete week. A league without one has no row."""
+    """Each league's latest complete week, or the chosen one. A league without it has no row."""
+    if season.week is not None:
+        chosen = season.schedule.where(F.col("week_num") == season.week)
+        return chosen.select(LEAGUE_WEEK).distinct()
     return complete_weeks(season).groupBy(*LEAGUE).agg(F.max("week_num").alias("week_num"))
 
 
@@ -63,12 +75,28 @@ def during(season: Season, weeks: DataFrame) -> Season:
     """The season with only the matchups of the given league-weeks.
 
     One week of a schedule that is too large to broadcast may well be small enough. It is written
-    out then, so that the joins with the facts are planned by its real size.
+    out then, so that the joins with the facts are planned by its real size. If it is still too
+    large, a Bloom filter of its matchups drops other weeks' facts in the scan, before any shuffle.
+    Of a snapshot, only the folders that hold these matchups are read at all.
     """
     schedule = in_weeks(season.schedule, weeks)
     if not will_broadcast(season.schedule):
         schedule = materialize_as_table(schedule)
-    return season.with_tables(matchup=schedule.withColumnRenamed("week_num", "matchup_period_id"))
+
+    @cache
+    def ages() -> list[int]:
+        stored = schedule.join(season.stored("matchup"), "matchup_id", "left")
+        return stored.agg(F.collect_set(layout.age(F.col(layout.AGE)))).first()[0]
+
+    def prune(facts: DataFrame) -> DataFrame:
+        if layout.AGE in facts.columns:
+            facts = facts.where(F.col(layout.AGE).isin(ages()))
+        if will_broadcast(schedule.select("matchup_id", *LEAGUE_WEEK)):
+            return facts
+        return BloomFilter(schedule, "matchup_id").possible(facts)
+
+    matchups = schedule.withColumnRenamed("week_num", "matchup_period_id")
+    return replace(season.with_tables(matchup=matchups), prune=prune)
 
 
 def this_week(season: Season) -> Season:

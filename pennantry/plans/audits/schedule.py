@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennantry.functions.markup import join_in_order
 from pennantry.functions.names import name_key, single_spaced
 from pennantry.keys import LEAGUE, LEAGUE_TEAM, LEAGUE_WEEK, TEAM_WEEK
-from pennantry.operators.ordering import with_pieces
+from pennantry.operators.ordering import join_texts
 from pennantry.operators.skew import attach
 from pennantry.operators.weeks import scheduled_sides
 from pennantry.sources.season import Season, Source
@@ -43,8 +42,7 @@ def team_name_clashes(spark: SparkSession, source: Source) -> DataFrame:
     """The teams of one league whose names readers of the recap can't tell apart.
 
     Case, Unicode composition and white space make no difference; accents do. ``spellings``
-    counts the stored forms of the shared name. A list of ids beyond
-    ``spark.pennantry.maxTextBytes`` goes on in further rows.
+    counts the stored forms of the shared name.
     """
     season = Season.open(spark, source)
     named = season.teams.where(single_spaced("team_name") != "")
@@ -56,22 +54,14 @@ def team_name_clashes(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.min("team_id").alias("first_team_id"))
         .withColumn("name_key", name_key("team_name"))
     )
-    clash, id_text = [*LEAGUE, "name_key"], F.col("team_id").cast("string")
     is_first_of_spelling = F.col("team_id") == F.col("first_team_id")
-    placed = with_pieces(
+    names = join_texts(
         attach(members, spellings, spelling),
-        clash,
+        [*LEAGUE, "name_key"],
         ["team_id"],
-        F.length(id_text) + 1,
-        weights={"teams": F.lit(1), "spellings": is_first_of_spelling.cast("int")},
-    )
-    return (
-        placed.where(F.col("teams_total") > 1)
-        .groupBy(*clash, "piece_no")
-        .agg(
-            F.max("teams_total").alias("team_count"),
-            F.max("spellings_total").alias("spellings"),
-            join_in_order(["team_id"], id_text, ",").alias("team_ids"),
-        )
-        .drop("piece_no")
+        {"team_ids": F.col("team_id").cast("string")},
+        separator=",",
+        counts={"team_count": F.lit(True), "spellings": is_first_of_spelling},
     )
+    clashes = names.where(F.col("team_count") > 1)
+    return clashes.select(*LEAGUE, "name_key", "team_count", "spellings", "team_ids")

@@ -9,6 +9,7 @@ from pennantry.keys import DAY, LEAGUE, LEAGUE_TEAM, LEAGUE_WEEK, TEAM_WEEK
 from pennantry.operators import learning
 from pennantry.operators.games import contests, games, sides
 from pennantry.operators.ordering import weight_after, with_positions
+from pennantry.operators.skew import attach
 from pennantry.operators.weeks import aggregate_by_week, current_weeks, with_weeks_ago
 from pennantry.runtime import materialize
 from pennantry.sources.releases import Releases, output_folder
@@ -107,7 +108,7 @@ def _strength_gaps(season: Season) -> DataFrame:
         LEAGUE_WEEK,
         [points],
         {"rows": points.isNotNull().cast("int")},
-    )
+    ).transform(materialize)
 
     # From -1 for a week's lowest score to 1 for its highest, so no freak score weighs much.
     standing = F.when(
@@ -116,12 +117,18 @@ def _strength_gaps(season: Season) -> DataFrame:
     )
     before = Window.partitionBy(*LEAGUE_TEAM).orderBy("week_num")
     before = before.rangeBetween(Window.unboundedPreceding, -1)
-    strength = F.zeroifnull(F.sum(standing).over(before)) / (
-        F.count(standing).over(before) + learning.SHRINKAGE_PERIODS
+    strength = F.zeroifnull(F.sum("standings").over(before)) / (
+        F.zeroifnull(F.sum("scores").over(before)) + learning.SHRINKAGE_PERIODS
+    )
+    # The window gets a row per week, however many matchups a team has.
+    strengths = (
+        placed.groupBy(*TEAM_WEEK)
+        .agg(F.sum(standing).alias("standings"), F.count(standing).alias("scores"))
+        .select(*TEAM_WEEK, strength.alias("strength"))
     )
     is_home = F.col("is_home")
     return (
-        placed.withColumn("strength", strength)
+        attach(placed, strengths, TEAM_WEEK)
         .groupBy("matchup_id", *LEAGUE_WEEK, "weeks_ago")
         .agg(
             F.sum(F.when(is_home, 1).otherwise(-1) * F.col("strength")).alias("gap"),

@@ -15,9 +15,9 @@ from pennantry.keys import LEAGUE, LEAGUE_WEEK, MATCHUP_TEAM, PLAYER_DAY, TEAM_W
 from pennantry.operators.games import contests
 from pennantry.operators.lineups import best_days
 from pennantry.operators.performers import best_player, scoring_rows
-from pennantry.operators.sizes import broadcast_if_small
+from pennantry.operators.sizes import measured
 from pennantry.operators.skew import attach
-from pennantry.operators.weeks import aggregate_by_week
+from pennantry.operators.weeks import aggregate_by_week, with_matchup
 from pennantry.sources.season import Season, Source
 
 
@@ -63,8 +63,7 @@ def bench_losses(spark: SparkSession, source: Source) -> DataFrame:
     side = F.struct("actual_points", "best_points", "team_id")
     loser, winner = F.col("loser"), F.col("winner")
     return with_double_points(
-        _lineup_totals(season)
-        .join(schedule, "matchup_id")
+        with_matchup(_lineup_totals(season), season.player_facts, schedule)
         .where(plays_as("home") | plays_as("away"))
         .groupBy("matchup_id", *LEAGUE_WEEK)
         .agg(F.min(side).alias("loser"), F.max(side).alias("winner"))
@@ -128,15 +127,13 @@ def _lineup_totals(season: Season) -> DataFrame:
         .agg(last_loaded("points", "lineup_slot_id").alias("latest"))
         .select(*PLAYER_DAY, "latest.*")
     )
-    eligibility = (
+    eligibility = measured(
         kept.where(rules.is_started())
         .select("player_id", slot)
         .distinct()
         .groupBy("player_id")
         .agg(F.collect_list(slot).alias("slots"))
     )
-    player_count = season.player_facts.select("player_id").distinct().count()
-    eligibility = broadcast_if_small(eligibility, player_count)
     candidates = attach(kept.where(rules.is_available()), eligibility, ["player_id"])
     days = best_days(candidates.withColumn("is_started", rules.is_started()))
     return days.groupBy(*MATCHUP_TEAM).agg(

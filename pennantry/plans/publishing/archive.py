@@ -1,6 +1,5 @@
 """Stored copies of the report: this week's datasets, and the figures of all past weeks."""
 
-from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +13,7 @@ from pennantry.operators.weeks import complete_weeks, current_weeks, during
 from pennantry.runtime import materialize, materialize_as_table
 from pennantry.sources.keyed_table import KeyedTable
 from pennantry.sources.releases import Releases, output_folder
-from pennantry.sources.season import Season, Source
+from pennantry.sources.season import LeagueIds, Season, Source
 
 # The datasets of a bundle, each with the column whose sum serves as its control total.
 CONTROL_COLUMNS = {
@@ -29,21 +28,26 @@ CONTROL_COLUMNS = {
 def report_datasets(season: Season) -> dict[str, DataFrame]:
     """The report's five datasets by name, with exact decimal points.
 
-    The week and the player totals are computed once, so all datasets of a league agree on them.
+    The week and the player totals are computed and ranked once, so all datasets agree on them.
     """
     rules = season.rules
     weeks = materialize_as_table(current_weeks(season))
     week = during(season, weeks)
-    totals = materialize(performers.named_totals(week))
-    top = performers.best(totals, rules.top_performers)
-    worst = performers.worst(totals, rules.worst_performers)
+    totals = performers.named_totals(week)
+    ranked = materialize(performers.with_ranks(totals))
+
+    def first(rank: str, count: int) -> DataFrame:
+        number = F.col(rank).cast("long").alias("performer_rank")
+        listed = ranked.where(F.col(rank) <= count).select(*totals.columns, number)
+        return performers.with_team_names(listed, season.teams)
+
     days = box_scores.day_columns(box_scores.daily_runs(week))
     return {
         "current_week": weeks,
         "luck_chart": luck.chart(luck.standings(season)),
-        "top_performers": performers.with_team_names(top, season.teams),
-        "worst_performers": performers.with_team_names(worst, season.teams),
-        "team_scoring": box_scores.box_scores(days, performers.digests(totals, rules)),
+        "top_performers": first("best_rank", rules.top_performers),
+        "worst_performers": first("worst_rank", rules.worst_performers),
+        "team_scoring": box_scores.box_scores(days, performers.digest_ranked(ranked, rules)),
     }
 
 
@@ -51,14 +55,15 @@ def weekly_bundle(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    league_ids: Iterable[int] | None = None,
+    league_ids: LeagueIds = None,
+    week: int | None = None,
 ) -> DataFrame:
     """Store the report's five datasets as one release, and account for what was stored.
 
     A rerun replaces the earlier release. Returns the row count and a control total per dataset
     and league, read back from storage.
     """
-    datasets = report_datasets(Season.open(spark, source).for_leagues(league_ids))
+    datasets = report_datasets(Season.open(spark, source, league_ids, week))
     bundle = Releases(spark, output_folder(spark, output, "weekly_bundle")).publish(datasets)
     values = (
         bundle.read(name).select(F.lit(name), *LEAGUE, column).toDF("dataset", *LEAGUE, "value")

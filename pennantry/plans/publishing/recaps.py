@@ -1,18 +1,15 @@
 """The weekly recap message of every active league."""
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennantry.functions.addresses import is_recipient
-from pennantry.functions.markup import join_in_order, text
 from pennantry.keys import LEAGUE_WEEK
 from pennantry.operators import recap
 from pennantry.operators.recap import Wording
+from pennantry.plans.subscribers.mailing import recipient_lists
 from pennantry.sources.keyed_table import KeyedTable
-from pennantry.sources.releases import Releases, output_folder
-from pennantry.sources.season import Season, Source
+from pennantry.sources.releases import output_folder
+from pennantry.sources.season import LeagueIds, Season, Source
 
 
 def outbox(spark: SparkSession, output: str) -> KeyedTable:
@@ -24,10 +21,10 @@ def league_recaps(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    league_ids: Iterable[int] | None = None,
+    league_ids: LeagueIds = None,
     test_recipients: bool = True,
     wording: Wording = Wording(),
-    max_inline_recipients: int = 10_000,
+    week: int | None = None,
 ) -> DataFrame:
     """Write the current recap of every active league to the outbox. No mail is sent.
 
@@ -35,43 +32,46 @@ def league_recaps(
     score and performers. It replaces the stored recap of its league and week and no other.
     Returns the recaps of this run.
 
-    All leagues share one subscriber list. A list longer than ``max_inline_recipients`` is not
-    copied into every recap: it is stored once, in ``<output>/recipients``, and the column is null.
-    A body beyond ``spark.pennantry.maxTextBytes`` goes on in further rows, with numbered subjects.
+    All leagues share one subscriber list, and every recap carries all of it. A body or list
+    beyond the 2 GB that Spark can hold is an error; ``recap_pages`` and ``recipient_batches``
+    have no such limit.
     """
-    season = Season.open(spark, source).for_leagues(league_ids)
+    season = Season.open(spark, source, league_ids, week)
     output = output_folder(spark, output, "league_recaps")
-    subscribers = season.table("email_list").where(is_recipient(test_recipients)).select("email")
-    subject = F.format_string(wording.subject, "week_num")
-    numbering = F.format_string(" (%s/%s)", "page_no", "page_count")
-    messages = recap.pages(recap.render(season, wording)).select(
+    addresses = recipient_lists(season, ["test" if test_recipients else "normal"])
+    messages = recap.bodies(recap.render(season, wording)).select(
         *LEAGUE_WEEK,
-        text(subject, F.when(F.col("page_count") > 1, numbering)).alias("subject"),
-        _address(subscribers, output, max_inline_recipients).alias("recipients"),
+        F.format_string(wording.subject, "week_num").alias("subject"),
+        addresses.agg(F.max("recipients")).scalar().alias("recipients"),
         "matchup_count",
         "body",
     )
     return outbox(spark, output).replace(messages)
 
 
-def recap_sections(spark: SparkSession, source: Source, wording: Wording = Wording()) -> DataFrame:
+def recap_sections(
+    spark: SparkSession,
+    source: Source,
+    wording: Wording = Wording(),
+    league_ids: LeagueIds = None,
+    week: int | None = None,
+) -> DataFrame:
     """Each recap as numbered sections, which joined in order give its body."""
-    return recap.sections(recap.render(Season.open(spark, source), wording))
+    return recap.sections(recap.render(Season.open(spark, source, league_ids, week), wording))
 
 
 def recap_pages(
-    spark: SparkSession, source: Source, page_bytes: int = 90_000, wording: Wording = Wording()
+    spark: SparkSession,
+    source: Source,
+    page_bytes: int = 90_000,
+    wording: Wording = Wording(),
+    league_ids: LeagueIds = None,
+    week: int | None = None,
 ) -> DataFrame:
     """Each recap as numbered, self-contained HTML pages that are small enough to mail.
 
     An ordinary league fits one page. A giant one gets as many as it needs, with the luck chart
     continued under a new header on each, so no value and no task ever holds the whole league.
     """
-    return recap.pages(recap.render(Season.open(spark, source), wording), page_bytes)
-
-
-def _address(subscribers: DataFrame, output: str, max_inline: int) -> Column:
-    if subscribers.count() <= max_inline:
-        return subscribers.agg(join_in_order([], F.col("email"), ";")).scalar()
-    Releases(subscribers.sparkSession, f"{output}/recipients").publish({"recipients": subscribers})
-    return F.lit(None).cast("string")
+    season = Season.open(spark, source, league_ids, week)
+    return recap.pages(recap.render(season, wording), page_bytes)

@@ -1,12 +1,15 @@
 """A caller's own SQL over the source tables."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from pennantry.sources.schemas import SCHEMAS
+from pennantry.sources.schemas import SCHEMAS, SchemaError
 from pennantry.sources.season import Season, Source
 
 PLAYER_POINTS_OF_WEEK = """
@@ -15,13 +18,20 @@ WITH chosen AS (
     FROM matchup
     WHERE matchup_period_id = :matchup_period_id AND (:league_id IS NULL OR league_id = :league_id)
 ),
-totals AS (
-    SELECT chosen.league_id, week_num, team_id, player_id,
+per_matchup AS (
+    SELECT matchup_id, team_id, player_id,
            IF(lineup_slot_id BETWEEN 13 AND 15, 'pitcher', 'hitter') AS position,
-           CAST(SUM(points) AS DOUBLE) AS point_total
-    FROM matchup_scoring_period_player JOIN chosen USING (matchup_id)
+           SUM(points) AS points
+    FROM matchup_scoring_period_player
     WHERE agg_type = 'daily' AND lineup_slot_id NOT IN (16, 17)
     GROUP BY ALL
+),
+totals AS (
+    SELECT league_id, week_num, team_id, player_id, position,
+           CAST(SUM(points) AS DOUBLE) AS point_total
+    -- Repeats collapse before the join. Spark moves the semi join into the scan if it is cheap.
+    FROM per_matchup SEMI JOIN chosen AS week USING (matchup_id) JOIN chosen USING (matchup_id)
+    GROUP BY ALL
 )
 SELECT league_id, week_num, team_id, team_name, player_id,
        CONCAT(COALESCE(first_name, ''), ' ', COALESCE(last_name, '')) AS player_name,
@@ -40,13 +50,38 @@ def named_parameter_query(
 ) -> DataFrame:
     """Run Spark SQL ``text`` with ``:name`` parameters over the source tables.
 
-    The tables that the text names become temporary views under those names. Spark binds the
-    values as literals, so they are never read as SQL. Without ``text``, this lists the player
-    points of week ``matchup_period_id`` (default 3) for ``league_id`` (default: all leagues).
+    Every table that the source has is a temporary view under its own name while the text is
+    read, and the session's views are as before afterwards. Spark binds the values as literals,
+    so they are never read as SQL. Without ``text``, this lists the player points of week
+    ``matchup_period_id`` (default 3) for ``league_id`` (default: all leagues).
     """
     if text is None:
         text, parameters = PLAYER_POINTS_OF_WEEK, {**EXAMPLE_PARAMETERS, **(parameters or {})}
     season = Season.open(spark, source)
-    for table in SCHEMAS.keys() & set(re.findall(r"\w+", text.lower())):
-        season.table(table).createOrReplaceTempView(table)
-    return spark.sql(text, args=dict(parameters or {}))
+    words = set(re.findall(r"\w+", f"{text} {parameters}".lower()))
+    with ExitStack() as views:
+        failures = {}
+        for table in SCHEMAS:
+            try:
+                views.enter_context(_view(table, season.table(table)))
+            except (AnalysisException, LookupError, Py4JJavaError, SchemaError) as failure:
+                failures[table] = failure
+        try:
+            return spark.sql(text, args=dict(parameters or {}))
+        except AnalysisException as error:
+            # A source may lack some tables. If the text needs one, say why it isn't there.
+            raise error from next((failures[name] for name in failures.keys() & words), None)
+
+
+@contextmanager
+def _view(name: str, rows: DataFrame) -> Iterator[None]:
+    spark = rows.sparkSession
+    is_taken = spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary
+    earlier = spark.table(name) if is_taken else None
+    rows.createOrReplaceTempView(name)
+    try:
+        yield
+    finally:
+        spark.catalog.dropTempView(name)
+        if earlier is not None:
+            earlier.createTempView(name)

@@ -4,52 +4,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennantry.functions.points import with_double_points
+from pennantry.keys import TEAM_WEEK
 from pennantry.operators import box_scores, performers
 from pennantry.operators.weeks import this_week
 from pennantry.runtime import materialize
 from pennantry.sources.releases import Releases, output_folder
-from pennantry.sources.season import Season, Source
+from pennantry.sources.season import LeagueIds, Season, Source
 
-MAX_DAY_COLUMNS = 366
 
-
-def team_daily_points(spark: SparkSession, source: Source) -> DataFrame:
+def team_daily_points(
+    spark: SparkSession, source: Source, league_ids: LeagueIds = None, week: int | None = None
+) -> DataFrame:
     """Each team's daily scores of the current week, numbered from 1 as ``day_of_week``."""
-    runs = box_scores.daily_runs(this_week(Season.open(spark, source)))
+    runs = box_scores.daily_runs(this_week(Season.open(spark, source, league_ids, week)))
     return with_double_points(box_scores.day_rows(runs))
 
 
 def daily_pivot(
-    spark: SparkSession, source: Source, output: str | None = None, width: int | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    width: int | None = None,
+    league_ids: LeagueIds = None,
+    week: int | None = None,
 ) -> DataFrame:
     """Store each team's current week as a table with one column per day.
 
     The stored table ``daily_pivot`` is as wide as the longest team-week, or ``width`` wide; a
-    ``width`` that would lose points is an error. Should a flood of repeated rows make a week
-    longer than a year, its further days are stored as rows of ``later_days`` instead of as
-    columns. The result has the fixed shape of the reports: fourteen days and ``later_points``.
+    ``width`` that would lose points is an error. The result has the fixed shape of the reports:
+    fourteen days and ``later_points``.
     """
-    runs = materialize(box_scores.daily_runs(this_week(Season.open(spark, source))))
+    season = this_week(Season.open(spark, source, league_ids, week))
+    runs = materialize(box_scores.daily_runs(season))
     longest = runs.agg(F.max("last_day")).first()[0] or 0
     if width is None:
-        width = min(longest, MAX_DAY_COLUMNS)
+        width = longest
     elif width < longest:
         raise ValueError(f"width is {width}, but one team has {longest} daily scores in its week")
 
-    tables = {"daily_pivot": box_scores.day_columns(runs, width).drop("later_points")}
-    if longest > width:
-        tables["later_days"] = box_scores.day_rows(runs).where(F.col("day_of_week") > width)
-    Releases(spark, output_folder(spark, output, "daily_pivot")).publish(tables)
+    days = (f"get(days, {index}) AS day_{index + 1}" for index in range(width))
+    pivot = box_scores.day_lists(runs).selectExpr(*TEAM_WEEK, "team_name", *days, "num_days")
+    Releases(spark, output_folder(spark, output, "daily_pivot")).publish({"daily_pivot": pivot})
     return with_double_points(box_scores.day_columns(runs))
 
 
-def team_scoring(spark: SparkSession, source: Source) -> DataFrame:
+def team_scoring(
+    spark: SparkSession, source: Source, league_ids: LeagueIds = None, week: int | None = None
+) -> DataFrame:
     """Each team's box score for the current week: its days, total, offense and pitching.
 
     The days come from the team facts and the three sums from the player facts, so they need not
     agree. A team that started no hitter or no pitcher has no box score.
     """
-    week = this_week(Season.open(spark, source))
-    days = box_scores.day_columns(box_scores.daily_runs(week))
-    digests = performers.digests(performers.named_totals(week), week.rules)
+    season = this_week(Season.open(spark, source, league_ids, week))
+    days = box_scores.day_columns(box_scores.daily_runs(season))
+    digests = performers.digests(performers.named_totals(season), season.rules)
     return with_double_points(box_scores.box_scores(days, digests))

@@ -10,12 +10,14 @@ from pennantry.operators import luck
 from pennantry.operators.ordering import medians, with_positions
 from pennantry.operators.skew import attach, repeat_rows
 from pennantry.runtime import materialize
-from pennantry.sources.season import Season, Source
+from pennantry.sources.season import LeagueIds, Season, Source
 
 
-def weekly_scoreboard(spark: SparkSession, source: Source) -> DataFrame:
+def weekly_scoreboard(
+    spark: SparkSession, source: Source, league_ids: LeagueIds = None
+) -> DataFrame:
     """Every weekly score with its opponent and its league's exact median for that week."""
-    season = Season.open(spark, source)
+    season = Season.open(spark, source, league_ids)
     scores = materialize(luck.weekly_scores(season))
     middles = medians(scores, LEAGUE_WEEK, "points", "median_points", copies="copies")
     board = attach(scores, middles, LEAGUE_WEEK, "left").join(season.teams, "team_id")
@@ -27,13 +29,13 @@ def weekly_scoreboard(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def weekly_outcomes(spark: SparkSession, source: Source) -> DataFrame:
+def weekly_outcomes(spark: SparkSession, source: Source, league_ids: LeagueIds = None) -> DataFrame:
     """Each weekly score's rank in its league, and its result against opponent and median.
 
     Rank 1 is the lowest score. Results are flags of 0 or 1, all 0 where a score is null. There
     is one row per pair of a score and a score of its opponent.
     """
-    season = Season.open(spark, source)
+    season = Season.open(spark, source, league_ids)
     outcomes = luck.outcomes(luck.weekly_scores(season)).join(season.teams, "team_id")
     undecided = F.col("pairs") - F.col("wins") - F.col("losses") - F.col("ties")
     counts = F.posexplode(F.array(*RECORD, undecided)).alias("result", "copies")
@@ -48,27 +50,29 @@ def weekly_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def luck_standings(spark: SparkSession, source: Source) -> DataFrame:
+def luck_standings(spark: SparkSession, source: Source, league_ids: LeagueIds = None) -> DataFrame:
     """Each team's season record, its record against the weekly median, and its luck points.
 
     Winning with a score from the week's lower half earns luck, and losing with one from the
     upper half costs it. All weeks with scores count, finished or not.
     """
-    return luck.standings(Season.open(spark, source))
+    return luck.standings(Season.open(spark, source, league_ids))
 
 
-def luck_chart(spark: SparkSession, source: Source) -> DataFrame:
+def luck_chart(spark: SparkSession, source: Source, league_ids: LeagueIds = None) -> DataFrame:
     """The luck standings as the recap shows them: ``W-L-T`` records, most wins first."""
-    return luck.chart(luck_standings(spark, source))
+    return luck.chart(luck_standings(spark, source, league_ids))
 
 
-def luck_adjusted_standings(spark: SparkSession, source: Source) -> DataFrame:
+def luck_adjusted_standings(
+    spark: SparkSession, source: Source, league_ids: LeagueIds = None
+) -> DataFrame:
     """Each team's place by its real record beside its place by its record against the median.
 
     ``verdict`` says what luck did to the playoff picture: a team is ``in`` or ``out`` on both
     counts, ``lucky`` if only its real record puts it in, and ``robbed`` if only its scores do.
     """
-    season = Season.open(spark, source)
+    season = Season.open(spark, source, league_ids)
     table = luck.standings(season)
     records = {"actual_place": RECORD, "adjusted_place": luck.MEDIAN_RECORD}
     for place, (wins, _, ties) in records.items():
@@ -84,9 +88,9 @@ def luck_adjusted_standings(spark: SparkSession, source: Source) -> DataFrame:
     return table.select(*LEAGUE_TEAM, "team_name", *records, verdict.alias("verdict"))
 
 
-def luck_by_week(spark: SparkSession, source: Source) -> DataFrame:
+def luck_by_week(spark: SparkSession, source: Source, league_ids: LeagueIds = None) -> DataFrame:
     """The luck points that each team earned in each week, and their running total."""
-    tallies = luck.weekly_tallies(luck.weekly_scores(Season.open(spark, source)))
+    tallies = luck.weekly_tallies(luck.weekly_scores(Season.open(spark, source, league_ids)))
     so_far = Window.partitionBy(*LEAGUE_TEAM).orderBy("week_num")
     running_luck = F.sum("luck_pts").over(so_far).alias("running_luck")
     return tallies.select(*TEAM_WEEK, "luck_pts", running_luck)

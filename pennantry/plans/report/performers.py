@@ -6,51 +6,63 @@ from pennantry.functions.points import total_points, with_double_points
 from pennantry.keys import TEAM_WEEK
 from pennantry.operators import performers
 from pennantry.operators.weeks import this_week
-from pennantry.sources.season import Season, Source
+from pennantry.sources.season import LeagueIds, Season, Source
 
 
-def player_weekly_points(spark: SparkSession, source: Source) -> DataFrame:
+def player_weekly_points(
+    spark: SparkSession, source: Source, league_ids: LeagueIds = None, week: int | None = None
+) -> DataFrame:
     """Each player's points in scoring slots for the current week, by team and position.
 
     A player who both hit and pitched, or who changed teams, has a row for each. A total is null
     only if all its points are.
     """
-    season = Season.open(spark, source)
+    season = Season.open(spark, source, league_ids, week)
     return _listing(season, _current_totals(season))
 
 
-def top_performers(spark: SparkSession, source: Source) -> DataFrame:
+def top_performers(
+    spark: SparkSession, source: Source, league_ids: LeagueIds = None, week: int | None = None
+) -> DataFrame:
     """Each team's three best hitters and three best pitchers of the current week.
 
     Null totals come last, and ties go to the lower player id.
     """
-    season = Season.open(spark, source)
+    season = Season.open(spark, source, league_ids, week)
     return _listing(season, performers.best(_current_totals(season), season.rules.top_performers))
 
 
-def worst_performers(spark: SparkSession, source: Source) -> DataFrame:
+def worst_performers(
+    spark: SparkSession, source: Source, league_ids: LeagueIds = None, week: int | None = None
+) -> DataFrame:
     """Each team's lowest-scoring player of the current week, across both positions."""
-    season = Season.open(spark, source)
+    season = Season.open(spark, source, league_ids, week)
     lowest = performers.worst(_current_totals(season), season.rules.worst_performers)
     return _listing(season, lowest)
 
 
-def team_totals(spark: SparkSession, source: Source) -> DataFrame:
+def team_totals(
+    spark: SparkSession, source: Source, league_ids: LeagueIds = None, week: int | None = None
+) -> DataFrame:
     """The sum of each team's player points for the current week."""
-    return _sum_by(Season.open(spark, source), TEAM_WEEK)
+    return _sum_by(Season.open(spark, source, league_ids, week), TEAM_WEEK)
 
 
-def position_totals(spark: SparkSession, source: Source) -> DataFrame:
+def position_totals(
+    spark: SparkSession, source: Source, league_ids: LeagueIds = None, week: int | None = None
+) -> DataFrame:
     """Each team's points for the current week, split into hitting and pitching."""
-    return _sum_by(Season.open(spark, source), [*TEAM_WEEK, "position"])
+    return _sum_by(Season.open(spark, source, league_ids, week), [*TEAM_WEEK, "position"])
 
 
-def performer_lines(spark: SparkSession, source: Source) -> DataFrame:
+def performer_lines(
+    spark: SparkSession, source: Source, league_ids: LeagueIds = None, week: int | None = None
+) -> DataFrame:
     """Each team's top hitters, top pitchers and worst player as HTML-safe display text.
 
     Entries read ``Ann Able (12.00 pts)`` and are joined with ``<br>``; an empty list is null.
     """
-    season = Season.open(spark, source)
+    season = Season.open(spark, source, league_ids, week)
     digests = performers.digests(_current_totals(season), season.rules)
     return digests.join(season.teams, "team_id").select(
         *TEAM_WEEK, "top_hitters", "top_pitchers", "worst"

@@ -9,32 +9,36 @@ from pennantry.functions.results import SIDES
 from pennantry.keys import LEAGUE_WEEK, TEAM_WEEK
 from pennantry.operators import box_scores, performers
 from pennantry.operators.weeks import current_weeks, pairings, this_week
-from pennantry.sources.season import Season, Source
+from pennantry.sources.season import LeagueIds, Season, Source
 
 
-def current_week(spark: SparkSession, source: Source) -> DataFrame:
+def current_week(spark: SparkSession, source: Source, league_ids: LeagueIds = None) -> DataFrame:
     """Each league's latest complete week.
 
     A week is complete once the team facts of its matchups show seven distinct days, over all
     teams and both grains. A league that has no such week has no row, and so gets no report.
     """
-    return current_weeks(Season.open(spark, source))
+    return current_weeks(Season.open(spark, source, league_ids))
 
 
-def matchups(spark: SparkSession, source: Source) -> DataFrame:
+def matchups(
+    spark: SparkSession, source: Source, league_ids: LeagueIds = None, week: int | None = None
+) -> DataFrame:
     """The current week's pairings with both team names; byes and unknown teams drop out."""
-    return pairings(this_week(Season.open(spark, source)))
+    return pairings(this_week(Season.open(spark, source, league_ids, week)))
 
 
-def matchup_summaries(spark: SparkSession, source: Source) -> DataFrame:
+def matchup_summaries(
+    spark: SparkSession, source: Source, league_ids: LeagueIds = None, week: int | None = None
+) -> DataFrame:
     """Both sides of every current matchup, with title, box score and performer lists.
 
     Teams are matched by id, so namesakes don't mix. A side without data keeps its row.
     """
-    week = this_week(Season.open(spark, source))
+    season = this_week(Season.open(spark, source, league_ids, week))
     reports = box_scores.team_reports(
-        box_scores.day_columns(box_scores.daily_runs(week)),
-        performers.digests(performers.named_totals(week), week.rules),
+        box_scores.day_columns(box_scores.daily_runs(season)),
+        performers.digests(performers.named_totals(season), season.rules),
     )
     both_sides = [
         F.struct(
@@ -45,7 +49,7 @@ def matchup_summaries(spark: SparkSession, source: Source) -> DataFrame:
         for side in SIDES
     ]
     title = text(F.col("home_team_name"), " vs ", F.col("away_team_name"))
-    sides = pairings(week).select(
+    sides = pairings(season).select(
         *LEAGUE_WEEK, "matchup_id", title.alias("title"), F.inline(F.array(both_sides))
     )
     summaries = sides.join(reports, TEAM_WEEK, "left").select(

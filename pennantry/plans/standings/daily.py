@@ -13,7 +13,7 @@ from pennantry.functions.points import (
 from pennantry.functions.results import leading_team, plays_as
 from pennantry.keys import DAY, LEAGUE_TEAM, LEAGUE_WEEK, TEAM_DAY
 from pennantry.operators.games import contests
-from pennantry.operators.weeks import aggregate_by_week
+from pennantry.operators.weeks import aggregate_by_week, with_matchup
 from pennantry.sources.season import Season, Source
 
 
@@ -27,11 +27,9 @@ def matchup_comebacks(spark: SparkSession, source: Source) -> DataFrame:
     schedule = contests(season.schedule)
     is_home, is_away = plays_as("home"), plays_as("away")
     swing = F.when(is_home, F.col("points")).otherwise(-F.col("points"))
+    facts = season.team_facts.where(is_dated_daily())
     days = (
-        season.team_facts.where(is_dated_daily())
-        .groupBy(*TEAM_DAY)
-        .agg(total_points().alias("points"))
-        .join(schedule, "matchup_id")
+        with_matchup(facts.groupBy(*TEAM_DAY).agg(total_points().alias("points")), facts, schedule)
         .where(is_home | is_away)
         .groupBy(*schedule.columns, DAY)
         .agg(

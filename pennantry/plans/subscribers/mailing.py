@@ -1,11 +1,13 @@
 """Whom a recap goes to."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennantry.functions.addresses import is_recipient, is_sendable, normal_address
 from pennantry.functions.markup import join_in_order
-from pennantry.operators.ordering import with_pieces, with_positions
+from pennantry.operators.ordering import join_texts, with_positions
 from pennantry.sources.season import Season, Source
 
 MODES = ("normal", "test")
@@ -15,22 +17,28 @@ def recipients(spark: SparkSession, source: Source) -> DataFrame:
     """The recap's recipient list in normal and in test mode, sorted and joined with ``;``.
 
     Normal mode takes all active subscriptions and test mode the test addresses among them.
-    Addresses stay as stored, repeats too. A list beyond ``spark.pennantry.maxTextBytes`` goes on
-    in further rows; ``recipient_batches`` gives lists that are short enough to send.
+    Addresses stay as stored, repeats too. ``recipient_batches`` gives lists that are short enough
+    to send.
     """
-    subscribers = Season.open(spark, source).table("email_list").where(is_recipient())
-    modes = F.array([F.when(is_recipient(mode == "test"), mode) for mode in MODES])
+    return recipient_lists(Season.open(spark, source), MODES)
+
+
+def recipient_lists(season: Season, modes: Sequence[str]) -> DataFrame:
+    """One row for each of the modes: ``mode``, ``recipients`` and ``address_count``."""
     email = F.col("email")
-    entries = subscribers.select(F.explode(F.array_compact(modes)).alias("mode"), email)
+    subscribers = season.table("email_list").where(is_recipient("normal" not in modes))
+    own_modes = F.array([F.when(is_recipient(mode == "test"), mode) for mode in modes])
+    entries = subscribers.select(F.explode(F.array_compact(own_modes)).alias("mode"), email)
     # One blank entry per mode gives a mode without addresses its row.
-    blanks = spark.range(1).select(F.explode(F.lit(list(MODES))), F.lit(None))
-    # The id only tells copies of an address apart, so it can't change the text.
-    order = [email, F.monotonically_increasing_id()]
-    return (
-        with_pieces(entries.union(blanks), ["mode"], order, F.octet_length(email) + 1)
-        .groupBy("mode", "piece_no")
-        .agg(*_mailing_list(email))
-        .select("mode", "recipients", "address_count")
+    blanks = season.spark.range(1).select(F.explode(F.lit(list(modes))), F.lit(None))
+    return join_texts(
+        entries.union(blanks),
+        ["mode"],
+        [email],
+        {"recipients": email},
+        separator=";",
+        counts={"address_count": email.isNotNull()},
+        advice="Use recipient_batches for a list of this size.",
     )
 
 
@@ -54,10 +62,7 @@ def recipient_batches(spark: SparkSession, source: Source, batch_size: int = 100
     return (
         with_positions(addresses, ["domain"], [address])
         .groupBy("domain", batch_no)
-        .agg(*_mailing_list(address))
+        .agg(
+            F.count("*").alias("address_count"), join_in_order([], address, ";").alias("recipients")
+        )
     )
-
-
-def _mailing_list(address: Column) -> list[Column]:
-    joined = join_in_order([], address, ";")
-    return [F.count(address).alias("address_count"), joined.alias("recipients")]

@@ -1,16 +1,19 @@
 """Whole and sampled copies of the source tables. Other jobs can read from either."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField, TimestampType
 
 from pennantry.keys import LEAGUE
 from pennantry.operators.ordering import with_positions
-from pennantry.operators.skew import look_up
-from pennantry.operators.weeks import aggregate_by_week, scheduled_sides
+from pennantry.operators.skew import attach, look_up
+from pennantry.operators.weeks import aggregate_by_week, current_weeks, scheduled_sides
 from pennantry.runtime import materialize
+from pennantry.sources import layout
 from pennantry.sources.releases import Releases, output_folder
 from pennantry.sources.schemas import PLAYER_FACTS, REPORT_TABLES, TEAM_FACTS
 from pennantry.sources.season import Season, Source
@@ -32,14 +35,21 @@ def source_snapshot(
     comes into use only when all tables are whole. ``extra_tables`` are copied along, such as
     ``league`` for the recaps. Returns the rows, nulls and exact distinct values of every column.
 
+    The facts are stored in folders by grain and week, so a weekly report reads only its own.
     With ``buckets``, the schedule and the facts are bucketed by matchup, which spares later jobs
     their largest shuffle. One task reads a bucket, so compact facts with floods of repeats first.
     """
     season = Season.open(spark, source, check=True)
     tables = {table: season.table(table) for table in (*REPORT_TABLES, *extra_tables)}
     releases = Releases(spark, output_folder(spark, output, "source_snapshot"))
-    snapshot = releases.publish(tables, buckets=buckets)
-    return reduce(DataFrame.union, (_profile(table, snapshot.read(table)) for table in tables))
+    with releases.draft(buckets=buckets) as release:
+        facts = {table: tables.pop(table) for table in (TEAM_FACTS, PLAYER_FACTS)}
+        release.write({**tables, "matchup": _with_age(season)})
+        ages = release.read("matchup").select("matchup_id", layout.AGE)
+        laid_out = {table: _with_partitions(rows, ages) for table, rows in facts.items()}
+        release.write(laid_out, layout.PARTITIONS)
+    snapshot = Season(spark, release.read)
+    return _profile({table: snapshot.table(table) for table in (*tables, *facts)})
 
 
 def league_sample(
@@ -80,24 +90,57 @@ def league_sample(
     return drawn.join(stored, LEAGUE, "left").fillna({"player_rows": 0})
 
 
-def _profile(table: str, rows: DataFrame) -> DataFrame:
-    """Count each column on its own: a narrow scan whose repeats collapse before the shuffle."""
-
-    def describe(column: str) -> DataFrame:
-        value, copies = F.col("value"), F.col("count")
-        return (
-            rows.groupBy(F.col(column).alias("value"))
-            .count()
-            .agg(
-                F.lit(table).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.zeroifnull(F.sum(copies)).alias("row_count"),
-                F.zeroifnull(F.sum(F.when(value.isNull(), copies))).alias("null_count"),
-                F.count(value).alias("distinct_count"),
-            )
+def _with_age(season: Season) -> DataFrame:
+    now = current_weeks(season).withColumnRenamed("week_num", layout.AGE)
+    weeks_ago = F.col(layout.AGE).cast("long") - F.col("matchup_period_id")
+    matchups = attach(season.table("matchup"), now, LEAGUE, "left")
+    return matchups.withColumn(layout.AGE, layout.age(weeks_ago))
+
+
+def _with_partitions(facts: DataFrame, ages: DataFrame) -> DataFrame:
+    # One age per matchup, so that even a faulty schedule can't repeat a fact in the copy.
+    ages = ages.groupBy("matchup_id").agg(F.max(layout.AGE).alias(layout.AGE))
+    partitions = {layout.GRAIN: layout.grain(), layout.AGE: layout.age(F.col(layout.AGE))}
+    laid_out = look_up(facts, ages, ["matchup_id"], "left").withColumns(partitions)
+    return laid_out.select(*facts.columns, *partitions)
+
+
+def _profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Scan each table once, as a row per cell. Repeated values collapse before the one shuffle."""
+    cells = reduce(DataFrame.union, (_cells(table, rows) for table, rows in tables.items()))
+    is_null, copies = F.col("number").isNull() & F.col("text").isNull(), F.col("count")
+    column = ["table_name", "column_name"]
+    figures = (
+        cells.groupBy(*cells.columns)
+        .count()
+        .groupBy(*column)
+        .agg(
+            F.sum(copies).alias("row_count"),
+            F.sum(F.when(is_null, copies)).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
+        )
+    )
+    names = [(table, name) for table, rows in tables.items() for name in rows.columns]
+    columns = cells.sparkSession.createDataFrame(pa.table(list(zip(*names)), column))
+    return columns.join(figures, column, "left").fillna(0)
+
+
+def _cells(table: str, rows: DataFrame) -> DataFrame:
+    """Each value as a ``number`` if it maps to one exactly, and otherwise as ``text``."""
+
+    def cell(field: StructField) -> Column:
+        value, kind, number = rows[field.name], field.dataType, None
+        if isinstance(kind, IntegralType):
+            number = value
+        elif isinstance(kind, TimestampType):
+            number = F.unix_micros(value)
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(number).cast("long").alias("number"),
+            F.lit(value if number is None else None).cast("string").alias("text"),
         )
 
-    return reduce(DataFrame.union, map(describe, rows.columns))
+    return rows.select(F.lit(table).alias("table_name"), F.inline(F.array(*map(cell, rows.schema))))
 
 
 def _draw_leagues(schedule: DataFrame, one_in: int, seed: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pennantry.keys import LEAGUE_WEEK, MATCHUP_TEAM, PLAYER_DAY
 from pennantry.operators import corrections, performers
 from pennantry.operators.games import contests
 from pennantry.operators.skew import look_up
-from pennantry.operators.weeks import current_weeks, during, in_weeks, with_week
+from pennantry.operators.weeks import current_weeks, during, in_weeks, with_matchup, with_week
 from pennantry.runtime import materialize, materialize_as_table
 from pennantry.sources.keyed_table import KeyedTable
 from pennantry.sources.releases import Releases, output_folder
@@ -32,18 +32,16 @@ def score_corrections_merge(
 ) -> DataFrame:
     """Merge the corrections into a stored copy of the player facts: insert, update and delete.
 
-    The first run makes the copy; later ones write only the corrected player-days. Invalid
-    corrections go to ``<output>/rejected`` with a reason. Returns, per matchup and team, what
-    the corrections did to the source facts, and the daily rows and points that are now stored.
+    The first run makes the copy. Later ones write only the matchups whose facts or corrections
+    have changed since, so the copy always equals a fresh one. Invalid corrections go to
+    ``<output>/rejected`` with a reason. Returns, per matchup and team, what the corrections did
+    to the source facts, and the daily rows and points that are now stored.
     """
     season = Season.open(spark, source)
     output = output_folder(spark, output, "score_corrections_merge")
     winners = materialize(corrections.winning(season))
     table = merged_facts(spark, output)
-    if table.exists():
-        table.replace(corrections.added_facts(season, winners), scope=winners)
-    else:
-        table.replace(corrections.corrected(season, winners).player_facts)
+    table.synchronize(corrections.corrected(season, winners).player_facts, MATCHUP_TEAM)
     checked = season.table("score_correction").withColumn("reason", corrections.fault())
     rejected = checked.dropna(subset="reason").distinct()
     Releases(spark, f"{output}/rejected").publish({"score_correction": rejected})
@@ -90,10 +88,9 @@ def corrected_game_flips(spark: SparkSession, source: Source) -> DataFrame:
         f"result_{moment}": higher_side(f"home_{moment}", f"away_{moment}", "tie")
         for moment in moments
     }
+    teams = entries.groupBy(*MATCHUP_TEAM).agg(*(total_points(m).alias(m) for m in moments))
     return with_double_points(
-        entries.groupBy(*MATCHUP_TEAM)
-        .agg(*(total_points(moment).alias(moment) for moment in moments))
-        .join(contests(season.schedule), "matchup_id")
+        with_matchup(teams, season.player_facts, contests(season.schedule))
         .groupBy("matchup_id", *LEAGUE_WEEK)
         .agg(*scores)
         .withColumns(results)

@@ -1,5 +1,7 @@
 """Session settings and scratch space."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -9,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = "spark.pennantry.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
-MAX_TEXT_BYTES = "spark.pennantry.maxTextBytes"
-DEFAULT_MAX_TEXT_BYTES = 128 * 2**20
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -43,23 +43,24 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def max_text_bytes(spark: SparkSession) -> int:
-    """The size beyond which a joined text, such as a recap body, goes on in a further row."""
-    return int(spark.conf.get(MAX_TEXT_BYTES, str(DEFAULT_MAX_TEXT_BYTES)))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's part of the folder named by ``spark.checkpoint.dir``."""
+    """This application's part of the folder named by ``spark.checkpoint.dir``.
+
+    A local session without that setting gets a temporary folder, which goes when Python exits.
+    """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="pennantry-"))
+        if folder is None:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="pennantry-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -94,3 +95,14 @@ def external_name(spark: SparkSession) -> Iterator[str]:
         yield name
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one of Spark's settings for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

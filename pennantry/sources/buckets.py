@@ -5,24 +5,31 @@ partitioned that way already, so the largest shuffle is paid once, when they are
 knows of buckets only through its catalog, so a folder is entered there as an external table.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pennantry.runtime import external_name
+from pennantry.runtime import external_name, setting
 
 BUCKET_KEY = "matchup_id"
+PARTITIONS_IN_CATALOG = "spark.sql.hive.manageFilesourcePartitions"
 
 
-def write_bucketed(rows: DataFrame, path: str, buckets: int) -> None:
+def write_bucketed(rows: DataFrame, path: str, buckets: int, partition_by: Sequence[str]) -> None:
     writer = rows.repartition(buckets, BUCKET_KEY).write.bucketBy(buckets, BUCKET_KEY)
     with external_name(rows.sparkSession) as name:
-        writer.sortBy(BUCKET_KEY).saveAsTable(name, format="parquet", path=path)
+        writer.sortBy(BUCKET_KEY).saveAsTable(name, "parquet", partitionBy=partition_by, path=path)
 
 
-def read_bucketed(spark: SparkSession, path: str, schema: StructType, buckets: int) -> DataFrame:
-    with external_name(spark) as name:
+def read_bucketed(
+    spark: SparkSession, path: str, schema: StructType, buckets: int, partition_by: Sequence[str]
+) -> DataFrame:
+    partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    # The catalog entry is given up at once, so the partitions must come from the folder itself.
+    with external_name(spark) as name, setting(spark, PARTITIONS_IN_CATALOG, "false"):
         spark.sql(
-            f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
+            f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {partitions} "
             f"CLUSTERED BY ({BUCKET_KEY}) INTO {buckets:d} BUCKETS LOCATION :path",
             args={"path": path},
         )

@@ -10,6 +10,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pennantry.operators.sizes import measured
+from pennantry.operators.skew import attach
+from pennantry.runtime import materialize
 from pennantry.sources.releases import Release, Releases
 
 
@@ -37,12 +40,48 @@ class KeyedTable:
         latest = self.releases.latest()
         return latest.notes.get(name) if latest else None
 
-    def read(self, key_filter: Column | None = None) -> DataFrame:
-        """The current rows. A ``key_filter`` on a partition column skips the other folders."""
+    def read(self, key_filter: Column | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those whose keys pass ``key_filter`` and are among ``only``.
+
+        Both apply before the layers are joined, so the join costs what is picked. A filter on a
+        partition column skips the other folders.
+        """
+
+        def pick(rows: DataFrame) -> DataFrame:
+            rows = rows if key_filter is None else rows.where(key_filter)
+            return rows if only is None else attach(rows, only, self.keys, "left_semi")
+
         layers = self.layers()
         if not layers:
             raise FileNotFoundError(f"Nothing is published in {self.releases.folder}")
-        return self._combine(layers, F.lit(True) if key_filter is None else key_filter)
+        return self._combine(layers, pick)
+
+    def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
+        """Like ``replace``, but all stored rows stay."""
+        return self.replace(rows, scope=rows.limit(0), **notes)
+
+    def synchronize(self, rows: DataFrame, group: Sequence[str]) -> None:
+        """Make the table hold exactly ``rows``, by replacing the groups of keys that differ.
+
+        Both sides are only scanned, for a checksum per ``group``, which names some of the keys.
+        """
+        if not self.exists():
+            self.replace(rows)
+            return
+        stored = self.read()
+        checksum = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20)")
+        changed = measured(
+            rows.select(*group, checksum.alias("difference"))
+            .union(stored.select(*group, -checksum))
+            .groupBy(*group)
+            .agg(F.sum("difference").alias("difference"))
+            .where(F.col("difference") != 0)
+            .select(*group)
+        )
+        if not changed.isEmpty():
+            new, old = (attach(side, changed, group, "left_semi") for side in (rows, stored))
+            new = materialize(new)
+            self.replace(new, scope=new.unionByName(old))
 
     def replace(self, rows: DataFrame, scope: DataFrame | None = None, **notes: Any) -> DataFrame:
         """Store ``rows`` in place of the stored rows with the same keys, in one atomic step.
@@ -73,11 +112,13 @@ class KeyedTable:
                 raise FileNotFoundError(f"{layers[-1].path} needs release {below}, which is gone")
         return layers
 
-    def _combine(self, layers: Sequence[Release], wanted: Column) -> DataFrame:
+    def _combine(
+        self, layers: Sequence[Release], pick: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         if len(layers) == 1:
-            return layers[0].read("rows").where(wanted)
-        rows = self.releases.read_together("rows", layers).where(wanted).alias("stored")
-        keys = self.releases.read_together("keys", layers[:-1]).where(wanted).alias("later")
+            return pick(layers[0].read("rows"))
+        rows = pick(self.releases.read_together("rows", layers)).alias("stored")
+        keys = pick(self.releases.read_together("keys", layers[:-1])).alias("later")
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"later.{key}")) for key in self.keys]
         is_older = F.col("stored.release") < F.col("later.release")
         return rows.join(keys, [*same_key, is_older], "left_anti").drop("release")
@@ -95,7 +136,7 @@ class KeyedTable:
         folded = layers[:count]
         notes = {**folded[0].notes, "builds_on": folded[-1].notes["builds_on"]}
         with self.releases.draft(**notes) as release:
-            release.write({"rows": self._combine(folded, F.lit(True))}, self.partition_by)
+            release.write({"rows": self._combine(folded)}, self.partition_by)
             if notes["builds_on"]:
                 keys = self.releases.read_together("keys", folded).drop("release")
                 release.write({"keys": keys.distinct()})

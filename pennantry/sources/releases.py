@@ -35,6 +35,7 @@ class Release:
     number: int
     schemas: dict[str, dict] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    partitions: dict[str, list[str]] = field(default_factory=dict)
 
     def location(self, table: str) -> str:
         return f"{self.path}/table={table}"
@@ -43,20 +44,27 @@ class Release:
         if table not in self.schemas:
             raise LookupError(f"{self.path} has no table {table}, only {sorted(self.schemas)}")
         schema = StructType.fromJson(self.schemas[table])
+        path = self.location(table)
         if buckets := self._buckets(schema):
-            return read_bucketed(self.spark, self.location(table), schema, buckets)
-        return self.spark.read.schema(schema).parquet(self.location(table)).select(schema.names)
+            rows = read_bucketed(self.spark, path, schema, buckets, self.partitions.get(table, []))
+        else:
+            rows = self.spark.read.schema(schema).parquet(path)
+        return rows.select(schema.names)
 
     def write(self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> None:
-        """Write the tables as concurrent Spark jobs, so that small ones don't idle the cluster."""
+        """Write the tables as concurrent Spark jobs, so that small ones don't idle the cluster.
+
+        ``partition_by`` applies to the tables that have all its columns.
+        """
 
         def write_table(table: str) -> None:
             rows = tables[table]
+            partitions = list(partition_by) if set(partition_by) <= set(rows.columns) else []
             if buckets := self._buckets(rows.schema):
-                write_bucketed(rows, self.location(table), buckets)
+                write_bucketed(rows, self.location(table), buckets, partitions)
             else:
-                rows.write.partitionBy(*partition_by).parquet(self.location(table))
-            self.schemas[table] = rows.schema.jsonValue()
+                rows.write.partitionBy(partitions).parquet(self.location(table))
+            self.schemas[table], self.partitions[table] = rows.schema.jsonValue(), partitions
 
         with ThreadPoolExecutor(len(tables)) as pool:
             writes = [
@@ -71,7 +79,11 @@ class Release:
 
 
 class Releases:
-    """The releases in one output folder, on any file system that Spark can write to."""
+    """The releases in one output folder, on any file system that Spark can write to.
+
+    The folder is listed once. After that, only the numbers next to the highest are looked at, so
+    a stream doesn't slow down as its releases pile up.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -79,6 +91,7 @@ class Releases:
         root = self._path(str(folder))
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.folder = self._files.makeQualified(root).toString()
+        self._highest = 0
 
     def get(self, number: int) -> Release | None:
         """The release of that number, if it was published."""
@@ -93,17 +106,18 @@ class Releases:
         return filter(None, map(self.get, sorted(self._numbers(), reverse=True)))
 
     def latest(self) -> Release | None:
-        return next(self.newest_first(), None)
+        return self.get(self._highest_number()) or next(self.newest_first(), None)
 
     @contextmanager
     def draft(self, **notes: Any) -> Iterator[Release]:
         """A new release to write tables into, published if the block ends without an error."""
-        number = max(self._numbers(), default=0) + 1
+        number = self._highest_number() + 1
         release = Release(self.spark, self._release_path(number), number, notes=notes)
         yield release
         pending = self._path(release.path, f"{MANIFEST}.pending")
+        manifest = {"schemas": release.schemas, "partitions": release.partitions, "notes": notes}
         with closing(self._files.create(pending, False)) as stream:
-            stream.write(json.dumps({"schemas": release.schemas, "notes": notes}).encode())
+            stream.write(json.dumps(manifest).encode())
         if not self._files.rename(pending, self._path(release.path, MANIFEST)):
             raise OSError(f"Could not publish {release.path}")
 
@@ -126,6 +140,16 @@ class Releases:
     def _release_path(self, number: int) -> str:
         return f"{self.folder}/{PREFIX}{number:06d}"
 
+    def _highest_number(self) -> int:
+        def is_used(number: int) -> bool:
+            return self._files.exists(self._path(self._release_path(number)))
+
+        if not is_used(self._highest):
+            self._highest = max(self._numbers(), default=0)
+        while is_used(self._highest + 1):
+            self._highest += 1
+        return self._highest
+
     def _numbers(self) -> list[int]:
         """The numbers in use, by published releases and by abandoned drafts."""
         entries = self._files.globStatus(self._path(self.folder, f"{PREFIX}*")) or []

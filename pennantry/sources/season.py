@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from pennantry.rules import Rules
 from pennantry.sources.database import Database
+from pennantry.sources.layout import as_in_source
 from pennantry.sources.releases import Releases
 from pennantry.sources.schemas import PLAYER_FACTS, SCHEMAS, TEAM_FACTS, conform
 
+LeagueIds = Iterable[int] | None
+
 
 @dataclass(frozen=True)
 class Season:
@@ -22,6 +25,7 @@ class Season:
 
     A table is opened on first use and then kept, so its files are listed once and all steps of a
     job see the same ones. ``folder`` is where new files arrive, if there is such a place.
+    ``prune`` skips stored facts that can't belong to a narrowed schedule.
     """
 
     spark: SparkSession
@@ -29,16 +33,30 @@ class Season:
     rules: Rules = Rules()
     folder: str | None = None
     league_ids: tuple[int, ...] | None = None
+    week: int | None = None
+    prune: Callable[[DataFrame], DataFrame] | None = None
     exchanged: Mapping[str, DataFrame] = field(default_factory=dict)
     opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def open(cls, spark: SparkSession, source: Source, check: bool = False) -> Season:
+    def open(
+        cls,
+        spark: SparkSession,
+        source: Source,
+        league_ids: LeagueIds = None,
+        week: int | None = None,
+        check: bool = False,
+    ) -> Season:
         """Open a folder of ``<table>.parquet`` files, a stored snapshot or a database.
 
-        Files are read with the declared schemas. With ``check``, their own schemas are compared
-        with the declared ones first, as those of a database always are.
+        ``league_ids`` and ``week`` narrow it as ``for_leagues`` and ``for_week`` do. Files are
+        read with the declared schemas. With ``check``, their own schemas are compared with the
+        declared ones first, as those of a database always are.
         """
+        return cls._open_whole(spark, source, check).for_leagues(league_ids).for_week(week)
+
+    @classmethod
+    def _open_whole(cls, spark: SparkSession, source: Source, check: bool) -> Season:
         if isinstance(source, Season):
             return source
         if isinstance(source, Database):
@@ -60,10 +78,17 @@ class Season:
         empty = cls(spark, lambda table: spark.createDataFrame([], SCHEMAS[table]).limit(0))
         return empty.with_tables(**{table: conform(table, rows) for table, rows in frames.items()})
 
-    def table(self, name: str) -> DataFrame:
-        if name not in self.exchanged and name not in self.opened:
+    def stored(self, name: str) -> DataFrame:
+        """A whole table of the source, with its partition columns if that is a snapshot."""
+        if name not in self.opened:
             self.opened[name] = self.read(name)
-        rows = self.exchanged[name] if name in self.exchanged else self.opened[name]
+        return self.opened[name]
+
+    def table(self, name: str) -> DataFrame:
+        rows = self.exchanged[name] if name in self.exchanged else self.stored(name)
+        if self.prune and name in (TEAM_FACTS, PLAYER_FACTS):
+            rows = self.prune(rows)
+        rows = as_in_source(rows)
         if self.league_ids is not None and name in ("league", "matchup"):
             return rows.where(F.col("league_id").isin(*self.league_ids))
         return rows
@@ -80,7 +105,7 @@ class Season:
         """This season with some fields of its ``Rules`` changed."""
         return replace(self, rules=replace(self.rules, **changes))
 
-    def for_leagues(self, league_ids: Iterable[int] | None) -> Season:
+    def for_leagues(self, league_ids: LeagueIds) -> Season:
         """Only the given leagues, or all for None.
 
         A fact belongs to the league of its matchup, whatever its own ``league_id`` says, so
@@ -88,6 +113,10 @@ class Season:
         """
         return self if league_ids is None else replace(self, league_ids=tuple(league_ids))
 
+    def for_week(self, week: int | None) -> Season:
+        """Take ``week``, finished or not, as the current week of every league that schedules it."""
+        return self if week is None else replace(self, week=week)
+
     @property
     def leagues(self) -> DataFrame:
         return self.table("league")

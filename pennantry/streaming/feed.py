@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennantry.operators.sizes import measured
-from pennantry.operators.skew import attach
 from pennantry.runtime import materialize
 from pennantry.sources.keyed_table import KeyedTable
 from pennantry.sources.releases import output_folder
@@ -44,18 +43,26 @@ class Ledger:
         if not self.table.exists():
             return self.table.replace(self.merge(summaries), batch_id=batch_id)
         summaries = materialize(summaries)
-        touched = measured(summaries.select(self.table.keys).distinct())
-        known = attach(self._near(summaries), touched, self.table.keys, "left_semi")
+        known = stored_for(self.table, summaries)
         if self.table.note("batch_id") == batch_id:
             return known
         return self.table.replace(self.merge(known.unionByName(summaries)), batch_id=batch_id)
 
-    def _near(self, summaries: DataFrame) -> DataFrame:
-        """The stored rows in the partitions, a few weeks as a rule, that a batch falls into."""
-        wanted = F.lit(True)
-        for column in self.table.partition_by:
-            wanted &= F.col(column).isin(summaries.agg(F.collect_set(column)).first()[0])
-        return self.table.read(wanted)
+
+def stored_for(table: KeyedTable, rows: DataFrame) -> DataFrame:
+    """The stored rows with the keys of ``rows``, taken from only the partitions that hold them."""
+    keys = measured(rows.select(table.keys).distinct())
+    near = F.lit(True)
+    for column in table.partition_by:
+        near &= F.col(column).isin(keys.agg(F.collect_set(column)).first()[0])
+    return table.read(near, only=keys)
+
+
+def append_once(table: KeyedTable, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Append a batch unless Spark replays it after a stop, and return its stored rows."""
+    if table.note("batch_id") == batch_id:
+        return table.layers()[0].read("rows")
+    return table.append(rows, batch_id=batch_id)
 
 
 class Feed:

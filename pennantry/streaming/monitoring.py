@@ -10,11 +10,13 @@ from pennantry.functions.points import with_double_points
 from pennantry.functions.results import sums
 from pennantry.keys import DAY, LEAGUE, LEAGUE_WEEK, PLAYER_DAY
 from pennantry.operators import corrections
-from pennantry.operators.sizes import measured
+from pennantry.operators.ordering import with_positions
+from pennantry.operators.skew import attach
 from pennantry.operators.weeks import aggregate_by_week
+from pennantry.runtime import materialize
 from pennantry.sources.schemas import PLAYER_FACTS, TEAM_FACTS
 from pennantry.sources.season import Source
-from pennantry.streaming.feed import Feed, Ledger, Pace
+from pennantry.streaming.feed import Feed, Ledger, Pace, append_once, stored_for
 
 
 def stream_complete_weeks(
@@ -119,19 +121,22 @@ def stream_correction_alerts(
 
     A correction is matched with the last version of its player-day that was loaded in the
     ``look_back`` before it was issued. A fact that arrives after its correction revises the alert.
+
+    Loads and corrections are only appended to their logs. A batch looks up the corrections of its
+    player-days, and then the loads of just those corrected days.
     """
     feed = Feed(spark, source, output, pace)
     player_day = [*PLAYER_DAY, "period"]
-
-    def distinct_events(events: DataFrame) -> DataFrame:
-        event = [*player_day, "happened_at", "correction_id", "change_type"]
-        return events.groupBy(*event).agg(F.max("points").alias("points"))
-
-    ledger = Ledger(feed.table("events", player_day, ["period"]), distinct_events)
+    load_log = feed.table("loads", player_day, ["period"])
+    change_log = feed.table("corrections", player_day, ["period"])
     alerts = feed.table("alerts", ["correction_id"])
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        alerts.replace(_alerts(ledger.add(batch, batch_id), look_back))
+        is_load = F.col("correction_id").isNull()
+        news = append_once(load_log, batch.where(is_load), batch_id)
+        news = news.union(append_once(change_log, batch.where(~is_load), batch_id))
+        affected = materialize(stored_for(change_log, news).distinct())
+        alerts.replace(_alerts(affected, stored_for(load_log, affected), look_back))
 
     loads = (
         feed.stream(PLAYER_FACTS)
@@ -149,26 +154,27 @@ def stream_correction_alerts(
     return with_double_points(feed.run(events, absorb, alerts))
 
 
-def _alerts(events: DataFrame, look_back: timedelta) -> DataFrame:
-    """Walk each corrected player-day's timeline; no correction is paired with every load."""
-    is_correction = F.col("correction_id").isNotNull()
-    corrected = measured(events.where(is_correction).select(PLAYER_DAY).distinct())
-    timeline = Window.partitionBy(*PLAYER_DAY).orderBy("happened_at")
-    last_load = F.max(F.when(~is_correction, F.struct("happened_at", "points"))).over(timeline)
+def _alerts(changes: DataFrame, loads: DataFrame, look_back: timedelta) -> DataFrame:
+    """Number each player-day's loads in time, and give a correction the last number before it.
+
+    No correction is paired with every load, and a day with very many loads spreads over tasks.
+    """
+    is_load = F.col("correction_id").isNull()
+    versions = loads.groupBy(*PLAYER_DAY, "happened_at").agg(F.max("points").alias("points"))
+    events = changes.unionByName(versions, allowMissingColumns=True)
+    placed = with_positions(events, PLAYER_DAY, ["happened_at"], {"loads": is_load.cast("int")})
+    placed = placed.withColumn("load_no", F.col("loads_before") + F.col("loads_tied"))
+    load = [*PLAYER_DAY, "load_no"]
+    numbered = placed.where(is_load).select(*load, F.struct("happened_at", "points").alias("load"))
     age = F.unix_micros("happened_at") - F.unix_micros("load.happened_at")
     matched = F.coalesce(age <= _microseconds(look_back), F.lit(False))
-    return (
-        events.join(corrected, PLAYER_DAY, "left_semi")
-        .withColumn("load", last_load)
-        .where(is_correction)
-        .select(
-            "correction_id",
-            *PLAYER_DAY,
-            "change_type",
-            matched.alias("matched"),
-            F.when(matched, F.col("load.points")).alias("old_points"),
-            F.when(corrections.is_upsert(), F.col("points")).alias("new_points"),
-        )
+    return attach(placed.where(~is_load), numbered, load, "left").select(
+        "correction_id",
+        *PLAYER_DAY,
+        "change_type",
+        matched.alias("matched"),
+        F.when(matched, F.col("load.points")).alias("old_points"),
+        F.when(corrections.is_upsert(), F.col("points")).alias("new_points"),
     )
 
 

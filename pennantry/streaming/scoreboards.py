@@ -9,6 +9,7 @@ from pennantry.functions.results import SIDES, higher_side, plays_as, sums
 from pennantry.keys import DAY, LEAGUE, LEAGUE_WEEK, TEAM_DAY, TEAM_WEEK
 from pennantry.operators import luck, performers
 from pennantry.operators.skew import attach
+from pennantry.operators.weeks import with_matchup
 from pennantry.sources.schemas import PLAYER_FACTS, TEAM_FACTS
 from pennantry.sources.season import Source
 from pennantry.streaming.feed import Feed, Ledger, Pace
@@ -36,8 +37,7 @@ def stream_live_scores(
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         rows = (
-            latest_versions(batch, TEAM_DAY)
-            .join(feed.season().schedule, "matchup_id")
+            with_matchup(latest_versions(batch, TEAM_DAY), batch, feed.season().schedule)
             .withColumns({f"is_{side}": plays_as(side) for side in SIDES})
             .where(F.col("is_home") | F.col("is_away"))
         )

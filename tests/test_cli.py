@@ -34,3 +34,8 @@ def test_rules_can_be_changed(spark, tables, output):
     cli.main(["stream_top_performers", "--source", tables(**one_matchup()), *options])
     leaders = spark.read.parquet(output).where("team_id = 1")
     assert rows(leaders, "position", "point_total") == [("hitter", 12.0), ("pitcher", -3.0)]
+
+
+def test_leagues_and_week_can_be_chosen(spark, messy, output):
+    cli.main(["matchups", "--source", messy, "--league-ids", "2", "--week", "1", "--save", output])
+    assert set(rows(spark.read.parquet(output), "league_id", "week_num")) == {(2, 1)}

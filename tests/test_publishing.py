@@ -9,11 +9,11 @@ from pathlib import Path
 import pytest
 
 from pennantry.functions.points import with_double_points
+from pennantry.operators import ordering
 from pennantry.operators.recap import Wording
 from pennantry.plans import publishing
 from pennantry.plans.publishing.archive import CONTROL_COLUMNS
 from pennantry.plans.publishing.recaps import outbox
-from pennantry.runtime import MAX_TEXT_BYTES
 from pennantry.sources.releases import Releases
 from tests.cases import one_matchup
 from tests.support import (
@@ -22,7 +22,6 @@ from tests.support import (
     ask,
     assert_as_stated,
     rows,
-    settings,
     stated,
     stop_after_write,
     team_fact,
@@ -110,13 +109,12 @@ def test_a_league_split_over_tasks_gets_the_same_body(spark, messy, bodies):
         assert dict(rows(publishing.league_recaps(spark, messy), "league_id", "body")) == bodies
 
 
-@pytest.mark.parametrize("max_bytes, most_charts", [(10**6, 1), (800, 2)])
-def test_sections_join_up_to_the_body(spark, messy, bodies, max_bytes, most_charts):
-    with settings(spark, {MAX_TEXT_BYTES: max_bytes}):
+@pytest.mark.parametrize("rows_per_task", [10**6, 5])
+def test_sections_join_up_to_the_body(spark, messy, bodies, rows_per_task):
+    with as_if_huge(spark, rows_per_task):
         sections = publishing.recap_sections(spark, messy).toPandas().sort_values("section_no")
-    assert (sections.kind == "luck_chart").groupby(sections.league_id).sum().max() == most_charts
     side = "team (top_hitters )?(top_pitchers )?(worst )?"
-    grammar = f"heading greeting introduction (luck_chart )+(title box_score {side}{side})*"
+    grammar = f"heading greeting introduction luck_chart (title box_score {side}{side})*"
     assert set(sections.league_id) == set(bodies)
     for league, own in sections.groupby("league_id"):
         assert list(own.section_no) == list(range(1, len(own) + 1))
@@ -148,30 +146,27 @@ def test_message_headers_and_escaping(spark, tables):
     assert "Flo Fox ( pts)" in body
 
 
-def test_a_body_too_long_for_one_value_becomes_numbered_messages(spark, tables):
-    with settings(spark, {MAX_TEXT_BYTES: 500}):
-        recaps = publishing.league_recaps(spark, tables(**one_matchup()))
-    assert rows(recaps, "subject", "matchup_count") == [
-        ("Week 1 Fantasy Recap (1/2)", 0),
-        ("Week 1 Fantasy Recap (2/2)", 1),
-    ]
+def test_a_body_that_spark_cannot_hold_is_an_error(spark, messy, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_VALUE_BYTES", 500)
+    with as_if_huge(spark, rows_per_task=5), pytest.raises(ValueError, match="recap_pages"):
+        publishing.league_recaps(spark, messy, league_ids=[1])
 
 
-def test_a_flood_of_repeats_is_summed_up_in_the_box_score(spark, tables):
+@pytest.mark.parametrize("query", [publishing.league_recaps, publishing.recap_pages])
+def test_a_flood_of_repeats_is_shown_day_by_day(spark, tables, query):
     season = one_matchup()
-    season["team_facts"] += [team_fact(1, 1, 7, 1)] * 30_000
-    [(body,)] = rows(publishing.recap_pages(spark, tables(**season)), "body")
-    header = ["Day 14", "Later Days", "Total", "Offense", "Pitching"]
-    scores = ["27.50", "7.00", "-2.00", *["1.00"] * 11, "29989.00", "31.50", "28.00", "3.50"]
+    season["team_facts"] += [team_fact(1, 1, 7, 1)] * 20_001
+    [(body,)] = rows(query(spark, tables(**season)).where("matchup_count = 1"), "body")
+    header = ["Day 20004", "Total", "Offense", "Pitching"]
+    scores = ["27.50", "7.00", "-2.00", *["1.00"] * 20_001, "31.50", "28.00", "3.50"]
     assert "|".join([*header, "A & <B>", *scores]) in "|".join(Reader(body).lines)
 
 
-def test_a_long_recipient_list_is_stored_once(spark, tables, output):
-    recaps = publishing.league_recaps(
-        spark, tables(**one_matchup()), output, test_recipients=False, max_inline_recipients=2
-    )
-    assert rows(recaps, "recipients") == [(None,)]
-    assert Releases(spark, f"{output}/recipients").latest().read("recipients").count() == 3
+def test_a_recap_carries_all_of_a_long_recipient_list(spark, tables):
+    addresses = [f"fan{number:05d}@example.com" for number in range(10_001)]
+    season = {**one_matchup(), "email_list": [(email, 1, 0, None, None) for email in addresses]}
+    recaps = publishing.league_recaps(spark, tables(**season), test_recipients=False)
+    assert rows(recaps, "recipients") == [(";".join(addresses),)]
 
 
 def test_outbox_keeps_one_recap_per_league_and_week(spark, tables, output):

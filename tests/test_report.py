@@ -1,14 +1,13 @@
 """The weekly report on cases worked out by hand."""
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from pennantry import Season
-from pennantry.operators.weeks import during
 from pennantry.plans import report
 from pennantry.sources.releases import Releases
 from tests.cases import LUCK_GAMES, one_matchup
-from tests.support import played, rows, team_fact
+from tests.support import played, rows, team_fact, write_file
 
 
 def test_luck_chart(spark, tables):
@@ -96,6 +95,77 @@ def test_performers(spark, tables):
     assert rows(totals, "team_id", "point_total") == [(1, 31.5), (2, 0.0)]
 
 
+def test_outcomes_multiply_repeats_rank_nulls_last_and_skip_byes(spark, tables):
+    season = played((1, 1, 1, 10, 2, 10), (1, 1, 3, None, 4, 30), (1, 1, 5, 40, None, None))
+    season["team_facts"].append(team_fact(1, 1, None, 10, grain="weekly"))
+    tie = (1, 6, 0, 0, 1, 0, 0, 1)
+    outcomes = report.weekly_outcomes(spark, tables(**season))
+    assert rows(outcomes.drop("league_id", "week_num", "team_name")) == [
+        *[(1, *tie)] * 2,
+        *[(2, *tie)] * 2,
+        (3, 6, 6, 0, 0, 0, 0, 0, 0),
+        (4, 5, 6, 0, 0, 0, 1, 0, 0),
+    ]
+
+
+def test_luck_by_week(spark, tables):
+    luck = report.luck_by_week(spark, tables(**played(*LUCK_GAMES)), league_ids=[1])
+    assert rows(luck.where("team_id = 2"), "week_num", "luck_pts", "running_luck") == [
+        (1, -1, -1),
+        (2, 0, -1),
+        (3, 1, 0),
+    ]
+
+
+def test_luck_adjusted_standings(spark, tables):
+    season = Season.open(spark, tables(**played(*LUCK_GAMES[:2]))).with_rules(playoff_teams=2)
+    assert rows(report.luck_adjusted_standings(spark, season).drop("league_id", "team_name")) == [
+        (1, 1, 1, "in"),
+        (2, 3, 2, "robbed"),
+        (3, 2, 3, "lucky"),
+        (4, 4, 4, "out"),
+    ]
+
+
+def test_matchups_drop_byes_and_unknown_teams_only(spark, tables):
+    season = one_matchup()
+    season["team"].append((3, None))
+    season["matchup"] += [(2, 1, 1, 3, 3), (3, 1, 1, 1, None), (4, 1, 1, 9, 2), (5, 1, 2, 1, 2)]
+    assert rows(report.matchups(spark, tables(**season))) == [
+        (1, 1, 1, 1, "A & <B>", 2, "A & <B>"),
+        (1, 1, 2, 3, None, 3, None),
+    ]
+
+
+def test_lines_totals_and_summaries_keep_namesakes_apart(spark, tables):
+    source = tables(**one_matchup())
+    home = (
+        "Ann Able (12.00 pts)<br>Bo B&amp;B (8.00 pts)<br>Cy Cole (4.00 pts)",
+        "Ed  (6.50 pts)<br>Ann Able (-3.00 pts)<br>Gil Gray ( pts)",
+        "Ann Able (-3.00 pts)",
+    )
+    away = ("Flo Fox ( pts)", None, "Flo Fox ( pts)")
+    assert rows(report.performer_lines(spark, source)) == [(1, 1, 1, *home), (1, 1, 2, *away)]
+    assert rows(report.position_totals(spark, source), "team_id", "position", "point_total") == [
+        (1, "hitter", 28.0),
+        (1, "pitcher", 3.5),
+        (2, "hitter", 0.0),
+    ]
+    shown = ["side", "title", "day_3", "total", "top_hitters", "top_pitchers", "worst"]
+    assert rows(report.matchup_summaries(spark, source), *shown) == [
+        ("away", "A & <B> vs A & <B>", None, None, *away),
+        ("home", "A & <B> vs A & <B>", -2.0, 31.5, *home),
+    ]
+
+
+def test_daily_points_number_repeats_and_put_nulls_last(spark, tables):
+    season = one_matchup()
+    season["team_facts"] += [team_fact(1, 1, *row) for row in ((2, 7), (2, None), (None, 3))]
+    daily = report.team_daily_points(spark, tables(**season)).where("team_id = 1")
+    points = [27.5, 7.0, 7.0, None, -2.0, 3.0]
+    assert rows(daily, "day_of_week", "point_total") == list(enumerate(points, 1))
+
+
 def test_box_score_moves_days_left_and_needs_both_positions(spark, tables):
     scoring = report.team_scoring(spark, tables(**one_matchup()))
     shown = ["team_id", "day_1", "day_2", "day_3", "day_4", "total", "offense", "pitching"]
@@ -117,8 +187,9 @@ def test_a_flood_of_repeats_loses_no_points_from_the_stored_pivot(spark, tables,
     season["team_facts"] += [team_fact(1, 2, 7, 1)] * 1000
     pivot = report.daily_pivot(spark, tables(**season), output)
     assert rows(pivot.where("team_id = 2"), "num_days", "later_points") == [(1007, 993.0)]
-    later = Releases(spark, output).latest().read("later_days")
-    assert rows(later.agg(F.min("day_of_week"), F.sum("point_total"))) == [(367, 1007 - 366)]
+    stored = Releases(spark, output).latest().read("daily_pivot")
+    assert stored.columns[-2:] == ["day_1007", "num_days"]
+    assert rows(stored, "team_id", "day_367", "day_1007") == [(1, None, None), (2, 1, 1)]
 
 
 def test_a_league_alone_gives_the_same_rows(spark, messy):
@@ -131,11 +202,42 @@ def test_no_leagues_give_no_rows(spark, messy):
     assert rows(report.current_week(spark, Season.open(spark, messy).for_leagues([]))) == []
 
 
-def test_the_report_can_be_run_for_an_earlier_week(spark, messy):
-    week_3 = during(Season.open(spark, messy), spark.sql("SELECT 1L AS league_id, 3 AS week_num"))
+def test_the_report_can_be_run_for_chosen_leagues_and_a_week(spark, messy):
     parameters = {"league_id": 1, "matchup_period_id": 3}
     expected = rows(report.named_parameter_query(spark, messy, parameters=parameters))
-    assert rows(report.player_weekly_points(spark, week_3)) == expected != []
+    assert rows(report.player_weekly_points(spark, messy, league_ids=[1], week=3)) == expected != []
+
+
+def test_a_chosen_week_need_not_be_complete(spark, tables):
+    source = tables(
+        team=[(2, "Two")], matchup=[(1, 1, 4, 1, 2)], team_facts=[team_fact(1, 2, 22, 5)]
+    )
+    assert rows(report.team_daily_points(spark, source)) == []
+    assert rows(report.team_daily_points(spark, source, week=4)) == [(1, 4, 1, 2, "Two", 5.0)]
+
+
+def test_a_table_named_by_a_parameter_comes_from_the_given_source(spark, tables):
+    session, text = spark.newSession(), "SELECT team_name FROM IDENTIFIER(:t)"
+    for name in ("First", "Second"):
+        source = tables(team=[(1, name)])
+        result = report.named_parameter_query(session, source, text, {"t": "team"})
+        assert rows(result) == [(name,)]
+        assert not session.catalog.tableExists("team")
+
+
+def test_the_callers_own_views_are_left_as_they_were(spark, tables):
+    session = spark.newSession()
+    session.sql("SELECT 'mine' AS team_name").createTempView("team")
+    result = report.named_parameter_query(session, tables(team=[(1, "One")]), "FROM team SELECT *")
+    assert rows(result) == [(1, "One")]
+    assert rows(session.table("team")) == [("mine",)]
+
+
+def test_a_source_may_lack_tables_that_the_text_does_not_need(spark, tmp_path):
+    write_file(tmp_path / "team.parquet", "team", [(1, "One")])
+    assert rows(report.named_parameter_query(spark, tmp_path, "SELECT * FROM team")) == [(1, "One")]
+    with pytest.raises(AnalysisException, match="player"):
+        report.named_parameter_query(spark, tmp_path, "SELECT * FROM player")
 
 
 def test_named_parameters_narrow_the_query(spark, messy):

@@ -12,12 +12,24 @@ from pyspark.sql import functions as F
 
 from pennantry import Season
 from pennantry.catalog import QUERIES
-from pennantry.operators import ordering, skew
+from pennantry.operators import box_scores, ordering, skew, weeks
+from pennantry.operators.bloom import BloomFilter
+from pennantry.operators.components import connected_components
 from pennantry.operators.sizes import reads_little, will_broadcast
-from pennantry.runtime import MAX_TEXT_BYTES, materialize, shared_folder
-from tests.support import as_if_huge, decimal, final_plan, in_order, rows, settings
+from pennantry.runtime import ROWS_PER_TASK, materialize, shared_folder
+from tests.support import (
+    as_if_huge,
+    assert_as_stated,
+    decimal,
+    final_plan,
+    in_order,
+    rows,
+    settings,
+    team_fact,
+)
 
 COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
+UNAIDED = {COALESCING: False, "spark.sql.adaptive.forceOptimizeSkewedJoin": False}
 
 
 @pytest.fixture(scope="module")
@@ -79,17 +91,75 @@ def test_pieces_have_no_gaps_even_after_an_oversized_row(spark):
     assert rows(pieces, "piece_no", "piece_count") == [(number, 3) for number in (1, 1, 2, 3, 3, 3)]
 
 
-@pytest.mark.parametrize(
-    "name, keys, separator", [("recipients", 1, ";"), ("team_name_clashes", 4, ",")]
-)
-def test_a_list_too_long_for_one_value_goes_on_in_further_rows(spark, messy, name, keys, separator):
-    with settings(spark, {MAX_TEXT_BYTES: 8}):
-        pieces = rows(QUERIES[name](spark, messy))
-    whole = rows(QUERIES[name](spark, messy))
-    assert len(pieces) > len(whole)
-    for row in whole:
-        own = [piece[keys] for piece in pieces if piece[:keys] == row[:keys]]
-        assert sorted(separator.join(own).split(separator)) == sorted(row[keys].split(separator))
+@pytest.mark.parametrize("rows_per_task", [9, 10_000])
+def test_texts_of_any_length_are_joined_into_one_row(spark, lopsided, rows_per_task):
+    text = F.when(F.col("weight") > 0, F.col("value").cast("string"))
+    counts, expected = {"values": text.isNotNull()}, []
+    for key in {group for _, group, _, _ in lopsided}:
+        own = sorted(v for _, g, v, w in lopsided if g == key and w and v is not None)
+        expected.append((key, ";".join(f"{value:.2f}" for value in own), len(own)))
+    with as_if_huge(spark, rows_per_task):
+        joined = ordering.join_texts(
+            frame(spark, lopsided), ["group"], ["value"], {"all": text}, ";", counts
+        )
+        assert rows(joined) == in_order(expected)
+
+
+def test_a_hot_matchup_is_split_without_adaptive_help(spark):
+    hot = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("matchup_id")
+    facts = spark.range(0, 12_000, numPartitions=8).select(hot, F.col("id").alias("team_id"))
+    sums, schedule = facts.groupBy(*facts.columns).count(), spark.range(12_000).toDF("matchup_id")
+    with as_if_huge(spark, 500), settings(spark, UNAIDED):
+        joined = weeks.with_matchup(sums, facts, schedule)
+        tasks = Counter(rows(joined.select(F.spark_partition_id())))
+    assert tasks.total() == 12_000 and max(tasks.values()) < 2000
+
+
+def test_a_heavily_restated_team_week_is_numbered_by_many_tasks(spark, tables):
+    restated = [team_fact(1, 1, 1, points) for points in range(6000)]
+    source = tables(team=[(1, "One")], matchup=[(1, 1, 1, 1, 2)], team_facts=restated)
+    with settings(spark, {ROWS_PER_TASK: 200, **UNAIDED}):
+        runs = box_scores.daily_runs(Season.open(spark, source))
+        found = rows(runs.select("first_day", "points", F.spark_partition_id()))
+    assert [row[:2] for row in found] == [(points + 1, points) for points in range(6000)]
+    assert max(Counter(task for *_, task in found).values()) < 2000
+
+
+def test_other_weeks_are_dropped_before_the_first_shuffle(spark, messy):
+    with as_if_huge(spark, 10_000):
+        plan = final_plan(QUERIES["top_performers"](spark, messy))
+    above_scan = plan[: re.search(r"FileScan parquet \[[^\]]*lineup_slot_id", plan).start()]
+    assert "_bloom_word" in above_scan.rpartition("Exchange hashpartitioning")[2]
+
+
+@pytest.mark.parametrize("buckets", [None, 3])
+def test_a_snapshot_is_read_only_in_the_current_weeks_folder(spark, messy, output, buckets):
+    QUERIES["source_snapshot"](spark, messy, output, buckets=buckets)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        top = QUERIES["top_performers"](spark, output)
+        scan = re.search(r"FileScan parquet \S*lineup_slot_id.*", final_plan(top)).group()
+    filters = re.search(r"PartitionFilters: (.*), PushedFilters", scan).group(1)
+    assert re.search(r"stored_age#\d+ = 0", filters) and re.search(r"grain#\d+ = daily", filters)
+    assert_as_stated(top, messy, "top_performers")
+    earlier = (rows(QUERIES["team_scoring"](spark, source, week=2)) for source in (output, messy))
+    assert next(earlier) == next(earlier) != []
+
+
+def test_a_bloom_filter_loses_no_key_and_stops_most_others(spark):
+    keys = spark.range(0, 30_000, 3).union(spark.sql("SELECT NULL"))
+    probes = spark.range(30_000).union(spark.sql("SELECT NULL"))
+    bloom = BloomFilter(keys, "id")
+    assert keys.subtract(bloom.possible(probes)).isEmpty()
+    assert 19_900 < bloom.impossible(probes).count() <= 20_000
+
+
+@pytest.mark.parametrize("rows_per_task", [5, 10_000])
+def test_connected_components(spark, rows_per_task):
+    chain = random.Random(1).sample(range(10, 40), 30)
+    links = [*zip(chain, chain[1:]), (2, 1), (1, 2), (3, 3), (4, None)]
+    with as_if_huge(spark, rows_per_task):
+        found = connected_components(spark.createDataFrame(links, "node long, neighbour long"))
+        assert rows(found) == [(2, 1), *((node, 10) for node in range(11, 40))]
 
 
 def test_many_copies_are_emitted_by_many_tasks(spark):
@@ -153,4 +223,5 @@ def test_top_lists_are_cut_before_the_shuffle_and_scans_are_narrow(spark, messy,
         plan = final_plan(QUERIES[name](spark, messy))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
     assert "EqualTo(agg_type,daily)" in plan
-    assert not re.search("loaded_at|Broadcast|Cartesian|Python|SinglePartition", plan)
+    assert not re.search("loaded_at|NestedLoop|Cartesian|Python|SinglePartition", plan)
+    assert all("_bloom_word" in join for join in re.findall("BroadcastHashJoin.*", plan))

@@ -1,6 +1,7 @@
 """Streams fed in pieces, out of order and with a crash, end where the whole table does."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -9,14 +10,16 @@ from pyspark.errors import StreamingQueryException
 from pennantry import streaming
 from pennantry.keys import LEAGUE_WEEK
 from pennantry.sources.keyed_table import KeyedTable
+from pennantry.sources.releases import Releases
 from pennantry.sources.schemas import TEAM_FACTS
-from pennantry.streaming.feed import Feed
+from pennantry.streaming.feed import Feed, stored_for
 from tests.messy_season import messy_tables
 from tests.support import (
     SHORT_NAMES,
     assert_as_stated,
     at,
     correction,
+    final_plan,
     player_fact,
     rows,
     stop_after_write,
@@ -110,6 +113,27 @@ def test_a_late_fact_revises_its_alert(spark, tables, output):
     assert alerts() == [(True, 3.0, 5.0)]
 
 
+def test_a_small_late_batch_does_not_shuffle_the_stored_rows(spark, output):
+    table = KeyedTable(spark, output, ["id", "period"], ["period"])
+    for start in (0, 2000, 1000):
+        table.replace(spark.range(start, start + 2000).selectExpr("id", "int(id % 9) AS period"))
+    batch = spark.sql("VALUES (3L, 3), (1500L, 6) AS t(id, period)")
+    found = stored_for(table, batch)
+    assert rows(found) == rows(batch)
+    plan = final_plan(found)
+    assert "Exchange hashpartitioning" not in plan
+    assert re.search(r"PartitionFilters: \[period#\d+ IN", plan)
+
+
+def test_releases_are_listed_once_however_many_batches_follow(spark, output, monkeypatch):
+    table = KeyedTable(spark, output, ["id"])
+    for _ in range(2):
+        table.append(spark.range(1))
+    monkeypatch.delattr(Releases, "_numbers")
+    table.append(spark.range(1))
+    assert table.read().count() == 3
+
+
 def test_a_file_with_an_old_date_still_counts(spark, tables, output):
     source = tables(team_facts=[team_fact(1, 1, 1, 1)])
     streaming.stream_load_sessions(spark, source, output)
