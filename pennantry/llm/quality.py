@@ -1,7 +1,7 @@
 """Quality rules: a document is kept if it is distributed like the prose of some language.
 
-Two histograms describe a text: its characters by class, and its words by which of a language's
-commonest words they are, if any. Each is compared with the language's reference by the
+Two histograms describe a text: its characters by class, and its words as one of a language's
+commonest, another short one or a long one. Each is compared with the language's reference by the
 Jensen-Shannon distance. Everything here is built-in Spark functions, and no text is shuffled.
 """
 
@@ -37,8 +37,8 @@ class QualityRules:
     max_repeat_percent: int = 50
     max_char_distance: float = 0.17
     char_noise: float = 4.0
-    max_word_distance: float = 0.34
-    word_noise: float = 4.0
+    max_word_distance: float = 0.25
+    word_noise: float = 3.0
     common_words: int = 16
     common_word_chars: int = 4
     min_reference_words: int = 1000
@@ -47,7 +47,10 @@ class QualityRules:
 
 @dataclass(frozen=True)
 class Reference:
-    """A language's shares of the character ``classes``, and those of its common ``words``."""
+    """A language's shares of the character ``classes``, and its common ``words``.
+
+    ``shares`` has that of each of those, then of the other short words, then of the long ones.
+    """
 
     lang: str | None
     classes: list[float]
@@ -79,8 +82,8 @@ def assess_quality(
     - ``base_failed``: too short or too repetitive for its histograms to mean anything.
     - ``kept``: it passes those guards and the limits on both distances.
     - ``char_distance`` and ``word_distance``, from 0 to 1, to the reference of ``nearest_lang``.
-      That is the row's ``lang`` if the text fits it, and otherwise the one that it fits best, so
-      a null or wrong label does no harm.
+      That is the row's ``lang``, unless the text doesn't fit it and is nearer to a language whose
+      common words it uses. So a null or wrong label does no harm.
 
     Unless references are given, they come from ``docs``, whose measurements are stored for that
     with the ``columns``. Without any reference, the distances are null and the guards decide. A
@@ -119,7 +122,10 @@ def _references(profiles: DataFrame, rules: QualityRules) -> list[Reference]:
     languages = (
         profiles.where(F.col("n_words") > 0)
         .groupBy("lang")
-        .agg(F.sum("n_words").alias("total"), F.array(*map(F.median, shares)).alias("classes"))
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n_words", "n_short_words")),
+            F.array(*map(F.median, shares)).alias("classes"),
+        )
     )
     words = F.split(F.replace("short_words", F.lit(GAP), F.lit(" ")), " ")
     vocabulary = (
@@ -135,17 +141,22 @@ def _references(profiles: DataFrame, rules: QualityRules) -> list[Reference]:
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("commonest"))
     )
-    languages = attach(languages, commonest, ["lang"], "left")
-    largest = languages.orderBy(F.desc("total"), "lang").limit(rules.max_references).collect()
+    listed = F.coalesce("commonest", F.array())
+    largest = (
+        attach(languages, commonest, ["lang"], "left")
+        .withColumns({"words": listed["word"], "shares": _word_shares(listed["count"])})
+        .orderBy(F.desc("n_words"), "lang")
+        .take(rules.max_references)
+    )
     return [
         Reference(
             language.lang,
             [share / (sum(language.classes) or 1) for share in language.classes],
-            [entry["word"] for entry in language.commonest or []],
-            [entry["count"] / language.total for entry in language.commonest or []],
+            language.words,
+            language.shares,
         )
         for language in largest
-        if language.total >= min(rules.min_reference_words, largest[0].total)
+        if language.n_words >= min(rules.min_reference_words, largest[0].n_words)
     ]
 
 
@@ -155,11 +166,12 @@ def _best_fit(references: Sequence[Reference], rules: QualityRules) -> Column:
     char_limit = F.sqrt(rules.max_char_distance**2 + rules.char_noise / n_words)
     word_limit = F.sqrt(rules.max_word_distance**2 + rules.word_noise / n_words)
     everyone = F.from_json(F.lit(json.dumps(list(map(asdict, references)))), REFERENCES_TYPE)
-    own = F.filter(everyone, lambda reference: reference["lang"].eqNullSafe(F.col("lang")))
+    own = F.filter(everyone, _is_own)
 
     def with_excess(fit: Column) -> Column:
         excess = F.greatest(fit["char_distance"] / char_limit, fit["word_distance"] / word_limit)
-        return F.struct(excess.alias("excess"), *(fit[name].alias(name) for name in FIT))
+        order = [fit["unrelated"].alias("unrelated"), excess.alias("excess")]
+        return F.struct(*order, *(fit[name].alias(name) for name in FIT))
 
     def nearest(candidates: Column) -> Column:
         return F.array_min(F.transform(F.transform(candidates, _distances), with_excess))
@@ -173,16 +185,27 @@ def _best_fit(references: Sequence[Reference], rules: QualityRules) -> Column:
 def _distances(reference: Column) -> Column:
     spaced = _between_spaces(F.col("short_words"))
 
-    def share(word: Column) -> Column:
+    def count(word: Column) -> Column:
         removed = F.octet_length(spaced) - F.octet_length(F.replace(spaced, _between_spaces(word)))
-        return removed / (F.octet_length(word) + 2) / F.col("n_words")
+        return removed / (F.octet_length(word) + 2)
+
+    def common(shares: Column) -> Column:
+        return _total(F.slice(shares, 1, F.size(reference["words"])))
+
+    def compare(shares: Column) -> Column:
+        lacks_its_words = common(shares) < common(reference["shares"]) / 2
+        return F.struct(
+            (lacks_its_words & ~_is_own(reference)).alias("unrelated"),
+            reference["lang"].alias("nearest_lang"),
+            jensen_shannon(F.col("classes"), reference["classes"]).alias("char_distance"),
+            jensen_shannon(shares, reference["shares"]).alias("word_distance"),
+        )
 
-    words = _let(F.transform(reference["words"], share), _with_rest)
-    return F.struct(
-        reference["lang"].alias("nearest_lang"),
-        jensen_shannon(F.col("classes"), reference["classes"]).alias("char_distance"),
-        jensen_shannon(words, _with_rest(reference["shares"])).alias("word_distance"),
-    )
+    return _let(_let(F.transform(reference["words"], count), _word_shares), compare)
+
+
+def _is_own(reference: Column) -> Column:
+    return reference["lang"].eqNullSafe(F.col("lang"))
 
 
 def _between_spaces(text: Column) -> Column:
@@ -193,8 +216,11 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _with_rest(shares: Column) -> Column:
-    return F.concat(shares, F.array(F.greatest(1 - _total(shares), F.lit(0.0))))
+def _word_shares(common: Column) -> Column:
+    """The histogram of words, from the counts of the ``common`` ones."""
+    short, everything = F.col("n_short_words"), F.col("n_words")
+    counts = F.concat(common, F.array(short - _total(common), everything - short))
+    return F.transform(counts, lambda count: count / everything)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

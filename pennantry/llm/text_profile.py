@@ -25,7 +25,8 @@ GAP = "  "
 def profile_texts(rows: DataFrame, short_word_chars: int) -> DataFrame:
     """Exchange ``text`` for its ``COUNTS``, its share of each class and its short words.
 
-    ``classes`` holds nulls for an empty text. ``short_words`` are joined by ``GAP``.
+    ``classes`` holds nulls for an empty text. ``short_words`` are joined by ``GAP``, and
+    ``n_short_words`` counts them.
     """
     others = [name for name in rows.columns if name != "text"]
     rows = _with_classes(rows.withColumn("text", F.coalesce("text", F.lit(""))))
@@ -40,11 +41,12 @@ def profile_texts(rows: DataFrame, short_word_chars: int) -> DataFrame:
         F.size(F.array_distinct(covered)),
     ]
     short_words = F.filter("words", lambda word: F.length(word) <= short_word_chars)
-    return rows.select(
+    return rows.withColumn("short", short_words).select(
         *others,
         *(count.cast("long").alias(name) for name, count in zip(COUNTS, counts)),
         F.transform("classes", lambda count: F.try_divide(count, "chars")).alias("classes"),
-        F.concat_ws(GAP, short_words).alias("short_words"),
+        F.concat_ws(GAP, "short").alias("short_words"),
+        F.size("short").alias("n_short_words"),
     )
 
 

@@ -49,11 +49,11 @@ def test_counts_of_odd_and_repetitive_texts(spark):
 
 
 def test_distances(spark):
-    reference = Reference("x", [0.9, 0, 0.05, 0.05, 0, 0], ["a", "of"], [0.3, 0.2])
-    judged = assess_quality(documents(spark, [(1, "a a of Big, 12 # ~")]), [reference])
+    reference = Reference("x", [0.9, 0, 0.05, 0.05, 0, 0], ["a", "of"], [0.3, 0.2, 0.1, 0.4])
+    judged = assess_quality(documents(spark, [(1, "a a of Big, 12 # ~ whale")]), [reference])
     [found] = rows(judged, "char_distance", "word_distance")
-    expected = distance([12, 1, 1, 1, 2, 1], reference.classes), distance([2, 1, 4], [3, 2, 5])
-    assert found == pytest.approx(expected)
+    assert found[0] == pytest.approx(distance([18, 1, 1, 1, 2, 1], reference.classes))
+    assert found[1] == pytest.approx(distance([2, 1, 4, 1], reference.shares))
 
 
 def test_junk_goes_and_prose_stays_whatever_its_label(spark, clean):
