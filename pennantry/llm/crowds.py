@@ -6,15 +6,37 @@ first shingle they share. That rules out those that only quote, and leaves the o
 shingles to meet on.
 """
 
+from dataclasses import dataclass
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pennantry.functions.draws import uniform
 from pennantry.llm.partenum import PartEnum
 from pennantry.llm.ragged import by_bytes
 from pennantry.operators.skew import attach
 from pennantry.runtime import materialize_as_table
 
+HOSTS = ["shingle", "other_component"]
+
+
+@dataclass(frozen=True)
+class OpenPairs:
+    """Pairs that may be similar, as ``visits`` of documents to components of ``partners``."""
+
+    visits: DataFrame
+    partners: DataFrame
+
+    def meetings(self) -> int:
+        """What listing all the pairs would cost, in joined rows."""
+        return self.visits.agg(F.zeroifnull(F.sum("members"))).first()[0]
+
+    def up_to(self, turn: float = 1.0) -> DataFrame:
+        """The pairs whose smaller document's turn, a fixed draw from 0 to 1, has come."""
+        partners = self.partners.where(_turn() <= turn)
+        return attach(self.visits, partners, HOSTS).where(_possible()).select("doc_id", "other_id")
+
 
 def rarest_shingles(texts: DataFrame, scheme: PartEnum) -> DataFrame:
     """Each ``shingle`` that may be the first that ``doc_id``, of ``size``, shares with a partner.
@@ -71,28 +93,31 @@ def likely_pairs(rarest: DataFrame) -> DataFrame:
     )
 
 
-def possible_pairs(rarest: DataFrame, components: DataFrame | None = None) -> DataFrame:
+def open_pairs(
+    rarest: DataFrame, components: DataFrame | None = None, settled: float = 0.0
+) -> OpenPairs:
     """All pairs that may be similar, but for those within one of the known ``components``.
 
     A document meets each component once, by its bounds, and only then that component's members.
+    Pairs up to the turn ``settled`` are left out too.
     """
     if components is None:
         rarest = rarest.withColumn("component", F.col("doc_id"))
     else:
         rarest = rarest.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         rarest = rarest.withColumn("component", F.coalesce("component", "doc_id"))
-    others = _as_smaller_partner(rarest)
-    group = ["shingle", "other_component"]
-    bounds = others.groupBy(*group).agg(
-        F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
+    partners = _as_smaller_partner(rarest).where(_turn() > settled)
+    bounds = partners.groupBy(*HOSTS).agg(
+        F.count("*").alias("members"),
+        F.min("other_size").alias("other_size"),
+        F.max("other_reach").alias("other_reach"),
     )
-    possible = _within_reach() & (F.col("other_size") <= F.col("size"))
     visits = (
         attach(rarest, bounds, ["shingle"])
-        .where(possible & (F.col("component") != F.col("other_component")))
-        .select(*group, "doc_id", "size", "reach")
+        .where(_possible() & (F.col("component") != F.col("other_component")))
+        .select(*HOSTS, "members", "doc_id", "size", "reach")
     )
-    return attach(visits, others, group).where(possible).select("doc_id", "other_id")
+    return OpenPairs(materialize_as_table(visits), partners)
 
 
 def _as_smaller_partner(rarest: DataFrame) -> DataFrame:
@@ -104,3 +129,11 @@ def _as_smaller_partner(rarest: DataFrame) -> DataFrame:
 
 def _within_reach() -> Column:
     return (F.col("size") <= F.col("other_reach")) & (F.col("other_size") <= F.col("reach"))
+
+
+def _possible() -> Column:
+    return _within_reach() & (F.col("other_size") <= F.col("size"))
+
+
+def _turn() -> Column:
+    return uniform(F.col("other_id"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennantry.llm.crowds import likely_pairs, possible_pairs, rarest_shingles
+from pennantry.llm.crowds import likely_pairs, open_pairs, rarest_shingles
 from pennantry.llm.frames import restore_row, whole_row
 from pennantry.llm.partenum import PartEnum
 from pennantry.llm.ragged import by_bytes
@@ -30,6 +30,8 @@ from pennantry.operators.skew import attach
 from pennantry.runtime import materialize_as_table
 
 PAIR = ["doc_id", "other_id"]
+# What the first pass over the open pairs of crowds may cost, per shingle that they meet on.
+MEETINGS_PER_SHINGLE = 8
 
 
 class JaccardJoin(NamedTuple):
@@ -53,7 +55,7 @@ class _Candidates(NamedTuple):
 def jaccard_join(docs: DataFrame, scheme: PartEnum = PartEnum()) -> JaccardJoin:
     """Every link between different sets. To group documents, ``near_duplicates`` is cheaper."""
     found = _find_candidates(docs, scheme)
-    links = _verify(found.pairs.union(possible_pairs(found.crowds)), found.texts, scheme)
+    links = _verify(found.pairs.union(open_pairs(found.crowds).up_to()), found.texts, scheme)
     degrees = links.select(F.explode(F.array(*PAIR)).alias("class_id")).groupBy("class_id").count()
     members = attach(found.members, degrees, ["class_id"], "left")
     n_links = F.zeroifnull("count").alias("n_links")
@@ -64,13 +66,21 @@ def near_duplicates(docs: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id that links reach.
 
     The members of a crowd are first checked against its centre, and after that only pairs that
-    aren't connected yet, so a group of near copies costs in proportion to its size.
+    aren't connected yet, so a group of near copies costs in proportion to its size. If those
+    pairs are many, they are taken in passes of doubling size, whose links settle most of the rest.
     """
     found = _find_candidates(docs, scheme)
     links = _verify(found.pairs.union(likely_pairs(found.crowds)), found.texts, scheme)
-    more_links = _verify(possible_pairs(found.crowds, _connect(links)), found.texts, scheme)
+    budget, settled = MEETINGS_PER_SHINGLE * found.crowds.count(), 0.0
+    while budget and settled < 1:
+        remaining = open_pairs(found.crowds, _connect(links), settled)
+        if not (meetings := remaining.meetings()):
+            break
+        settled = 1 - (1 - settled) * max(1 - budget / meetings, 0)
+        links = links.union(_verify(remaining.up_to(settled), found.texts, scheme))
+        budget *= 2
     copies = found.members.withColumnRenamed("class_id", "other_id")
-    components = _connect(links, more_links, copies).withColumnRenamed("node", "doc_id")
+    components = _connect(links, copies).withColumnRenamed("node", "doc_id")
     return found.members.join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )

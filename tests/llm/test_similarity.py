@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 
 from pennantry.catalog import plain_sql
-from pennantry.llm import queries
-from pennantry.llm.crowds import likely_pairs, possible_pairs, rarest_shingles
+from pennantry.llm import queries, similarity
+from pennantry.llm.crowds import likely_pairs, open_pairs, rarest_shingles
 from pennantry.llm.partenum import PartEnum
 from pennantry.llm.ragged import Ragged
 from pennantry.llm.similarity import drop_near_duplicates, jaccard_join, near_duplicates
@@ -24,9 +24,9 @@ def shingles(text):
 def similar_pairs(data):
     sets = [(doc_id, shingles(text)) for doc_id, text, *_ in data if doc_id is not None]
     return [
-        (one_id, other_id, len(one & other) / len(one | other))
+        (one_id, other_id, common / len(one | other))
         for (one_id, one), (other_id, other) in combinations(sets, 2)
-        if one and 100 * len(one & other) >= 75 * len(one | other)
+        if one and 100 * (common := len(one & other)) >= 75 * (len(one) + len(other) - common)
     ]
 
 
@@ -90,7 +90,20 @@ def test_a_crowd_is_not_paired_with_itself(spark):
     rarest = rarest_shingles(documents(spark, copies + quotes), PartEnum())
     assert 390 < likely_pairs(rarest).count() <= 400
     connected = spark.range(400).selectExpr("id AS node", "0L AS component")
-    assert possible_pairs(rarest, connected).isEmpty()
+    assert open_pairs(rarest, connected).meetings() == 0
+
+
+def test_a_crowd_without_a_centre_is_settled_without_checking_most_pairs(spark, monkeypatch):
+    original, checked, verify = prose(1, 150), [], similarity._verify
+    data = [(seed, edited(original, 3, seed)) for seed in range(1200)]
+
+    def counting(pairs, *arguments):
+        checked.append(pairs.distinct().count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(similarity, "_verify", counting)
+    assert rows(near_duplicates(documents(spark, data))) == components(data)
+    assert len(checked) > 2 and sum(checked) < len(data) ** 2 / 2 / 4
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
