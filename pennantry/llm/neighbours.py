@@ -25,8 +25,10 @@ from pennantry.llm.ragged import Ragged
 from pennantry.operators.ordering import first_rows
 from pennantry.runtime import materialize_as_table
 
-# A task holds a block of the index and a block of queries, each of about this many components.
+# A task holds a block of the index of about this many components. Its block of queries can be
+# larger, as they have no codes to unpack, and the index is copied once for each such block.
 BLOCK_COMPONENTS = 2**19
+QUERY_BLOCK_FACTOR = 8
 # It estimates about this many inner products at a time.
 ESTIMATES_AT_ONCE = 2**21
 # What single precision may add to the error of a unit vector's estimate.
@@ -85,7 +87,8 @@ def search_index(
     into blocks, each pair of blocks is searched in one task, and the blocks' best are merged.
     """
     queries = materialize_as_table(_usable(queries))
-    blocks, query_blocks = (_blocks(rows, block_components) for rows in (index.rows, queries))
+    blocks = _blocks(index.rows, block_components)
+    query_blocks = _blocks(queries, block_components * QUERY_BLOCK_FACTOR)
     rotation = index.rotation
 
     def search_tile(stored: pa.Table, asked: pa.Table) -> pa.Table:

@@ -9,6 +9,7 @@ Every attempt of a task writes under names of its own, and the manifest, which S
 lists only those of the attempts that counted. Files that it doesn't list are no part of the data.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -109,10 +110,10 @@ def open_part(uri: str, dtype: str) -> tuple[np.ndarray, Ragged]:
 
 
 def _parts_folder(spark: SparkSession, folder: str) -> str:
-    """As a full URI, so that tasks take it for the same place as Spark does."""
+    """As a full URI in PyArrow's spelling, so that tasks take it for the same place as Spark does."""
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/parts")
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return files.makeQualified(path).toUri().toASCIIString()
+    return re.sub("^s3a:", "s3:", files.makeQualified(path).toUri().toASCIIString())
 
 
 def _write_part(

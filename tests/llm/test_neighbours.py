@@ -59,8 +59,9 @@ def test_ties_unusable_vectors_and_few_candidates(spark):
 
 def test_of_many_copies_the_lowest_ids_are_nearest(spark):
     table = embeddings(spark, [(number, [0.1, 0.7, -0.3]) for number in range(900)])
-    found = search_index(build_index(table), table.where("vec_id = 1"), 3, block_components=900)
-    assert rows(found, "rank", "vec_id") == [(1, 0), (2, 2), (3, 3)]
+    found = search_index(build_index(table), table, 3, block_components=300)
+    assert found.count() == 900 * 3
+    assert rows(found.where("query_id = 1"), "rank", "vec_id") == [(1, 0), (2, 2), (3, 3)]
 
 
 def test_an_empty_table(spark):
