@@ -2,8 +2,12 @@
 
 Each stage takes the session, what the stage before it kept, and the source folder. All but the
 last return rows with the columns that they were given, whatever those are.
+
+    python corpus_pipeline.py SOURCE_FOLDER NEW_OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +17,7 @@ from pennantry.llm.mixing import mix_sources
 from pennantry.llm.quality import assess_quality
 from pennantry.llm.queries import MIXTURE, lay_out_sequences, read_documents
 from pennantry.llm.similarity import drop_near_duplicates
-from pennantry.runtime import materialize_as_table
+from pennantry.runtime import build_session, materialize_as_table
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the layout of the sequences")
+    folders = parser.parse_args()
+    run(build_session(), folders.source).write.parquet(folders.output)
