@@ -110,7 +110,7 @@ def open_part(uri: str, dtype: str) -> tuple[np.ndarray, Ragged]:
 
 
 def _parts_folder(spark: SparkSession, folder: str) -> str:
-    """As a full URI in PyArrow's spelling, so that tasks take it for the same place as Spark does."""
+    """As a full URI in PyArrow's spelling, so that tasks find the same place as Spark does."""
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/parts")
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
     return re.sub("^s3a:", "s3:", files.makeQualified(path).toUri().toASCIIString())

@@ -9,6 +9,7 @@ import codecs
 import os
 import re
 import struct
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -87,9 +88,9 @@ class Tokenizer:
     def _look_up(self, segments: np.ndarray) -> list[bytes]:
         known = self._state.value["known"]
         found = list(map(known.get, segments))
-        encode = self._library.encode
-        for index in [index for index, ids in enumerate(found) if ids is None]:
-            ids = encode(segment := segments[index])
+        new = [index for index, ids in enumerate(found) if ids is None]
+        batch = segments[new].tolist()
+        for index, segment, ids in zip(new, batch, self._library.encode_batch(batch)):
             found[index] = struct.pack(f"<{len(ids)}I", *ids)
             if len(known) < REMEMBERED_SEGMENTS and len(segment) <= REMEMBERED_BYTES:
                 known[segment] = found[index]
@@ -129,13 +130,17 @@ class _Tokenizers:
         cuts = [spaces, lines[_is_letter(data, lines)], stops[_is_letter(data, stops - 1)]]
         return texts, np.concatenate(cuts)
 
-    def encode(self, segment: bytes) -> list[int]:
-        """A plain word skips the library's splitting step, which takes most of its time."""
-        if self.keeps_words_apart and PLAIN_WORD.fullmatch(segment):
-            spelled = codecs.charmap_decode(segment, None, self.alphabet)[0]
-            return [token.id for token in self.merge(spelled)]
-        text = segment.decode(errors="replace")
-        return self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def encode_batch(self, segments: list[bytes]) -> Iterator[list[int]]:
+        """Plain words skip the library's splitting step, which takes most of its time."""
+        is_plain = [self.keeps_words_apart and bool(PLAIN_WORD.fullmatch(one)) for one in segments]
+        others = _decoded(one for one, plain in zip(segments, is_plain) if not plain)
+        encodings = iter(self.model.encode_batch_fast(others, add_special_tokens=False))
+        for segment, plain in zip(segments, is_plain):
+            if plain:
+                spelled = codecs.charmap_decode(segment, None, self.alphabet)[0]
+                yield [token.id for token in self.merge(spelled)]
+            else:
+                yield next(encodings).ids
 
 
 class _SentencePiece:
@@ -158,8 +163,12 @@ class _SentencePiece:
         offsets = texts.offsets - np.searchsorted(spaces, texts.offsets)
         return Ragged(np.delete(texts.values, spaces), offsets), spaces - np.arange(len(spaces))
 
-    def encode(self, segment: bytes) -> list[int]:
-        return self.model.encode(segment.decode(errors="replace"))
+    def encode_batch(self, segments: list[bytes]) -> Iterator[list[int]]:
+        return iter(self.model.encode(_decoded(segments), num_threads=1))
+
+
+def _decoded(segments: Iterable[bytes]) -> list[str]:
+    return [segment.decode(errors="replace") for segment in segments]
 
 
 def _byte_alphabet() -> str:
