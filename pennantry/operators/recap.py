@@ -83,17 +83,20 @@ def bodies(fragments: DataFrame) -> DataFrame:
 def pages(fragments: DataFrame, page_bytes: int) -> DataFrame:
     """Self-contained pages of about ``page_bytes``.
 
-    A chart row or a matchup is never cut. A chart that goes on gets its header again.
+    A chart row or a matchup is never cut. A chart that goes on gets its header again. Pages are
+    numbered from ids and byte lengths alone, and the text joins them afterwards.
     """
     part, html = F.col("part"), F.col("html")
-    placed = with_pieces(
-        _as_html(fragments),
+    sized = materialize_as_table(_as_html(fragments).withColumn("bytes", F.octet_length(html)))
+    numbered = with_pieces(
+        sized.drop("html"),
         LEAGUE_WEEK,
         READING_ORDER,
-        F.octet_length(html),
+        F.col("bytes"),
         page_bytes,
         {"teams": (part == CHART_ROW).cast("int")},
     )
+    placed = sized.join(numbered, [*LEAGUE_WEEK, *READING_ORDER])
 
     def joined(wanted: int) -> Column:
         return join_in_order(READING_ORDER, F.when(part == wanted, html))
