@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+_temporary_tables: ContextVar[list[str]] = ContextVar("temporary_tables")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -75,7 +78,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
+def materialize_as_table(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Like ``materialize``, but the optimizer then plans with the real size of the rows.
 
     A checkpoint inherits its plan's size estimate. That can keep a small result from being
@@ -84,9 +87,23 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path)
+    if not lasting:
+        _temporary_tables.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """At its end, remove the tables that this block materialized, but for the ``lasting`` ones."""
+    token = _temporary_tables.set(written := [])
+    try:
+        yield
+    finally:
+        _temporary_tables.reset(token)
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, written):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def external_name(spark: SparkSession) -> Iterator[str]:
     """A new catalog name for an external table. The name is given up again; the files stay."""

@@ -4,6 +4,7 @@ import random
 import re
 import statistics
 from collections import Counter
+from pathlib import Path
 from unittest.mock import Mock
 
 import pyarrow as pa
@@ -16,7 +17,13 @@ from pennantry.operators import box_scores, ordering, skew, weeks
 from pennantry.operators.bloom import BloomFilter
 from pennantry.operators.components import connected_components
 from pennantry.operators.sizes import reads_little, will_broadcast
-from pennantry.runtime import ROWS_PER_TASK, materialize, shared_folder
+from pennantry.runtime import (
+    ROWS_PER_TASK,
+    materialize,
+    materialize_as_table,
+    shared_folder,
+    temporary_tables,
+)
 from tests.support import (
     as_if_huge,
     assert_as_stated,
@@ -208,6 +215,14 @@ def test_scratch_data_goes_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", "pennantry-") in shared_folder(spark)
 
 
+def test_a_block_removes_only_its_own_temporary_tables(spark):
+    tables = [materialize_as_table(spark.range(1))]
+    with temporary_tables(spark):
+        tables += [materialize_as_table(tables[0], lasting) for lasting in (False, True)]
+    files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in tables]
+    assert [file.exists() for file in files] == [True, False, True]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"
