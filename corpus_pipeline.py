@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pennantry.llm.frames import restore_row, whole_row
 from pennantry.llm.language import identify_language, train_language_model
 from pennantry.llm.mixing import mix_sources
-from pennantry.llm.quality import assess_quality
+from pennantry.llm.quality import assess_quality, language_references
 from pennantry.llm.queries import MIXTURE, lay_out_sequences, read_documents
 from pennantry.llm.similarity import drop_near_duplicates
 from pennantry.runtime import build_session, materialize_as_table
@@ -35,7 +35,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are short or repetitive, or unlike the prose of every language."""
-    return restore_row(assess_quality(docs.select(whole_row(), "text", "lang")).where("kept"))
+    judged = assess_quality(docs.select(whole_row(), "text", "lang"), language_references(docs))
+    return restore_row(judged.where("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
