@@ -16,7 +16,7 @@ from pennantry.llm.frames import restore_row
 from pennantry.llm.text_profile import CLASS_COUNT, COUNTS, GAP, profile_texts
 from pennantry.operators.ordering import first_rows
 from pennantry.operators.skew import attach
-from pennantry.runtime import materialize_as_table
+from pennantry.runtime import materialize_as_table, temporary_tables
 
 REFERENCES_TYPE = (
     "array<struct<lang string, classes array<double>, words array<string>, shares array<double>>>"
@@ -65,7 +65,8 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     language with too few words gets no reference unless it is the largest.
     """
     profiles = profile_texts(docs.select("lang", "text"), rules.common_word_chars)
-    return _references(materialize_as_table(profiles.drop(*COUNTS[1:])), rules)
+    with temporary_tables(docs.sparkSession):
+        return _references(materialize_as_table(profiles.drop(*COUNTS[1:])), rules)
 
 
 def assess_quality(

@@ -27,7 +27,7 @@ from pennantry.operators.bloom import BloomFilter
 from pennantry.operators.components import connected_components
 from pennantry.operators.ordering import first_rows
 from pennantry.operators.skew import attach
-from pennantry.runtime import materialize_as_table
+from pennantry.runtime import materialize_as_table, temporary_tables
 
 PAIR = ["doc_id", "other_id"]
 # What the first pass over the open pairs of crowds may cost, per shingle that they meet on.
@@ -69,21 +69,14 @@ def near_duplicates(docs: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame
     aren't connected yet, so a group of near copies costs in proportion to its size. If those
     pairs are many, they are taken in passes of doubling size, whose links settle most of the rest.
     """
-    found = _find_candidates(docs, scheme)
-    links = _verify(found.pairs.union(likely_pairs(found.crowds)), found.texts, scheme)
-    budget, settled = MEETINGS_PER_SHINGLE * found.crowds.count(), 0.0
-    while budget and settled < 1:
-        remaining = open_pairs(found.crowds, _connect(links), settled)
-        if not (meetings := remaining.meetings()):
-            break
-        settled = 1 - (1 - settled) * max(1 - budget / meetings, 0)
-        links = links.union(_verify(remaining.up_to(settled), found.texts, scheme))
-        budget *= 2
-    copies = found.members.withColumnRenamed("class_id", "other_id")
-    components = _connect(links, copies).withColumnRenamed("node", "doc_id")
-    return found.members.join(components, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
-    )
+    with temporary_tables(docs.sparkSession):
+        found = _find_candidates(docs, scheme)
+        copies = found.members.withColumnRenamed("class_id", "other_id")
+        components = _connect(_spanning_links(found, scheme), copies)
+        groups = found.members.join(components, F.col("doc_id") == F.col("node"), "left").select(
+            "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
+        )
+        return materialize_as_table(groups, lasting=True)
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
@@ -146,6 +139,20 @@ def _find_candidates(docs: DataFrame, scheme: PartEnum) -> _Candidates:
     return _Candidates(members, open_cases.dropna(), rarest_shingles(crowded_texts, scheme), texts)
 
 
+def _spanning_links(found: _Candidates, scheme: PartEnum) -> DataFrame:
+    """Enough links to connect all that the whole join would."""
+    links = _verify(found.pairs.union(likely_pairs(found.crowds)), found.texts, scheme)
+    budget, settled = MEETINGS_PER_SHINGLE * found.crowds.count(), 0.0
+    while budget and settled < 1:
+        remaining = open_pairs(found.crowds, _connect(links), settled)
+        if not (meetings := remaining.meetings()):
+            break
+        settled = 1 - (1 - settled) * max(1 - budget / meetings, 0)
+        links = links.union(_verify(remaining.up_to(settled), found.texts, scheme))
+        budget *= 2
+    return links
+
+
 def _verify(pairs: DataFrame, texts: DataFrame, scheme: PartEnum) -> DataFrame:
     """The pairs that are similar, each once and lower id first, with their ``jaccard``."""
 
