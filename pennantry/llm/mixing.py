@@ -14,12 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pennantry.functions.results import sums
 from pennantry.llm import cube
 from pennantry.llm.frames import one, prefix_sums, restore_row, whole_row
 from pennantry.llm.words import words_of
 from pennantry.operators.ordering import first_rows
 from pennantry.operators.sizes import broadcast_if_small
-from pennantry.operators.skew import attach
+from pennantry.operators.skew import attach, repeat_rows
 from pennantry.runtime import materialize_as_table, rows_per_task, shuffle_partitions
 
 # Documents that fly together. The few that stay undecided meet those of other cells next.
@@ -68,13 +69,19 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The mix itself: each row, with all its columns, as often as ``plan_mix`` takes it.
 
-    One row stands for all that have the same id, source and text.
+    The texts are shuffled once. One row stands for all that have the same id, source and text,
+    and only if its copies would swamp a task does a second shuffle deal them out.
     """
-    taken = _decide(docs, mixture).where(F.col("copies") > 0).select("doc_id", "key", "copies")
-    keys = ["doc_id", "key"]
-    rows = first_rows(docs.select(whole_row(), "doc_id", _row_key()), keys, ["key"], 1, "version")
-    copy = F.explode(F.sequence(F.lit(1), "copies"))
-    return restore_row(attach(rows, taken, keys).withColumn("copy", copy))
+    # Unlike the id itself, its hash is never null, so the join can share the window's shuffle.
+    keys, id_hash = ["id_hash", "key"], F.xxhash64("doc_id").alias("id_hash")
+    copies = F.col("copies")
+    taken = _decide(docs, mixture).where(copies > 0).groupBy(id_hash, "key").agg(*sums("copies"))
+    taken = materialize_as_table(taken)
+    rows = first_rows(docs.select(whole_row(), id_hash, _row_key()), keys, ["key"], 1, "version")
+    joined = rows.join(taken, keys)
+    if taken.where(copies > rows_per_task(docs.sparkSession)).isEmpty():
+        return restore_row(joined.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))))
+    return restore_row(repeat_rows(joined))
 
 
 def source_targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:

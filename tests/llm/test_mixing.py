@@ -4,11 +4,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pennantry.llm import cube
 from pennantry.llm.mixing import Mixture, mix_sources, plan_mix
 from tests.llm.corpus import documents, odd_rows, with_clashes, words
-from tests.support import in_order, rows
+from tests.support import as_if_huge, in_order, rows
 
 
 def test_the_flight_keeps_both_totals_and_every_chance():
@@ -59,5 +60,12 @@ def test_the_mix_repeats_odd_rows_as_planned(spark):
     assert taken == Counter(row[:2] for row in plan for _ in range(row[2]))
 
 
+def test_a_flood_of_one_row_is_dealt_out(spark):
+    with as_if_huge(spark, rows_per_task=50):
+        mixed = mix_sources(documents(spark, [(1, "same")] * 600), Mixture((1,), epochs=1.5))
+        tasks = Counter(rows(mixed.select(F.spark_partition_id())))
+    assert tasks.total() == 900 and max(tasks.values()) <= 300
+
+
 def test_an_empty_table(spark):
     assert rows(mix_sources(documents(spark, []), Mixture((1,)))) == []
