@@ -56,7 +56,9 @@ def with_positions(
     weighted = {f"_{name}": F.zeroifnull(weight).cast("long") for name, weight in weights.items()}
     slices = _slice(rows.withColumns(weighted), keys, order)
     added = [f"{name}_{part}" for name in weights for part in ("before", "tied", "total")]
-    placed = _within_slice(slices.split.small, slices, weights).select(*rows.columns, *added)
+    # Small groups are partitioned by their keys alone, which later steps can reuse.
+    placed = _within(slices.split.small, slices.group, slices.order, weights)
+    placed = placed.select(*rows.columns, *added)
     if slices.split.large is None:
         return placed
     return placed.union(_across_slices(slices, weights).select(*rows.columns, *added))
@@ -195,8 +197,10 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Order) -> _Slices:
     return _Slices(split, group, list(sort_columns))
 
 
-def _within_slice(rows: DataFrame, slices: _Slices, weights: Sequence[str]) -> DataFrame:
-    window = Window.partitionBy(*slices.group, "_slice").orderBy(*slices.order)
+def _within(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weights: Sequence[str]
+) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy(*order)
     peers = window.rangeBetween(Window.currentRow, Window.currentRow)
     everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     columns = {}
@@ -228,7 +232,7 @@ def _across_slices(slices: _Slices, weights: Sequence[str]) -> DataFrame:
     groups = _other_slices(rows, slices.group, weights, "group")
     ties = _other_slices(at_ends, [*slices.group, *slices.order], weights, "tie")
 
-    placed = _within_slice(rows, slices, weights)
+    placed = _within(rows, share, slices.order, weights)
     placed = attach(placed, broadcast_if_small(groups, most_shares), share)
     placed = attach(placed, broadcast_if_small(ties, most_ends), [*share, *slices.order], "left")
     columns = {}
