@@ -65,6 +65,13 @@ def look_up(
     return joined.union(split.large.join(partners, keys, how))
 
 
+def set_apart_hot_keys(facts: DataFrame, keys: Sequence[str]) -> Split:
+    """Like ``split_by_size``, for stored rows that are cheaper to read again than to copy."""
+    if reads_little(facts):
+        return Split(facts, facts)
+    return _split(facts, keys, rows_per_task(facts.sparkSession), facts)
+
+
 def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Split:
     """Compute ``rows`` and set apart the groups above ``limit``, by default a task's share.
 

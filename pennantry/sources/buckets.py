@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pennantry.operators.skew import set_apart_hot_keys
 from pennantry.runtime import external_name, setting
 
 BUCKET_KEY = "matchup_id"
@@ -17,7 +18,12 @@ PARTITIONS_IN_CATALOG = "spark.sql.hive.manageFilesourcePartitions"
 
 
 def write_bucketed(rows: DataFrame, path: str, buckets: int, partition_by: Sequence[str]) -> None:
-    writer = rows.repartition(buckets, BUCKET_KEY).write.bucketBy(buckets, BUCKET_KEY)
+    """One task writes each bucket, but the rows of a hot matchup are written where they lie."""
+    split = set_apart_hot_keys(rows, [BUCKET_KEY])
+    dealt = split.small.repartition(buckets, BUCKET_KEY)
+    if split.large is not None:
+        dealt = dealt.union(split.large)
+    writer = dealt.write.bucketBy(buckets, BUCKET_KEY)
     with external_name(rows.sparkSession) as name:
         writer.sortBy(BUCKET_KEY).saveAsTable(name, "parquet", partitionBy=partition_by, path=path)
 

@@ -117,6 +117,14 @@ def test_a_bucketed_snapshot_gives_the_same_rows_without_shuffling_by_matchup(sp
             assert_as_stated(QUERIES[name](spark, output), messy, name)
 
 
+def test_a_hot_matchup_is_written_to_its_bucket_by_many_tasks(spark, output):
+    facts = spark.range(0, 6000, numPartitions=6).selectExpr("IF(id % 2 = 0, 0, id) AS matchup_id")
+    with as_if_huge(spark, rows_per_task=500):
+        stored = Releases(spark, output).publish({"facts": facts}, buckets=4).read("facts")
+    assert rows(stored) == rows(facts)
+    assert len(set(rows(stored.where("matchup_id = 0").select(F.input_file_name())))) == 6
+
+
 def test_a_season_of_data_frames(spark):
     columns = "matchup_id, league_id, matchup_period_id, home_team_id, away_team_id"
     season = Season.from_frames(spark, matchup=spark.sql(f"VALUES (1, 2, 3, 4, 5) AS t({columns})"))
