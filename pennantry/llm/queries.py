@@ -80,8 +80,7 @@ def license_notices(spark: SparkSession, source: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, source: str) -> DataFrame:
     """Each document's counts, its distances from its language, and whether it is kept."""
-    docs = read_documents(spark, source).select("doc_id", "text", "lang")
-    return assess_quality(docs).drop("text", "lang")
+    return assess_quality(read_documents(spark, source), columns=["doc_id"])
 
 
 def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
