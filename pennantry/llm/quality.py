@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pennantry.llm.frames import restore_row
 from pennantry.llm.text_profile import CLASS_COUNT, COUNTS, GAP, profile_texts
+from pennantry.operators.bloom import BloomFilter
 from pennantry.operators.ordering import first_rows
 from pennantry.operators.skew import attach
 from pennantry.runtime import materialize_as_table, temporary_tables
@@ -61,8 +62,9 @@ class Reference:
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[Reference]:
     """A reference per ``lang``, null included, from all its documents, largest language first.
 
-    The class shares are medians over documents, to a thousandth, so junk doesn't shift them. A
-    language with too few words gets no reference unless it is the largest.
+    Copies of a text count once, and the class shares are medians over texts, to a thousandth, so
+    junk doesn't shift them. A language with too few words gets no reference unless it is the
+    largest.
     """
     profiles = profile_texts(docs.select("lang", "text"), rules.common_word_chars)
     with temporary_tables(docs.sparkSession):
@@ -119,6 +121,7 @@ def jensen_shannon(one: Column, other: Column) -> Column:
 
 
 def _references(profiles: DataFrame, rules: QualityRules) -> list[Reference]:
+    profiles = _without_copies(profiles)
     shares = (F.rint(1000 * F.col("classes")[index]) for index in range(CLASS_COUNT))
     languages = (
         profiles.where(F.col("n_words") > 0)
@@ -161,6 +164,14 @@ def _references(profiles: DataFrame, rules: QualityRules) -> list[Reference]:
     ]
 
 
+def _without_copies(profiles: DataFrame) -> DataFrame:
+    """What references need of each distinct text. Only those that may have copies are shuffled."""
+    rows = profiles.drop("row", *COUNTS[1:])
+    copies = rows.groupBy("text_hash").count().where(F.col("count") > 1)
+    copied = BloomFilter(copies, "text_hash")
+    return copied.impossible(rows).union(copied.possible(rows).distinct())
+
+
 def _best_fit(references: Sequence[Reference], rules: QualityRules) -> Column:
     """The distances to a reference, and as ``excess`` the larger one's ratio to its limit."""
     n_words = F.col("n_words")

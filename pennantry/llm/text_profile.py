@@ -23,7 +23,7 @@ GAP = "  "
 
 
 def profile_texts(rows: DataFrame, short_word_chars: int) -> DataFrame:
-    """Exchange ``text`` for its ``COUNTS``, its share of each class and its short words.
+    """Exchange ``text`` for its hash, its ``COUNTS``, its share of each class and its short words.
 
     ``classes`` holds nulls for an empty text. ``short_words`` are joined by ``GAP``, and
     ``n_short_words`` counts them.
@@ -43,6 +43,7 @@ def profile_texts(rows: DataFrame, short_word_chars: int) -> DataFrame:
     short_words = F.filter("words", lambda word: F.length(word) <= short_word_chars)
     return rows.withColumn("short", short_words).select(
         *others,
+        F.xxhash64("text").alias("text_hash"),
         *(count.cast("long").alias(name) for name, count in zip(COUNTS, counts)),
         F.transform("classes", lambda count: F.try_divide(count, "chars")).alias("classes"),
         F.concat_ws(GAP, "short").alias("short_words"),

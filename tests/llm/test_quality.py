@@ -72,6 +72,13 @@ def test_junk_goes_and_prose_stays_whatever_its_label(spark, clean):
     assert rows(judged.where("doc_id IN (10, 11)"), "nearest_lang") == [("east",), ("north",)]
 
 
+def test_a_flood_of_copies_of_junk_does_not_become_the_reference(spark, clean):
+    # A deliberately corrupted copy of made-up prose.
+    junk = " ".join(f"{word}###" for word in prose(1, 100).split())
+    judged = assess_quality(documents(spark, clean + [(1, junk, "north")] * 200))
+    assert rows(judged.where("kept"), "doc_id", "nearest_lang") == [row[::2] for row in clean]
+
+
 def test_known_references_need_no_python_no_shuffle_and_one_split(spark, clean, output):
     documents(spark, clean).write.parquet(output)
     docs = spark.read.parquet(output)
