@@ -1,12 +1,11 @@
 """Whole and sampled copies of the source tables. Other jobs can read from either."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, TimestampType
+from pyspark.sql.types import DecimalType, IntegralType, StructField, TimestampType
 
 from pennantry.keys import LEAGUE
 from pennantry.operators.ordering import with_positions
@@ -49,7 +48,8 @@ def source_snapshot(
         laid_out = {table: _with_partitions(rows, ages) for table, rows in facts.items()}
         release.write(laid_out, layout.PARTITIONS)
     snapshot = Season(spark, release.read)
-    return _profile({table: snapshot.table(table) for table in (*tables, *facts)})
+    profiles = (_describe(table, snapshot.table(table)) for table in (*tables, *facts))
+    return reduce(DataFrame.union, profiles)
 
 
 def league_sample(
@@ -105,42 +105,39 @@ def _with_partitions(facts: DataFrame, ages: DataFrame) -> DataFrame:
     return laid_out.select(*facts.columns, *partitions)
 
 
-def _profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Scan each table once, as a row per cell. Repeated values collapse before the one shuffle."""
-    cells = reduce(DataFrame.union, (_cells(table, rows) for table, rows in tables.items()))
+def _describe(table: str, rows: DataFrame) -> DataFrame:
+    """Scan a table once, as a row per cell. Repeated values collapse before the shuffle."""
+    cells = ", ".join(f"{index}, {_cell(field)}" for index, field in enumerate(rows.schema))
     is_null, copies = F.col("number").isNull() & F.col("text").isNull(), F.col("count")
-    column = ["table_name", "column_name"]
-    figures = (
-        cells.groupBy(*cells.columns)
+    unpivoted = rows.selectExpr(f"stack({len(rows.columns)}, {cells}) AS (place, number, text)")
+    # A count of 0 for each column gives an empty table its rows.
+    zeros = rows.sparkSession.range(0, len(rows.columns), numPartitions=1)
+    return (
+        unpivoted.groupBy("place", "number", "text")
         .count()
-        .groupBy(*column)
+        .union(zeros.selectExpr("int(id)", "NULL", "NULL", "0"))
+        .groupBy("place")
         .agg(
+            F.lit(table).alias("table_name"),
+            F.lit(rows.columns)[F.col("place")].alias("column_name"),
             F.sum(copies).alias("row_count"),
             F.sum(F.when(is_null, copies)).alias("null_count"),
             F.count_if(~is_null).alias("distinct_count"),
         )
+        .drop("place")
     )
-    names = [(table, name) for table, rows in tables.items() for name in rows.columns]
-    columns = cells.sparkSession.createDataFrame(pa.table(list(zip(*names)), column))
-    return columns.join(figures, column, "left").fillna(0)
-
-
-def _cells(table: str, rows: DataFrame) -> DataFrame:
-    """Each value as a ``number`` if it maps to one exactly, and otherwise as ``text``."""
-
-    def cell(field: StructField) -> Column:
-        value, kind, number = rows[field.name], field.dataType, None
-        if isinstance(kind, IntegralType):
-            number = value
-        elif isinstance(kind, TimestampType):
-            number = F.unix_micros(value)
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(number).cast("long").alias("number"),
-            F.lit(value if number is None else None).cast("string").alias("text"),
-        )
 
-    return rows.select(F.lit(table).alias("table_name"), F.inline(F.array(*map(cell, rows.schema))))
+
+def _cell(field: StructField) -> str:
+    """SQL for a value as a number and a text: the number if it maps to one exactly."""
+    name, kind = "`" + field.name.replace("`", "``") + "`", field.dataType
+    if isinstance(kind, IntegralType):
+        return f"bigint({name}), string(NULL)"
+    if isinstance(kind, DecimalType) and kind.precision <= 18:
+        return f"bigint({name} * {10**kind.scale}), string(NULL)"
+    if isinstance(kind, TimestampType):
+        return f"unix_micros({name}), string(NULL)"
+    return f"bigint(NULL), string({name})"
 
 
 def _draw_leagues(schedule: DataFrame, one_in: int, seed: int) -> DataFrame:
