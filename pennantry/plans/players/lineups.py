@@ -15,7 +15,7 @@ from pennantry.keys import LEAGUE, LEAGUE_WEEK, MATCHUP_TEAM, PLAYER_DAY, TEAM_W
 from pennantry.operators.games import contests
 from pennantry.operators.lineups import best_days
 from pennantry.operators.performers import best_player, scoring_rows
-from pennantry.operators.sizes import measured
+from pennantry.operators.sizes import broadcast_if_small
 from pennantry.operators.skew import attach
 from pennantry.operators.weeks import aggregate_by_week, with_matchup
 from pennantry.sources.season import Season, Source
@@ -127,13 +127,16 @@ def _lineup_totals(season: Season) -> DataFrame:
         .agg(last_loaded("points", "lineup_slot_id").alias("latest"))
         .select(*PLAYER_DAY, "latest.*")
     )
-    eligibility = measured(
+    eligibility = (
         kept.where(rules.is_started())
         .select("player_id", slot)
         .distinct()
         .groupBy("player_id")
         .agg(F.collect_list(slot).alias("slots"))
     )
+    # A scan of one column bounds its size; measuring it would repeat the shuffle of all facts.
+    player_count = season.player_facts.select("player_id").distinct().count()
+    eligibility = broadcast_if_small(eligibility, player_count)
     candidates = attach(kept.where(rules.is_available()), eligibility, ["player_id"])
     days = best_days(candidates.withColumn("is_started", rules.is_started()))
     return days.groupBy(*MATCHUP_TEAM).agg(
