@@ -12,8 +12,9 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     java_options = f"-XX:+UseParallelGC -Xmn400m -Dderby.stream.error.file={scratch}/derby.log"
+    # Each task gets two attempts, so that tests can make the first one fail.
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
