@@ -95,7 +95,11 @@ def _hot_signatures(sets: DataFrame) -> np.ndarray:
 
 
 def _signature_blocks(texts: DataFrame, scheme: PartEnum, bins: int, hot: np.ndarray) -> DataFrame:
-    """A block per batch and bin. Hot signatures go by document instead, to negative bins."""
+    """A block per batch and bin.
+
+    Hot signatures are known to be crowded, so only their number per document is shuffled. It
+    takes the place of a code, in a negative bin.
+    """
     hot = texts.sparkSession.sparkContext.broadcast(np.sort(hot.view(np.uint64)))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,30 +107,40 @@ def _signature_blocks(texts: DataFrame, scheme: PartEnum, bins: int, hot: np.nda
             signed = scheme.sign(scheme.shingles(batch["text"])).signatures
             signatures = signed.values
             doc_ids = np.repeat(batch["doc_id"].to_numpy(), signed.lengths)
-            target = bins + ((signatures >> 32) * bins >> 32)
             if len(hot.value):
                 places = hot.value.searchsorted(signatures)
                 is_hot = hot.value.take(places, mode="clip") == signatures
-                target[is_hot] = scramble(doc_ids[is_hot].view(np.uint64)) % bins
-            order = np.argsort(target.astype(np.min_scalar_type(2 * bins)), kind="stable")
-            offsets = _run_offsets(target[order])
-            yield pa.record_batch(
-                {
-                    "bin": target[order[offsets[:-1]]].view(np.int64) - bins,
-                    "codes": Ragged(signatures.astype(np.uint32)[order], offsets).to_binary(),
-                    "doc_ids": Ragged(doc_ids[order], offsets).to_binary(),
-                }
-            )
+                owners, counts = np.unique(doc_ids[is_hot], return_counts=True)
+                yield _blocks(scramble(owners.view(np.uint64)) % bins, counts, owners, -bins)
+                signatures, doc_ids = signatures[~is_hot], doc_ids[~is_hot]
+            yield _blocks((signatures >> 32) * bins >> 32, signatures, doc_ids)
 
     return texts.where(F.col("doc_id").isNotNull()).mapInArrow(deal, BLOCK_SCHEMA)
 
 
+def _blocks(
+    target: np.ndarray, codes: np.ndarray, doc_ids: np.ndarray, first_bin: int = 0
+) -> pa.RecordBatch:
+    order = np.argsort(target.astype(np.min_scalar_type(target.max(initial=0))), kind="stable")
+    offsets = _run_offsets(target[order])
+    return pa.record_batch(
+        {
+            "bin": target[order[offsets[:-1]]].view(np.int64) + first_bin,
+            "codes": Ragged(codes.astype(np.uint32)[order], offsets).to_binary(),
+            "doc_ids": Ragged(doc_ids[order], offsets).to_binary(),
+        }
+    )
+
+
 def _match_in_bin(blocks: pa.Table) -> pa.Table:
     codes = Ragged.from_arrow(blocks["codes"].combine_chunks(), np.uint32).values
     doc_ids = Ragged.from_arrow(blocks["doc_ids"].combine_chunks(), np.int64).values
+    if blocks["bin"][0].as_py() < 0:
+        nobody = pa.nulls(len(codes), pa.int64())
+        return pa.table({"doc_id": doc_ids, "other_id": nobody, "shared": codes.astype(np.int64)})
     keyed = np.sort(codes.astype(np.uint64) << 32 | np.arange(len(codes), dtype=np.uint64))
     buckets = Ragged(keyed.astype(np.uint32), _run_offsets(keyed >> 32))
-    is_crowded = (buckets.lengths > CROWD) | (blocks["bin"][0].as_py() < 0)
+    is_crowded = buckets.lengths > CROWD
     crowd = doc_ids[buckets.take(np.flatnonzero(is_crowded)).values]
 
     small = buckets.take(np.flatnonzero(~is_crowded & (buckets.lengths > 1)))

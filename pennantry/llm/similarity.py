@@ -72,8 +72,8 @@ def near_duplicates(docs: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame
     with temporary_tables(docs.sparkSession):
         found = _find_candidates(docs, scheme)
         copies = found.members.withColumnRenamed("class_id", "other_id")
-        components = _connect(_spanning_links(found, scheme), copies)
-        groups = found.members.join(components, F.col("doc_id") == F.col("node"), "left").select(
+        components = _connect(_spanning_links(found, scheme), copies).toDF("doc_id", "component")
+        groups = attach(found.members, components, ["doc_id"], "left").select(
             "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
         )
         return materialize_as_table(groups, lasting=True)
@@ -119,9 +119,10 @@ def _find_candidates(docs: DataFrame, scheme: PartEnum) -> _Candidates:
     in_crowds = shared.where(F.col("other_id").isNull())
     to_count = (
         members.where(F.col("doc_id") == F.col("class_id"))
-        .join(in_crowds, "doc_id", "left")
         .groupBy("doc_id")
-        .agg(F.min(F.col("needed") - F.zeroifnull("shared")).alias("to_count"))
+        .agg(F.min("needed").alias("needed"))
+        .join(in_crowds, "doc_id", "left")
+        .select("doc_id", (F.col("needed") - F.zeroifnull("shared")).alias("to_count"))
     )
     pairs = (
         shared.where(F.col("doc_id") < F.col("other_id"))

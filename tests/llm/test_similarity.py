@@ -4,15 +4,16 @@ from itertools import combinations
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pennantry.catalog import plain_sql
-from pennantry.llm import queries, similarity
+from pennantry.llm import queries, signature_join, similarity
 from pennantry.llm.crowds import likely_pairs, open_pairs, rarest_shingles
 from pennantry.llm.partenum import PartEnum
 from pennantry.llm.ragged import Ragged
 from pennantry.llm.similarity import drop_near_duplicates, jaccard_join, near_duplicates
-from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashes
+from tests.llm.corpus import documents, edited, odd_rows, prose, unpacked, with_clashes
 from tests.support import as_if_huge, in_order, rows
 
 
@@ -106,6 +107,15 @@ def test_a_crowd_without_a_centre_is_settled_without_checking_most_pairs(spark,
     assert len(checked) > 2 and sum(checked) < len(data) ** 2 / 2 / 4
 
 
+def test_a_much_repeated_row_shuffles_one_count_per_batch(spark):
+    texts = documents(spark, [(1, prose(1, 200))] * 900, partitions=3).select("doc_id", "text")
+    scheme = PartEnum()
+    hot = scheme.sign(scheme.shingles(pa.array([prose(1, 200)]))).signatures.values
+    blocks = signature_join._signature_blocks(texts, scheme, 64, hot)
+    counts = [count for (codes,) in rows(blocks, "codes") for count in unpacked(codes)]
+    assert len(counts) == 3 and sum(counts) == 900 * len(hot)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = with_clashes(documents(spark, [*odd_rows(), (7, prose(5, 80).upper().lower())]))
     kept = drop_near_duplicates(docs)
