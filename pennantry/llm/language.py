@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pennantry.functions.draws import uniform
 from pennantry.llm.frames import with_fields
+from pennantry.llm.ragged import Ragged
 from pennantry.runtime import materialize_as_table
 
 UNDETERMINED = "und"
@@ -62,12 +63,15 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, per_language: int = 2000) -> LanguageModel:
     """Learn from the whole ``text`` and the ``lang`` of the rows that have both.
 
-    Of a language with more rows, about ``per_language`` are sampled, by a hash of each row. Two
-    passes over the sample count its n-grams and how often each bit is right for each language.
-    Only those counts, whose size is fixed, are collected.
+    Texts without a letter teach nothing, and copies of a text count once. Of a language with more
+    texts, about ``per_language`` are sampled by their hash. Two passes over the sample count its
+    n-grams and how often each bit is right for each language. Only those counts, whose size is
+    fixed, are collected. More than ``MOST_LANGUAGES`` languages are an error.
     """
-    labelled = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
-    sizes = dict(labelled.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect())
+    is_usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+    labelled = docs.select("text", "lang").where(is_usable)
+    distinct_texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
+    sizes = dict(distinct_texts.take(MOST_LANGUAGES + 1))
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} distinct values")
     languages = sorted(sizes)
@@ -75,9 +79,9 @@ def train_language_model(docs: DataFrame, per_language: int = 2000) -> LanguageM
     label = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")).cast("int") - 1
     sample = materialize_as_table(
         labelled.withColumn("label", label)
-        .where(uniform(F.col("doc_id"), F.col("text")) < rates[F.col("label")])
-        .where(F.col("text").rlike(r"\p{L}"))
+        .where(uniform(F.col("text")) < F.get(rates, F.col("label")))
         .select("label", "text")
+        .distinct()
     )
     counts = _count_by_label(sample, len(languages), FEATURES, lambda text, _: _ngrams(text))
     codewords = make_codewords(len(languages))
@@ -100,8 +104,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_lead: float = 0
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
-    def identify(model: LanguageModel, text: str | None) -> tuple[str, float, bool]:
-        if not (model.languages and text and any(map(str.isalpha, text))):
+    def identify(model: LanguageModel, text: str) -> tuple[str, float, bool]:
+        if not (model.languages and any(map(str.isalpha, text))):
             return UNDETERMINED, 0.0, True
         language, score, lead = model.decode(model.margins(text))
         return language, score, lead < min_lead
@@ -110,7 +114,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_lead: float = 0
     def identify_all(texts: pa.Array) -> pa.Array:
         kind = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "ambiguous": pa.bool_()})
         model = LanguageModel(**shared.value)
-        return pa.array([identify(model, text.as_py()) for text in texts], kind)
+        return pa.array([identify(model, text) for text in _decoded(texts)], kind)
 
     return with_fields(docs, identify_all("text"))
 
@@ -126,6 +130,11 @@ def make_codewords(languages: int) -> np.ndarray:
     return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(languages, 1)].max())
 
 
+def _decoded(texts: pa.Array) -> Iterator[str]:
+    """A null is an empty text, and bytes that aren't UTF-8 become replacement characters."""
+    return (text.tobytes().decode(errors="replace") for text in Ragged.from_arrow(texts))
+
+
 def _ngrams(text: str) -> Iterator[np.ndarray]:
     """The hashed n-grams of a text's words in lower case, a bounded number at a time."""
     words = text.lower().encode().translate(BLANK_NON_LETTERS).split()
@@ -144,8 +153,8 @@ def _count_by_label(
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = defaultdict(lambda: np.zeros(items, np.int64))
         for batch in batches:
-            for label, text in zip(batch["label"].to_pylist(), batch["text"]):
-                for found in find(text.as_py(), label):
+            for label, text in zip(batch["label"].to_pylist(), _decoded(batch["text"])):
+                for found in find(text, label):
                     np.add.at(counts[label], found, 1)
         for label, count in counts.items():
             seen = np.flatnonzero(count)

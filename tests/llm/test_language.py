@@ -27,6 +27,14 @@ def test_short_unseen_texts_are_identified(spark, model):
     assert found.where("ambiguous OR score NOT BETWEEN 0.9 AND 1").isEmpty()
 
 
+def test_copies_of_a_text_teach_nothing_new(spark, model):
+    data = labelled(range(100, 160), 100) + odd_rows()
+    copies = [(doc_id, *data[0][1:]) for doc_id in range(500)] + data * 2
+    flooded = train_language_model(documents(spark, data + copies), per_language=30)
+    assert np.array_equal(flooded.weights, model.weights)
+    assert np.array_equal(flooded.trust, model.trust)
+
+
 def test_the_whole_text_decides(spark, model):
     text = f"{prose(1, 20_000, 'west')} {prose(2, 60_000, 'east')}"
     assert rows(identify_language(documents(spark, [(1, text)]), model), "lang_pred") == [("east",)]
