@@ -64,7 +64,8 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
     Copies of a text count once, and the class shares are medians over texts, to a thousandth, so
     junk doesn't shift them. A language with too few words gets no reference unless it is the
-    largest.
+    largest, nor does one beyond the ``max_references`` largest; their texts are held against the
+    references of the others.
     """
     profiles = profile_texts(docs.select("lang", "text"), rules.common_word_chars)
     with temporary_tables(docs.sparkSession):
