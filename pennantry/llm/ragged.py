@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 2 * 2**20
+from pennantry.llm.memory import BATCH_BYTES, release_freed_memory
 
 
 @dataclass(frozen=True)
@@ -103,5 +103,6 @@ def by_bytes(column: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
 
 
 def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches whose ``text`` is small enough to work on at once."""
-    return (batch[run] for batch in batches for run in by_bytes(batch["text"]))
+    """A task's rows, in batches whose ``text`` is small enough to work on at once."""
+    yield from (batch[run] for batch in batches for run in by_bytes(batch["text"]))
+    release_freed_memory()

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennantry.llm.frames import with_fields
-from pennantry.llm.ragged import BATCH_BYTES, by_bytes
+from pennantry.llm.memory import BATCH_BYTES
+from pennantry.llm.ragged import by_bytes
 from pennantry.llm.tokenizer import DEFAULT_TOKENIZER, Tokenizer
 
 

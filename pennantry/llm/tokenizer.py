@@ -18,12 +18,13 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from pennantry.llm.ragged import BATCH_BYTES, Ragged, by_bytes
+from pennantry.llm.memory import BATCH_BYTES, limit_arrow_batches, release_freed_memory
+from pennantry.llm.ragged import Ragged, by_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN = np.dtype("<u4")
 # A worker remembers the ids of this many segments, of this many bytes at most.
-REMEMBERED_SEGMENTS = 1_000_000
+REMEMBERED_SEGMENTS = 600_000
 REMEMBERED_BYTES = 32
 # Latin or Cyrillic letters in UTF-8, after a space or none: the split pattern leaves these whole.
 PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xC3[^\x97\xB7]|[\xC4-\xC8\xD0\xD1].){1,64}")
@@ -42,6 +43,7 @@ class Tokenizer:
         libraries = {".json": _Tokenizers, ".model": _SentencePiece}
         if path.suffix not in libraries:
             raise ValueError(f"Expected a tokenizer's .json or .model file, not {path}")
+        limit_arrow_batches(spark)
         self._load = libraries[path.suffix]
         # A worker keeps a broadcast value from task to task, and so also what it adds to it.
         self._state = spark.sparkContext.broadcast({"file": path.read_bytes(), "known": {}})
@@ -66,6 +68,7 @@ class Tokenizer:
         state = self._state.value
         if "library" not in state:
             state["library"] = self._load(state["file"])
+            release_freed_memory()
         return state["library"]
 
     def _encode_segments(self, column: pa.Array, batch_bytes: int) -> tuple[Ragged, Ragged]:
