@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from pennantry.functions.draws import uniform
 from pennantry.llm.frames import with_fields
-from pennantry.llm.memory import limit_arrow_batches
 from pennantry.llm.ragged import Ragged
 from pennantry.runtime import materialize_as_table
 
@@ -69,7 +68,6 @@ def train_language_model(docs: DataFrame, per_language: int = 2000) -> LanguageM
     n-grams and how often each bit is right for each language. Only those counts, whose size is
     fixed, are collected. More than ``MOST_LANGUAGES`` languages are an error.
     """
-    limit_arrow_batches(docs.sparkSession)
     is_usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     labelled = docs.select("text", "lang").where(is_usable)
     distinct_texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
@@ -104,7 +102,6 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_lead: float = 0
     and is ambiguous, as are all texts if the model knows no language. Rows are judged one by one,
     without a shuffle. Columns with the name of a new one are replaced.
     """
-    limit_arrow_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def identify(model: LanguageModel, text: str) -> tuple[str, float, bool]:

@@ -21,7 +21,6 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from pennantry.llm.frames import with_fields
 from pennantry.llm.license_templates import TEMPLATES, Template
-from pennantry.llm.memory import limit_arrow_batches
 from pennantry.llm.ragged import Ragged, by_bytes, offsets_of
 from pennantry.llm.words import hash_ngrams, hash_words
 
@@ -68,7 +67,6 @@ def scan_licenses(
     A null or empty text has no notices. Every row is scanned by itself, repeated or not. A column
     named ``notices`` is replaced. The index, whose size follows the templates alone, is broadcast.
     """
-    limit_arrow_batches(docs.sparkSession)
     index = docs.sparkSession.sparkContext.broadcast(vars(_Index.of(templates)))
 
     @F.arrow_udf(from_arrow_type(pa.list_(NOTICE)))

@@ -14,7 +14,8 @@ def limit_arrow_batches(spark: SparkSession) -> None:
     """Have the session send rows to Python in small batches from now on.
 
     By default a batch holds 10,000 texts, or tens of MB. Each task keeps several buffers of that
-    size outside the heap and in its worker, and their pools don't shrink again.
+    size outside the heap and in its worker, and their pools don't shrink again. The operators
+    leave the session alone; the jobs that own theirs call this.
     """
     if spark._jconf.arrowMaxBytesPerBatch() > ARROW_BATCH_BYTES:
         spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pennantry.llm.language import identify_language, train_language_model
 from pennantry.llm.licenses import scan_licenses
+from pennantry.llm.memory import limit_arrow_batches
 from pennantry.llm.mixing import Mixture, plan_mix
 from pennantry.llm.neighbours import build_index, search_index
 from pennantry.llm.packing import cut_pieces, pack_pieces
@@ -26,6 +27,8 @@ MIXTURE = Mixture(weights=(5, 2, 1), epochs=1.0, max_epochs=3)
 
 
 def read_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The documents, in a session that from now on sends texts to Python in small batches."""
+    limit_arrow_batches(spark)
     return spark.read.parquet(f"{source}/documents.parquet")
 
 

@@ -63,6 +63,9 @@ class Ragged:
         """The same rows with only the marked values."""
         return Ragged(self.values[keep], offsets_of(keep)[self.offsets])
 
+    def prepend_to_rows(self, value: int) -> "Ragged":
+        return Ragged.of_lengths(np.insert(self.values, self.offsets[:-1], value), self.lengths + 1)
+
     def append_to_rows(self, value: int) -> "Ragged":
         return Ragged.of_lengths(np.insert(self.values, self.offsets[1:], value), self.lengths + 1)
 
@@ -102,6 +105,16 @@ def by_bytes(column: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
     return runs_within(offsets_of(pc.binary_length(column).fill_null(0).to_numpy()), limit)
 
 
+def valid_texts(column: pa.Array) -> pa.Array:
+    """Nulls become empty texts, and bytes that aren't UTF-8 replacement characters."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
+    try:
+        return column.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        mended = [text.decode(errors="replace") for text in column.to_pylist()]
+        return pa.array(mended, pa.large_string())
+
+
 def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's rows, in batches whose ``text`` is small enough to work on at once."""
     yield from (batch[run] for batch in batches for run in by_bytes(batch["text"]))

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennantry.functions.draws import uniform
-from pennantry.llm.memory import limit_arrow_batches
 from pennantry.llm.partenum import PartEnum
 from pennantry.llm.ragged import Ragged, enumerate_rows, text_batches
 from pennantry.llm.words import scramble
@@ -52,7 +51,6 @@ class Matches(NamedTuple):
 def match_signatures(texts: DataFrame, scheme: PartEnum) -> Matches:
     """One pass over ``texts`` sizes the work and finds hot signatures; a second one does it."""
     spark = texts.sparkSession
-    limit_arrow_batches(spark)
     rate = SAMPLED_PER_TASK / rows_per_task(spark)
     sets = materialize_as_table(_describe_sets(texts, scheme, rate))
     signatures = sets.agg(F.zeroifnull(F.sum("signed"))).first()[0]

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pennantry.llm.frames import prefix_sums
 from pennantry.llm.memory import BATCH_BYTES
 from pennantry.llm.ragged import Ragged, runs_within, text_batches
-from pennantry.llm.tokenizer import DEFAULT_TOKENIZER, TOKEN, Tokenizer
+from pennantry.llm.segments import TOKEN
+from pennantry.llm.tokenizer import DEFAULT_TOKENIZER, Tokenizer
 from pennantry.runtime import shuffle_partitions
 
 OFFSET = np.dtype("<u8")

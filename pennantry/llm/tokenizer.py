@@ -2,15 +2,19 @@
 
 Most tokenizers never join two words into one token. Texts are cut at such safe boundaries, and
 the library encodes each distinct segment once. The ids are those of the whole text, but they
-come several times faster, and the library never sees a long text in one piece.
+come several times faster and in less memory.
+
+Byte-level tokenizers are cut in every script, sentencepiece models at spaces, and others not at
+all. A stretch without a safe boundary, such as one letter or white space over and over, goes to
+the library whole. That takes up to 150 bytes of memory for each of its own.
 """
 
 import codecs
 import os
 import re
-import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,86 +22,69 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from pennantry.llm.memory import BATCH_BYTES, limit_arrow_batches, release_freed_memory
-from pennantry.llm.ragged import Ragged, by_bytes
+from pennantry.llm.boundaries import Boundaries, byte_alphabet, follows_word
+from pennantry.llm.memory import BATCH_BYTES, release_freed_memory
+from pennantry.llm.ragged import Ragged
+from pennantry.llm.segments import Segmented, SegmentEncoder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-TOKEN = np.dtype("<u4")
-# A worker remembers the ids of this many segments, of this many bytes at most.
-REMEMBERED_SEGMENTS = 600_000
-REMEMBERED_BYTES = 32
 # Latin or Cyrillic letters in UTF-8, after a space or none: the split pattern leaves these whole.
 PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xC3[^\x97\xB7]|[\xC4-\xC8\xD0\xD1].){1,64}")
 
+Loaded = TypeVar("Loaded")
+
+
+class TokenizerFile(Generic[Loaded]):
+    """A file of a few MB that is broadcast, and that each worker loads once.
+
+    A relative path starts in the folder that TOKENIZER_DIR names, if that variable is set.
+    """
+
+    def __init__(
+        self, spark: SparkSession, file: str | os.PathLike, load: Callable[[bytes], Loaded]
+    ):
+        self._load = load
+        content = Path(os.environ.get("TOKENIZER_DIR", ""), file).read_bytes()
+        # A worker keeps a broadcast value from task to task, and so also what it adds to it.
+        self._state = spark.sparkContext.broadcast({"content": content})
+
+    @property
+    def loaded(self) -> Loaded:
+        state = self._state.value
+        if "loaded" not in state:
+            state["loaded"] = self._load(state["content"])
+            release_freed_memory()
+        return state["loaded"]
+
 
 class Tokenizer:
     """A tokenizer file that tasks can use: ``.json`` for tokenizers, ``.model`` for sentencepiece.
 
-    A relative path starts in the folder that TOKENIZER_DIR names, if that variable is set. The
-    file, a few MB, is broadcast. Nothing is added to a text, truncated or padded; the strings of
-    special tokens inside a text are treated as the library treats them by default.
+    Nothing is added to a text, truncated or padded; the strings of special tokens inside a text
+    are treated as the library treats them by default.
     """
 
     def __init__(self, spark: SparkSession, file: str | os.PathLike = DEFAULT_TOKENIZER):
-        path = Path(os.environ.get("TOKENIZER_DIR", ""), file)
         libraries = {".json": _Tokenizers, ".model": _SentencePiece}
-        if path.suffix not in libraries:
-            raise ValueError(f"Expected a tokenizer's .json or .model file, not {path}")
-        limit_arrow_batches(spark)
-        self._load = libraries[path.suffix]
-        # A worker keeps a broadcast value from task to task, and so also what it adds to it.
-        self._state = spark.sparkContext.broadcast({"file": path.read_bytes(), "known": {}})
+        if Path(file).suffix not in libraries:
+            raise ValueError(f"Expected a tokenizer's .json or .model file, not {file}")
+        self._file = TokenizerFile(spark, file, libraries[Path(file).suffix])
 
     @property
     def vocabulary_size(self) -> int:
-        return self._library.size
+        return self._file.loaded.size
 
     def encode(self, texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Ragged:
         """A row of token ids per text. A null text has none."""
-        segments, ids = self._encode_segments(texts, batch_bytes)
-        tokens = ids.take(segments.values)
-        return Ragged(tokens.values, tokens.offsets[segments.offsets])
+        return self._encode_segments(texts, batch_bytes).tokens()
 
     def count(self, texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> np.ndarray:
         """The number of tokens of each text, without putting its ids together."""
-        segments, ids = self._encode_segments(texts, batch_bytes)
-        return Ragged(ids.lengths[segments.values], segments.offsets).sums()
+        return self._encode_segments(texts, batch_bytes).counts()
 
-    @property
-    def _library(self) -> "_Tokenizers | _SentencePiece":
-        state = self._state.value
-        if "library" not in state:
-            state["library"] = self._load(state["file"])
-            release_freed_memory()
-        return state["library"]
-
-    def _encode_segments(self, column: pa.Array, batch_bytes: int) -> tuple[Ragged, Ragged]:
-        """Each text as the numbers of its segments, and the ids of the segment of each number."""
-        texts, safe = Ragged.from_arrow(column), []
-        if self._library.keeps_words_apart:
-            texts, safe = self._library.cut(texts)
-        boundary = np.zeros(len(texts.values) + 1, bool)
-        boundary[safe] = boundary[texts.offsets] = True
-        cuts = np.flatnonzero(boundary)
-        segments = Ragged(texts.values, cuts).to_binary().dictionary_encode()
-        ids = []
-        for run in by_bytes(segments.dictionary, batch_bytes):
-            ids += self._look_up(segments.dictionary[run].to_numpy(zero_copy_only=False))
-        return (
-            Ragged(segments.indices.to_numpy(), np.searchsorted(cuts, texts.offsets)),
-            Ragged.from_arrow(pa.array(ids, pa.large_binary()), TOKEN),
-        )
-
-    def _look_up(self, segments: np.ndarray) -> list[bytes]:
-        known = self._state.value["known"]
-        found = list(map(known.get, segments))
-        new = [index for index, ids in enumerate(found) if ids is None]
-        batch = segments[new].tolist()
-        for index, segment, ids in zip(new, batch, self._library.encode_batch(batch)):
-            found[index] = struct.pack(f"<{len(ids)}I", *ids)
-            if len(known) < REMEMBERED_SEGMENTS and len(segment) <= REMEMBERED_BYTES:
-                known[segment] = found[index]
-        return found
+    def _encode_segments(self, texts: pa.Array, batch_bytes: int) -> Segmented:
+        library = self._file.loaded
+        return library.segments.encode(*library.cut(Ragged.from_arrow(texts)), batch_bytes)
 
 
 class _Tokenizers:
@@ -118,22 +105,16 @@ class _Tokenizers:
             and not any(token.rstrip or token.lstrip or token.single_word for token in added)
             and all(re.fullmatch(r"[<\[][^ \n.,]*", token.content) for token in added)
         )
-        self.merge, self.alphabet = model.model.tokenize, _byte_alphabet()
+        self.boundaries = Boundaries(model) if self.keeps_words_apart else None
+        self.merge, self.alphabet = model.model.tokenize, byte_alphabet()
+        self.segments = SegmentEncoder(self._encode_batch)
 
     def cut(self, texts: Ragged) -> tuple[Ragged, np.ndarray]:
-        """Before white space that follows a word, and between a letter and a stop or comma.
-
-        Also after a single line break between two words.
-        """
-        data = texts.values
-        spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
-        spaces = spaces[_follows_word(data, spaces)]
-        lines = spaces[data[spaces] == ord("\n")] + 1
-        stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-        cuts = [spaces, lines[_is_letter(data, lines)], stops[_is_letter(data, stops - 1)]]
-        return texts, np.concatenate(cuts)
-
-    def encode_batch(self, segments: list[bytes]) -> Iterator[list[int]]:
+        if not self.keeps_words_apart:
+            return texts, np.zeros(len(texts.values), bool)
+        return texts, self.boundaries.find(texts)
+
+    def _encode_batch(self, segments: list[bytes]) -> Iterator[list[int]]:
         """Plain words skip the library's splitting step, which takes most of its time."""
         is_plain = [self.keeps_words_apart and bool(PLAIN_WORD.fullmatch(one)) for one in segments]
         others = _decoded(one for one, plain in zip(segments, is_plain) if not plain)
@@ -156,44 +137,22 @@ class _SentencePiece:
         self.keeps_words_apart = model.normalize(" a  \xa0") == "▁▁a▁▁\xa0" and not any(
             "▁" in piece.lstrip("▁") for piece in pieces
         )
+        self.segments = SegmentEncoder(self._encode_batch)
 
     def cut(self, texts: Ragged) -> tuple[Ragged, np.ndarray]:
         """At an inner space that follows a word. It goes, as the model begins a text with one."""
-        inner = texts.values == ord(" ")
+        inner = (texts.values == ord(" ")) & self.keeps_words_apart
         inner[texts.starts] = inner[texts.starts - 1] = False
         spaces = np.flatnonzero(inner)
-        spaces = spaces[_follows_word(texts.values, spaces)]
+        spaces = spaces[follows_word(texts.values, spaces)]
         offsets = texts.offsets - np.searchsorted(spaces, texts.offsets)
-        return Ragged(np.delete(texts.values, spaces), offsets), spaces - np.arange(len(spaces))
+        safe = np.zeros(offsets[-1], bool)
+        safe[spaces - np.arange(len(spaces))] = True
+        return Ragged(np.delete(texts.values, spaces), offsets), safe
 
-    def encode_batch(self, segments: list[bytes]) -> Iterator[list[int]]:
-        return iter(self.model.encode(_decoded(segments), num_threads=1))
+    def _encode_batch(self, segments: list[bytes]) -> list[list[int]]:
+        return self.model.encode(_decoded(segments), num_threads=1)
 
 
 def _decoded(segments: Iterable[bytes]) -> list[str]:
     return [segment.decode(errors="replace") for segment in segments]
-
-
-def _byte_alphabet() -> str:
-    """How byte-level vocabularies spell bytes: visible ones as they are, the others from U+100."""
-    stand_ins = map(chr, range(0x100, 0x200))
-    letters = map(chr, range(0x100))
-    return "".join(own if own.isprintable() and own != " " else next(stand_ins) for own in letters)
-
-
-def _is_letter(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    lower = data.take(places, mode="clip") | 0x20
-    return (lower >= ord("a")) & (lower <= ord("z"))
-
-
-def _follows_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether the character before each place is surely no white space.
-
-    Beyond ASCII, all white space begins with byte C2 or with one from E1 to E3.
-    """
-    last = data[places - 1]
-    solid = last > 0x20
-    wide = np.flatnonzero(last >= 0x80)
-    second, third = (data.take(places[wide] - back, mode="clip") for back in (2, 3))
-    solid[wide] = (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
-    return solid

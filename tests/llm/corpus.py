@@ -6,10 +6,13 @@ import re
 from functools import cache
 from pathlib import Path
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import tokenizers
 
+from pennantry.catalog import plain_sql
+
 SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
 )
@@ -40,6 +43,12 @@ def prose(seed: int, length: int, lang: str = "north") -> str:
     return " ".join(f"{sentence.capitalize()}." for sentence in sentences)
 
 
+def unspaced(seed: int, length: int, signs: str = "、。「」\n") -> str:
+    """Kana and Han characters at random, with no space between them."""
+    letters = [*map(chr, range(0x3041, 0x3094))] * 20 + [*map(chr, range(0x4E00, 0x5600))]
+    return "".join(random.Random(seed).choices(letters + [*signs] * 60, k=length))
+
+
 def edited(text: str, changes: int, seed: int) -> str:
     luck, own = random.Random(seed), text.split()
     for place in luck.sample(range(len(own)), changes):
@@ -78,6 +87,13 @@ def with_clashes(docs):
     return docs.selectExpr("*", *(f"'mine' AS `{name}`" for name in CLASHING))
 
 
+def stated(folder, name: str) -> list[tuple]:
+    """The rows that the plain SQL of that name gives over a folder's documents."""
+    connection = duckdb.connect()
+    connection.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
+    return sorted(connection.sql(plain_sql(name)).fetchall())
+
+
 def tokenizer_file(name: str) -> str:
     return str(Path(os.environ["TOKENIZER_DIR"], name))
 

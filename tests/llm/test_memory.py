@@ -4,6 +4,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from pennantry.llm.memory import ARROW_BATCH_SETTING, BATCH_BYTES, limit_arrow_batches
+from pennantry.llm.token_counts import count_tokens
+from tests.llm.corpus import documents
 from tests.support import rows, settings
 
 
@@ -22,6 +24,12 @@ def test_both_kinds_of_function_get_small_batches(spark):
         assert max(rows(docs.mapInArrow(batch_bytes, "bytes long"))) <= (BATCH_BYTES,)
 
 
+def test_an_operator_leaves_the_session_as_it_is(spark):
+    with settings(spark, {ARROW_BATCH_SETTING: "64m"}):
+        count_tokens(documents(spark, []))
+        assert spark.conf.get(ARROW_BATCH_SETTING) == "64m"
+
+
 def test_a_lower_limit_stays(spark):
     with settings(spark, {ARROW_BATCH_SETTING: "1k"}):
         limit_arrow_batches(spark)

@@ -10,6 +10,9 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pennantry.llm import boundaries
+from pennantry.llm.ragged import Ragged
+from pennantry.llm.segments import segment_offsets
 from pennantry.llm.token_counts import count_tokens
 from pennantry.llm.token_files import read_token_files, write_token_files
 from pennantry.llm.tokenizer import Tokenizer
@@ -20,12 +23,14 @@ from tests.llm.corpus import (
     token_ids,
     tokenizer_file,
     unpacked,
+    unspaced,
     with_clashes,
 )
 from tests.support import in_order, rows
 from tests.support import settings as spark_settings
 
 AWKWARD = [*" \n\t\r.,'×ßéЖ7▁\xa0\x85 　\x1c中", "  ", "a", "The", "'s", "<|endoftext|>"]
+AWKWARD += [*"!?の。、ー一国٣²ǅ\u0301\u200d\U0001f600", "'re", "'ll", "re", "q", "zx", "''"]
 TEXTS = st.lists(st.sampled_from(AWKWARD) | st.characters(codec="utf-8"), max_size=12).map("".join)
 
 
@@ -50,6 +55,28 @@ def test_cutting_a_text_changes_no_token(spark, name):
     check()
 
 
+@pytest.mark.parametrize("window_bytes", [7, 1000])
+def test_cuts_between_classes_and_unmergeable_bytes_change_no_token(
+    spark, monkeypatch, window_bytes
+):
+    monkeypatch.setattr(boundaries, "LONG_SEGMENT", 1)
+    monkeypatch.setattr(boundaries, "WINDOW_BYTES", window_bytes)
+    test_cutting_a_text_changes_no_token(spark, "byte_bpe_50k.json")
+
+
+@pytest.mark.parametrize(
+    "text",
+    [unspaced(1, 150_000), unspaced(2, 150_000, ""), "ภาษาไทยที่ยาว" * 9000, '{"a":[1,2]}' * 9000],
+    ids=["with signs", "letters only", "thai", "minified"],
+)
+def test_a_long_text_without_spaces_is_cut_into_short_segments(spark, text):
+    library = tokenizers.Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    whole = Ragged.from_arrow(pa.array([text]))
+    cuts = segment_offsets(whole, boundaries.Boundaries(library).find(whole))
+    assert np.diff(cuts).max() <= boundaries.LONG_SEGMENT
+    assert Tokenizer(spark).encode(pa.array([text])).values.tolist() == token_ids(text)
+
+
 def test_counts_of_odd_rows(spark):
     docs = with_clashes(documents(spark, odd_rows()))
     counted = count_tokens(docs, batch_bytes=1000)
