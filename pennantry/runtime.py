@@ -28,7 +28,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
-_temporary_tables: ContextVar[list[str]] = ContextVar("temporary_tables")
+# The tables of each open ``temporary_tables`` block, the innermost first.
+_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("temporary_tables", default=())
 
 
 def build_session(
@@ -87,19 +88,22 @@ def materialize_as_table(rows: DataFrame, lasting: bool = False) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path)
-    if not lasting:
-        _temporary_tables.get([]).append(path)
+    if owners := _blocks.get()[1 if lasting else 0 :]:
+        owners[0].append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """At its end, remove the tables that this block materialized, but for the ``lasting`` ones."""
-    token = _temporary_tables.set(written := [])
+    """At its end, remove the tables that this block materialized.
+
+    The ``lasting`` ones pass to the enclosing block instead, and stay if there is none.
+    """
+    token = _blocks.set((written := [], *_blocks.get()))
     try:
         yield
     finally:
-        _temporary_tables.reset(token)
+        _blocks.reset(token)
         for folder in map(spark._jvm.org.apache.hadoop.fs.Path, written):
             folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
