@@ -1,14 +1,17 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from pennantry.operators.bloom import BloomFilter
+from pennantry.operators.sizes import will_broadcast
+from pennantry.operators.skew import attach, look_up
 from pennantry.runtime import materialize_as_table
 
 
@@ -87,5 +90,49 @@ def one() -> Column:
     return F.lit(1).cast("long")
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose keys aren't among the distinct ``unwanted``, of which the first is a long.
+
+    If those are too many to broadcast, only the rows that a Bloom filter suspects are shuffled.
+    """
+    keys = unwanted.columns
+    if will_broadcast(unwanted):
+        return rows.join(unwanted, keys, "left_anti")
+    suspects = BloomFilter(unwanted, keys[0])
+    cleared = look_up(suspects.possible(rows), unwanted, keys, "left_anti")
+    return cleared.unionByName(suspects.impossible(rows))
+
+
+def visit_tiles(
+    hosts: DataFrame,
+    visitors: DataFrame,
+    party_weight: int,
+    meet: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """What ``meet`` makes of the hosts of each ``tile`` and of the visitors that name it.
+
+    Visitors come in parties whose ``weight`` adds up to about ``party_weight``, drawn by their
+    ``number``, and each party gets its own copy of the hosts. A tile without visitors stays put.
+    """
+    counts = F.ceil(F.sum("weight") / party_weight).alias("parties")
+    parties = materialize_as_table(visitors.groupBy("tile").agg(counts))
+    meetings = parties.agg(F.sum("parties")).first()[0]
+    if not meetings:
+        return hosts.sparkSession.createDataFrame([], schema).limit(0)
+
+    def grouped(rows: DataFrame, party: Column) -> GroupedData:
+        rows = attach(rows, parties, ["tile"]).withColumn("party", party).drop("parties")
+        # Renaming tells the sides apart where they come from one table.
+        rows = rows.toDF(*rows.columns)
+        # With partitions to spare, few meetings have to wait for another in the same task.
+        return rows.repartition(3 * meetings, "tile", "party").groupBy("tile", "party")
+
+    every_party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
+    own_party = F.pmod(F.xxhash64("number"), "parties")
+    both = grouped(hosts, every_party).cogroup(grouped(visitors, own_party))
+    return both.applyInArrow(meet, schema)
+
+
 def _other_columns(columns: Sequence[str], added: Sequence[str]) -> list[str]:
     return [quoted(name) for name in columns if name.lower() not in added]

@@ -31,6 +31,12 @@ class Ragged:
         values = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
+    @classmethod
+    def from_lists(cls, column: pa.Array | pa.ChunkedArray) -> "Ragged":
+        """The inverse of ``to_lists``."""
+        values = np.asarray(pc.list_flatten(column)).view(np.uint64)
+        return cls.of_lengths(values, np.asarray(pc.list_value_length(column)))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -49,6 +55,11 @@ class Ragged:
         """Where the rows that aren't empty begin."""
         return self.offsets[:-1][self.lengths > 0]
 
+    @property
+    def owners(self) -> np.ndarray:
+        """The row of every value."""
+        return np.repeat(np.arange(len(self), dtype=np.int32), self.lengths)
+
     def sums(self) -> np.ndarray:
         return np.diff(offsets_of(self.values)[self.offsets])
 

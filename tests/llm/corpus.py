@@ -4,6 +4,7 @@ import os
 import random
 import re
 from functools import cache
+from itertools import product
 from pathlib import Path
 
 import duckdb
@@ -31,7 +32,10 @@ CLASHING = (
 
 @cache
 def vocabulary(lang: str) -> list[str]:
-    luck, syllables = random.Random(lang), SYLLABLES[lang].split()
+    """Any name but those with listed syllables gets random ones."""
+    luck = random.Random(lang)
+    pool = list(map("".join, product("bdfgjklmnprstvz", "aeiouyäö", "bdglmnrst")))
+    syllables = SYLLABLES[lang].split() if lang in SYLLABLES else luck.sample(pool, 8)
     return syllables + ["".join(luck.choices(syllables, k=luck.randint(3, 5))) for _ in range(3000)]
 
 
@@ -56,6 +60,14 @@ def edited(text: str, changes: int, seed: int) -> str:
     return " ".join(own)
 
 
+def form_letter(seed: int, fields: int = 14, choices: int = 3) -> str:
+    """One text whose every eighth word is one of a few."""
+    luck, own = random.Random(seed), prose(0, 8 * fields + 4).split()
+    for place in range(4, 8 * fields, 8):
+        own[place] += str(luck.randrange(choices))
+    return " ".join(own)
+
+
 def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
