@@ -18,6 +18,10 @@ QUERIES = (
     queries.source_mix,
     queries.stored_tokens,
     queries.document_tokens,
+    queries.piece_round_trip,
+    queries.corpus_manifest,
+    queries.corpus_audit,
+    queries.infilled_documents,
 )
 
 
@@ -31,6 +35,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
         if "output" in inspect.signature(query).parameters:
             command.add_argument("--output", metavar="FOLDER", help="a new folder for the files")
+        if "manifest" in inspect.signature(query).parameters:
+            command.add_argument("--manifest", required=True, help="what corpus_manifest saved")
     options = vars(parser.parse_args(arguments))
     query, save = options.pop("query"), options.pop("save")
     result = query(build_session(), **options)

@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pennantry.llm.infilling import Infilling, fill_in_middle, restored_text
 from pennantry.llm.language import identify_language, train_language_model
 from pennantry.llm.licenses import scan_licenses
+from pennantry.llm.manifest import build_manifest, verify_documents
 from pennantry.llm.memory import limit_arrow_batches
 from pennantry.llm.mixing import Mixture, plan_mix
 from pennantry.llm.neighbours import build_index, search_index
 from pennantry.llm.packing import cut_pieces, pack_pieces
 from pennantry.llm.quality import assess_quality
+from pennantry.llm.sentence_pieces import decode_pieces, encode_pieces
 from pennantry.llm.sharding import assign_shards, text_group, text_size
 from pennantry.llm.similarity import near_duplicates
 from pennantry.llm.token_counts import count_tokens
@@ -24,6 +27,7 @@ TOKEN_LIMIT = 512
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 MIXTURE = Mixture(weights=(5, 2, 1), epochs=1.0, max_epochs=3)
+INFILLING = Infilling(seed=7, percent=100, spm_percent=50)
 
 
 def read_documents(spark: SparkSession, source: str) -> DataFrame:
@@ -114,6 +118,39 @@ def document_tokens(spark: SparkSession, source: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
+def piece_round_trip(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, with digests of them and of their decoding."""
+    return decode_pieces(encode_pieces(read_documents(spark, source))).select(
+        "doc_id", "n_tokens", _digest("ids"), _digest("decoded")
+    )
+
+
+def corpus_manifest(spark: SparkSession, source: str) -> DataFrame:
+    """The Merkle manifest of the documents, to be stored beside them."""
+    return build_manifest(read_documents(spark, source))
+
+
+def corpus_audit(spark: SparkSession, source: str, manifest: str) -> DataFrame:
+    """The documents that were changed, removed or added since a stored manifest was made."""
+    audit = verify_documents(read_documents(spark, source), spark.read.parquet(manifest))
+    return audit.where(~F.col("verified")).select("doc_id", "source", "status", "leaf", "root")
+
+
+def infilled_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's fill-in-the-middle form, with digests of it and of the text it restores."""
+    restored = restored_text(F.col("output"), F.col("form"), INFILLING)
+    digests = _digest("output"), _digest("restored")
+    return (
+        fill_in_middle(read_documents(spark, source), INFILLING)
+        .withColumn("restored", restored)
+        .select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+    )
+
+
+def _digest(name: str) -> Column:
+    return F.sha2(name, 256).alias(f"{name}_sha256")
+
+
 def _held_out() -> Column:
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
     return fold.eqNullSafe(1).alias("held_out")
