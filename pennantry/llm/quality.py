@@ -1,80 +1,48 @@
 """Quality rules: a document is kept if it is distributed like the prose of some language.
 
-Two histograms describe a text: its characters by class, and its words as one of a language's
-commonest, another short one or a long one. Each is compared with the language's reference by the
-Jensen-Shannon distance. Everything here is built-in Spark functions, and no text is shuffled.
+Its histograms of characters and of words are compared with a language's reference by the
+Jensen-Shannon distance. Everything here is built-in Spark functions. Each text is measured once,
+and only what was measured takes part in the joins with the references.
 """
 
-import json
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennantry.llm.frames import restore_row
-from pennantry.llm.text_profile import CLASS_COUNT, COUNTS, GAP, profile_texts
-from pennantry.operators.bloom import BloomFilter
-from pennantry.operators.ordering import first_rows
-from pennantry.operators.skew import attach
-from pennantry.runtime import materialize_as_table, temporary_tables
-
-REFERENCES_TYPE = (
-    "array<struct<lang string, classes array<double>, words array<string>, shares array<double>>>"
+from pennantry.llm.frames import restore_row, whole_row, without_keys
+from pennantry.llm.references import (
+    FIT,
+    HISTOGRAMS,
+    QualityRules,
+    build_references,
+    fit,
+    short_words,
+    with_reference,
 )
-FIT = ["nearest_lang", "char_distance", "word_distance"]
-
-
-@dataclass(frozen=True)
-class QualityRules:
-    """The guards, the limits on both distances, and what goes into a reference.
-
-    Short texts stray further by chance. So for ``n`` words, ``noise / n`` is added to the square
-    of each limit. A language's common words are the most frequent of its short words, which
-    carry its grammar rather than a topic.
-    """
-
-    min_words: int = 50
-    max_repeat_percent: int = 50
-    max_char_distance: float = 0.17
-    char_noise: float = 4.0
-    max_word_distance: float = 0.25
-    word_noise: float = 3.0
-    common_words: int = 16
-    common_word_chars: int = 4
-    min_reference_words: int = 1000
-    max_references: int = 250
-
-
-@dataclass(frozen=True)
-class Reference:
-    """A language's shares of the character ``classes``, and its common ``words``.
-
-    ``shares`` has that of each of those, then of the other short words, then of the long ones.
-    """
-
-    lang: str | None
-    classes: list[float]
-    words: list[str]
-    shares: list[float]
+from pennantry.llm.text_profile import COUNTS, computed_once, profile_texts
+from pennantry.operators.skew import attach, look_up
+from pennantry.runtime import materialize_as_table, temporary_tables
 
 
-def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[Reference]:
-    """A reference per ``lang``, null included, from all its documents, largest language first.
+def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """A row for every ``lang``, null included, that has a text which passes the guards.
 
-    Copies of a text count once, and the class shares are medians over texts, to a thousandth, so
-    junk doesn't shift them. A language with too few words gets no reference unless it is the
-    largest, nor does one beyond the ``max_references`` largest; their texts are held against the
-    references of the others.
+    - ``texts`` counts those texts, copies once.
+    - ``classes`` has the median share of each class of characters, so junk doesn't shift it.
+    - ``words`` are the common words, from the texts whose characters fit, each with equal say.
+    - ``shares`` has that of each common word, then of the other short words, then of the long
+      ones. It is null if no text's characters fit.
     """
     profiles = profile_texts(docs.select("lang", "text"), rules.common_word_chars)
     with temporary_tables(docs.sparkSession):
-        return _references(materialize_as_table(profiles.drop(*COUNTS[1:])), rules)
+        references = build_references(materialize_as_table(profiles), rules)
+        return materialize_as_table(references, lasting=True)
 
 
 def assess_quality(
     docs: DataFrame,
-    references: Sequence[Reference] | None = None,
+    references: DataFrame | None = None,
     rules: QualityRules = QualityRules(),
     columns: Sequence[str] = ("*",),
 ) -> DataFrame:
@@ -87,160 +55,73 @@ def assess_quality(
     - ``kept``: it passes those guards and the limits on both distances.
     - ``char_distance`` and ``word_distance``, from 0 to 1, to the reference of ``nearest_lang``.
       That is the row's ``lang``, unless the text doesn't fit it and is nearer to a language whose
-      common words it uses. So a null or wrong label does no harm.
+      common words it uses; of equally near ones, the first in order. So a null or wrong label
+      does no harm.
 
-    Unless references are given, they come from ``docs``, whose measurements are stored for that
-    with the ``columns``. Without any reference, the distances are null and the guards decide. A
-    null text counts as empty and fails. Every row is judged by itself, repeated or not. Columns
-    with the name of a new one are replaced.
+    Unless ``references`` are given, they come from ``docs``. The ``columns`` are stored with the
+    measurements, so name only those that you need. Where no reference applies, the distances are
+    null and the guards decide. A null text counts as empty and fails. Every row gets a verdict,
+    repeated or not, and an empty table stays empty. Columns with a new one's name are replaced.
     """
     rows = docs.select(F.struct(*columns).alias("row"), "lang", "text")
     profiles = profile_texts(rows, rules.common_word_chars)
     if references is None:
         profiles = materialize_as_table(profiles)
-        references = _references(profiles, rules)
+        references = materialize_as_table(build_references(profiles, rules))
     else:
-        profiles = _computed_once(profiles)
-    fitted = _computed_once(profiles.withColumn("fit", _best_fit(references, rules)))
-    too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
+        profiles = computed_once(profiles)
+
+    own_fit = fit(rules.limits(F.col("reference.texts")))
+    misfits = F.coalesce(F.col("fit.excess") > 1, F.col("n_words") > 0)
+    judged = materialize_as_table(
+        computed_once(with_reference(profiles, references).select(*profiles.columns, own_fit))
+        .toDF(*profiles.columns, "fit")
+        .select("row", *COUNTS, "fit", F.when(misfits, F.struct(*HISTOGRAMS)).alias("misfit"))
+    )
     verdict = {
-        "base_failed": base_failed,
-        "kept": ~base_failed & F.coalesce(F.col("fit.excess") <= 1, F.lit(True)),
+        "base_failed": rules.fails_guards(),
+        "kept": ~rules.fails_guards() & F.coalesce(F.col("fit.excess") <= 1, F.lit(True)),
         **{name: F.col("fit")[name] for name in FIT},
     }
-    return restore_row(fitted.withColumns(verdict), *COUNTS, *verdict)
+    heard = _hear_again(judged, references, rules)
+    return restore_row(heard.withColumns(verdict), *COUNTS, *verdict)
 
 
-def jensen_shannon(one: Column, other: Column) -> Column:
-    """The distance, from 0 to 1, between two arrays of shares."""
+def drop_low_quality(
+    docs: DataFrame, references: DataFrame | None = None, rules: QualityRules = QualityRules()
+) -> DataFrame:
+    """The rows that ``assess_quality`` keeps, with all their columns and no text stored.
 
-    def divergence(p: Column, q: Column) -> Column:
-        return sum(F.when(own > 0, own * F.log2(2 * own / (p + q))).otherwise(0) for own in (p, q))
+    A verdict depends on ``lang`` and ``text`` alone, so the rejected are known by two hashes.
+    """
+    keys = {
+        "digest": F.xxhash64("lang", F.isnull("lang"), "text"),
+        "checksum": F.zeroifnull(F.crc32(F.col("text").cast("binary"))),
+    }
+    rows = docs.select(whole_row(), "lang", "text").withColumns(keys)
+    with temporary_tables(docs.sparkSession):
+        rejected = assess_quality(rows, references, rules, list(keys)).where(~F.col("kept"))
+        rejected = materialize_as_table(rejected.select(*keys).distinct(), lasting=True)
+    return restore_row(without_keys(rows.select("row", *keys), rejected))
 
-    return F.sqrt(F.greatest(_total(F.zip_with(one, other, divergence)) / 2, F.lit(0)))
 
+def _hear_again(judged: DataFrame, references: DataFrame, rules: QualityRules) -> DataFrame:
+    """Hold each ``misfit`` against the languages that have one of its words as a common one.
 
-def _references(profiles: DataFrame, rules: QualityRules) -> list[Reference]:
-    profiles = _without_copies(profiles)
-    shares = (F.rint(1000 * F.col("classes")[index]) for index in range(CLASS_COUNT))
-    languages = (
-        profiles.where(F.col("n_words") > 0)
-        .groupBy("lang")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("n_words", "n_short_words")),
-            F.array(*map(F.median, shares)).alias("classes"),
-        )
-    )
-    words = F.split(F.replace("short_words", F.lit(GAP), F.lit(" ")), " ")
-    vocabulary = (
-        profiles.where(F.col("short_words") != "")
-        .select("lang", F.explode(words).alias("word"))
-        .groupBy("lang", "word")
-        .count()
-    )
-    # Frequent junk, such as a lone bar, must not become a common word. Each is tested once.
-    vocabulary = _computed_once(vocabulary).where(F.col("word").rlike(r"^[\p{L}\p{M}]+$"))
-    commonest = (
-        first_rows(vocabulary, ["lang"], [F.desc("count"), "word"], rules.common_words, "rank")
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("commonest"))
-    )
-    listed = F.coalesce("commonest", F.array())
-    largest = (
-        attach(languages, commonest, ["lang"], "left")
-        .withColumns({"words": listed["word"], "shares": _word_shares(listed["count"])})
-        .orderBy(F.desc("n_words"), "lang")
-        .take(rules.max_references)
+    The limits aren't widened here, so a doubtful reference lets no other language's junk in.
+    """
+    misfits = judged.where(F.col("misfit").isNotNull())
+    texts = misfits.select("misfit.*").distinct()
+    used = texts.select("text_hash", F.explode_outer(F.array_distinct(short_words())).alias("word"))
+    index = references.select("lang", F.explode("words").alias("word"))
+    suspects = attach(used, index, ["word"]).select("text_hash", "lang").distinct()
+    heard = with_reference(texts.join(suspects, "text_hash"), references)
+    nearest = materialize_as_table(
+        computed_once(heard.select("text_hash", fit(rules.limits()).alias("fit")))
+        .where("fit.related")
+        .groupBy("text_hash")
+        .agg(F.min("fit").alias("other_fit"))
     )
-    return [
-        Reference(
-            language.lang,
-            [share / (sum(language.classes) or 1) for share in language.classes],
-            language.words,
-            language.shares,
-        )
-        for language in largest
-        if language.n_words >= min(rules.min_reference_words, largest[0].n_words)
-    ]
-
-
-def _without_copies(profiles: DataFrame) -> DataFrame:
-    """What references need of each distinct text. Only those that may have copies are shuffled."""
-    rows = profiles.drop("row", *COUNTS[1:])
-    copies = rows.groupBy("text_hash").count().where(F.col("count") > 1)
-    copied = BloomFilter(copies, "text_hash")
-    return copied.impossible(rows).union(copied.possible(rows).distinct())
-
-
-def _best_fit(references: Sequence[Reference], rules: QualityRules) -> Column:
-    """The distances to a reference, and as ``excess`` the larger one's ratio to its limit."""
-    n_words = F.col("n_words")
-    char_limit = F.sqrt(rules.max_char_distance**2 + rules.char_noise / n_words)
-    word_limit = F.sqrt(rules.max_word_distance**2 + rules.word_noise / n_words)
-    everyone = F.from_json(F.lit(json.dumps(list(map(asdict, references)))), REFERENCES_TYPE)
-    own = F.filter(everyone, _is_own)
-
-    def with_excess(fit: Column) -> Column:
-        excess = F.greatest(fit["char_distance"] / char_limit, fit["word_distance"] / word_limit)
-        order = [fit["unrelated"].alias("unrelated"), excess.alias("excess")]
-        return F.struct(*order, *(fit[name].alias(name) for name in FIT))
-
-    def nearest(candidates: Column) -> Column:
-        return F.array_min(F.transform(F.transform(candidates, _distances), with_excess))
-
-    def or_any_other(fit: Column) -> Column:
-        return F.when(fit["excess"] <= 1, fit).otherwise(nearest(everyone))
-
-    return F.when(n_words > 0, _let(nearest(own), or_any_other))
-
-
-def _distances(reference: Column) -> Column:
-    spaced = _between_spaces(F.col("short_words"))
-
-    def count(word: Column) -> Column:
-        removed = F.octet_length(spaced) - F.octet_length(F.replace(spaced, _between_spaces(word)))
-        return removed / (F.octet_length(word) + 2)
-
-    def common(shares: Column) -> Column:
-        return _total(F.slice(shares, 1, F.size(reference["words"])))
-
-    def compare(shares: Column) -> Column:
-        lacks_its_words = common(shares) < common(reference["shares"]) / 2
-        return F.struct(
-            (lacks_its_words & ~_is_own(reference)).alias("unrelated"),
-            reference["lang"].alias("nearest_lang"),
-            jensen_shannon(F.col("classes"), reference["classes"]).alias("char_distance"),
-            jensen_shannon(shares, reference["shares"]).alias("word_distance"),
-        )
-
-    return _let(_let(F.transform(reference["words"], count), _word_shares), compare)
-
-
-def _is_own(reference: Column) -> Column:
-    return reference["lang"].eqNullSafe(F.col("lang"))
-
-
-def _between_spaces(text: Column) -> Column:
-    return F.concat(F.lit(" "), text, F.lit(" "))
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
-def _word_shares(common: Column) -> Column:
-    """The histogram of words, from the counts of the ``common`` ones."""
-    short, everything = F.col("n_short_words"), F.col("n_words")
-    counts = F.concat(common, F.array(short - _total(common), everything - short))
-    return F.transform(counts, lambda count: count / everything)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once, however often ``use`` reads it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _computed_once(rows: DataFrame) -> DataFrame:
-    """Pass the rows through a generator, past which Spark inlines no expression into a filter."""
-    return rows.select(F.inline_outer(F.array(F.struct("*"))))
+    revised = look_up(misfits.select("*", "misfit.text_hash"), nearest, ["text_hash"], "left")
+    revised = revised.withColumn("fit", F.least("fit", "other_fit")).select(judged.columns)
+    return judged.where(F.col("misfit").isNull()).union(revised)

@@ -51,6 +51,11 @@ def profile_texts(rows: DataFrame, short_word_chars: int) -> DataFrame:
     )
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """Pass the rows through a generator, past which Spark inlines no expression into a filter."""
+    return rows.select(F.inline_outer(F.array(F.struct("*"))))
+
+
 def _with_classes(rows: DataFrame) -> DataFrame:
     """Add ``chars`` and their number in each of the ``classes``.
 

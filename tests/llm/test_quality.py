@@ -7,11 +7,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from pennantry.llm import queries
-from pennantry.llm.quality import Reference, assess_quality, language_references
+from pennantry.llm import quality, queries, references
+from pennantry.llm.quality import assess_quality, drop_low_quality, language_references
 from pennantry.llm.text_profile import COUNTS
+from pennantry.runtime import materialize_as_table
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes, words
-from tests.support import final_plan, in_order, rows
+from tests.support import as_if_huge, final_plan, in_order, rows
 
 
 def counts(text):
@@ -30,6 +31,17 @@ def distance(one, other):
     return np.sqrt((both[both > 0] * np.log2(both[both > 0] / middle[both > 0])).sum() / 2)
 
 
+def junk(lang):
+    """Deliberately corrupted copies of made-up prose."""
+    own = prose(1, 300, lang).split()
+    return [
+        " ".join(f"{word}###" for word in own),
+        " ".join(word for word in own if len(word) > 4),
+        " ".join(own).upper(),
+        " ".join(map(str, range(300))),
+    ]
+
+
 @pytest.fixture(scope="module")
 def clean():
     langs = ["north", "south", "east"]
@@ -48,43 +60,62 @@ def test_counts_of_odd_and_repetitive_texts(spark):
     assert judged.where("kept IS NULL OR base_failed AND kept OR words <> 'mine'").isEmpty()
 
 
-def test_distances(spark):
-    reference = Reference("x", [0.9, 0, 0.05, 0.05, 0, 0], ["a", "of"], [0.3, 0.2, 0.1, 0.4])
-    judged = assess_quality(documents(spark, [(1, "a a of Big, 12 # ~ whale")]), [reference])
-    [found] = rows(judged, "char_distance", "word_distance")
-    assert found[0] == pytest.approx(distance([18, 1, 1, 1, 2, 1], reference.classes))
-    assert found[1] == pytest.approx(distance([2, 1, 4, 1], reference.shares))
+def test_distances_and_a_tie_between_references(spark):
+    classes, shares = [0.9, 0.0, 0.05, 0.05, 0.0, 0.0], [0.3, 0.2, 0.1, 0.4]
+    twins = [(lang, 1, classes, ["a", "of"], shares) for lang in "yxz"]
+    known = spark.createDataFrame(twins, ["lang", "texts", "classes", "words", "shares"])
+    judged = assess_quality(documents(spark, [(1, "a a of Big, 12 # ~ whale")]), known)
+    [found] = rows(judged, "char_distance", "word_distance", "nearest_lang")
+    assert found[0] == pytest.approx(distance([18, 1, 1, 1, 2, 1], classes))
+    assert found[1] == pytest.approx(distance([2, 1, 4, 1], shares))
+    assert found[2] == "x"
 
 
 def test_junk_goes_and_prose_stays_whatever_its_label(spark, clean):
-    # Deliberately corrupted copies of made-up prose.
-    own = prose(1, 300).split()
-    junk = [
-        " ".join(f"{word}###" for word in own),
-        " ".join(word for word in own if len(word) > 4),
-        " ".join(own).upper(),
-        " ".join(map(str, range(300))),
-    ]
     mislabelled = [(10, prose(10, 99), "south"), (11, prose(11, 99, "east"), None)]
-    data = [*clean, *mislabelled, *((number, text, "north") for number, text in enumerate(junk))]
+    data = [*clean, *mislabelled, *((n, text, "north") for n, text in enumerate(junk("north")))]
     judged = assess_quality(documents(spark, data))
     assert rows(judged.where("NOT kept"), "doc_id", "base_failed") == [(n, False) for n in range(4)]
     assert rows(judged.where("doc_id IN (10, 11)"), "nearest_lang") == [("east",), ("north",)]
 
 
+def test_prose_stays_in_every_language_however_small_and_junk_still_goes(spark, clean):
+    sizes = {f"lang{number}": 1 + number % 5 for number in range(300)} | {"west": 9}
+    good = [(prose(seed, 100, lang), lang) for lang, size in sizes.items() for seed in range(size)]
+    bad = [*((text, "west") for text in junk("west")), (junk("lone")[0], "lone")]
+    bad += [(junk(f"lang{number}")[0], f"lang{number}") for number in range(10)]
+    data = [*clean, *((-number, *row) for number, row in enumerate(bad + good))]
+    rejected = assess_quality(documents(spark, data)).where("NOT kept")
+    assert rows(rejected, "text", "lang") == sorted(bad)
+
+
 def test_a_flood_of_copies_of_junk_does_not_become_the_reference(spark, clean):
-    # A deliberately corrupted copy of made-up prose.
-    junk = " ".join(f"{word}###" for word in prose(1, 100).split())
-    judged = assess_quality(documents(spark, clean + [(1, junk, "north")] * 200))
+    judged = assess_quality(documents(spark, clean + [(1, junk("north")[0], "north")] * 200))
     assert rows(judged.where("kept"), "doc_id", "nearest_lang") == [row[::2] for row in clean]
 
 
-def test_known_references_need_no_python_no_shuffle_and_one_split(spark, clean, output):
-    documents(spark, clean).write.parquet(output)
-    docs = spark.read.parquet(output)
-    plan = final_plan(assess_quality(docs, language_references(docs)).where("kept"))
-    assert not re.search("Python|Arrow|Pandas|Exchange", plan)
-    assert plan.count("array_remove(split(") == 1
+def test_a_filter_needs_no_python_splits_once_and_stores_no_text(spark, clean, output, monkeypatch):
+    data = [*clean, *[(1, junk("north")[1], "north")] * 2, (2, None)]
+    documents(spark, data).write.parquet(output)
+    docs, plans, stored = spark.read.parquet(output), [], []
+    known = language_references(docs)
+
+    def recording(frame, **options):
+        plans.append(final_plan(frame))
+        stored.append(frame.schema.simpleString())
+        return materialize_as_table(frame, **options)
+
+    for module in (quality, references):
+        monkeypatch.setattr(module, "materialize_as_table", recording)
+    kept = drop_low_quality(docs, known)
+    assert rows(kept, "doc_id", "text", "lang") == clean
+    plans.append(final_plan(kept))
+    assert not re.search("Python|Arrow|Pandas", "".join(plans)) and "text:" not in "".join(stored)
+    assert "".join(plans).count(r"[\x20\x09-\x0D], -1") == 1
+    assert "hashpartitioning" not in plans[0] + plans[-1]
+    monkeypatch.undo()
+    with as_if_huge(spark, rows_per_task=1000):
+        assert rows(drop_low_quality(docs, known)) == rows(kept)
 
 
 def test_an_empty_table(spark):
