@@ -25,7 +25,7 @@ def cut_pieces(
     and its ``ids`` as little-endian 32-bit integers. All pieces but a document's first are full.
 
     A null or empty text is just the end id. Every row is a document, whether its id is null or
-    repeated. Other columns are ignored.
+    repeated. An empty table has no pieces. Other columns are ignored.
     """
     encoder = Tokenizer(docs.sparkSession, tokenizer)
 
@@ -59,13 +59,15 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Every row gets a place of its own, repeated or not. Pieces of one length take theirs in the
     order of a hash of all columns, so reruns agree. A length must be from 1 to ``capacity``.
+    An empty table stays empty, and columns with the name of a new one are replaced.
     """
     keyed = pieces.select(whole_row(), "length", F.xxhash64("*").alias("draw"))
     numbered = prefix_sums(keyed, ["length", "draw"], {"number": one()}).rows
     histogram = dict(numbered.groupBy("length").count().limit(capacity + 1).collect())
     if not all(length in range(1, capacity + 1) for length in histogram):
         raise ValueError(f"Every piece must have a length from 1 to {capacity}")
-    slots = pieces.sparkSession.sparkContext.broadcast(_slots(plan_sequences(histogram, capacity)))
+    plan = plan_sequences(histogram, capacity)
+    slots = pieces.sparkSession.sparkContext.broadcast(_slots(plan.runs))
 
     @F.arrow_udf("sequence_id long, offset long")
     def place(numbers: pa.Array) -> pa.Array:

@@ -1,29 +1,23 @@
 """Which lengths share a sequence, worked out from the histogram of lengths alone.
 
-The configuration linear program asks how often to use each way of filling a sequence, so that
-all pieces are covered by as few sequences as possible. Neither its size nor the plan's depends
-on how many pieces there are.
+The configuration linear program is solved, part of its solution is rounded to whole sequences,
+and the program is solved again for the residue. The time follows the capacity times the number
+of distinct lengths, some seconds at 2,048, and not the number of pieces.
 """
 
-import math
 from bisect import bisect_left, insort
-from collections import Counter, defaultdict
 from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
 
-# With more distinct lengths than this, the program rounds them up to this many sizes.
-SIZES = 64
-# Pieces below this part of a sequence stay out of the program; they fill its gaps afterwards.
-SMALL_PART = 1 / 16
-# A size's demand is covered in this many steps, and its price falls by the factor with each.
-STEPS = 100
-PRICE_FACTOR = 0.97
-# A known configuration is used again, without pricing, if it is this close to the best.
-GOOD_ENOUGH = 0.99
-# Rounded-up sizes overstate the sequences needed, so smaller shares of the solution are tried too.
-SHARES = (1.0, 0.97, 0.9, 0.75, 0.5)
+from pennantry.llm.configurations import Solution, as_configurations, solve
+from pennantry.llm.ragged import Ragged
+
+# Of a solution's fractions, this part is rounded before the residue is solved again.
+ROUNDED_AT_ONCE = 1 / 2
+# A configuration with less than this fraction is never rounded up.
+LEAST_FRACTION = 0.02
 
 
 class Run(NamedTuple):
@@ -33,106 +27,43 @@ class Run(NamedTuple):
     sequences: int
 
 
-def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Run]:
-    """Runs of sequences that hold exactly the given number of pieces of each length."""
-    lengths = sorted(length for length in histogram if length >= capacity * SMALL_PART)
-    grid = 1 if len(lengths) <= SIZES else math.ceil(capacity / SIZES)
-    by_size = defaultdict(list)
-    for length in lengths:
-        by_size[min(math.ceil(length / grid), capacity // grid)].append(length)
-    demand = {size: sum(map(histogram.get, members)) for size, members in by_size.items()}
-    solution = solve_configurations(demand, capacity // grid)
-    plans = (_round(solution, share, by_size, histogram, capacity) for share in SHARES)
-    return min(plans, key=lambda runs: sum(run.sequences for run in runs))
+class Plan(NamedTuple):
+    """The runs that are ``rounded`` from the program, and those of best fit for the ``residue``."""
 
+    rounded: list[Run]
+    residue: list[Run]
 
-def solve_configurations(demand: Mapping[int, int], capacity: int) -> dict[tuple[int, ...], float]:
-    """How often to use each configuration, a tuple of sizes, by multiplicative weights.
+    @property
+    def runs(self) -> list[Run]:
+        return self.rounded + self.residue
 
-    Each step takes a little of the configuration whose sizes have the highest total price, and
-    lowers their prices by how much of their demand that covers (Garg and Könemann, 2007).
-    """
-    sizes = np.array(sorted(demand, reverse=True), np.int64)
-    wanted = np.array([demand[size] for size in sizes], float)
-    missing, prices = wanted.copy(), sizes / capacity
-    columns, amounts, best = np.zeros((0, len(sizes))), [], math.inf
-    while prices.any():
-        values = columns @ prices
-        # Prices only fall, so the last best value bounds that of any configuration.
-        if values.max(initial=0) < GOOD_ENOUGH * best:
-            column = _knapsack(sizes, prices, capacity)
-            best = column @ prices
-            if values.max(initial=0) < best * (1 - 1e-9):
-                columns, values = np.vstack([columns, column]), np.append(values, best)
-                amounts.append(0.0)
-        chosen = values.argmax()
-        used = np.flatnonzero(columns[chosen] * prices)
-        counts = columns[chosen, used]
-        amount = (np.minimum(wanted[used] / STEPS, missing[used]) / counts).min()
-        amounts[chosen] += amount
-        missing[used] -= amount * counts
-        prices[used] *= PRICE_FACTOR ** (STEPS * amount * counts / wanted[used])
-        prices[missing <= 1e-9 * wanted] = 0
-    configurations = (tuple(np.repeat(sizes, column.astype(int)).tolist()) for column in columns)
-    return dict(zip(configurations, amounts))
-
-
-def _knapsack(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """How many of each size make the dearest sequence, by dynamic programming over the room."""
-    best, choice = np.zeros(capacity + 1), np.zeros(capacity + 1, int)
-    smallest = sizes.min()
-    for start in range(smallest, capacity + 1, smallest):
-        rooms = np.arange(start, min(start + smallest, capacity + 1))
-        rest = rooms[:, None] - sizes
-        values = (best[rest] + prices) * ((rest >= 0) & (prices > 0))
-        best[rooms], choice[rooms] = values.max(axis=1), values.argmax(axis=1)
-    counts, room = np.zeros(len(sizes)), capacity
-    while best[room] > 0:
-        counts[choice[room]] += 1
-        room -= sizes[choice[room]]
-    return counts
-
-
-def _round(
-    solution: Mapping[tuple[int, ...], float],
-    share: float,
-    by_size: Mapping[int, list[int]],
-    histogram: Mapping[int, int],
-    capacity: int,
-) -> list[Run]:
-    """Open whole numbers of the solution's sequences, and place what is left by best fit.
-
-    Unless the solution is taken in full, each configuration's smallest piece is left to best fit
-    too, which chooses it by true length and so wins back the room lost by rounding sizes up.
+    def sequences(self) -> int:
+        return sum(run.sequences for run in self.runs)
+
+
+def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Plan:
+    """Runs of sequences that hold exactly the given number of pieces of each length.
+
+    Best fit gives each program its first configurations. Rounding goes on until no piece is left.
+    If its last steps cost a sequence more than best fit would on their residue, they are undone,
+    so a plan is never longer than that of best fit.
     """
-    left, opened, owed = Counter(histogram), [], 0.5
-    for configuration, amount in sorted(solution.items(), reverse=True):
-        sequences, owed = divmod(owed + amount * share, 1)
-        runs = [Run((), int(sequences))] if sequences else []
-        for size in configuration if share == 1 else configuration[:-1]:
-            runs = [part for run in runs for part in _add_piece(run, by_size[size], left)]
-        opened += runs
-    return _best_fit(opened, left, capacity)
-
-
-def _add_piece(run: Run, lengths: list[int], left: Counter) -> list[Run]:
-    """Give each sequence of the run one piece of these lengths, as long as any is left."""
-    runs, waiting = [], run.sequences
-    for length in reversed(lengths):
-        if taken := min(waiting, left[length]):
-            runs.append(Run((*run.pieces, (length, 1)), taken))
-            left[length] -= taken
-            waiting -= taken
-    return [*runs, Run(run.pieces, waiting)] if waiting else runs
-
-
-def _best_fit(opened: list[Run], left: Mapping[int, int], capacity: int) -> list[Run]:
+    left = np.zeros(capacity + 1, np.int64)
+    left[list(histogram)] = list(histogram.values())
+    best = plan = Plan([], best_fit(left))
+    solution = None
+    while left.any():
+        solution = solve(left, as_configurations(run.pieces for run in plan.residue), solution)
+        runs, left = _round(solution, left)
+        plan = Plan(plan.rounded + runs, best_fit(left))
+        best = min(plan, best, key=Plan.sequences)
+    return best
+
+
+def best_fit(demand: np.ndarray) -> list[Run]:
     """Put the pieces, longest first, where they leave the least room, a whole run at a time."""
-    rooms = sorted(
-        (capacity - sum(length * times for length, times in run.pieces), run)
-        for run in [*opened, Run((), sum(left.values()))]
-    )
-    for length, waiting in sorted(left.items(), reverse=True):
+    rooms = [(len(demand) - 1, Run((), int(demand.sum())))]
+    for length, waiting in reversed(list(enumerate(demand.tolist()))):
         while waiting:
             room, run = rooms.pop(bisect_left(rooms, (length,)))
             times = min(room // length, waiting)
@@ -142,3 +73,37 @@ def _best_fit(opened: list[Run], left: Mapping[int, int], capacity: int) -> list
             if filled < run.sequences:
                 insort(rooms, (room, Run(run.pieces, run.sequences - filled)))
     return [run for _, run in rooms if run.pieces]
+
+
+def _round(solution: Solution, demand: np.ndarray) -> tuple[list[Run], np.ndarray]:
+    """At least one whole sequence from a solution, and the pieces that are left.
+
+    All whole parts are taken. Of the fractions, those with the longest pieces are rounded first,
+    since these have the fewest ways to fit: each length gets as many more sequences as its
+    fractions add up to, from its largest fractions that still find their pieces.
+    """
+    configurations, left, runs = solution.configurations, demand.copy(), []
+    fractions, wholes = np.modf(solution.amounts)
+
+    def open_run(number: int, wanted: int) -> int:
+        length, times = configurations[number].T
+        if sequences := min(wanted, int((left[length] // times).min())):
+            left[length] -= times * sequences
+            runs.append(Run(tuple(map(tuple, configurations[number].tolist())), sequences))
+        return sequences
+
+    for number in np.argsort(-wholes, kind="stable")[: np.count_nonzero(wholes)]:
+        open_run(number, int(wholes[number]))
+    longest = configurations.values[configurations.starts, 0]
+    by_longest = Ragged.of_lengths(np.lexsort((-fractions, longest)), np.bincount(longest))
+    to_round = ROUNDED_AT_ONCE * fractions.sum()
+    for numbers in map(by_longest.__getitem__, np.unique(longest)[::-1]):
+        if to_round <= 0:
+            break
+        owed = fractions[numbers].sum()
+        to_round -= owed
+        for number in numbers[fractions[numbers] > LEAST_FRACTION]:
+            owed -= open_run(number, int(owed >= 0.5))
+    if not runs:
+        open_run(solution.amounts.argmax(), 1)
+    return runs, left

@@ -1,31 +1,87 @@
 """Packing loses no token, overfills no sequence and wastes little room."""
 
 from collections import Counter
+from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pytest
 
+from pennantry.llm.configurations import as_configurations, dearest_configurations, solve
 from pennantry.llm.packing import cut_pieces, join_sequences, pack_pieces
-from pennantry.llm.packing_plan import plan_sequences, solve_configurations
+from pennantry.llm.packing_plan import best_fit, plan_sequences
 from tests.llm.corpus import documents, odd_rows, prose, token_ids, unpacked, with_clashes
 from tests.support import in_order, rows
 
 
-def sequences_for(histogram, capacity):
-    runs, placed = plan_sequences(histogram, capacity), Counter()
-    for run in runs:
+def planned(histogram, capacity):
+    plan, placed = plan_sequences(histogram, capacity), Counter()
+    for run in plan.runs:
         assert sum(length * times for length, times in run.pieces) <= capacity
         for length, times in run.pieces:
             placed[length] += times * run.sequences
     assert placed == histogram
-    return sum(run.sequences for run in runs)
+    assert plan.sequences() <= sum(run.sequences for run in best_fit(demand(histogram, capacity)))
+    return plan
+
+
+def demand(histogram, capacity):
+    return np.array([histogram.get(length, 0) for length in range(capacity + 1)])
+
+
+def fillings(longest, others, capacity):
+    """Every choice of pieces that fits beside the longest."""
+    chosen = (each for count in range(len(others) + 1) for each in combinations(others, count))
+    return {each for each in chosen if longest + sum(each) <= capacity}
+
+
+@cache
+def fewest_sequences(lengths, capacity):
+    if not lengths:
+        return 0
+    *others, longest = lengths
+    rests = (Counter(others) - Counter(each) for each in fillings(longest, others, capacity))
+    return 1 + min(fewest_sequences(tuple(sorted(rest.elements())), capacity) for rest in rests)
 
 
 def test_the_program_finds_what_best_fit_alone_misses():
-    # Longest first, best fit needs 1,100 sequences for these.
     histogram = {1030: 600, 528: 600, 520: 600, 490: 1200}
-    assert sum(solve_configurations(histogram, 2048).values()) == pytest.approx(900, rel=0.01)
-    assert sequences_for(histogram, 2048) <= 903
+    first_plan = best_fit(demand(histogram, 2048))
+    solution = solve(demand(histogram, 2048), as_configurations(run.pieces for run in first_plan))
+    assert sum(run.sequences for run in first_plan) == 950
+    assert solution.amounts.sum() == pytest.approx(900, rel=0.01)
+    assert planned(histogram, 2048).sequences() == 900
+    for singles in (60, 61, 140):
+        more = dict.fromkeys(range(1900, 1900 + singles), 1)
+        assert planned(histogram | more, 2048).sequences() == 900 + singles
+
+
+def test_pricing_finds_the_dearest_configuration_of_every_length():
+    luck = np.random.default_rng(0)
+    for _ in range(50):
+        lengths, prices = sorted(luck.integers(1, 14, 11).tolist()), luck.uniform(-1, 9, 25)
+        found = dearest_configurations(demand(Counter(lengths), 24), prices)
+        for longest, configuration in zip(sorted(set(lengths)), found, strict=True):
+            others = [length for length in lengths if length <= longest][:-1]
+            possible = fillings(longest, others, 24)
+            first, *rest = np.repeat(*configuration.T).tolist()
+            assert first == longest and tuple(rest[::-1]) in possible
+            dearest = max(prices[list(filling)].sum() for filling in possible)
+            assert prices[rest].sum() == pytest.approx(dearest)
+
+
+def test_small_plans_equal_the_exhaustive_optimum():
+    luck = np.random.default_rng(0)
+    for _ in range(60):
+        lengths = tuple(sorted(luck.integers(15, 60, 11).tolist()))
+        assert planned(Counter(lengths), 100).sequences() == fewest_sequences(lengths, 100)
+
+
+def test_hundreds_of_lengths_that_fit_in_threes_are_packed_by_the_program():
+    lengths = np.random.default_rng(0).integers(560, 801, 20_000)
+    plan = planned(Counter(lengths.tolist()), 2048)
+    assert plan.sequences() < 1.01 * lengths.sum() / 2048
+    assert sum(run.sequences for run in plan.residue) < 0.05 * plan.sequences()
 
 
 @pytest.mark.parametrize("capacity, copies", [(2048, 1), (2048, 10**9), (1000, 3), (7, 2), (1, 5)])
@@ -34,7 +90,7 @@ def test_plans_come_close_to_the_lower_bound(capacity, copies):
     counts = Counter((lengths % capacity + 1).tolist())
     histogram = {length: copies * count for length, count in counts.items()}
     bound = sum(length * count for length, count in histogram.items()) / capacity
-    assert sequences_for(histogram, capacity) <= 1.002 * bound + 1
+    assert planned(histogram, capacity).sequences() <= 1.002 * bound + 1
 
 
 def test_sequences_hold_every_document_cut_only_where_it_must_be(spark):
