@@ -1,48 +1,140 @@
-"""The exact way to settle documents whose signatures are crowded, without pairing them all.
+"""The exact way to settle documents whose signatures are crowded, without a row per pair.
 
-Crowds come from large groups of near copies and from passages that many documents quote. With
-each document's shingles in order of rarity, two documents overlap at most in what follows the
-first shingle they share. That rules out those that only quote, and leaves the others few
-shingles to meet on.
+Crowds come from large groups of near copies, from templates and from passages that many documents
+quote. Their sets are sorted so that families lie together, and cut into tiles that fit a task,
+where a second level of PartEnum links them.
+
+A family that spans tiles is completed by visits. With each set's shingles in order of rarity, two
+sets overlap at most in what follows the first that they share. So a set has few *marks*, shingles
+that can be that first one, and visits only tiles that hold one of them. A mark's *anchor* is the
+largest component among its holders. Its members stay at home, since the others come to them.
+Visits go to ever more tiles in turn, and end for a set once it has joined the anchor.
 """
 
-from dataclasses import dataclass
+import math
+from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pennantry.functions.draws import uniform
+from pennantry.llm.components import connected_components
+from pennantry.llm.families import link_tile
+from pennantry.llm.frames import prefix_sums, visit_tiles
+from pennantry.llm.memory import release_freed_memory
 from pennantry.llm.partenum import PartEnum
 from pennantry.llm.ragged import by_bytes
 from pennantry.operators.skew import attach
 from pennantry.runtime import materialize_as_table
 
-HOSTS = ["shingle", "other_component"]
-
+# A tile has about this weight. A set weighs its shared shingles and some more, which bounds the
+# number of short sets too.
+TILE_WEIGHT = 2**21
+SET_WEIGHT = 100
+# A task that returns all links of its sets has this many times fewer of them.
+LISTING_DIVISOR = 16
+# Each pass of visits reaches this many times as many tiles as all before it.
+PASS_GROWTH = 4
+LINK_SCHEMA = "doc_id long, other_id long, jaccard double"
+
+
+def spanning_links(texts: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Pairs of ``doc_id`` and ``other_id`` that connect exactly what all links would."""
+    tiles = _Tiles(texts, scheme, TILE_WEIGHT, every=False)
+    links = tiles.link_at_home()
+    if tiles.count <= 1:
+        return links
+    marks = _with_anchors(materialize_as_table(_relabel(tiles.marks(), links, "component")))
+    turns = range(1, 2)
+    while not (marks := materialize_as_table(_still_open(marks, turns.start))).isEmpty():
+        found = tiles.visit(marks, F.col("turn").between(turns[0], turns[-1]))
+        links, marks = links.union(found), _relabel(marks, found, "component", "anchor")
+        turns = range(turns.stop, PASS_GROWTH * turns[-1] + turns.stop)
+    return links
+
+
+def every_link(texts: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Each similar pair with its ``jaccard``, at least once and in either order."""
+    tiles = _Tiles(texts, scheme, TILE_WEIGHT // LISTING_DIVISOR, every=True)
+    links = tiles.link_at_home()
+    if tiles.count <= 1:
+        return links
+    marks = tiles.marks().withColumn("anchor", F.lit(None).cast("long"))
+    return links.union(tiles.visit(marks, F.lit(True)))
+
+
+class _Tiles:
+    """The sets of some texts, stored with a ``number`` and a ``tile`` each."""
+
+    def __init__(self, texts: DataFrame, scheme: PartEnum, weight: int, every: bool):
+        self._scheme, self._weight, self._meet = scheme, weight, _meeting(scheme, every)
+        family = {"commonest": F.element_at("shingles", -1), "kin": F.array_min(self._marked())}
+        sets = _shared_shingles(texts, scheme).withColumns(family)
+        sets = sets.withColumn("weight", F.size("shingles").cast("long") + SET_WEIGHT)
+        sets, totals = prefix_sums(sets, list(family), {"number": F.col("weight")})
+        self._sets = sets.drop(*family).withColumn("tile", F.expr(f"number div {weight}"))
+        self.count = math.ceil(totals["number"] / weight)
+
+    def link_at_home(self) -> DataFrame:
+        meet, sets = self._meet, self._sets.withColumnRenamed("doc_id", "component")
+        tiles = sets.repartition(3 * self.count + 1, "tile").groupBy("tile")
+        return materialize_as_table(tiles.applyInArrow(lambda own: meet(own[:0], own), LINK_SCHEMA))
+
+    def marks(self) -> DataFrame:
+        """``reach`` is the largest size of a partner whose first shared ``shingle`` is that one."""
+        percent, overlap = self._scheme.percent, F.col("weight") - SET_WEIGHT - F.col("rarer")
+        reach = F.floor(overlap * (100 + percent) / percent) - F.col("size")
+        return (
+            self._sets.select("*", F.posexplode(self._marked()).alias("rarer", "shingle"))
+            .withColumns({"reach": reach, "component": F.col("doc_id")})
+            .select("shingle", "number", "tile", "size", "reach", "component")
+        )
 
-@dataclass(frozen=True)
-class OpenPairs:
-    """Pairs that may be similar, as ``visits`` of documents to components of ``partners``."""
+    def visit(self, marks: DataFrame, in_turn: Column) -> DataFrame:
+        """The links of visits to tiles whose ``turn``, among those with a mark, has come.
+
+        Of two sets outside the anchor, the one in the later tile visits the other.
+        """
+        is_anchored = F.col("component").eqNullSafe(F.col("anchor"))
+        offers = (
+            marks.groupBy("shingle", "tile")
+            .agg(
+                F.min("size").alias("least_size"),
+                F.max("reach").alias("most_reach"),
+                F.bool_or(is_anchored).alias("has_anchored"),
+            )
+            .withColumn("turn", F.row_number().over(Window.partitionBy("shingle").orderBy("tile")))
+            .where(in_turn)
+        )
+        host, home = F.col("tile"), F.col("home")
+        visits = materialize_as_table(
+            attach(marks.where(~is_anchored).withColumnRenamed("tile", "home"), offers, ["shingle"])
+            .where((F.col("size") <= F.col("most_reach")) & (F.col("least_size") <= F.col("reach")))
+            .where((host < home) | ((host > home) & F.col("has_anchored")))
+            .select("number", "tile", "component")
+            .distinct()
+        )
+        hosts = marks.select(*visits.columns).distinct()
+        hosts, visitors = (self._sets.drop("tile").join(rows, "number") for rows in (hosts, visits))
+        links = visit_tiles(hosts, visitors, self._weight, self._meet, LINK_SCHEMA)
+        return materialize_as_table(links)
 
-    visits: DataFrame
-    partners: DataFrame
+    def _marked(self) -> Column:
+        least_overlap = F.ceil(F.col("size") * self._scheme.percent / 100)
+        return F.slice("shingles", 1, (F.size("shingles") + 1 - least_overlap).cast("int"))
 
-    def meetings(self) -> int:
-        """What listing all the pairs would cost, in joined rows."""
-        return self.visits.agg(F.zeroifnull(F.sum("members"))).first()[0]
 
-    def up_to(self, turn: float = 1.0) -> DataFrame:
-        """The pairs whose smaller document's turn, a fixed draw from 0 to 1, has come."""
-        partners = self.partners.where(_turn() <= turn)
-        return attach(self.visits, partners, HOSTS).where(_possible()).select("doc_id", "other_id")
+def _meeting(scheme: PartEnum, every: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def meet(hosts: pa.Table, visitors: pa.Table) -> pa.Table:
+        links = link_tile(hosts, visitors, scheme, every)
+        release_freed_memory()
+        return links
 
+    return meet
 
-def rarest_shingles(texts: DataFrame, scheme: PartEnum) -> DataFrame:
-    """Each ``shingle`` that may be the first that ``doc_id``, of ``size``, shares with a partner.
 
-    ``reach`` is the size of the largest set that can be similar if it is.
-    """
+def _shared_shingles(texts: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Per text its ``size`` and the ``shingles`` that others have too, rarest first, if enough."""
 
     @F.arrow_udf("array<long>")
     def shingles_of(column: pa.Array) -> pa.Array:
@@ -60,80 +152,37 @@ def rarest_shingles(texts: DataFrame, scheme: PartEnum) -> DataFrame:
         F.explode("shingles").alias("shingle"),
     )
     shared = held.groupBy("shingle").count().where(F.col("count") > 1)
-    commonest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)
-    overlap, size = F.col("commoner").cast("long") + 1, F.col("size")
-    reach = F.floor(overlap * (100 + scheme.percent) / scheme.percent) - size
-    return materialize_as_table(
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))
+    return (
         attach(held, shared, ["shingle"])
         .groupBy("doc_id", "version", "size")
-        .agg(commonest_first["shingle"].alias("shingles"))
-        .select("doc_id", "size", F.posexplode("shingles").alias("commoner", "shingle"))
-        .where(100 * overlap >= scheme.percent * size)
-        .select("shingle", "doc_id", "size", reach.alias("reach"))
+        .agg(rarest_first["shingle"].alias("shingles"), F.count("*").alias("shared"))
+        .where(100 * F.col("shared") >= scheme.percent * F.col("size"))
+        .drop("version", "shared")
     )
 
 
-def likely_pairs(rarest: DataFrame) -> DataFrame:
-    """Pair each document with the most central one of its largest crowd."""
-    centrality = F.struct(F.col("other_reach") - F.col("other_size"), -F.col("other_id"))
-    centres = (
-        _as_smaller_partner(rarest)
-        .groupBy("shingle")
-        .agg(
-            F.count("*").alias("crowd"),
-            F.max_by(F.struct("other_id", "other_size", "other_reach"), centrality).alias("centre"),
-        )
-        .select("shingle", "crowd", "centre.*")
-    )
-    return (
-        attach(rarest, centres, ["shingle"])
-        .where(_within_reach() & (F.col("doc_id") != F.col("other_id")))
-        .groupBy("doc_id")
-        .agg(F.max(F.struct("crowd", "other_id"))["other_id"].alias("other_id"))
-    )
+def _relabel(marks: DataFrame, links: DataFrame, *names: str) -> DataFrame:
+    """Let the named columns follow their components into those that ``links`` make of them."""
+    joined = connected_components(links)
+    for name in names:
+        marks = attach(marks, joined.toDF(name, "joined"), [name], "left")
+        marks = marks.withColumn(name, F.coalesce("joined", name)).drop("joined")
+    return marks
 
 
-def open_pairs(
-    rarest: DataFrame, components: DataFrame | None = None, settled: float = 0.0
-) -> OpenPairs:
-    """All pairs that may be similar, but for those within one of the known ``components``.
-
-    A document meets each component once, by its bounds, and only then that component's members.
-    Pairs up to the turn ``settled`` are left out too.
-    """
-    if components is None:
-        rarest = rarest.withColumn("component", F.col("doc_id"))
-    else:
-        rarest = rarest.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        rarest = rarest.withColumn("component", F.coalesce("component", "doc_id"))
-    partners = _as_smaller_partner(rarest).where(_turn() > settled)
-    bounds = partners.groupBy(*HOSTS).agg(
-        F.count("*").alias("members"),
-        F.min("other_size").alias("other_size"),
-        F.max("other_reach").alias("other_reach"),
-    )
-    visits = (
-        attach(rarest, bounds, ["shingle"])
-        .where(_possible() & (F.col("component") != F.col("other_component")))
-        .select(*HOSTS, "members", "doc_id", "size", "reach")
+def _with_anchors(marks: DataFrame) -> DataFrame:
+    """The marks that lie in several ``tiles``, with their number and the ``anchor``."""
+    sized = attach(marks, marks.groupBy("component").count(), ["component"])
+    spread = sized.groupBy("shingle").agg(
+        F.count_distinct("tile").alias("tiles"),
+        F.max(F.struct("count", "component"))["component"].alias("anchor"),
     )
-    return OpenPairs(materialize_as_table(visits), partners)
-
-
-def _as_smaller_partner(rarest: DataFrame) -> DataFrame:
-    """The smaller of two similar sets reaches at least its own size, which few shingles allow."""
-    names = {name: f"other_{name}" for name in ("size", "reach", "component")}
-    reaches_itself = F.col("reach") >= F.col("size")
-    return rarest.where(reaches_itself).withColumnsRenamed({"doc_id": "other_id", **names})
-
-
-def _within_reach() -> Column:
-    return (F.col("size") <= F.col("other_reach")) & (F.col("other_size") <= F.col("reach"))
-
-
-def _possible() -> Column:
-    return _within_reach() & (F.col("other_size") <= F.col("size"))
+    return attach(marks, spread.where(F.col("tiles") > 1), ["shingle"])
 
 
-def _turn() -> Column:
-    return uniform(F.col("other_id"))
+def _still_open(marks: DataFrame, turn: int) -> DataFrame:
+    """The marks whose holders aren't all connected, and whose tiles haven't all had their turn."""
+    marks = marks.where(F.col("tiles") >= turn)
+    divided = marks.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("open"))
+    return attach(marks, divided.where("open"), ["shingle"], "left_semi")

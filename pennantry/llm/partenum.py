@@ -7,6 +7,7 @@ all but ``spare`` parts gives a signature: the hash of the set's elements in tho
 the subsets avoids all differences, so similar sets always share a signature.
 """
 
+import math
 from dataclasses import dataclass
 from itertools import combinations
 from typing import NamedTuple
@@ -55,9 +56,10 @@ class PartEnum:
     def sign(self, sets: Ragged) -> Signed:
         """Sign each set in its own size band, and in the higher ones that a partner may be in."""
         largest_partner = sets.lengths * 100 // self.percent
-        bands = np.where(sets.lengths > 0, _band(largest_partner) - _band(sets.lengths) + 1, 0)
+        own_band, last_band = self.bands(sets.lengths)
+        bands = np.where(sets.lengths > 0, last_band - own_band + 1, 0)
         owner, step = enumerate_rows(bands)
-        top = 1 << (_band(sets.lengths)[owner] + step)
+        top = 1 << (own_band[owner] + step)
         band_distance = self._distance(top, top)
         distance = self._distance(sets.lengths[owner], np.minimum(top, largest_partner[owner]))
         margin = 1 + (band_distance * (HEADROOM - 1) / 2).astype(np.int64)
@@ -84,6 +86,22 @@ class PartEnum:
         np.minimum.at(needed, owner, np.clip(surplus, 1, margin))
         return Signed(Ragged(signatures.ravel(), offsets).where(emitted.ravel()), needed)
 
+    def bands(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The size band of each set, and that of the largest set that can be similar to it."""
+        return _band(sizes), _band(sizes * 100 // self.percent)
+
+    def sign_within(self, sets: Ragged, distance: int) -> tuple[np.ndarray, int]:
+        """A byte by signature and set, and how many signatures one difference changes at most.
+
+        There are so many that sets within ``distance`` keep two thirds of theirs in common, which
+        sets that are clearly farther apart don't.
+        """
+        partitions = math.ceil(3 * (distance + 1) * (self.parts - self.spare) / self.parts)
+        parts = self._hash_parts(sets, np.full(len(sets), partitions)).astype(np.uint8)
+        subsets = combinations(parts, self.parts - self.spare)
+        codes = np.concatenate([sum(subset).reshape(len(sets), -1).T for subset in subsets])
+        return np.ascontiguousarray(codes), math.comb(self.parts - 1, self.spare)
+
     def _distance(self, size: np.ndarray, other: np.ndarray) -> np.ndarray:
         """The most elements that only one of two similar sets of these sizes can have."""
         return (100 - self.percent) * (size + other) // (100 + self.percent)

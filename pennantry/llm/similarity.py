@@ -3,11 +3,13 @@
 A text's set has its distinct runs of five words, with A to Z in lower case; fewer words make one
 shingle. Documents with equal sets form a class, for which the lowest id stands. PartEnum
 signatures propose pairs of classes and miss none, and each proposal is checked on the whole texts.
+Where many classes share signatures, a second level of them does the same inside that crowd.
 Shingles are compared by 64-bit hashes.
 
 A null text, or one without words, has an empty set and links with nothing. So does a row without
 an id, whose class and component are null. Rows that share an id are one document, which links
-wherever one of its texts does.
+wherever one of its texts does. A pair exactly at the threshold links. An empty table gives empty
+results, and other columns may have any name.
 """
 
 from functools import reduce
@@ -18,20 +20,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennantry.llm.crowds import likely_pairs, open_pairs, rarest_shingles
+from pennantry.llm.components import connected_components
+from pennantry.llm.crowds import every_link, spanning_links
 from pennantry.llm.frames import restore_row, whole_row
 from pennantry.llm.partenum import PartEnum
 from pennantry.llm.ragged import by_bytes
 from pennantry.llm.signature_join import match_signatures
 from pennantry.operators.bloom import BloomFilter
-from pennantry.operators.components import connected_components
 from pennantry.operators.ordering import first_rows
 from pennantry.operators.skew import attach
 from pennantry.runtime import materialize_as_table, temporary_tables
 
 PAIR = ["doc_id", "other_id"]
-# What the first pass over the open pairs of crowds may cost, per shingle that they meet on.
-MEETINGS_PER_SHINGLE = 8
 
 
 class JaccardJoin(NamedTuple):
@@ -48,14 +48,19 @@ class JaccardJoin(NamedTuple):
 class _Candidates(NamedTuple):
     members: DataFrame
     pairs: DataFrame
-    crowds: DataFrame
+    crowded_texts: DataFrame
     texts: DataFrame
 
 
 def jaccard_join(docs: DataFrame, scheme: PartEnum = PartEnum()) -> JaccardJoin:
     """Every link between different sets. To group documents, ``near_duplicates`` is cheaper."""
     found = _find_candidates(docs, scheme)
-    links = _verify(found.pairs.union(open_pairs(found.crowds).up_to()), found.texts, scheme)
+    links = materialize_as_table(
+        _verify(found.pairs, found.texts, scheme)
+        .union(every_link(found.crowded_texts, scheme))
+        .groupBy(F.least(*PAIR).alias("doc_id"), F.greatest(*PAIR).alias("other_id"))
+        .agg(F.max("jaccard").alias("jaccard"))
+    )
     degrees = links.select(F.explode(F.array(*PAIR)).alias("class_id")).groupBy("class_id").count()
     members = attach(found.members, degrees, ["class_id"], "left")
     n_links = F.zeroifnull("count").alias("n_links")
@@ -65,14 +70,17 @@ def jaccard_join(docs: DataFrame, scheme: PartEnum = PartEnum()) -> JaccardJoin:
 def near_duplicates(docs: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id that links reach.
 
-    The members of a crowd are first checked against its centre, and after that only pairs that
-    aren't connected yet, so a group of near copies costs in proportion to its size. If those
-    pairs are many, they are taken in passes of doubling size, whose links settle most of the rest.
+    A crowd is checked only until it is connected, and only links that connect it are stored. So
+    near copies cost about in proportion to their number. Texts that are alike without linking,
+    such as form letters, do so up to the size of a tile; beyond it, each visits the other tiles.
     """
     with temporary_tables(docs.sparkSession):
         found = _find_candidates(docs, scheme)
         copies = found.members.withColumnRenamed("class_id", "other_id")
-        components = _connect(_spanning_links(found, scheme), copies).toDF("doc_id", "component")
+        checked = _verify(found.pairs, found.texts, scheme)
+        links = (copies, checked, spanning_links(found.crowded_texts, scheme))
+        all_links = reduce(DataFrame.union, (each.select(*PAIR) for each in links))
+        components = connected_components(all_links).toDF("doc_id", "component")
         groups = attach(found.members, components, ["doc_id"], "left").select(
             "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
         )
@@ -137,25 +145,11 @@ def _find_candidates(docs: DataFrame, scheme: PartEnum) -> _Candidates:
     involved = open_cases.select(F.explode(F.array_compact(F.array(*PAIR))).alias("doc_id"))
     texts = materialize_as_table(BloomFilter(involved, "doc_id").possible(all_texts).distinct())
     crowded_texts = texts.join(open_cases.where(F.col("other_id").isNull()), "doc_id", "left_semi")
-    return _Candidates(members, open_cases.dropna(), rarest_shingles(crowded_texts, scheme), texts)
-
-
-def _spanning_links(found: _Candidates, scheme: PartEnum) -> DataFrame:
-    """Enough links to connect all that the whole join would."""
-    links = _verify(found.pairs.union(likely_pairs(found.crowds)), found.texts, scheme)
-    budget, settled = MEETINGS_PER_SHINGLE * found.crowds.count(), 0.0
-    while budget and settled < 1:
-        remaining = open_pairs(found.crowds, _connect(links), settled)
-        if not (meetings := remaining.meetings()):
-            break
-        settled = 1 - (1 - settled) * max(1 - budget / meetings, 0)
-        links = links.union(_verify(remaining.up_to(settled), found.texts, scheme))
-        budget *= 2
-    return links
+    return _Candidates(members, open_cases.dropna(), crowded_texts, texts)
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, scheme: PartEnum) -> DataFrame:
-    """The pairs that are similar, each once and lower id first, with their ``jaccard``."""
+    """The pairs that are similar, with their ``jaccard``, once for each text of their ids."""
 
     @F.arrow_udf("double")
     def jaccard_if_similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -168,18 +162,11 @@ def _verify(pairs: DataFrame, texts: DataFrame, scheme: PartEnum) -> DataFrame:
                 results.append(common / union if similar else None)
         return pa.array(results, pa.float64())
 
-    return materialize_as_table(
-        pairs.select(F.least(*PAIR).alias("doc_id"), F.greatest(*PAIR).alias("other_id"))
-        .distinct()
-        .join(texts, "doc_id")
+    # Past a generator, the filter can't make Spark compare the texts twice.
+    jaccard = F.explode_outer(F.array(jaccard_if_similar("text", "other_text")))
+    return (
+        pairs.join(texts, "doc_id")
         .join(texts.toDF("other_id", "other_text"), "other_id")
-        .select(*PAIR, jaccard_if_similar("text", "other_text").alias("jaccard"))
-        .groupBy(*PAIR)
-        .agg(F.max("jaccard").alias("jaccard"))
+        .select(*PAIR, jaccard.alias("jaccard"))
         .dropna()
     )
-
-
-def _connect(*links: DataFrame) -> DataFrame:
-    all_links = reduce(DataFrame.union, (each.select(*PAIR) for each in links))
-    return connected_components(all_links.toDF("node", "neighbour"))

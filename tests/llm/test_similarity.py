@@ -1,21 +1,39 @@
 """The Jaccard join against a comparison of all pairs."""
 
+import random
+from collections import Counter
 from itertools import combinations
 
-import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from pennantry.catalog import plain_sql
-from pennantry.llm import queries, signature_join, similarity
-from pennantry.llm.crowds import likely_pairs, open_pairs, rarest_shingles
+from pennantry.llm import crowds, queries, signature_join
+from pennantry.llm.components import connected_components
+from pennantry.llm.families import Family, link_tile
 from pennantry.llm.partenum import PartEnum
 from pennantry.llm.ragged import Ragged
 from pennantry.llm.similarity import drop_near_duplicates, jaccard_join, near_duplicates
-from tests.llm.corpus import documents, edited, odd_rows, prose, unpacked, with_clashes
+from tests.llm.corpus import (
+    documents,
+    edited,
+    form_letter,
+    odd_rows,
+    prose,
+    stated,
+    unpacked,
+    with_clashes,
+)
 from tests.support import as_if_huge, in_order, rows
 
+FAMILIES = {
+    "one edit": lambda seed: edited(prose(1, 200), 1, seed),
+    "three edits": lambda seed: edited(prose(2, 150), 3, seed),
+    "four edits": lambda seed: edited(prose(3, 150), 4, seed),
+    "form letters": form_letter,
+    "quotes": lambda seed: f"{prose(4, 110)} {prose(seed + 10, 5 + seed % 40)}",
+}
+
 
 def shingles(text):
     own = (text or "").encode().lower().split()
@@ -23,11 +41,16 @@ def shingles(text):
 
 
 def similar_pairs(data):
-    sets = [(doc_id, shingles(text)) for doc_id, text, *_ in data if doc_id is not None]
+    """Sets are the bits of an integer here, which makes all pairs quick to compare."""
+    bits, sets = {}, []
+    for doc_id, text, *_ in data:
+        if doc_id is not None:
+            sets.append((doc_id, sum(1 << bits.setdefault(s, len(bits)) for s in shingles(text))))
     return [
-        (one_id, other_id, common / len(one | other))
+        (one_id, other_id, common / union)
         for (one_id, one), (other_id, other) in combinations(sets, 2)
-        if one and 100 * (common := len(one & other)) >= 75 * (len(one) + len(other) - common)
+        if (common := (one & other).bit_count())
+        and 100 * common >= 75 * (union := (one | other).bit_count())
     ]
 
 
@@ -39,6 +62,17 @@ def components(data):
     return in_order((doc_id, len(shingles(text)), lowest[doc_id]) for doc_id, text, *_ in data)
 
 
+def tile(data):
+    """The sets that can link, as a task gets them."""
+    sets = PartEnum().shingles(pa.array(dict(data).values())).to_lists().to_pylist()
+    holders, listed = Counter(shingle for own in sets for shingle in own), []
+    for (doc_id, _), own in zip(data, sets):
+        shared = sorted((shingle for shingle in own if holders[shingle] > 1), key=holders.get)
+        if 4 * len(shared) >= 3 * len(own):
+            listed.append({"component": doc_id, "size": len(own), "shingles": shared})
+    return pa.Table.from_pylist(listed)
+
+
 @pytest.fixture(scope="module")
 def corpus():
     original, passage, long = prose(1, 120), prose(2, 60), prose(3, 400).split()
@@ -72,7 +106,8 @@ def test_components_equal_those_of_all_pairs(spark, corpus, rows_per_task):
         assert rows(near_duplicates(with_clashes(documents(spark, data)))) == components(data)
 
 
-def test_the_join_has_every_link_between_different_sets(spark, corpus):
+def test_the_join_has_every_link_between_different_sets(spark, corpus, monkeypatch):
+    monkeypatch.setattr(crowds, "TILE_WEIGHT", 10_000 * crowds.LISTING_DIVISOR)
     links, members = jaccard_join(documents(spark, corpus))
     classes = {frozenset(shingles(text)): doc_id for doc_id, text in reversed(corpus)}
     expected = similar_pairs([row for row in corpus if row[0] in classes.values()])
@@ -84,27 +119,63 @@ def test_the_join_has_every_link_between_different_sets(spark, corpus):
         assert member == (doc_id, len(shingles(text)), class_id, n_links)
 
 
-def test_a_crowd_is_not_paired_with_itself(spark):
-    original, passage = prose(1, 200), prose(2, 60)
-    copies = [(seed, edited(original, 1, seed)) for seed in range(400)]
-    quotes = [(seed, f"{passage} {prose(seed, 40)}") for seed in range(400, 800)]
-    rarest = rarest_shingles(documents(spark, copies + quotes), PartEnum())
-    assert 390 < likely_pairs(rarest).count() <= 400
-    connected = spark.range(400).selectExpr("id AS node", "0L AS component")
-    assert open_pairs(rarest, connected).meetings() == 0
+@pytest.mark.parametrize("scheme", [PartEnum(), PartEnum(90, parts=5, spare=2)])
+def test_the_second_level_keeps_its_promise_too(scheme):
+    luck = np.random.default_rng(0)
+    for apart in range(60):
+        elements = luck.integers(1, 2**64, apart + luck.integers(50), np.uint64)
+        pair = elements[apart // 2 :], np.delete(elements, slice(apart // 2, apart))
+        sets = Ragged.of_lengths(np.concatenate(pair), list(map(len, pair)))
+        codes, per_difference = scheme.sign_within(sets, 59)
+        assert (codes[:, 0] != codes[:, 1]).sum() <= per_difference * apart < len(codes) / 3
 
 
-def test_a_crowd_without_a_centre_is_settled_without_checking_most_pairs(spark, monkeypatch):
-    original, checked, verify = prose(1, 150), [], similarity._verify
-    data = [(seed, edited(original, 3, seed)) for seed in range(1200)]
+@pytest.mark.parametrize("family", FAMILIES)
+def test_a_tile_is_settled_without_checking_most_pairs(family, monkeypatch):
+    data, checked, check = list(enumerate(map(FAMILIES[family], range(1200)))), [], Family.check
 
-    def counting(pairs, *arguments):
-        checked.append(pairs.distinct().count())
-        return verify(pairs, *arguments)
+    def counting(self, compared, row, other):
+        checked.append(len(other))
+        return check(self, compared, row, other)
 
-    monkeypatch.setattr(similarity, "_verify", counting)
+    monkeypatch.setattr(Family, "check", counting)
+    sets = tile(data)
+    links = link_tile(sets[:0], sets, PartEnum(), every=False).to_pydict()
+    expected = [(doc_id, lowest) for doc_id, _, lowest in components(data) if lowest != doc_id]
+    assert list(zip(links["doc_id"], links["other_id"])) == expected != []
+    assert sum(checked) < len(data) ** 2 / 2 / 4
+
+
+def test_families_that_span_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "TILE_WEIGHT", 8000)
+    data = list(enumerate(member(seed) for seed in range(250) for member in FAMILIES.values()))
     assert rows(near_duplicates(documents(spark, data))) == components(data)
-    assert len(checked) > 2 and sum(checked) < len(data) ** 2 / 2 / 4
+
+
+def test_near_copies_stop_visiting_and_quotes_never_start(spark, monkeypatch):
+    original, passage, visits, visit_tiles = prose(1, 200), prose(2, 160), [], crowds.visit_tiles
+    copies = [(seed, edited(original, 1, seed)) for seed in range(1200)]
+    quotes = [(seed, f"{passage} {prose(seed, 40)}") for seed in range(1200, 1600)]
+
+    def counting(hosts, visitors, *arguments):
+        visits.append(rows(visitors, "doc_id"))
+        return visit_tiles(hosts, visitors, *arguments)
+
+    monkeypatch.setattr(crowds, "visit_tiles", counting)
+    monkeypatch.setattr(crowds, "TILE_WEIGHT", 12_000)
+    links = crowds.spanning_links(documents(spark, copies + quotes), PartEnum())
+    assert rows(connected_components(links)) == [(doc_id, 0) for doc_id in range(1, 1200)]
+    assert len(visits) == 1 and len(visits[0]) < 3 * 1200 and max(visits[0]) < (1200,)
+    assert links.count() < 2 * 1200
+
+
+@pytest.mark.parametrize("rows_per_task", [5, 10_000])
+def test_connected_components(spark, rows_per_task):
+    chain = random.Random(1).sample(range(10, 40), 30)
+    links = [*zip(chain, chain[1:]), (2, 1), (1, 2), (3, 3), (4, None)]
+    with as_if_huge(spark, rows_per_task):
+        found = connected_components(spark.createDataFrame(links, "one long, other long"))
+        assert rows(found) == [(2, 1), *((node, 10) for node in range(11, 40))]
 
 
 def test_a_much_repeated_row_shuffles_one_count_per_batch(spark):
@@ -129,7 +200,4 @@ def test_an_empty_table(spark):
 
 def test_the_query_equals_its_sql(spark, data_dir):
     folder = data_dir / "sf0.001"
-    connection = duckdb.connect()
-    connection.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
-    expected = connection.sql(plain_sql("duplicate_groups")).fetchall()
-    assert rows(queries.duplicate_groups(spark, folder)) == sorted(expected)
+    assert rows(queries.duplicate_groups(spark, folder)) == stated(folder, "duplicate_groups")
