@@ -15,7 +15,7 @@ from pennantry import Season
 from pennantry.catalog import QUERIES
 from pennantry.operators import box_scores, ordering, skew, weeks
 from pennantry.operators.bloom import BloomFilter
-from pennantry.operators.components import connected_components
+from pennantry.operators.components import contract_to_stars
 from pennantry.operators.sizes import reads_little, will_broadcast
 from pennantry.runtime import (
     ROWS_PER_TASK,
@@ -160,12 +160,11 @@ def test_a_bloom_filter_loses_no_key_and_stops_most_others(spark):
     assert 19_900 < bloom.impossible(probes).count() <= 20_000
 
 
-@pytest.mark.parametrize("rows_per_task", [5, 10_000])
-def test_connected_components(spark, rows_per_task):
+def test_a_chain_contracts_to_a_star(spark):
     chain = random.Random(1).sample(range(10, 40), 30)
-    links = [*zip(chain, chain[1:]), (2, 1), (1, 2), (3, 3), (4, None)]
-    with as_if_huge(spark, rows_per_task):
-        found = connected_components(spark.createDataFrame(links, "node long, neighbour long"))
+    links = [sorted(link, reverse=True) for link in [*zip(chain, chain[1:]), (2, 1), (1, 2)]]
+    with as_if_huge(spark, rows_per_task=5):
+        found = contract_to_stars(spark.createDataFrame(links, "node long, neighbour long"))
         assert rows(found) == [(2, 1), *((node, 10) for node in range(11, 40))]
 
 
@@ -216,11 +215,17 @@ def test_scratch_data_goes_to_the_configured_folder(spark):
 
 
 def test_a_block_removes_only_its_own_temporary_tables(spark):
+    def existing():
+        files = (Path(table.inputFiles()[0].removeprefix("file://")) for table in tables)
+        return [file.exists() for file in files]
+
     tables = [materialize_as_table(spark.range(1))]
     with temporary_tables(spark):
-        tables += [materialize_as_table(tables[0], lasting) for lasting in (False, True)]
-    files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in tables]
-    assert [file.exists() for file in files] == [True, False, True]
+        with temporary_tables(spark):
+            tables += [materialize_as_table(tables[0], lasting) for lasting in (False, True)]
+        assert existing() == [True, False, True]
+        tables.append(materialize_as_table(tables[2], lasting=True))
+    assert existing() == [True, False, False, True]
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
