@@ -1,76 +1,69 @@
-"""Nearest neighbours by inner product, through one-bit codes (RaBitQ; Gao and Long, 2024).
+"""Nearest neighbours by inner product, through coarse cells and one-bit codes.
 
-A vector is rotated at random, and its code is the signs of the result. With two scalars, the
-code gives an unbiased estimate of any inner product and a bound on that estimate's error. Only
-vectors whose upper bound reaches a query's current neighbours are scored exactly.
+The index is searched in blocks of neighbouring cells. A query first goes to the block of its
+nearest cell, whose results set a floor, and then only to blocks whose cells can reach that floor.
+In a block, the codes bound every inner product, and only vectors whose bound reaches the query's
+current neighbours are scored exactly.
 
 Vectors that are null or zero, or hold a null or non-finite component, take no part, nor do rows
 without an id. Of rows that share an id, the vector that sorts first counts. Vectors meet only
-those of their own length. Other columns are ignored.
+those of their own length. Empty tables give no rows, and other columns are ignored.
 """
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from pennantry.functions.draws import uniform
+from pennantry.llm.bit_codes import Codes, Rotation
+from pennantry.llm.block_search import SCORED_SCHEMA, as_matrix, search_block
+from pennantry.llm.cells import ROWS_AT_ONCE, CellMap, Cells, nearest_centroid, normalize
+from pennantry.llm.frames import visit_tiles
 from pennantry.llm.ragged import Ragged
 from pennantry.operators.ordering import first_rows
-from pennantry.runtime import materialize_as_table
+from pennantry.operators.skew import look_up
+from pennantry.runtime import materialize_as_table, temporary_tables
 
-# A task holds a block of the index of about this many components. Its block of queries can be
-# larger, as they have no codes to unpack, and the index is copied once for each such block.
-BLOCK_COMPONENTS = 2**19
-QUERY_BLOCK_FACTOR = 8
-# It estimates about this many inner products at a time.
-ESTIMATES_AT_ONCE = 2**21
-# What single precision may add to the error of a unit vector's estimate.
-ROUNDING = 1e-4
-
-INDEX_SCHEMA = "vec_id long, vector array<double>, code binary, scale double, error double"
-SCORED = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-
-
-@dataclass(frozen=True)
-class Rotation:
-    """A random rotation into ``min_bits`` dimensions, or more for longer vectors."""
-
-    min_bits: int = 256
-    seed: int = 0
-
-    def matrix(self, length: int) -> np.ndarray:
-        bits = 64 * math.ceil(max(length, self.min_bits) / 64)
-        gaussian = np.random.default_rng([self.seed, length]).standard_normal((bits, length))
-        return np.linalg.qr(gaussian)[0].T
+# A task holds a block of the index of about this many components, and as many of queries.
+BLOCK_COMPONENTS = 2**20
+# A shorter vector counts as this long, since its code is no shorter.
+LEAST_WEIGHT = 64
+CODE_SCHEMA = (
+    "cell long, cosine double, norm double, bits binary, along float, scale float, error float"
+)
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Stored ``rows``: each ``vector`` with its ``code``, ``scale`` and standard ``error``."""
+    """Stored ``rows``, each ``vector`` with its cell and code, and the ``centroids`` by length."""
 
     rows: DataFrame
+    centroids: dict[int, np.ndarray]
     rotation: Rotation
 
 
-def build_index(embeddings: DataFrame, rotation: Rotation = Rotation()) -> VectorIndex:
-    """Encode every usable row of ``vec_id`` and ``embedding``. Nothing needs to be fitted."""
+def build_index(
+    embeddings: DataFrame, rotation: Rotation = Rotation(), cells: Cells = Cells()
+) -> VectorIndex:
+    """Fit the cells on a sample, and encode every usable row of ``vec_id`` and ``embedding``."""
+    with temporary_tables(embeddings.sparkSession):
+        vectors = materialize_as_table(_usable(embeddings))
+        centroids = _fit_centroids(vectors, cells)
+        shared = vectors.sparkSession.sparkContext.broadcast(centroids)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrix_for = functools.cache(rotation.matrix)
-        for batch in batches:
-            lengths = batch["vector"].value_lengths().to_numpy()
-            for length in np.unique(lengths).tolist():
-                yield _encode(batch.filter(lengths == length), matrix_for(length))
+        def encoder(length: int) -> Callable[[pa.RecordBatch], dict]:
+            known, matrix = _centroids_of(shared.value, length), rotation.matrix(length)
+            return functools.partial(_encode, centroids=known, rotation=matrix)
 
-    rows = _usable(embeddings).mapInArrow(encode, INDEX_SCHEMA)
-    return VectorIndex(materialize_as_table(rows), rotation)
+        rows = materialize_as_table(_extend(vectors, encoder, CODE_SCHEMA), lasting=True)
+        return VectorIndex(rows, centroids, rotation)
 
 
 def search_index(
@@ -82,30 +75,49 @@ def search_index(
 ) -> DataFrame:
     """Each query's nearest: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
-    A query never finds its own id, and ties go to the lower id. The bounds are ``confidence``
-    standard errors wide; at 2.5, one in 160 of the closest calls is missed. Both sides are cut
-    into blocks, each pair of blocks is searched in one task, and the blocks' best are merged.
+    A query never finds its own id, and ties go to the lower id. The codes' bounds are
+    ``confidence`` standard errors wide; at 2.5, one in 160 of the closest calls is missed. Nothing
+    else is approximate, so ``math.inf`` gives the exact neighbours.
+
+    Where vectors form clusters, a query goes to few blocks. Where they spread evenly over many
+    dimensions, no cell can be ruled out, and every query goes to every block.
     """
-    queries = materialize_as_table(_usable(queries))
-    blocks = _blocks(index.rows, block_components)
-    query_blocks = _blocks(queries, block_components * QUERY_BLOCK_FACTOR)
-    rotation = index.rotation
-
-    def search_tile(stored: pa.Table, asked: pa.Table) -> pa.Table:
-        found = _search_block(stored, asked, rotation, neighbours, confidence)
-        return pa.Table.from_batches(list(found) if len(stored) and len(asked) else [], SCORED)
-
-    def tiles(rows: DataFrame, block: Column, query_block: Column) -> GroupedData:
-        keys = {"length": F.size("vector"), "block": block, "query_block": query_block}
-        return rows.withColumns(keys).repartition(blocks * query_blocks, *keys).groupBy(*keys)
-
-    scored = (
-        tiles(index.rows, _own_block(blocks), _every_block(query_blocks))
-        .cogroup(tiles(queries, _every_block(blocks), _own_block(query_blocks)))
-        .applyInArrow(search_tile, from_arrow_schema(SCORED))
-    )
-    nearest = first_rows(scored, ["query_id"], [F.desc("score"), "vec_id"], neighbours, "rank")
-    return nearest.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+    spark, rotation = queries.sparkSession, index.rotation
+    with temporary_tables(spark):
+        contenders = _without_surplus_copies(index.rows, neighbours + 1)
+        stored, maps = _lay_out(contenders, index.centroids, block_components)
+        maps = spark.sparkContext.broadcast({length: tuple(each) for length, each in maps.items()})
+        centroids = spark.sparkContext.broadcast(index.centroids)
+
+        def meet(block: pa.Table, asked: pa.Table) -> pa.Table:
+            length = len((block or asked)["vector"][0])
+            geometry = _centroids_of(centroids.value, length), rotation.matrix(length)
+            return search_block(block, asked, *geometry, neighbours, confidence)
+
+        def search(asked: DataFrame) -> DataFrame:
+            asked = asked.withColumns({"number": F.col("vec_id"), "weight": _weight()})
+            return visit_tiles(stored, asked, block_components, meet, SCORED_SCHEMA)
+
+        def route(asked: DataFrame, choose: Callable[..., dict], schema: str) -> DataFrame:
+            def chooser(length: int) -> Callable[[pa.RecordBatch], dict]:
+                return functools.partial(choose, CellMap(*maps.value[length]))
+
+            return _extend(asked, chooser, schema)
+
+        asked = _usable(queries).where(F.size("vector").isin(list(maps.value)))
+        asked = asked.withColumn("draw", uniform(F.col("vec_id")))
+        asked = materialize_as_table(route(asked, _home_block, "tile long").drop("draw"))
+        at_home = materialize_as_table(search(asked.withColumn("floor", F.lit(-math.inf))))
+
+        lowest = F.when(F.count("*") == neighbours, F.min("score")).alias("floor")
+        floors = at_home.groupBy(F.col("query_id").alias("vec_id")).agg(lowest)
+        asked = asked.join(floors, "vec_id", "left").fillna(-math.inf, "floor")
+        other_blocks = F.explode(F.array_remove("blocks", F.col("tile")))
+        away = route(asked, _blocks_in_reach, "blocks array<long>").withColumn("tile", other_blocks)
+        scored = at_home.union(search(away.drop("blocks")))
+        nearest = first_rows(scored, ["query_id"], [F.desc("score"), "vec_id"], neighbours, "rank")
+        nearest = nearest.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+        return materialize_as_table(nearest, lasting=True)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -121,80 +133,102 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(rows: DataFrame, block_components: int) -> int:
-    components = rows.agg(F.zeroifnull(F.sum(F.size("vector")))).first()[0]
-    return max(1, math.ceil(components / block_components))
+def _weight() -> Column:
+    return F.greatest(F.size("vector"), F.lit(LEAST_WEIGHT))
 
 
-def _own_block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+def _extend(
+    rows: DataFrame, for_length: Callable[[int], Callable[[pa.RecordBatch], dict]], added: str
+) -> DataFrame:
+    """Add the columns that the function for each length of ``vector`` makes of a batch."""
 
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        function_for = functools.cache(for_length)
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                for length, alike in _by_length(batch[start : start + ROWS_AT_ONCE]):
+                    given = dict(zip(alike.column_names, alike.columns))
+                    yield pa.record_batch(given | function_for(length)(alike))
 
-def _every_block(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    return rows.mapInArrow(extend, f"{rows.schema.toNullable().toDDL()}, {added}")
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.asarray(pc.list_flatten(vectors)).reshape(len(vectors), -1)
+def _by_length(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.RecordBatch | pa.Table]]:
+    lengths = np.asarray(pc.list_value_length(rows["vector"]))
+    return ((length, rows.filter(lengths == length)) for length in np.unique(lengths).tolist())
 
 
-def _normalize(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Unit vectors and norms, without squaring a component so small or large that it is lost."""
-    norms = np.hypot.reduce(abs(vectors), axis=1)
-    return vectors / norms[:, None], norms
+def _fit_centroids(vectors: DataFrame, cells: Cells) -> dict[int, np.ndarray]:
+    rows, components = vectors.agg(F.count("*"), F.sum(F.size("vector"))).first()
+    draw, rate = uniform(F.col("vec_id"), F.lit("fit")), cells.sample_components / (components or 1)
+    sample = vectors.where(draw < rate).toArrow().sort_by("vec_id")
+    return {
+        length: cells.fit(normalize(as_matrix(alike["vector"]))[0], len(alike) / len(sample), rows)
+        for length, alike in _by_length(sample)
+    }
 
 
-def _encode(batch: pa.RecordBatch, rotation: np.ndarray) -> pa.RecordBatch:
-    units, norms = _normalize(_matrix(batch["vector"]))
-    rotated, bits = units @ rotation, rotation.shape[1]
-    alignment = abs(rotated).sum(axis=1) / math.sqrt(bits)
-    spread = np.sqrt(np.maximum(1 - alignment**2, 0) / (bits - 1)) / alignment
-    codes = Ragged.of_lengths(np.packbits(rotated > 0), np.full(len(batch), bits // 8))
-    return pa.record_batch(
-        {
-            "vec_id": batch["vec_id"],
-            "vector": batch["vector"],
-            "code": codes.to_binary(),
-            "scale": norms / alignment / math.sqrt(bits),
-            "error": norms * (spread + ROUNDING),
-        }
-    )
+def _centroids_of(centroids: dict[int, np.ndarray], length: int) -> np.ndarray:
+    """A length that the sample missed has one cell."""
+    return centroids.get(length, np.eye(1, length))
 
 
-def _search_block(
-    stored: pa.Table, asked: pa.Table, rotation: Rotation, neighbours: int, confidence: float
-) -> Iterator[pa.RecordBatch]:
-    ids, scale, error = (stored[name].to_numpy() for name in ("vec_id", "scale", "error"))
-    vectors, queries = _matrix(stored["vector"]), _matrix(asked["vector"])
-    bits = np.unpackbits(Ragged.from_arrow(stored["code"].combine_chunks()).values)
-    signs = bits.reshape(len(ids), -1).astype(np.float32) * 2 - 1
-    units, norms = _normalize(queries)
-    rotated = (units @ rotation.matrix(queries.shape[1])).astype(np.float32)
-    query_ids, step = asked["vec_id"].to_numpy(), max(1, ESTIMATES_AT_ONCE // len(ids))
-    for start in range(0, len(queries), step):
-        upper_bounds = rotated[start : start + step] @ signs.T * scale + confidence * error
-        for row, bounds in enumerate(upper_bounds, start):
-            others = np.flatnonzero(ids != query_ids[row])
-            chosen = _worth_scoring(others, bounds * norms[row], vectors, queries[row], neighbours)
-            scores = _inner_products(vectors[chosen], queries[row])
-            best = np.lexsort((ids[chosen], -scores))[:neighbours]
-            columns = [np.full(len(best), query_ids[row]), ids[chosen[best]], scores[best]]
-            yield pa.record_batch(columns, schema=SCORED)
-
-
-def _worth_scoring(
-    rows: np.ndarray, bounds: np.ndarray, vectors: np.ndarray, query: np.ndarray, neighbours: int
-) -> np.ndarray:
-    """The most promising rows, and all whose upper bound reaches what those turn out to score."""
-    seeds = 4 * neighbours
-    if len(rows) <= seeds:
+def _encode(batch: pa.RecordBatch, centroids: np.ndarray, rotation: np.ndarray) -> dict:
+    units, norms = normalize(as_matrix(batch["vector"]))
+    cell = nearest_centroid(units, centroids)
+    codes = Codes.of(units, centroids[cell], rotation)
+    bits = Ragged.of_lengths(codes.bits.ravel(), np.full(len(batch), codes.bits.shape[1]))
+    placed = {"cell": cell, "cosine": (units * centroids[cell]).sum(axis=1), "norm": norms}
+    return placed | codes._replace(bits=bits.to_binary())._asdict()
+
+
+def _without_surplus_copies(rows: DataFrame, most: int) -> DataFrame:
+    """Equal vectors tie, so only those with the ``most`` lowest ids can be anyone's neighbours."""
+    rows = rows.withColumn("digest", F.xxhash64("vector"))
+    floods = rows.groupBy("digest").count().where(F.col("count") > most)
+    floods = materialize_as_table(floods.select("digest"))
+    if floods.isEmpty():
         return rows
-    by_promise = rows[np.argpartition(-bounds[rows], seeds)]
-    promising, others = by_promise[:seeds], by_promise[seeds:]
-    to_beat = np.sort(_inner_products(vectors[promising], query))[-neighbours]
-    return np.concatenate([promising, others[bounds[others] >= to_beat]])
+    flooded, others = (look_up(rows, floods, ["digest"], how) for how in ("left_semi", "left_anti"))
+    lowest = first_rows(flooded, ["vector"], ["vec_id"], most, "copy").drop("copy")
+    return others.unionByName(materialize_as_table(lowest))
 
 
-def _inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Summed row by row, so that equal vectors tie exactly wherever they stand."""
-    return (vectors * query).sum(axis=1)
+def _lay_out(
+    rows: DataFrame, centroids: dict[int, np.ndarray], block_components: int
+) -> tuple[DataFrame, dict[int, CellMap]]:
+    """Line the cells up, and give each row the block, as ``tile``, of a place in its cell.
+
+    So small cells share a block and a large one fills several. One row per cell is collected.
+    """
+    rows = rows.withColumn("length", F.size("vector"))
+    measures = {
+        "least_cosine": F.min("cosine"),
+        "least_norm": F.min("norm"),
+        "most_norm": F.max("norm"),
+        "width": F.sum(_weight()) / block_components,
+    }
+    cells = rows.groupBy("length", "cell").agg(*(m.alias(name) for name, m in measures.items()))
+    cells = cells.toArrow().sort_by([("length", "ascending"), ("cell", "ascending")])
+    maps, first_free = {}, 0
+    for length in np.unique(cells["length"].to_numpy()).tolist():
+        own = cells.filter(pc.field("length") == length)
+        measured = {name: own[name].to_numpy() for name in measures}
+        edges = np.cumsum([first_free, *measured["width"]])
+        known = _centroids_of(centroids, length)[own["cell"].to_numpy()]
+        maps[length], first_free = CellMap(known, start=edges[:-1], **measured), int(edges[-1]) + 1
+    starts = np.concatenate([[], *(each.start for each in maps.values())])
+    places = cells.select(["length", "cell", "width"]).append_column("start", [starts])
+    placed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(places)), ["length", "cell"])
+    tile = F.floor(F.col("start") + uniform(F.col("vec_id")) * F.col("width")).alias("tile")
+    return placed.select(tile, "vec_id", "vector", "cell", "norm", *Codes._fields), maps
+
+
+def _home_block(cells: CellMap, queries: pa.RecordBatch) -> dict:
+    units, _ = normalize(as_matrix(queries["vector"]))
+    return {"tile": cells.home_blocks(units, queries["draw"].to_numpy())}
+
+
+def _blocks_in_reach(cells: CellMap, queries: pa.RecordBatch) -> dict:
+    units, norms = normalize(as_matrix(queries["vector"]))
+    return {"blocks": cells.blocks_in_reach(units, norms, queries["floor"].to_numpy()).to_lists()}

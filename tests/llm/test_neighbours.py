@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pennantry.llm import neighbours
+from pennantry.llm import block_search, neighbours
+from pennantry.llm.cells import Cells
 from pennantry.llm.neighbours import build_index, search_index
 from tests.llm.corpus import with_clashes
 from tests.support import rows
@@ -38,22 +39,48 @@ def test_recall_and_exact_scores(spark, length, block_components):
 def test_the_bounds_spare_most_exact_scores(spark, monkeypatch):
     vectors = np.random.default_rng(1).normal(size=(4000, 64))
     index = build_index(embeddings(spark, enumerate(vectors)))
-    stored, scored, score = index.rows.toArrow(), [], neighbours._inner_products
+    stored, scored, score = index.rows.toArrow(), [], block_search.inner_products
 
-    def counting(candidates, query):
-        scored.append(len(candidates))
-        return score(candidates, query)
+    def counting(candidates, row, *queries):
+        scored.append(len(row))
+        return score(candidates, row, *queries)
 
-    monkeypatch.setattr(neighbours, "_inner_products", counting)
-    list(neighbours._search_block(stored, stored[:10], index.rotation, 20, 2.5))
+    monkeypatch.setattr(block_search, "inner_products", counting)
+    asked = stored[:10].append_column("floor", [[-math.inf] * 10])
+    geometry = index.centroids[64], index.rotation.matrix(64)
+    block_search.search_block(stored, asked, *geometry, neighbours=20, confidence=2.5)
     assert sum(scored) < 0.15 * 10 * 4000
 
 
+@pytest.mark.parametrize("length, spread", [(32, 0.25), (3, 100)], ids=["clusters", "three even"])
+def test_queries_skip_most_blocks_and_the_exact_setting_misses_nothing(
+    spark, monkeypatch, length, spread
+):
+    luck, visits, visit_tiles = np.random.default_rng(2), [], neighbours.visit_tiles
+    vectors = luck.choice(luck.normal(size=(40, length)), 4000)
+    vectors += luck.normal(0, spread, vectors.shape)
+    table = embeddings(spark, enumerate(vectors))
+
+    def counting(hosts, visitors, *arguments):
+        visits.append(visitors.count())
+        return visit_tiles(hosts, visitors, *arguments)
+
+    monkeypatch.setattr(neighbours, "visit_tiles", counting)
+    index, queries = build_index(table, cells=Cells(50)), table.where("vec_id % 20 = 0")
+    found = search_index(index, queries, 20, confidence=math.inf, block_components=64 * 125)
+    scores = vectors[::20] @ vectors.T
+    scores[range(200), range(0, 4000, 20)] = -np.inf
+    assert [row[2] for row in rows(found)] == np.argsort(-scores)[:, :20].ravel().tolist()
+    assert sum(visits) < 200 * 32 / 3
+
+
 def test_ties_unusable_vectors_and_few_candidates(spark):
     unusable = [None, [], [0, 0], [1, None], [math.nan, 1], [-math.inf, 1]]
     data = [(0, [1, 0]), (3, [2, 5]), (2, [2, 5]), (2, [2, 5]), (1, [-1, 0]), (None, [9, 9])]
     table = embeddings(spark, [*data, (4, [9, 9, 9]), *enumerate(unusable, 10)])
-    found = search_index(build_index(table), table.where("vec_id = 0 OR vec_id > 3"), 20)
+    # So small a sample misses every length.
+    index = build_index(table, cells=Cells(sample_components=0))
+    found = search_index(index, table.where("vec_id = 0 OR vec_id > 3"), 20)
     assert rows(found) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)]
 
 
