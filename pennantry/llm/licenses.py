@@ -5,9 +5,9 @@ three words. Every run of a document is looked up in an inverted index of them.
 template's fingerprints line up, a banded alignment measures how much of it is there, and where.
 """
 
-import math
+import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from pennantry.llm.alignment import BEGINS, CONTINUES, FREE, Alignment, align
 from pennantry.llm.frames import with_fields
 from pennantry.llm.license_templates import TEMPLATES, Template
 from pennantry.llm.ragged import Ragged, by_bytes, offsets_of
@@ -27,12 +28,9 @@ from pennantry.llm.words import hash_ngrams, hash_words
 RUN_WORDS = 3
 # A template has a fingerprint among any this many runs in a row.
 WINDOW = 3
-# An alignment may drift by this many words from where the fingerprints put it.
-BAND = 12
-# In a template of fewer words, one word can name another licence, so all must be there.
-SHORT_TEMPLATE = 16
-MATCH_SCORE, EDIT_COST = 2, 1
 SIEVE_BITS = 20
+# What makes a name the start of a longer one, as in MIT-0.
+NAME_GOES_ON = re.compile(rb"-\w")
 
 NOTICE = pa.struct(
     {
@@ -45,35 +43,37 @@ NOTICE = pa.struct(
 )
 
 
-class Alignment(NamedTuple):
-    """``matched`` words of a template lie in a text's words from ``start`` up to ``stop``."""
-
-    score: int
-    matched: int
-    start: int
-    stop: int
-
-
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.75
+    docs: DataFrame,
+    templates: Sequence[Template] = TEMPLATES,
+    min_coverage: float = 0.75,
+    verbatim_below: int = 16,
+    max_drift: int = 64,
 ) -> DataFrame:
     """Add ``notices``: all that each whole ``text`` holds, in order, found without a shuffle.
 
-    A notice has its ``license``, its ``coverage`` (the share of the template's words that are
-    there, at least ``min_coverage``), ``span_start`` and ``span_end`` in code points from 0, and
-    the ``matched_text`` between them. Punctuation, spacing and the case of A to Z don't count.
-    Where notices overlap, the best stays, and of equally good ones the earlier template's.
+    A notice has its ``license``, its ``coverage``, ``span_start`` and ``span_end`` in code points
+    from 0, and the ``matched_text`` between them. Punctuation, spacing and the case of A to Z
+    don't count. Where notices overlap, the best stays, and of equally good ones the earlier
+    template's.
+
+    Coverage is the matched words over the template's and the inserted ones, and must reach
+    ``min_coverage``. A template's deciding phrases must be there word for word. One that names
+    none decides as a whole if it has fewer than ``verbatim_below`` words, since any of so few can
+    be the licence's name. Edits may shift a part of a notice by up to ``max_drift`` words.
 
-    A null or empty text has no notices. Every row is scanned by itself, repeated or not. A column
-    named ``notices`` is replaced. The index, whose size follows the templates alone, is broadcast.
+    A null or empty text has no notices. Every row is scanned by itself, repeated or not, and an
+    empty table stays empty. A column named ``notices`` is replaced. The index, whose size follows
+    the templates alone, is broadcast.
     """
-    index = docs.sparkSession.sparkContext.broadcast(vars(_Index.of(templates)))
+    index = _Index.of(_patterns(templates, verbatim_below), min_coverage, max_drift)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(index))
 
     @F.arrow_udf(from_arrow_type(pa.list_(NOTICE)))
     def scan(texts: pa.Array) -> pa.Array:
         notices = []
         for run in by_bytes(texts):
-            notices += _scan_batch(texts[run], _Index(**index.value), min_coverage)
+            notices += _scan_batch(texts[run], _Index(**shared.value))
         return pa.array(notices, pa.list_(NOTICE))
 
     return with_fields(docs, F.struct(scan("text").alias("notices")))
@@ -85,128 +85,153 @@ def winnow(hashes: np.ndarray, window: int = WINDOW) -> np.ndarray:
     return np.unique(np.arange(len(windows)) + windows.argmin(axis=1))
 
 
-def align(template: list[int], words: list[int], shift: int, band: int, first: int) -> Alignment:
-    """The best local alignment that puts template word ``i`` within ``band`` of ``i + shift``.
+class _Pattern(NamedTuple):
+    """A template's ``fingerprints`` by place; no edit can remove those at ``certain`` places."""
 
-    It uses no word before ``first``.
-    """
-    nothing = best = (0, 0, 0, 0)
-    above = {}
-    for index, wanted in enumerate(template):
-        row, centre = {}, index + shift
-        for place in range(max(centre - band, first), min(centre + band + 1, len(words))):
-            score, matched, start, _ = diagonal = above.get(place - 1, nothing)
-            if words[place] == wanted:
-                start = start if score else place
-                row[place] = (score + MATCH_SCORE, matched + 1, start, place + 1)
-                best = best if best[:2] >= row[place][:2] else row[place]
-                continue
-            score, *rest = max(diagonal, above.get(place, nothing), row.get(place - 1, nothing))
-            if score > EDIT_COST:
-                row[place] = (score - EDIT_COST, *rest)
-        above = row
-    return Alignment(*best)
+    license: str
+    words: list[int]
+    roles: list[int]
+    fingerprints: dict[int, int]
+    certain: list[int]
+
+    def coverage(self, alignment: Alignment) -> float:
+        return alignment.matched / (len(self.words) + alignment.inserted)
 
 
 @dataclass
 class _Index:
-    """``postings`` has, per fingerprint, the templates and places that it stands for."""
+    """``postings`` has, per fingerprint, the templates and places from which to try an alignment.
 
-    licenses: list[str]
-    words: list[list[int]]
-    fingerprints: list[int]
+    A template with certain fingerprints needs only the one that the fewest others have.
+    """
+
+    patterns: list[tuple]
     postings: dict[int, list[tuple[int, int]]]
     sieve: np.ndarray
+    min_coverage: float
+    max_drift: int
 
     @classmethod
-    def of(cls, templates: Sequence[Template]) -> "_Index":
-        texts = pa.array([template.text for template in templates], pa.string())
-        words = hash_words(texts, _in_word).hashes
-        if (words.lengths < RUN_WORDS).any():
-            raise ValueError(f"A template needs at least {RUN_WORDS} words")
-        postings, fingerprints, sieve = {}, [], np.zeros(2**SIEVE_BITS, bool)
-        for number, runs in enumerate(hash_ngrams(words, RUN_WORDS)):
-            places = winnow(runs)
-            fingerprints.append(len(places))
-            sieve[runs[places] >> 64 - SIEVE_BITS] = True
-            for place in places.tolist():
-                postings.setdefault(int(runs[place]), []).append((number, place))
-        licenses = [template.license for template in templates]
-        return cls(licenses, [row.tolist() for row in words], fingerprints, postings, sieve)
-
-    def hits(self, runs: Ragged) -> dict[int, dict[int, list[tuple[int, int]]]]:
-        """By text and template, the places of each common fingerprint in both, in text order."""
-        found = defaultdict(lambda: defaultdict(list))
+    def of(cls, patterns: list[_Pattern], min_coverage: float, max_drift: int) -> "_Index":
+        users = Counter(run for pattern in patterns for run in pattern.fingerprints.values())
+        postings, sieve = {run: [] for run in users}, np.zeros(2**SIEVE_BITS, bool)
+        sieve[[run >> 64 - SIEVE_BITS for run in users]] = True
+        for number, (*_, fingerprints, certain) in enumerate(patterns):
+            rarest = sorted(certain, key=lambda place: users[fingerprints[place]])[:1]
+            for place in rarest or fingerprints:
+                postings[fingerprints[place]].append((number, place))
+        return cls(list(map(tuple, patterns)), postings, sieve, min_coverage, max_drift)
+
+    def hits(self, runs: Ragged) -> dict[int, dict[int, list[int]]]:
+        """By text and fingerprint, its places there in order."""
+        found = defaultdict(dict)
         sifted = np.flatnonzero(self.sieve[(runs.values >> 64 - SIEVE_BITS).view(np.int64)])
         rows = runs.offsets.searchsorted(sifted, "right") - 1
         columns = rows, sifted - runs.offsets[rows], runs.values[sifted]
         for row, place, run in zip(*(column.tolist() for column in columns)):
-            for template, own_place in self.postings.get(run, ()):
-                found[row][template].append((place, own_place))
+            if run in self.postings:
+                found[row].setdefault(run, []).append(place)
         return found
 
+    def occurrences(
+        self, words: list[int], hits: dict[int, list[int]]
+    ) -> Iterator[tuple[_Pattern, Alignment]]:
+        """Align each template wherever the fingerprints line up that its edits must leave."""
+        tries = {
+            (number, place - own_place)
+            for run, places in hits.items()
+            for number, own_place in self.postings[run]
+            for place in places
+        }
+        for number, shift in sorted(tries):
+            pattern = _Pattern(*self.patterns[number])
+            edits = int(len(pattern.words) / self.min_coverage) - len(pattern.words)
+            band = min(edits, self.max_drift)
+            lacking = {
+                place
+                for place, run in pattern.fingerprints.items()
+                if not _any_within(hits.get(run, ()), place + shift, band)
+            }
+            if lacking.isdisjoint(pattern.certain) and len(lacking) <= edits * RUN_WORDS:
+                alignment = align(pattern.words, pattern.roles, words, shift, band)
+                if alignment and pattern.coverage(alignment) >= self.min_coverage:
+                    yield pattern, alignment
+
+
+def _patterns(templates: Sequence[Template], verbatim_below: int) -> list[_Pattern]:
+    texts = _hashed([template.text for template in templates])
+    phrases = iter(_hashed([phrase for template in templates for phrase in template.deciding]))
+    patterns = []
+    for template, words, runs in zip(templates, texts, hash_ngrams(texts, RUN_WORDS)):
+        words, roles, certain = words.tolist(), [FREE] * len(words), []
+        if len(words) < RUN_WORDS:
+            raise ValueError(f"A template needs at least {RUN_WORDS} words: {template}")
+        deciding = [next(phrases).tolist() for _ in template.deciding]
+        for phrase in deciding or [words] * (len(words) < verbatim_below):
+            starts = [at for at in range(len(words)) if words[at : at + len(phrase)] == phrase]
+            if not (phrase and starts):
+                raise ValueError(f"A deciding phrase is not in its template: {template}")
+            start, stop = starts[0], starts[0] + len(phrase)
+            roles[start:stop] = [BEGINS] + [CONTINUES] * (len(phrase) - 1)
+            if len(phrase) >= RUN_WORDS:
+                certain += (start + winnow(runs[start : stop - RUN_WORDS + 1])).tolist()
+        fingerprints = {place: int(runs[place]) for place in [*winnow(runs).tolist(), *certain]}
+        patterns.append(_Pattern(template.license, words, roles, fingerprints, certain))
+    return patterns
+
+
+def _hashed(texts: list[str]) -> Ragged:
+    return hash_words(pa.array([f"{text} " for text in texts], pa.string()), _in_word).hashes
+
+
+def _any_within(places: Sequence[int], centre: int, band: int) -> bool:
+    return bisect_left(places, centre - band) < bisect_left(places, centre + band + 1)
+
 
 def _in_word(data: np.ndarray) -> np.ndarray:
-    """Letters and digits of ASCII, and all else but Latin-1's signs and general punctuation."""
-    inside = ((data >= ord("a")) & (data <= ord("z"))) | ((data >= ord("0")) & (data <= ord("9")))
-    inside |= data >= 0x80
+    """Letters and digits of ASCII, and all else but Latin-1's signs and general punctuation.
+
+    A stop between two digits counts too, so that a version is one word.
+    """
+    is_digit = (data >= ord("0")) & (data <= ord("9"))
+    inside = is_digit | ((data >= ord("a")) & (data <= ord("z"))) | (data >= 0x80)
+    inside[1:-1] |= (data[1:-1] == ord(".")) & is_digit[:-2] & is_digit[2:]
     for lead, length in ((0xC2, 2), (0xE2, 3)):
         inside.put(np.flatnonzero(data == lead)[:, None] + np.arange(length), False, mode="clip")
     return inside
 
 
-def _scan_batch(column: pa.Array, index: _Index, min_coverage: float) -> list[list[tuple]]:
-    texts, words = Ragged.from_arrow(column), hash_words(column, _in_word)
+def _scan_batch(column: pa.Array, index: _Index) -> list[list[tuple]]:
+    # The space keeps a text's last stop from being read together with the next text's digits.
+    texts = Ragged.from_arrow(column).append_to_rows(ord(" "))
+    words = hash_words(texts.to_binary().view(pa.string()), _in_word)
     notices = [[] for _ in range(len(texts))]
-    for row, by_template in index.hits(hash_ngrams(words.hashes, RUN_WORDS)).items():
-        own_words, first_word = words.hashes[row].tolist(), words.hashes.offsets[row]
+    for row, hits in index.hits(hash_ngrams(words.hashes, RUN_WORDS)).items():
+        own = slice(*words.hashes.offsets[row : row + 2])
+        starts, stops = (edges[own] - texts.offsets[row] for edges in (words.starts, words.stops))
+        text = texts[row].tobytes()
         found = [
-            (template, alignment)
-            for template, hits in sorted(by_template.items())
-            for alignment in _occurrences(index, template, own_words, hits, min_coverage)
+            (pattern, alignment)
+            for pattern, alignment in index.occurrences(words.hashes[row].tolist(), hits)
+            if pattern.roles[-1] == FREE or not NAME_GOES_ON.match(text, stops[alignment.stop - 1])
         ]
         characters_before = offsets_of(texts[row] & 0xC0 != 0x80)
-        for template, alignment in _without_overlaps(index, found, len(own_words)):
-            start = words.starts[first_word + alignment.start] - texts.offsets[row]
-            stop = words.stops[first_word + alignment.stop - 1] - texts.offsets[row]
-            coverage = alignment.matched / len(index.words[template])
-            text = texts[row][start:stop].tobytes().decode(errors="replace")
-            span = characters_before[[start, stop]]
-            notices[row].append((index.licenses[template], coverage, *span, text))
+        for pattern, alignment in _without_overlaps(found, len(starts)):
+            start, stop = starts[alignment.start], stops[alignment.stop - 1]
+            span, matched = characters_before[[start, stop]], text[start:stop]
+            details = pattern.coverage(alignment), *span, matched.decode(errors="replace")
+            notices[row].append((pattern.license, *details))
     return notices
 
 
-def _occurrences(
-    index: _Index, number: int, words: list[int], hits: list[tuple[int, int]], min_coverage: float
-) -> Iterator[Alignment]:
-    """Align a template wherever as many of its fingerprints line up as its edits must leave."""
-    template = index.words[number]
-    least_words = math.ceil(len(template) * (1 if len(template) < SHORT_TEMPLATE else min_coverage))
-    edits = max(len(template) - least_words, 1)
-    least_hits = max(index.fingerprints[number] - edits * RUN_WORDS, 1)
-    band = min(BAND, len(template) // 3)
-    free_from, tried = 0, set()
-    for position, (place, own_place) in enumerate(hits):
-        shift = place - own_place
-        if place < free_from or shift in tried:
-            continue
-        tried.add(shift)
-        nearby = hits[position : bisect_left(hits, (shift + len(template) + band,))]
-        if sum(abs(there - here - shift) <= band for there, here in nearby) >= least_hits:
-            alignment = align(template, words, shift, band, free_from)
-            if alignment.matched >= least_words:
-                free_from = alignment.stop
-                yield alignment
-
-
 def _without_overlaps(
-    index: _Index, found: list[tuple[int, Alignment]], words: int
-) -> list[tuple[int, Alignment]]:
+    found: list[tuple[_Pattern, Alignment]], words: int
+) -> list[tuple[_Pattern, Alignment]]:
     """Prefer a high score, and few words of the template missing."""
     taken, kept = np.zeros(words, bool), []
-    found.sort(key=lambda each: len(index.words[each[0]]) - each[1].matched - each[1].score)
-    for template, alignment in found:
+    found.sort(key=lambda each: len(each[0].words) - each[1].matched - each[1].score)
+    for pattern, alignment in found:
         if not taken[alignment.start : alignment.stop].any():
             taken[alignment.start : alignment.stop] = True
-            kept.append((template, alignment))
+            kept.append((pattern, alignment))
     return sorted(kept, key=lambda each: each[1].start)

@@ -1,19 +1,54 @@
 """Licence notices planted in made-up prose."""
 
+import random
+import re
+from functools import cache
+
 import numpy as np
 import pytest
 
-from pennantry.llm.license_templates import HEADERS, TEMPLATES, Template
+from pennantry.llm.license_templates import TEMPLATES, Template
 from pennantry.llm.licenses import WINDOW, scan_licenses, winnow
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 from tests.support import rows
 
+# The longest wording of each licence.
+HEADERS = {own.license: own.text for own in sorted(TEMPLATES, key=lambda own: len(own.text))}
+
 
 def notices(spark, *texts, **options):
     scanned = scan_licenses(documents(spark, enumerate(texts)), **options)
     return [found for _, found in rows(scanned, "doc_id", "notices")]
 
 
+def words(text):
+    return re.findall(r"(?:[a-z0-9]|(?<=\d)\.(?=\d))+", text.lower())
+
+
+def unbanded(template, text):
+    """Score and matches of the best alignment anywhere. A deciding phrase counts as one step."""
+    marked, own = " ".join(words(template.text)), words(text)
+    for phrase in map(words, template.deciding):
+        marked = marked.replace(" ".join(phrase), "_".join(phrase), 1)
+    steps = [step.split("_") for step in marked.split()]
+    deciding = [index for index, step in enumerate(steps) if len(step) > 1]
+
+    @cache
+    def onward(index, place):
+        ways = [(0, 0) if index > deciding[-1] else (-np.inf, 0)]
+        if index < len(steps) and place < len(own):
+            size = len(steps[index])
+            if own[place : place + size] == steps[index]:
+                score, matched = onward(index + 1, place + size)
+                ways.append((score + 2 * size, matched + size))
+            for skipped, passed in [(0, 1), (1, 0), (1, 1)][: 3 if size == 1 else 1]:
+                score, matched = onward(index + skipped, place + passed)
+                ways.append((score - 1, matched))
+        return max(ways)
+
+    return max(onward(index, at) for index in range(deciding[0] + 1) for at in range(len(own)))
+
+
 def test_every_template_is_found_whole_and_in_its_place(spark):
     before = f"\U0001f600 {prose(1, 40, 'east')}\n"
     texts = [f"{before}{template.text}\n{prose(2, 9)}" for template in TEMPLATES]
@@ -27,11 +62,64 @@ def test_an_edited_and_commented_header_has_partial_coverage(spark):
     edited = HEADERS["MIT"].replace("free of charge, ", "").replace("person", "nice human", 1)
     commented = "# " + edited.upper().replace(", ", ",\n# ").replace('"', "“")
     [[notice], half] = notices(spark, f"{prose(1, 30_000)}\n{commented}", HEADERS["MIT"][:200])
-    assert (notice["license"], notice["coverage"]) == ("MIT", pytest.approx(63 / 67))
+    assert (notice["license"], notice["coverage"]) == ("MIT", pytest.approx(63 / (67 + 1)))
     assert notice["matched_text"] == commented[2:-1]
     assert half == []
 
 
+def test_related_licences_keep_their_own_names_and_versions(spark):
+    grant = (
+        " * This library is free software; you can redistribute it and/or\n * modify it under the "
+        "terms of the GNU {} Public\n * License as published by the Free Software Foundation; "
+        "either\n * version {} of the License, or (at your option) any later version."
+    )
+    commons = "This work is licensed under a Creative Commons {} License."
+    expected = {
+        grant.format("General", "2"): ["GPL-2.0"],
+        grant.format("General", "3"): ["GPL-3.0"],
+        grant.format("Lesser General", "2.1"): ["LGPL-2.1"],
+        grant.format("Lesser General", "3"): ["LGPL-3.0"],
+        grant.format("Affero General", "3"): ["AGPL-3.0"],
+        grant.format("Greater General", "3"): [],
+        grant.format("General", "2.1"): [],
+        HEADERS["BSD-2-Clause"] + " THIS SOFTWARE IS PROVIDED AS IS": ["BSD-2-Clause"],
+        HEADERS["BSD-3-Clause"].replace("the copyright holder", "Kari Ltd"): ["BSD-3-Clause"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "// SPDX-License-Identifier: MIT-0": [],
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+        commons.format("Attribution-NonCommercial 4.0 International"): ["CC-BY-NC-4.0"],
+        commons.format("Attribution-NonCommercial-NoDerivs 3.0 Unported"): ["CC-BY-NC-ND-3.0"],
+    }
+    found = [[notice["license"] for notice in own] for own in notices(spark, *expected)]
+    assert dict(zip(expected, found)) == expected
+
+
+def test_edited_notices_equal_an_unbanded_alignment_of_every_template(spark):
+    luck, texts = random.Random(0), []
+    templates = [own for own in TEMPLATES if 30 <= len(words(own.text)) <= 70]
+    for template in templates * 2:
+        own = words(template.text)
+        for place in luck.sample(range(len(own)), luck.randrange(8)):
+            own[place] = luck.choice(["", "ka", f"{own[place]} ri", f"{own[place]} mi mi mi mi"])
+        texts.append(f"{prose(len(texts), 5)} {' '.join(own)} {prose(0, 5)}")
+    results = notices(spark, *texts, templates=templates, min_coverage=0.6)
+    assert 0.3 < np.mean(list(map(len, results))) < 1
+    for text, found in zip(texts, results):
+        sized = [(len(words(own.text)), *unbanded(own, text), own.license) for own in templates]
+        present = [each for each in sized if each[1] > 0 and each[2] >= 0.6 * each[0]]
+        best = sorted(present, key=lambda each: each[0] - each[1] - each[2])[:1]
+        assert [notice["license"] for notice in found] == [each[3] for each in best]
+        for notice, (size, _, matched, _) in zip(found, best):
+            assert notice["coverage"] <= matched / max(size, len(words(notice["matched_text"])))
+
+
+def test_short_templates_may_be_edited_if_the_caller_allows_it(spark):
+    templates, text = [Template("own", "Do what you like with it")], "Do what you like with this"
+    assert notices(spark, text, templates=templates) == [[]]
+    [[notice]] = notices(spark, text, templates=templates, verbatim_below=0)
+    assert notice["coverage"] == pytest.approx(5 / 6)
+
+
 def test_several_and_repeated_notices_come_in_order(spark):
     text = "All rights reserved. " * 3 + "Licensed under CC BY-NC 4.0. Licensed under CC BY 4.0."
     [found] = notices(spark, text)
