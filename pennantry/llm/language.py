@@ -1,120 +1,157 @@
 """Language identification with error-correcting output codes.
 
 Each language has a codeword of +1 and -1. Each bit has a binary naive Bayes classifier over
-hashed byte n-grams. Loss-weighted decoding (Escalera, Pujol and Radeva, 2010) picks the codeword
+byte n-grams. Loss-weighted decoding (Escalera, Pujol and Radeva, 2010) picks the codeword
 nearest to their margins, so a few wrong bits are corrected by the others.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennantry.functions.draws import uniform
 from pennantry.llm.frames import with_fields
-from pennantry.llm.ragged import Ragged
-from pennantry.runtime import materialize_as_table
+from pennantry.llm.memory import BATCH_BYTES
+from pennantry.llm.ngrams import BLANK, FEATURES, NGRAM_SIZES, PAIRS, ngrams
+from pennantry.llm.ragged import offsets_of, runs_within, text_batches, valid_texts
+from pennantry.runtime import materialize_as_table, temporary_tables
 
 UNDETERMINED = "und"
-MOST_LANGUAGES = 250
-FEATURE_BITS = 16
-FEATURES = 2**FEATURE_BITS
-# These keep the first two, three and four bytes of a window; the factor is Knuth's for hashing.
-NGRAM_MASKS = np.array([[0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
-HASH_FACTOR = np.uint32(2654435761)
-WINDOWS_AT_ONCE = 2**16
 # The part of each side's n-gram distribution that is taken from all languages alike.
 SMOOTHING = 0.02
+# Weights are whole numbers of this unit, so that a sum doesn't depend on a text's batch.
+WEIGHT_UNIT = 2.0**-10
+# A pair of bytes is familiar if it makes up this part of some language's n-grams.
+FAMILIAR_FREQUENCY = 1e-6
 # Up to this many languages, the code has a bit for every way to split them in two.
 EXHAUSTIVE_UP_TO = 5
-BLANK_NON_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
+# Beyond that, up to 100 random codes are tried, until this many pairs of codewords are compared.
+COMPARED_CODEWORDS = 10**7
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``codewords`` and ``trust`` are by language and bit, ``weights`` by feature and bit."""
+    """``codewords`` and ``trust`` are by language and bit, ``weights`` by feature and bit.
+
+    One more column of ``weights`` is 1 for the familiar pairs of bytes.
+    """
 
     languages: list[str]
     codewords: np.ndarray
     weights: np.ndarray
     trust: np.ndarray
 
-    def margins(self, text: str) -> np.ndarray:
-        """Each bit's log odds, tempered because overlapping n-grams aren't independent."""
-        log_odds, count = np.zeros(self.weights.shape[1]), 0
-        for features in _ngrams(text):
-            log_odds += np.ones(len(features), np.float32) @ self.weights.take(features, axis=0)
-            count += len(features)
-        return log_odds / math.sqrt(count)
-
-    def decode(self, margins: np.ndarray) -> tuple[str, float, float]:
+    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, each bit's margin, and the share of its pairs of bytes that are familiar.
+
+        A margin is the log odds, tempered because overlapping n-grams aren't independent.
+        """
+        sums = np.zeros((len(texts), self.weights.shape[1]), np.int64)
+        windows = np.zeros(len(texts), np.int64)
+        for rows, starts, features in ngrams(texts):
+            weights = sum(self.weights.take(one_size, axis=0) for one_size in features)
+            sums[rows] += np.add.reduceat(weights, starts, dtype=np.int32)
+            windows[rows] += np.add.reduceat(features[0] != BLANK, starts, dtype=np.int32)
+        windows = np.maximum(windows, 1)
+        margins = sums[:, :-1] * WEIGHT_UNIT / np.sqrt(len(NGRAM_SIZES) * windows)[:, None]
+        return margins, sums[:, -1] / windows
+
+    def decode(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The nearest language, its share of belief, and its lead over the next one's share."""
-        losses = (self.trust * np.logaddexp(0, -self.codewords * margins)).sum(axis=1)
-        beliefs = np.sort(np.append(np.exp(losses.min() - losses), 0))
-        runner_up, best = beliefs[-2:] / beliefs.sum()
-        return self.languages[losses.argmin()], best, best - runner_up
-
-
-def train_language_model(docs: DataFrame, per_language: int = 2000) -> LanguageModel:
+        losses = sum(
+            np.einsum("...b,lb->...l", np.logaddexp(0, -side * margins), self._trust_in(side))
+            for side in (1, -1)
+        )
+        beliefs = np.exp(losses.min(axis=-1, keepdims=True) - losses)
+        best = 1 / beliefs.sum(axis=-1)
+        runner_up = np.sort(beliefs)[..., :-1].max(axis=-1, initial=0) * best
+        return np.array(self.languages, object)[losses.argmin(axis=-1)], best, best - runner_up
+
+    def _trust_in(self, side: int) -> np.ndarray:
+        return self.trust * (self.codewords == side)
+
+
+def train_language_model(
+    docs: DataFrame, per_language: int = 2000, max_languages: int = 10_000
+) -> LanguageModel:
     """Learn from the whole ``text`` and the ``lang`` of the rows that have both.
 
     Texts without a letter teach nothing, and copies of a text count once. Of a language with more
     texts, about ``per_language`` are sampled by their hash. Two passes over the sample count its
-    n-grams and how often each bit is right for each language. Only those counts, whose size is
-    fixed, are collected. More than ``MOST_LANGUAGES`` languages are an error.
+    n-grams and how often each bit is right for each language. Spark turns the counts into weights,
+    so only the model itself is collected. No labelled row gives a model without languages.
+
+    ``max_languages`` bounds the model's size, and by default exceeds the languages that there are.
+    More are an error, since ``lang`` then holds something else.
     """
+    spark = docs.sparkSession
     is_usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     labelled = docs.select("text", "lang").where(is_usable)
     distinct_texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
-    sizes = dict(distinct_texts.take(MOST_LANGUAGES + 1))
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"lang has more than {MOST_LANGUAGES} distinct values")
+    sizes = dict(distinct_texts.take(max_languages + 1))
+    if len(sizes) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values; raise max_languages")
     languages = sorted(sizes)
-    rates = F.lit([per_language / sizes[language] for language in languages]).cast("array<double>")
-    label = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")).cast("int") - 1
-    sample = materialize_as_table(
-        labelled.withColumn("label", label)
-        .where(uniform(F.col("text")) < F.get(rates, F.col("label")))
-        .select("label", "text")
-        .distinct()
-    )
-    counts = _count_by_label(sample, len(languages), FEATURES, lambda text, _: _ngrams(text))
     codewords = make_codewords(len(languages))
-    model = LanguageModel(languages, codewords, _fit_bits(counts, codewords), abs(codewords))
-
-    def right_bits(text: str, label: int) -> list[np.ndarray]:
-        return [np.flatnonzero(model.margins(text) * codewords[label] > 0)]
-
-    right = 1 + _count_by_label(sample, *codewords.shape, right_bits)
-    return replace(model, trust=right / right.mean(axis=1, keepdims=True))
-
-
-def identify_language(docs: DataFrame, model: LanguageModel, min_lead: float = 0.2) -> DataFrame:
+    labels = {
+        "lang": pa.array(languages, pa.string()),
+        "label": np.arange(len(languages)),
+        "rate": per_language / np.array([sizes[language] for language in languages]),
+        "codeword": pa.array(codewords.tolist(), pa.list_(pa.int8())),
+    }
+    labels = spark.createDataFrame(pa.table(labels))
+    with temporary_tables(spark):
+        sample = materialize_as_table(
+            labelled.join(F.broadcast(labels), "lang")
+            .where(uniform(F.col("text")) < F.col("rate"))
+            .select("label", "text")
+            .distinct()
+        )
+        counts = materialize_as_table(_count_by_label(sample, _ngram_items))
+        weights = _fit_bits(counts.join(F.broadcast(labels), "label"), codewords.shape[1])
+        model = LanguageModel(languages, codewords, weights, abs(codewords))
+        return replace(model, trust=_measure_trust(sample, model))
+
+
+def identify_language(
+    docs: DataFrame, model: LanguageModel, min_lead: float = 0.2, min_familiar: float = 0.5
+) -> DataFrame:
     """Add ``lang_pred``, ``score`` from 0 to 1, and ``ambiguous``, from the whole ``text`` alone.
 
-    A text is ambiguous if its score leads the next language's by less than ``min_lead``; a tie
-    goes to the language that sorts first. One that is null or has no letter gets ``und`` and 0
-    and is ambiguous, as are all texts if the model knows no language. Rows are judged one by one,
-    without a shuffle. Columns with the name of a new one are replaced.
+    The score is the nearest language's share of belief, times the share of the text's pairs of
+    bytes that the model is familiar with. A text is ambiguous if that belief leads the next by
+    less than ``min_lead``, or if less than ``min_familiar`` of it is familiar, as in a script that
+    was never seen. A tie goes to the language that sorts first.
+
+    A text that is null or has no letter gets ``und`` and 0 and is ambiguous, as are all texts if
+    the model knows no language. Every row is judged by itself, repeated or not, without a shuffle.
+    An empty table stays empty. Columns with the name of a new one are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
-    def identify(model: LanguageModel, text: str) -> tuple[str, float, bool]:
-        if not (model.languages and any(map(str.isalpha, text))):
-            return UNDETERMINED, 0.0, True
-        language, score, lead = model.decode(model.margins(text))
-        return language, score, lead < min_lead
+    def identify(model: LanguageModel, texts: pa.Array) -> pa.Array:
+        known = np.asarray(pc.match_substring_regex(texts, r"\pL")) & bool(model.languages)
+        margins, familiar = model.measure(texts)
+        language, belief, lead = model.decode(margins) if model.languages else (None, 0, 0)
+        fields = [
+            pa.array(np.where(known, language, UNDETERMINED), pa.string()),
+            known * belief * familiar,
+            ~known | (lead < min_lead) | (familiar < min_familiar),
+        ]
+        return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "ambiguous"])
 
     @F.arrow_udf("lang_pred string, score double, ambiguous boolean")
     def identify_all(texts: pa.Array) -> pa.Array:
-        kind = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "ambiguous": pa.bool_()})
-        model = LanguageModel(**shared.value)
-        return pa.array([identify(model, text) for text in _decoded(texts)], kind)
+        model, texts = LanguageModel(**shared.value), valid_texts(texts)
+        costs = offsets_of(pc.binary_length(texts).to_numpy() + len(model.languages))
+        runs = runs_within(costs, BATCH_BYTES)
+        return pa.concat_arrays([identify(model, texts[run]) for run in runs])
 
     return with_fields(docs, identify_all("text"))
 
@@ -126,59 +163,78 @@ def make_codewords(languages: int) -> np.ndarray:
         return 1 - 2 * (splits >> np.arange(languages)[:, None] & 1)
     random = np.random.default_rng(0)
     halves = np.tile(1 - 2 * (np.arange(languages) % 2), (math.ceil(6 * math.log2(languages)), 1))
-    codes = [random.permuted(halves, axis=1).T for _ in range(100)]
+    tries = min(COMPARED_CODEWORDS // languages**2, 100)
+    if tries < 2:
+        return random.permuted(halves, axis=1).T
+    codes = [random.permuted(halves, axis=1).T for _ in range(tries)]
     return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(languages, 1)].max())
 
 
-def _decoded(texts: pa.Array) -> Iterator[str]:
-    """A null is an empty text, and bytes that aren't UTF-8 become replacement characters."""
-    return (text.tobytes().decode(errors="replace") for text in Ragged.from_arrow(texts))
-
+Items = Iterable[tuple[np.ndarray, np.ndarray]]
 
-def _ngrams(text: str) -> Iterator[np.ndarray]:
-    """The hashed n-grams of a text's words in lower case, a bounded number at a time."""
-    words = text.lower().encode().translate(BLANK_NON_LETTERS).split()
-    padded = b" " + b" ".join(words) + b"   "
-    windows = np.ndarray(len(padded) - 3, "<u4", padded, strides=(1,))
-    for start in range(0, len(windows), WINDOWS_AT_ONCE):
-        ngrams = windows[start : start + WINDOWS_AT_ONCE].copy() & NGRAM_MASKS
-        yield (ngrams * HASH_FACTOR >> 32 - FEATURE_BITS).ravel()
 
-
-def _count_by_label(
-    sample: DataFrame, labels: int, items: int, find: Callable[[str, int], Iterable[np.ndarray]]
-) -> np.ndarray:
-    """By label and item, how often ``find`` names that item for a text with that label."""
+def _count_by_label(sample: DataFrame, find: Callable[[pa.Array, np.ndarray], Items]) -> DataFrame:
+    """How often ``find`` names each ``item``, a number below ``FEATURES``, with each ``label``."""
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = defaultdict(lambda: np.zeros(items, np.int64))
-        for batch in batches:
-            for label, text in zip(batch["label"].to_pylist(), _decoded(batch["text"])):
-                for found in find(text, label):
-                    np.add.at(counts[label], found, 1)
-        for label, count in counts.items():
-            seen = np.flatnonzero(count)
-            columns = {"label": np.full(len(seen), label), "item": seen, "count": count[seen]}
-            yield pa.record_batch(columns)
+        for batch in text_batches(batches):
+            found = find(batch["text"], batch["label"].to_numpy())
+            keys = [(labels * FEATURES + items).ravel() for labels, items in found]
+            keys, counts = map(np.asarray, pc.value_counts(pa.chunked_array(keys)).flatten())
+            yield pa.record_batch([*np.divmod(keys, FEATURES), counts], ["label", "item", "count"])
 
     partial = sample.mapInArrow(count_in_task, "label long, item long, count long")
-    sums = partial.groupBy("label", "item").sum("count").toArrow()
-    label, item, count = map(np.asarray, sums.columns)
-    totals = np.zeros((labels, items))
-    totals[label, item] = count
-    return totals
+    return partial.groupBy("label", "item").agg(F.sum("count").alias("count"))
+
 
+def _ngram_items(texts: pa.Array, labels: np.ndarray) -> Items:
+    for rows, starts, features in ngrams(texts):
+        owners = np.repeat(labels[rows], np.diff(starts, append=features.shape[1]))
+        is_real = features[0] != BLANK
+        yield owners[is_real], features[:, is_real]
 
-def _fit_bits(counts: np.ndarray, codewords: np.ndarray) -> np.ndarray:
+
+def _fit_bits(counts: DataFrame, bits: int) -> np.ndarray:
     """Per feature and bit, the log ratio of its frequency on the two sides.
 
     A side counts with the language in which the feature is most frequent, since a text is in one
     of its languages, not in a blend of them.
     """
-    frequencies = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    floor = SMOOTHING * (frequencies.max(axis=0, initial=0) + 1 / FEATURES)
+    frequency, highest = F.col("count") / F.col("total"), F.col("highest")
+    floor = SMOOTHING * (highest + 1 / FEATURES)
+
+    def side(sign: int) -> Column:
+        members = (F.col("codeword")[bit] == sign for bit in range(bits))
+        return F.array(*(F.max(frequency * is_member.cast("int")) for is_member in members))
+
+    def log_ratio(plus: Column, minus: Column) -> Column:
+        return F.rint(F.log((plus + floor) / (minus + floor)) / WEIGHT_UNIT).cast("short")
+
+    totals = counts.groupBy("label").agg(F.sum("count").alias("total"))
+    is_familiar = (F.col("item") < PAIRS) & (highest >= FAMILIAR_FREQUENCY)
+    row = F.array_append(F.zip_with("plus", "minus", log_ratio), is_familiar.cast("short"))
+    fitted = (
+        counts.join(F.broadcast(totals), "label")
+        .groupBy("item")
+        .agg(F.max(frequency).alias("highest"), side(1).alias("plus"), side(-1).alias("minus"))
+        .select("item", row)
+        .toArrow()
+    )
+    weights = np.zeros((FEATURES, bits + 1), np.int16)
+    weights[np.asarray(fitted[0])] = np.asarray(pc.list_flatten(fitted[1])).reshape(-1, bits + 1)
+    return weights
+
 
-    def side(members: np.ndarray) -> np.ndarray:
-        return np.log(frequencies[members].max(axis=0, initial=0) + floor)
+def _measure_trust(sample: DataFrame, model: LanguageModel) -> np.ndarray:
+    """By language and bit, how often that bit is right, against the language's other bits."""
+    shared = sample.sparkSession.sparkContext.broadcast(vars(model))
+
+    def right_bits(texts: pa.Array, labels: np.ndarray) -> Items:
+        model = LanguageModel(**shared.value)
+        row, bit = np.nonzero(model.measure(texts)[0] * model.codewords[labels] > 0)
+        return [(labels[row], bit)]
 
-    return np.stack([side(bit > 0) - side(bit < 0) for bit in codewords.T], 1).astype(np.float32)
+    label, bit, count = map(np.asarray, _count_by_label(sample, right_bits).toArrow().columns)
+    right = np.ones(model.codewords.shape)
+    right[label, bit] += count
+    return right / right.mean(axis=1, keepdims=True)

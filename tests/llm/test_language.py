@@ -1,13 +1,17 @@
 """Language identification on texts that it hasn't seen."""
 
+import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pennantry.llm import queries
 from pennantry.llm.language import identify_language, make_codewords, train_language_model
-from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, with_clashes
+from pennantry.llm.ngrams import FEATURES, HASH_FACTOR, PAIRS
+from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, unspaced, with_clashes
 from tests.support import rows
 
 
@@ -15,6 +19,15 @@ def labelled(seeds, length):
     return [(seed, prose(seed, length, lang), lang) for seed in seeds for lang in SYLLABLES]
 
 
+def features(text):
+    words = re.findall(rb"[a-z\x80-\xff]+", text.lower().encode())
+    padded, found = b" " + b" ".join(words) + b"   ", Counter()
+    for start in range(len(padded) - 3):
+        pair, *longer = (int.from_bytes(padded[start : start + n], "little") for n in (2, 3, 4))
+        found.update([pair, *(PAIRS + (gram * int(HASH_FACTOR) % 2**32 >> 16) for gram in longer)])
+    return np.bincount(list(found), list(found.values()), FEATURES)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     data = labelled(range(100, 160), 100) + odd_rows()
@@ -27,6 +40,37 @@ def test_short_unseen_texts_are_identified(spark, model):
     assert found.where("ambiguous OR score NOT BETWEEN 0.9 AND 1").isEmpty()
 
 
+def test_margins_equal_those_of_counting_each_ngram(spark):
+    data = sorted(labelled([1], 200), key=lambda row: row[2])
+    model = train_language_model(documents(spark, data))
+    shares = np.array([counts / counts.sum() for counts in (features(row[1]) for row in data)])
+    floor = 0.02 * (shares.max(axis=0) + 1 / FEATURES)
+    texts = ["Ka, 12  bo!", prose(2, 9000, "east"), "ä", f"{prose(3, 9)} {prose(4, 9, 'west')}"]
+    for counts, margins in zip(map(features, texts), model.measure(pa.array(texts))[0]):
+        for bit, margin in zip(model.codewords.T, margins):
+            plus, minus = (np.log(shares[bit == side].max(axis=0) + floor) for side in (1, -1))
+            expected = counts @ (plus - minus) / np.sqrt(counts.sum())
+            assert margin == pytest.approx(expected, rel=1e-3, abs=1e-2)
+
+
+def test_three_hundred_languages(spark):
+    languages = [f"lang{number}" for number in range(300)]
+    training = documents(spark, [(1, prose(1, 300, lang), lang) for lang in languages])
+    unseen = documents(spark, [(2, prose(2, 60, lang), lang) for lang in languages])
+    found = identify_language(unseen, train_language_model(training))
+    assert found.where("ambiguous OR lang <> lang_pred").isEmpty()
+    with pytest.raises(ValueError, match="max_languages"):
+        train_language_model(training, max_languages=299)
+
+
+def test_a_script_that_was_never_seen_is_ambiguous(spark):
+    latin = [row for row in labelled(range(20), 100) if row[2] != "east"]
+    texts = [*(prose(seed, 100, "east") for seed in range(40)), unspaced(1, 300)]
+    model = train_language_model(documents(spark, latin))
+    found = identify_language(documents(spark, enumerate(texts)), model)
+    assert found.where("NOT ambiguous OR score > 0.2 OR lang_pred = 'und'").isEmpty()
+
+
 def test_copies_of_a_text_teach_nothing_new(spark, model):
     data = labelled(range(100, 160), 100) + odd_rows()
     copies = [(doc_id, *data[0][1:]) for doc_id in range(500)] + data * 2
@@ -47,7 +91,7 @@ def test_one_wrong_bit_is_corrected_and_a_tie_has_no_lead(model):
     assert model.decode(5.0 * (model.codewords[0] + model.codewords[1]))[2] < 0.1
 
 
-@pytest.mark.parametrize("languages", [4, 5, 6, 40, 250])
+@pytest.mark.parametrize("languages", [4, 5, 6, 40, 250, 700])
 def test_codewords_lie_far_apart(languages):
     pairs = combinations(make_codewords(languages), 2)
     assert min((one != other).sum() for one, other in pairs) > 3
