@@ -1,57 +1,95 @@
-"""From raw documents to packed training sequences, in five stages.
+"""From raw documents to training sequences, in five stages.
 
 Each stage takes the session, what the stage before it kept, and the source folder. All but the
-last return rows with the columns that they were given, whatever those are.
+last return rows with the columns that they were given, whatever those are. Every stage reads
+whole texts, however long, and gives an empty table for an empty one.
 
-    python corpus_pipeline.py SOURCE_FOLDER NEW_OUTPUT_FOLDER
+    python corpus_pipeline.py SOURCE_FOLDER NEW_OUTPUT_FOLDER [--ids]
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennantry.llm.frames import restore_row, whole_row
 from pennantry.llm.language import identify_language, train_language_model
+from pennantry.llm.memory import limit_arrow_batches
 from pennantry.llm.mixing import mix_sources
-from pennantry.llm.quality import assess_quality, language_references
-from pennantry.llm.queries import MIXTURE, lay_out_sequences, read_documents
+from pennantry.llm.packing import cut_pieces, join_sequences, pack_pieces
+from pennantry.llm.quality import drop_low_quality
+from pennantry.llm.queries import (
+    MIXTURE,
+    PACKED_END_ID,
+    SEQUENCE_TOKENS,
+    lay_out_sequences,
+    read_documents,
+)
 from pennantry.llm.similarity import drop_near_duplicates
-from pennantry.runtime import build_session, materialize_as_table
+from pennantry.operators.ordering import with_positions
+from pennantry.runtime import build_session, materialize_as_table, temporary_tables
+
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or lie between two languages.
+    """Drop texts that are null, have no letter, lie between languages or are in an unseen script.
 
-    The model learns from the labelled documents. If there are none, no text can lie between
-    languages, and all with a letter stay.
+    The model learns from the labelled documents, and a null ``lang`` becomes the predicted one. If
+    there are no labels, all texts with a letter stay. Repeated rows stay or go together.
     """
+    limit_arrow_batches(spark)
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = identify_language(docs.select(whole_row(), "text"), model)
-    return restore_row(identified.where(~F.col("ambiguous")))
+    labelled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
+    return restore_row(identified.where(~F.col("ambiguous")).withColumn("row", labelled))
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are short or repetitive, or unlike the prose of every language."""
-    judged = assess_quality(docs.select(whole_row(), "text", "lang"), language_references(docs))
-    return restore_row(judged.where("kept"))
+    """Drop texts that are null, short or repetitive, or unlike the prose of every language.
+
+    Each ``lang`` has its own reference, however small. Repeated rows stay or go together.
+    """
+    return drop_low_quality(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep one row of the lowest id."""
+    """Of each group of copies and near copies, keep one row of the lowest id.
+
+    Null and empty texts are in no group, nor are rows without an id; they stay.
+    """
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, up to three times, until each source has its weight."""
+    """Leave out or repeat whole documents, up to three times, until each source has its weight.
+
+    A null source is one more source, a null text has no words, and a repeated row counts twice.
+    """
     return mix_sources(docs, MIXTURE)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeats included, its place in a training sequence."""
-    return lay_out_sequences(docs)
+    """Give every piece of every row its place in a training sequence, and a checksum of its ids.
+
+    ``copy`` numbers from 0 the pieces that share ``doc_id`` and ``piece``, as the repeats of the
+    mix do. A null or empty text is just the end id.
+    """
+    limit_arrow_batches(spark)
+    layout = materialize_as_table(lay_out_sequences(docs))
+    numbered = with_positions(layout, ["doc_id", "piece"], ["sequence_id", "offset"])
+    return numbered.select(*layout.columns, F.col("rows_before").alias("copy"))
+
+
+def pack_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Like ``pack``, but with a row per sequence that holds its token ids."""
+    limit_arrow_batches(spark)
+    pieces = cut_pieces(docs, SEQUENCE_TOKENS, PACKED_END_ID)
+    return join_sequences(pack_pieces(pieces, SEQUENCE_TOKENS))
 
 
 STAGES = [
@@ -63,17 +101,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each written as Parquet and read again by the next."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[Stage] = STAGES) -> DataFrame:
+    """Apply the stages to ``documents``, each written as Parquet and read again by the next.
 
+    Once a stage is written, its input and its working tables are removed.
+    """
+    if not stages:
+        return read_documents(spark, sf_dir)
+    *earlier, (_, stage) = stages
+    with temporary_tables(spark):
+        docs = run(spark, sf_dir, earlier)
+        return materialize_as_table(stage(spark, docs, sf_dir), lasting=True)
 
-if __name__ == "__main__":
+
+def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("source", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the layout of the sequences")
-    folders = parser.parse_args()
-    run(build_session(), folders.source).write.parquet(folders.output)
+    parser.add_argument("--ids", action="store_true", help="store the sequences themselves")
+    options = parser.parse_args(arguments)
+    stages = [*STAGES[:-1], ("packing", pack_ids)] if options.ids else STAGES
+    run(build_session(), options.source, stages).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
