@@ -1,7 +1,8 @@
 """Mixing sources to target weights by balanced sampling.
 
 A document's size is its number of words, 0 for a null text. Documents without a source are one
-more source. Every row counts as a document, whether its id is null or repeated.
+more source. Every row counts as a document, whether its id is null or repeated, and is taken
+whole, however long. An empty table gives an empty mix. Other columns may have any name.
 """
 
 import math

@@ -36,8 +36,8 @@ def assign_shards(
     out the texts, and give ``size`` and ``group``, if only the layout is needed.
 
     Null texts are one group, and a null size counts as 0. Repeated rows get a slot each. A shard
-    may stay empty if there are few groups, or if one dwarfs the others. Columns with the name of
-    a new one are replaced.
+    may stay empty if there are few groups, or if one dwarfs the others, and all do for an empty
+    table. Columns with the name of a new one are replaced.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

@@ -22,8 +22,8 @@ def count_tokens(
     texts and a few long ones need the same memory. Texts are split where that changes no token,
     the segments are encoded in batches of that size again, and only lengths return to Spark.
 
-    Every row is counted by itself, repeated or not. A null text counts as empty. Other columns
-    pass through, and those with the name of a new one are replaced.
+    Every row is counted by itself, repeated or not. A null text counts as empty, and an empty
+    table stays empty. Other columns pass through; those with the name of a new one are replaced.
     """
     encoder = Tokenizer(docs.sparkSession, tokenizer)
 

@@ -9,6 +9,7 @@ Every attempt of a task writes under names of its own, and the manifest, which S
 lists only those of the attempts that counted. Files that it doesn't list are no part of the data.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Iterator
@@ -33,6 +34,8 @@ OFFSET = np.dtype("<u8")
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?")])
 PART_SCHEMA = "slice long, number long, name string, dtype string, n_docs long, n_tokens long"
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
+# The most text that one task sorts and encodes, on average.
+RANGE_BYTES = 2**28
 
 
 def write_token_files(
@@ -69,13 +72,8 @@ def write_token_files(
             sizes = _write_part(f"{parts_folder}/{name}", remaining, dtype, part_tokens)
             yield pa.RecordBatch.from_pylist([{**place, "name": name, "dtype": dtype, **sizes}])
 
-    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
-    parts = (
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(write_range, PART_SCHEMA)
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    parts = _sorted_ranges(texts).mapInArrow(write_range, PART_SCHEMA)
     bases = {"doc_base": F.col("n_docs"), "token_base": F.col("n_tokens")}
     manifest = prefix_sums(parts, ["slice", "number"], bases).rows.drop("slice", "number")
     manifest.write.parquet(f"{folder}/manifest")
@@ -111,6 +109,15 @@ def open_part(uri: str, dtype: str) -> tuple[np.ndarray, Ragged]:
     return view("docs", DOCUMENT), Ragged(view("bin", dtype), view("idx", OFFSET).view(np.int64))
 
 
+def _sorted_ranges(texts: DataFrame) -> DataFrame:
+    """Spark chooses the number of ranges, unless the bytes need more than its setting allows."""
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+    size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    needed = math.ceil(size / RANGE_BYTES)
+    count = [needed] if needed > shuffle_partitions(texts.sparkSession) else []
+    return texts.repartitionByRange(*count, *order).sortWithinPartitions(*order)
+
+
 def _parts_folder(spark: SparkSession, folder: str) -> str:
     """As a full URI in PyArrow's spelling, so that tasks find the same place as Spark does."""
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/parts")

@@ -2,10 +2,16 @@
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from pennantry.llm import queries
+from pennantry.llm.language import identify_language, train_language_model
+from pennantry.llm.manifest import build_manifest, inclusion_proofs
 from pennantry.llm.mixing import plan_mix
+from pennantry.llm.neighbours import build_index, search_index
+from pennantry.llm.quality import assess_quality
 from pennantry.llm.sharding import assign_shards
+from pennantry.llm.similarity import near_duplicates
 from pennantry.llm.token_files import read_token_files, write_token_files
 from pennantry.runtime import scratch_folder
 from tests.llm.corpus import documents, prose
@@ -39,9 +45,29 @@ def mix(docs):
     return plan_mix(docs, queries.MIXTURE)
 
 
-@pytest.mark.parametrize("operator", [stored_tokens, shards, mix, queries.lay_out_sequences])
-def test_retried_tasks_change_no_layout(spark, operator):
-    docs = documents(spark, [(n, prose(n % 50, n % 50), None, "abc"[n % 3]) for n in range(90)])
+def languages(docs):
+    return identify_language(docs, train_language_model(docs))
+
+
+def nearest(docs):
+    vectors = docs.selectExpr("doc_id AS vec_id", "array(sin(doc_id), cos(doc_id), 1) AS embedding")
+    return search_index(build_index(vectors), vectors, 3)
+
+
+def proofs(docs):
+    return inclusion_proofs(build_manifest(docs, docs.columns))
+
+
+LAYOUTS = [stored_tokens, shards, mix, queries.lay_out_sequences]
+
+
+@pytest.mark.parametrize(
+    "operator", [*LAYOUTS, near_duplicates, languages, assess_quality, nearest, proofs]
+)
+def test_retried_tasks_change_no_result(spark, operator):
+    langs = enumerate(["north", "south"] * 45)
+    data = [(n, prose(n % 50, n % 50 * 2, lang), lang, "abc"[n % 3]) for n, lang in langs]
+    docs = documents(spark, data)
     assert rows(operator(dying_once(docs))) == rows(operator(docs))
 
 
@@ -53,6 +79,7 @@ def corrupted(spark, tmp_path_factory):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, bytes binary")
     folder = tmp_path_factory.mktemp("corrupted")
     columns = ["doc_id", "string(bytes) AS text", "'north' AS lang", "'a' AS source"]
+    columns.append("length(bytes) AS n_chars")
     docs.selectExpr(*columns).write.parquet(f"{folder}/documents.parquet")
     return folder
 
@@ -64,7 +91,16 @@ def corrupted(spark, tmp_path_factory):
         queries.document_quality,
         queries.document_tokens,
         queries.license_notices,
+        queries.piece_round_trip,
     ],
 )
 def test_a_text_with_broken_bytes_gets_its_row(spark, corrupted, query):
     assert [row[0] for row in rows(query(spark, corrupted))] == [0, 1, 2, 3]
+
+
+def test_broken_bytes_come_back_from_the_middle_and_match_their_manifest(spark, corrupted, output):
+    digests = queries.read_documents(spark, corrupted).select("doc_id", F.sha2("text", 256))
+    restored = queries.infilled_documents(spark, corrupted).select("doc_id", "restored_sha256")
+    assert rows(restored) == rows(digests)
+    queries.corpus_manifest(spark, corrupted).write.parquet(output)
+    assert rows(queries.corpus_audit(spark, corrupted, output)) == []

@@ -1,6 +1,7 @@
 """Targets worked out by hand, and samples that meet them."""
 
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -33,6 +34,19 @@ def test_what_a_small_source_cannot_give_goes_to_the_others(spark):
     assert targets == pytest.approx({"B": 30, "a": 210, "é": 760 / 6, None: 760 * 5 / 6})
 
 
+def test_targets_equal_resharing_until_no_source_is_above_its_limit(spark):
+    sizes = (3 * np.random.default_rng(2).lognormal(0, 1.5, 40)).astype(int).tolist()
+    weights, full, targets = [5, 2, 1] * 14, {}, None
+    while targets is None or any(targets[n] > 3 * sizes[n] for n in targets):
+        full |= {n: 3 * sizes[n] for n in targets or () if targets[n] > 3 * sizes[n]}
+        others = [n for n in range(40) if n not in full]
+        level = Fraction(sum(sizes) - sum(full.values()), sum(weights[n] for n in others))
+        targets = {n: level * weights[n] for n in others}
+    data = [(n, "w " * size, None, f"{n:02d}") for n, size in enumerate(sizes)]
+    found = dict(rows(plan_mix(documents(spark, data), Mixture((5, 2, 1))), "doc_id", "target"))
+    assert found == pytest.approx({n: float(target) for n, target in (full | targets).items()})
+
+
 def test_words_and_documents_meet_their_targets_however_the_rows_lie(spark):
     sizes = np.random.default_rng(1).lognormal(3, 1, 9000).astype(int)
     sources = ["hot"] * 7000 + ["small"] * 1500 + ["unwanted"] * 500

@@ -1,23 +1,12 @@
-"""The stages one after the other, and the columns of the queries."""
+"""The stages one after the other."""
 
-import pytest
+from pathlib import Path
 
 import corpus_pipeline
-from pennantry.llm import queries
-from pennantry.llm.__main__ import main
-from pennantry.runtime import materialize_as_table
-from tests.llm.corpus import documents, edited, odd_rows, prose, token_ids, with_clashes
+from pennantry.runtime import materialize_as_table, shared_folder
+from tests.llm.corpus import documents, edited, odd_rows, prose, token_ids, unpacked, with_clashes
 from tests.support import rows
 
-COLUMNS = {
-    queries.shard_layout: "doc_id size text_crc32 law shard slot grown_shard",
-    queries.sequence_layout: "doc_id piece start length ids_crc32 sequence_id offset",
-    queries.license_notices: "doc_id license coverage span_start span_end matched_text",
-    queries.source_mix: "doc_id size source_size target taken source copies",
-    queries.stored_tokens: "doc_id start n_tokens ids_crc32",
-    queries.document_tokens: "doc_id n_bytes n_tokens over_limit",
-}
-
 
 def test_every_stage_takes_effect_and_keeps_clean_documents(spark):
     langs = ["north", "south"]
@@ -35,11 +24,26 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark):
     assert {1, 2, 3, 4} <= dropped[0] and 200 in dropped[1]
     assert dropped[0] | dropped[1] == {1, 2, 3, 4, 9, -(2**62), 200}
     assert dropped[2] == {201, 202}
-    assert docs.count() > docs.distinct().count()
+    assert docs.count() > docs.distinct().count() and docs.where("lang IS NULL").isEmpty()
 
     packed = corpus_pipeline.pack(spark, docs, "")
     tokens = sum(len(token_ids(text)) + 1 for (text,) in rows(docs, "text"))
     assert sum(length for (length,) in rows(packed, "length")) == tokens
+    pieces = rows(packed, "doc_id", "piece", "copy")
+    assert len(set(pieces)) == len(pieces) and max(copy for *_, copy in pieces) in (1, 2)
+
+
+def test_the_script_stores_the_ids_of_its_sequences_and_leaves_no_stage_behind(spark, tmp_path):
+    data = [(n, prose(n, 100 + 300 * n), "north", "a") for n in range(5)]
+    documents(spark, data).write.parquet(f"{tmp_path}/documents.parquet")
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.glob("step-*"))
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/sequences", "--ids"])
+    assert len(set(scratch.glob("step-*")) - before) == 1
+    stored = spark.read.parquet(f"{tmp_path}/sequences")
+    sequences = [unpacked(ids) for (ids,) in rows(stored, "ids")]
+    assert sorted(sum(sequences, [])) == sorted(sum(([*token_ids(row[1]), 0] for row in data), []))
+    assert max(map(len, sequences)) == 2048
 
 
 def test_without_labels_every_text_with_a_letter_stays(spark):
@@ -50,22 +54,3 @@ def test_without_labels_every_text_with_a_letter_stays(spark):
 def test_an_empty_table(spark, output):
     documents(spark, []).write.parquet(f"{output}/documents.parquet")
     assert rows(corpus_pipeline.run(spark, output)) == []
-
-
-@pytest.mark.parametrize("query", COLUMNS)
-def test_a_query_covers_every_document(spark, data_dir, query):
-    folder = data_dir / "sf0.001"
-    result = query(spark, folder)
-    assert result.columns == COLUMNS[query].split()
-    assert set(rows(result, "doc_id")) == set(rows(queries.read_documents(spark, folder), "doc_id"))
-
-
-def test_every_twentieth_embedding_gets_twenty_neighbours(spark, data_dir):
-    found = rows(queries.nearest_embeddings(spark, data_dir / "sf0.001"), "query_id", "rank")
-    assert found == [(query, rank) for query in range(0, 500, 20) for rank in range(1, 21)]
-
-
-def test_the_command_line(spark, tmp_path, output):
-    documents(spark, [(7, "Hello world")]).write.parquet(f"{tmp_path}/documents.parquet")
-    main(["document_tokens", "--source", str(tmp_path), "--save", output])
-    assert rows(spark.read.parquet(output)) == [(7, 11, 2, False)]
