@@ -3,22 +3,23 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from pennantry.sources.schemas import PLAYER_FACTS, TEAM_FACTS, conform
+from pennantry.sources.shares import TableShares
 
-# The column by which each table is cut into ranges that are fetched in parallel. The facts go
-# by matchup, so that a large league is spread over many connections.
+# The columns by which each table is cut into shares that are fetched in parallel. The facts go by
+# matchup, so that a large league is spread over many connections; the others split a hot value.
 SPLIT_COLUMNS = {
-    "league": "league_id",
-    "team": "team_id",
-    "player": "player_id",
-    "matchup": "matchup_id",
-    TEAM_FACTS: "matchup_id",
-    PLAYER_FACTS: "matchup_id",
-    "score_correction": "correction_id",
-    "email_list": "added_at",
-    "email_request": "request_id",
+    "league": ["league_id"],
+    "team": ["team_id"],
+    "player": ["player_id"],
+    "matchup": ["matchup_id"],
+    TEAM_FACTS: ["matchup_id", "team_id", "scoring_period_id", "loaded_at"],
+    PLAYER_FACTS: ["matchup_id", "team_id", "player_id", "scoring_period_id", "loaded_at"],
+    "score_correction": ["correction_id"],
+    "email_list": ["added_at", "modified_at"],
+    "email_request": ["request_id"],
 }
 
 
@@ -33,28 +34,19 @@ class Database:
     fetch_size: int = 10_000
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """One table with its declared types, fetched over up to ``connections`` connections."""
+        """One table with its declared types, fetched in up to ``connections`` even shares."""
         name = f"{self.schema}.{table}" if self.schema else table
-        whole = conform(table, self._reader(spark).load(dbtable=name))
-        column = SPLIT_COLUMNS[table]
-        bounds = self._reader(spark).load(
-            query=f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {name}"
-        )
-        declared = whole.schema[column].dataType
-        lowest, highest = bounds.select(
-            *(bounds[bound].cast(declared).cast("string") for bound in bounds.columns)
-        ).first()
-        if lowest == highest:
+        given = {"fetchsize": self.fetch_size, **self.options}
+        options = {option: str(value) for option, value in given.items()}
+        whole = conform(table, spark.read.jdbc(self.url, name, properties=options))
+        if self.connections == 1:
             return whole
-        ranges = self._reader(spark).load(
-            dbtable=name,
-            partitionColumn=column,
-            lowerBound=lowest,
-            upperBound=highest,
-            numPartitions=self.connections,
-        )
-        return conform(table, ranges)
-
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        reader = spark.read.format("jdbc").options(url=self.url, fetchsize=self.fetch_size)
-        return reader.options(**self.options)
+
+        def ask(query: str) -> list[Row]:
+            # Times come back as the database has them, so that they can go into conditions.
+            reader = spark.read.format("jdbc").options(**options)
+            return reader.load(url=self.url, query=query, preferTimestampNTZ=True).collect()
+
+        shares = TableShares(ask, name, self.connections).conditions(SPLIT_COLUMNS[table])
+        in_shares = spark.read.jdbc(self.url, name, predicates=shares, properties=options)
+        return conform(table, in_shares)
