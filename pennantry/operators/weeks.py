@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pennantry.functions.facts import count_days, day_set
 from pennantry.functions.results import SIDES
 from pennantry.keys import DAY, LEAGUE, LEAGUE_WEEK
-from pennantry.operators.bloom import BloomFilter
-from pennantry.operators.sizes import will_broadcast
+from pennantry.operators.pruning import MatchupFilter
+from pennantry.operators.sizes import reads_little, will_broadcast
 from pennantry.operators.skew import attach, look_up
 from pennantry.runtime import materialize_as_table
 from pennantry.sources import layout
@@ -49,18 +49,23 @@ def aggregate_by_week(
     return with_week(facts, schedule).groupBy(*keys).agg(*aggregates)
 
 
-def complete_weeks(season: Season) -> DataFrame:
-    """The league-weeks whose team facts, of any grain, cover enough distinct days."""
+def week_days(season: Season) -> DataFrame:
+    """Per league-week, the distinct days of its team facts, of any grain, as ``num_days``."""
+    if (counted := season.counted_days()) is not None:
+        return counted
     dated = season.team_facts.where(F.col(DAY).isNotNull()).withColumns(day_set())
     days = aggregate_by_week(dated, season.schedule, [*LEAGUE_WEEK, "day_block"], day_bits=F.bit_or)
     # A league is down to a row or two per week, so one shuffle serves all further steps.
-    return (
-        days.repartition(*LEAGUE)
-        .groupBy(*LEAGUE_WEEK)
-        .agg(count_days().alias("num_days"))
-        .where(F.col("num_days") >= season.rules.complete_week_days)
-        .select(*LEAGUE_WEEK)
-    )
+    return days.repartition(*LEAGUE).groupBy(*LEAGUE_WEEK).agg(count_days().alias("num_days"))
+
+
+def is_complete(season: Season) -> Column:
+    return F.col("num_days") >= season.rules.complete_week_days
+
+
+def complete_weeks(season: Season) -> DataFrame:
+    """The league-weeks that have enough days."""
+    return week_days(season).where(is_complete(season)).select(*LEAGUE_WEEK)
 
 
 def current_weeks(season: Season) -> DataFrame:
@@ -75,13 +80,14 @@ def during(season: Season, weeks: DataFrame) -> Season:
     """The season with only the matchups of the given league-weeks.
 
     One week of a schedule that is too large to broadcast may well be small enough. It is written
-    out then, so that the joins with the facts are planned by its real size. If it is still too
-    large, a Bloom filter of its matchups drops other weeks' facts in the scan, before any shuffle.
-    Of a snapshot, only the folders that hold these matchups are read at all.
+    out then, or if it was costly to find, so that the joins with the facts are planned by its real
+    size. Other weeks' facts are dropped in the scan, and of a snapshot, only the folders that hold
+    these matchups are read at all.
     """
     schedule = in_weeks(season.schedule, weeks)
-    if not will_broadcast(season.schedule):
+    if not (will_broadcast(season.schedule) and reads_little(weeks)):
         schedule = materialize_as_table(schedule)
+    of_schedule = MatchupFilter(schedule.select("matchup_id", *LEAGUE_WEEK))
 
     @cache
     def ages() -> list[int]:
@@ -91,9 +97,7 @@ def during(season: Season, weeks: DataFrame) -> Season:
     def prune(facts: DataFrame) -> DataFrame:
         if layout.AGE in facts.columns:
             facts = facts.where(F.col(layout.AGE).isin(ages()))
-        if will_broadcast(schedule.select("matchup_id", *LEAGUE_WEEK)):
-            return facts
-        return BloomFilter(schedule, "matchup_id").possible(facts)
+        return of_schedule(facts)
 
     matchups = schedule.withColumnRenamed("week_num", "matchup_period_id")
     return replace(season.with_tables(matchup=matchups), prune=prune)

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StructField, TimestampType
 
-from pennantry.keys import LEAGUE
+from pennantry.keys import LEAGUE, LEAGUE_WEEK
 from pennantry.operators.ordering import with_positions
 from pennantry.operators.skew import attach, look_up
-from pennantry.operators.weeks import aggregate_by_week, current_weeks, scheduled_sides
+from pennantry.operators.weeks import aggregate_by_week, is_complete, scheduled_sides, week_days
 from pennantry.runtime import materialize
 from pennantry.sources import layout
 from pennantry.sources.releases import Releases, output_folder
@@ -34,7 +34,8 @@ def source_snapshot(
     comes into use only when all tables are whole. ``extra_tables`` are copied along, such as
     ``league`` for the recaps. Returns the rows, nulls and exact distinct values of every column.
 
-    The facts are stored in folders by grain and week, so a weekly report reads only its own.
+    The facts are stored in folders by grain and week, and the days of each week are counted once,
+    so a weekly report reads no other week's facts, not even to find its own.
     With ``buckets``, the schedule and the facts are bucketed by matchup, which spares later jobs
     their largest shuffle. One task reads a bucket, so compact facts with floods of repeats first.
     """
@@ -91,10 +92,13 @@ def league_sample(
 
 
 def _with_age(season: Season) -> DataFrame:
-    now = current_weeks(season).withColumnRenamed("week_num", layout.AGE)
-    weeks_ago = F.col(layout.AGE).cast("long") - F.col("matchup_period_id")
-    matchups = attach(season.table("matchup"), now, LEAGUE, "left")
-    return matchups.withColumn(layout.AGE, layout.age(weeks_ago))
+    week = F.col("week_num")
+    current = F.max(F.when(is_complete(season), week)).over(Window.partitionBy(*LEAGUE))
+    weeks = week_days(season).select(*LEAGUE_WEEK, "num_days", current.cast("long") - week)
+    keys = [*LEAGUE, "matchup_period_id"]
+    weeks = weeks.toDF(*keys, layout.WEEK_DAYS, layout.AGE)
+    matchups = attach(season.table("matchup"), weeks, keys, "left")
+    return matchups.withColumn(layout.AGE, layout.age(F.col(layout.AGE)))
 
 
 def _with_partitions(facts: DataFrame, ages: DataFrame) -> DataFrame:

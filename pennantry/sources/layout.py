@@ -1,8 +1,9 @@
 """How a snapshot partitions its facts, so that a job reads only the grain and weeks it needs.
 
 Leagues are in different weeks, so folders go by age rather than by week number: 0 is the week
-that was its league's current one when the snapshot was made. The partition columns are extra
-ones, and the source's own columns are stored as they are.
+that was its league's current one when the snapshot was made. Each matchup also has the number of
+days that its week's facts show, so finding a week reads no fact. These columns are extra ones, and
+the source's own are stored as they are.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from pennantry.functions.facts import DAILY, WEEKLY
 GRAIN = "stored_grain"
 AGE = "stored_age"
 PARTITIONS = [GRAIN, AGE]
+WEEK_DAYS = "stored_week_days"
 # The age of later weeks, of leagues without a current week and of unknown matchups.
 AGELESS = -1
 OLDEST = 52
@@ -28,11 +30,11 @@ def age(weeks_ago: Column) -> Column:
 
 
 def as_in_source(stored: DataFrame) -> DataFrame:
-    """Hide the partition columns.
+    """Hide the extra columns.
 
     The condition holds for every row. From it, Spark turns a filter on ``agg_type`` into one on
     the folders.
     """
     if GRAIN in stored.columns:
         stored = stored.where(F.col(GRAIN) == grain())
-    return stored.drop(*PARTITIONS) if AGE in stored.columns else stored
+    return stored.drop(*PARTITIONS, WEEK_DAYS) if AGE in stored.columns else stored

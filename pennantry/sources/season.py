@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pennantry.rules import Rules
 from pennantry.sources.database import Database
-from pennantry.sources.layout import as_in_source
+from pennantry.sources.layout import WEEK_DAYS, as_in_source
 from pennantry.sources.releases import Releases
 from pennantry.sources.schemas import PLAYER_FACTS, SCHEMAS, TEAM_FACTS, conform
 
@@ -89,9 +89,22 @@ class Season:
         if self.prune and name in (TEAM_FACTS, PLAYER_FACTS):
             rows = self.prune(rows)
         rows = as_in_source(rows)
-        if self.league_ids is not None and name in ("league", "matchup"):
-            return rows.where(F.col("league_id").isin(*self.league_ids))
-        return rows
+        return self._of_leagues(rows) if name in ("league", "matchup") else rows
+
+    def counted_days(self) -> DataFrame | None:
+        """Each league-week's ``num_days``, if a snapshot has them for the tables in use."""
+        if self.exchanged.keys() & {"matchup", TEAM_FACTS}:
+            return None
+        matchups = self._of_leagues(self.stored("matchup"))
+        if WEEK_DAYS not in matchups.columns:
+            return None
+        counted = matchups.select("league_id", "matchup_period_id", WEEK_DAYS).dropna()
+        return counted.toDF("league_id", "week_num", "num_days").distinct()
+
+    def _of_leagues(self, rows: DataFrame) -> DataFrame:
+        if self.league_ids is None:
+            return rows
+        return rows.where(F.col("league_id").isin(*self.league_ids))
 
     def reopened(self) -> Season:
         """This season with its tables as they are now."""
