@@ -23,10 +23,15 @@ def _minutes(text: str) -> timedelta:
 # How to read the arguments that aren't plain JSON values, and what to tell the user about them.
 READERS = {
     "output": (str, "FOLDER"),
+    "live": (str, "FOLDER"),
+    "archive": (str, "FOLDER"),
     "text": (str, "SQL"),
     "league_ids": (lambda text: [int(part) for part in text.split(",")], "ID,ID"),
     "run_time": (datetime.fromisoformat, "ISO_TIME"),
     "opening_day": (datetime.fromisoformat, "ISO_TIME"),
+    "cut_off": (datetime.fromisoformat, "ISO_TIME"),
+    "as_of": (datetime.fromisoformat, "ISO_TIME"),
+    "wait": (_minutes, "MINUTES"),
     "gap": (_minutes, "MINUTES"),
     "look_back": (_minutes, "MINUTES"),
     "wording": (lambda text: Wording(**json.loads(text)), "JSON"),

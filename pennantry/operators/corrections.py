@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from pennantry.functions.facts import DAILY, is_daily
 from pennantry.functions.points import total_points
-from pennantry.keys import DAY, PLAYER_DAY
+from pennantry.keys import DAY, MATCHUP_TEAM, PLAYER_DAY
 from pennantry.operators.bloom import BloomFilter
 from pennantry.operators.sizes import reads_little
 from pennantry.operators.skew import look_up
+from pennantry.runtime import materialize_as_table
 from pennantry.sources.schemas import PLAYER_FACTS, SCHEMAS
 from pennantry.sources.season import Season
 
@@ -63,6 +64,15 @@ def replaced_days(season: Season, winners: DataFrame) -> DataFrame:
     )
 
 
+def score_changes(season: Season) -> DataFrame:
+    """Per matchup and team whose started points the corrections alter, that ``change``."""
+    winners = materialize_as_table(winning(season))
+    added = winners.where(is_upsert() & season.rules.is_started()).select(*MATCHUP_TEAM, "points")
+    removed = replaced_days(season, winners).select(*MATCHUP_TEAM, -F.col("points"))
+    changes = added.union(removed).groupBy(*MATCHUP_TEAM).agg(total_points().alias("change"))
+    return changes.where(F.col("change") != 0)
+
+
 def added_facts(season: Season, winners: DataFrame) -> DataFrame:
     """The player facts that the upserts among ``winners`` add, in their matchup's league."""
     return (

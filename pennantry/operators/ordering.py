@@ -64,6 +64,32 @@ def with_positions(
     return placed.union(_across_slices(slices, weights).select(*rows.columns, *added))
 
 
+def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Order, value: Column) -> DataFrame:
+    """Add the ``value`` of the ``previous`` and the ``following`` row, null at a group's ends.
+
+    ``order`` must not have ties, nor ``value`` nulls.
+    """
+    slices = _slice(rows, keys, order)
+
+    def within(part: DataFrame, group: Sequence[str]) -> DataFrame:
+        window = Window.partitionBy(*group).orderBy(*slices.order)
+        sides = {"previous": F.lag(value).over(window), "following": F.lead(value).over(window)}
+        return part.withColumns(sides)
+
+    small = within(slices.split.small, slices.group).select(*rows.columns, "previous", "following")
+    if (large := slices.split.large) is None:
+        return small
+    share, place = [*slices.group, "_slice"], F.struct(*slices.order)
+    by_slice = Window.partitionBy(*slices.group).orderBy("_slice")
+    ends = large.groupBy(*share).agg(
+        F.lag(F.max_by(value, place)).over(by_slice).alias("_before_slice"),
+        F.lead(F.min_by(value, place)).over(by_slice).alias("_after_slice"),
+    )
+    ends = broadcast_if_small(ends, slices.split.large_groups + slices.split.large_tasks)
+    sides = F.coalesce("previous", "_before_slice"), F.coalesce("following", "_after_slice")
+    return small.union(attach(within(large, share), ends, share).select(*rows.columns, *sides))
+
+
 def weight_after(weight: str = "rows") -> Column:
     """After ``with_positions``: the weight of the rows that sort strictly later."""
     return F.col(f"{weight}_total") - F.col(f"{weight}_before") - F.col(f"{weight}_tied")

@@ -1,6 +1,15 @@
 """Recaps and stored copies of the weekly report."""
 
-from pennantry.plans.publishing.archive import recap_backfill, weekly_bundle
+from pennantry.plans.publishing.archive import recap_backfill, report_on_demand, weekly_bundle
+from pennantry.plans.publishing.errata import recap_errata
 from pennantry.plans.publishing.recaps import league_recaps, recap_pages, recap_sections
 
-__all__ = ["league_recaps", "recap_backfill", "recap_pages", "recap_sections", "weekly_bundle"]
+__all__ = [
+    "league_recaps",
+    "recap_backfill",
+    "recap_errata",
+    "recap_pages",
+    "recap_sections",
+    "report_on_demand",
+    "weekly_bundle",
+]

@@ -1,5 +1,6 @@
-"""Stored copies of the report: this week's datasets, and the figures of all past weeks."""
+"""Stored copies of the report: the datasets of this or any week, and the figures of all past weeks."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,7 +10,9 @@ from pennantry.functions.points import total_points, with_double_points
 from pennantry.functions.results import RECORD, record_text
 from pennantry.keys import LEAGUE, LEAGUE_TEAM, LEAGUE_WEEK, TEAM_WEEK
 from pennantry.operators import box_scores, luck, performers
-from pennantry.operators.weeks import complete_weeks, current_weeks, during
+from pennantry.operators.skew import attach
+from pennantry.operators.weeks import complete_weeks, current_weeks, during, pairings
+from pennantry.plans.report.schedule import summarize_sides
 from pennantry.runtime import materialize, materialize_as_table
 from pennantry.sources.keyed_table import KeyedTable
 from pennantry.sources.releases import Releases, output_folder
@@ -25,30 +28,49 @@ CONTROL_COLUMNS = {
 }
 
 
-def report_datasets(season: Season) -> dict[str, DataFrame]:
-    """The report's five datasets by name, with exact decimal points.
+class WeeklyReport:
+    """The datasets of each league's current week, with exact decimal points.
 
     The week and the player totals are computed and ranked once, so all datasets agree on them.
     """
-    rules = season.rules
-    weeks = materialize_as_table(current_weeks(season))
-    week = during(season, weeks)
-    totals = performers.named_totals(week)
-    ranked = materialize(performers.with_ranks(totals))
 
-    def first(rank: str, count: int) -> DataFrame:
+    def __init__(self, season: Season):
+        self.weeks = materialize_as_table(current_weeks(season))
+        self._week = during(season, self.weeks)
+        totals = performers.named_totals(self._week)
+        self._columns, self._ranked = totals.columns, materialize(performers.with_ranks(totals))
+        self._days = box_scores.day_columns(box_scores.daily_runs(self._week))
+        self._digests = performers.digest_ranked(self._ranked, season.rules)
+
+    def by_team(self) -> dict[str, DataFrame]:
+        return {
+            "top_performers": self._first("best_rank", self._week.rules.top_performers),
+            "worst_performers": self._first("worst_rank", self._week.rules.worst_performers),
+            "team_scoring": box_scores.box_scores(self._days, self._digests),
+        }
+
+    def by_matchup(self) -> dict[str, DataFrame]:
+        sides = summarize_sides(self._week, box_scores.team_reports(self._days, self._digests))
+        complete = complete_weeks(self._week).withColumn("is_complete", F.lit(True))
+        marked = attach(sides, complete, LEAGUE_WEEK, "left").fillna({"is_complete": False})
+        summaries = marked.select(*complete.columns, *sides.drop(*LEAGUE_WEEK).columns)
+        return {"matchups": pairings(self._week), "matchup_summaries": summaries}
+
+    def _first(self, rank: str, count: int) -> DataFrame:
         number = F.col(rank).cast("long").alias("performer_rank")
-        listed = ranked.where(F.col(rank) <= count).select(*totals.columns, number)
-        return performers.with_team_names(listed, season.teams)
+        listed = self._ranked.where(F.col(rank) <= count).select(*self._columns, number)
+        return performers.with_team_names(listed, self._week.teams)
+
+
+def report_datasets(season: Season) -> dict[str, DataFrame]:
+    """The report's five datasets by name, with exact decimal points."""
+    report, chart = WeeklyReport(season), luck.chart(luck.standings(season))
+    return {"current_week": report.weeks, "luck_chart": chart, **report.by_team()}
 
-    days = box_scores.day_columns(box_scores.daily_runs(week))
-    return {
-        "current_week": weeks,
-        "luck_chart": luck.chart(luck.standings(season)),
-        "top_performers": first("best_rank", rules.top_performers),
-        "worst_performers": first("worst_rank", rules.worst_performers),
-        "team_scoring": box_scores.box_scores(days, performers.digest_ranked(ranked, rules)),
-    }
+
+def requested_reports(spark: SparkSession, output: str, dataset: str) -> KeyedTable:
+    """One of the datasets that ``report_on_demand`` keeps, in a folder per week."""
+    return KeyedTable(spark, f"{output}/{dataset}", LEAGUE_WEEK, partition_by=["week_num"])
 
 
 def weekly_bundle(
@@ -76,6 +98,30 @@ def weekly_bundle(
     )
 
 
+def report_on_demand(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    league_ids: LeagueIds = None,
+    week: int | Sequence[int] | None = None,
+) -> DataFrame:
+    """Store the report's data for the chosen leagues and week, whether past, open or unplayed.
+
+    By default that is every league's current week; several weeks make a run each. A run stores
+    ``matchups``, ``top_performers``, ``worst_performers``, ``team_scoring`` and, last,
+    ``matchup_summaries``. It replaces the rows of its own leagues and week and keeps all others.
+    Returns all stored summaries, with ``is_complete`` as it was when each was made.
+    """
+    leagues = Season.open(spark, source, league_ids)
+    output = output_folder(spark, output, "report_on_demand")
+    for season in map(leagues.for_week, week if isinstance(week, Sequence) else [week]):
+        report = WeeklyReport(season)
+        for dataset, rows in (report.by_team() | report.by_matchup()).items():
+            table = requested_reports(spark, output, dataset)
+            table.replace(rows, _scope(season, report.weeks, table))
+    return with_double_points(requested_reports(spark, output, "matchup_summaries").read())
+
+
 def recap_backfill(
     spark: SparkSession, source: Source, output: str | None = None, weeks_per_step: int = 6
 ) -> DataFrame:
@@ -102,6 +148,16 @@ def recap_backfill(
     return with_double_points(archive.read())
 
 
+def _scope(season: Season, weeks: DataFrame, table: KeyedTable) -> DataFrame:
+    """A chosen week is also replaced in the leagues that no longer have it on their schedule."""
+    if season.week is None or not table.exists():
+        return weeks
+    is_own = F.col("week_num") == season.week
+    if season.league_ids is not None:
+        is_own &= F.col("league_id").isin(*season.league_ids)
+    return weeks.union(table.read(is_own).select(LEAGUE_WEEK))
+
+
 def _figures(season: Season, tallies: DataFrame) -> DataFrame:
     figures = ["total", "top_hitter_id", "top_pitcher_id", "worst_player_id"]
     digests = performers.digests(performers.named_totals(season), season.rules)

@@ -36,10 +36,13 @@ def matchup_summaries(
     Teams are matched by id, so namesakes don't mix. A side without data keeps its row.
     """
     season = this_week(Season.open(spark, source, league_ids, week))
-    reports = box_scores.team_reports(
-        box_scores.day_columns(box_scores.daily_runs(season)),
-        performers.digests(performers.named_totals(season), season.rules),
-    )
+    days = box_scores.day_columns(box_scores.daily_runs(season))
+    digests = performers.digests(performers.named_totals(season), season.rules)
+    return with_double_points(summarize_sides(season, box_scores.team_reports(days, digests)))
+
+
+def summarize_sides(season: Season, reports: DataFrame) -> DataFrame:
+    """Both sides of the season's matchups, each with its team's report if there is one."""
     both_sides = [
         F.struct(
             F.lit(side).alias("side"),
@@ -52,7 +55,6 @@ def matchup_summaries(
     sides = pairings(season).select(
         *LEAGUE_WEEK, "matchup_id", title.alias("title"), F.inline(F.array(both_sides))
     )
-    summaries = sides.join(reports, TEAM_WEEK, "left").select(
+    return sides.join(reports, TEAM_WEEK, "left").select(
         *sides.columns, "box.*", "top_hitters", "top_pitchers", "worst"
     )
-    return with_double_points(summaries)

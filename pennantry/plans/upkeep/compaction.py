@@ -19,8 +19,7 @@ def player_facts_compaction(
     A later load wins even if its points are null; ties go to the higher points, slot and league.
     ``versions`` counts the rows that each kept one stands for. Returns the stored table.
     """
-    tie_breakers = ["points", "lineup_slot_id", "league_id"]
-    return _compact(Season.open(spark, source), PLAYER_FACTS, PLAYER_DAY, tie_breakers, output)
+    return _store(PLAYER_FACTS, latest_player_facts(Season.open(spark, source)), output)
 
 
 def team_facts_compaction(
@@ -31,19 +30,25 @@ def team_facts_compaction(
     Repeated team facts multiply games in the luck chart and shift the days of a box score;
     reports over this copy are free of both. Returns the stored table, with ``versions``.
     """
-    tie_breakers = ["points", "league_id"]
-    return _compact(Season.open(spark, source), TEAM_FACTS, TEAM_DAY, tie_breakers, output)
+    latest = _latest(Season.open(spark, source), TEAM_FACTS, TEAM_DAY, ["points", "league_id"])
+    return _store(TEAM_FACTS, latest, output)
 
 
-def _compact(
-    season: Season, table: str, keys: list[str], tie_breakers: list[str], output: str | None
-) -> DataFrame:
-    latest = (
+def latest_player_facts(season: Season) -> DataFrame:
+    return _latest(season, PLAYER_FACTS, PLAYER_DAY, ["points", "lineup_slot_id", "league_id"])
+
+
+def _latest(season: Season, table: str, keys: list[str], tie_breakers: list[str]) -> DataFrame:
+    return (
         season.table(table)
         .groupBy(*keys, "agg_type")
         .agg(last_loaded(*tie_breakers).alias("kept"), F.count("*").alias("versions"))
         .select("*", "kept.*")
         .select(*SCHEMAS[table].names, "versions")
     )
-    releases = Releases(season.spark, output_folder(season.spark, output, "compaction"))
+
+
+def _store(table: str, latest: DataFrame, output: str | None) -> DataFrame:
+    spark = latest.sparkSession
+    releases = Releases(spark, output_folder(spark, output, "compaction"))
     return with_double_points(releases.publish({table: latest}).read(table))

@@ -7,18 +7,18 @@ issued last removes every daily fact with that key, and an upsert then adds its
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennantry.functions.facts import is_daily
+from pennantry.functions.facts import is_daily, is_weekly
 from pennantry.functions.points import total_points, with_double_points
-from pennantry.functions.results import SIDES, higher_side, plays_as
-from pennantry.keys import LEAGUE_WEEK, MATCHUP_TEAM, PLAYER_DAY
-from pennantry.operators import corrections, performers
+from pennantry.functions.results import SIDES, higher_side, plays_as, sums
+from pennantry.keys import LEAGUE_TEAM, LEAGUE_WEEK, MATCHUP_TEAM, PLAYER_DAY
+from pennantry.operators import corrections, luck, performers
 from pennantry.operators.games import contests
-from pennantry.operators.skew import look_up
+from pennantry.operators.skew import attach, look_up
 from pennantry.operators.weeks import current_weeks, during, in_weeks, with_matchup, with_week
 from pennantry.runtime import materialize, materialize_as_table
 from pennantry.sources.keyed_table import KeyedTable
 from pennantry.sources.releases import Releases, output_folder
-from pennantry.sources.schemas import PLAYER_FACTS
+from pennantry.sources.schemas import PLAYER_FACTS, TEAM_FACTS
 from pennantry.sources.season import Season, Source
 
 
@@ -98,6 +98,38 @@ def corrected_game_flips(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def corrected_luck_standings(spark: SparkSession, source: Source) -> DataFrame:
+    """The luck standings once the corrections are carried into the weekly team scores.
+
+    What they change in a team's started player points is added to each weekly score that it has
+    in that matchup; a null score stays null. Only league-weeks with such a change are ranked a
+    second time. ``wins_change`` and ``luck_change`` are the gains over the uncorrected standings.
+    """
+    season = Season.open(spark, source)
+    changes = materialize_as_table(corrections.score_changes(season))
+    touched = with_week(changes.select("matchup_id").distinct(), season.schedule)
+    touched = materialize_as_table(touched.select(LEAGUE_WEEK).distinct())
+    stale = during(season, touched)
+    facts = look_up(stale.team_facts.where(is_weekly()), changes, MATCHUP_TEAM, "left")
+    facts = facts.withColumn("points", F.col("points") + F.zeroifnull("change"))
+    revised = season.with_tables(matchup=stale.table("matchup"), **{TEAM_FACTS: facts})
+
+    # A sign of -1 marks an outcome that is taken back, and 1 one that takes its place.
+    before, after = (luck.outcomes(luck.weekly_scores(each)) for each in (season, revised))
+    before = attach(before, touched.withColumn("sign", F.lit(-1)), LEAGUE_WEEK, "left")
+    sign = F.zeroifnull("sign")
+    figures = {name: F.when(sign >= 0, F.col(name)) for name in luck.TALLIES}
+    figures |= {"wins_change": sign * F.col("wins"), "luck_change": sign * F.col("luck_pts")}
+    return (
+        before.unionByName(after.withColumn("sign", F.lit(1)))
+        .withColumns(figures)
+        .groupBy(*LEAGUE_TEAM)
+        .agg(*sums(*figures))
+        .join(season.teams, "team_id")
+        .select(*LEAGUE_TEAM, "team_name", *figures)
+    )
+
+
 def performers_refresh(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Bring the stored top performers up to date, redoing only the leagues with corrections.
 

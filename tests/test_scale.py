@@ -73,6 +73,17 @@ def test_positions_equal_a_count_of_all_pairs(spark, lopsided, rows_per_task):
         assert rows(placed, "id", "w_before", "w_tied", "w_total") == expected
 
 
+def test_neighbours_reach_across_the_slices_of_a_giant_group(spark, lopsided):
+    groups = {number: group for number, group, *_ in lopsided}
+    expected = [
+        (number, *(n if groups.get(n, "") == group else None for n in (number - 1, number + 1)))
+        for number, group in groups.items()
+    ]
+    with as_if_huge(spark, rows_per_task=9):
+        found = ordering.with_neighbours(frame(spark, lopsided), ["group"], ["id"], F.col("id"))
+        assert rows(found, "id", "previous", "following") == expected
+
+
 def test_no_task_gets_a_giant_group_even_if_it_is_all_ties(spark):
     equals = spark.range(20_000).withColumns({"group": F.lit(1), "value": F.lit(0)})
     with as_if_huge(spark, rows_per_task=500), settings(spark, {COALESCING: False}):
