@@ -54,9 +54,9 @@ def assess_quality(
     - ``base_failed``: too short or too repetitive for its histograms to mean anything.
     - ``kept``: it passes those guards and the limits on both distances.
     - ``char_distance`` and ``word_distance``, from 0 to 1, to the reference of ``nearest_lang``.
-      That is the row's ``lang``, unless the text doesn't fit it and is nearer to a language whose
-      common words it uses; of equally near ones, the first in order. So a null or wrong label
-      does no harm.
+      A text that doesn't fit its ``lang``, or has none, is also held against the languages whose
+      common words it uses; of equally near ones, the first in order counts. So a null or wrong
+      label does no harm.
 
     Unless ``references`` are given, they come from ``docs``. The ``columns`` are stored with the
     measurements, so name only those that you need. Where no reference applies, the distances are
@@ -72,7 +72,8 @@ def assess_quality(
         profiles = computed_once(profiles)
 
     own_fit = fit(rules.limits(F.col("reference.texts")))
-    misfits = F.coalesce(F.col("fit.excess") > 1, F.col("n_words") > 0)
+    fits_label = F.col("fit.nearest_lang").isNotNull() & (F.col("fit.excess") <= 1)
+    misfits = (F.col("n_words") > 0) & ~fits_label
     judged = materialize_as_table(
         computed_once(with_reference(profiles, references).select(*profiles.columns, own_fit))
         .toDF(*profiles.columns, "fit")
@@ -113,7 +114,7 @@ def _hear_again(judged: DataFrame, references: DataFrame, rules: QualityRules) -
     misfits = judged.where(F.col("misfit").isNotNull())
     texts = misfits.select("misfit.*").distinct()
     used = texts.select("text_hash", F.explode_outer(F.array_distinct(short_words())).alias("word"))
-    index = references.select("lang", F.explode("words").alias("word"))
+    index = references.dropna(subset="lang").select("lang", F.explode("words").alias("word"))
     suspects = attach(used, index, ["word"]).select("text_hash", "lang").distinct()
     heard = with_reference(texts.join(suspects, "text_hash"), references)
     nearest = materialize_as_table(
@@ -123,5 +124,7 @@ def _hear_again(judged: DataFrame, references: DataFrame, rules: QualityRules) -
         .agg(F.min("fit").alias("other_fit"))
     )
     revised = look_up(misfits.select("*", "misfit.text_hash"), nearest, ["text_hash"], "left")
-    revised = revised.withColumn("fit", F.least("fit", "other_fit")).select(judged.columns)
+    other = F.col("other_fit")
+    best = F.when(other["excess"] <= 1, other).otherwise(F.least("fit", other))
+    revised = revised.withColumn("fit", best).select(judged.columns)
     return judged.where(F.col("misfit").isNull()).union(revised)

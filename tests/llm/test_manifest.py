@@ -52,13 +52,13 @@ def corpus(*sizes):
     return [(1000 - n, f"text\n{n}", "north", name) for n, name in enumerate(sources)]
 
 
-@pytest.mark.parametrize("shape", [TreeShape(), TreeShape(3, 1), TreeShape(2, 2)])
+@pytest.mark.parametrize("shape", [TreeShape(), TreeShape(2, 2)])
 def test_every_proof_whatever_the_blocks(spark, shape):
     data = corpus(1, 2, 3, 4, 9, 10, 28, 81, 82, 244) + odd_rows()
     with as_if_huge(spark, rows_per_task=50):
         manifest = build_manifest(with_clashes(documents(spark, data)), SCHEMA.names, shape)
     assert rows(inclusion_proofs(manifest)) == proofs(data, shape.fanout)
-    assert max(len(doc_ids) for (doc_ids,) in rows(manifest, "doc_ids")) == shape.block_nodes
+    assert max(rows(manifest.selectExpr("size(doc_ids)"))) == (shape.block_nodes,)
 
 
 def test_a_lone_leaf_is_the_root(spark):

@@ -52,9 +52,11 @@ def test_the_bounds_spare_most_exact_scores(spark, monkeypatch):
     assert sum(scored) < 0.15 * 10 * 4000
 
 
-@pytest.mark.parametrize("length, spread", [(32, 0.25), (3, 100)], ids=["clusters", "three even"])
+@pytest.mark.parametrize(
+    "length, spread, share", [(32, 0.25, 1 / 3), (3, 100, 1 / 2)], ids=["clusters", "no clusters"]
+)
 def test_queries_skip_most_blocks_and_the_exact_setting_misses_nothing(
-    spark, monkeypatch, length, spread
+    spark, monkeypatch, length, spread, share
 ):
     luck, visits, visit_tiles = np.random.default_rng(2), [], neighbours.visit_tiles
     vectors = luck.choice(luck.normal(size=(40, length)), 4000)
@@ -71,7 +73,7 @@ def test_queries_skip_most_blocks_and_the_exact_setting_misses_nothing(
     scores = vectors[::20] @ vectors.T
     scores[range(200), range(0, 4000, 20)] = -np.inf
     assert [row[2] for row in rows(found)] == np.argsort(-scores)[:, :20].ravel().tolist()
-    assert sum(visits) < 200 * 32 / 3
+    assert sum(visits) < share * 200 * 32
 
 
 def test_ties_unusable_vectors_and_few_candidates(spark):

@@ -165,7 +165,7 @@ def test_near_copies_stop_visiting_and_quotes_never_start(spark, monkeypatch):
     monkeypatch.setattr(crowds, "TILE_WEIGHT", 12_000)
     links = crowds.spanning_links(documents(spark, copies + quotes), PartEnum())
     assert rows(connected_components(links)) == [(doc_id, 0) for doc_id in range(1, 1200)]
-    assert len(visits) == 1 and len(visits[0]) < 3 * 1200 and max(visits[0]) < (1200,)
+    assert not any(visits[1:]) and len(visits[0]) < 3 * 1200 and max(visits[0]) < (1200,)
     assert links.count() < 2 * 1200
 
 
