@@ -8,13 +8,15 @@ import numpy as np
 import pyarrow as pa
 
 from pennantry.llm.memory import BATCH_BYTES
-from pennantry.llm.ragged import Ragged, by_bytes
+from pennantry.llm.ragged import Ragged, offsets_of, runs_within
 
 TOKEN = np.dtype("<u4")
 # A worker remembers the ids of this many segments, of this many bytes at most.
 REMEMBERED_SEGMENTS = 600_000
 REMEMBERED_BYTES = 32
 SEGMENTS_AT_ONCE = 2**18
+# In a batch, a segment takes a library as much memory as this many more bytes of text would.
+SEGMENT_OVERHEAD = 64
 
 
 class Segmented(NamedTuple):
@@ -43,8 +45,8 @@ class SegmentEncoder:
         """Cut before the bytes that ``safe`` marks, and encode ``batch_bytes`` at a time."""
         cuts = segment_offsets(texts, safe)
         segments = Ragged(texts.values, cuts).to_binary().dictionary_encode()
-        ids = []
-        for run in by_bytes(segments.dictionary, batch_bytes):
+        ids, sizes = [], Ragged.from_arrow(segments.dictionary).lengths + SEGMENT_OVERHEAD
+        for run in runs_within(offsets_of(sizes), batch_bytes):
             ids += self._look_up(segments.dictionary[run].to_numpy(zero_copy_only=False))
         return Segmented(
             Ragged(segments.indices.to_numpy(), np.searchsorted(cuts, texts.offsets)),
