@@ -1,4 +1,4 @@
-"""Stored copies of the report: the datasets of this or any week, and the figures of all past weeks."""
+"""Stored copies of the report: the datasets of any week, and the figures of all past weeks."""
 
 from collections.abc import Sequence
 from functools import reduce
