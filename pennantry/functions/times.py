@@ -1,11 +1,23 @@
 """Moments that a caller names."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROSECOND = timedelta(microseconds=1)
+
 
 def moment(time: datetime) -> Column:
     """A time without a zone is in UTC, as all stored ones are."""
-    return F.lit(time if time.tzinfo else time.replace(tzinfo=timezone.utc))
+    return F.lit(_with_zone(time))
+
+
+def unix_micros(time: datetime) -> int:
+    """The same moment as Spark's function of this name counts it."""
+    epoch = datetime.fromtimestamp(0, timezone.utc)
+    return (_with_zone(time) - epoch) // MICROSECOND
+
+
+def _with_zone(time: datetime) -> datetime:
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)

@@ -5,14 +5,14 @@ is all releases together, so none may be removed, and none is ever rewritten.
 """
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pennantry.functions.results import sums
-from pennantry.functions.times import moment
+from pennantry.functions.times import MICROSECOND, moment, unix_micros
 from pennantry.keys import LEAGUE_WEEK, PLAYER_DAY, TEAM_DAY
 from pennantry.operators.pruning import MatchupFilter
 from pennantry.operators.skew import repeat_rows
@@ -50,8 +50,10 @@ class FactStore:
 
         The source is read from ``look_back`` before the newest stored fact on. In that overlap,
         rows are counted against the stored ones, so a row that the source shows up to that much
-        later than its ``loaded_at`` says is still taken, and taken once.
+        later than its ``loaded_at`` says is still taken, and taken once. A fact that is dated in
+        the future hides no others: the overlap then begins before the time that the loads reached.
         """
+        reached = min(unix_micros(time) for time in (datetime.now(timezone.utc), cut_off) if time)
         season = Season.open(self._spark, source, check=True)
         new = {table: season.table(table).select(SCHEMAS[table].names) for table in SOURCES}
         if cut_off:
@@ -61,9 +63,13 @@ class FactStore:
             newest = self.read("summary").groupBy("source").agg(F.unix_micros(F.max("newest")))
             marks, stored = dict(newest.collect()), self.tables()
             for table in (table for table in SOURCES if SOURCES[table] in marks):
-                new[table] = _unstored(new[table], stored[table], marks[SOURCES[table]], look_back)
+                end = marks[SOURCES[table]]
+                start = min(end, last.notes.get("reached", end)) - look_back // MICROSECOND
+                new[table] = _unstored(new[table], stored[table], start, end)
+            reached = max(reached, last.notes.get("reached", reached))
         load_no = last.notes["load_no"] + 1 if last else 1
-        with self._releases.draft(load_no=load_no) as release, temporary_tables(self._spark):
+        draft = self._releases.draft(load_no=load_no, reached=reached)
+        with draft as release, temporary_tables(self._spark):
             release.write(new)
             parts = (_summary(table, release.read(table), stored[table]) for table in SOURCES)
             summary = reduce(DataFrame.union, parts)
@@ -101,10 +107,10 @@ def facts_incremental_load(
     )
 
 
-def _unstored(facts: DataFrame, stored: DataFrame, newest: int, look_back: timedelta) -> DataFrame:
-    """Only the overlap is shuffled, as counts. ``newest`` is in microseconds."""
-    loaded_at, mark = F.col("loaded_at"), F.timestamp_micros(F.lit(newest))
-    in_overlap = loaded_at.between(mark - F.lit(look_back), mark)
+def _unstored(facts: DataFrame, stored: DataFrame, start: int, end: int) -> DataFrame:
+    """Only the overlap is shuffled, as counts. Its ``start`` and ``end`` are in microseconds."""
+    loaded_at, mark = F.col("loaded_at"), F.timestamp_micros(F.lit(end))
+    in_overlap = loaded_at.between(F.timestamp_micros(F.lit(start)), mark)
     lacking = (
         facts.where(in_overlap)
         .withColumn("copies", F.lit(1))

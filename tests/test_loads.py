@@ -1,5 +1,6 @@
 """Loading the facts bit by bit, and retiring leagues."""
 
+from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
@@ -40,6 +41,17 @@ def test_loads_add_each_row_once_through_repeats_stops_and_late_rows(
     assert all(file.stat().st_mtime_ns == written for file, written in files.items())
 
 
+def test_a_fact_dated_in_the_future_hides_no_later_ones(spark, tables, output):
+    facts = [team_fact(1, 1, day, 1, loaded=at(days=day)) for day in (1, 50_000)]
+    store = FactStore(spark, output)
+    store.load(tables(team_facts=facts))
+    facts.append(team_fact(1, 1, 2, 1, loaded=datetime.now(timezone.utc)))
+    source = tables(team_facts=facts)
+    for _ in range(2):
+        store.load(source)
+        assert rows(store.read(TEAM_FACTS), "scoring_period_id") == [(1,), (2,), (50_000,)]
+
+
 def test_the_command_line_runs_a_load_that_reports_can_use(spark, tables, output):
     source = tables(**one_matchup())
     options = ["--source", source, "--output", output, "--cut-off", "2025-03-28", "--show", "0"]
