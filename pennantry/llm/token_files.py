@@ -6,7 +6,8 @@
     folder/manifest/           Parquet, a row per part: name, dtype, sizes and bases
 
 Every attempt of a task writes under names of its own, and the manifest, which Spark commits last,
-lists only those of the attempts that counted. Files that it doesn't list are no part of the data.
+lists only those of the attempts that counted. Files that it doesn't list are no part of the data,
+and a run ends by removing those that its own attempts wrote.
 """
 
 import math
@@ -34,6 +35,7 @@ OFFSET = np.dtype("<u8")
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?")])
 PART_SCHEMA = "slice long, number long, name string, dtype string, n_docs long, n_tokens long"
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
+FILES_PER_PART = 3
 # The most text that one task sorts and encodes, on average.
 RANGE_BYTES = 2**28
 
@@ -58,16 +60,17 @@ def write_token_files(
     spark = docs.sparkSession
     encoder = Tokenizer(spark, tokenizer)
     dtype = "<u2" if max(encoder.vocabulary_size - 1, end_id) < 2**16 else "<u4"
-    parts_folder = _parts_folder(spark, folder)
+    parts_folder, mark = _parts_folder(spark, folder), uuid.uuid4().hex
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = (
             (batch["doc_id"], encoder.encode(batch["text"]).append_to_rows(end_id))
             for batch in text_batches(batches)
         )
+        task = TaskContext.get()
         for number, first in enumerate(encoded):
-            place = {"slice": TaskContext.get().partitionId(), "number": number}
-            name = "{slice:06d}-{number:03d}-".format(**place) + uuid.uuid4().hex
+            place = {"slice": task.partitionId(), "number": number}
+            name = f"{task.partitionId():06d}-{number:03d}-{mark}-{task.taskAttemptId()}"
             remaining = chain([first], encoded)
             sizes = _write_part(f"{parts_folder}/{name}", remaining, dtype, part_tokens)
             yield pa.RecordBatch.from_pylist([{**place, "name": name, "dtype": dtype, **sizes}])
@@ -77,7 +80,9 @@ def write_token_files(
     bases = {"doc_base": F.col("n_docs"), "token_base": F.col("n_tokens")}
     manifest = prefix_sums(parts, ["slice", "number"], bases).rows.drop("slice", "number")
     manifest.write.parquet(f"{folder}/manifest")
-    return spark.read.parquet(f"{folder}/manifest")
+    manifest = spark.read.parquet(f"{folder}/manifest")
+    _remove_failed_attempts(parts_folder, mark, manifest)
+    return manifest
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,6 +154,18 @@ def _write_part(
     return {"n_docs": n_docs, "n_tokens": n_tokens}
 
 
+def _remove_failed_attempts(parts_folder: str, mark: str, manifest: DataFrame) -> None:
+    """Only files with this run's random ``mark`` in their names can go, whatever else is there."""
+    files, path = pyarrow.fs.FileSystem.from_uri(parts_folder)
+    present = files.get_file_info(pyarrow.fs.FileSelector(path, allow_not_found=True))
+    written = [file for file in present if mark in file.base_name]
+    if len(written) > FILES_PER_PART * manifest.count():
+        listed = set(manifest.select("name").toArrow()["name"].to_pylist())
+        for file in written:
+            if file.base_name.rpartition(".")[0] not in listed:
+                files.delete_file(file.path)
+
+
 def _read_part(uri: str, dtype: str, token_base: int) -> Iterator[pa.RecordBatch]:
     documents, tokens = open_part(uri, dtype)
     for run in runs_within(tokens.offsets, BATCH_BYTES // TOKEN.itemsize):

@@ -9,8 +9,9 @@ import sentencepiece
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
-from pennantry.llm import boundaries
+from pennantry.llm import boundaries, token_files
 from pennantry.llm.ragged import Ragged
 from pennantry.llm.segments import segment_offsets
 from pennantry.llm.token_counts import count_tokens
@@ -119,6 +120,29 @@ def test_a_long_range_fills_several_parts_and_stray_files_do_not_count(spark, ou
     assert stored == [(number, number * 250_002) for number in range(3)]
 
 
+def test_a_run_removes_the_files_of_its_failed_attempts_and_no_others(spark, output, monkeypatch):
+    write_part = token_files._write_part
+
+    def write_and_die_once(*arguments):
+        sizes = write_part(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("A made-up loss of an executor")
+        return sizes
+
+    monkeypatch.setattr(token_files, "_write_part", write_and_die_once)
+    foreign = Path(output, "parts", "000000-000-foreign-0.bin")
+    foreign.parent.mkdir(parents=True)
+    foreign.write_bytes(b"half")
+    data = [(number, prose(number, 30)) for number in range(5)]
+    manifest = write_token_files(documents(spark, data), output, 2)
+
+    names = [name for (name,) in rows(manifest, "name")]
+    listed = {f"{name}.{suffix}" for name in names for suffix in ("bin", "idx", "docs")}
+    assert {file.name for file in foreign.parent.iterdir()} == {*listed, foreign.name}
+    stored = rows(read_token_files(spark, output), "doc_id", "ids")
+    assert [unpacked(ids) for _, ids in stored] == [[*token_ids(text), 2] for _, text in data]
+
+
 def test_an_empty_table(spark, output):
     assert rows(count_tokens(documents(spark, []))) == []
     assert rows(write_token_files(documents(spark, []), output, 2)) == []
