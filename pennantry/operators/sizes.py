@@ -1,5 +1,7 @@
 """Size checks, for choosing between a cheap way for small data and a safe way for large."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +43,13 @@ def reads_little(rows: DataFrame) -> bool:
     size, such as a database, is never little.
     """
     limit = rows_per_task(rows.sparkSession) * BYTES_PER_SUMMARY_ROW
+    return all(size <= limit for size in table_bytes(rows))
+
+
+def table_bytes(rows: DataFrame) -> Iterator[int]:
+    """The stored size of each table behind ``rows``. If unknown, it is Spark's huge default."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(_stored_bytes(rows, tables.apply(index)) <= limit for index in range(tables.size()))
+    return (_stored_bytes(rows, tables.apply(index)) for index in range(tables.size()))
 
 
 def _broadcast_limit(rows: DataFrame) -> int:
