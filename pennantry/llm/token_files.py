@@ -29,6 +29,7 @@ from pennantry.llm.memory import BATCH_BYTES
 from pennantry.llm.ragged import Ragged, runs_within, text_batches
 from pennantry.llm.segments import TOKEN
 from pennantry.llm.tokenizer import DEFAULT_TOKENIZER, Tokenizer
+from pennantry.operators.sizes import table_bytes
 from pennantry.runtime import shuffle_partitions
 
 OFFSET = np.dtype("<u8")
@@ -38,6 +39,8 @@ DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
 FILES_PER_PART = 3
 # The most text that one task sorts and encodes, on average.
 RANGE_BYTES = 2**28
+# Stored prose is rarely compressed by more than this factor.
+COMPRESSION = 4
 
 
 def write_token_files(
@@ -117,12 +120,19 @@ def open_part(uri: str, dtype: str) -> tuple[np.ndarray, Ragged]:
 def _sorted_ranges(texts: DataFrame) -> DataFrame:
     """Spark chooses the number of ranges, unless the bytes need more than its setting allows."""
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
-    size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    needed = math.ceil(size / RANGE_BYTES)
+    needed = math.ceil(_text_bytes(texts) / RANGE_BYTES)
     count = [needed] if needed > shuffle_partitions(texts.sparkSession) else []
     return texts.repartitionByRange(*count, *order).sortWithinPartitions(*order)
 
 
+def _text_bytes(texts: DataFrame) -> int:
+    """Estimated from the files, to save a scan. A source of unknown size is measured."""
+    stored = sum(table_bytes(texts))
+    if stored < texts.sparkSession._jconf.defaultSizeInBytes():
+        return COMPRESSION * stored
+    return texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+
+
 def _parts_folder(spark: SparkSession, folder: str) -> str:
     """As a full URI in PyArrow's spelling, so that tasks find the same place as Spark does."""
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/parts")

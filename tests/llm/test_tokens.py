@@ -17,6 +17,7 @@ from pennantry.llm.segments import segment_offsets
 from pennantry.llm.token_counts import count_tokens
 from pennantry.llm.token_files import read_token_files, write_token_files
 from pennantry.llm.tokenizer import Tokenizer
+from pennantry.runtime import shuffle_partitions
 from tests.llm.corpus import (
     documents,
     odd_rows,
@@ -120,6 +121,22 @@ def test_a_long_range_fills_several_parts_and_stray_files_do_not_count(spark, ou
     assert stored == [(number, number * 250_002) for number in range(3)]
 
 
+@pytest.mark.parametrize("is_stored", [True, False])
+def test_the_bytes_decide_on_more_ranges_than_shuffle_partitions(
+    spark, tmp_path, monkeypatch, is_stored
+):
+    texts = documents(spark, [(number, prose(number, 100)) for number in range(60)])
+    texts.write.parquet(folder := str(tmp_path / "texts"))
+    texts = spark.read.parquet(folder)
+    if not is_stored:
+        texts = spark.createDataFrame(texts.collect(), texts.schema)
+    monkeypatch.setattr(token_files, "RANGE_BYTES", 2000)
+    ranges = token_files._sorted_ranges(texts).selectExpr("doc_id", "spark_partition_id()")
+    doc_ids, numbers = zip(*rows(ranges))
+    assert doc_ids == tuple(range(60)) and list(numbers) == sorted(numbers)
+    assert len(set(numbers)) > shuffle_partitions(spark)
+
+
 def test_a_run_removes_the_files_of_its_failed_attempts_and_no_others(spark, output, monkeypatch):
     write_part = token_files._write_part
 
