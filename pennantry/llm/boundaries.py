@@ -82,11 +82,20 @@ def follows_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     return solid
 
 
-def _mergeable_pairs(tokenizer: tokenizers.Tokenizer) -> np.ndarray:
-    """Only a model that does nothing but merge can be cut inside a word."""
+def only_merges(tokenizer: tokenizers.Tokenizer) -> bool:
+    """Whether the model knows every byte and does nothing but merge, so that words can be cut."""
     model = tokenizer.model
     extras = ("ignore_merges", "fuse_unk", "continuing_subword_prefix", "end_of_word_suffix")
-    if not isinstance(model, tokenizers.models.BPE) or any(getattr(model, name) for name in extras):
+    in_utf8 = byte_alphabet()[:0xC0] + byte_alphabet()[0xC2:0xF5]
+    return (
+        isinstance(model, tokenizers.models.BPE)
+        and not any(getattr(model, name) for name in extras)
+        and None not in map(model.token_to_id, in_utf8)
+    )
+
+
+def _mergeable_pairs(tokenizer: tokenizers.Tokenizer) -> np.ndarray:
+    if not only_merges(tokenizer):
         return np.ones(2**16, bool)
     to_byte = {ord(letter): byte for byte, letter in enumerate(byte_alphabet())}
     spelled = (entry.translate(to_byte) for entry in tokenizer.get_vocab())

@@ -1,7 +1,6 @@
 """Encoding texts that are cut into segments, each distinct segment once per worker."""
 
-import struct
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +36,7 @@ class Segmented(NamedTuple):
 class SegmentEncoder:
     """Hands ``encode_batch`` only the segments whose ids it doesn't remember."""
 
-    def __init__(self, encode_batch: Callable[[list[bytes]], Iterable[list[int]]]):
+    def __init__(self, encode_batch: Callable[[list[bytes]], Iterable[Sequence[int]]]):
         self._encode_batch = encode_batch
         self._known: dict[bytes, bytes] = {}
 
@@ -59,7 +58,7 @@ class SegmentEncoder:
         new = [index for index, ids in enumerate(found) if ids is None]
         batch = segments[new].tolist()
         for index, segment, ids in zip(new, batch, self._encode_batch(batch)):
-            found[index] = struct.pack(f"<{len(ids)}I", *ids)
+            found[index] = np.asarray(ids, TOKEN).tobytes()
             if len(known) < REMEMBERED_SEGMENTS and len(segment) <= REMEMBERED_BYTES:
                 known[segment] = found[index]
         return found

@@ -4,15 +4,18 @@ Most tokenizers never join two words into one token. Texts are cut at such safe
 the library encodes each distinct segment once. The ids are those of the whole text, but they
 come several times faster and in less memory.
 
-Byte-level tokenizers are cut in every script, sentencepiece models at spaces, and others not at
-all. A stretch without a safe boundary, such as one letter or white space over and over, goes to
-the library whole. That takes up to 150 bytes of memory for each of its own.
+Byte-level tokenizers are cut in every script. A long stretch without a safe boundary, such as
+digits or white space over and over, goes to them in windows, which grow only where two can't be
+joined. Sentencepiece models are cut at spaces, and others not at all. What a library gets in one
+piece takes up to 150 bytes of memory for each of its own.
 """
 
 import codecs
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property
+from itertools import groupby
 from pathlib import Path
 from typing import Generic, TypeVar
 
@@ -22,10 +25,11 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from pennantry.llm.boundaries import Boundaries, byte_alphabet, follows_word
+from pennantry.llm.boundaries import Boundaries, byte_alphabet, follows_word, only_merges
 from pennantry.llm.memory import BATCH_BYTES, release_freed_memory
 from pennantry.llm.ragged import Ragged
 from pennantry.llm.segments import Segmented, SegmentEncoder
+from pennantry.llm.windows import WINDOW_BYTES, WindowEncoder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Latin or Cyrillic letters in UTF-8, after a space or none: the split pattern leaves these whole.
@@ -106,6 +110,7 @@ class _Tokenizers:
             and all(re.fullmatch(r"[<\[][^ \n.,]*", token.content) for token in added)
         )
         self.boundaries = Boundaries(model) if self.keeps_words_apart else None
+        self.has_windows = self.keeps_words_apart and only_merges(model)
         self.merge, self.alphabet = model.model.tokenize, byte_alphabet()
         self.segments = SegmentEncoder(self._encode_batch)
 
@@ -114,7 +119,18 @@ class _Tokenizers:
             return texts, np.zeros(len(texts.values), bool)
         return texts, self.boundaries.find(texts)
 
-    def _encode_batch(self, segments: list[bytes]) -> Iterator[list[int]]:
+    @cached_property
+    def _windows(self) -> WindowEncoder:
+        return WindowEncoder(self.model)
+
+    def _encode_batch(self, segments: list[bytes]) -> Iterator[Sequence[int]]:
+        for is_long, run in groupby(segments, lambda segment: len(segment) > WINDOW_BYTES):
+            if is_long and self.has_windows:
+                yield from map(self._windows.encode, _decoded(run))
+            else:
+                yield from self._encode_whole(list(run))
+
+    def _encode_whole(self, segments: list[bytes]) -> Iterator[list[int]]:
         """Plain words skip the library's splitting step, which takes most of its time."""
         is_plain = [self.keeps_words_apart and bool(PLAIN_WORD.fullmatch(one)) for one in segments]
         others = _decoded(one for one, plain in zip(segments, is_plain) if not plain)
