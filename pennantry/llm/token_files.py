@@ -118,11 +118,15 @@ def open_part(uri: str, dtype: str) -> tuple[np.ndarray, Ragged]:
 
 
 def _sorted_ranges(texts: DataFrame) -> DataFrame:
-    """Spark chooses the number of ranges, unless the bytes need more than its setting allows."""
+    """Spark chooses the number of ranges, unless the bytes need more than its setting allows.
+
+    Equal rows spread over ranges by the partition that they come from, which a retry can't change.
+    """
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     needed = math.ceil(_text_bytes(texts) / RANGE_BYTES)
     count = [needed] if needed > shuffle_partitions(texts.sparkSession) else []
-    return texts.repartitionByRange(*count, *order).sortWithinPartitions(*order)
+    marked = texts.withColumn("origin", F.spark_partition_id())
+    return marked.repartitionByRange(*count, *order, "origin").sortWithinPartitions(*order)
 
 
 def _text_bytes(texts: DataFrame) -> int:

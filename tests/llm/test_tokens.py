@@ -137,6 +137,16 @@ def test_the_bytes_decide_on_more_ranges_than_shuffle_partitions(
     assert len(set(numbers)) > shuffle_partitions(spark)
 
 
+def test_a_flood_of_equal_rows_spreads_over_parts(spark, output):
+    data = [(number, prose(number, 5)) for number in range(200)] + [(70, "the same")] * 400
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        manifest = write_token_files(documents(spark, data, partitions=16), output, 2)
+    assert max(rows(manifest, "n_docs")) < (2 * len(data) / shuffle_partitions(spark),)
+    _, doc_ids, ids = zip(*rows(read_token_files(spark, output), "start", "doc_id", "ids"))
+    expected = sorted((doc_id, [*token_ids(text), 2]) for doc_id, text in data)
+    assert list(doc_ids) == sorted(doc_ids) and sorted(zip(doc_ids, map(unpacked, ids))) == expected
+
+
 def test_a_run_removes_the_files_of_its_failed_attempts_and_no_others(spark, output, monkeypatch):
     write_part = token_files._write_part
 
