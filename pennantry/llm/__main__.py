@@ -37,6 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             command.add_argument("--output", metavar="FOLDER", help="a new folder for the files")
         if "manifest" in inspect.signature(query).parameters:
             command.add_argument("--manifest", required=True, help="what corpus_manifest saved")
+            command.add_argument("--root", help="the published root, to check the manifest itself")
     options = vars(parser.parse_args(arguments))
     query, save = options.pop("query"), options.pop("save")
     result = query(build_session(), **options)

@@ -23,6 +23,7 @@ from pennantry.runtime import materialize_as_table, temporary_tables
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 HEX_DIGITS = 64
+LEAF = ["source", "doc_id", "node"]
 BLOCK = ["tree", "block"]
 PROOF_TYPE = "array<struct<before string, after string>>"
 
@@ -55,24 +56,39 @@ def build_manifest(
     one. Null sources and ids come first, and rows that share an id follow in the order of their
     leaves. An empty table has an empty manifest. Columns other than ``fields`` are ignored.
     """
-    with temporary_tables(docs.sparkSession):
-        rows = docs.select("source", F.col("doc_id").cast("long"), leaf_hash(fields).alias("node"))
-        numbered = prefix_sums(rows, rows.columns, {"number": one()}).rows
-        sizes = numbered.groupBy("source").agg(F.count("*").alias("width"))
-        sources, totals = prefix_sums(sizes, ["source"], {"tree": one(), "first": F.col("width")})
-        position = F.col("number") - F.col("first")
-        leaves = attach(numbered, sources, ["source"]).withColumn("position", position)
-        lower = _climb(leaves, sources.agg(F.zeroifnull(F.max("width"))).first()[0], shape)
+    return _manifest_of(_leaves(docs, fields), shape)
 
-        # A source's number among the trees is its subroot's position in the one tree above them.
-        swap = {"tree": F.col("position"), "position": F.col("tree")}
-        subroots = _roots(lower[-1], shape).withColumns({**swap, "width": F.lit(totals["tree"])})
-        upper = _climb(subroots, totals["tree"], shape)
-        root = _roots(upper[-1], shape).withColumnRenamed("node", "root")
-        root = root.withColumn("proof", F.array().cast(PROOF_TYPE))
-        proven = _nodes(_descend(upper, root, ["root"])).withColumns(swap)
-        blocks = _descend(lower, proven.withColumnRenamed("node", "subroot"), ["subroot", "root"])
-        return materialize_as_table(blocks.drop("width"), lasting=True)
+
+def update_manifest(
+    manifest: DataFrame,
+    added: DataFrame,
+    removed: DataFrame | None = None,
+    fields: Sequence[str] = FIELDS,
+    shape: TreeShape = TreeShape(),
+) -> DataFrame:
+    """What ``build_manifest`` gives once the ``removed`` ids are gone and ``added`` has come.
+
+    Only the added texts are read; all other leaves come from ``manifest``. ``removed`` needs just
+    ``doc_id``, and takes every leaf with that id, null included. Name a changed document in both.
+    """
+    kept = _nodes(manifest).select(LEAF)
+    if removed is not None:
+        ids = removed.select(F.col("doc_id").cast("long")).distinct()
+        kept = attach(kept, ids, ["doc_id"], "left_anti")
+    return _manifest_of(kept.union(_leaves(added, fields)), shape)
+
+
+def recompute_root(manifest: DataFrame) -> str | None:
+    """The root that the listed leaves give, or None if there are none. No text is read.
+
+    Hold it against the published root: proofs alone can't show that a manifest was rebuilt, or
+    that whole blocks were taken out along with their documents.
+    """
+    if (block := manifest.select("fanout").first()) is None:
+        return None
+    with temporary_tables(manifest.sparkSession):
+        rebuilt = _manifest_of(_nodes(manifest).select(LEAF), TreeShape(block.fanout))
+        return rebuilt.select("root").first().root
 
 
 def inclusion_proofs(manifest: DataFrame) -> DataFrame:
@@ -92,21 +108,23 @@ def verify_documents(
     ``folded_root`` is what the proof makes of the document as it is now, and ``verified`` whether
     that is the root. ``status`` is ``intact`` if any row equals the listed one. If none does, it
     is ``changed`` where an unlisted row has the id (of several, that with the lowest leaf), and
-    else ``missing``. Any other unlisted row follows as ``added``, with its id and leaf alone.
+    else ``missing``. Any other unlisted row follows as ``added``, with its id and leaf alone. So
+    does a row that is there more often than listed, and as ``missing``, one that has lost a repeat.
 
     Only leaves are shuffled. The differences travel to their blocks, where the proofs are cut.
     """
     listed = _nodes(manifest).select(*BLOCK, "doc_id", "node")
     present = docs.select(F.col("doc_id").cast("long"), leaf_hash(fields).alias("node"))
+    times_listed, times_present = F.col("listed"), F.col("present")
     differences = materialize_as_table(
         listed.unionByName(present, allowMissingColumns=True)
         .groupBy("doc_id", "node")
-        .agg(F.count("tree").alias("listed"), F.count("*").alias("rows"))
-        .where((F.col("listed") == 0) | (F.col("listed") == F.col("rows")))
+        .agg(F.count("tree").alias("listed"), F.count_if(F.isnull("tree")).alias("present"))
+        .where(times_listed != times_present)
     )
-    unlisted = differences.where(F.col("listed") == 0).select("doc_id", F.col("node").alias("leaf"))
+    unlisted = differences.where(times_listed == 0).select("doc_id", F.col("node").alias("leaf"))
     successors = unlisted.groupBy("doc_id").agg(F.min("leaf").alias("leaf"))
-    lost = attach(differences.where(F.col("listed") > 0), successors, ["doc_id"], "left")
+    lost = attach(differences.where(times_present == 0), successors, ["doc_id"], "left")
     changes = (
         attach(listed, lost.select("node", "leaf"), ["node"])
         .groupBy(*BLOCK)
@@ -126,10 +144,14 @@ def verify_documents(
         )
     )
     added = unlisted.join(lost.select("leaf").distinct(), "leaf", "left_anti")
+    trend = F.when(times_present > times_listed, "added").otherwise("missing")
+    others = (
+        differences.where(F.least(times_listed, times_present) > 0)
+        .select("doc_id", node.alias("leaf"), trend.alias("status"))
+        .unionByName(added.withColumn("status", F.lit("added")))
+    )
     verified = F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False))
-    return checked.unionByName(
-        added.withColumn("status", F.lit("added")), allowMissingColumns=True
-    ).withColumn("verified", verified)
+    return checked.unionByName(others, allowMissingColumns=True).withColumn("verified", verified)
 
 
 def leaf_hash(fields: Sequence[str] = FIELDS) -> Column:
@@ -154,6 +176,30 @@ def _hash(*parts: Column) -> Column:
     return F.sha2(F.concat(*parts), 256)
 
 
+def _leaves(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return docs.select("source", F.col("doc_id").cast("long"), leaf_hash(fields)).toDF(*LEAF)
+
+
+def _manifest_of(leaves: DataFrame, shape: TreeShape) -> DataFrame:
+    with temporary_tables(leaves.sparkSession):
+        numbered = prefix_sums(leaves, LEAF, {"number": one()}).rows
+        sizes = numbered.groupBy("source").agg(F.count("*").alias("width"))
+        sources, totals = prefix_sums(sizes, ["source"], {"tree": one(), "first": F.col("width")})
+        position = F.col("number") - F.col("first")
+        placed = attach(numbered, sources, ["source"]).withColumn("position", position)
+        lower = _climb(placed, sources.agg(F.zeroifnull(F.max("width"))).first()[0], shape)
+
+        # A source's number among the trees is its subroot's position in the one tree above them.
+        swap = {"tree": F.col("position"), "position": F.col("tree")}
+        subroots = _roots(lower[-1], shape).withColumns({**swap, "width": F.lit(totals["tree"])})
+        upper = _climb(subroots, totals["tree"], shape)
+        root = _roots(upper[-1], shape).withColumnRenamed("node", "root")
+        root = root.withColumn("proof", F.array().cast(PROOF_TYPE))
+        proven = _nodes(_descend(upper, root, ["root"])).withColumns(swap)
+        blocks = _descend(lower, proven.withColumnRenamed("node", "subroot"), ["subroot", "root"])
+        return materialize_as_table(blocks.drop("width"), lasting=True)
+
+
 def _climb(nodes: DataFrame, widest: int, shape: TreeShape) -> list[DataFrame]:
     """The blocks of the nodes, then of their roots, until each ``tree`` has one block."""
     blocks = materialize_as_table(_blocks(nodes, shape))

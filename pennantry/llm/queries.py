@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pennantry.llm.infilling import Infilling, fill_in_middle, restored_text
 from pennantry.llm.language import identify_language, train_language_model
 from pennantry.llm.licenses import scan_licenses
-from pennantry.llm.manifest import build_manifest, verify_documents
+from pennantry.llm.manifest import build_manifest, recompute_root, verify_documents
 from pennantry.llm.memory import limit_arrow_batches
 from pennantry.llm.mixing import Mixture, plan_mix
 from pennantry.llm.neighbours import build_index, search_index
@@ -130,9 +130,17 @@ def corpus_manifest(spark: SparkSession, source: str) -> DataFrame:
     return build_manifest(read_documents(spark, source))
 
 
-def corpus_audit(spark: SparkSession, source: str, manifest: str) -> DataFrame:
-    """The documents that were changed, removed or added since a stored manifest was made."""
-    audit = verify_documents(read_documents(spark, source), spark.read.parquet(manifest))
+def corpus_audit(
+    spark: SparkSession, source: str, manifest: str, root: str | None = None
+) -> DataFrame:
+    """The documents that were changed, removed or added since a stored manifest was made.
+
+    Given the ``root`` that was published, a manifest whose leaves don't give it is an error.
+    """
+    stored = spark.read.parquet(manifest)
+    if root is not None and recompute_root(stored) != root:
+        raise ValueError(f"The leaves of the manifest in {manifest} don't give the root {root}")
+    audit = verify_documents(read_documents(spark, source), stored)
     return audit.where(~F.col("verified")).select("doc_id", "source", "status", "leaf", "root")
 
 

@@ -4,7 +4,15 @@ from hashlib import sha256
 
 import pytest
 
-from pennantry.llm.manifest import TreeShape, build_manifest, inclusion_proofs, verify_documents
+from pennantry.llm.manifest import (
+    TreeShape,
+    build_manifest,
+    inclusion_proofs,
+    recompute_root,
+    update_manifest,
+    verify_documents,
+)
+from pennantry.llm.queries import corpus_audit, corpus_manifest
 from tests.llm.corpus import SCHEMA, documents, odd_rows, with_clashes
 from tests.support import as_if_huge, in_order, rows
 
@@ -96,7 +104,42 @@ def test_a_forged_manifest_does_not_fold_to_its_root(spark):
     assert rows(audit.where("doc_id = 1000"), "verified") == [(False,)]
 
 
+def test_a_row_that_gained_or_lost_a_repeat_is_told(spark):
+    data = corpus(4)
+    manifest = build_manifest(documents(spark, [*data, data[0], data[1]]), SCHEMA.names)
+    audit = verify_documents(documents(spark, [*data, data[1], data[2]]), manifest, SCHEMA.names)
+    expected = [(998, leaf(data[2]), "added"), (1000, leaf(data[0]), "missing")]
+    assert rows(audit.where("NOT verified"), "doc_id", "leaf", "status") == expected
+
+
+def test_only_the_published_root_shows_a_source_that_left_with_its_blocks(spark, tmp_path):
+    docs = documents(spark, corpus(4, 2)).selectExpr("*", "length(text) AS n_chars")
+    docs.write.parquet(f"{tmp_path}/whole/documents.parquet")
+    manifest = corpus_manifest(spark, f"{tmp_path}/whole")
+    manifest.write.parquet(f"{tmp_path}/whole/manifest")
+    root = manifest.first().root
+    assert rows(corpus_audit(spark, f"{tmp_path}/whole", f"{tmp_path}/whole/manifest", root)) == []
+
+    # Made-up tampering with both the corpus and its manifest.
+    for name, table in {"documents.parquet": docs, "manifest": manifest}.items():
+        table.where("source = 'Ａ'").write.parquet(f"{tmp_path}/cut/{name}")
+    assert rows(corpus_audit(spark, f"{tmp_path}/cut", f"{tmp_path}/cut/manifest")) == []
+    with pytest.raises(ValueError, match=root):
+        corpus_audit(spark, f"{tmp_path}/cut", f"{tmp_path}/cut/manifest", root)
+
+
+def test_an_updated_manifest_equals_a_new_one(spark):
+    data, gone = corpus(1, 10) + odd_rows(), [1000, 995, 995, 5, None, 12345]
+    new = [(995, "rewritten", "north", "Ａ"), (77, "", None, "fresh"), data[2]]
+    manifest = build_manifest(documents(spark, data), SCHEMA.names)
+    added, removed = (with_clashes(documents(spark, each)) for each in (new, zip(gone)))
+    updated = update_manifest(manifest, added, removed, SCHEMA.names)
+    staying = [row for row in data if row[0] not in gone]
+    assert rows(inclusion_proofs(updated)) == proofs(staying + new, 3)
+
+
 def test_an_empty_table(spark):
     nothing = documents(spark, [])
     manifest = build_manifest(nothing, SCHEMA.names)
     assert rows(manifest) == rows(verify_documents(nothing, manifest, SCHEMA.names)) == []
+    assert recompute_root(manifest) is None
