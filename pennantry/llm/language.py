@@ -198,25 +198,27 @@ def _fit_bits(counts: DataFrame, bits: int) -> np.ndarray:
     """Per feature and bit, the log ratio of its frequency on the two sides.
 
     A side counts with the language in which the feature is most frequent, since a text is in one
-    of its languages, not in a blend of them.
+    of its languages, not in a blend of them. A feature has at most one use per language.
     """
     frequency, highest = F.col("count") / F.col("total"), F.col("highest")
-    floor = SMOOTHING * (highest + 1 / FEATURES)
+    uses = F.collect_list(F.struct(frequency.alias("frequency"), "codeword"))
 
-    def side(sign: int) -> Column:
-        members = (F.col("codeword")[bit] == sign for bit in range(bits))
-        return F.array(*(F.max(frequency * is_member.cast("int")) for is_member in members))
+    def side(bit: Column, sign: int) -> Column:
+        members = F.filter("uses", lambda use: use["codeword"][bit] == sign)
+        floor = SMOOTHING * (highest + 1 / FEATURES)
+        return F.zeroifnull(F.array_max(members["frequency"])) + floor
 
-    def log_ratio(plus: Column, minus: Column) -> Column:
-        return F.rint(F.log((plus + floor) / (minus + floor)) / WEIGHT_UNIT).cast("short")
+    def log_ratio(_: Column, bit: Column) -> Column:
+        return F.rint(F.log(side(bit, 1) / side(bit, -1)) / WEIGHT_UNIT).cast("short")
 
     totals = counts.groupBy("label").agg(F.sum("count").alias("total"))
     is_familiar = (F.col("item") < PAIRS) & (highest >= FAMILIAR_FREQUENCY)
-    row = F.array_append(F.zip_with("plus", "minus", log_ratio), is_familiar.cast("short"))
+    log_ratios = F.transform(F.col("uses")[0]["codeword"], log_ratio)
+    row = F.array_append(log_ratios, is_familiar.cast("short"))
     fitted = (
         counts.join(F.broadcast(totals), "label")
         .groupBy("item")
-        .agg(F.max(frequency).alias("highest"), side(1).alias("plus"), side(-1).alias("minus"))
+        .agg(F.max(frequency).alias("highest"), uses.alias("uses"))
         .select("item", row)
         .toArrow()
     )
