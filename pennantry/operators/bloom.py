@@ -10,10 +10,10 @@ BITS_PER_KEY = 3
 
 
 class BloomFilter:
-    """The values of column ``key`` in ``rows``, null included, and by chance a few others."""
+    """The whole-number ``keys`` of ``rows``, nulls included, and by chance a few others."""
 
-    def __init__(self, rows: DataFrame, key: str):
-        digest = F.xxhash64(F.col(key).cast("long"))
+    def __init__(self, rows: DataFrame, *keys: str):
+        digest = F.xxhash64(*(F.col(key).cast("long") for key in keys))
         self._word = F.pmod(digest, F.lit(WORDS))
         self._bits = _bits(digest)
         self._words = rows.groupBy(self._word.alias("_bloom_word")).agg(
@@ -28,6 +28,11 @@ class BloomFilter:
         """All other rows."""
         return self._probe(rows, "left_anti")
 
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """All rows, with a column ``name`` that says whether they are ``possible``."""
+        is_possible = F.col("_bloom_word").isNotNull().alias(name)
+        return self._probe(rows, "left").select("*", is_possible).drop(*self._words.columns)
+
     def _probe(self, rows: DataFrame, how: str) -> DataFrame:
         all_set = F.col("_bloom_bits").bitwiseAND(self._bits) == self._bits
         own_word = self._word == F.col("_bloom_word")

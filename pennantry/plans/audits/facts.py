@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from pennantry.functions.facts import is_daily, is_dated_daily, is_weekly
 from pennantry.functions.points import with_double_points
 from pennantry.keys import DAY, LEAGUE, MATCHUP_TEAM, PLAYER_DAY, TEAM_DAY
+from pennantry.operators.bloom import BloomFilter
 from pennantry.operators.ordering import medians, value_at, with_positions
+from pennantry.operators.sizes import reads_little
 from pennantry.operators.skew import attach, count_copies, look_up
 from pennantry.operators.weeks import aggregate_by_week, scheduled_sides
-from pennantry.runtime import materialize, materialize_as_table
+from pennantry.runtime import materialize, materialize_as_table, repeatable, temporary_tables
 from pennantry.sources.releases import Releases, output_folder
 from pennantry.sources.schemas import PLAYER_FACTS, TEAM_FACTS
 from pennantry.sources.season import Season, Source
 
 FACT_TABLES = {"team": TEAM_FACTS, "player": PLAYER_FACTS}
+PLACE = [*LEAGUE, *MATCHUP_TEAM]
 OPENING_DAY = datetime(2025, 3, 27, tzinfo=timezone.utc)
 SECONDS_PER_DAY = 86_400
 
@@ -29,10 +32,12 @@ def fact_quarantine(spark: SparkSession, source: Source, output: str | None = No
     Being repeated is no fault. Returns the quarantined rows of both tables.
     """
     season = Season.open(spark, source)
-    tables = {}
-    for name, table in FACT_TABLES.items():
-        tables[table], tables[f"quarantined_{name}"] = _sort_out(season, table)
-    release = Releases(spark, output_folder(spark, output, "fact_quarantine")).publish(tables)
+    releases = Releases(spark, output_folder(spark, output, "fact_quarantine"))
+    with temporary_tables(spark):
+        tables = {}
+        for name, table in FACT_TABLES.items():
+            tables[table], tables[f"quarantined_{name}"] = _sort_out(season, table)
+        release = releases.publish(tables)
     team_rows, player_rows = (
         release.read(f"quarantined_{name}").withColumn("source", F.lit(name))
         for name in FACT_TABLES
@@ -100,17 +105,24 @@ def load_delay_by_day(
 def _sort_out(season: Season, table: str) -> tuple[DataFrame, DataFrame]:
     """A fact table's clean rows, and its faulty ones with their reason.
 
-    One join tells whether league, matchup and team belong together. Only the few faulty rows go
-    through the further joins that tell what is wrong.
+    Facts that are beyond doubt go from the scan straight to the output. For the others, one join
+    tells whether league, matchup and team belong together, and further joins tell what is wrong.
     """
-    rows = facts = season.table(table)
+    rows = facts = repeatable(season.table(table))
     if table == PLAYER_FACTS:
-        players = season.players.withColumn("has_player", F.lit(True))
+        players = season.players.select("player_id", F.lit(True).alias("has_player"))
         rows = look_up(rows, players, ["player_id"], "left")
-    place = [*LEAGUE, *MATCHUP_TEAM]
     known_sides = scheduled_sides(season.schedule).join(season.teams, "team_id", "left_semi")
-    places = known_sides.select(*place, F.lit(True).alias("is_in_place"))
-    rows = look_up(rows, places, place, "left").withColumn("reason", _row_fault(season, table))
+    places = known_sides.select(*PLACE, F.lit(True).alias("is_in_place"))
+    rows, sound = rows.withColumn("reason", _row_fault(season, table)), facts.limit(0)
+    if not reads_little(facts):
+        places = materialize_as_table(places)
+        misplaced = facts.select(PLACE).distinct().join(places, PLACE, "left_anti")
+        rows = BloomFilter(materialize_as_table(misplaced), *PLACE).mark(rows, "may_be_misplaced")
+        is_doubted = F.col("may_be_misplaced") | F.col("reason").isNotNull()
+        sound = rows.where(~is_doubted).select(facts.columns)
+        rows = materialize_as_table(rows.where(is_doubted))
+    rows = look_up(rows, places, PLACE, "left")
     is_clean = F.col("is_in_place").isNotNull() & F.col("reason").isNull()
 
     reason = (
@@ -123,8 +135,8 @@ def _sort_out(season: Season, table: str) -> tuple[DataFrame, DataFrame]:
     schedule = season.schedule.withColumnRenamed("league_id", "scheduled_league")
     faulty = look_up(materialize(rows.where(~is_clean)), schedule, ["matchup_id"], "left")
     faulty = look_up(faulty, season.teams.withColumn("has_team", F.lit(True)), ["team_id"], "left")
-    clean = rows.where(is_clean)
-    return clean.select(facts.columns), faulty.select(*facts.columns, reason.alias("reason"))
+    clean = sound.union(rows.where(is_clean).select(facts.columns))
+    return clean, faulty.select(*facts.columns, reason.alias("reason"))
 
 
 def _row_fault(season: Season, table: str) -> Column:

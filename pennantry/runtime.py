@@ -93,6 +93,11 @@ def materialize_as_table(rows: DataFrame, lasting: bool = False) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def repeatable(rows: DataFrame) -> DataFrame:
+    """Rows that every scan finds the same. Files are; a live database is copied first."""
+    return rows if rows.inputFiles() else materialize_as_table(rows)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """At its end, remove the tables that this block materialized.
