@@ -45,16 +45,18 @@ def with_positions(
     keys: Sequence[str],
     order: Order,
     weights: Mapping[str, Column] | None = None,
+    groups_fit: bool = False,
 ) -> DataFrame:
     """Tell each row where it stands among the rows with the same ``keys``.
 
     For every weight ``w`` this adds ``w_before``, its sum over the rows that sort strictly
     earlier; ``w_tied``, over those that sort equal, the row itself included; and ``w_total``,
     over the group. The default weight ``rows`` is 1, so the rank is ``rows_before + 1``.
+    ``groups_fit`` spares the measuring, for rows whose large groups are set apart already.
     """
     weights = weights or {"rows": F.lit(1)}
     weighted = {f"_{name}": F.zeroifnull(weight).cast("long") for name, weight in weights.items()}
-    slices = _slice(rows.withColumns(weighted), keys, order)
+    slices = _slice(rows.withColumns(weighted), keys, order, groups_fit)
     added = [f"{name}_{part}" for name in weights for part in ("before", "tied", "total")]
     # Small groups are partitioned by their keys alone, which later steps can reuse.
     placed = _within(slices.split.small, slices.group, slices.order, weights)
@@ -64,12 +66,14 @@ def with_positions(
     return placed.union(_across_slices(slices, weights).select(*rows.columns, *added))
 
 
-def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Order, value: Column) -> DataFrame:
+def with_neighbours(
+    rows: DataFrame, keys: Sequence[str], order: Order, value: Column, groups_fit: bool = False
+) -> DataFrame:
     """Add the ``value`` of the ``previous`` and the ``following`` row, null at a group's ends.
 
-    ``order`` must not have ties, nor ``value`` nulls.
+    ``order`` must not have ties, nor ``value`` nulls. ``groups_fit`` is as in ``with_positions``.
     """
-    slices = _slice(rows, keys, order)
+    slices = _slice(rows, keys, order, groups_fit)
 
     def within(part: DataFrame, group: Sequence[str]) -> DataFrame:
         window = Window.partitionBy(*group).orderBy(*slices.order)
@@ -203,7 +207,7 @@ def with_pieces(
     )
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Order) -> _Slices:
+def _slice(rows: DataFrame, keys: Sequence[str], order: Order, groups_fit: bool = False) -> _Slices:
     sort_columns = {
         f"_order_{index}": F.col(column) if isinstance(column, str) else column
         for index, column in enumerate(order)
@@ -211,7 +215,7 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Order) -> _Slices:
     group = list(keys) or ["_everything"]
     constants = {name: F.lit(0) for name in (*group, "_slice") if name not in keys}
     keyed = rows.withColumns({**sort_columns, **constants})
-    if keys and reads_little(rows):
+    if groups_fit or (keys and reads_little(rows)):
         return _Slices(Split(keyed, keyed), group, list(sort_columns))
     split = split_by_size(keyed, group)
     if split.large is not None:

@@ -1,5 +1,6 @@
 """Size checks, for choosing between a cheap way for small data and a safe way for large."""
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -46,6 +47,16 @@ def reads_little(rows: DataFrame) -> bool:
     return all(size <= limit for size in table_bytes(rows))
 
 
+def task_count(rows: DataFrame, shares: int = 1) -> int:
+    """The number of tasks that gives each ``shares`` times a task's share of the stored ``rows``.
+
+    There is always at least one for each core.
+    """
+    spark = rows.sparkSession
+    needed = 1 if reads_little(rows) else rows.count() / (shares * rows_per_task(spark))
+    return max(math.ceil(needed), spark.sparkContext.defaultParallelism)
+
+
 def table_bytes(rows: DataFrame) -> Iterator[int]:
     """The stored size of each table behind ``rows``. If unknown, it is Spark's huge default."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -1,17 +1,19 @@
 """Building blocks for data in which one league, domain or repeated row dwarfs the rest."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennantry.operators.sizes import broadcast_if_small, reads_little, will_broadcast
+from pennantry.operators.sizes import broadcast_if_small, reads_little, task_count, will_broadcast
 from pennantry.runtime import materialize, rows_per_task, shuffle_partitions
 
 SAMPLED_ROWS_PER_TASK = 400
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class Split(NamedTuple):
     """All rows, those of the groups that fit a task, and those of the larger groups."""
@@ -23,6 +25,14 @@ class Split(NamedTuple):
     large_groups: int = 0
     large_tasks: int = 0
 
+    def each(self, step: Step, if_large: Step | None = None) -> "Split":
+        """Take both parts through a step that never combines rows of different groups."""
+        small = step(self.small)
+        if self.large is None:
+            return Split(small, small)
+        large = (if_large or step)(self.large)
+        return self._replace(rows=small.union(large), small=small, large=large)
+
 
 def attach(
     rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -72,6 +82,17 @@ def set_apart_hot_keys(facts: DataFrame, keys: Sequence[str]) -> Split:
     return _split(facts, keys, rows_per_task(facts.sparkSession), facts)
 
 
+def deal_out(facts: DataFrame, keys: Sequence[str], shares: int = 1) -> Split:
+    """Shuffle stored facts by ``keys``, into more tasks as they grow, rather than larger ones.
+
+    Later steps within those groups need no shuffle of their own. Adaptive execution would size the
+    tasks by compressed bytes, and give each millions of these narrow rows. The facts of hot keys
+    stay where they are, so that an aggregate can reduce them before they move.
+    """
+    tasks, split = task_count(facts, shares), set_apart_hot_keys(facts, keys)
+    return split.each(lambda rows: rows.repartition(tasks, *keys), if_large=lambda rows: rows)
+
+
 def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Split:
     """Compute ``rows`` and set apart the groups above ``limit``, by default a task's share.
 

@@ -1,6 +1,7 @@
 """What every player-day has been over time, across loads and corrections."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,16 @@ from pennantry.functions.times import moment
 from pennantry.keys import PLAYER_DAY
 from pennantry.operators import corrections
 from pennantry.operators.ordering import with_neighbours, with_positions
-from pennantry.operators.skew import attach
+from pennantry.operators.repeats import set_apart_repeats
+from pennantry.operators.skew import deal_out
 from pennantry.runtime import materialize_as_table, temporary_tables
 from pennantry.sources.releases import Releases, output_folder
 from pennantry.sources.season import Season, Source
 
 HISTORY = "player_fact_history"
 STATE = ["is_present", "points", "lineup_slot_id"]
+# Of a player-day's events at the same moment, the highest in these columns wins.
+EVENT = ["is_correction", "correction_id", *STATE]
 
 
 def player_fact_history(
@@ -37,18 +41,12 @@ def player_fact_history(
     if as_of:
         return with_double_points(standing_at(season.table(HISTORY), as_of))
     with temporary_tables(spark):
-        events = materialize_as_table(_events(season))
-        first_correction = F.min(F.when(F.col("is_correction"), F.col("valid_from")))
-        revised = materialize_as_table(
-            events.groupBy(*PLAYER_DAY)
-            .agg(F.count("*").alias("events"), first_correction.alias("corrected_at"))
-            .where(F.col("events") > 1)
-        )
-        # Nearly all player-days are loaded once and never change, so they need no sorting.
-        single = attach(events, revised, PLAYER_DAY, "left_anti").where("is_present")
-        periods = _periods(attach(events, revised, PLAYER_DAY)).unionByName(
-            single.withColumn("version_no", F.lit(1)), allowMissingColumns=True
-        )
+        # Nearly all player-days are loaded once and never change, so they need no shuffle.
+        single, others = set_apart_repeats(_events(season), PLAYER_DAY)
+        single = single.where("is_present").withColumn("version_no", F.lit(1))
+        revised = deal_out(materialize_as_table(others), PLAYER_DAY)
+        revised = revised.each(partial(_periods, groups_fit=True), if_large=_periods)
+        periods = revised.rows.unionByName(single, allowMissingColumns=True)
         origin = F.when(F.col("is_correction"), "correction").otherwise("fact").alias("origin")
         history = periods.select(
             *PLAYER_DAY, "version_no", "lineup_slot_id", "points", origin, "valid_from", "valid_to"
@@ -64,7 +62,7 @@ def standing_at(history: DataFrame, time: datetime) -> DataFrame:
 
 
 def _events(season: Season) -> DataFrame:
-    """Per player-day and moment, the correction that wins then, or else the fact."""
+    """The daily facts and the valid corrections, each with the state that it gives."""
     facts = season.player_facts.where(is_daily()).withColumns(
         {"valid_from": F.col("loaded_at"), "is_correction": F.lit(False), "is_present": F.lit(True)}
     )
@@ -72,21 +70,24 @@ def _events(season: Season) -> DataFrame:
     changes = valid.withColumnRenamed("issued_at", "valid_from").withColumns(
         {"is_correction": F.lit(True), "is_present": corrections.is_upsert()}
     )
-    return (
-        facts.unionByName(changes, allowMissingColumns=True)
-        .groupBy(*PLAYER_DAY, "valid_from")
-        .agg(F.max(F.struct("is_correction", "correction_id", *STATE)).alias("event"))
-        .select(*PLAYER_DAY, "valid_from", "event.*")
-    )
+    events = facts.unionByName(changes, allowMissingColumns=True)
+    return events.select(*PLAYER_DAY, "valid_from", *EVENT)
 
 
-def _periods(events: DataFrame) -> DataFrame:
-    time, state = F.col("valid_from"), F.struct(*STATE)
-    is_overruled = ~F.col("is_correction") & (time > F.col("corrected_at"))
-    events = events.where(~F.coalesce(is_overruled, F.lit(False)))
-    changes = with_neighbours(events, PLAYER_DAY, [time], state)
+def _periods(events: DataFrame, groups_fit: bool = False) -> DataFrame:
+    time, state, is_correction = F.col("valid_from"), F.struct(*STATE), F.col("is_correction")
+    events = (
+        events.groupBy(*PLAYER_DAY, time)
+        .agg(F.max(F.struct(*EVENT)).alias("event"))
+        .select(*PLAYER_DAY, time, "event.*")
+    )
+    in_time = {"keys": PLAYER_DAY, "order": [time], "groups_fit": groups_fit}
+    overrules = (is_correction & time.isNotNull()).cast("int")
+    valid = with_positions(events, weights={"corrections": overrules}, **in_time)
+    valid = valid.where(is_correction | (F.col("corrections_before") == 0)).select(events.columns)
+    changes = with_neighbours(valid, value=state, **in_time)
     changes = changes.where(~state.eqNullSafe(F.col("previous"))).select(events.columns)
-    periods = with_neighbours(changes, PLAYER_DAY, [time], time).where("is_present")
-    return with_positions(periods, PLAYER_DAY, [time]).withColumns(
+    periods = with_neighbours(changes, value=time, **in_time).where("is_present")
+    return with_positions(periods, **in_time).withColumns(
         {"valid_to": F.col("following"), "version_no": F.col("rows_before") + 1}
     )

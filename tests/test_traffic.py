@@ -116,3 +116,8 @@ def tasks_of(spark, source, tmp_path):
 
 def test_sound_facts_are_not_shuffled_by_the_quarantine(tasks_of):
     assert sum(task.sent for task in tasks_of("fact_quarantine")) < FACTS
+
+
+def test_unchanged_days_go_from_the_scan_into_the_history(tasks_of):
+    tasks = tasks_of("player_fact_history")
+    assert sum(task.stored for task in tasks if task.received) < FACTS / 10
