@@ -52,13 +52,15 @@ def winning(season: Season) -> DataFrame:
 def replaced_days(season: Season, winners: DataFrame) -> DataFrame:
     """The player-days whose facts ``winners`` remove, with the ``points`` that those scored.
 
-    Spark moves the join below the sum if ``winners`` fit a broadcast. If they don't, repeats
-    collapse first and one shuffle serves both steps.
+    Of many facts, nearly all others are dropped in the scan. Spark moves the join below the sum if
+    ``winners`` fit a broadcast. If they don't, repeats collapse first and one shuffle serves both.
     """
     scored = F.when(season.rules.is_started(), F.col("points"))
+    facts = season.player_facts.where(is_daily())
+    if not reads_little(facts):
+        facts = BloomFilter(winners, *PLAYER_DAY).possible(facts)
     return (
-        season.player_facts.where(is_daily())
-        .groupBy(*PLAYER_DAY)
+        facts.groupBy(*PLAYER_DAY)
         .agg(total_points(scored).alias("points"))
         .join(winners.select(PLAYER_DAY), PLAYER_DAY, "left_semi")
     )
@@ -86,14 +88,14 @@ def added_facts(season: Season, winners: DataFrame) -> DataFrame:
 def corrected(season: Season, winners: DataFrame) -> Season:
     """The season as it is once ``winners`` have replaced or removed the facts they name.
 
-    Of many facts, only those of the corrected matchups go through the join.
+    Of many facts, little more than those of the corrected player-days go through the join.
     """
     facts, named = season.player_facts, winners.select(FACT_KEY)
     if reads_little(facts):
         kept = facts.join(named, FACT_KEY, "left_anti")
     else:
-        matchups = BloomFilter(named, "matchup_id")
-        kept = look_up(matchups.possible(facts), named, FACT_KEY, "left_anti")
-        kept = kept.unionByName(matchups.impossible(facts))
+        days = BloomFilter(named, *PLAYER_DAY)
+        kept = look_up(days.possible(facts), named, FACT_KEY, "left_anti")
+        kept = kept.unionByName(days.impossible(facts))
     added = added_facts(season, winners)
     return season.with_tables(**{PLAYER_FACTS: kept.select(added.columns).union(added)})

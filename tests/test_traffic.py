@@ -121,3 +121,7 @@ def test_sound_facts_are_not_shuffled_by_the_quarantine(tasks_of):
 def test_unchanged_days_go_from_the_scan_into_the_history(tasks_of):
     tasks = tasks_of("player_fact_history")
     assert sum(task.stored for task in tasks if task.received) < FACTS / 10
+
+
+def test_a_merge_shuffles_only_corrected_days(tasks_of):
+    assert sum(task.sent for task in tasks_of("score_corrections_merge")) < FACTS / 2
