@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pennantry.functions.facts import count_days, day_set
 from pennantry.functions.results import SIDES
 from pennantry.keys import DAY, LEAGUE, LEAGUE_WEEK
+from pennantry.operators.bloom import BloomFilter
 from pennantry.operators.pruning import MatchupFilter
 from pennantry.operators.sizes import reads_little, will_broadcast
 from pennantry.operators.skew import attach, look_up
-from pennantry.runtime import materialize_as_table
+from pennantry.runtime import materialize, materialize_as_table, repeatable
 from pennantry.sources import layout
 from pennantry.sources.season import Season
 
@@ -23,6 +24,25 @@ def with_week(facts: DataFrame, schedule: DataFrame) -> DataFrame:
     return facts.drop("league_id").join(schedule.select("matchup_id", *LEAGUE_WEEK), "matchup_id")
 
 
+def with_league(facts: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Like ``with_week``, but only the league, which takes no shuffle of all the stored ``facts``.
+
+    Each distinct claim that facts make about their matchup's league is checked once. Facts whose
+    claim is confirmed stay as they are, and the others are joined with the schedule.
+    """
+    claim = ["matchup_id", *LEAGUE]
+    leagues = schedule.select(claim)
+    if reads_little(facts) or will_broadcast(schedule.select("matchup_id", *LEAGUE_WEEK)):
+        return facts.drop(*LEAGUE).join(leagues, "matchup_id")
+    facts = repeatable(facts)
+    only_league = F.when(F.count("*") == 1, F.max("league_id")).alias("league_id")
+    confirmed = leagues.groupBy("matchup_id").agg(only_league)
+    unconfirmed = materialize(facts.select(claim).distinct().join(confirmed, claim, "left_anti"))
+    doubted = BloomFilter(unconfirmed, *claim)
+    joined = look_up(doubted.possible(facts).drop(*LEAGUE), leagues, ["matchup_id"])
+    return joined.unionByName(doubted.impossible(facts))
+
+
 def with_matchup(sums: DataFrame, facts: DataFrame, schedule: DataFrame) -> DataFrame:
     """Join what was summed from ``facts`` with its matchup, however many teams name the same."""
     return look_up(sums, schedule, ["matchup_id"], stored=facts)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pennantry.functions.facts import last_loaded
 from pennantry.functions.points import with_double_points
 from pennantry.keys import PLAYER_DAY, TEAM_DAY
+from pennantry.operators.repeats import set_apart_repeats
 from pennantry.sources.releases import Releases, output_folder
 from pennantry.sources.schemas import PLAYER_FACTS, SCHEMAS, TEAM_FACTS
 from pennantry.sources.season import Season, Source
@@ -39,12 +40,14 @@ def latest_player_facts(season: Season) -> DataFrame:
 
 
 def _latest(season: Season, table: str, keys: list[str], tie_breakers: list[str]) -> DataFrame:
+    """Facts that have only one version go from the scan straight to the result."""
+    single, others = set_apart_repeats(season.table(table).select(SCHEMAS[table].names), keys)
     return (
-        season.table(table)
-        .groupBy(*keys, "agg_type")
+        others.groupBy(*keys, "agg_type")
         .agg(last_loaded(*tie_breakers).alias("kept"), F.count("*").alias("versions"))
         .select("*", "kept.*")
         .select(*SCHEMAS[table].names, "versions")
+        .union(single.withColumn("versions", F.lit(1)))
     )
 
 

@@ -7,7 +7,8 @@ from pennantry.functions.facts import is_dated_daily
 from pennantry.functions.points import sum_points, with_double_points
 from pennantry.keys import DAY, LEAGUE, PLAYER_DAY
 from pennantry.operators.ordering import medians
-from pennantry.operators.skew import attach, look_up
+from pennantry.operators.skew import attach
+from pennantry.operators.weeks import with_league
 from pennantry.plans.upkeep.compaction import latest_player_facts
 from pennantry.runtime import materialize_as_table, temporary_tables
 from pennantry.sources.releases import Releases, output_folder
@@ -33,8 +34,7 @@ def missing_points_fill(
     releases = Releases(spark, output_folder(spark, output, "missing_points_fill"))
     with temporary_tables(spark), releases.draft() as release:
         kept = materialize_as_table(latest_player_facts(season).drop("versions"))
-        leagues = season.schedule.select("matchup_id", *LEAGUE)
-        used = look_up(kept.where(counts).select(*PLAYER_DAY, points), leagues, ["matchup_id"])
+        used = with_league(kept.where(counts).select(*LEAGUE, *PLAYER_DAY, points), season.schedule)
         release.write({"estimates": _estimates(materialize_as_table(used))})
 
         is_gap = F.coalesce(counts & points.isNull(), F.lit(False))

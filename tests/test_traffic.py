@@ -125,3 +125,8 @@ def test_unchanged_days_go_from_the_scan_into_the_history(tasks_of):
 
 def test_a_merge_shuffles_only_corrected_days(tasks_of):
     assert sum(task.sent for task in tasks_of("score_corrections_merge")) < FACTS / 2
+
+
+def test_filling_gaps_shuffles_no_whole_facts(tasks_of):
+    tasks = tasks_of("missing_points_fill")
+    assert sum(task.stored for task in tasks if task.received) < FACTS / 10
