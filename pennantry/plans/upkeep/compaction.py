@@ -7,6 +7,7 @@ from pennantry.functions.facts import last_loaded
 from pennantry.functions.points import with_double_points
 from pennantry.keys import PLAYER_DAY, TEAM_DAY
 from pennantry.operators.repeats import set_apart_repeats
+from pennantry.runtime import temporary_tables
 from pennantry.sources.releases import Releases, output_folder
 from pennantry.sources.schemas import PLAYER_FACTS, SCHEMAS, TEAM_FACTS
 from pennantry.sources.season import Season, Source
@@ -20,7 +21,8 @@ def player_facts_compaction(
     A later load wins even if its points are null; ties go to the higher points, slot and league.
     ``versions`` counts the rows that each kept one stands for. Returns the stored table.
     """
-    return _store(PLAYER_FACTS, latest_player_facts(Season.open(spark, source)), output)
+    with temporary_tables(spark):
+        return _store(PLAYER_FACTS, latest_player_facts(Season.open(spark, source)), output)
 
 
 def team_facts_compaction(
@@ -31,8 +33,9 @@ def team_facts_compaction(
     Repeated team facts multiply games in the luck chart and shift the days of a box score;
     reports over this copy are free of both. Returns the stored table, with ``versions``.
     """
-    latest = _latest(Season.open(spark, source), TEAM_FACTS, TEAM_DAY, ["points", "league_id"])
-    return _store(TEAM_FACTS, latest, output)
+    with temporary_tables(spark):
+        latest = _latest(Season.open(spark, source), TEAM_FACTS, TEAM_DAY, ["points", "league_id"])
+        return _store(TEAM_FACTS, latest, output)
 
 
 def latest_player_facts(season: Season) -> DataFrame:

@@ -130,3 +130,8 @@ def test_a_merge_shuffles_only_corrected_days(tasks_of):
 def test_filling_gaps_shuffles_no_whole_facts(tasks_of):
     tasks = tasks_of("missing_points_fill")
     assert sum(task.stored for task in tasks if task.received) < FACTS / 10
+
+
+def test_compaction_shuffles_only_repeated_facts_whole(tasks_of):
+    tasks = tasks_of("player_facts_compaction")
+    assert sum(task.stored for task in tasks if task.received) < FACTS / 10
