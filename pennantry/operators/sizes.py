@@ -18,8 +18,11 @@ BYTES_PER_SUMMARY_ROW = 32
 
 def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
     """Broadcast ``rows`` if the known bound on their number keeps them within Spark's limit."""
-    limit = max(HANDFUL_OF_ROWS, _broadcast_limit(rows) // BYTES_PER_KEY_ROW)
-    return F.broadcast(rows) if at_most <= limit else rows
+    return F.broadcast(rows) if fits_broadcast(rows, at_most) else rows
+
+
+def fits_broadcast(rows: DataFrame, at_most: int) -> bool:
+    return at_most <= max(HANDFUL_OF_ROWS, _broadcast_limit(rows) // BYTES_PER_KEY_ROW)
 
 
 def measured(rows: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = "spark.pennantry.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
+OPEN_FILES_PER_TASK = 64
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -132,3 +133,11 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(key, before)
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which a task writes to its partition folders side by side, for narrow rows.
+
+    Spark would otherwise sort all of the task's rows by folder first, and spill them.
+    """
+    return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES_PER_TASK))

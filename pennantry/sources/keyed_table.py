@@ -40,15 +40,21 @@ class KeyedTable:
         latest = self.releases.latest()
         return latest.notes.get(name) if latest else None
 
-    def read(self, key_filter: Column | None = None, only: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        key_filter: Column | None = None,
+        only: DataFrame | None = None,
+        prune: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
         """The current rows, or those whose keys pass ``key_filter`` and are among ``only``.
 
         Both apply before the layers are joined, so the join costs what is picked. A filter on a
-        partition column skips the other folders.
+        partition column skips the other folders. ``prune`` drops in the scan rows that can't be
+        among ``only``.
         """
 
         def pick(rows: DataFrame) -> DataFrame:
-            rows = rows if key_filter is None else rows.where(key_filter)
+            rows = prune(rows if key_filter is None else rows.where(key_filter))
             return rows if only is None else attach(rows, only, self.keys, "left_semi")
 
         layers = self.layers()

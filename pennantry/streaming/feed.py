@@ -8,11 +8,12 @@ into the groups of the ledger that they touch, and recomputes the results of tho
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennantry.operators.sizes import measured
-from pennantry.runtime import materialize
+from pennantry.operators.bloom import BloomFilter
+from pennantry.operators.sizes import fits_broadcast
+from pennantry.runtime import materialize, unsorted_writes
 from pennantry.sources.keyed_table import KeyedTable
 from pennantry.sources.releases import output_folder
 from pennantry.sources.schemas import SCHEMAS
@@ -51,18 +52,27 @@ class Ledger:
 
 def stored_for(table: KeyedTable, rows: DataFrame) -> DataFrame:
     """The stored rows with the keys of ``rows``, taken from only the partitions that hold them."""
-    keys = measured(rows.select(table.keys).distinct())
+    keys = materialize(rows.select(table.keys).distinct())
+    near = in_partitions_of(table, keys)
+    if fits_broadcast(keys, keys.count()):
+        return table.read(near, only=F.broadcast(keys))
+    return table.read(near, only=keys, prune=BloomFilter(keys, *table.keys).possible)
+
+
+def in_partitions_of(table: KeyedTable, rows: DataFrame) -> Column:
+    """A filter for the partitions of ``table`` that ``rows`` belong to."""
     near = F.lit(True)
     for column in table.partition_by:
-        near &= F.col(column).isin(keys.agg(F.collect_set(column)).first()[0])
-    return table.read(near, only=keys)
+        near &= F.col(column).isin(rows.agg(F.collect_set(column)).first()[0])
+    return near
 
 
 def append_once(table: KeyedTable, rows: DataFrame, batch_id: int) -> DataFrame:
     """Append a batch unless Spark replays it after a stop, and return its stored rows."""
     if table.note("batch_id") == batch_id:
         return table.layers()[0].read("rows")
-    return table.append(rows, batch_id=batch_id)
+    with unsorted_writes(rows.sparkSession):
+        return table.append(rows, batch_id=batch_id)
 
 
 class Feed:

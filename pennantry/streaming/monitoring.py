@@ -10,13 +10,15 @@ from pennantry.functions.points import with_double_points
 from pennantry.functions.results import sums
 from pennantry.keys import DAY, LEAGUE, LEAGUE_WEEK, PLAYER_DAY
 from pennantry.operators import corrections
+from pennantry.operators.bloom import BloomFilter
 from pennantry.operators.ordering import with_positions
+from pennantry.operators.sizes import reads_little
 from pennantry.operators.skew import attach
 from pennantry.operators.weeks import aggregate_by_week
 from pennantry.runtime import materialize
 from pennantry.sources.schemas import PLAYER_FACTS, TEAM_FACTS
 from pennantry.sources.season import Source
-from pennantry.streaming.feed import Feed, Ledger, Pace, append_once, stored_for
+from pennantry.streaming.feed import Feed, Ledger, Pace, append_once, in_partitions_of, stored_for
 
 
 def stream_complete_weeks(
@@ -135,6 +137,10 @@ def stream_correction_alerts(
         is_load = F.col("correction_id").isNull()
         news = append_once(load_log, batch.where(is_load), batch_id)
         news = news.union(append_once(change_log, batch.where(~is_load), batch_id))
+        if not reads_little(news):
+            # Few player-days have a correction, so the others are dropped before any shuffle.
+            corrected = change_log.read(in_partitions_of(change_log, news))
+            news = BloomFilter(corrected, *PLAYER_DAY).possible(news)
         affected = materialize(stored_for(change_log, news).distinct())
         alerts.replace(_alerts(affected, stored_for(load_log, affected), look_back))
 

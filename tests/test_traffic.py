@@ -135,3 +135,7 @@ def test_filling_gaps_shuffles_no_whole_facts(tasks_of):
 def test_compaction_shuffles_only_repeated_facts_whole(tasks_of):
     tasks = tasks_of("player_facts_compaction")
     assert sum(task.stored for task in tasks if task.received) < FACTS / 10
+
+
+def test_alerts_shuffle_only_the_loads_of_corrected_days(tasks_of):
+    assert sum(task.sent for task in tasks_of("stream_correction_alerts")) < FACTS / 2
