@@ -68,7 +68,7 @@ def score_corrections_merge(
 def corrected_game_flips(spark: SparkSession, source: Source) -> DataFrame:
     """The matchups whose result, scored from the players, changes with the corrections."""
     season = Season.open(spark, source)
-    winners = materialize(corrections.winning(season))
+    winners = materialize_as_table(corrections.winning(season))
     points = F.col("points")
     upserts = winners.where(corrections.is_upsert() & season.rules.is_started())
     # Each entry adds to a team's score before and after the corrections.

@@ -139,3 +139,7 @@ def test_compaction_shuffles_only_repeated_facts_whole(tasks_of):
 
 def test_alerts_shuffle_only_the_loads_of_corrected_days(tasks_of):
     assert sum(task.sent for task in tasks_of("stream_correction_alerts")) < FACTS / 2
+
+
+def test_game_flips_shuffle_only_corrected_days(tasks_of):
+    assert sum(task.sent for task in tasks_of("corrected_game_flips")) < FACTS / 2
