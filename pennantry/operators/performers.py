@@ -1,5 +1,7 @@
 """Weekly player totals, and each team's best and worst of them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,9 @@ from pennantry.functions.markup import escape, join_in_order, text
 from pennantry.functions.points import points_text, sum_points, total_points
 from pennantry.keys import TEAM_WEEK
 from pennantry.operators.ordering import first_rows
-from pennantry.operators.weeks import aggregate_by_week
+from pennantry.operators.sizes import measured
+from pennantry.operators.skew import Split
+from pennantry.operators.weeks import aggregate_by_week, aggregate_within
 from pennantry.rules import HITTER, PITCHER, Rules
 from pennantry.sources.season import Season
 
@@ -29,8 +33,17 @@ def player_totals(season: Season) -> DataFrame:
     return totals.withColumnRenamed("points", "point_total")
 
 
-def named_totals(season: Season) -> DataFrame:
-    """The totals of known players, with ``player_name``."""
+def totals_within(groups: Sequence[str], season: Season) -> Split:
+    """The ``player_totals``, dealt out by league or by team for further steps within those."""
+    rows = scoring_rows(season).withColumnRenamed("points", "point_total")
+    keys = [*TEAM_WEEK, *PERFORMER]
+    return aggregate_within(groups, rows, season.schedule, keys, point_total=sum_points)
+
+
+def named_totals(season: Season, within: Sequence[str] = ()) -> DataFrame:
+    """The totals of known players, with ``player_name``; dealt out if ``within`` names groups."""
+    if within:
+        return totals_within(within, season).rows.join(measured(season.players), "player_id")
     return player_totals(season).join(season.players, "player_id")
 
 

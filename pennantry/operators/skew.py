@@ -67,12 +67,17 @@ def look_up(
         return facts.join(table, keys, how)
     sized = facts if stored is None else stored
     split = _split(facts, keys, rows_per_task(facts.sparkSession), sized)
-    joined = split.small.join(table, keys, how)
-    if split.large is None:
-        return joined
-    partners = attach(table, split.large_keys, keys, "left_semi")
-    partners = broadcast_if_small(partners, split.large_groups)
-    return joined.union(split.large.join(partners, keys, how))
+    return join_parts(split, table, keys, how).rows
+
+
+def join_parts(split: Split, table: DataFrame, keys: list[str], how: str = "inner") -> Split:
+    """Join ``table`` to rows that are split by ``keys``. The hot keys' partners are broadcast."""
+
+    def join_in_place(rows: DataFrame) -> DataFrame:
+        partners = attach(table, split.large_keys, keys, "left_semi")
+        return rows.join(broadcast_if_small(partners, split.large_groups), keys, how)
+
+    return split.each(lambda rows: rows.join(table, keys, how), if_large=join_in_place)
 
 
 def set_apart_hot_keys(facts: DataFrame, keys: Sequence[str]) -> Split:

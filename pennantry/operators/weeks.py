@@ -13,7 +13,7 @@ from pennantry.keys import DAY, LEAGUE, LEAGUE_WEEK
 from pennantry.operators.bloom import BloomFilter
 from pennantry.operators.pruning import MatchupFilter
 from pennantry.operators.sizes import reads_little, will_broadcast
-from pennantry.operators.skew import attach, look_up
+from pennantry.operators.skew import Split, attach, deal_out, join_parts, look_up
 from pennantry.runtime import materialize, materialize_as_table, repeatable
 from pennantry.sources import layout
 from pennantry.sources.season import Season
@@ -69,6 +69,39 @@ def aggregate_by_week(
     return with_week(facts, schedule).groupBy(*keys).agg(*aggregates)
 
 
+def aggregate_within(
+    groups: Sequence[str],
+    facts: DataFrame,
+    schedule: DataFrame,
+    keys: Sequence[str],
+    **measures: Callable[[str], Column],
+) -> Split:
+    """Like ``aggregate_by_week``, but dealt out by ``groups``, which are some of the ``keys``.
+
+    It is for results with about as many rows as the sums per matchup. The shuffle that merges
+    those sums then also serves all later steps within a group.
+    """
+    aggregates = [measure(name).alias(name) for name, measure in measures.items()]
+    sums = _dealt_sums(facts, schedule, keys, aggregates).select(*keys, *measures)
+    if not reads_little(sums):
+        sums = materialize_as_table(sums)
+    return deal_out(sums, groups).each(lambda rows: rows.groupBy(*keys).agg(*aggregates))
+
+
+def _dealt_sums(
+    facts: DataFrame, schedule: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]
+) -> DataFrame:
+    """Sums per matchup with its league and week, from one shuffle for both the sum and the join.
+
+    Facts are stored as they were loaded, so a scan seldom meets two days of the same player.
+    Summing there would fill its memory and leave nearly as many rows to shuffle.
+    """
+    own_keys = ["matchup_id", *(key for key in keys if key not in LEAGUE_WEEK)]
+    dealt = deal_out(facts, ["matchup_id"])
+    sums = dealt.each(lambda rows: rows.groupBy(*own_keys).agg(*aggregates))
+    return join_parts(sums, schedule.select("matchup_id", *LEAGUE_WEEK), ["matchup_id"]).rows
+
+
 def week_days(season: Season) -> DataFrame:
     """Per league-week, the distinct days of its team facts, of any grain, as ``num_days``."""
     if (counted := season.counted_days()) is not None:

@@ -8,8 +8,9 @@ from pennantry.functions.points import sum_points, total_points, with_double_poi
 from pennantry.functions.results import SIDES, higher_side, plays_as, sums
 from pennantry.keys import DAY, LEAGUE, LEAGUE_WEEK, TEAM_DAY, TEAM_WEEK
 from pennantry.operators import luck, performers
-from pennantry.operators.skew import attach
+from pennantry.operators.skew import attach, deal_out
 from pennantry.operators.weeks import with_matchup
+from pennantry.runtime import temporary_tables
 from pennantry.sources.schemas import PLAYER_FACTS, TEAM_FACTS
 from pennantry.sources.season import Source
 from pennantry.streaming.feed import Feed, Ledger, Pace
@@ -66,9 +67,11 @@ def stream_top_performers(
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         season = feed.season(**{PLAYER_FACTS: batch})
-        known = performers.named_totals(season).join(season.teams, "team_id")
-        totals = ledger.add(known.select(*entry, "point_total"), batch_id)
-        top = performers.best(totals, season.rules.top_performers)
+        with temporary_tables(spark):
+            known = performers.named_totals(season, ["team_id"]).join(season.teams, "team_id")
+            totals = ledger.add(known.select(*entry, "point_total"), batch_id)
+        count = season.rules.top_performers
+        top = deal_out(totals, TEAM_WEEK).each(lambda rows: performers.best(rows, count)).rows
         lists.replace(
             top.select(*TEAM_WEEK, "position", "performer_rank", "player_id", "point_total")
         )

@@ -143,3 +143,7 @@ def test_alerts_shuffle_only_the_loads_of_corrected_days(tasks_of):
 
 def test_game_flips_shuffle_only_corrected_days(tasks_of):
     assert sum(task.sent for task in tasks_of("corrected_game_flips")) < FACTS / 2
+
+
+def test_streamed_performers_are_totalled_in_small_tasks(tasks_of):
+    assert max(task.received for task in tasks_of("stream_top_performers")) < 3 * SHARE
