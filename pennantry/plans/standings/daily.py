@@ -13,7 +13,8 @@ from pennantry.functions.points import (
 from pennantry.functions.results import leading_team, plays_as
 from pennantry.keys import DAY, LEAGUE_TEAM, LEAGUE_WEEK, TEAM_DAY
 from pennantry.operators.games import contests
-from pennantry.operators.weeks import aggregate_by_week, with_matchup
+from pennantry.operators.skew import deal_out
+from pennantry.operators.weeks import with_league, with_matchup
 from pennantry.sources.season import Season, Source
 
 
@@ -75,23 +76,25 @@ def team_rolling_form(spark: SparkSession, source: Source) -> DataFrame:
     Spans go by day number, across weeks, so a missing day isn't made up by an earlier one.
     """
     season = Season.open(spark, source)
-    daily = season.team_facts.where(is_dated_daily()).withColumn(
-        "hundredths", F.zeroifnull(to_hundredths("points"))
-    )
-    days = aggregate_by_week(daily, season.schedule, [*LEAGUE_TEAM, DAY], hundredths=F.sum)
+    daily = season.team_facts.where(is_dated_daily()).select("league_id", *TEAM_DAY, "points")
+    teams = deal_out(with_league(daily, season.schedule), LEAGUE_TEAM)
+    return with_double_points(teams.each(_rolling_form).rows)
+
+
+def _rolling_form(facts: DataFrame) -> DataFrame:
+    hundredths = F.sum(F.zeroifnull(to_hundredths("points"))).alias("hundredths")
+    days = facts.groupBy(*LEAGUE_TEAM, DAY).agg(hundredths)
     calendar = Window.partitionBy(*LEAGUE_TEAM).orderBy(DAY)
 
     def points_between(first: int, last: int) -> Column:
         return from_hundredths(F.sum("hundredths").over(calendar.rangeBetween(first, last)))
 
-    return with_double_points(
-        days.select(
-            *LEAGUE_TEAM,
-            DAY,
-            from_hundredths(F.col("hundredths")).alias("day_points"),
-            points_between(-6, 0).alias("last_7_points"),
-            F.count("*").over(calendar.rangeBetween(-6, 0)).alias("last_7_days"),
-            points_between(-13, -7).alias("prior_7_points"),
-            points_between(Window.unboundedPreceding, 0).alias("season_points"),
-        )
+    return days.select(
+        *LEAGUE_TEAM,
+        DAY,
+        from_hundredths(F.col("hundredths")).alias("day_points"),
+        points_between(-6, 0).alias("last_7_points"),
+        F.count("*").over(calendar.rangeBetween(-6, 0)).alias("last_7_days"),
+        points_between(-13, -7).alias("prior_7_points"),
+        points_between(Window.unboundedPreceding, 0).alias("season_points"),
     )

@@ -147,3 +147,7 @@ def test_game_flips_shuffle_only_corrected_days(tasks_of):
 
 def test_streamed_performers_are_totalled_in_small_tasks(tasks_of):
     assert max(task.received for task in tasks_of("stream_top_performers")) < 3 * SHARE
+
+
+def test_rolling_form_is_summed_in_small_tasks(tasks_of):
+    assert max(task.received for task in tasks_of("team_rolling_form")) < 3 * SHARE
