@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from pennantry.functions.results import sums
 from pennantry.functions.times import MICROSECOND, moment, unix_micros
 from pennantry.keys import LEAGUE_WEEK, PLAYER_DAY, TEAM_DAY
+from pennantry.operators.bloom import BloomFilter
 from pennantry.operators.pruning import MatchupFilter
-from pennantry.operators.skew import repeat_rows
+from pennantry.operators.sizes import reads_little
+from pennantry.operators.skew import deal_out, repeat_rows
 from pennantry.runtime import materialize_as_table, temporary_tables
 from pennantry.sources.releases import Releases, output_folder
 from pennantry.sources.schemas import PLAYER_FACTS, SCHEMAS, TEAM_FACTS
@@ -122,20 +124,35 @@ def _unstored(facts: DataFrame, stored: DataFrame, start: int, end: int) -> Data
 
 
 def _summary(table: str, added: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Of the ``earlier`` facts, only those of the touched matchups are looked at."""
-    keys = FACT_KEYS[table]
-    touched = materialize_as_table(added.select("matchup_id").distinct())
-    known = MatchupFilter(touched)(earlier).select(keys).distinct()
-    known = known.join(touched, "matchup_id", "left_semi").withColumn("was_stored", F.lit(True))
-    rows = F.count_if(F.col("was_stored").isNull())
-    return (
-        added.unionByName(known, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(
-            rows.alias("added_rows"),
-            (rows * F.count("was_stored")).alias("reloaded_rows"),
-            F.max("loaded_at").alias("newest"),
-        )
-        .groupBy(F.lit(SOURCES[table]).alias("source"), "matchup_id")
-        .agg(*sums("added_rows", "reloaded_rows"), F.max("newest").alias("newest"))
+    """Per matchup, the rows added, those that restate an ``earlier`` fact, and the newest time."""
+    counts = added.select("matchup_id", "loaded_at").withColumns(
+        {"added_rows": F.lit(1), "reloaded_rows": F.lit(0)}
     )
+    if not earlier.isEmpty():
+        keys = FACT_KEYS[table]
+        reloaded = _reloaded(added.select(keys), earlier.select(keys))
+        counts = counts.unionByName(reloaded, allowMissingColumns=True)
+    return counts.groupBy(F.lit(SOURCES[table]).alias("source"), "matchup_id").agg(
+        *sums("added_rows", "reloaded_rows"), F.max("loaded_at").alias("newest")
+    )
+
+
+def _reloaded(added: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each key that both have, with its number of ``added`` rows as ``reloaded_rows``.
+
+    Of many facts, little more than those of the team-days that both have are shuffled.
+    """
+    keys, was_stored = added.columns, F.col("was_stored")
+    touched = materialize_as_table(added.select("matchup_id").distinct())
+    known = MatchupFilter(touched)(earlier).dropna(subset="matchup_id")
+    if not (reads_little(added) and reads_little(earlier)):
+        known = materialize_as_table(BloomFilter(added, *TEAM_DAY).possible(known))
+        added = materialize_as_table(BloomFilter(known, *TEAM_DAY).possible(added))
+    both = added.withColumn("was_stored", F.lit(False))
+    both = both.unionByName(known.withColumn("was_stored", F.lit(True)))
+
+    def count(rows: DataFrame) -> DataFrame:
+        reloaded = F.when(F.bool_or(was_stored), F.count_if(~was_stored))
+        return rows.groupBy(*keys).agg(reloaded.alias("reloaded_rows"))
+
+    return deal_out(both, keys).each(count).rows.where(F.col("reloaded_rows") > 0)

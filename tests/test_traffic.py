@@ -151,3 +151,8 @@ def test_streamed_performers_are_totalled_in_small_tasks(tasks_of):
 
 def test_rolling_form_is_summed_in_small_tasks(tasks_of):
     assert max(task.received for task in tasks_of("team_rolling_form")) < 3 * SHARE
+
+
+def test_a_load_shuffles_only_the_days_that_it_may_restate(tasks_of):
+    tasks = tasks_of("facts_incremental_load", cut_off=[at(days=67), at(days=68), None])
+    assert sum(task.sent for task in tasks) < FACTS
