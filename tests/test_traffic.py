@@ -156,3 +156,7 @@ def test_rolling_form_is_summed_in_small_tasks(tasks_of):
 def test_a_load_shuffles_only_the_days_that_it_may_restate(tasks_of):
     tasks = tasks_of("facts_incremental_load", cut_off=[at(days=67), at(days=68), None])
     assert sum(task.sent for task in tasks) < FACTS
+
+
+def test_corrected_standings_shuffle_only_corrected_days(tasks_of):
+    assert sum(task.sent for task in tasks_of("corrected_luck_standings")) < FACTS
