@@ -48,6 +48,11 @@ def with_matchup(sums: DataFrame, facts: DataFrame, schedule: DataFrame) -> Data
     return look_up(sums, schedule, ["matchup_id"], stored=facts)
 
 
+def by_matchup(facts: DataFrame, schedule: DataFrame, how: str = "inner", shares: int = 1) -> Split:
+    """Stored facts, dealt out by their matchup and joined with it in that one shuffle."""
+    return join_parts(deal_out(facts, ["matchup_id"], shares), schedule, ["matchup_id"], how)
+
+
 def in_weeks(rows: DataFrame, weeks: DataFrame) -> DataFrame:
     """The rows of the given league-weeks; each league may be in a different week."""
     return attach(rows, weeks, LEAGUE_WEEK, "left_semi")

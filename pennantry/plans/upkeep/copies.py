@@ -9,9 +9,22 @@ from pyspark.sql.types import DecimalType, IntegralType, StructField, TimestampT
 
 from pennantry.keys import LEAGUE, LEAGUE_WEEK
 from pennantry.operators.ordering import with_positions
+from pennantry.operators.sizes import reads_little
 from pennantry.operators.skew import attach, look_up
-from pennantry.operators.weeks import aggregate_by_week, is_complete, scheduled_sides, week_days
-from pennantry.runtime import materialize
+from pennantry.operators.weeks import (
+    aggregate_by_week,
+    by_matchup,
+    is_complete,
+    scheduled_sides,
+    week_days,
+)
+from pennantry.runtime import (
+    materialize,
+    materialize_as_table,
+    repeatable,
+    temporary_tables,
+    unsorted_writes,
+)
 from pennantry.sources import layout
 from pennantry.sources.releases import Releases, output_folder
 from pennantry.sources.schemas import PLAYER_FACTS, REPORT_TABLES, TEAM_FACTS
@@ -19,6 +32,8 @@ from pennantry.sources.season import Season, Source
 
 MAX_SMALL_TEAMS = 8
 MAX_MEDIUM_TEAMS = 12
+# A task writes a file for each grain and week, so it gets more rows, to keep the files few.
+SHARES_PER_WRITER = 4
 
 
 def source_snapshot(
@@ -42,12 +57,17 @@ def source_snapshot(
     season = Season.open(spark, source, check=True)
     tables = {table: season.table(table) for table in (*REPORT_TABLES, *extra_tables)}
     releases = Releases(spark, output_folder(spark, output, "source_snapshot"))
-    with releases.draft(buckets=buckets) as release:
+    with releases.draft(buckets=buckets) as release, temporary_tables(spark):
         facts = {table: tables.pop(table) for table in (TEAM_FACTS, PLAYER_FACTS)}
         release.write({**tables, "matchup": _with_age(season)})
         ages = release.read("matchup").select("matchup_id", layout.AGE)
-        laid_out = {table: _with_partitions(rows, ages) for table, rows in facts.items()}
-        release.write(laid_out, layout.PARTITIONS)
+        # One age per matchup, so that even a faulty schedule can't repeat a fact in the copy.
+        ages = ages.groupBy("matchup_id").agg(F.max(layout.AGE).alias(layout.AGE))
+        # Stored, so that the join doesn't take over the number of tasks of this aggregate.
+        ages = materialize_as_table(ages)
+        laid_out = {table: _with_partitions(rows, ages, buckets) for table, rows in facts.items()}
+        with unsorted_writes(spark):
+            release.write(laid_out, layout.PARTITIONS)
     snapshot = Season(spark, release.read)
     profiles = (_describe(table, snapshot.table(table)) for table in (*tables, *facts))
     return reduce(DataFrame.union, profiles)
@@ -101,12 +121,14 @@ def _with_age(season: Season) -> DataFrame:
     return matchups.withColumn(layout.AGE, layout.age(F.col(layout.AGE)))
 
 
-def _with_partitions(facts: DataFrame, ages: DataFrame) -> DataFrame:
-    # One age per matchup, so that even a faulty schedule can't repeat a fact in the copy.
-    ages = ages.groupBy("matchup_id").agg(F.max(layout.AGE).alias(layout.AGE))
+def _with_partitions(facts: DataFrame, ages: DataFrame, buckets: int | None) -> DataFrame:
+    """Many facts are dealt out by matchup here, unless their buckets will do that."""
+    if buckets or reads_little(facts):
+        aged = look_up(facts, ages, ["matchup_id"], "left")
+    else:
+        aged = by_matchup(repeatable(facts), ages, "left", SHARES_PER_WRITER).rows
     partitions = {layout.GRAIN: layout.grain(), layout.AGE: layout.age(F.col(layout.AGE))}
-    laid_out = look_up(facts, ages, ["matchup_id"], "left").withColumns(partitions)
-    return laid_out.select(*facts.columns, *partitions)
+    return aged.withColumns(partitions).select(*facts.columns, *partitions)
 
 
 def _describe(table: str, rows: DataFrame) -> DataFrame:

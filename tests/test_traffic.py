@@ -160,3 +160,8 @@ def test_a_load_shuffles_only_the_days_that_it_may_restate(tasks_of):
 
 def test_corrected_standings_shuffle_only_corrected_days(tasks_of):
     assert sum(task.sent for task in tasks_of("corrected_luck_standings")) < FACTS
+
+
+def test_a_snapshot_is_written_by_more_tasks_as_it_grows(tasks_of):
+    tasks = tasks_of("source_snapshot")
+    assert max(task.received for task in tasks if task.stored) < FACTS / 4
