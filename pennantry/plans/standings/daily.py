@@ -14,7 +14,7 @@ from pennantry.functions.results import leading_team, plays_as
 from pennantry.keys import DAY, LEAGUE_TEAM, LEAGUE_WEEK, TEAM_DAY
 from pennantry.operators.games import contests
 from pennantry.operators.skew import deal_out
-from pennantry.operators.weeks import with_league, with_matchup
+from pennantry.operators.weeks import by_matchup, with_league
 from pennantry.sources.season import Season, Source
 
 
@@ -25,14 +25,16 @@ def matchup_comebacks(spark: SparkSession, source: Source) -> DataFrame:
     day from which it led without a break. Both are null if the matchup ends level.
     """
     season = Season.open(spark, source)
-    schedule = contests(season.schedule)
+    facts = season.team_facts.where(is_dated_daily()).select(*TEAM_DAY, "points")
+    return by_matchup(facts, contests(season.schedule)).each(_comebacks).rows
+
+
+def _comebacks(facts: DataFrame) -> DataFrame:
     is_home, is_away = plays_as("home"), plays_as("away")
     swing = F.when(is_home, F.col("points")).otherwise(-F.col("points"))
-    facts = season.team_facts.where(is_dated_daily())
     days = (
-        with_matchup(facts.groupBy(*TEAM_DAY).agg(total_points().alias("points")), facts, schedule)
-        .where(is_home | is_away)
-        .groupBy(*schedule.columns, DAY)
+        facts.where(is_home | is_away)
+        .groupBy("matchup_id", *LEAGUE_WEEK, "home_team_id", "away_team_id", DAY)
         .agg(
             total_points(swing).alias("swing"),
             F.bool_or(is_home).alias("has_home"),

@@ -165,3 +165,7 @@ def test_corrected_standings_shuffle_only_corrected_days(tasks_of):
 def test_a_snapshot_is_written_by_more_tasks_as_it_grows(tasks_of):
     tasks = tasks_of("source_snapshot")
     assert max(task.received for task in tasks if task.stored) < FACTS / 4
+
+
+def test_comebacks_are_followed_in_small_tasks(tasks_of):
+    assert max(task.received for task in tasks_of("matchup_comebacks")) < 3 * SHARE
