@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from pennantry.functions.facts import is_daily, is_dated_daily, is_weekly, last_loaded
 from pennantry.functions.points import sum_points, total_points, with_double_points
 from pennantry.functions.results import SIDES, higher_side, plays_as, sums
-from pennantry.keys import DAY, LEAGUE, LEAGUE_WEEK, TEAM_DAY, TEAM_WEEK
+from pennantry.keys import DAY, LEAGUE, LEAGUE_WEEK, TEAM_WEEK
 from pennantry.operators import luck, performers
 from pennantry.operators.skew import attach, deal_out
-from pennantry.operators.weeks import with_matchup
+from pennantry.operators.weeks import by_matchup
 from pennantry.runtime import temporary_tables
 from pennantry.sources.schemas import PLAYER_FACTS, TEAM_FACTS
 from pennantry.sources.season import Source
@@ -29,21 +29,20 @@ def stream_live_scores(
     feed = Feed(spark, source, output, pace)
     team_day = [*MATCHUP, "is_home", "is_away", DAY]
 
-    def latest_versions(rows: DataFrame, keys: list[str] = team_day) -> DataFrame:
-        latest = rows.groupBy(*keys).agg(last_loaded("points").alias("latest"))
-        return latest.select(*keys, "latest.*")
+    def latest_versions(rows: DataFrame) -> DataFrame:
+        latest = rows.groupBy(*team_day).agg(last_loaded("points").alias("latest"))
+        return latest.select(*team_day, "latest.*")
+
+    def of_both_sides(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumns({f"is_{side}": plays_as(side) for side in SIDES})
+        return latest_versions(rows.where(F.col("is_home") | F.col("is_away")))
 
     ledger = Ledger(feed.table("team_days", MATCHUP, BY_WEEK), latest_versions)
     scoreboard = feed.table("scoreboard", ["matchup_id"])
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        rows = (
-            with_matchup(latest_versions(batch, TEAM_DAY), batch, feed.season().schedule)
-            .withColumns({f"is_{side}": plays_as(side) for side in SIDES})
-            .where(F.col("is_home") | F.col("is_away"))
-        )
-        days = ledger.add(rows.select(*team_day, "loaded_at", "points"), batch_id)
-        scoreboard.replace(_live_scores(days))
+        days = by_matchup(batch, feed.season().schedule).each(of_both_sides).rows
+        scoreboard.replace(_live_scores(ledger.add(days, batch_id)))
 
     facts = feed.stream(TEAM_FACTS).where(is_dated_daily()).drop("league_id")
     return with_double_points(feed.run(facts, absorb, scoreboard))

@@ -169,3 +169,7 @@ def test_a_snapshot_is_written_by_more_tasks_as_it_grows(tasks_of):
 
 def test_comebacks_are_followed_in_small_tasks(tasks_of):
     assert max(task.received for task in tasks_of("matchup_comebacks")) < 3 * SHARE
+
+
+def test_live_scores_are_kept_in_small_tasks(tasks_of):
+    assert max(task.received for task in tasks_of("stream_live_scores")) < 3 * SHARE
