@@ -11,12 +11,12 @@ from pennantry.functions.points import (
     with_double_points,
 )
 from pennantry.functions.results import plays_as
-from pennantry.keys import LEAGUE, LEAGUE_WEEK, MATCHUP_TEAM, PLAYER_DAY, TEAM_WEEK
+from pennantry.keys import LEAGUE, LEAGUE_WEEK, MATCHUP_TEAM, PLAYER_DAY, TEAM_DAY, TEAM_WEEK
 from pennantry.operators.games import contests
 from pennantry.operators.lineups import best_days
 from pennantry.operators.performers import best_player, scoring_rows
-from pennantry.operators.sizes import broadcast_if_small
-from pennantry.operators.skew import attach
+from pennantry.operators.sizes import broadcast_if_small, task_count
+from pennantry.operators.skew import attach, set_apart_hot_keys
 from pennantry.operators.weeks import aggregate_by_week, with_matchup
 from pennantry.sources.season import Season, Source
 
@@ -120,13 +120,15 @@ def slot_points_rollup(spark: SparkSession, source: Source) -> DataFrame:
 def _lineup_totals(season: Season) -> DataFrame:
     rules = season.rules
     slot, points = F.col("lineup_slot_id"), F.col("points")
-    kept = (
+    facts = (
         season.player_facts.where(is_dated_daily() & slot.isNotNull())
         .withColumn("points", F.zeroifnull(to_hundredths(points)))
-        .groupBy(*PLAYER_DAY)
-        .agg(last_loaded("points", "lineup_slot_id").alias("latest"))
-        .select(*PLAYER_DAY, "latest.*")
+        .select(*PLAYER_DAY, "loaded_at", points, slot)
     )
+    # One shuffle serves both the choice of versions and the lineups. Floods collapse before it.
+    tasks, split = task_count(facts), set_apart_hot_keys(facts, TEAM_DAY)
+    facts = split.each(lambda rows: rows, if_large=_latest_versions).rows
+    kept = _latest_versions(facts.repartition(tasks, *TEAM_DAY))
     eligibility = (
         kept.where(rules.is_started())
         .select("player_id", slot)
@@ -138,9 +140,14 @@ def _lineup_totals(season: Season) -> DataFrame:
     player_count = season.player_facts.select("player_id").distinct().count()
     eligibility = broadcast_if_small(eligibility, player_count)
     candidates = attach(kept.where(rules.is_available()), eligibility, ["player_id"])
-    days = best_days(candidates.withColumn("is_started", rules.is_started()))
+    days = best_days(candidates.withColumn("is_started", rules.is_started()), tasks)
     return days.groupBy(*MATCHUP_TEAM).agg(
         F.count("*").alias("days"),
         from_hundredths(F.sum("actual")).alias("actual_points"),
         from_hundredths(F.sum("best")).alias("best_points"),
     )
+
+
+def _latest_versions(facts: DataFrame) -> DataFrame:
+    latest = last_loaded("points", "lineup_slot_id").alias("latest")
+    return facts.groupBy(*PLAYER_DAY).agg(latest).select(*PLAYER_DAY, "latest.*")

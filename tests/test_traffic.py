@@ -173,3 +173,7 @@ def test_comebacks_are_followed_in_small_tasks(tasks_of):
 
 def test_live_scores_are_kept_in_small_tasks(tasks_of):
     assert max(task.received for task in tasks_of("stream_live_scores")) < 3 * SHARE
+
+
+def test_bench_losses_shuffle_the_facts_once(tasks_of):
+    assert sum(task.sent for task in tasks_of("bench_losses")) < 1.5 * FACTS
