@@ -177,3 +177,15 @@ def test_live_scores_are_kept_in_small_tasks(tasks_of):
 
 def test_bench_losses_shuffle_the_facts_once(tasks_of):
     assert sum(task.sent for task in tasks_of("bench_losses")) < 1.5 * FACTS
+
+
+def test_best_lineups_shuffle_the_facts_once(tasks_of):
+    assert sum(task.sent for task in tasks_of("best_lineup_points")) < 1.5 * FACTS
+
+
+def test_a_flood_of_versions_leaves_one_for_the_lineup(spark, tables):
+    versions = [player_fact(1, 1, 1, 1, 0, n, loaded=at(minutes=n)) for n in range(100)]
+    others = [player_fact(1, 1, 2, 1, 16, 150), player_fact(1, 1, 2, 2, 0, 1)]
+    with as_if_huge(spark, rows_per_task=20):
+        best = QUERIES["best_lineup_points"](spark, tables(player_facts=versions + others))
+        assert rows(best) == [(1, 1, 2, 100.0, 151.0)]
