@@ -66,9 +66,12 @@ def aggregate_by_week(
     Each measure aggregates the column of its name and must be able to merge its own results, as
     a sum or a minimum can. A schedule that fits a broadcast is joined during the scan. A larger
     one costs a shuffle, so the facts are first reduced per matchup and only the result moves.
+    Many facts by player hardly reduce in the scan, so those are dealt out by matchup instead.
     """
     aggregates = [measure(name).alias(name) for name, measure in measures.items()]
     if not will_broadcast(schedule.select("matchup_id", *LEAGUE_WEEK)):
+        if "player_id" in keys and not reads_little(facts):
+            return _dealt_sums(facts, schedule, keys, aggregates).groupBy(*keys).agg(*aggregates)
         own_keys = [key for key in keys if key not in LEAGUE_WEEK]
         facts = facts.groupBy("matchup_id", *own_keys).agg(*aggregates)
     return with_week(facts, schedule).groupBy(*keys).agg(*aggregates)

@@ -16,7 +16,7 @@ from pennantry.keys import DAY, HOLDING, LEAGUE, LEAGUE_PLAYER, LEAGUE_TEAM, PLA
 from pennantry.operators.performers import best_player, scoring_rows
 from pennantry.operators.sizes import measured
 from pennantry.operators.skew import attach
-from pennantry.operators.weeks import aggregate_by_week, with_week
+from pennantry.operators.weeks import aggregate_by_week, aggregate_within, with_week
 from pennantry.runtime import materialize
 from pennantry.sources.season import Season, Source
 
@@ -110,7 +110,9 @@ def pickup_value(spark: SparkSession, source: Source, opening_days: int = 7) ->
     """
     season = Season.open(spark, source)
     rows = _held_days(season).withColumnRenamed(DAY, "first_day").dropna(subset="first_day")
-    held = aggregate_by_week(rows, season.schedule, HOLDING, points=total_points, first_day=F.min)
+    held = aggregate_within(
+        LEAGUE_TEAM, rows, season.schedule, HOLDING, points=total_points, first_day=F.min
+    ).rows
     team_start = F.min("first_day").over(Window.partitionBy(*LEAGUE_TEAM)).cast("long")
     is_pickup, points = F.col("is_pickup"), F.col("points")
     best = best_player(is_pickup)

@@ -189,3 +189,7 @@ def test_a_flood_of_versions_leaves_one_for_the_lineup(spark, tables):
     with as_if_huge(spark, rows_per_task=20):
         best = QUERIES["best_lineup_points"](spark, tables(player_facts=versions + others))
         assert rows(best) == [(1, 1, 2, 100.0, 151.0)]
+
+
+def test_pickups_are_valued_in_small_tasks(tasks_of):
+    assert max(task.received for task in tasks_of("pickup_value")) < 3 * SHARE
