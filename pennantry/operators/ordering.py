@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennantry.functions.markup import join_in_order
-from pennantry.operators.sizes import broadcast_if_small, reads_little
+from pennantry.operators.sizes import broadcast_if_small, measured, reads_little
 from pennantry.operators.skew import Split, attach, split_by_size
-from pennantry.runtime import materialize
+from pennantry.runtime import materialize, materialize_as_table
 
 Order = Sequence[Column | str]
 
@@ -115,9 +115,26 @@ def medians(
         .agg((F.sum(copies) if copies else F.count("*")).alias("copies"))
     )
     placed = with_positions(histogram, keys, [value], {"rows": F.col("copies")})
-    lower = value_at(value, F.shiftright(F.col("rows_total") + 1, 1))
-    upper = value_at(value, F.shiftright("rows_total", 1) + 1)
-    return placed.groupBy(*keys).agg(((lower + upper) * F.lit(Decimal("0.5"))).alias(name))
+    return placed.groupBy(*keys).agg(_halfway(*_middle_values(value)).alias(name))
+
+
+def with_median(split: Split, keys: Sequence[str], value: str, name: str) -> Split:
+    """Give each row the ``medians`` of its ``keys``, which lie within the groups of ``split``.
+
+    The groups that fit a task need no join for that, and no shuffle if they are dealt out.
+    """
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        middle = (each.over(Window.partitionBy(*keys)) for each in _middle_values(value))
+        placed = with_positions(rows, keys, [value], weights, groups_fit=True)
+        return placed.select(*rows.columns, _halfway(*middle).alias(name))
+
+    def by_join(rows: DataFrame) -> DataFrame:
+        rows = materialize_as_table(rows)
+        return attach(rows, measured(medians(rows, keys, value, name)), keys, "left")
+
+    weights = {"rows": F.col(value).isNotNull().cast("int")}
+    return split.each(by_window, if_large=by_join)
 
 
 def first_rows(
@@ -207,6 +224,15 @@ def with_pieces(
     )
 
 
+def _middle_values(value: str) -> tuple[Column, Column]:
+    lower = value_at(value, F.shiftright(F.col("rows_total") + 1, 1))
+    return lower, value_at(value, F.shiftright("rows_total", 1) + 1)
+
+
+def _halfway(lower: Column, upper: Column) -> Column:
+    return (lower + upper) * F.lit(Decimal("0.5"))
+
+
 def _slice(rows: DataFrame, keys: Sequence[str], order: Order, groups_fit: bool = False) -> _Slices:
     sort_columns = {
         f"_order_{index}": F.col(column) if isinstance(column, str) else column

@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from pennantry.functions.facts import count_days, day_set
 from pennantry.functions.points import total_points, with_double_points
 from pennantry.keys import LEAGUE, LEAGUE_TEAM, LEAGUE_WEEK
-from pennantry.operators.ordering import first_rows, medians
-from pennantry.operators.performers import PERFORMER, player_totals, scoring_rows, with_ranks
-from pennantry.operators.sizes import measured
-from pennantry.operators.skew import attach, look_up
+from pennantry.operators.ordering import first_rows, with_median
+from pennantry.operators.performers import (
+    PERFORMER,
+    player_totals,
+    scoring_rows,
+    totals_within,
+    with_ranks,
+)
+from pennantry.operators.skew import look_up
 from pennantry.operators.weeks import aggregate_by_week
-from pennantry.runtime import materialize
 from pennantry.sources.season import Season, Source
 
 PERCENTILES = (10, 50, 90, 99)
@@ -71,21 +75,21 @@ def player_value_over_median(spark: SparkSession, source: Source) -> DataFrame:
     position, so long weeks and generous scoring don't inflate a value.
     """
     season = Season.open(spark, source)
-    totals = player_totals(season)
-    weekly = materialize(totals.withColumn("point_total", F.zeroifnull("point_total")))
-    field = [*LEAGUE_WEEK, "position"]
     surplus = F.col("point_total") - F.col("baseline")
-    baselines = measured(medians(weekly, field, "point_total", "baseline"))
-    return with_double_points(
-        attach(weekly, baselines, field)
-        .groupBy(*LEAGUE_TEAM, *PERFORMER)
-        .agg(
+
+    def add_up(weeks: DataFrame) -> DataFrame:
+        return weeks.groupBy(*LEAGUE_TEAM, *PERFORMER).agg(
             F.count("*").alias("weeks"),
             total_points("point_total").alias("point_total"),
             F.sum(surplus).alias("value_over_median"),
             F.count_if(surplus > 0).alias("weeks_above"),
         )
+
+    weekly = totals_within(LEAGUE, season).each(
+        lambda totals: totals.withColumn("point_total", F.zeroifnull("point_total"))
     )
+    compared = with_median(weekly, [*LEAGUE_WEEK, "position"], "point_total", "baseline")
+    return with_double_points(compared.each(add_up).rows)
 
 
 def approx_points_quantiles(spark: SparkSession, source: Source, accuracy: int = 1000) -> DataFrame:

@@ -193,3 +193,7 @@ def test_a_flood_of_versions_leaves_one_for_the_lineup(spark, tables):
 
 def test_pickups_are_valued_in_small_tasks(tasks_of):
     assert max(task.received for task in tasks_of("pickup_value")) < 3 * SHARE
+
+
+def test_medians_are_compared_in_small_tasks(tasks_of):
+    assert max(task.received for task in tasks_of("player_value_over_median")) < 3 * SHARE
