@@ -74,7 +74,8 @@ def roster_stints(spark: SparkSession, source: Source) -> DataFrame:
     A stint ``is_current`` if it reaches the last week for which the team has any lineup.
     """
     season = Season.open(spark, source)
-    weeks = aggregate_by_week(
+    weeks = aggregate_within(
+        LEAGUE_TEAM,
         _held_days(season).withColumns(day_set()),
         season.schedule,
         [*TEAM_WEEK, "player_id", "day_block"],
@@ -92,8 +93,8 @@ def roster_stints(spark: SparkSession, source: Source) -> DataFrame:
         F.bool_or("is_current").alias("is_current"),
     ]
     return with_double_points(
-        weeks.repartition(*LEAGUE_TEAM)
-        .withColumns({"stint": stint, "is_current": is_latest})
+        weeks.rows.withColumn("is_current", is_latest)
+        .withColumn("stint", stint)
         .withColumns({"first_week": week, "last_week": week, "point_total": F.col("points")})
         .groupBy(*HOLDING, "stint", "day_block")
         .agg(*figures, F.bit_or("day_bits").alias("day_bits"))

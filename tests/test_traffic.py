@@ -197,3 +197,7 @@ def test_pickups_are_valued_in_small_tasks(tasks_of):
 
 def test_medians_are_compared_in_small_tasks(tasks_of):
     assert max(task.received for task in tasks_of("player_value_over_median")) < 3 * SHARE
+
+
+def test_stints_are_found_in_small_tasks(tasks_of):
+    assert max(task.received for task in tasks_of("roster_stints")) < 3 * SHARE
