@@ -1,7 +1,7 @@
 """Size checks, for choosing between a cheap way for small data and a safe way for large."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +60,17 @@ def task_count(rows: DataFrame, shares: int = 1) -> int:
     return max(math.ceil(needed), spark.sparkContext.defaultParallelism)
 
 
+def is_bucketed_by(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether the table that ``rows`` start from is stored in buckets by some of the ``keys``."""
+    table = rows._jdf.queryExecution().analyzed().collectLeaves().head()
+    if table.nodeName() != "LogicalRelation" or table.catalogTable().isEmpty():
+        return False
+    buckets = table.catalogTable().get().bucketSpec()
+    if buckets.isEmpty():
+        return False
+    return set(buckets.get().bucketColumnNames().mkString(",").split(",")) <= set(keys)
+
+
 def table_bytes(rows: DataFrame) -> Iterator[int]:
     """The stored size of each table behind ``rows``. If unknown, it is Spark's huge default."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()

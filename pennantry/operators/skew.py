@@ -7,7 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennantry.operators.sizes import broadcast_if_small, reads_little, task_count, will_broadcast
+from pennantry.operators.sizes import (
+    broadcast_if_small,
+    is_bucketed_by,
+    reads_little,
+    task_count,
+    will_broadcast,
+)
 from pennantry.runtime import materialize, rows_per_task, shuffle_partitions
 
 SAMPLED_ROWS_PER_TASK = 400
@@ -92,9 +98,13 @@ def deal_out(facts: DataFrame, keys: Sequence[str], shares: int = 1) -> Split:
 
     Later steps within those groups need no shuffle of their own. Adaptive execution would size the
     tasks by compressed bytes, and give each millions of these narrow rows. The facts of hot keys
-    stay where they are, so that an aggregate can reduce them before they move.
+    stay where they are, so that an aggregate can reduce them before they move. Facts in buckets
+    by these keys were dealt out when they were stored.
     """
-    tasks, split = task_count(facts, shares), set_apart_hot_keys(facts, keys)
+    split = set_apart_hot_keys(facts, keys)
+    if is_bucketed_by(facts, keys):
+        return split
+    tasks = task_count(facts, shares)
     return split.each(lambda rows: rows.repartition(tasks, *keys), if_large=lambda rows: rows)
 
 
