@@ -4,6 +4,8 @@ A score meets every score that its opponent has in that week, so repeated rows m
 pairs are counted, never built: equal scores travel as one row with their number of ``copies``.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,9 @@ from pennantry.functions.facts import is_weekly
 from pennantry.functions.results import RECORD, record_text, sums
 from pennantry.keys import LEAGUE, LEAGUE_TEAM, LEAGUE_WEEK, MATCHUP_TEAM, TEAM_WEEK
 from pennantry.operators.ordering import nulls_last, weight_after, with_positions
-from pennantry.operators.skew import count_copies
+from pennantry.operators.sizes import reads_little
+from pennantry.operators.skew import count_copies, deal_out
+from pennantry.runtime import materialize
 from pennantry.sources.season import Season
 
 MEDIAN_RECORD = ["luck_wins", "luck_losses", "luck_ties"]
@@ -37,9 +41,20 @@ def outcomes(scores: DataFrame) -> DataFrame:
     The median is taken over all scores, so a bye moves it, while ranks count only the pairs.
     A win from the lower half of the ranks earns luck and a loss from the upper half costs it,
     one point for each place away from the other half.
+
+    One shuffle of the scores serves both the pairs and the ranks of the league-weeks that fit a
+    task. Only larger ones are measured and sliced for each of the two.
     """
+    if not reads_little(scores):
+        scores = materialize(scores)
+    weeks = deal_out(scores, LEAGUE_WEEK)
+    return weeks.each(partial(_outcomes, groups_fit=True), if_large=_outcomes).rows
+
+
+def _outcomes(scores: DataFrame, groups_fit: bool = False) -> DataFrame:
     weights = {"pairs": F.col("pairs"), "scores": _if_scored(F.col("copies"))}
-    placed = with_positions(_face_opponents(scores), LEAGUE_WEEK, nulls_last("points"), weights)
+    faced = _face_opponents(scores, groups_fit)
+    placed = with_positions(faced, LEAGUE_WEEK, nulls_last("points"), weights, groups_fit)
 
     # A score is above the median exactly if at least half of all scores are below it.
     above_median = 2 * F.col("scores_before") >= F.col("scores_total")
@@ -98,7 +113,7 @@ def chart(table: DataFrame) -> DataFrame:
     return placed.select(*LEAGUE_TEAM, chart_order, *chart_columns())
 
 
-def _face_opponents(scores: DataFrame) -> DataFrame:
+def _face_opponents(scores: DataFrame, groups_fit: bool) -> DataFrame:
     """Count each score's pairs, wins, losses and ties by sorting it among its opponent's."""
     roles = [
         F.struct(F.col(team).alias("among"), F.lit(is_guest).alias("is_guest"))
@@ -110,6 +125,7 @@ def _face_opponents(scores: DataFrame) -> DataFrame:
         [*LEAGUE_WEEK, "among"],
         ["points"],
         {"rivals": hosts, "scores": _if_scored(hosts)},
+        groups_fit,
     )
     record = (F.col("scores_before"), weight_after("scores"), F.col("scores_tied"))
     return placed.where("is_guest").select(

@@ -7,13 +7,17 @@ from typing import NamedTuple
 
 import pytest
 
+from pennantry import Season
 from pennantry.catalog import QUERIES, plain_sql
+from pennantry.operators import luck
+from pennantry.runtime import materialize_as_table
 from pennantry.sources.schemas import PLAYER_FACTS, TEAM_FACTS
 from tests.support import (
     as_if_huge,
     assert_as_stated,
     at,
     correction,
+    played,
     player_fact,
     rows,
     team_fact,
@@ -88,6 +92,19 @@ def event_log(spark, folder):
         log.stop()
 
 
+def logged_tasks(log) -> list[Task]:
+    events = map(json.loads, log.read_text().splitlines())
+    return [
+        Task(
+            task["Shuffle Read Metrics"]["Total Records Read"],
+            task["Shuffle Write Metrics"]["Shuffle Records Written"],
+            task["Output Metrics"]["Records Written"],
+        )
+        for event in events
+        if (task := event.get("Task Metrics"))
+    ]
+
+
 @pytest.fixture
 def tasks_of(spark, source, tmp_path):
     """Runs a query the way it runs on huge data, checks its rows, and returns its tasks."""
@@ -100,16 +117,7 @@ def tasks_of(spark, source, tmp_path):
                 assert_as_stated(result, source, name)
             else:
                 assert rows(result) == expected != []
-        events = map(json.loads, log.read_text().splitlines())
-        return [
-            Task(
-                task["Shuffle Read Metrics"]["Total Records Read"],
-                task["Shuffle Write Metrics"]["Shuffle Records Written"],
-                task["Output Metrics"]["Records Written"],
-            )
-            for event in events
-            if (task := event.get("Task Metrics"))
-        ]
+        return logged_tasks(log)
 
     return run
 
@@ -162,6 +170,21 @@ def test_corrected_standings_shuffle_only_corrected_days(tasks_of):
     assert sum(task.sent for task in tasks_of("corrected_luck_standings")) < FACTS
 
 
+def test_one_shuffle_of_the_scores_serves_pairs_and_ranks(spark, tables, tmp_path):
+    games = [
+        (home // 20, week, home, home * week % 13, home + 1, (home + week) % 13)
+        for home, week in product(range(0, 400, 2), range(1, 11))
+    ]
+    scores = materialize_as_table(luck.weekly_scores(Season.open(spark, tables(**played(*games)))))
+    expected = rows(luck.outcomes(scores))
+    with as_if_huge(spark, SHARE), event_log(spark, tmp_path) as log:
+        assert rows(luck.outcomes(scores)) == expected
+    tasks = logged_tasks(log)
+    assert len(expected) == 2 * len(games)
+    assert sum(task.sent for task in tasks) < 1.5 * len(expected)
+    assert max(task.received for task in tasks) < 3 * SHARE
+
+
 def test_a_snapshot_is_written_by_more_tasks_as_it_grows(tasks_of):
     tasks = tasks_of("source_snapshot")
     assert max(task.received for task in tasks if task.stored) < FACTS / 4
