@@ -12,18 +12,19 @@ from pennantry.keys import TEAM_DAY
 DAY_SCHEMA = "matchup_id long, team_id long, scoring_period_id int, actual long, best long"
 
 
-def best_days(candidates: DataFrame, tasks: int) -> DataFrame:
+def best_days(candidates: DataFrame, tasks: int, keys: Sequence[str] = TEAM_DAY) -> DataFrame:
     """The ``actual`` and the ``best`` possible points of each team-day that has a starter.
 
     A candidate row has whole-number ``points``, its ``lineup_slot_id``, whether it ``is_started``
     and the ``slots`` that its player may take. The started rows' slots are the day's seats.
     Sorted days stream through Python in batches, so no task holds more than a batch and a day.
-    Candidates that are partitioned by team-day into ``tasks`` already are not shuffled again.
+    Candidates are dealt out to ``tasks`` by ``keys``, which must keep each team-day together.
+    If they are partitioned that way already, they are not shuffled again.
     """
     slots = F.concat_ws(",", F.col("slots").cast("array<string>")).alias("slots")
     return (
-        candidates.select(*TEAM_DAY, "points", "lineup_slot_id", "is_started", slots)
-        .repartition(tasks, *TEAM_DAY)
+        candidates.repartition(tasks, *keys)
+        .select(*TEAM_DAY, "points", "lineup_slot_id", "is_started", slots)
         .sortWithinPartitions(*TEAM_DAY, F.desc("points"), F.desc("is_started"))
         .mapInPandas(lambda batches: map(_score_days, _whole_days(batches)), DAY_SCHEMA)
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennantry.functions.facts import is_daily, is_dated_daily, last_loaded
+from pennantry.functions.facts import day_set, is_daily, is_dated_daily, last_loaded
 from pennantry.functions.points import (
     from_hundredths,
     to_hundredths,
@@ -11,15 +11,19 @@ from pennantry.functions.points import (
     with_double_points,
 )
 from pennantry.functions.results import plays_as
-from pennantry.keys import LEAGUE, LEAGUE_WEEK, MATCHUP_TEAM, PLAYER_DAY, TEAM_DAY, TEAM_WEEK
+from pennantry.keys import DAY, LEAGUE, LEAGUE_WEEK, MATCHUP_TEAM, PLAYER_DAY, TEAM_WEEK
 from pennantry.operators.games import contests
 from pennantry.operators.lineups import best_days
 from pennantry.operators.performers import best_player, scoring_rows
-from pennantry.operators.sizes import broadcast_if_small, task_count
+from pennantry.operators.sizes import broadcast_if_small, reads_little, task_count
 from pennantry.operators.skew import attach, set_apart_hot_keys
 from pennantry.operators.weeks import aggregate_by_week, with_matchup
+from pennantry.runtime import materialize_as_table, short_scans
 from pennantry.sources.season import Season, Source
 
+# A team's days in a matchup stay together, up to a block of them, so that one task can sum them.
+TEAM_BLOCK = [*MATCHUP_TEAM, "day_block"]
+
 
 def bench_points(spark: SparkSession, source: Source) -> DataFrame:
     """The points each team left on its bench each week, and the benched player who cost most."""
@@ -120,15 +124,17 @@ def slot_points_rollup(spark: SparkSession, source: Source) -> DataFrame:
 def _lineup_totals(season: Season) -> DataFrame:
     rules = season.rules
     slot, points = F.col("lineup_slot_id"), F.col("points")
+    # The columns that the rows of a lineup tend to share come first: together they compress best.
     facts = (
         season.player_facts.where(is_dated_daily() & slot.isNotNull())
         .withColumn("points", F.zeroifnull(to_hundredths(points)))
-        .select(*PLAYER_DAY, "loaded_at", points, slot)
+        .withColumns(day_set())
+        .select(*TEAM_BLOCK, DAY, "loaded_at", "player_id", slot, points)
     )
     # One shuffle serves both the choice of versions and the lineups. Floods collapse before it.
-    tasks, split = task_count(facts), set_apart_hot_keys(facts, TEAM_DAY)
+    tasks, split = task_count(facts), set_apart_hot_keys(facts, TEAM_BLOCK)
     facts = split.each(lambda rows: rows, if_large=_latest_versions).rows
-    kept = _latest_versions(facts.repartition(tasks, *TEAM_DAY))
+    kept = _latest_versions(facts.repartition(tasks, *TEAM_BLOCK))
     eligibility = (
         kept.where(rules.is_started())
         .select("player_id", slot)
@@ -140,14 +146,19 @@ def _lineup_totals(season: Season) -> DataFrame:
     player_count = season.player_facts.select("player_id").distinct().count()
     eligibility = broadcast_if_small(eligibility, player_count)
     candidates = attach(kept.where(rules.is_available()), eligibility, ["player_id"])
-    days = best_days(candidates.withColumn("is_started", rules.is_started()), tasks)
-    return days.groupBy(*MATCHUP_TEAM).agg(
+    days = best_days(candidates.withColumn("is_started", rules.is_started()), tasks, TEAM_BLOCK)
+    totals = days.groupBy(*MATCHUP_TEAM).agg(
         F.count("*").alias("days"),
         from_hundredths(F.sum("actual")).alias("actual_points"),
         from_hundredths(F.sum("best")).alias("best_points"),
     )
+    if reads_little(facts):
+        return totals
+    with short_scans(season.spark, tasks):
+        return materialize_as_table(totals)
 
 
 def _latest_versions(facts: DataFrame) -> DataFrame:
     latest = last_loaded("points", "lineup_slot_id").alias("latest")
-    return facts.groupBy(*PLAYER_DAY).agg(latest).select(*PLAYER_DAY, "latest.*")
+    days = facts.groupBy(*PLAYER_DAY, "day_block").agg(latest)
+    return days.select("*", "latest.*").select(facts.columns)

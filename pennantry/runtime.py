@@ -1,6 +1,7 @@
 """Session settings and scratch space."""
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 ROWS_PER_TASK = "spark.pennantry.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 OPEN_FILES_PER_TASK = 64
+LEAST_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+# Shorter scans would cut a shuffle into blocks that are too small to compress well.
+SHARES_PER_SCAN = 4
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -127,12 +131,15 @@ def external_name(spark: SparkSession) -> Iterator[str]:
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one of Spark's settings for the length of a block."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
@@ -141,3 +148,13 @@ def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
     Spark would otherwise sort all of the task's rows by folder first, and spill them.
     """
     return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES_PER_TASK))
+
+
+def short_scans(spark: SparkSession, shares: int) -> AbstractContextManager[None]:
+    """A block in which files with ``shares`` times a task's rows are read a few shares at a time.
+
+    Spark sizes scans by stored bytes, so one task may read tens of millions of narrow rows. Ahead
+    of a shuffle into many tasks, it would hold them all to sort them by target, and spill them.
+    """
+    usual = int(spark.conf.get(LEAST_SCAN_TASKS, None) or spark.sparkContext.defaultParallelism)
+    return setting(spark, LEAST_SCAN_TASKS, str(max(usual, math.ceil(shares / SHARES_PER_SCAN))))

@@ -20,6 +20,7 @@ from tests.support import (
     played,
     player_fact,
     rows,
+    settings,
     team_fact,
     write_file,
     write_tables,
@@ -206,6 +207,29 @@ def test_best_lineups_shuffle_the_facts_once(tasks_of):
     assert sum(task.sent for task in tasks_of("best_lineup_points")) < 1.5 * FACTS
 
 
+def test_lineups_are_read_by_more_tasks_as_the_facts_grow(spark, tasks_of):
+    least_tasks = "spark.sql.files.minPartitionNum"
+    with settings(spark, {least_tasks: 1, "spark.sql.files.openCostInBytes": 0}):
+        assert max(task.sent for task in tasks_of("best_lineup_points")) < FACTS / 4
+        assert spark.conf.get(least_tasks) == "1"
+
+
+def test_lineup_days_are_summed_where_they_are_solved(spark, tasks_of):
+    before = spark.conf.getAll
+    tasks = tasks_of("best_lineup_points")
+    assert sum(task.sent for task in tasks if task.received) < len(SIDES) * len(DAYS)
+    assert spark.conf.getAll == before
+
+
+def test_lineups_of_a_long_matchup_add_up_across_tasks(spark, tables):
+    days = range(-70, 200, 10)
+    facts = [player_fact(1, 1, n, day, slot, n) for day in days for n, slot in ((1, 0), (2, 16))]
+    source = tables(player_facts=[*facts, player_fact(2, 2, 2, 1, 0, 5)])
+    with as_if_huge(spark, rows_per_task=20):
+        best = QUERIES["best_lineup_points"](spark, source)
+        assert rows(best) == [(1, 1, 27, 27.0, 54.0), (2, 2, 1, 5.0, 5.0)]
+
+
 def test_a_flood_of_versions_leaves_one_for_the_lineup(spark, tables):
     versions = [player_fact(1, 1, 1, 1, 0, n, loaded=at(minutes=n)) for n in range(100)]
     others = [player_fact(1, 1, 2, 1, 16, 150), player_fact(1, 1, 2, 2, 0, 1)]
@@ -214,6 +238,15 @@ def test_a_flood_of_versions_leaves_one_for_the_lineup(spark, tables):
         assert rows(best) == [(1, 1, 2, 100.0, 151.0)]
 
 
+def test_a_flood_over_many_days_collapses_before_the_lineups(spark, tables, tmp_path):
+    versions = product(range(1, 21), range(100))
+    flood = [player_fact(1, 1, 1, day, 0, n, loaded=at(days=day, minutes=n)) for day, n in versions]
+    with as_if_huge(spark, SHARE), event_log(spark, tmp_path) as log:
+        best = QUERIES["best_lineup_points"](spark, tables(player_facts=flood))
+        assert rows(best) == [(1, 1, 20, 1980.0, 1980.0)]
+    assert max(task.received for task in logged_tasks(log)) < SHARE
+
+
 def test_pickups_are_valued_in_small_tasks(tasks_of):
     assert max(task.received for task in tasks_of("pickup_value")) < 3 * SHARE
 
