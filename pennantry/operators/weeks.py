@@ -24,11 +24,12 @@ def with_week(facts: DataFrame, schedule: DataFrame) -> DataFrame:
     return facts.drop("league_id").join(schedule.select("matchup_id", *LEAGUE_WEEK), "matchup_id")
 
 
-def with_league(facts: DataFrame, schedule: DataFrame) -> DataFrame:
+def with_league(facts: DataFrame, schedule: DataFrame, reused: bool = False) -> DataFrame:
     """Like ``with_week``, but only the league, which takes no shuffle of all the stored ``facts``.
 
     Each distinct claim that facts make about their matchup's league is checked once. Facts whose
-    claim is confirmed stay as they are, and the others are joined with the schedule.
+    claim is confirmed stay as they are, and the others are joined with the schedule. If the
+    result is ``reused``, those others are stored, so that each use scans the facts only once.
     """
     claim = ["matchup_id", *LEAGUE]
     leagues = schedule.select(claim)
@@ -39,7 +40,10 @@ def with_league(facts: DataFrame, schedule: DataFrame) -> DataFrame:
     confirmed = leagues.groupBy("matchup_id").agg(only_league)
     unconfirmed = materialize(facts.select(claim).distinct().join(confirmed, claim, "left_anti"))
     doubted = BloomFilter(unconfirmed, *claim)
-    joined = look_up(doubted.possible(facts).drop(*LEAGUE), leagues, ["matchup_id"])
+    others = doubted.possible(facts).drop(*LEAGUE)
+    joined = look_up(materialize_as_table(others) if reused else others, leagues, ["matchup_id"])
+    if reused:
+        joined = materialize_as_table(joined)
     return joined.unionByName(doubted.impossible(facts))
 
 

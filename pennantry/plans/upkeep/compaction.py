@@ -7,7 +7,7 @@ from pennantry.functions.facts import last_loaded
 from pennantry.functions.points import with_double_points
 from pennantry.keys import PLAYER_DAY, TEAM_DAY
 from pennantry.operators.repeats import set_apart_repeats
-from pennantry.runtime import temporary_tables
+from pennantry.runtime import materialize_as_table, temporary_tables
 from pennantry.sources.releases import Releases, output_folder
 from pennantry.sources.schemas import PLAYER_FACTS, SCHEMAS, TEAM_FACTS
 from pennantry.sources.season import Season, Source
@@ -38,20 +38,28 @@ def team_facts_compaction(
         return _store(TEAM_FACTS, latest, output)
 
 
-def latest_player_facts(season: Season) -> DataFrame:
-    return _latest(season, PLAYER_FACTS, PLAYER_DAY, ["points", "lineup_slot_id", "league_id"])
+def latest_player_facts(season: Season, reused: bool = False) -> DataFrame:
+    tie_breakers = ["points", "lineup_slot_id", "league_id"]
+    return _latest(season, PLAYER_FACTS, PLAYER_DAY, tie_breakers, reused)
 
 
-def _latest(season: Season, table: str, keys: list[str], tie_breakers: list[str]) -> DataFrame:
-    """Facts that have only one version go from the scan straight to the result."""
+def _latest(
+    season: Season, table: str, keys: list[str], tie_breakers: list[str], reused: bool = False
+) -> DataFrame:
+    """Facts that have only one version go from the scan straight to the result.
+
+    If that is ``reused``, the versions chosen for the others are stored, and so chosen only once.
+    """
     single, others = set_apart_repeats(season.table(table).select(SCHEMAS[table].names), keys)
-    return (
+    chosen = (
         others.groupBy(*keys, "agg_type")
         .agg(last_loaded(*tie_breakers).alias("kept"), F.count("*").alias("versions"))
         .select("*", "kept.*")
         .select(*SCHEMAS[table].names, "versions")
-        .union(single.withColumn("versions", F.lit(1)))
     )
+    if reused:
+        chosen = materialize_as_table(chosen)
+    return chosen.union(single.withColumn("versions", F.lit(1)))
 
 
 def _store(table: str, latest: DataFrame, output: str | None) -> DataFrame:

@@ -7,7 +7,7 @@ from pennantry.functions.facts import is_dated_daily
 from pennantry.functions.points import sum_points, with_double_points
 from pennantry.keys import DAY, LEAGUE, PLAYER_DAY
 from pennantry.operators.ordering import medians
-from pennantry.operators.skew import attach
+from pennantry.operators.skew import attach, count_copies
 from pennantry.operators.weeks import with_league
 from pennantry.plans.upkeep.compaction import latest_player_facts
 from pennantry.runtime import materialize_as_table, temporary_tables
@@ -33,27 +33,33 @@ def missing_points_fill(
     points, counts = F.col("points"), is_dated_daily() & season.rules.is_started()
     releases = Releases(spark, output_folder(spark, output, "missing_points_fill"))
     with temporary_tables(spark), releases.draft() as release:
-        kept = materialize_as_table(latest_player_facts(season).drop("versions"))
-        used = with_league(kept.where(counts).select(*LEAGUE, *PLAYER_DAY, points), season.schedule)
-        release.write({"estimates": _estimates(materialize_as_table(used))})
-
+        kept = latest_player_facts(season, reused=True).drop("versions")
         is_gap = F.coalesce(counts & points.isNull(), F.lit(False))
+        gaps = materialize_as_table(kept.where(counts & points.isNull()))
+        # All other facts are final. They are stored first, and the estimates read them from there.
+        release.write({PLAYER_FACTS: kept.where(~is_gap).withColumn("is_estimated", F.lit(False))})
+
+        used = [*LEAGUE, *PLAYER_DAY]
+        scored = release.read(PLAYER_FACTS).where(counts).select(*used, points)
+        scored = with_league(scored, season.schedule, reused=True)
+        missing = with_league(gaps.select(used), season.schedule)
+        release.write({"estimates": _estimates(scored, missing)})
+
         estimate = F.col("estimate").try_cast(kept.schema["points"].dataType)
         estimates = release.read("estimates").select(*PLAYER_DAY, estimate.alias("points"))
-        filled = kept.where(is_gap).drop("points").join(estimates, PLAYER_DAY, "left")
-        filled = filled.withColumn("is_estimated", points.isNotNull())
-        measured = kept.where(~is_gap).withColumn("is_estimated", F.lit(False))
-        release.write({PLAYER_FACTS: measured.unionByName(filled)})
+        filled = gaps.drop("points").join(estimates, PLAYER_DAY, "left")
+        release.append(PLAYER_FACTS, filled.withColumn("is_estimated", points.isNotNull()))
     return with_double_points(release.read("estimates"))
 
 
-def _estimates(used: DataFrame) -> DataFrame:
-    scored = used.dropna(subset="points")
-    peers = scored.groupBy(*PEERS).agg(F.count("*").alias("peers"))
-    pars = materialize_as_table(medians(scored, PEERS, "points", "par").join(peers, PEERS))
+def _estimates(scored: DataFrame, missing: DataFrame) -> DataFrame:
+    histogram = materialize_as_table(count_copies(scored.select(*PEERS, "points")))
+    peers = histogram.groupBy(*PEERS).agg(F.sum("copies").alias("peers"))
+    pars = medians(histogram, PEERS, "points", "par", "copies")
+    pars = materialize_as_table(pars.join(peers, PEERS))
     totals = (total.cast("double") for total in (sum_points(F.abs("points")), F.sum(F.abs("par"))))
     scales = attach(scored, pars, PEERS).groupBy(*LEAGUE).agg(F.try_divide(*totals).alias("scale"))
-    gaps = attach(used.where(F.col("points").isNull()), pars, PEERS, "left")
+    gaps = attach(missing, pars, PEERS, "left")
     return attach(gaps, scales, LEAGUE, "left").select(
         *LEAGUE,
         *PLAYER_DAY,

@@ -74,6 +74,11 @@ class Release:
         for write in writes:
             write.result()
 
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table without buckets that this draft has written."""
+        rows = rows.select(StructType.fromJson(self.schemas[table]).names)
+        rows.write.parquet(self.location(table), "append", self.partitions[table])
+
     def _buckets(self, schema: StructType) -> int | None:
         return self.notes.get("buckets") if BUCKET_KEY in schema.names else None
 

@@ -9,7 +9,17 @@ from pennantry.plans import publishing, upkeep
 from pennantry.plans.publishing.archive import requested_reports
 from pennantry.sources.schemas import PLAYER_FACTS, SCHEMAS
 from tests.cases import LUCK_GAMES, one_matchup
-from tests.support import ask, at, correction, decimal, in_order, played, player_fact, rows
+from tests.support import (
+    as_if_huge,
+    ask,
+    at,
+    correction,
+    decimal,
+    in_order,
+    played,
+    player_fact,
+    rows,
+)
 
 DATASETS = ["matchups", "top_performers", "worst_performers", "team_scoring", "matchup_summaries"]
 
@@ -107,3 +117,25 @@ def test_missing_points_are_filled_on_the_scale_of_their_league(spark, tables, o
     stored = Season.open(spark, output).player_facts
     assert stored.drop("is_estimated").schema == SCHEMAS[PLAYER_FACTS] and stored.count() == 8
     assert rows(stored.where("is_estimated"), "player_id", "points") == [(2, decimal(3.25))]
+
+
+@pytest.mark.parametrize("rows_per_task", [3, 500_000])
+def test_gaps_are_filled_among_null_keys_and_repeated_ids(spark, tables, output, rows_per_task):
+    # Matchup 2 is scheduled twice, so its facts count twice. Matchup 9 is unknown.
+    scored = [player_fact(n, 1, player, 1, 0, 2 * n) for n in (1, 2, 9) for player in (1, None)]
+    gaps = [player_fact(n, team, 1, 1, 0, None) for n, team in ((1, 2), (1, None), (9, 2))]
+    gaps += [player_fact(1, 2, None, 1, 0, None), player_fact(1, 1, 1, None, 0, None)]
+    source = tables(
+        matchup=[(league, league, 1, 1, 2) for league in (1, 2, 2)],
+        player_facts=[*scored, *gaps, gaps[0], player_fact(1, 2, 1, 1, 0, 50, loaded=at(days=-1))],
+    )
+    with as_if_huge(spark, rows_per_task):
+        estimates = upkeep.missing_points_fill(spark, source, output)
+    assert rows(estimates, "team_id", "player_id", "peer_count", "par", "scale", "estimate") == [
+        (2, 1, 3, 4, 0.5, 2),
+        (2, None, 0, None, 0.5, None),
+        (None, 1, 3, 4, 0.5, 2),
+    ]
+    stored = Season.open(spark, output).player_facts
+    assert stored.count() == len(scored) + len(gaps)
+    assert rows(stored.where("is_estimated"), "matchup_id", "team_id", "points") == [(1, 2, 2)]

@@ -33,11 +33,12 @@ FACTS = len(SIDES) * len(DAYS) * len(PLAYERS)
 
 
 class Task(NamedTuple):
-    """The rows that a task read from a shuffle, wrote to one, and wrote to files."""
+    """The rows that a task read from a shuffle, wrote to one, wrote to files and scanned."""
 
     received: int
     sent: int
     stored: int
+    scanned: int
 
 
 @pytest.fixture(scope="module")
@@ -100,6 +101,7 @@ def logged_tasks(log) -> list[Task]:
             task["Shuffle Read Metrics"]["Total Records Read"],
             task["Shuffle Write Metrics"]["Shuffle Records Written"],
             task["Output Metrics"]["Records Written"],
+            task["Input Metrics"]["Records Read"],
         )
         for event in events
         if (task := event.get("Task Metrics"))
@@ -141,6 +143,12 @@ def test_filling_gaps_shuffles_no_whole_facts(tasks_of):
     assert sum(task.stored for task in tasks if task.received) < FACTS / 10
 
 
+def test_filling_gaps_makes_no_working_copies_of_the_facts(tasks_of):
+    tasks = tasks_of("missing_points_fill")
+    assert sum(task.stored for task in tasks) < 1.5 * FACTS
+    assert sum(task.scanned for task in tasks) < 12 * FACTS
+
+
 def test_compaction_shuffles_only_repeated_facts_whole(tasks_of):
     tasks = tasks_of("player_facts_compaction")
     assert sum(task.stored for task in tasks if task.received) < FACTS / 10
