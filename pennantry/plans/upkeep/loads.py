Read less of the store in facts_incremental_load

Symptom: Every later load scanned the whole store just to check its one-hour overlap, read its own new rows four times, and was slow at finding restated facts.
Evidence: On 0.15 GB the job read 157.1M rows in 60 scans and 99 stages; 45M of those rows were overlap scans that INT96 times kept Parquet from skipping, and the scans filtered on id ranges took about 70% of executor CPU.
Fix: Take the overlap only from loads that reach into it, store times as microseconds, reuse the per-matchup counts as the touched matchups, and keep the range filter's generated code small enough for the JVM to compile.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2304 -> 1024 s, shuffle 0.64 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 7.60 -> 4.54 GB, longest task 80 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 12700 -> 4451 s, shuffle 4.07 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 45.44 -> 27.92 GB, longest task 88 -> 14 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2425 -> 1077 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 8.51 -> 4.97 GB, longest task 72 -> 12 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -18,8 +18,8 @@ from pennantry.operators.bloom import BloomFilter
 from pennantry.operators.pruning import MatchupFilter
 from pennantry.operators.sizes import reads_little
 from pennantry.operators.skew import deal_out, repeat_rows
-from pennantry.runtime import materialize_as_table, temporary_tables
-from pennantry.sources.releases import Releases, output_folder
+from pennantry.runtime import materialize_as_table, setting, temporary_tables
+from pennantry.sources.releases import Release, Releases, output_folder
 from pennantry.sources.schemas import PLAYER_FACTS, SCHEMAS, TEAM_FACTS
 from pennantry.sources.season import Season, Source
 
@@ -27,6 +27,10 @@ from pennantry.sources.season import Season, Source
 SOURCES = {TEAM_FACTS: "team", PLAYER_FACTS: "player"}
 FACT_KEYS = {TEAM_FACTS: [*TEAM_DAY, "agg_type"], PLAYER_FACTS: [*PLAYER_DAY, "agg_type"]}
 LOOK_BACK = timedelta(hours=1)
+# Parquet can skip rows by their time only in this form, not in Spark's default, INT96.
+SKIPPABLE_TIMES = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+# The JVM only interprets longer methods, and a filter on many ranges of ids would generate one.
+COMPILABLE_METHODS = ("spark.sql.codegen.hugeMethodLimit", "8000")
 
 
 class FactStore:
@@ -43,7 +47,7 @@ class FactStore:
         loads = list(self._releases.newest_first())
         if not loads:
             raise FileNotFoundError(f"Nothing is loaded in {self._releases.folder}")
-        return self._releases.read_together(table, loads).drop("release")
+        return self._read(table, loads)
 
     def load(
         self, source: Source, cut_off: datetime | None = None, look_back: timedelta = LOOK_BACK
@@ -60,24 +64,39 @@ class FactStore:
         new = {table: season.table(table).select(SCHEMAS[table].names) for table in SOURCES}
         if cut_off:
             new = {name: new[name].where(F.col("loaded_at") < moment(cut_off)) for name in new}
-        last, stored = self._releases.latest(), {table: new[table].limit(0) for table in new}
+        last, stored = self._releases.latest(), {}
         if last:
-            newest = self.read("summary").groupBy("source").agg(F.unix_micros(F.max("newest")))
-            marks, stored = dict(newest.collect()), self.tables()
-            for table in (table for table in SOURCES if SOURCES[table] in marks):
-                end = marks[SOURCES[table]]
+            marks = self._marks()
+            stored = {table: rows for table, rows in self.tables().items() if marks[table]}
+            for table in stored:
+                end = max(newest for _, newest in marks[table])
                 start = min(end, last.notes.get("reached", end)) - look_back // MICROSECOND
-                new[table] = _unstored(new[table], stored[table], start, end)
+                recent = [load for load, newest in marks[table] if newest >= min(start, end)]
+                new[table] = _unstored(new[table], self._read(table, recent), start, end)
             reached = max(reached, last.notes.get("reached", reached))
         load_no = last.notes["load_no"] + 1 if last else 1
         draft = self._releases.draft(load_no=load_no, reached=reached)
         with draft as release, temporary_tables(self._spark):
-            release.write(new)
-            parts = (_summary(table, release.read(table), stored[table]) for table in SOURCES)
+            with setting(self._spark, *SKIPPABLE_TIMES):
+                release.write(new)
+            parts = (_summary(table, release.read(table), stored.get(table)) for table in SOURCES)
             summary = reduce(DataFrame.union, parts)
             release.write({"summary": summary.withColumn("load_no", F.lit(load_no).cast("long"))})
         return load_no
 
+    def _read(self, table: str, loads: Sequence[Release]) -> DataFrame:
+        return self._releases.read_together(table, loads).drop("release")
+
+    def _marks(self) -> dict[str, list[tuple[Release, int]]]:
+        """Per table, the loads that added to it, each with its newest time in microseconds."""
+        loads = {load.notes["load_no"]: load for load in self._releases.newest_first()}
+        newest = F.unix_micros(F.max("newest")).alias("newest")
+        marks = self.read("summary").groupBy("source", "load_no").agg(newest).collect()
+        return {
+            table: [(loads[mark.load_no], mark.newest) for mark in marks if mark.source == source]
+            for table, source in SOURCES.items()
+        }
+
 
 def facts_incremental_load(
     spark: SparkSession,
@@ -123,30 +142,33 @@ def _unstored(facts: DataFrame, stored: DataFrame, start: int, end: int) -> Data
     return facts.where(loaded_at > mark).union(repeat_rows(lacking).drop("copy_no"))
 
 
-def _summary(table: str, added: DataFrame, earlier: DataFrame) -> DataFrame:
+def _summary(table: str, added: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """Per matchup, the rows added, those that restate an ``earlier`` fact, and the newest time."""
-    counts = added.select("matchup_id", "loaded_at").withColumns(
-        {"added_rows": F.lit(1), "reloaded_rows": F.lit(0)}
-    )
-    if not earlier.isEmpty():
-        keys = FACT_KEYS[table]
-        reloaded = _reloaded(added.select(keys), earlier.select(keys))
-        counts = counts.unionByName(reloaded, allowMissingColumns=True)
-    return counts.groupBy(F.lit(SOURCES[table]).alias("source"), "matchup_id").agg(
-        *sums("added_rows", "reloaded_rows"), F.max("loaded_at").alias("newest")
-    )
+
+    def per_matchup(rows: DataFrame) -> DataFrame:
+        newest = F.max("newest").alias("newest")
+        return rows.groupBy("matchup_id").agg(*sums("added_rows", "reloaded_rows"), newest)
+
+    one_fact = {"added_rows": F.lit(1), "reloaded_rows": F.lit(0), "newest": F.col("loaded_at")}
+    counts = per_matchup(added.withColumns(one_fact))
+    if earlier is not None:
+        keys, counts = FACT_KEYS[table], materialize_as_table(counts)
+        reloaded = _reloaded(added.select(keys), earlier.select(keys), counts.select("matchup_id"))
+        counts = per_matchup(counts.unionByName(reloaded, allowMissingColumns=True))
+    return counts.select(F.lit(SOURCES[table]).alias("source"), "*")
 
 
-def _reloaded(added: DataFrame, earlier: DataFrame) -> DataFrame:
+def _reloaded(added: DataFrame, earlier: DataFrame, touched: DataFrame) -> DataFrame:
     """Each key that both have, with its number of ``added`` rows as ``reloaded_rows``.
 
-    Of many facts, little more than those of the team-days that both have are shuffled.
+    ``touched`` has the matchups of the added rows. Of many facts, little more than those of the
+    team-days that both have are shuffled.
     """
     keys, was_stored = added.columns, F.col("was_stored")
-    touched = materialize_as_table(added.select("matchup_id").distinct())
     known = MatchupFilter(touched)(earlier).dropna(subset="matchup_id")
     if not (reads_little(added) and reads_little(earlier)):
-        known = materialize_as_table(BloomFilter(added, *TEAM_DAY).possible(known))
+        with setting(added.sparkSession, *COMPILABLE_METHODS):
+            known = materialize_as_table(BloomFilter(added, *TEAM_DAY).possible(known))
         added = materialize_as_table(BloomFilter(known, *TEAM_DAY).possible(added))
     both = added.withColumn("was_stored", F.lit(False))
     both = both.unionByName(known.withColumn("was_stored", F.lit(True)))

@@ -11,7 +11,16 @@ from pennantry.plans.upkeep.loads import FactStore
 from pennantry.plans.upkeep.retirement import BY_MATCHUP
 from pennantry.sources.schemas import SCHEMAS, TEAM_FACTS
 from tests.cases import one_matchup
-from tests.support import Stopped, at, correction, player_fact, rows, stop_after_write, team_fact
+from tests.support import (
+    Stopped,
+    as_if_huge,
+    at,
+    correction,
+    player_fact,
+    rows,
+    stop_after_write,
+    team_fact,
+)
 
 
 def test_loads_add_each_row_once_through_repeats_stops_and_late_rows(
@@ -41,6 +50,29 @@ def test_loads_add_each_row_once_through_repeats_stops_and_late_rows(
     assert all(file.stat().st_mtime_ns == written for file, written in files.items())
 
 
+@pytest.mark.parametrize("rows_per_task", [3, 500_000])
+def test_an_overlap_spans_several_loads_with_null_keys_and_repeats(
+    spark, tables, output, rows_per_task
+):
+    # Load 3 is empty, and the overlap of load 4 begins just at the newest fact of load 1.
+    times = [at(minutes=minute) for minute in (0, 0, 60, 90)]
+    facts = [team_fact(matchup, None, None, 1, loaded=t) for matchup in (1, None) for t in times]
+    source = tables(matchup=[(1, 5, 3, 1, 2)], team_facts=facts)
+    cut_offs = [at(minutes=1), at(minutes=61), at(minutes=62), None]
+    with as_if_huge(spark, rows_per_task):
+        loaded = upkeep.facts_incremental_load(spark, source, output, cut_offs)
+    assert rows(loaded, "league_id", "load_no", "added_rows", "reloaded_rows", "stored_rows") == [
+        (5, 1, 2, 0, 2),
+        (5, 2, 1, 1, 3),
+        (5, 4, 1, 1, 4),
+        (None, 1, 2, 0, 2),
+        (None, 2, 1, 0, 3),
+        (None, 4, 1, 0, 4),
+    ]
+    stored = FactStore(spark, output).read(TEAM_FACTS)
+    assert rows(stored) == rows(Season.open(spark, source).team_facts)
+
+
 def test_a_fact_dated_in_the_future_hides_no_later_ones(spark, tables, output):
     facts = [team_fact(1, 1, day, 1, loaded=at(days=day)) for day in (1, 50_000)]
     store = FactStore(spark, output)

@@ -175,6 +175,15 @@ def test_a_load_shuffles_only_the_days_that_it_may_restate(tasks_of):
     assert sum(task.sent for task in tasks) < FACTS
 
 
+def test_a_load_skips_the_stored_facts_before_its_overlap(spark, tasks_of):
+    time_format = "spark.sql.parquet.outputTimestampType"
+    with settings(spark, {time_format: "INT96"}):
+        before = spark.conf.getAll
+        tasks = tasks_of("facts_incremental_load", cut_off=[at(days=67), at(days=68), None])
+        assert spark.conf.getAll == before
+    assert sum(task.scanned for task in tasks) < 5 * FACTS
+
+
 def test_corrected_standings_shuffle_only_corrected_days(tasks_of):
     assert sum(task.sent for task in tasks_of("corrected_luck_standings")) < FACTS
 
