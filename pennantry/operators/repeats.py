Find the gaps of missing_points_fill without their own scan

Symptom: The job scanned all player facts, and rebuilt the filter of repeated keys, only to pick out the few rows without points.
Evidence: On 0.12 GB it read 228.1M rows, ten passes over 22.6M facts; the pass for the gaps read 22.8M rows to keep 102,479.
Fix: Set the gaps aside in the scan that already sets repeated facts aside, and read them from the small table of chosen versions.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1554 -> 1505 s, shuffle 2.38 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 11.94 -> 7.79 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7749 -> 6634 s, shuffle 16.90 -> 17.87 GB, spill 0.00 -> 0.00 GB, read 74.87 -> 47.57 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1794 -> 1470 s, shuffle 2.49 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 13.87 -> 9.65 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennantry.keys import DAY
@@ -14,13 +14,15 @@ from pennantry.runtime import materialize_as_table, repeatable
 TAGS = 2**16
 
 
-def set_apart_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def set_apart_repeats(
+    rows: DataFrame, keys: Sequence[str], also: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Rows whose ``keys``, which include matchup and day, surely occur once, and all other rows.
 
     Only a fingerprint of each key is shuffled: a hash of its matchup's day, which the rows of a
     load share and so compresses away, and a short tag. Both parts are filtered scans, and all rows
     of a key are in the same one. The second also has some keys that occur once: those that look
-    like a repeated one by chance, or all of a tiny input.
+    like a repeated one by chance, those whose row meets ``also``, or all of a tiny input.
     """
     if reads_little(rows):
         return rows.limit(0), rows
@@ -32,4 +34,7 @@ def set_apart_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     counted = deal_out(marked.select(*fingerprint), ["_game_day"]).each(count_copies).rows
     repeated = BloomFilter(materialize_as_table(counted.where(F.col("copies") > 1)), *fingerprint)
     single, others = repeated.impossible(marked), repeated.possible(marked)
+    if also is not None:
+        single = single.where(~also.eqNullSafe(True))
+        others = repeated.mark(marked, "_may_repeat").where(F.col("_may_repeat") | also)
     return single.select(rows.columns), others.select(rows.columns)

@@ -1,6 +1,6 @@
 """Rewriting the fact tables without their repeated and restated rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennantry.functions.facts import last_loaded
@@ -38,28 +38,31 @@ def team_facts_compaction(
         return _store(TEAM_FACTS, latest, output)
 
 
-def latest_player_facts(season: Season, reused: bool = False) -> DataFrame:
+def latest_player_facts(season: Season, mark: Column | None = None) -> DataFrame:
     tie_breakers = ["points", "lineup_slot_id", "league_id"]
-    return _latest(season, PLAYER_FACTS, PLAYER_DAY, tie_breakers, reused)
+    return _latest(season, PLAYER_FACTS, PLAYER_DAY, tie_breakers, mark)
 
 
 def _latest(
-    season: Season, table: str, keys: list[str], tie_breakers: list[str], reused: bool = False
+    season: Season, table: str, keys: list[str], tie_breakers: list[str], mark: Column | None = None
 ) -> DataFrame:
     """Facts that have only one version go from the scan straight to the result.
 
-    If that is ``reused``, the versions chosen for the others are stored, and so chosen only once.
+    With ``mark``, ``is_marked`` says which kept facts meet that condition. They are stored along
+    with the chosen versions, so versions are chosen once and the marked facts need no further scan.
     """
-    single, others = set_apart_repeats(season.table(table).select(SCHEMAS[table].names), keys)
+    single, others = set_apart_repeats(season.table(table).select(SCHEMAS[table].names), keys, mark)
     chosen = (
         others.groupBy(*keys, "agg_type")
         .agg(last_loaded(*tie_breakers).alias("kept"), F.count("*").alias("versions"))
         .select("*", "kept.*")
         .select(*SCHEMAS[table].names, "versions")
     )
-    if reused:
-        chosen = materialize_as_table(chosen)
-    return chosen.union(single.withColumn("versions", F.lit(1)))
+    single = single.withColumn("versions", F.lit(1))
+    if mark is not None:
+        chosen = materialize_as_table(chosen).withColumn("is_marked", mark.eqNullSafe(True))
+        single = single.withColumn("is_marked", F.lit(False))
+    return chosen.union(single)
 
 
 def _store(table: str, latest: DataFrame, output: str | None) -> DataFrame:

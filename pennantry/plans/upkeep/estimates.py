@@ -33,11 +33,12 @@ def missing_points_fill(
     points, counts = F.col("points"), is_dated_daily() & season.rules.is_started()
     releases = Releases(spark, output_folder(spark, output, "missing_points_fill"))
     with temporary_tables(spark), releases.draft() as release:
-        kept = latest_player_facts(season, reused=True).drop("versions")
-        is_gap = F.coalesce(counts & points.isNull(), F.lit(False))
-        gaps = materialize_as_table(kept.where(counts & points.isNull()))
+        kept = latest_player_facts(season, mark=counts & points.isNull()).drop("versions")
+        is_gap = F.col("is_marked")
+        gaps = materialize_as_table(kept.where(is_gap).drop(is_gap))
         # All other facts are final. They are stored first, and the estimates read them from there.
-        release.write({PLAYER_FACTS: kept.where(~is_gap).withColumn("is_estimated", F.lit(False))})
+        final = kept.where(~is_gap).drop(is_gap)
+        release.write({PLAYER_FACTS: final.withColumn("is_estimated", F.lit(False))})
 
         used = [*LEAGUE, *PLAYER_DAY]
         scored = release.read(PLAYER_FACTS).where(counts).select(*used, points)

@@ -139,3 +139,25 @@ def test_gaps_are_filled_among_null_keys_and_repeated_ids(spark, tables, output,
     stored = Season.open(spark, output).player_facts
     assert stored.count() == len(scored) + len(gaps)
     assert rows(stored.where("is_estimated"), "matchup_id", "team_id", "points") == [(1, 2, 2)]
+
+
+def test_facts_that_may_or_may_not_count_are_stored_once_and_unfilled(spark, tables, output):
+    # Players 2 to 4 lack a slot, a grain or a day. Player 5's gap is closed by a later load.
+    facts = [
+        player_fact(1, 1, 1, 1, 0, 4),
+        player_fact(1, 2, 1, 1, 0, None),
+        player_fact(1, 1, 2, 1, None, None),
+        player_fact(1, 1, 3, 1, 0, None, grain=None),
+        player_fact(1, 1, 4, None, 0, None),
+        player_fact(1, 1, 5, 1, 0, None),
+        player_fact(1, 1, 5, 1, 0, 7, loaded=at(days=1)),
+    ]
+    source = tables(matchup=[(1, 1, 1, 1, 2)], player_facts=facts)
+    with as_if_huge(spark, rows_per_task=20):
+        upkeep.missing_points_fill(spark, source, output)
+    assert rows(Season.open(spark, output).player_facts, "player_id", "points", "is_estimated") == [
+        (1, 4, False),
+        (1, 4, True),
+        *((player, None, False) for player in (2, 3, 4)),
+        (5, 7, False),
+    ]

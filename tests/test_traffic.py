@@ -6,10 +6,12 @@ from itertools import product
 from typing import NamedTuple
 
 import pytest
+from pyspark.sql import functions as F
 
 from pennantry import Season
 from pennantry.catalog import QUERIES, plain_sql
 from pennantry.operators import luck
+from pennantry.plans.upkeep.compaction import latest_player_facts
 from pennantry.runtime import materialize_as_table
 from pennantry.sources.schemas import PLAYER_FACTS, TEAM_FACTS
 from tests.support import (
@@ -149,6 +151,18 @@ def test_filling_gaps_makes_no_working_copies_of_the_facts(tasks_of):
     assert sum(task.scanned for task in tasks) < 12 * FACTS
 
 
+def test_gaps_take_no_scan_of_their_own(tasks_of):
+    assert sum(task.scanned for task in tasks_of("missing_points_fill")) < 10 * FACTS
+
+
+def test_marked_facts_are_read_without_the_others(spark, source, tmp_path):
+    with as_if_huge(spark, SHARE):
+        kept = latest_player_facts(Season.open(spark, source), mark=F.col("points").isNull())
+        with event_log(spark, tmp_path) as log:
+            assert rows(kept.where("is_marked"), "matchup_id", "versions") == [(0, 2), (999, 1)]
+    assert sum(task.scanned for task in logged_tasks(log)) < FACTS / 10
+
+
 def test_compaction_shuffles_only_repeated_facts_whole(tasks_of):
     tasks = tasks_of("player_facts_compaction")
     assert sum(task.stored for task in tasks if task.received) < FACTS / 10
