@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pennantry.runtime import materialize_as_table
+
 # The filter has at most this many rows, of 64 bits each, so it can always be broadcast. It stops
 # 98% of the other keys with 10 million keys in it, and still half of them with 70 million.
 WORDS = 2**21
@@ -20,6 +22,10 @@ class BloomFilter:
             F.bit_or(self._bits).alias("_bloom_bits")
         )
 
+    def store(self) -> None:
+        """Build the filter now, so that the Spark jobs that probe it don't each build it again."""
+        self._words = materialize_as_table(self._words)
+
     def possible(self, rows: DataFrame) -> DataFrame:
         """The rows whose key may be among the filter's."""
         return self._probe(rows, "left_semi")

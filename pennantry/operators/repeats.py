@@ -15,7 +15,7 @@ TAGS = 2**16
 
 
 def set_apart_repeats(
-    rows: DataFrame, keys: Sequence[str], also: Column | None = None
+    rows: DataFrame, keys: Sequence[str], also: Column | None = None, reused: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Rows whose ``keys``, which include matchup and day, surely occur once, and all other rows.
 
@@ -23,6 +23,7 @@ def set_apart_repeats(
     load share and so compresses away, and a short tag. Both parts are filtered scans, and all rows
     of a key are in the same one. The second also has some keys that occur once: those that look
     like a repeated one by chance, those whose row meets ``also``, or all of a tiny input.
+    If the parts are read by separate jobs, ``reused`` stores the filter that tells them apart.
     """
     if reads_little(rows):
         return rows.limit(0), rows
@@ -31,8 +32,11 @@ def set_apart_repeats(
         "_tag": F.pmod(F.xxhash64(*keys), F.lit(TAGS)),
     }
     marked = repeatable(rows).withColumns(fingerprint)
-    counted = deal_out(marked.select(*fingerprint), ["_game_day"]).each(count_copies).rows
+    dealt = deal_out(marked.select(*fingerprint), ["_game_day"], estimate=True)
+    counted = dealt.each(count_copies).rows
     repeated = BloomFilter(materialize_as_table(counted.where(F.col("copies") > 1)), *fingerprint)
+    if reused:
+        repeated.store()
     single, others = repeated.impossible(marked), repeated.possible(marked)
     if also is not None:
         single = single.where(~also.eqNullSafe(True))

@@ -50,13 +50,16 @@ def reads_little(rows: DataFrame) -> bool:
     return all(size <= limit for size in table_bytes(rows))
 
 
-def task_count(rows: DataFrame, shares: int = 1) -> int:
+def task_count(rows: DataFrame, shares: int = 1, estimate: int | None = None) -> int:
     """The number of tasks that gives each ``shares`` times a task's share of the stored ``rows``.
 
-    There is always at least one for each core.
+    There is always at least one for each core. An ``estimate`` of the rows spares counting them.
     """
     spark = rows.sparkSession
-    needed = 1 if reads_little(rows) else rows.count() / (shares * rows_per_task(spark))
+    if estimate is None:
+        needed = 1 if reads_little(rows) else rows.count() / (shares * rows_per_task(spark))
+    else:
+        needed = estimate / (shares * rows_per_task(spark))
     return max(math.ceil(needed), spark.sparkContext.defaultParallelism)
 
 

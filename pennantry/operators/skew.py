@@ -30,6 +30,7 @@ class Split(NamedTuple):
     large_keys: DataFrame | None = None
     large_groups: int = 0
     large_tasks: int = 0
+    estimated_rows: int | None = None
 
     def each(self, step: Step, if_large: Step | None = None) -> "Split":
         """Take both parts through a step that never combines rows of different groups."""
@@ -86,25 +87,29 @@ def join_parts(split: Split, table: DataFrame, keys: list[str], how: str = "inne
     return split.each(lambda rows: rows.join(table, keys, how), if_large=join_in_place)
 
 
-def set_apart_hot_keys(facts: DataFrame, keys: Sequence[str]) -> Split:
+def set_apart_hot_keys(facts: DataFrame, keys: Sequence[str], estimate: bool = False) -> Split:
     """Like ``split_by_size``, for stored rows that are cheaper to read again than to copy."""
     if reads_little(facts):
         return Split(facts, facts)
-    return _split(facts, keys, rows_per_task(facts.sparkSession), facts)
+    return _split(facts, keys, rows_per_task(facts.sparkSession), facts, estimate)
 
 
-def deal_out(facts: DataFrame, keys: Sequence[str], shares: int = 1) -> Split:
+def deal_out(
+    facts: DataFrame, keys: Sequence[str], shares: int = 1, estimate: bool = False
+) -> Split:
     """Shuffle stored facts by ``keys``, into more tasks as they grow, rather than larger ones.
 
     Later steps within those groups need no shuffle of their own. Adaptive execution would size the
     tasks by compressed bytes, and give each millions of these narrow rows. The facts of hot keys
     stay where they are, so that an aggregate can reduce them before they move. Facts in buckets
     by these keys were dealt out when they were stored.
+
+    With ``estimate``, the sample that finds the hot keys also sizes the tasks, which saves a scan.
     """
-    split = set_apart_hot_keys(facts, keys)
+    split = set_apart_hot_keys(facts, keys, estimate)
     if is_bucketed_by(facts, keys):
         return split
-    tasks = task_count(facts, shares)
+    tasks = task_count(facts, shares, split.estimated_rows)
     return split.each(lambda rows: rows.repartition(tasks, *keys), if_large=lambda rows: rows)
 
 
@@ -141,12 +146,19 @@ def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:
     )
 
 
-def _split(rows: DataFrame, keys: Sequence[str], limit: int, sized: DataFrame) -> Split:
+def _split(
+    rows: DataFrame, keys: Sequence[str], limit: int, sized: DataFrame, estimate: bool = False
+) -> Split:
     sampled_limit = min(limit, SAMPLED_ROWS_PER_TASK)
     sizes = sized.select(*keys).sample(sampled_limit / limit, seed=0).groupBy(*keys).count()
-    oversized = materialize(sizes.where(F.col("count") > sampled_limit))
+    is_oversized = F.col("count") > sampled_limit
+    if estimate:
+        sizes = materialize(sizes)
+        oversized, total = sizes.where(is_oversized), _estimate_rows(sizes, sampled_limit / limit)
+    else:
+        oversized, total = materialize(sizes.where(is_oversized)), None
     if oversized.isEmpty():
-        return Split(rows, rows)
+        return Split(rows, rows, estimated_rows=total)
     groups, sampled_rows = oversized.agg(F.count("*"), F.sum("count")).first()
     large_keys = broadcast_if_small(oversized.select(*keys), groups)
     return Split(
@@ -156,4 +168,11 @@ def _split(rows: DataFrame, keys: Sequence[str], limit: int, sized: DataFrame) -
         large_keys,
         groups,
         math.ceil(sampled_rows / sampled_limit),
+        total,
     )
+
+
+def _estimate_rows(sizes: DataFrame, fraction: float) -> int:
+    """The rows behind a sample, plus three standard errors so that chance doesn't enlarge tasks."""
+    sampled = sizes.agg(F.zeroifnull(F.sum("count"))).first()[0]
+    return math.ceil((sampled + 3 * math.sqrt(sampled * (1 - fraction))) / fraction)

@@ -42,9 +42,9 @@ def player_fact_history(
         return with_double_points(standing_at(season.table(HISTORY), as_of))
     with temporary_tables(spark):
         # Nearly all player-days are loaded once and never change, so they need no shuffle.
-        single, others = set_apart_repeats(_events(season), PLAYER_DAY)
+        single, others = set_apart_repeats(_events(season), PLAYER_DAY, reused=True)
         single = single.where("is_present").withColumn("version_no", F.lit(1))
-        revised = deal_out(materialize_as_table(others), PLAYER_DAY)
+        revised = deal_out(materialize_as_table(others), PLAYER_DAY, estimate=True)
         revised = revised.each(partial(_periods, groups_fit=True), if_large=_periods)
         periods = revised.rows.unionByName(single, allowMissingColumns=True)
         origin = F.when(F.col("is_correction"), "correction").otherwise("fact").alias("origin")

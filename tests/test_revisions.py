@@ -12,6 +12,7 @@ from tests.cases import LUCK_GAMES, one_matchup
 from tests.support import (
     as_if_huge,
     ask,
+    assert_as_stated,
     at,
     correction,
     decimal,
@@ -103,6 +104,18 @@ def test_a_player_day_can_be_read_as_it_stood_at_any_time(spark, tables, output)
         assert rows(then, "points") == expected
 
 
+@pytest.mark.parametrize("grain, change", [("daily", "upsert"), ("weekly", None)])
+def test_a_large_history_takes_null_keys_floods_and_no_events_at_all(spark, tables, grain, change):
+    flood = [player_fact(1, 1, 1, 1, 0, n % 3, 1, grain, at(minutes=n)) for n in range(50)]
+    odd = [player_fact(1, team, 2, None, None, None, grain=grain) for team in (1, None, None)]
+    source = tables(
+        player_facts=flood + odd,
+        score_correction=[correction(n, 1, 1, n, 1, 0, 7, change, at(hours=1)) for n in (1, 1, 3)],
+    )
+    with as_if_huge(spark, rows_per_task=20):
+        assert_as_stated(upkeep.player_fact_history(spark, source), source, "player_fact_history")
+
+
 def test_missing_points_are_filled_on_the_scale_of_their_league(spark, tables, output):
     # League 3 scores twice what the others do. Nobody knows the points of player 3.
     points = {1: [3, 3, 6], 2: [1, 2.25, None], 3: [None]}

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from pennantry import Season
 from pennantry.catalog import QUERIES, plain_sql
+from pennantry.keys import PLAYER_DAY
 from pennantry.operators import luck
+from pennantry.operators.repeats import set_apart_repeats
+from pennantry.operators.sizes import reads_little
+from pennantry.operators.skew import deal_out
 from pennantry.plans.upkeep.compaction import latest_player_facts
 from pennantry.runtime import materialize_as_table
 from pennantry.sources.schemas import PLAYER_FACTS, TEAM_FACTS
@@ -136,6 +140,30 @@ def test_unchanged_days_go_from_the_scan_into_the_history(tasks_of):
     assert sum(task.stored for task in tasks if task.received) < FACTS / 10
 
 
+def test_the_history_takes_no_scan_to_count_the_facts(tasks_of):
+    assert sum(task.scanned for task in tasks_of("player_fact_history")) < 5.75 * FACTS
+
+
+def test_a_reused_filter_of_repeats_is_built_once(spark, source, tmp_path):
+    with as_if_huge(spark, SHARE):
+        facts = Season.open(spark, source).player_facts
+        parts = set_apart_repeats(facts, PLAYER_DAY, reused=True)
+        with event_log(spark, tmp_path) as log:
+            found = sum(len(rows(part)) for part in parts)
+    assert found == facts.count()
+    assert not any(task.sent for task in logged_tasks(log))
+
+
+def test_one_sample_finds_hot_keys_and_enough_tasks(spark):
+    key = F.when(F.col("id") % 5 > 0, F.col("id")).alias("key")
+    facts = materialize_as_table(spark.range(100_000).select(key))
+    with as_if_huge(spark, rows_per_task=1000):
+        dealt = deal_out(facts, ["key"], estimate=True)
+        assert rows(dealt.large_keys) == [(None,)]
+        assert 100_000 <= dealt.estimated_rows < 105_000
+        assert dealt.small.rdd.getNumPartitions() >= 100
+
+
 def test_a_merge_shuffles_only_corrected_days(tasks_of):
     assert sum(task.sent for task in tasks_of("score_corrections_merge")) < FACTS / 2
 
@@ -151,8 +179,17 @@ def test_filling_gaps_makes_no_working_copies_of_the_facts(tasks_of):
     assert sum(task.scanned for task in tasks) < 12 * FACTS
 
 
-def test_gaps_take_no_scan_of_their_own(tasks_of):
-    assert sum(task.scanned for task in tasks_of("missing_points_fill")) < 10 * FACTS
+def test_gaps_take_no_scan_of_their_own(spark, tables, tmp_path):
+    # The gap shares its file with all other facts, so Parquet can't skip any in looking for it.
+    facts = [player_fact(m, 1, n, day, 0, n) for m, n, day in product(MATCHUPS, PLAYERS, DAYS)]
+    source = tables(
+        matchup=[(m, 1, 1, 1, 2) for m in MATCHUPS],
+        player_facts=[*facts, facts[0], player_fact(0, 2, 3, 1, 0, None)],
+    )
+    with as_if_huge(spark, rows_per_task=50), event_log(spark, tmp_path) as log:
+        assert not reads_little(Season.open(spark, source).player_facts)
+        assert rows(QUERIES["missing_points_fill"](spark, source), "estimate") == [(3,)]
+    assert sum(task.scanned for task in logged_tasks(log)) < 8 * len(facts)
 
 
 def test_marked_facts_are_read_without_the_others(spark, source, tmp_path):
